@@ -1,59 +1,78 @@
-"""Return formulas over the technicals table, which has a row for every ticker and session.
+"""Formulas for changes and returns over a table with a row for every ticker and session.
 
-Prices are never filled here: a return is null if the price at either of its ends is missing.
+`at(name, sessions)` supplies a column's value that many sessions ago: `sessions_ago`, or an
+`Offsets` object. Prices are never filled, so a return is null if either of its ends is missing.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketframe import columns
-from marketframe.functions.numeric import relative_change
-from marketframe.functions.windows import sessions_ago
+from marketframe.functions.numeric import relative_change, round_quote
+
+Lookup = Callable[[str, int], Column]
 
 TOTAL_RETURN_INDEX = "tot_return_index_gross_dvd"
+CHANGE_DECIMALS = 4
+
+
+def quoted_change(new: Column, old: Column, is_index: Column) -> Column:
+    """The change in percent, rounded as market-data screens quote it."""
+    move = relative_change(new, old)
+    fund_change = round_quote(move * 100, CHANGE_DECIMALS)
+    return F.when(is_index, index_pct_change(move)).otherwise(fund_change)
+
 
+def index_pct_change(move: Column) -> Column:
+    """The index is rounded as a fraction, which leaves its percent change two decimals."""
+    return round_quote(move, CHANGE_DECIMALS) * 100
 
-def trailing_return(horizon: int, skip: int = 0) -> Column:
+
+def trailing_return(at: Lookup, horizon: int, skip: int = 0) -> Column:
     """The return over `horizon` sessions that ended `skip` sessions ago."""
-    return relative_change(
-        sessions_ago(TOTAL_RETURN_INDEX, skip), sessions_ago(TOTAL_RETURN_INDEX, skip + horizon)
-    )
+    return relative_change(at(TOTAL_RETURN_INDEX, skip), at(TOTAL_RETURN_INDEX, skip + horizon))
 
 
-def lagged_returns(horizon: int, periods: int) -> dict[str, Column]:
+def lagged_returns(at: Lookup, horizon: int, periods: int) -> dict[str, Column]:
     """The latest trailing return and the non-overlapping ones before it, by column name."""
     skips = range(0, horizon * periods, horizon)
-    return {columns.trailing(horizon, skip): trailing_return(horizon, skip) for skip in skips}
+    return {columns.trailing(horizon, skip): trailing_return(at, horizon, skip) for skip in skips}
 
 
-def forward_return(horizon: int) -> Column:
+def forward_return(at: Lookup, horizon: int) -> Column:
     """The return from this session's close over the next `horizon` sessions."""
-    return trailing_return(horizon, skip=-horizon)
+    return trailing_return(at, horizon, skip=-horizon)
 
 
-def overnight_return(skip: int = 0) -> Column:
+def overnight_return(at: Lookup, skip: int = 0) -> Column:
     """The move from the previous close to the open of the session `skip` sessions ago."""
-    return relative_change(sessions_ago("open", skip), sessions_ago("close", skip + 1))
+    return relative_change(at("open", skip), at("close", skip + 1))
 
 
-def intraday_return() -> Column:
+def intraday_return(at: Lookup) -> Column:
     """The move from this session's open to its close."""
-    return relative_change(F.col("close"), F.col("open"))
+    return relative_change(at("close", 0), at("open", 0))
 
 
-def adjust_forward_to_open(forward: Column) -> Column:
-    """Take off the coming night's move, which an order placed at the next open cannot earn."""
-    return forward - overnight_return(skip=-1)
+def adjust_forward_to_open(at: Lookup, horizon: int) -> Column:
+    """The forward return less the coming night's move, which an order at the next open misses."""
+    return forward_return(at, horizon) - overnight_return(at, skip=-1)
 
 
-def scale_returns(returns: dict[str, Column], horizon: int = 1) -> dict[str, Column]:
-    """The `_scaled` twins: returns in today's standard deviations over `horizon` sessions."""
-    deviation = F.col("stdev_1d") * math.sqrt(horizon)
+def scale_returns(at: Lookup, returns: dict[str, Column], horizon: int = 1) -> dict[str, Column]:
+    """The `_scaled` twins: returns in this session's standard deviations over `horizon`."""
+    deviation = at("stdev_1d", 0) * math.sqrt(horizon)
     return {columns.scaled(name): F.try_divide(value, deviation) for name, value in returns.items()}
 
 
-def price_to_moving_average(length: int) -> Column:
+def price_to_moving_average(at: Lookup, length: int) -> Column:
     """The relative distance of the last price from its quoted moving average."""
-    return relative_change(F.col("px_last"), F.col(columns.moving_average(length)))
+    return relative_change(at("px_last", 0), at(columns.moving_average(length), 0))
+
+
+def lag_eod_features(at: Lookup) -> Lookup:
+    """A lookup under which any formula gives the previous session's value, as known at the open."""
+    return lambda name, sessions: at(name, sessions + 1)

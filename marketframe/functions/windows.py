@@ -5,7 +5,7 @@ than the calendar, however many raw rows the ticker had, and any number of these
 one shuffle and one sort.
 """
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -38,3 +38,24 @@ def gain_over(running_total: str, sessions: int) -> Column:
     total must be an exact number, or an old outlier would leave noise in all later sums.
     """
     return F.col(running_total) - F.coalesce(sessions_ago(running_total, sessions), F.lit(0))
+
+
+class Offsets:
+    """Stands in for `sessions_ago` in many formulas, so that each value is fetched only once.
+
+    Spark evaluates equal window expressions separately. Build the formulas with this object
+    first; `fetch` then adds the columns that they refer to.
+    """
+
+    def __init__(self) -> None:
+        self._wanted: dict[str, tuple[str, int]] = {}
+
+    def __call__(self, name: str, sessions: int) -> Column:
+        """The column that will hold the ticker's value that many rows earlier."""
+        alias = f"{name}@{sessions}"
+        self._wanted[alias] = name, sessions
+        return F.col(alias)
+
+    def fetch(self, rows: DataFrame) -> DataFrame:
+        """Add every value that has been asked for."""
+        return rows.withColumns({alias: sessions_ago(*at) for alias, at in self._wanted.items()})

@@ -1,4 +1,4 @@
-"""From raw daily bars to a clean panel in which all tickers share one calendar."""
+"""From raw daily bars to one clean bar per ticker and date, and on to longer periods."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.columns import KEYS, PRICES
-from marketframe.functions.dates import date_array, parse_trade_date
+from marketframe.functions.dates import parse_trade_date
 from marketframe.functions.numeric import finite, relative_change
-from marketframe.scratch import materialize
 
 
 def normalize_bars(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -18,7 +17,8 @@ def normalize_bars(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     `bad_date`. No row is dropped.
     """
     prices = [finite(f"px_{name}").alias(name) for name in PRICES if f"px_{name}" in raw.columns]
-    dated = raw.withColumn("date", parse_trade_date(F.col("bar_date")))
+    # As a plain column, the parsing would be copied into every later filter on the date.
+    dated = raw.withColumn("date", F.explode(F.array(parse_trade_date(F.col("bar_date")))))
     bad_date = F.when(F.col("date").isNull(), F.col("bar_date")).alias("bad_date")
     return dated.select(*keep, *KEYS, *prices, bad_date)
 
@@ -45,23 +45,6 @@ def merge_duplicate_bars(bars: DataFrame) -> DataFrame:
     return usable.groupBy(*KEYS).agg(*(F.avg(name).alias(name) for name in PRICES))
 
 
-def align_calendar(merged: DataFrame) -> DataFrame:
-    """Give every ticker a row on every date on which any ticker has a bar; holes are null.
-
-    All later offsets count these rows. Each ticker's merged bars are packed into one row, which
-    cannot outgrow the calendar, and fill their own holes, so the dense grid is never shuffled
-    or joined. The packed rows are checkpointed because most jobs read the panel several times.
-    """
-    packed = materialize(
-        merged.groupBy("ticker").agg(F.collect_list(F.struct("date", *PRICES)).alias("bars"))
-    )
-    dates = packed.select(F.explode("bars.date").alias("date")).distinct().collect()
-    missing = F.array_except(date_array(sorted(row.date for row in dates)), "bars.date")
-    no_prices = [F.lit(None).cast("double").alias(name) for name in PRICES]
-    holes = F.transform(missing, lambda date: F.struct(date.alias("date"), *no_prices))
-    return packed.repartition("ticker").select("ticker", F.inline(F.concat("bars", holes)))
-
-
 def latest_closes(merged: DataFrame) -> DataFrame:
     """Each ticker's most recent close."""
     closed = merged.where(F.col("close").isNotNull())

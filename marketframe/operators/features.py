@@ -1,11 +1,12 @@
 """Model features and forward-return labels, computed from the technicals table.
 
-Every block is a projection over the same per-ticker window, so putting blocks side by side
-needs no join. The only join brings in the index, which has one row per session.
+A block is a set of formulas. Any number of blocks are evaluated in one pass along each ticker's
+rows, so putting them side by side needs no join, and rows become wide only at the very end.
+The only join brings in the index, which has one row per session.
 """
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,35 +16,38 @@ from marketframe.columns import KEYS
 from marketframe.config import FeatureConfig
 from marketframe.functions import returns
 from marketframe.functions.numeric import finite
-from marketframe.functions.windows import sessions_ago
+from marketframe.functions.returns import Lookup, lag_eod_features
+from marketframe.functions.windows import Offsets
 from marketframe.operators.tickers import Tickers, keep_tickers
 
-Block = dict[str, Column]
+Formulas = dict[str, Column]
+Block = Callable[[Lookup], Formulas]
 
 
-def return_features(
-    technicals: DataFrame, universe: Tickers, back: int, forward: int, periods: int
-) -> DataFrame:
-    """Per fund, `periods` trailing returns of `back` sessions and the plain forward return."""
-    block = returns.lagged_returns(back, periods)
-    block[columns.forward(forward)] = returns.forward_return(forward)
-    return compute_block(keep_tickers(technicals, universe), block)
+def return_features(funds: DataFrame, back: int, forward: int, periods: int) -> DataFrame:
+    """`periods` trailing returns of `back` sessions, and the plain return over `forward`."""
+
+    def block(at: Lookup) -> Formulas:
+        label = {columns.forward(forward): returns.forward_return(at, forward)}
+        return returns.lagged_returns(at, back, periods) | label
+
+    return compute_block(funds, block)
 
 
-def horizon_features(technicals: DataFrame, universe: Tickers, config: FeatureConfig) -> DataFrame:
-    """Per fund and horizon, trailing returns and the label, both plain and scaled."""
-    return compute_block(keep_tickers(technicals, universe), _horizon_block(config))
+def horizon_features(funds: DataFrame, config: FeatureConfig) -> DataFrame:
+    """For each horizon, the trailing returns and the label, both plain and scaled."""
+    return compute_block(funds, partial(horizon_block, config=config))
 
 
 def open_features(technicals: DataFrame, universe: Tickers, config: FeatureConfig) -> DataFrame:
     """Per fund, the open, overnight and intraday moves and volatility, beside the index's."""
-    funds = compute_block(keep_tickers(technicals, universe), _open_block())
+    funds = compute_block(keep_tickers(technicals, universe), open_block)
     return attach_index_open(funds, technicals, config)
 
 
 def trend_features(technicals: DataFrame, universe: Tickers, config: FeatureConfig) -> DataFrame:
     """Per fund, the last price and its distance from each average, beside the index's."""
-    funds = compute_block(keep_tickers(technicals, universe), _trend_block(config))
+    funds = compute_block(keep_tickers(technicals, universe), partial(trend_block, config=config))
     return attach_index_eod(funds, technicals, config)
 
 
@@ -54,41 +58,34 @@ def feature_matrix(technicals: DataFrame, universe: Tickers, config: FeatureConf
     the session's own. Columns are sorted by name.
     """
 
-    def from_the_open(rows: DataFrame, end_of_day: Block, at_open: Block) -> DataFrame:
-        return lag_eod_features(compute_block(rows, end_of_day | at_open), end_of_day)
-
-    funds = from_the_open(
-        keep_tickers(technicals, universe),
-        _horizon_block(config) | _trend_block(config),
-        _open_block(),
-    )
-    index = from_the_open(
-        _index_rows(technicals, config), _index_eod_block(config), _index_open_block()
-    )
-    matrix = _beside_index(funds, index)
+    def fund_block(at: Lookup) -> Formulas:
+        yesterday = lag_eod_features(at)
+        return horizon_block(yesterday, config) | trend_block(yesterday, config) | open_block(at)
+
+    def index_block(at: Lookup) -> Formulas:
+        return _index_eod_block(lag_eod_features(at), config) | _index_open_block(at)
+
+    funds = compute_block(keep_tickers(technicals, universe), fund_block)
+    matrix = _attach_index(funds, technicals, config, index_block)
     names = sorted(columns.values_of(matrix.columns))
-    return compute_block(matrix, {name: finite(name) for name in names})
+    return matrix.select(*KEYS, *(finite(name).alias(name) for name in names))
 
 
 def attach_index_eod(rows: DataFrame, technicals: DataFrame, config: FeatureConfig) -> DataFrame:
     """Add the index's distances from its averages, level and change on each row's date."""
-    index = compute_block(_index_rows(technicals, config), _index_eod_block(config))
-    return _beside_index(rows, index)
+    return _attach_index(rows, technicals, config, partial(_index_eod_block, config=config))
 
 
 def attach_index_open(rows: DataFrame, technicals: DataFrame, config: FeatureConfig) -> DataFrame:
     """Add the index's open features on each row's date."""
-    return _beside_index(rows, compute_block(_index_rows(technicals, config), _index_open_block()))
-
+    return _attach_index(rows, technicals, config, _index_open_block)
 
-def lag_eod_features(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Move columns that are known only after the close to the next session's row."""
-    return rows.withColumns({name: sessions_ago(name, 1) for name in names})
 
-
-def compute_block(rows: DataFrame, block: Block) -> DataFrame:
-    """The panel's keys and the named expressions."""
-    return rows.select(*KEYS, *(value.alias(name) for name, value in block.items()))
+def compute_block(technicals: DataFrame, block: Block) -> DataFrame:
+    """The keys and the block's columns."""
+    offsets = Offsets()
+    formulas = [formula.alias(name) for name, formula in block(offsets).items()]
+    return offsets.fetch(technicals).select(*KEYS, *formulas)
 
 
 def combine_features(*tables: DataFrame) -> DataFrame:
@@ -100,54 +97,52 @@ def combine_features(*tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.join(right, list(KEYS), "full"), tables)
 
 
-def _horizon_block(config: FeatureConfig) -> Block:
-    block = {}
+def horizon_block(at: Lookup, config: FeatureConfig) -> Formulas:
+    """Trailing returns and the open-adjusted label of each horizon, with their scaled twins."""
+    formulas = {}
     for horizon in config.horizons:
-        label = returns.adjust_forward_to_open(returns.forward_return(horizon))
-        plain = returns.lagged_returns(horizon, config.periods) | {columns.forward(horizon): label}
-        block |= plain | returns.scale_returns(plain, horizon)
-    return block
+        plain = returns.lagged_returns(at, horizon, config.periods)
+        plain[columns.forward(horizon)] = returns.adjust_forward_to_open(at, horizon)
+        formulas |= plain | returns.scale_returns(at, plain, horizon)
+    return formulas
 
 
-def _trend_block(config: FeatureConfig) -> Block:
+def trend_block(at: Lookup, config: FeatureConfig) -> Formulas:
+    """The distance from each moving average, and the last price."""
     distances = {
-        columns.distance_to_average(length): returns.price_to_moving_average(length)
+        columns.distance_to_average(length): returns.price_to_moving_average(at, length)
         for length in config.ma_windows
     }
-    return distances | {"px_last": F.col("px_last")}
-
-
-def _open_block() -> Block:
-    overnight = {columns.OVERNIGHT: returns.overnight_return()}
-    intraday = {columns.INTRADAY: returns.intraday_return()}
-    return {
-        "open": F.col("open"),
-        **overnight,
-        **returns.scale_returns(overnight),
-        **intraday,
-        **returns.scale_returns(intraday),
-        "stdev_1d": F.col("stdev_1d"),
-    }
-
+    return distances | {"px_last": at("px_last", 0)}
 
-def _index_eod_block(config: FeatureConfig) -> Block:
-    return _named_for_index(_trend_block(config) | {"chg_pct_1d": F.col("chg_pct_1d")})
 
+def open_block(at: Lookup) -> Formulas:
+    """The open, the overnight and intraday moves with their scaled twins, and the volatility."""
+    formulas = {"open": at("open", 0)}
+    for plain in (
+        {columns.OVERNIGHT: returns.overnight_return(at)},
+        {columns.INTRADAY: returns.intraday_return(at)},
+    ):
+        formulas |= plain | returns.scale_returns(at, plain)
+    return formulas | {"stdev_1d": at("stdev_1d", 0)}
 
-def _index_open_block() -> Block:
-    # The index is quoted in percentage points; its opening level enters the models as a fraction.
-    return _named_for_index(_open_block() | {"open": F.col("open") / 100})
 
+def _index_eod_block(at: Lookup, config: FeatureConfig) -> Formulas:
+    return trend_block(at, config) | {"chg_pct_1d": at("chg_pct_1d", 0)}
 
-def _named_for_index(block: Block) -> Block:
-    return {columns.of_index(name): value for name, value in block.items()}
 
+def _index_open_block(at: Lookup) -> Formulas:
+    # The index is quoted in percentage points; its opening level enters the models as a fraction.
+    return open_block(at) | {"open": at("open", 0) / 100}
 
-def _index_rows(technicals: DataFrame, config: FeatureConfig) -> DataFrame:
-    return technicals.where(F.col("ticker") == config.index_ticker)
 
+def _attach_index(
+    rows: DataFrame, technicals: DataFrame, config: FeatureConfig, block: Block
+) -> DataFrame:
+    def renamed(at: Lookup) -> Formulas:
+        return {columns.of_index(name): formula for name, formula in block(at).items()}
 
-def _beside_index(rows: DataFrame, index: DataFrame) -> DataFrame:
+    index = compute_block(technicals.where(F.col("ticker") == config.index_ticker), renamed)
     # One row per session, whatever the number of funds, so it is safe to broadcast.
-    joined = rows.join(F.broadcast(index.drop("ticker")), "date", "left")
-    return joined.select(*rows.columns, *columns.values_of(index.columns))
+    index = F.broadcast(index.drop("ticker").withColumnRenamed("date", "index_date"))
+    return rows.join(index, F.col("date") == F.col("index_date"), "left").drop("index_date")

@@ -1,29 +1,37 @@
 """The technicals table: daily changes, moving averages and volatility on real sessions only."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe import columns
 from marketframe.columns import KEYS, PRICES
 from marketframe.config import FeatureConfig
-from marketframe.functions.dates import date_array
-from marketframe.functions.numeric import relative_change, round_quote, whole_units
-from marketframe.functions.returns import TOTAL_RETURN_INDEX
-from marketframe.functions.windows import by_ticker, gain_over, sessions_ago, up_to_now
-from marketframe.operators.bars import align_calendar, merge_duplicate_bars
+from marketframe.functions.numeric import whole_units
+from marketframe.functions.returns import CHANGE_DECIMALS, TOTAL_RETURN_INDEX, quoted_change
+from marketframe.functions.windows import before_now, by_ticker, gain_over, up_to_now
+from marketframe.operators import calendar
+from marketframe.operators.bars import merge_duplicate_bars
+from marketframe.operators.tickers import Tickers, keep_tickers
 
-CHANGE_DECIMALS = 4
 CLOSE_DECIMALS = 6
 
 
-def technicals(bars: DataFrame, config: FeatureConfig) -> DataFrame:
+class Sliding(NamedTuple):
+    """Statistics of the last sessions: running `totals`, and the `results` read off them."""
+
+    totals: dict[str, Column]
+    results: dict[str, Column]
+
+
+def technicals(bars: DataFrame, config: FeatureConfig, only: Tickers | None = None) -> DataFrame:
     """One row per ticker and session, from typed bars that may repeat and have holes.
 
-    Changes are taken before stale dates go; averages and volatility after.
+    `only` limits the rows that are computed; the calendar remains that of all tickers.
     """
-    panel = align_calendar(merge_duplicate_bars(bars))
-    sessions = drop_stale_sessions(pct_change(panel, config.index_ticker), config.keep_open_only)
-    measured = rolling_volatility(moving_averages(sessions, config), config.vol_window)
+    sessions = session_changes(bars, config, only)
+    measured = slide(sessions, moving_averages(config), rolling_volatility(config.vol_window))
     return measured.select(
         *KEYS,
         *PRICES,
@@ -36,61 +44,44 @@ def technicals(bars: DataFrame, config: FeatureConfig) -> DataFrame:
     )
 
 
+def session_changes(
+    bars: DataFrame, config: FeatureConfig, only: Tickers | None = None
+) -> DataFrame:
+    """The panel without stale dates, with the changes as they were before those dates went."""
+    histories = calendar.pack_histories(merge_duplicate_bars(bars))
+    days = calendar.stale_sessions(histories, config.index_ticker, config.keep_open_only).collect()
+    wanted = histories if only is None else keep_tickers(histories, only)
+    panel = calendar.align_calendar(wanted, [day.date for day in days])
+    changes = pct_change(panel, config.index_ticker)
+    return calendar.drop_stale_sessions(changes, [day.date for day in days if day.is_stale])
+
+
 def pct_change(panel: DataFrame, index_ticker: str) -> DataFrame:
     """Add `filled_close`, the latest known close, and its change in percent, `chg_pct_1d`.
 
     A hole thus shows no change, and the next close spans it.
     """
-    filled = F.last("close", ignorenulls=True).over(up_to_now(by_ticker()))
-    move = relative_change(F.col("filled_close"), sessions_ago("filled_close", 1))
-    quoted = F.when(F.col("ticker") == index_ticker, index_pct_change(move)).otherwise(
-        round_quote(move * 100, CHANGE_DECIMALS)
-    )
-    return panel.withColumn("filled_close", filled).withColumn("chg_pct_1d", quoted)
-
-
-def index_pct_change(move: Column) -> Column:
-    """The index is rounded as a fraction, which leaves its percent change two decimals."""
-    return round_quote(move, CHANGE_DECIMALS) * 100
-
-
-def stale_sessions(changes: DataFrame, keep_open_only: bool = True) -> DataFrame:
-    """Per date, how many tickers closed and stood still, and whether all of them stood still.
-
-    That happens when the source repeats its last prices on a holiday. A date without any close
-    shows no change either, but is this morning's, and is stale only without `keep_open_only`.
-    """
-    counts = changes.groupBy("date").agg(
-        F.count("*").alias("n_tickers"),
-        F.count("close").alias("n_closes"),
-        F.count_if(F.col("chg_pct_1d") == 0).alias("n_unchanged"),
-    )
-    is_stale = F.col("n_unchanged") == F.col("n_tickers")
-    if keep_open_only:
-        is_stale &= F.col("n_closes") > 0
-    return counts.withColumn("is_stale", is_stale)
+    earlier = before_now(by_ticker())
+    based = panel.withColumn("base", F.last("close", ignorenulls=True).over(earlier))
+    filled = F.coalesce("close", "base")
+    change = quoted_change(filled, F.col("base"), F.col("ticker") == index_ticker)
+    return based.withColumns({"filled_close": filled, "chg_pct_1d": change}).drop("base")
 
 
-def drop_stale_sessions(changes: DataFrame, keep_open_only: bool = True) -> DataFrame:
-    """Remove stale dates for all tickers.
-
-    The few dates are found once and become a plain filter. A later choice of tickers or
-    columns then reaches the scan, while the calendar remains that of all tickers.
-    """
-    stale = stale_sessions(changes, keep_open_only).where("is_stale").select("date").collect()
-    return changes.where(~F.array_contains(date_array(row.date for row in stale), F.col("date")))
+def slide(sessions: DataFrame, *statistics: Sliding) -> DataFrame:
+    """Add the statistics' results. Together they take two passes along each ticker's rows."""
+    so_far = up_to_now(by_ticker())
+    totals = {name: total.over(so_far) for s in statistics for name, total in s.totals.items()}
+    results = {name: result for s in statistics for name, result in s.results.items()}
+    return sessions.withColumns(totals).withColumns(results).drop(*totals)
 
 
-def moving_averages(sessions: DataFrame, config: FeatureConfig) -> DataFrame:
-    """Add the quoted mean close for each window length; null unless all its closes are there.
+def moving_averages(config: FeatureConfig) -> Sliding:
+    """The quoted mean close for each window length; null unless all its closes are there.
 
     Closes are summed exactly, so a mean that lies on a tie is always rounded the same way.
     """
-    so_far = up_to_now(by_ticker())
     units = whole_units(F.col("close"), CLOSE_DECIMALS, digits=19)
-    running = sessions.withColumns(
-        {"n_closes": F.count(units).over(so_far), "close_total": F.sum(units).over(so_far)}
-    )
     is_index = F.col("ticker") == config.index_ticker
     scale = F.when(is_index, 10.0**config.index_decimals).otherwise(10.0**config.decimals)
     units_per_step = 10.0**CLOSE_DECIMALS / scale
@@ -99,28 +90,30 @@ def moving_averages(sessions: DataFrame, config: FeatureConfig) -> DataFrame:
         steps = gain_over("close_total", length).cast("double") / (units_per_step * length)
         return F.when(gain_over("n_closes", length) == length, F.rint(steps) / scale)
 
-    averages = {columns.moving_average(length): average(length) for length in config.ma_windows}
-    return running.withColumns(averages).drop("n_closes", "close_total")
+    return Sliding(
+        totals={"n_closes": F.count(units), "close_total": F.sum(units)},
+        results={columns.moving_average(length): average(length) for length in config.ma_windows},
+    )
 
 
-def rolling_volatility(sessions: DataFrame, length: int = 250) -> DataFrame:
-    """Add `stdev_1d`: the sample deviation of the last `length` changes, as a fraction.
+def rolling_volatility(length: int) -> Sliding:
+    """`stdev_1d`: the sample deviation of the last `length` changes, as a fraction.
 
     It is null unless all of them are there. The sums are exact, so equal changes give exactly
     zero, and scaling by it gives null instead of a huge number.
     """
-    so_far = up_to_now(by_ticker())
     units = change_units("chg_pct_1d")
-    totals = {
-        "n_changes": F.count(units).over(so_far),
-        "change_total": F.sum(units).over(so_far),
-        "square_total": F.sum(units * units).over(so_far),
-    }
     total = gain_over("change_total", length)
     spread = (gain_over("square_total", length) * length - total * total).cast("double")
     deviation = F.sqrt(spread / (length * (length - 1))) / (100 * 10.0**CHANGE_DECIMALS)
-    stdev = F.when(gain_over("n_changes", length) == length, deviation)
-    return sessions.withColumns(totals).withColumn("stdev_1d", stdev).drop(*totals)
+    return Sliding(
+        totals={
+            "n_changes": F.count(units),
+            "change_total": F.sum(units),
+            "square_total": F.sum(units * units),
+        },
+        results={"stdev_1d": F.when(gain_over("n_changes", length) == length, deviation)},
+    )
 
 
 def recent_changes(technicals: DataFrame, length: int) -> DataFrame:

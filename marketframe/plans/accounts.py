@@ -38,7 +38,7 @@ def account_value_at_risk(
     """Each account's one-day 99% value at risk and expected shortfall, by historical replay."""
     run = Run(spark, data_dir, settings)
     positions = etf_positions(spark, data_dir, settings)
-    return accounts.value_at_risk(positions, run.technicals(), scenarios, tail)
+    return accounts.value_at_risk(positions, run.technicals(run.traded), scenarios, tail)
 
 
 def position_marks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

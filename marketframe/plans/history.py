@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from marketframe import columns
 from marketframe.config import DEFAULTS, Settings
-from marketframe.operators import bars, quality, reshape
-from marketframe.operators import technicals as technical
+from marketframe.operators import bars, calendar, quality, reshape
+from marketframe.operators.technicals import pct_change
 from marketframe.plans.run import Run
 from marketframe.sources.snapshots import reject_bad_dates, write_snapshot
 
@@ -24,15 +24,15 @@ def bar_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def daily_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ticker's quoted one-day percent change, carried across holes."""
     run = Run(spark, data_dir, settings)
-    changes = technical.pct_change(run.panel(), run.config.index_ticker)
+    changes = pct_change(run.panel(), run.config.index_ticker)
     return changes.select(*columns.KEYS, "filled_close", "chg_pct_1d")
 
 
 def stale_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar, with the dates marked on which the source only repeated its last prices."""
     run = Run(spark, data_dir, settings)
-    changes = technical.pct_change(run.panel(), run.config.index_ticker)
-    return technical.stale_sessions(changes, run.config.keep_open_only)
+    histories = calendar.pack_histories(run.merged_bars())
+    return calendar.stale_sessions(histories, run.config.index_ticker, run.config.keep_open_only)
 
 
 def technicals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,7 @@ from marketframe.operators.datasets import (
     check_model_columns,
     complete_rows,
     model_dataset,
+    select_model_columns,
     slice_dates,
 )
 from marketframe.operators.features import feature_matrix
@@ -19,6 +20,7 @@ from marketframe.operators.technicals import technicals
 from marketframe.operators.tickers import ticker_fingerprint
 from marketframe.plans.loading import Inputs
 from marketframe.plans.run import Run
+from marketframe.scratch import materialize
 from marketframe.sources.snapshots import Snapshot, load_or_build
 
 
@@ -66,7 +68,10 @@ class Matrix:
         settings = self.run.settings
         features = columns.known_at_open(self.run.config) if features is None else features
         check_model_columns(features, labels, columns.of_matrix(self.run.config))
-        rows = self.saved if save else self.rows
+        if save or settings.output_dir is not None:
+            rows = self.saved
+        else:
+            rows = materialize(select_model_columns(self.unsaved, features, labels))
         return model_dataset(
             rows, features, labels, settings.start, settings.last_date, self.training
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketframe import columns
 from marketframe.config import DEFAULTS, Settings
 from marketframe.functions.returns import trailing_return
+from marketframe.functions.windows import sessions_ago
 from marketframe.models.correlation import correlation_matrix
 from marketframe.operators import cross_section, signals
 from marketframe.operators.sketches import feature_quantiles
@@ -34,7 +35,7 @@ def trailing_return_leaders(
 ) -> DataFrame:
     """Each session's strongest funds by trailing return, and how long each has been among them."""
     funds = Run(spark, data_dir, settings).fund_technicals()
-    funds = funds.withColumn("trailing_return", trailing_return(horizon))
+    funds = funds.withColumn("trailing_return", trailing_return(sessions_ago, horizon))
     return cross_section.leaders(funds, "trailing_return", places)
 
 
@@ -43,7 +44,8 @@ def cross_section_scores(
 ) -> DataFrame:
     """Each fund's trailing return among its peers, as a standard score and a percentile."""
     run = Run(spark, data_dir, settings)
-    funds = run.fund_technicals().withColumn("trailing_return", trailing_return(horizon))
+    funds = run.fund_technicals()
+    funds = funds.withColumn("trailing_return", trailing_return(sessions_ago, horizon))
     return cross_section.peer_scores(funds, "trailing_return", run.universe_size())
 
 

@@ -10,10 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.config import Settings
-from marketframe.operators.bars import align_calendar, merge_duplicate_bars, normalize_bars
+from marketframe.operators.bars import merge_duplicate_bars, normalize_bars
+from marketframe.operators.calendar import align_calendar, pack_histories
 from marketframe.operators.technicals import technicals
-from marketframe.operators.tickers import Tickers, keep_tickers, ticker_table
+from marketframe.operators.tickers import Tickers, ticker_table
 from marketframe.scratch import fresh_folder
+from marketframe.session import apply_job_defaults
 from marketframe.sources.landing import read_stream, read_table
 from marketframe.sources.snapshots import Snapshot, fingerprint
 from marketframe.streaming.outputs import Destination
@@ -27,6 +29,7 @@ class Run:
     """One job's view of its inputs and outputs. Table `x` is the file or folder `x.<format>`."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
+        apply_job_defaults(spark)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
@@ -81,15 +84,15 @@ class Run:
 
     def panel(self) -> DataFrame:
         """The merged bars on the calendar that all tickers share."""
-        return align_calendar(self.merged_bars())
+        return align_calendar(pack_histories(self.merged_bars()))
 
-    def technicals(self) -> DataFrame:
-        """The technicals of all landed bars."""
-        return technicals(self.bars(), self.config)
+    def technicals(self, only: Tickers | None = None) -> DataFrame:
+        """The technicals of all landed bars, or only the rows of some tickers."""
+        return technicals(self.bars(), self.config, only)
 
     def fund_technicals(self) -> DataFrame:
-        """The universe's rows of the technicals; the calendar remains that of all tickers."""
-        return keep_tickers(self.technicals(), self.universe)
+        """The universe's rows of the technicals."""
+        return self.technicals(self.universe)
 
     def snapshot(self, dataset: str, **parameters: object) -> Snapshot:
         """The place for a result of this source and run date."""

@@ -14,6 +14,17 @@ RECOMMENDED_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark fuses a plan's steps into one Java method. For rows as wide as the feature matrix the JVM
+# gives up compiling that method, and merely reading the matrix becomes ten times slower.
+JOB_DEFAULTS = {"spark.sql.codegen.maxFields": "32"}
+
+
+def apply_job_defaults(spark: SparkSession) -> None:
+    """Set the options that jobs need for speed, unless the session has its own values."""
+    for option, value in JOB_DEFAULTS.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
