@@ -42,27 +42,32 @@ def _coordinate_descent(
 ) -> np.ndarray:
     """Minimise w'Gw / 2 - w't + penalty |w| for a Gram matrix with ones or zeros on its diagonal."""
     weights = np.zeros(len(target))
-    tolerance = 1e-11 * max(1.0, np.abs(target).max(initial=0))
+    tolerance = 1e-10 * max(1.0, np.abs(target).max(initial=0))
     for _ in range(max_sweeps):
-        before = weights.copy()
         for j in np.flatnonzero(np.diag(gram)):
             free = target[j] - gram[j] @ weights + weights[j]
             weights[j] = free - np.clip(free, -penalty, penalty)
-        if np.abs(weights - before).max(initial=0) <= tolerance:
+        _solve_for_signs(gram, target, penalty, weights)
+        # At the optimum the penalty just balances the pull on each weight, or holds it at zero.
+        pull = target - gram @ weights
+        held = np.where(weights == 0, np.clip(pull, -penalty, penalty), penalty * np.sign(weights))
+        if np.abs(pull - held).max(initial=0) <= tolerance:
             return weights
-        weights = _leap(gram, target, penalty, weights)
     raise RuntimeError(f"the lasso did not converge in {max_sweeps} sweeps")
 
 
-def _leap(gram: np.ndarray, target: np.ndarray, penalty: float, weights: np.ndarray) -> np.ndarray:
-    """Head for the best weights with the current signs, stopping where the first one reaches zero.
+def _solve_for_signs(
+    gram: np.ndarray, target: np.ndarray, penalty: float, weights: np.ndarray
+) -> None:
+    """Move to the best weights with the current signs, dropping each one that reaches zero.
 
     Overlapping features would otherwise take very many sweeps to trade weight with each other.
     """
-    active = np.flatnonzero(weights)
-    slope = (target - gram @ weights - penalty * np.sign(weights))[active]
-    step = np.linalg.solve(gram[np.ix_(active, active)] + 1e-12 * np.eye(len(active)), slope)
-    overshoot = np.max(-step / weights[active], initial=1.0)
-    leapt = weights.copy()
-    leapt[active] += step / overshoot
-    return leapt
+    while len(active := np.flatnonzero(weights)):
+        slope = (target - gram @ weights - penalty * np.sign(weights))[active]
+        step = np.linalg.solve(gram[np.ix_(active, active)] + 1e-12 * np.eye(len(active)), slope)
+        overshoots = -step / weights[active]
+        weights[active] += step / max(overshoots.max(), 1)
+        if overshoots.max() < 1:
+            return
+        weights[active[overshoots.argmax()]] = 0

@@ -10,6 +10,7 @@ from marketframe.scratch import materialize
 
 BROADCAST_SETTING = "spark.marketframe.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+LANES_PER_TASK = 8
 MAX_STREAM_LANES = 256
 
 
@@ -37,23 +38,19 @@ def lookup_join(
     return facts.drop("n_lanes").join(lookup.drop("n_lanes"), [*on, "lane"], how).drop("lane")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _with_lane_counts(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `n_lanes` to both sides, so that no lane holds more than half a task's share."""
-    shares = 2 * shuffle_partitions(facts)
+    """Add `n_lanes` to both sides, so that each lane is a small part of a task's share."""
+    shares = LANES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if facts.isStreaming:
         # A stream cannot be counted ahead, so every key is taken to be hot.
         n_lanes = F.lit(min(shares, MAX_STREAM_LANES)).cast("long")
         return facts.withColumn("n_lanes", n_lanes), lookup.withColumn("n_lanes", n_lanes)
 
-    # Counting by hash also catches the null key, which a left join has to carry along.
-    key = F.xxhash64(*on)
+    # Counting by hash also catches the null key, which a left join has to carry along. Equal
+    # keys hash alike only if they have the same type.
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
     sizes = materialize(facts.groupBy(key.alias("key_hash")).count())
     share = max(1.0, (sizes.agg(F.sum("count")).first()[0] or 0) / shares)
     hot = sizes.where(F.col("count") > share)

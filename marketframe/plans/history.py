@@ -11,7 +11,7 @@ from marketframe.config import DEFAULTS, Settings
 from marketframe.operators import bars, calendar, quality, reshape
 from marketframe.operators.technicals import pct_change
 from marketframe.plans.run import Run
-from marketframe.sources.snapshots import reject_bad_dates, write_snapshot
+from marketframe.sources.snapshots import write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +39,7 @@ def technicals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     """Prices, changes, moving averages and volatility; bars without a date are quarantined."""
     run = Run(spark, data_dir, settings)
     quarantine, undated = run.snapshot("undated_bars"), run.bars().where(F.col("date").isNull())
-    table, set_aside = run.in_parallel([run.technicals, lambda: write_snapshot(quarantine, undated)])
-    if settings.strict:
-        reject_bad_dates(set_aside, quarantine.path)
+    table, _ = run.in_parallel([run.technicals, lambda: write_snapshot(quarantine, undated)])
     return table
 
 

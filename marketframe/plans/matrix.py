@@ -51,7 +51,7 @@ class Matrix:
     @cached_property
     def unsaved(self) -> DataFrame:
         """The matrix as a plan over the source, of which Spark computes only the columns used."""
-        return self._build(self.inputs.history(), self.inputs.opens())
+        return self._build(*map(self.run.checked, (self.inputs.history(), self.inputs.opens())))
 
     @property
     def rows(self) -> DataFrame:

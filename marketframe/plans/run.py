@@ -17,7 +17,7 @@ from marketframe.operators.tickers import Tickers, ticker_table
 from marketframe.scratch import fresh_folder
 from marketframe.session import apply_job_defaults
 from marketframe.sources.landing import read_stream, read_table
-from marketframe.sources.snapshots import Snapshot, fingerprint
+from marketframe.sources.snapshots import Snapshot, fingerprint, reject_bad_dates
 from marketframe.streaming.outputs import Destination
 
 Result = TypeVar("Result")
@@ -76,7 +76,13 @@ class Run:
 
     def bars(self) -> DataFrame:
         """All landed bars, typed, with the day on which they were received."""
-        return normalize_bars(self.table("daily_bars"), keep=["received_on"])
+        return self.checked(normalize_bars(self.table("daily_bars"), keep=["received_on"]))
+
+    def checked(self, bars: DataFrame) -> DataFrame:
+        """Typed bars or quotes as they are; in strict mode, only if all of them have a date."""
+        if self.settings.strict:
+            reject_bad_dates(bars, self.data_dir)
+        return bars
 
     def merged_bars(self) -> DataFrame:
         """One bar per ticker and date."""

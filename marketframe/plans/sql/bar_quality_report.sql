@@ -2,7 +2,7 @@ WITH bars AS (
     SELECT *, date IS NOT NULL AS dated,
         count(*) OVER day AS n_copies,
         count(DISTINCT close) OVER day AS n_closes
-    FROM $typed_bars
+    FROM $normalize_bars
     WINDOW day AS (PARTITION BY ticker, date)
 )
 SELECT

@@ -1,4 +1,4 @@
 SELECT ticker, date, avg(open) AS open, avg(high) AS high, avg(low) AS low, avg(close) AS close
-FROM $typed_bars
+FROM $normalize_bars
 WHERE date IS NOT NULL AND coalesce(open, high, low, close) IS NOT NULL
 GROUP BY ticker, date

@@ -7,5 +7,6 @@ SELECT
     CASE WHEN isfinite(px_high) THEN px_high END AS high,
     CASE WHEN isfinite(px_low) THEN px_low END AS low,
     CASE WHEN isfinite(px_close) THEN px_close END AS close,
-    received_on
+    received_on,
+    CASE WHEN date IS NULL THEN bar_date END AS bad_date
 FROM (SELECT *, regexp_replace(bar_date, '[^0-9]', '', 'g') AS digits FROM daily_bars)

@@ -13,6 +13,9 @@ class FilePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path)
@@ -37,11 +40,11 @@ class FilePath:
 
     def publish_text(self, text: str) -> None:
         """Create the file in one step, so that it is either absent or whole. Never replaces."""
-        draft = FilePath(self._spark, f"{self._path.toString()}.{uuid.uuid4().hex}.draft")
+        draft = FilePath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(f"another writer has created {self._path.toString()}")
+            raise FileExistsError(f"another writer has created {self}")

@@ -74,10 +74,8 @@ def load_or_screen(snapshot: Snapshot, scan: Callable[[], DataFrame], strict: bo
     return table.read([ACCEPTED]).drop("bad_date")
 
 
-def reject_bad_dates(quarantined: DataFrame, path: str) -> None:
-    """Fail, with an example, if any row had to be quarantined."""
-    example = quarantined.first()
+def reject_bad_dates(bars: DataFrame, path: str) -> None:
+    """Fail, with an example, if any of the typed bars from `path` has no date."""
+    example = bars.where(F.col("date").isNull()).first()
     if example is not None:
-        raise BadDateError(
-            f"unreadable date {example.bad_date!r} for {example.ticker}; all such rows are in {path}"
-        )
+        raise BadDateError(f"unreadable date {example.bad_date!r} for {example.ticker} in {path}")

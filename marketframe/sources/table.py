@@ -94,19 +94,16 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Replace the partitions that `changes` touch by `combine(their rows, changes)`."""
-        if self.holds(batch_id):
-            return
+        """Replace the partitions that `changes` touch by `combine(their rows, changes)`.
+
+        `changes` is read once to find those partitions and again to rewrite them.
+        """
         if not self.exists():
             self._write(combine(no_rows(self.spark, changes.schema), changes), {}, batch_id)
-            return
-        changes = changes.persist()
-        try:
+        elif not self.holds(batch_id):
             touched = changes.agg(F.collect_set(self._partition)).first()[0]
             kept = {name: ids for name, ids in self._latest().writes.items() if name not in touched}
             self._write(combine(self.read(touched), changes), kept, batch_id)
-        finally:
-            changes.unpersist()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same key. Doing it twice changes nothing."""

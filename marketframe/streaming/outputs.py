@@ -65,6 +65,11 @@ class Destination:
         reader = self.spark.read.schema(rows.schema)
         return LiveResult([query], lambda: reader.parquet(path).select(rows.columns))
 
+    def echo(self, rows: DataFrame) -> LiveResult:
+        """Print the first rows of each batch. Nothing is kept, so the result is empty."""
+        query = self._writer("echo", rows).format("console").start(truncate=False)
+        return LiveResult([query], lambda: no_rows(self.spark, rows.schema))
+
     def each_batch(
         self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> LiveResult:

@@ -16,9 +16,11 @@ BUCKETS = 8
 def last_prices(ticks: DataFrame, destination: Destination) -> LiveResult:
     """Keep each symbol's latest trade, by trade time and not by arrival, in `prices`."""
     prices = destination.table("prices", _bucket("sym"))
-    return destination.each_batch(
-        "prices", _latest_trades(ticks), lambda moved, _: prices.upsert(moved, ["sym"]), "update"
-    )
+
+    def handle(moved: DataFrame, _: int) -> None:
+        prices.upsert(materialize(moved), ["sym"])
+
+    return destination.each_batch("prices", _latest_trades(ticks), handle, "update")
 
 
 def account_values(ticks: DataFrame, positions: DataFrame, destination: Destination) -> LiveResult:

@@ -35,9 +35,10 @@ def fan_out(trades: DataFrame, subscriptions: DataFrame, symbol: str = "sym") ->
     return delivered.select("subscriber_id", *trades.columns)
 
 
-def append_trades(trades: DataFrame, destination: Destination) -> LiveResult:
+def append_trades(trades: DataFrame, destination: Destination, echo: bool = False) -> LiveResult:
     """Append every trade as it comes to the table `trades`, which has no key."""
-    return destination.append("trades", trades)
+    appended = destination.append("trades", trades)
+    return appended.alongside(destination.echo(trades)) if echo else appended
 
 
 def deliver(deliveries: DataFrame, destination: Destination) -> LiveResult:
