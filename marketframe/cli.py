@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{given.job} has no option {', '.join(unknown)}")
     try:
         features = FeatureConfig(**_values_for(FeatureConfig, given))
-        settings = Settings(features=features, **_values_for(Settings, given))
+        settings = Settings(features=features, sources=dict(given.source), **_values_for(Settings, given))
     except ValueError as error:
         parser.error(str(error))
 
@@ -80,6 +80,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     inputs = run.add_argument_group("input")
+    inputs.add_argument(
+        "--source",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="TABLE=PATH",
+        help="a table that lies outside the data folder",
+    )
     inputs.add_argument("--source-format", choices=FORMAT_OPTIONS)
     inputs.add_argument("--run-date", type=as_date, help="the morning to run for")
     inputs.add_argument("--start", type=as_date, help="first date of the history")

@@ -1,7 +1,8 @@
 """Parameters of the feature formulas and of a job run."""
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from marketframe.functions.dates import as_date
 
@@ -56,6 +57,7 @@ class Settings:
         training_date: The pinned run date of the matrix that models are trained on.
         output_dir: Where snapshots, tables, models and stream checkpoints are kept and found
             again. Without it a job works in a new folder under `spark.checkpoint.dir`.
+        sources: Paths of tables that do not lie in the data folder, by table name.
         source_format: File format, and file extension, of the landed tables.
         strict: Fail on rows with an unreadable date instead of only quarantining them.
         loaded: Tickers whose history is loaded; `is_loaded` in `instruments` if not given.
@@ -72,6 +74,7 @@ class Settings:
     end: dt.date | None = None
     training_date: dt.date = dt.date(2018, 10, 31)
     output_dir: str | None = None
+    sources: Mapping[str, str] = field(default_factory=dict)
     source_format: str = "parquet"
     strict: bool = False
     loaded: tuple[str, ...] | None = None

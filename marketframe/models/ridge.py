@@ -9,13 +9,12 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe import columns
 from marketframe.columns import KEYS
 from marketframe.config import FeatureConfig
-from marketframe.functions.windows import up_to_now
 from marketframe.models.algebra import per_vector
 from marketframe.scratch import materialize
 
@@ -67,31 +66,26 @@ def walk_forward(
 ) -> DataFrame:
     """Forecast each month with a model of the rows dated more than `gap_days` before it.
 
-    The rows are summed once, by the first month that may learn from them; running totals of
-    those few sums then give every month's model.
+    The rows are summed once, by the first month that may learn from them. Every month's model
+    then comes from those sums, of which there are two for each month.
     """
-    rows = materialize(rows)
-    month = F.trunc("date", "month").alias("month")
-    usable_from = F.add_months(F.trunc(F.date_add("date", gap_days), "month"), 1).alias("month")
-    added = rows.groupBy(usable_from).agg(F.array(*_product_sums([*features, label])).alias("sums"))
-    months = rows.select(month).distinct().join(added, "month", "full")
-
-    # One row per month from here on: one window can hold them, and they are safe to broadcast.
-    history = F.collect_list("sums").over(up_to_now(Window.orderBy("month")))
-    total = F.aggregate(
-        "history",
-        F.array().cast("array<double>"),
-        lambda old, new: F.zip_with(old, new, lambda a, b: F.zeroifnull(a) + b),
-    )
-    known = months.withColumn("history", history).select("month", total.alias("sums"))
-    trained = known.withColumn("n_train", F.get("sums", 0).cast("long"))
-    models = trained.where(F.col("n_train") >= min_rows).select(
-        "month", "n_train", per_vector(lambda s: _solve(_unpack(s), penalty), "sums").alias("fit")
-    )
+    rows = materialize(rows.withColumn("month", F.trunc("date", "month")))
+    usable_from = F.add_months(F.trunc(F.date_add("date", gap_days), "month"), 1)
+    totals = F.array(*_product_sums([*features, label]))
+    parts = rows.groupBy("month", usable_from).agg(totals).collect()
+
+    fits = []
+    for month in {part.month for part in parts}:
+        known = np.array([sums for _, usable, sums in sorted(parts) if usable <= month])
+        if len(known) and (n_train := int(known[:, 0].sum())) >= min_rows:
+            weights = _solve(_unpack(known.sum(axis=0, keepdims=True)), penalty)[0]
+            fits.append((month, n_train, weights.tolist()))
+    models = rows.sparkSession.createDataFrame(fits, "month date, n_train long, fit array<double>")
 
     fit = F.col("fit")
     forecast = sum((F.col(name) * fit[place] for place, name in enumerate(features, 1)), fit[0])
-    scored = rows.select("*", month).join(F.broadcast(models), "month")
+    # One row per month, so it is safe to broadcast.
+    scored = rows.join(F.broadcast(models), "month")
     return scored.select(*KEYS, forecast.alias("forecast"), F.col(label).alias("actual"), "n_train")
 
 

@@ -1,10 +1,12 @@
 """Account positions: which ones matter, what they are worth, and what they put at risk."""
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.numeric import finite
-from marketframe.operators.joins import lookup_join
+from marketframe.operators.joins import lookup_join, task_count
 from marketframe.operators.technicals import recent_changes
 from marketframe.operators.tickers import Tickers, keep_tickers
 
@@ -58,20 +60,19 @@ def value_at_risk(
 ) -> DataFrame:
     """Replay the last sessions on each account: its `tail`-th worst loss, and the mean up to it.
 
-    A ticker's scenarios travel as one array and are unpacked straight into partial sums, so an
-    account with very many holdings is still added up by many tasks.
+    A holding's profits in all scenarios are one vector. Ranges of account and ticker keep an
+    ordinary account in one task, which then shuffles a single sum for it, and split a huge one.
     """
     market = recent_changes(technicals, scenarios).where(F.col("close").isNotNull())
-    moves = lookup_join(holdings(positions), market, ["ticker"]).select(
-        "account_id",
-        (F.col("shares") * F.col("close")).alias("value"),
-        F.posexplode("changes").alias("day", "change"),
-    )
-    profits = moves.groupBy("account_id", "day").agg(
-        F.sum(F.col("value") * F.zeroifnull("change") / 100).alias("profit")
-    )
-    accounts = profits.groupBy("account_id").agg(
-        F.slice(F.sort_array(F.collect_list("profit")), 1, tail).alias("worst")
+    held = holdings(positions).repartitionByRange(task_count(positions), "account_id", "ticker")
+    value = F.col("shares") * F.col("close")
+    profits = F.transform("changes", lambda change: value * F.zeroifnull(change) / 100)
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("profits"))))
+    accounts = (
+        lookup_join(held, market, ["ticker"])
+        .select("account_id", profits.alias("profits"))
+        .groupBy("account_id")
+        .agg(F.slice(F.sort_array(total), 1, tail).alias("worst"))
     )
     at_risk = 0.0 - F.get("worst", tail - 1)
     # Adding the excess over the value at risk keeps the shortfall from rounding below it.

@@ -42,7 +42,10 @@ def merge_duplicate_bars(bars: DataFrame) -> DataFrame:
     the shuffle, so a ticker with very many repeats moves no more data than any other.
     """
     usable = bars.where(F.col("date").isNotNull() & has_price())
-    return usable.groupBy(*KEYS).agg(*(F.avg(name).alias(name) for name in PRICES))
+    means = {name: F.avg(name) for name in PRICES}
+    # Summing copies can change a close's last bit, and with it a change that is rounded at a tie.
+    means["close"] = F.when(F.min("close") < F.max("close"), means["close"]).otherwise(F.max("close"))
+    return usable.groupBy(*KEYS).agg(*(mean.alias(name) for name, mean in means.items()))
 
 
 def latest_closes(merged: DataFrame) -> DataFrame:

@@ -7,16 +7,29 @@ never joined or shuffled.
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.columns import PRICES
+from marketframe.config import FeatureConfig
 from marketframe.functions.dates import date_array
 from marketframe.functions.returns import quoted_change
-from marketframe.functions.windows import before_now
 from marketframe.scratch import materialize
 
+DAY_SCHEMA = "date date, n_tickers bigint, n_closes bigint, n_unchanged bigint, is_stale boolean"
+
+
+class Day(NamedTuple):
+    """One date of the calendar. There are a few hundred a year, however large the data."""
+
+    date: dt.date
+    n_tickers: int
+    n_closes: int
+    n_unchanged: int
+    is_stale: bool
+
 
 def pack_histories(merged: DataFrame) -> DataFrame:
     """One row per ticker with its `bars` in date order; checkpointed, as it is always reread."""
@@ -34,8 +47,8 @@ def align_calendar(histories: DataFrame, dates: Sequence[dt.date] | None = None)
     return histories.repartition("ticker").select("ticker", F.inline(F.concat("bars", holes)))
 
 
-def stale_sessions(histories: DataFrame, index_ticker: str, keep_open_only: bool) -> DataFrame:
-    """Per date, how many tickers closed and stood still, and whether all of them stood still.
+def read_calendar(histories: DataFrame, config: FeatureConfig) -> list[Day]:
+    """Every date with a bar, in order, marked as stale if all tickers stood still on it.
 
     That happens when the source repeats its last prices on a holiday. A date without any close
     shows no change either, but is this morning's, and is stale only without `keep_open_only`.
@@ -51,7 +64,7 @@ def stale_sessions(histories: DataFrame, index_ticker: str, keep_open_only: bool
         "ticker", F.posexplode(F.arrays_zip("bars", "previous")).alias("place", "step")
     )
     close, base = F.col("step.bars.close"), F.col("step.previous")
-    moved = quoted_change(close, base, F.col("ticker") == index_ticker) != 0
+    moved = quoted_change(close, base, F.col("ticker") == config.index_ticker) != 0
     dates = steps.groupBy(F.col("step.bars.date").alias("date")).agg(
         F.count_if(F.col("place") == 0).alias("n_first"),
         F.count(close).alias("n_closes"),
@@ -59,18 +72,14 @@ def stale_sessions(histories: DataFrame, index_ticker: str, keep_open_only: bool
         F.sum(_is_base(close) - F.zeroifnull(_is_base(base))).alias("bases_gained"),
     )
 
-    # By now there is one row per date, so a single window can run over all of them.
-    n_bases = F.zeroifnull(F.sum("bases_gained").over(before_now(Window.orderBy("date"))))
-    counts = dates.select(
-        "date",
-        F.sum("n_first").over(Window.partitionBy()).alias("n_tickers"),
-        "n_closes",
-        (n_bases - F.col("n_moved")).alias("n_unchanged"),
-    )
-    is_stale = F.col("n_unchanged") == F.col("n_tickers")
-    if keep_open_only:
-        is_stale &= F.col("n_closes") > 0
-    return counts.withColumn("is_stale", is_stale)
+    counts = dates.collect()
+    n_tickers, n_bases, days = sum(day.n_first for day in counts), 0, []
+    for date, _, n_closes, n_moved, bases_gained in sorted(counts):
+        n_unchanged = n_bases - n_moved
+        is_stale = n_unchanged == n_tickers and (n_closes > 0 or not config.keep_open_only)
+        days.append(Day(date, n_tickers, n_closes, n_unchanged, is_stale))
+        n_bases += bases_gained or 0
+    return days
 
 
 def drop_stale_sessions(panel: DataFrame, stale_dates: Sequence[dt.date]) -> DataFrame:

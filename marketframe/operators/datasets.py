@@ -3,13 +3,14 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe import columns
 from marketframe.columns import KEYS
 from marketframe.functions.dates import as_date
-from marketframe.operators.tickers import Tickers, keep_tickers, ticker_table
+from marketframe.operators.joins import lookup_join
+from marketframe.operators.tickers import Tickers, ticker_table
 
 
 def model_dataset(
@@ -26,7 +27,7 @@ def model_dataset(
     last, so it does not affect which funds qualify.
     """
     rows = select_model_columns(matrix, features, labels)
-    rows = keep_tickers(rows, eligible_tickers(matrix, labels[0]))
+    rows = lookup_join(rows, eligible_tickers(matrix, labels[0]), ["ticker"], "left_semi")
     return slice_dates(complete_dates(rows) if training else rows, start, end)
 
 
@@ -55,6 +56,12 @@ def eligible_tickers(matrix: DataFrame, label: str) -> DataFrame:
     return matrix.where(F.col(label).isNotNull()).select("ticker").distinct()
 
 
+def keep_eligible(matrix: DataFrame, label: str) -> DataFrame:
+    """The rows of `eligible_tickers` in a single pass, for a matrix that is still being computed."""
+    n_labels = F.count(label).over(Window.partitionBy("ticker"))
+    return matrix.withColumn("n_labels", n_labels).where("n_labels > 0").drop("n_labels")
+
+
 def complete_dates(rows: DataFrame) -> DataFrame:
     """Drop a date for all tickers if any ticker lacks any value on it."""
     incomplete = rows.where(_null_count(columns.values_of(rows.columns)) > 0)

@@ -38,11 +38,16 @@ def lookup_join(
     return facts.drop("n_lanes").join(lookup.drop("n_lanes"), [*on, "lane"], how).drop("lane")
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_lane_counts(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add `n_lanes` to both sides, so that each lane is a small part of a task's share."""
-    shares = LANES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = LANES_PER_TASK * task_count(facts)
     if facts.isStreaming:
         # A stream cannot be counted ahead, so every key is taken to be hot.
         n_lanes = F.lit(min(shares, MAX_STREAM_LANES)).cast("long")

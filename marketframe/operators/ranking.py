@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.windows import before_now
+from marketframe.operators.joins import task_count
 from marketframe.scratch import materialize
 
 ROWS_PER_TASK = 200_000
@@ -23,7 +24,7 @@ def sort_into_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     `order` must tell all rows apart. Spark samples the cuts, so the result is checkpointed:
     every reader, and every retry after a lost executor, then sees the same numbers.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(task_count(rows), *order).sortWithinPartitions(*order)
     stamps = {"chunk": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(stamps))
 

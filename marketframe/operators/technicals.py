@@ -49,7 +49,7 @@ def session_changes(
 ) -> DataFrame:
     """The panel without stale dates, with the changes as they were before those dates went."""
     histories = calendar.pack_histories(merge_duplicate_bars(bars))
-    days = calendar.stale_sessions(histories, config.index_ticker, config.keep_open_only).collect()
+    days = calendar.read_calendar(histories, config)
     wanted = histories if only is None else keep_tickers(histories, only)
     panel = calendar.align_calendar(wanted, [day.date for day in days])
     changes = pct_change(panel, config.index_ticker)

@@ -11,7 +11,7 @@ from marketframe.functions.dates import slot_number
 from marketframe.functions.numeric import relative_change
 from marketframe.functions.windows import before_now
 from marketframe.operators.bars import merge_duplicate_bars
-from marketframe.operators.joins import lookup_join
+from marketframe.operators.joins import lookup_join, task_count
 from marketframe.operators.ranking import sort_into_chunks, with_position
 from marketframe.operators.ticks import (
     TICK_COLUMNS,
@@ -44,8 +44,10 @@ def late_tick_report(ticks: DataFrame) -> DataFrame:
 
     earlier_ticks = before_now(Window.partitionBy("sym", "chunk").orderBy("tick_id"))
     newest = F.greatest(F.max("at_ms").over(earlier_ticks), "carried", "at_ms")
-    delays = chunked.join(carried, ["sym", "chunk"], "left").withColumn(
-        "delay_ms", newest - F.col("at_ms")
+    delays = (
+        chunked.repartitionById(task_count(ticks), "chunk")
+        .join(carried, ["sym", "chunk"], "left")
+        .withColumn("delay_ms", newest - F.col("at_ms"))
     )
     return delays.groupBy("sym", "session_date").agg(
         F.count("*").alias("n_ticks"),

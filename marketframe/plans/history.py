@@ -32,7 +32,7 @@ def stale_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """The calendar, with the dates marked on which the source only repeated its last prices."""
     run = Run(spark, data_dir, settings)
     histories = calendar.pack_histories(run.merged_bars())
-    return calendar.stale_sessions(histories, run.config.index_ticker, run.config.keep_open_only)
+    return spark.createDataFrame(calendar.read_calendar(histories, run.config), calendar.DAY_SCHEMA)
 
 
 def technicals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

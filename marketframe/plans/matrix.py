@@ -10,7 +10,9 @@ from marketframe import columns
 from marketframe.operators.bars import append_snapshot
 from marketframe.operators.datasets import (
     check_model_columns,
+    complete_dates,
     complete_rows,
+    keep_eligible,
     model_dataset,
     select_model_columns,
     slice_dates,
@@ -68,13 +70,11 @@ class Matrix:
         settings = self.run.settings
         features = columns.known_at_open(self.run.config) if features is None else features
         check_model_columns(features, labels, columns.of_matrix(self.run.config))
+        dates = settings.start, settings.last_date
         if save or settings.output_dir is not None:
-            rows = self.saved
-        else:
-            rows = materialize(select_model_columns(self.unsaved, features, labels))
-        return model_dataset(
-            rows, features, labels, settings.start, settings.last_date, self.training
-        )
+            return model_dataset(self.saved, features, labels, *dates, self.training)
+        rows = keep_eligible(select_model_columns(self.unsaved, features, labels), labels[0])
+        return slice_dates(complete_dates(materialize(rows)) if self.training else rows, *dates)
 
     def examples(self, features: Sequence[str], labels: Sequence[str]) -> DataFrame:
         """The rows in the date range that have all of the given columns."""

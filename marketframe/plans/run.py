@@ -102,12 +102,12 @@ class Run:
 
     def snapshot(self, dataset: str, **parameters: object) -> Snapshot:
         """The place for a result of this source and run date."""
-        parameters["source"] = self._path("*")
+        parameters |= self._origin()
         return Snapshot(self.spark, self.output_dir, dataset, self.settings.run_date, parameters)
 
     def folder(self, name: str, **parameters: object) -> str:
         """The place for a result that later runs with this source and parameters carry on."""
-        return f"{self.output_dir}/{name}/{fingerprint(parameters | {'source': self._path('*')})}"
+        return f"{self.output_dir}/{name}/{fingerprint(parameters | self._origin())}"
 
     def destination(self, job: str, **parameters: object) -> Destination:
         """The place for a stream's tables and checkpoints."""
@@ -120,7 +120,11 @@ class Run:
         return [step.result() for step in started]
 
     def _path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.{self.settings.source_format}"
+        in_data_dir = f"{self.data_dir}/{name}.{self.settings.source_format}"
+        return self.settings.sources.get(name, in_data_dir)
+
+    def _origin(self) -> dict[str, object]:
+        return {"source": self._path("*"), "other_sources": dict(self.settings.sources)}
 
     def _tickers(self, listed: tuple[str, ...] | None, flag: str) -> Tickers:
         return self.table("instruments").where(flag).select("ticker") if listed is None else listed

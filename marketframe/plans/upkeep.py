@@ -16,7 +16,7 @@ from marketframe.operators.technicals import technicals
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.run import Run
 from marketframe.scratch import materialize
-from marketframe.sources.snapshots import load_or_build
+from marketframe.sources.snapshots import load_or_build, write_snapshot
 from marketframe.sources.table import Table
 
 MORNING_FIELDS = (
@@ -68,12 +68,17 @@ def inference_backfill(
     settings: Settings = DEFAULTS,
     *,
     fields: Sequence[str] = MORNING_FIELDS,
+    redo: Sequence[dt.date | str] = (),
 ) -> DataFrame:
-    """Save every past morning's feature rows as they were known then, skipping finished ones."""
+    """Save every past morning's feature rows as they were known then.
+
+    Mornings that are already saved are skipped, unless they are listed in `redo`.
+    """
     columns.require(fields, columns.of_matrix(settings.features))
     run = Run(spark, data_dir, settings)
     mornings = run.table("open_quotes").agg(F.collect_set("run_date")).first()[0]
-    steps = [partial(_morning_rows, run, morning, fields) for morning in sorted(mornings)]
+    redone = set(map(as_date, redo))
+    steps = [partial(_morning_rows, run, day, fields, day in redone) for day in sorted(mornings)]
     if not steps:
         values = "".join(f", {name} double" for name in fields)
         return spark.createDataFrame([], f"as_of date, ticker string{values}")
@@ -93,11 +98,12 @@ def morning_feature_audit(
     return revisions.audit_morning_features(*run.in_parallel([backfill, lambda: Matrix(run).rows]))
 
 
-def _morning_rows(run: Run, morning: dt.date, fields: Sequence[str]) -> DataFrame:
+def _morning_rows(run: Run, morning: dt.date, fields: Sequence[str], redo: bool) -> DataFrame:
     matrix = Matrix(run.with_settings(run_date=morning, end=morning), as_known_then=True)
 
     def build() -> DataFrame:
         rows = matrix.unsaved.where(F.col("date") == morning)
         return rows.select(F.col("date").alias("as_of"), "ticker", *fields)
 
-    return load_or_build(matrix.snapshot("morning_features", fields=fields), build)
+    snapshot = matrix.snapshot("morning_features", fields=fields)
+    return write_snapshot(snapshot, build()) if redo else load_or_build(snapshot, build)

@@ -7,16 +7,19 @@ from pyspark.sql import SparkSession
 RECOMMENDED_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each of several hundred column expressions costs seconds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark fuses a plan's steps into one Java method. For rows as wide as the feature matrix the JVM
-# gives up compiling that method, and merely reading the matrix becomes ten times slower.
-JOB_DEFAULTS = {"spark.sql.codegen.maxFields": "32"}
+JOB_DEFAULTS = {
+    # Split a hot key's partition in a join even if that takes one more shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark fuses a plan's steps into one Java method. For rows as wide as the feature matrix the
+    # JVM fails to optimise that method, and merely reading the matrix becomes ten times slower.
+    "spark.sql.codegen.maxFields": "32",
+}
 
 
 def apply_job_defaults(spark: SparkSession) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from marketframe.sources.files import FilePath
 
-Reducers = Mapping[str, Callable[[str], Column]]
+COMPACT_AFTER_WRITES = 32
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -84,9 +84,12 @@ class Table:
         self._write(rows, kept={}, batch_id=None)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without looking at the stored ones."""
-        if not self.holds(batch_id):
-            self._write(rows, self._latest().writes if self.exists() else {}, batch_id)
+        """Add rows without comparing them with the stored ones."""
+        if not self.exists():
+            self._write(rows, {}, batch_id)
+        elif not self.holds(batch_id):
+            self._compact_quiet_partitions()
+            self._write(rows, self._latest().writes, batch_id)
 
     def merge(
         self,
@@ -109,17 +112,14 @@ class Table:
         """Insert rows, replacing stored ones with the same key. Doing it twice changes nothing."""
         self.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
 
-    def accumulate(self, rows: DataFrame, reducers: Reducers, batch_id: int) -> None:
-        """Fold rows into the stored ones by sum, min or max. Columns without a reducer are keys."""
-        keys = [name for name in rows.columns if name not in reducers]
-        totals = [reduce(name).alias(name) for name, reduce in reducers.items()]
-        self.merge(rows, lambda old, new: old.unionByName(new).groupBy(keys).agg(*totals), batch_id)
+    def accumulate(self, rows: DataFrame, totals: Mapping[str, Column], batch_id: int) -> None:
+        """Aggregate new and stored rows, which have the same columns, into one row per key.
 
-    def compact(self, partitions: Iterable[object]) -> None:
-        """Rewrite partitions that many appends have left in small files."""
-        commit, names = self._latest(), set(map(str, partitions))
-        kept = {name: writes for name, writes in commit.writes.items() if name not in names}
-        self._write(self.read(names).hint("rebalance"), kept, commit.batch_id)
+        `totals` must give the same result in any order and grouping. The other columns are keys.
+        """
+        keys = [name for name in rows.columns if name not in totals]
+        named = [total.alias(name) for name, total in totals.items()]
+        self.merge(rows, lambda old, new: old.unionByName(new).groupBy(keys).agg(*named), batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove between writes."""
@@ -127,6 +127,17 @@ class Table:
         written = FilePath(self.spark, f"{self.path}/data").children()
         return [f"{self.path}/data/{write}" for write in sorted(written) if write not in live]
 
+    def _compact_quiet_partitions(self) -> None:
+        """Merge the small files of partitions that had many appends but missed the last one."""
+        commit = self._latest()
+        kept = {
+            name: writes
+            for name, writes in commit.writes.items()
+            if len(writes) < COMPACT_AFTER_WRITES or commit.write_id in writes
+        }
+        if len(kept) < len(commit.writes):
+            self._write(self.read(commit.writes.keys() - kept.keys()), kept, commit.batch_id)
+
     def _write(self, rows: DataFrame, kept: dict[str, list[str]], batch_id: int | None) -> None:
         version, write_id = self._version() + 1, uuid.uuid4().hex
         folder = f"{self.path}/data/{write_id}"

@@ -1,9 +1,12 @@
-"""Bars kept up to date from streams.
+"""Bars kept up to date from streams, in each job's table `bars`.
 
-A bar is stored as minima, maxima and sums, which combine in any order. So a late row corrects
-its own bar, and a busy symbol is reduced by every task before anything is shuffled.
+Beside its prices, a stored bar has what is needed to combine it with more rows in any order:
+which trades opened and closed it, or sums and counts. So a late row corrects its own bar, and a
+busy symbol is reduced by every task before anything is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,62 +15,54 @@ from marketframe.functions.dates import MINUTE_MS, slot_start, timestamp_at
 from marketframe.functions.numeric import relative_change
 from marketframe.functions.windows import up_to_now
 from marketframe.operators.bars import has_price, normalize_bars
-from marketframe.operators.ticks import in_trade_order, regular_ticks, traded_at, valid_ticks
+from marketframe.operators.ticks import regular_ticks, traded_at, valid_ticks
 from marketframe.streaming.archive import admit, archive_table
 from marketframe.streaming.outputs import Destination, LiveResult
 
-TRADE_TOTALS = {
-    "first": F.min,
-    "last": F.max,
-    "high": F.max,
-    "low": F.min,
-    "n_ticks": F.sum,
-    "price_total": F.sum,
-}
+BOOKKEEPING = ("first", "last", "price_total")
 
 
 def minute_bars(ticks: DataFrame, destination: Destination, minutes: int = 1) -> LiveResult:
     """Open, high, low and close of each symbol and clock interval with a trade, at any hour."""
-    return _slots(ticks, destination, minutes).view(
-        lambda slots: slots.select(
-            "sym", timestamp_at(F.col("slot_ms")).alias("minute_start"), *_prices(), "n_ticks"
-        )
-    )
+    return _clock_bars(ticks, destination, minutes).view(lambda bars: bars.drop(*BOOKKEEPING))
 
 
 def daily_bars(ticks: DataFrame, destination: Destination) -> LiveResult:
     """Each symbol's regular-hours bar per session, in the layout of the landed history."""
-    keys = [F.col("sym"), F.col("session_date")]
-    bar_date = F.replace(F.col("session_date").cast("string"), F.lit("-")).alias("bar_date")
-    return _trade_totals(regular_ticks(ticks), destination, keys, keys[1]).view(
-        lambda bars: bars.select(F.col("sym").alias("ticker"), bar_date, *_prices("px_"), "n_ticks")
-    )
+    bar_date = F.replace(F.col("session_date").cast("string"), F.lit("-"))
+    keys = [F.col("sym").alias("ticker"), bar_date.alias("bar_date")]
+    prices = [f"px_{name}" for name in PRICES]
+    kept = _trade_bars(regular_ticks(ticks), destination, keys, prices, F.col("bar_date"))
+    return kept.view(lambda bars: bars.drop(*BOOKKEEPING))
 
 
 def moving_average(
     ticks: DataFrame, destination: Destination, minutes: int = 15, step_minutes: int = 5
 ) -> LiveResult:
-    """Each symbol's mean price over sliding intervals, and the last price's distance from it."""
+    """Each symbol's mean price over sliding intervals, and the last price's distance from it.
+
+    Bars of one step are kept, and each of them is counted in all intervals that cover it.
+    """
     if minutes % step_minutes:
         raise ValueError("the interval must be a whole number of steps")
-    offsets = F.lit([step * MINUTE_MS for step in range(0, minutes, step_minutes)])
+    offsets = F.lit(list(range(0, -minutes, -step_minutes)))
 
-    def slide(slots: DataFrame) -> DataFrame:
-        start = timestamp_at(F.col("slot_ms") - F.col("offset")).alias("interval_start")
+    def slide(bars: DataFrame) -> DataFrame:
+        start = F.timestamp_add("MINUTE", "offset", "minute_start").alias("interval_start")
         intervals = (
-            slots.withColumn("offset", F.explode(offsets))
+            bars.withColumn("offset", F.explode(offsets))
             .groupBy("sym", start)
             .agg(
                 F.sum("n_ticks").alias("n_ticks"),
                 (F.sum("price_total") / F.sum("n_ticks")).alias("mov_avg"),
-                F.max_by("last.price", "slot_ms").alias("px_last"),
+                F.max_by("close", "minute_start").alias("px_last"),
             )
         )
         distance = relative_change(F.col("px_last"), F.col("mov_avg"))
         denoised = F.when(F.abs(distance) < 1e-10, 0.0).otherwise(distance)
         return intervals.withColumn("px_last_to_mov_avg", denoised)
 
-    return _slots(ticks, destination, step_minutes).view(slide)
+    return _clock_bars(ticks, destination, step_minutes).view(slide)
 
 
 def trading_bursts(
@@ -75,14 +70,14 @@ def trading_bursts(
 ) -> LiveResult:
     """Each symbol's runs of trades that no silence longer than `silence_minutes` interrupts.
 
-    Such a silence cannot fit inside a slot of that length, so bursts are joined up from slots.
-    A symbol has a few hundred slots a day, however many ticks it has.
+    Such a silence cannot fit inside a bar of that length, so bursts are joined up from bars.
+    A symbol has a few hundred of them a day, however many ticks it has.
     """
 
-    def join_up(slots: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("sym").orderBy("slot_ms")
+    def join_up(bars: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("sym").orderBy("minute_start")
         silence = F.col("first.at_ms") - F.lag("last.at_ms").over(in_order)
-        marked = slots.withColumn("is_new", silence > silence_minutes * MINUTE_MS)
+        marked = bars.withColumn("is_new", silence > silence_minutes * MINUTE_MS)
         return (
             marked.withColumn("burst", F.count_if("is_new").over(up_to_now(in_order)))
             .groupBy("sym", "burst")
@@ -96,55 +91,64 @@ def trading_bursts(
             .drop("burst")
         )
 
-    return _slots(ticks, destination, silence_minutes).view(join_up)
+    return _clock_bars(ticks, destination, silence_minutes).view(join_up)
 
 
 def upsert_bars(raw: DataFrame, destination: Destination) -> LiveResult:
     """Each ticker's and date's mean prices over all rows received; bad dates go to `quarantine`."""
     quarantine = destination.table("quarantine")
-    measures = {"n_rows": F.lit(1)}
-    for name in PRICES:
-        measures |= {f"{name}_total": F.col(name), f"n_{name}": F.col(name).isNotNull().cast("int")}
+    of_one_row = {"n_rows": F.lit(1), "last_received_on": F.col("received_on")}
+    totals = {"n_rows": F.sum("n_rows"), "last_received_on": F.max("last_received_on")}
+    for price in PRICES:
+        total, count = f"{price}_total", f"n_{price}"
+        of_one_row |= {total: F.col(price), count: F.col(price).isNotNull().cast("int")}
+        totals |= {total: F.sum(total), count: F.sum(count)}
+        totals[price] = F.try_divide(F.sum(total), F.sum(count))
 
     def measure(batch: DataFrame, batch_id: int) -> DataFrame:
         quarantine.append(batch.where(F.col("date").isNull()), batch_id)
-        return batch.where(F.col("date").isNotNull() & has_price()).select(
-            *KEYS,
-            *(value.alias(name) for name, value in measures.items()),
-            F.col("received_on").alias("last_received_on"),
-        )
+        usable = batch.where(F.col("date").isNotNull() & has_price())
+        return usable.withColumns(of_one_row).select(*KEYS, *totals)
 
-    reducers = dict.fromkeys(measures, F.sum) | {"last_received_on": F.max}
     typed = normalize_bars(raw, keep=["received_on"])
-    means = [F.try_divide(f"{name}_total", f"n_{name}").alias(name) for name in PRICES]
-    return destination.accumulate("bars", typed, measure, reducers, F.trunc("date", "quarter")).view(
-        lambda totals: totals.select(*KEYS, *means, "n_rows", "last_received_on")
-    )
+    kept = destination.accumulate("bars", typed, measure, totals, F.trunc("date", "quarter"))
+    return kept.view(lambda bars: bars.select(*KEYS, *PRICES, "n_rows", "last_received_on"))
 
 
-def _slots(ticks: DataFrame, destination: Destination, minutes: int) -> LiveResult:
-    keys = [F.col("sym"), slot_start(traded_at(), minutes * MINUTE_MS).alias("slot_ms")]
-    day = timestamp_at(F.col("slot_ms")).cast("date")
-    return _trade_totals(ticks, destination, keys, day)
+def _clock_bars(ticks: DataFrame, destination: Destination, minutes: int) -> LiveResult:
+    start = timestamp_at(slot_start(traded_at(), minutes * MINUTE_MS)).alias("minute_start")
+    day = F.col("minute_start").cast("date")
+    return _trade_bars(ticks, destination, [F.col("sym"), start], PRICES, day)
 
 
-def _trade_totals(
-    ticks: DataFrame, destination: Destination, keys: list[Column], partition: Column
+def _trade_bars(
+    ticks: DataFrame,
+    destination: Destination,
+    keys: Sequence[Column],
+    prices: Sequence[str],
+    partition: Column,
 ) -> LiveResult:
-    """Keep `TRADE_TOTALS` per key, over each valid tick once."""
+    """Keep a bar per key of each valid tick once. `prices` names its open, high, low and close."""
     archive = archive_table(destination)
+    place = F.struct(traded_at().alias("at_ms"), "tick_id")
 
-    def measure(batch: DataFrame, batch_id: int) -> DataFrame:
+    def single_tick_bars(batch: DataFrame, batch_id: int) -> DataFrame:
         return admit(archive, batch, batch_id).select(
             *keys,
-            *(in_trade_order().alias(total) for total in ("first", "last")),
-            *(F.col("price").alias(total) for total in ("high", "low", "price_total")),
+            *(F.col("price").alias(name) for name in (*prices, "price_total")),
+            *(place.alias(name) for name in ("first", "last")),
             F.lit(1).alias("n_ticks"),
         )
 
-    return destination.accumulate("bars", valid_ticks(ticks), measure, TRADE_TOTALS, partition)
-
-
-def _prices(prefix: str = "") -> list[Column]:
-    sources = ("first.price", "high", "low", "last.price")
-    return [F.col(source).alias(prefix + name) for source, name in zip(sources, PRICES)]
+    opening, high, low, closing = prices
+    totals = {
+        opening: F.min_by(opening, "first"),
+        high: F.max(high),
+        low: F.min(low),
+        closing: F.max_by(closing, "last"),
+        "n_ticks": F.sum("n_ticks"),
+        "first": F.min("first"),
+        "last": F.max("last"),
+        "price_total": F.sum("price_total"),
+    }
+    return destination.accumulate("bars", valid_ticks(ticks), single_tick_bars, totals, partition)

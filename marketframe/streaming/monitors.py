@@ -63,7 +63,7 @@ def opening_gaps(ticks: DataFrame, technicals: DataFrame, destination: Destinati
     # A replay cannot change a minimum, so replays need not be recognised here.
     trades = valid_ticks(regular_ticks(ticks)).select(*SYMBOL_SESSION, in_trade_order().alias("first"))
     opens = destination.accumulate(
-        "opens", trades, lambda batch, _: batch, {"first": F.min}, F.col("session_date")
+        "opens", trades, lambda batch, _: batch, {"first": F.min("first")}, F.col("session_date")
     )
     return opens.view(gaps)
 
@@ -76,6 +76,7 @@ def move_alerts(
     Only breaching ticks are archived, since only their replays could be counted twice.
     """
     baselines, archive = Baselines(technicals), archive_table(destination)
+    shown = ("tick_id", "time_ms", "price", "scaled_move")
 
     def breaches(batch: DataFrame, batch_id: int) -> DataFrame:
         usable = baselines.covering(batch).where("prev_close > 0 AND stdev_1d > 0")
@@ -87,13 +88,12 @@ def move_alerts(
         return fresh.select(
             *SYMBOL_SESSION,
             F.when(F.col("scaled_move") > 0, "up").otherwise("down").alias("direction"),
-            F.struct("time_ms", "tick_id", "price", "scaled_move").alias("first"),
+            *shown,
             F.lit(1).alias("n_breaches"),
         )
 
-    reducers = {"first": F.min, "n_breaches": F.sum}
-    shown = [f"first.{name}" for name in ("tick_id", "time_ms", "price", "scaled_move")]
-    alerts = destination.accumulate(
-        "alerts", valid_ticks(ticks), breaches, reducers, F.col("session_date")
+    earliest = {name: F.min_by(name, F.struct("time_ms", "tick_id")) for name in shown}
+    totals = earliest | {"n_breaches": F.sum("n_breaches")}
+    return destination.accumulate(
+        "alerts", valid_ticks(ticks), breaches, totals, F.col("session_date")
     )
-    return alerts.view(lambda rows: rows.select(*SYMBOL_SESSION, "direction", *shown, "n_breaches"))

@@ -1,12 +1,12 @@
 """Where a streaming job writes, and the handle through which its result is read."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketframe.sources.table import Reducers, Table, no_rows
+from marketframe.sources.table import Table, no_rows
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -90,14 +90,14 @@ class Destination:
         name: str,
         rows: DataFrame,
         measure: Callable[[DataFrame, int], DataFrame],
-        reducers: Reducers,
+        totals: Mapping[str, Column],
         partition: Column,
     ) -> LiveResult:
-        """Keep totals of what `measure` makes of each batch. Columns without a reducer are keys."""
+        """Keep `totals` of the rows that `measure` makes of each batch, by their other columns."""
         table = self.table(name, partition)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            table.accumulate(measure(batch, batch_id), reducers, batch_id)
+            table.accumulate(measure(batch, batch_id), totals, batch_id)
 
         return self.each_batch(name, rows, handle)
 

@@ -27,7 +27,7 @@ def reconcile_feed(ticks: DataFrame, messages: DataFrame, destination: Destinati
 
     publisher = archive_ticks(ticks, destination)
     listener = destination.accumulate(
-        "received", messages, count_received, {"n": F.sum}, F.col("session_date")
+        "received", messages, count_received, {"n": F.sum("n")}, F.col("session_date")
     )
 
     def differences(received: DataFrame) -> DataFrame:

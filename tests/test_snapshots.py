@@ -130,6 +130,12 @@ def test_a_missing_source_is_named(spark, landing):
         accounts.etf_positions(spark, landing)
 
 
+def test_a_table_may_lie_outside_the_data_folder(spark, landing, small_dir):
+    elsewhere = {"account_positions": f"{small_dir}/account_positions.parquet"}
+    positions = accounts.etf_positions(spark, landing, Settings(sources=elsewhere, traded=("ZQALU",)))
+    assert {row.ticker for row in positions.collect()} == {"ZQALU"}
+
+
 def test_a_single_mornings_index_open_must_have_been_quoted(spark, awkward_dir):
     assert loading.index_open_level(spark, awkward_dir) == 19.5
     assert loading.index_open_level(spark, awkward_dir, Settings(run_date="20181026")) is None

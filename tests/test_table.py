@@ -63,13 +63,14 @@ def test_a_batch_counts_once_however_often_it_is_offered(spark, table):
     assert content(table) == [(1, 55)]
 
 
-def test_compaction_keeps_the_rows_and_the_memory_of_batches(spark, table):
-    for batch_id in range(3):
-        table.append(rows(spark, (1, batch_id), (2, batch_id)), batch_id)
-    before = content(table)
-    table.compact([1])
-    assert content(table) == before and table.holds(2)
-    assert [len(table.read([part]).inputFiles()) for part in (0, 1)] == [3, 1]
+def test_a_partition_of_many_appends_is_compacted_once_it_is_quiet(spark, table, monkeypatch):
+    monkeypatch.setattr("marketframe.sources.table.COMPACT_AFTER_WRITES", 3)
+    batches = [(1, 0), (1, 1), (1, 2), (1, 3), (2, 4), (2, 5)]
+    for key, batch_id in batches:
+        assert not table.exists() or not table.superseded_folders()
+        table.append(rows(spark, (key, batch_id)), batch_id)
+    assert content(table) == batches and table.read_last_write().collect() == [(2, 5)]
+    assert len(table.superseded_folders()) == 4
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe import FeatureConfig, Settings
 from marketframe.operators.bars import merge_duplicate_bars
-from marketframe.operators.calendar import pack_histories, stale_sessions
+from marketframe.operators.calendar import pack_histories, read_calendar
 from marketframe.operators.signals import ewma_volatility
 from marketframe.operators.technicals import technicals
 from marketframe.plans.run import Run
@@ -21,8 +21,8 @@ def technicals_of(spark, config=FeatureConfig(), **series):
 
 def stale_flags(spark, keep_open_only=True, **series):
     histories = pack_histories(merge_duplicate_bars(typed_bars(spark, **series)))
-    calendar = stale_sessions(histories, "VIX", keep_open_only).orderBy("date")
-    return [day.is_stale for day in calendar.collect()]
+    calendar = read_calendar(histories, FeatureConfig(keep_open_only=keep_open_only))
+    return [day.is_stale for day in calendar]
 
 
 def test_repeated_bars_are_averaged_field_by_field(spark):
@@ -31,6 +31,11 @@ def test_repeated_bars_are_averaged_field_by_field(spark):
     assert (bar.open, bar.high, bar.close) == (11, None, 20)
 
 
+def test_copies_of_a_bar_keep_its_close_to_the_last_bit(spark):
+    copies = typed_bars(spark, A=[0.1]).withColumn("copy", F.explode(F.lit([1, 2, 3])))
+    assert merge_duplicate_bars(copies).first().close == 0.1
+
+
 def test_a_hole_shows_no_change_and_the_next_close_spans_it(spark):
     table = technicals_of(spark, A=[100, None, 110], B=[30, 31, 31], VIX=[30, 31, 32])
     assert series_of(table, "chg_pct_1d", "A") == [None, 0, 10]

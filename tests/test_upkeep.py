@@ -74,6 +74,9 @@ def test_the_backfill_redoes_only_unfinished_mornings(spark, awkward_dir, settin
     later = replace(settings, run_date="2018-11-05")
     assert_same_rows(upkeep.inference_backfill(spark, awkward_dir, later), mornings)
     assert commits(settings) == {"morning_features": 3}
+    redone = upkeep.inference_backfill(spark, awkward_dir, settings, redo=["20181026"])
+    assert_same_rows(redone, mornings)
+    assert commits(settings) == {"morning_features": 4}
 
 
 def test_the_audit_counts_what_changed_since_each_morning(spark, awkward_dir, mornings):
