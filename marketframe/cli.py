@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one of them."""
+"""The command line: list the jobs, run one of them, or read what one has saved."""
 
 import argparse
 import importlib
@@ -16,6 +16,7 @@ from marketframe.config import FeatureConfig, Settings
 from marketframe.functions.dates import as_date
 from marketframe.session import build_session
 from marketframe.sources.landing import FORMAT_OPTIONS
+from marketframe.sources.table import Table
 
 Job = Callable[..., DataFrame]
 
@@ -36,39 +37,65 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
     given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("marketframe").setLevel(logging.INFO)
     if given.command == "list":
-        for name, job in jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-            for option, default in (job.__kwdefaults__ or {}).items():
-                print(f"    {option}={json.dumps(default, ensure_ascii=False)}")
-        return
+        _list_jobs()
+    elif given.command == "read":
+        _present(Table(build_session(given.master), given.path).read(given.partition), given)
+    else:
+        _present(_run_job(given, parser), given)
+
 
+def _list_jobs() -> None:
+    for name, job in jobs().items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        for option, default in (job.__kwdefaults__ or {}).items():
+            print(f"    {option}={json.dumps(default, ensure_ascii=False)}")
+
+
+def _run_job(given: argparse.Namespace, parser: argparse.ArgumentParser) -> DataFrame:
     job, options = jobs()[given.job], dict(given.option)
     unknown = sorted(options.keys() - (job.__kwdefaults__ or {}).keys())
     if unknown:
         parser.error(f"{given.job} has no option {', '.join(unknown)}")
     try:
         features = FeatureConfig(**_values_for(FeatureConfig, given))
-        settings = Settings(features=features, sources=dict(given.source), **_values_for(Settings, given))
+        chosen = _values_for(Settings, given)
+        settings = Settings(features=features, sources=dict(given.source), **chosen)
     except ValueError as error:
         parser.error(str(error))
+    return job(build_session(given.master), given.data_dir, settings, **options)
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("marketframe").setLevel(logging.INFO)
-    result = job(build_session(given.master), given.data_dir, settings, **options)
+
+def _present(result: DataFrame, given: argparse.Namespace) -> None:
     if given.save is None:
-        result.show(given.show, vertical=len(result.columns) > 12)
+        result.show(given.show, truncate=40, vertical=len(result.columns) > 12)
     else:
         result.write.option("header", True).save(given.save, given.save_format)
 
 
 def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    shared.add_argument("--save", metavar="PATH", help="write the result to this new folder")
+    shared.add_argument("--save-format", choices=FORMAT_OPTIONS, default="parquet")
+    shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise print rows")
+
     parser = argparse.ArgumentParser(prog="marketframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the jobs and their options")
-    run = commands.add_parser("run", help="run a job")
+    read = commands.add_parser("read", parents=[shared], help="read a table that a job has saved")
+    read.add_argument("path", help="the table's folder, as logged by the job")
+    read.add_argument("--partition", nargs="+", help='only these, e.g. a date or "quarantine"')
+    _add_job_arguments(commands.add_parser("run", parents=[shared], help="run a job"))
+    return parser
+
+
+def _add_job_arguments(run: argparse.ArgumentParser) -> None:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from `list`")
     run.add_argument("data_dir", help="folder of the landed tables")
+    run.add_argument("--output-dir", help="where saved results are kept and found again")
     run.add_argument(
         "--option",
         type=_option,
@@ -77,7 +104,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="an option of this job; the value is JSON or plain text",
     )
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     inputs = run.add_argument_group("input")
     inputs.add_argument(
@@ -108,13 +134,6 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument("--trigger", metavar="INTERVAL", help='keep polling, e.g. "10 seconds"')
     streams.add_argument("--files-per-batch", type=int)
 
-    output = run.add_argument_group("output")
-    output.add_argument("--output-dir", help="where saved results are kept and found again")
-    output.add_argument("--save", metavar="PATH", help="write the result to this new folder")
-    output.add_argument("--save-format", choices=FORMAT_OPTIONS, default="parquet")
-    output.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise print rows")
-    return parser
-
 
 def _option(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)

@@ -105,7 +105,8 @@ class Cells:
             return _read_tile(tile, read, schema)
 
         tiles = tiled(visitors, "row", "column").unionByName(tiled(self.members, "column", "row"))
-        return tiles.groupBy("cell", "row", "column").applyInArrow(on_tile, from_arrow_schema(schema))
+        by_tile = tiles.groupBy("cell", "row", "column")
+        return by_tile.applyInArrow(on_tile, from_arrow_schema(schema))
 
 
 def _read_tile(tile: pa.Table, read: TileReader, schema: pa.Schema) -> pa.Table:

@@ -20,7 +20,7 @@ def fund_clusters(vectors: DataFrame, n_clusters: int = 8, max_passes: int = 200
     depend on chance: samples are drawn by a hash of the ticker.
     """
     if vectors.isEmpty():
-        return vectors.select("ticker", F.col("ticker").alias("cluster"), F.lit(0.0).alias("distance"))
+        return vectors.selectExpr("ticker", "ticker AS cluster", "0D AS distance")
     anchors, centres = _settle(vectors, _seed(vectors, n_clusters), max_passes)
 
     def place(returns: np.ndarray) -> np.ndarray:
@@ -68,7 +68,8 @@ def _settle(
             anchors, centres = centres, sums / sizes[:, None]
         else:
             used = centres[sizes > 0]
-            anchors, centres = None, np.vstack([used, *_draw(vectors, used, len(sizes) - len(used))])
+            replacements = _draw(vectors, used, len(centres) - len(used))
+            anchors, centres = None, np.vstack([used, *replacements])
     raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
 
 
@@ -87,7 +88,7 @@ def _assign(vectors: DataFrame, anchors: np.ndarray, centres: np.ndarray) -> lis
 
 
 def _draw(vectors: DataFrame, away_from: np.ndarray | None, count: int) -> np.ndarray:
-    """Up to `count` distinct unit vectors, drawn with odds of their squared distance from others."""
+    """Up to `count` distinct unit vectors, with odds of their squared distance `away_from`."""
     odds, seed = F.lit(1.0), 0
     if away_from is not None:
         seed = len(away_from)

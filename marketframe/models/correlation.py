@@ -47,7 +47,7 @@ def pair_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         yield pa.record_batch({"a": a, "b": b, **sides})
 
     # A row of nulls counts nowhere, but makes sure that the pairs appear even without data.
-    blank = rows.sparkSession.range(0, 1, 1, 1).select(F.array_repeat(F.lit(None), size))
+    blank = rows.sparkSession.sql(f"SELECT array_repeat(NULL, {size})")
     vectors = rows.select(F.array(*names).cast("array<double>").alias("vector")).union(blank)
     fields = [f"{name}_{side} double" for side in "ab" for name in STATISTICS]
     parts = vectors.mapInArrow(task_moments, ", ".join(["a int", "b int", *fields]))
@@ -62,6 +62,7 @@ def pair_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         total = F.sum(F.col(f"spread_{side}") + n * F.pow(f"offset_{side}", 2))
         return F.when(F.min(f"least_{side}") < F.max(f"greatest_{side}"), total).otherwise(0.0)
 
+    comoment = F.sum(F.col("comoment_a") + n * F.col("offset_a") * F.col("offset_b"))
     return (
         parts.withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
         .groupBy("a", "b")
@@ -69,7 +70,7 @@ def pair_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
             F.sum(n).cast("long").alias("n_rows"),
             spread("a").alias("spread_a"),
             spread("b").alias("spread_b"),
-            F.sum(F.col("comoment_a") + n * F.col("offset_a") * F.col("offset_b")).alias("comoment"),
+            comoment.alias("comoment"),
         )
     )
 

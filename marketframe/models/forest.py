@@ -65,4 +65,5 @@ def forest_report(model: PipelineModel | None, test: DataFrame, label: str) -> D
     forecasts = model.transform(test).select(
         F.lit("forecast").alias("kind"), *KEYS, "forecast", F.col(label).alias("actual")
     )
-    return spark.createDataFrame(importances, REPORT).unionByName(forecasts, allowMissingColumns=True)
+    report = spark.createDataFrame(importances, REPORT)
+    return report.unionByName(forecasts, allowMissingColumns=True)

@@ -40,7 +40,7 @@ def select_features(
 def _coordinate_descent(
     gram: np.ndarray, target: np.ndarray, penalty: float, max_sweeps: int = 10_000
 ) -> np.ndarray:
-    """Minimise w'Gw / 2 - w't + penalty |w| for a Gram matrix with ones or zeros on its diagonal."""
+    """Minimise w'Gw / 2 - w't + penalty |w| where G has only ones and zeros on its diagonal."""
     weights = np.zeros(len(target))
     tolerance = 1e-10 * max(1.0, np.abs(target).max(initial=0))
     for _ in range(max_sweeps):

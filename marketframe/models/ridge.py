@@ -20,6 +20,9 @@ from marketframe.scratch import materialize
 
 PENALTY = 0.001
 INTERCEPT = "intercept"
+SEARCH_RESULT = (
+    "horizon int, periods int, n_train long, n_test long, test_rmse double, baseline_rmse double"
+)
 
 
 def fit_ridge(
@@ -122,10 +125,7 @@ def search_horizons(
             counts = int(train[0, 0, 0]), int(test[0, 0, 0])
             errors = (_held_out_rmse(train, test, size, penalty) for size in (periods, 0))
             results.append((horizon, periods, *counts, *errors))
-    return matrix.sparkSession.createDataFrame(
-        results,
-        "horizon int, periods int, n_train long, n_test long, test_rmse double, baseline_rmse double",
-    )
+    return matrix.sparkSession.createDataFrame(results, SEARCH_RESULT)
 
 
 def _held_out_rmse(

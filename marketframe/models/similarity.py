@@ -11,7 +11,9 @@ from marketframe.operators.joins import lookup_join
 from marketframe.scratch import materialize
 
 TILE_SIZE = 2048
-CANDIDATES = pa.schema({"ticker": pa.string(), "neighbour": pa.string(), "correlation": pa.float64()})
+CANDIDATES = pa.schema(
+    {"ticker": pa.string(), "neighbour": pa.string(), "correlation": pa.float64()}
+)
 LINKS = pa.schema({"ticker": pa.string(), "relative": pa.string(), "n_links": pa.int64()})
 
 

@@ -44,7 +44,8 @@ def merge_duplicate_bars(bars: DataFrame) -> DataFrame:
     usable = bars.where(F.col("date").isNotNull() & has_price())
     means = {name: F.avg(name) for name in PRICES}
     # Summing copies can change a close's last bit, and with it a change that is rounded at a tie.
-    means["close"] = F.when(F.min("close") < F.max("close"), means["close"]).otherwise(F.max("close"))
+    all_agree = F.min("close") == F.max("close")
+    means["close"] = F.when(all_agree, F.max("close")).otherwise(means["close"])
     return usable.groupBy(*KEYS).agg(*(mean.alias(name) for name, mean in means.items()))
 
 

@@ -57,7 +57,7 @@ def eligible_tickers(matrix: DataFrame, label: str) -> DataFrame:
 
 
 def keep_eligible(matrix: DataFrame, label: str) -> DataFrame:
-    """The rows of `eligible_tickers` in a single pass, for a matrix that is still being computed."""
+    """The rows of `eligible_tickers` in one pass, for a matrix that is still being computed."""
     n_labels = F.count(label).over(Window.partitionBy("ticker"))
     return matrix.withColumn("n_labels", n_labels).where("n_labels > 0").drop("n_labels")
 

@@ -39,7 +39,9 @@ def mark_positions(positions: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def last_trades_at(moments: DataFrame, ticks: DataFrame, slot_ms: int = 15 * MINUTE_MS) -> DataFrame:
+def last_trades_at(
+    moments: DataFrame, ticks: DataFrame, slot_ms: int = 15 * MINUTE_MS
+) -> DataFrame:
     """For distinct `sym` and `at_ms`, the `trade_ms` and `price` of the last trade up to then."""
     slot = slot_number(F.col("at_ms"), slot_ms)
     asked = moments.withColumn("slot", slot)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.columns import KEYS, PRICES
-from marketframe.functions.windows import by_ticker, up_to_now
+from marketframe.functions.windows import by_ticker, sessions_ago, up_to_now
 from marketframe.operators.bars import merge_duplicate_bars
 from marketframe.operators.joins import lookup_join
 
@@ -66,6 +66,19 @@ def bar_gaps(panel: DataFrame) -> DataFrame:
     return gaps.drop("stretch")
 
 
+def price_spikes(merged: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Positive closes more than `factor` times above, or below, both neighbouring such closes."""
+    flanked = merged.where("close > 0").select(
+        *KEYS,
+        "close",
+        sessions_ago("close", 1).alias("close_before"),
+        sessions_ago("close", -1).alias("close_after"),
+    )
+    close, sides = F.col("close"), ("close_before", "close_after")
+    is_spike = (close > F.greatest(*sides) * factor) | (close < F.least(*sides) / factor)
+    return flanked.dropna().where(is_spike)
+
+
 def reconcile_open_quotes(
     quotes: DataFrame, bars: DataFrame, tolerance: float = 0.001
 ) -> DataFrame:

@@ -17,7 +17,7 @@ def feature_quantiles(
     """Percentiles of every value column, off by about 1 / `accuracy` of its values in rank."""
     names = columns.values_of(dataset.columns)
     # A null for every column counts nowhere, but gives it rows even if the dataset is empty.
-    blanks = dataset.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(names)), F.lit(None))
+    blanks = dataset.sparkSession.tvf.explode(F.lit(names)).select("*", F.lit(None))
     cells = dataset.unpivot([], names, "feature", "value").union(blanks)
     shares = [percent / 100 for percent in percents]
     sketched = cells.groupBy("feature").agg(

@@ -13,7 +13,14 @@ def ticker_table(spark: SparkSession, tickers: Tickers) -> DataFrame:
     if isinstance(tickers, DataFrame):
         return tickers.select("ticker")
     names = F.lit(sorted(set(tickers))).cast("array<string>")
-    return spark.range(1).select(F.explode(names).alias("ticker"))
+    return spark.tvf.explode(names).toDF("ticker")
+
+
+def including(tickers: Tickers, ticker: str) -> Tickers:
+    """The list with one more ticker."""
+    if isinstance(tickers, DataFrame):
+        return tickers.select("ticker").union(ticker_table(tickers.sparkSession, [ticker]))
+    return [*tickers, ticker]
 
 
 def keep_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:

@@ -20,7 +20,9 @@ def etf_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return accounts.open_positions(run.table("account_positions"), run.traded)
 
 
-def account_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def account_exposure(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each account's long and short value in the traded funds, and its concentration."""
     closes = latest_closes(Run(spark, data_dir, settings).merged_bars())
     positions = etf_positions(spark, data_dir, settings)

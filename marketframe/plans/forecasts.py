@@ -1,9 +1,11 @@
 """Jobs that fit, compare and apply models of the forward return."""
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from marketframe.plans.run import Run
 from marketframe.scratch import materialize
 from marketframe.sources.snapshots import load_or_build, write_snapshot
 
+log = logging.getLogger(__name__)
+
 
 def pooled_return_model(
     spark: SparkSession,
@@ -65,8 +69,11 @@ def morning_forecasts(
 
 def forecast_morning(matrix: Matrix, features: Sequence[str], label: str) -> DataFrame:
     """The work of `morning_forecasts`, for jobs that also need the matrix itself."""
+    settings = matrix.run.settings
+    if settings.run_date < settings.training_date:
+        log.warning("the model was trained on prices later than %s", settings.run_date)
     model = _saved_pooled_model(matrix.for_training(), features, label)
-    today = matrix.dataset(features, [label]).where(F.col("date") == matrix.run.settings.run_date)
+    today = matrix.dataset(features, [label]).where(F.col("date") == settings.run_date)
     forecasts = matrix.snapshot("forecasts", features=features, label=label)
     return write_snapshot(forecasts, ridge.score(today, model))
 
@@ -138,10 +145,22 @@ def tree_return_model(
     train, test = forest.split_by_time(materialize(matrix.dataset(features, [label])))
     model = None if train.isEmpty() else forest.fit_forest(train, features, label)
     if model is not None:
-        model.save(f"{matrix.snapshot('forest', label=label).path}/{uuid.uuid4().hex}")
+        # The snapshot names the model's folder only once that has been written completely.
+        pointer = matrix.snapshot("forest", label=label)
+        folder = f"models/{uuid.uuid4().hex}"
+        model.save(f"{pointer.path}/{folder}")
+        write_snapshot(pointer, spark.sql("SELECT :name AS folder", {"name": folder}))
     return forest.forest_report(model, test, label)
 
 
+def saved_forest(
+    spark: SparkSession, data_dir: str, settings: Settings, *, label: str = DEFAULT_LABEL
+) -> PipelineModel:
+    """The model that `tree_return_model` last saved with these settings."""
+    pointer = Matrix(Run(spark, data_dir, settings), training=True).snapshot("forest", label=label)
+    return PipelineModel.load(f"{pointer.path}/{pointer.read().first().folder}")
+
+
 def _saved_pooled_model(training: Matrix, features: Sequence[str], label: str) -> DataFrame:
     def fit() -> DataFrame:
         model = ridge.fit_ridge(training.examples(features, [label]), features, label)

@@ -70,7 +70,7 @@ def wide_panel_export(
 
 
 def field_slice(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The funds' technicals that `field_list` asks for, in long form; unknown names are reported."""
+    """The funds' technicals that `field_list` asks for, in long form; misses are reported."""
     run = Run(spark, data_dir, settings)
     table = run.technicals()
     fields = columns.values_of(table.columns)
@@ -96,6 +96,13 @@ def bar_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return quality.bar_gaps(Run(spark, data_dir, settings).panel())
 
 
+def price_spikes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, factor: float = 5.0
+) -> DataFrame:
+    """Closes that leap and fall straight back. One of them inflates volatility for a year."""
+    return quality.price_spikes(Run(spark, data_dir, settings).merged_bars(), factor)
+
+
 def open_quote_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streaming jobs. Each works off what has landed and returns its table.
 
 Run again with the same `output_dir`, a job resumes where it stopped. With a `trigger` in the
-settings it keeps running instead of returning.
+settings it keeps running instead of returning. Subscriptions, positions and the daily history
+are read when a job starts, so it has to be restarted to see newer ones.
 """
 
 from collections.abc import Sequence
@@ -90,7 +91,8 @@ def stream_unique_ticks(
 ) -> DataFrame:
     """Archive every tick exactly once, by session, despite replays and restarts."""
     run = Run(spark, data_dir, settings)
-    return archive.archive_ticks(run.stream("trade_ticks"), run.destination("unique_ticks")).finish()
+    destination = run.destination("unique_ticks")
+    return archive.archive_ticks(run.stream("trade_ticks"), destination).finish()
 
 
 def stream_last_price(

@@ -14,7 +14,9 @@ from marketframe.sources.landing import scan_bars, scan_open_snapshot
 from marketframe.sources.snapshots import load_or_screen
 
 
-def history_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def history_snapshot(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save the loaded tickers' bars in the date range under the run date, or reuse them."""
     history = Inputs(Run(spark, data_dir, settings)).saved_history()
     return history.select(F.lit(settings.run_date).alias("as_of"), "*")

@@ -19,7 +19,7 @@ from marketframe.operators.datasets import (
 )
 from marketframe.operators.features import feature_matrix
 from marketframe.operators.technicals import technicals
-from marketframe.operators.tickers import ticker_fingerprint
+from marketframe.operators.tickers import including, ticker_fingerprint
 from marketframe.plans.loading import Inputs
 from marketframe.plans.run import Run
 from marketframe.scratch import materialize
@@ -92,5 +92,7 @@ class Matrix:
         return self.inputs.parameters | asdict(self.run.config) | {"universe": universe}
 
     def _build(self, history: DataFrame, opens: DataFrame) -> DataFrame:
-        table = technicals(append_snapshot(history, opens), self.run.config)
-        return feature_matrix(table, self.run.universe, self.run.config)
+        config, universe = self.run.config, self.run.universe
+        needed = including(universe, config.index_ticker)
+        table = technicals(append_snapshot(history, opens), config, only=needed)
+        return feature_matrix(table, universe, config)

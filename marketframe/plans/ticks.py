@@ -8,6 +8,7 @@ from marketframe.operators import intraday, sketches, tick_quality
 from marketframe.operators.prevailing import attach_index_level
 from marketframe.plans.run import Run
 from marketframe.sources.table import Table
+from marketframe.streaming import pubsub
 
 
 def tick_bar_reconciliation(
@@ -18,11 +19,21 @@ def tick_bar_reconciliation(
     return tick_quality.reconcile_ticks_with_bars(run.table("trade_ticks"), run.bars())
 
 
-def late_tick_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def late_tick_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many ticks came out of order or twice, and how late, per symbol and session."""
     return tick_quality.late_tick_report(Run(spark, data_dir, settings).table("trade_ticks"))
 
 
+def unserved_subscriptions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The subscriptions that silently receive nothing, and why."""
+    run = Run(spark, data_dir, settings)
+    return pubsub.unserved_subscriptions(run.table("subscriptions"), run.table("trade_ticks"))
+
+
 def bad_prints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the ticks into a clean table and a quarantine; return those priced far off the rest."""
     run = Run(spark, data_dir, settings)
@@ -35,7 +46,7 @@ def bad_prints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def screened_ticks(run: Run) -> Table:
     """What `bad_prints` writes: the partition "clean", and one per reason for quarantine."""
-    return Table(run.spark, run.snapshot("screened_ticks").path, F.col("verdict"))
+    return run.snapshot("screened_ticks").table(F.col("verdict"))
 
 
 def intraday_price_statistics(

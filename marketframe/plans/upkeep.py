@@ -57,7 +57,7 @@ def technicals_refresh(
 
 
 def saved_technicals(run: Run) -> Table:
-    """The table that `technicals_refresh` keeps. A refresh rewrites only the quarters it changes."""
+    """The table that `technicals_refresh` keeps. Only quarters that change are rewritten."""
     folder = run.folder("technicals", **asdict(run.config))
     return Table(run.spark, folder, F.trunc("date", "quarter"))
 

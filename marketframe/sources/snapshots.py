@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.sources.table import Table
@@ -40,18 +40,22 @@ class Snapshot:
         """Other parameters give another folder, so they can never be served this result."""
         return f"{self.root}/{self.dataset}/{self.as_of}/{fingerprint(self.parameters)}"
 
+    def table(self, partition: Column | None = None) -> Table:
+        """The table in that folder."""
+        return Table(self.spark, self.path, partition, self.parameters)
+
     def is_complete(self) -> bool:
         """Whether a write has finished. The files of an interrupted one do not count."""
-        return Table(self.spark, self.path).exists()
+        return self.table().exists()
 
     def read(self) -> DataFrame:
         """The rows of the latest complete write."""
-        return Table(self.spark, self.path).read()
+        return self.table().read()
 
 
 def write_snapshot(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
     """Replace this snapshot, and no other, and return the saved rows."""
-    Table(snapshot.spark, snapshot.path).overwrite(rows)
+    snapshot.table().overwrite(rows)
     return snapshot.read()
 
 
@@ -66,7 +70,7 @@ def load_or_screen(snapshot: Snapshot, scan: Callable[[], DataFrame], strict: bo
     One pass writes the accepted rows and the quarantine, and one commit publishes both.
     """
     verdict = F.when(F.col("date").isNull(), QUARANTINE).otherwise(ACCEPTED)
-    table = Table(snapshot.spark, snapshot.path, verdict)
+    table = snapshot.table(verdict)
     if not table.exists():
         table.overwrite(scan())
     if strict:

@@ -9,6 +9,7 @@ make up the table. Readers see the old table or the new one, and nothing is ever
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from marketframe.sources.files import FilePath
 
+log = logging.getLogger(__name__)
+
 COMPACT_AFTER_WRITES = 32
 
 
@@ -36,6 +39,7 @@ class Commit:
     batch_id: int | None
     schema: dict
     writes: dict[str, list[str]]
+    parameters: dict
 
 
 class Table:
@@ -44,12 +48,20 @@ class Table:
     `partition` assigns each row a non-null date, number or plain word, of which there are few.
     Changes rewrite only the partitions they touch, so it must follow from the table's key.
     A write with a `batch_id` is skipped if that micro-batch is already in the table, which
-    makes the replay after a stream's restart harmless.
+    makes the replay after a stream's restart harmless. `parameters` are noted in each commit
+    for whoever wonders later how the rows were made.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        parameters: Mapping[str, object] | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._parameters = dict(parameters or {})
         self._partition = (F.lit("all") if partition is None else partition).cast("string")
 
     def exists(self) -> bool:
@@ -147,8 +159,10 @@ class Table:
             if child.startswith("part="):
                 name = child.removeprefix("part=")
                 writes[name] = [*writes.get(name, []), write_id]
-        commit = Commit(version, write_id, batch_id, rows.schema.jsonValue(), writes)
-        self._commit_file(version).publish_text(json.dumps(asdict(commit)))
+        schema = rows.schema.jsonValue()
+        commit = Commit(version, write_id, batch_id, schema, writes, self._parameters)
+        self._commit_file(version).publish_text(json.dumps(asdict(commit), default=str))
+        log.info("saved version %d of %s", version, self.path)
 
     def _scan(self, commit: Commit, writes: Mapping[str, Sequence[str]]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)

@@ -31,6 +31,6 @@ def admit(archive: Table, batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 def archive_ticks(ticks: DataFrame, destination: Destination) -> LiveResult:
-    """Keep every tick exactly once, with its values unchanged, however late it or its copies come."""
+    """Keep every tick once and unchanged, however late it or its copies come."""
     archive = archive_table(destination)
     return destination.each_batch("archive", ticks, lambda batch, n: admit(archive, batch, n))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.dates import timestamp_at
 from marketframe.operators.ticks import traded_at
 from marketframe.streaming.outputs import Destination, LiveResult
-from marketframe.streaming.pubsub import deliver, fan_out, subscribe
+from marketframe.streaming.pubsub import deliver, subscribe
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def decode_feed(messages: DataFrame, destination: Destination) -> LiveResult:
 def relay(messages: DataFrame, subscriptions: DataFrame, destination: Destination) -> LiveResult:
     """Deliver each readable tick. The result accounts for them per subscriber and session."""
     readable = decode_ticks(unpack_updates(messages)).where(F.col("problem").isNull())
-    deliveries = deliver(fan_out(readable.drop("problem"), subscriptions, "ticker"), destination)
+    deliveries = deliver(readable.drop("problem"), subscriptions, destination, "ticker")
     return deliveries.view(
         lambda rows: rows.groupBy("subscriber_id", "session_date").agg(
             F.count("*").alias("n_ticks"),
@@ -123,4 +123,6 @@ def audit(messages: DataFrame, destination: Destination) -> LiveResult:
         F.max(n_ticks).alias("largest_batch"),
     )
     table = destination.table("audit")
-    return destination.each_batch("audit", counts, lambda rows, _: table.overwrite(rows), "complete")
+    return destination.each_batch(
+        "audit", counts, lambda rows, _: table.overwrite(rows), "complete"
+    )

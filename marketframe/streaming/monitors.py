@@ -28,11 +28,12 @@ class Baselines:
         self._rows: DataFrame | None = None
 
     def covering(self, rows: DataFrame) -> DataFrame:
-        """`sym`, `session_date`, `prev_close` and `stdev_1d` for at least the sessions of `rows`."""
+        """`prev_close` and `stdev_1d` by symbol and session, for at least those of `rows`."""
         sessions = set(rows.agg(F.collect_set("session_date")).first()[0])
         if self._rows is None or not sessions <= self._sessions:
             until = F.coalesce("next_date", F.lit(max(sessions, default=None)))
-            served = F.filter(date_array(sessions), lambda day: (day > F.col("date")) & (day <= until))
+            since = F.date_add("date", 1)
+            served = F.filter(date_array(sessions), lambda session: session.between(since, until))
             self._sessions = sessions
             self._rows = materialize(
                 self._closes.select(
@@ -46,7 +47,7 @@ class Baselines:
 
 
 def opening_gaps(ticks: DataFrame, technicals: DataFrame, destination: Destination) -> LiveResult:
-    """Each ticker's overnight return, plain and scaled, from its first regular trade of a session."""
+    """Each ticker's overnight return, plain and scaled, from its first regular trade."""
     baselines = Baselines(technicals)
 
     def gaps(opens: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def opening_gaps(ticks: DataFrame, technicals: DataFrame, destination: Destinati
         )
 
     # A replay cannot change a minimum, so replays need not be recognised here.
-    trades = valid_ticks(regular_ticks(ticks)).select(*SYMBOL_SESSION, in_trade_order().alias("first"))
+    first = in_trade_order().alias("first")
+    trades = valid_ticks(regular_ticks(ticks)).select(*SYMBOL_SESSION, first)
     opens = destination.accumulate(
         "opens", trades, lambda batch, _: batch, {"first": F.min("first")}, F.col("session_date")
     )

@@ -1,5 +1,6 @@
 """Where a streaming job writes, and the handle through which its result is read."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketframe.sources.table import Table, no_rows
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -102,6 +105,7 @@ class Destination:
         return self.each_batch(name, rows, handle)
 
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        log.info("streaming into %s/%s", self.folder, name)
         writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         if self.trigger is None:
             return writer.trigger(availableNow=True)

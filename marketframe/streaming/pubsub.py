@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators.joins import lookup_join
+from marketframe.scratch import materialize
+from marketframe.sources.files import FilePath
 from marketframe.streaming.outputs import Destination, LiveResult
 
 TRADE_TABLE = "trade"
 ALL_SYMBOLS = "*"
 # Subscribers share folders, or every micro-batch would write a file for each of them.
-MAILBOXES = 16
+SUBSCRIBERS_PER_MAILBOX = 32
+MAX_MAILBOXES = 1024
 
 
 def subscribe(trades: DataFrame, symbols: Sequence[str] | None, symbol: str = "sym") -> DataFrame:
@@ -35,31 +38,64 @@ def fan_out(trades: DataFrame, subscriptions: DataFrame, symbol: str = "sym") ->
     return delivered.select("subscriber_id", *trades.columns)
 
 
+def unserved_subscriptions(subscriptions: DataFrame, trade_log: DataFrame) -> DataFrame:
+    """Each distinct request that no logged trade matches, with the `reason`.
+
+    A symbol is "misspelt" if it would match after trimming and in upper case.
+    """
+    traded = materialize(trade_log.select("sym").distinct())
+    requests = subscriptions.distinct().withColumn("tidied", F.upper(F.trim("sym")))
+    for spelling in ("sym", "tidied"):
+        found = traded.toDF(spelling).withColumn(f"{spelling}_trades", F.lit(True))
+        requests = lookup_join(requests, found, [spelling], "left")
+    reason = (
+        F.when(~F.col("table_name").eqNullSafe(TRADE_TABLE), "unknown_table")
+        .when(F.col("sym").isNull(), "no_symbol")
+        .when(F.col("sym_trades") | (F.col("sym") == ALL_SYMBOLS), None)
+        .when(F.col("tidied_trades"), "misspelt")
+        .otherwise("never_traded")
+    )
+    judged = requests.select("subscriber_id", "table_name", "sym", reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
+
+
 def append_trades(trades: DataFrame, destination: Destination, echo: bool = False) -> LiveResult:
     """Append every trade as it comes to the table `trades`, which has no key."""
     appended = destination.append("trades", trades)
     return appended.alongside(destination.echo(trades)) if echo else appended
 
 
-def deliver(deliveries: DataFrame, destination: Destination) -> LiveResult:
-    """Append routed rows to the table `deliveries`, from which `read_deliveries` serves them."""
-    addressed = deliveries.withColumn("mailbox", _mailbox(F.col("subscriber_id")))
+def deliver(
+    trades: DataFrame, subscriptions: DataFrame, destination: Destination, symbol: str = "sym"
+) -> LiveResult:
+    """Append the `fan_out` to the table `deliveries`, from which `read_deliveries` serves it."""
+    layout = _layout_file(destination.spark, destination.folder)
+    if not layout.exists():
+        n_subscribers = subscriptions.agg(F.approx_count_distinct("subscriber_id")).first()[0]
+        layout.publish_text(str(min(1 + n_subscribers // SUBSCRIBERS_PER_MAILBOX, MAX_MAILBOXES)))
+    mailbox = _mailbox(F.col("subscriber_id"), layout)
+    addressed = fan_out(trades, subscriptions, symbol).withColumn("mailbox", mailbox)
     written = destination.append("deliveries", addressed, partition_by=["mailbox"])
     return written.view(lambda rows: rows.drop("mailbox"))
 
 
 def publish(trades: DataFrame, subscriptions: DataFrame, destination: Destination) -> LiveResult:
     """Log every trade, wanted or not, and deliver it. The result is all deliveries."""
-    deliveries = deliver(fan_out(trades, subscriptions), destination)
-    return deliveries.alongside(append_trades(trades, destination))
+    return deliver(trades, subscriptions, destination).alongside(append_trades(trades, destination))
 
 
 def read_deliveries(spark: SparkSession, folder: str, subscriber_id: int) -> DataFrame:
     """One subscriber's rows from a job's folder, without reading the other mailboxes."""
     subscriber = F.lit(subscriber_id).cast("long")
-    is_theirs = (F.col("mailbox") == _mailbox(subscriber)) & (F.col("subscriber_id") == subscriber)
-    return spark.read.parquet(f"{folder}/deliveries").where(is_theirs).drop("mailbox")
+    in_mailbox = F.col("mailbox") == _mailbox(subscriber, _layout_file(spark, folder))
+    deliveries = spark.read.parquet(f"{folder}/deliveries")
+    return deliveries.where(in_mailbox & (F.col("subscriber_id") == subscriber)).drop("mailbox")
+
+
+def _layout_file(spark: SparkSession, folder: str) -> FilePath:
+    """Holds the number of mailboxes, which is chosen on the first start and must then stay."""
+    return FilePath(spark, f"{folder}/mailboxes.txt")
 
 
-def _mailbox(subscriber_id: Column) -> Column:
-    return F.pmod(F.hash(subscriber_id), F.lit(MAILBOXES))
+def _mailbox(subscriber_id: Column, layout: FilePath) -> Column:
+    return F.pmod(F.hash(subscriber_id), F.lit(int(layout.read_text())))

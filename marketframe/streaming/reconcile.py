@@ -10,6 +10,8 @@ from marketframe.streaming.archive import archive_table, archive_ticks
 from marketframe.streaming.messages import decode_ticks, unpack_updates
 from marketframe.streaming.outputs import Destination, LiveResult
 
+MATCHED_ON = ("tick_time", "ticker", "price")
+
 
 def reconcile_feed(ticks: DataFrame, messages: DataFrame, destination: Destination) -> LiveResult:
     """The combinations of time, ticker and price that the two streams carry unequally often.
@@ -19,9 +21,8 @@ def reconcile_feed(ticks: DataFrame, messages: DataFrame, destination: Destinati
     """
 
     def count_received(batch: DataFrame, _: int) -> DataFrame:
-        received = decode_ticks(unpack_updates(batch)).select(
-            "session_date", "tick_time", "ticker", finite("price").alias("price"), F.lit(1).alias("n")
-        )
+        decoded = decode_ticks(unpack_updates(batch)).withColumn("price", finite("price"))
+        received = decoded.select("session_date", *MATCHED_ON, F.lit(1).alias("n"))
         heard = batch.select("session_date", F.lit(0).alias("n"))
         return received.unionByName(heard, allowMissingColumns=True)
 
@@ -39,7 +40,7 @@ def reconcile_feed(ticks: DataFrame, messages: DataFrame, destination: Destinati
             finite("price").alias("price"),
             "tick_id",
         ).unionByName(received, allowMissingColumns=True)
-        counts = both.groupBy("tick_time", "ticker", "price").agg(
+        counts = both.groupBy(*MATCHED_ON).agg(
             F.count("tick_id").alias("n_published"), F.zeroifnull(F.sum("n")).alias("n_received")
         )
         return counts.where("n_published != n_received")

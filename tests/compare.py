@@ -18,7 +18,8 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
     return connection
 
 

@@ -193,6 +193,7 @@ def _positions(rng: random.Random, ticks: list[tuple]) -> list[tuple]:
         shares = rng.choice([100.0, -100.0, 2500.0, 0.5, -700.0] * 3 + [0.0, -0.0, None, NAN, INF])
         account = rng.choice([1] * 10 + list(range(2, 30)))
         ticker = rng.choice([sym] * 9 + ["NO BARS"])
-        rows.append((account, ticker, rng.choice(["STK"] * 8 + ["stk", None]), shares, NAN, reported_at))
+        kind = rng.choice(["STK"] * 8 + ["stk", None])
+        rows.append((account, ticker, kind, shares, NAN, reported_at))
     flat = [(99, "ZQALU", "STK", shares, None, dt.datetime(1969, 1, 1)) for shares in (5.0, -5.0)]
     return rows + rows[:20] + flat

@@ -25,6 +25,15 @@ def test_without_a_place_to_save_it_the_result_is_printed(spark, awkward_dir, ca
     assert "19.5" in capsys.readouterr().out
 
 
+def test_a_quarantine_can_be_read_from_the_logged_folder(
+    spark, awkward_dir, tmp_path, capsys, caplog
+):
+    cli.main(["run", "history_snapshot", awkward_dir, "--output-dir", str(tmp_path)])
+    assert "20180230" not in capsys.readouterr().out
+    cli.main(["read", caplog.messages[-1].split()[-1], "--partition", "quarantine"])
+    assert "20180230" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("flags", ["--option colour=red", "--run-date 20180230", "--periods 0"])
 def test_bad_arguments_are_refused(flags):
     with pytest.raises(SystemExit):

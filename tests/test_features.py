@@ -18,7 +18,8 @@ FOUR_DAYS = [(100, 100), (102, 110), (121, 99), (99, 108.9)]
 
 def matrix_of(spark, config=SHORT, **series):
     universe = [ticker for ticker in series if ticker != config.index_ticker]
-    return features.feature_matrix(technicals(typed_bars(spark, **series), config), universe, config)
+    table = technicals(typed_bars(spark, **series), config)
+    return features.feature_matrix(table, universe, config)
 
 
 @pytest.fixture(scope="module")
@@ -98,7 +99,11 @@ def test_features_and_labels_are_split_under_the_same_keys(patchy):
 
 @pytest.mark.parametrize(
     "job",
-    [feature_jobs.training_dataset, feature_jobs.inference_dataset, feature_jobs.feature_label_split],
+    [
+        feature_jobs.training_dataset,
+        feature_jobs.inference_dataset,
+        feature_jobs.feature_label_split,
+    ],
 )
 def test_unknown_names_fail_before_anything_is_built(spark, small_dir, tmp_path, job):
     settings = Settings(output_dir=str(tmp_path))

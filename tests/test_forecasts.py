@@ -2,12 +2,10 @@
 
 import datetime as dt
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from marketframe import Settings, columns
 from marketframe.columns import DEFAULT_LABEL as LABEL
@@ -188,7 +186,8 @@ def assert_are_pairwise_correlations(found, rows):
 
 def test_all_pairs_of_model_columns_are_correlated(spark, awkward_dir):
     rows = stated("inference_dataset", awkward_dir).to_pandas().drop(columns=["ticker", "date"])
-    assert_are_pairwise_correlations(research.feature_correlation_matrix(spark, awkward_dir).collect(), rows)
+    found = research.feature_correlation_matrix(spark, awkward_dir)
+    assert_are_pairwise_correlations(found.collect(), rows)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 200])
@@ -220,13 +219,13 @@ def test_the_saved_forest_is_the_one_that_was_reported(spark, small_dir, setting
     importances = report[report.kind == "importance"].sort_values("feature").importance
     assert len(importances) == 41 and importances.sum() == pytest.approx(1)
     assert report[report.kind == "forecast"].forecast.notna().all() and len(report) > 41
-    (folder,) = Path(settings.output_dir).glob("forest/*/*/*")
-    saved = PipelineModel.load(str(folder)).stages[-1].featureImportances
+    saved = forecasts.saved_forest(spark, small_dir, settings).stages[-1].featureImportances
     np.testing.assert_allclose(saved.toArray(), importances)
 
 
 def test_orders_move_an_account_part_of_the_way_at_unchanged_gross_value(spark):
-    lots = [(1, "UP", 60.0), (1, "UP", 40.0), (1, "DOWN", 150.0), (1, "UNSCORED", 5.0), (2, "UP", 7.0)]
+    lots = [(1, "UP", 60.0), (1, "UP", 40.0), (1, "DOWN", 150.0), (1, "UNSCORED", 5.0)]
+    lots += [(2, "UP", 7.0)]
     positions = spark.createDataFrame(lots, "account_id long, ticker string, shares double")
     views = [("UP", 10.0, 0.3), ("DOWN", 20.0, -0.1), ("UNSCORED", 1.0, None)]
     outlook = spark.createDataFrame(views, "ticker string, price double, forecast double")
@@ -241,12 +240,13 @@ def test_trading_slows_as_the_index_rises():
 
 
 def test_the_mornings_orders_follow_its_forecasts_and_holdings(spark, small_dir):
-    orders = accounts.rebalance_orders(spark, small_dir).toPandas().set_index(["account_id", "ticker"])
-    held = stated("etf_positions", small_dir).to_pandas().groupby(["account_id", "ticker"]).shares.sum()
-    index_open = stated("index_open", small_dir).to_pandas().set_index("run_date").index_open[RUN_DATE]
+    keys = ["account_id", "ticker"]
+    orders = accounts.rebalance_orders(spark, small_dir).toPandas().set_index(keys)
+    held = stated("etf_positions", small_dir).to_pandas().groupby(keys).shares.sum()
+    levels = stated("index_open", small_dir).to_pandas().set_index("run_date").index_open
     assert len(orders) > 0 and orders.index.is_unique
     np.testing.assert_allclose(orders.held_shares, held[orders.index])
     assert (np.sign(orders.target_shares) == np.sign(orders.forecast)).all()
-    steps = (orders.target_shares - orders.held_shares) * trading_pace(index_open, 0.25, 15)
+    steps = (orders.target_shares - orders.held_shares) * trading_pace(levels[RUN_DATE], 0.25, 15)
     signed = np.where(orders.side == "buy", orders.quantity, -orders.quantity)
     np.testing.assert_array_equal(signed, np.trunc(steps.round(6)))

@@ -37,7 +37,9 @@ def test_senseless_feature_parameters_are_rejected(parameters):
         FeatureConfig(**parameters)
 
 
-DATE_LIKE = strategies.from_regex(r"[ +x]?[0-9]{4}[-/.]?[01][0-9][-/ ]?[0-3][0-9]?[\n٣]?", fullmatch=True)
+DATE_LIKE = strategies.from_regex(
+    r"[ +x]?[0-9]{4}[-/.]?[01][0-9][-/ ]?[0-3][0-9]?[\n٣]?", fullmatch=True
+)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)

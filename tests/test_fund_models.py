@@ -23,10 +23,10 @@ JOBS = {
 
 
 def sector_returns():
-    """Made-up sectors, a chain of look-alikes, a mirror image, an outlier, and a third of copies."""
+    """Made-up sectors, a chain of look-alikes, a mirror image, an outlier and many copies."""
     rng = np.random.default_rng(3)
     market, *sectors = rng.normal(size=(11, 250))
-    series = [0.6 * market + sector + rng.normal(0, 0.4, 250) for sector in sectors for _ in range(8)]
+    series = [0.6 * market + own + rng.normal(0, 0.4, 250) for own in sectors for _ in range(8)]
     start, end = rng.normal(size=(2, 250))
     series += [np.cos(angle) * start + np.sin(angle) * end for angle in np.arange(0, 3, 0.25)]
     series += [-series[0], np.where(np.arange(250) == 9, 9900, series[1]), *[series[2]] * 47]
@@ -42,7 +42,8 @@ def as_vectors(spark, returns):
 def market(request, spark, awkward_dir):
     """A table of returns, one column per fund, and a function that runs a model on those funds."""
     if request.param == "landed":
-        table = stated("fund_technicals", awkward_dir).to_pandas().pivot(index="date", columns="ticker")
+        table = stated("fund_technicals", awkward_dir).to_pandas()
+        table = table.pivot(index="date", columns="ticker")
         returns = table.chg_pct_1d.loc[:, table.stdev_1d.iloc[-1] > 0].tail(250)
         return returns, lambda name: getattr(funds, name)(spark, awkward_dir).toPandas()
     returns = sector_returns()

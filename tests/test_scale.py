@@ -10,6 +10,7 @@ from marketframe.cli import jobs
 from marketframe.operators import ranking
 from marketframe.operators.components import connected_components
 from marketframe.operators.joins import BROADCAST_SETTING, lookup_join
+from marketframe.operators.tickers import keep_tickers
 from marketframe.plans import accounts, research
 from marketframe.plans.loading import Inputs
 from marketframe.plans.matrix import Matrix
@@ -66,12 +67,27 @@ def test_results_do_not_depend_on_anything_being_small(spark, awkward_dir, as_if
 def test_a_hot_key_is_split_over_tasks(spark, as_if_large, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000)
     facts = spark.range(40_000).withColumn("key", key)
-    lookup = spark.range(900).select(F.col("id").cast("int").alias("key"), F.col("id").alias("found"))
+    lookup = spark.range(900).selectExpr("int(id) AS key", "id AS found")
     joined = lookup_join(facts, lookup, ["key"], "left")
     assert_same_rows(joined, facts.join(lookup, "key", "left"))
     assert largest_share(joined) < 0.25 < 0.5 < largest_share(facts.join(lookup, "key", "left"))
 
 
+def test_a_hot_tickers_raw_rows_are_split_when_the_ticker_list_is_large(
+    spark, small_dir, as_if_large, capsys
+):
+    listed = Run(spark, small_dir, Settings()).loaded
+    raw = spark.range(50_000, numPartitions=8).selectExpr("id", "if(id > 9, 'VIX', 'B') ticker")
+    counts = keep_tickers(raw, listed).groupBy("ticker").agg(F.max("id"))
+    tiny_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_options(spark, tiny_tasks):
+        assert counts.collect() == [("VIX", 49_999)]
+    assert "skew=true" in plan_of(counts, capsys)
+
+
 def test_one_group_of_equal_values_is_ranked_by_many_tasks(spark, as_if_large):
     rows = spark.range(20_000).withColumns({"day": F.lit(1), "value": F.lit(0.0)})
     placed = ranking.with_position(rows, ["day"], ["value", "id"])

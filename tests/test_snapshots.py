@@ -13,7 +13,6 @@ from marketframe.plans.loading import Inputs
 from marketframe.plans.run import Run
 from marketframe.scratch import fresh_folder, shared_folder
 from marketframe.sources.snapshots import QUARANTINE, BadDateError
-from marketframe.sources.table import Table
 from tests.compare import assert_same_rows, stated
 from tests.market import RUN_DATE, land
 from tests.stops import Stop, commits, stopping_before_commit
@@ -55,7 +54,7 @@ def test_bad_dates_are_quarantined_with_the_snapshot(spark, landing, settings):
     run = Run(spark, landing, settings)
     inputs = Inputs(run)
     inputs.saved_history()
-    quarantine = Table(spark, run.snapshot("history", **inputs.parameters).path).read([QUARANTINE])
+    quarantine = run.snapshot("history", **inputs.parameters).table().read([QUARANTINE])
     assert [(row.ticker, row.bad_date) for row in quarantine.collect()] == [("A", "soon")]
 
 
@@ -132,7 +131,8 @@ def test_a_missing_source_is_named(spark, landing):
 
 def test_a_table_may_lie_outside_the_data_folder(spark, landing, small_dir):
     elsewhere = {"account_positions": f"{small_dir}/account_positions.parquet"}
-    positions = accounts.etf_positions(spark, landing, Settings(sources=elsewhere, traded=("ZQALU",)))
+    settings = Settings(sources=elsewhere, traded=("ZQALU",))
+    positions = accounts.etf_positions(spark, landing, settings)
     assert {row.ticker for row in positions.collect()} == {"ZQALU"}
 
 

@@ -89,7 +89,8 @@ def test_an_uncommitted_batch_is_invisible_and_a_late_tick_unites_bursts(spark,
         live.stream_trading_bursts(spark, landing, settings)
     assert Run(spark, landing, settings).destination("bursts").table("bars").read().count() == 2
     for _ in range(2):
-        assert [row.n_ticks for row in live.stream_trading_bursts(spark, landing, settings).collect()] == [3]
+        bursts = live.stream_trading_bursts(spark, landing, settings)
+        assert [burst.n_ticks for burst in bursts.collect()] == [3]
 
 
 def test_the_publisher_logs_all_and_each_subscriber_reads_its_own(spark, awkward_dir, settings):
@@ -165,7 +166,9 @@ def test_with_a_trigger_a_stream_keeps_running_and_can_be_read(spark, tmp_path,
         running.stop()
 
 
-def test_the_busiest_symbols_survive_many_small_ones_in_a_bounded_summary(spark, tmp_path, settings):
+def test_the_busiest_symbols_survive_many_small_ones_in_a_bounded_summary(
+    spark, tmp_path, settings
+):
     counts = {"HUGE": 1500, "AT LIMIT": 60, "BELOW": 47}
     for batch in range(3):
         symbols = [sym for sym, count in counts.items() for _ in range(count)]
@@ -176,4 +179,5 @@ def test_the_busiest_symbols_survive_many_small_ones_in_a_bounded_summary(spark,
     for row in found:
         assert row.session_rows == 18_000
         assert 0 < 3 * counts[row.sym] - row.estimated_rows <= 0.002 * 18_000
-    assert Run(spark, landing, settings).destination("traffic").table("traffic").read().count() <= 801
+    summary = Run(spark, landing, settings).destination("traffic").table("traffic")
+    assert summary.read().count() <= 801

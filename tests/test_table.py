@@ -59,7 +59,7 @@ def test_a_merge_can_empty_a_partition(spark, table):
 
 def test_a_batch_counts_once_however_often_it_is_offered(spark, table):
     for batch_id in (0, 0, 1, 2, 2, 1, 3, 4, 4):
-        table.accumulate(rows(spark, (1, 10), (1, 1)), {"value": F.sum}, batch_id)
+        table.accumulate(rows(spark, (1, 10), (1, 1)), {"value": F.sum("value")}, batch_id)
     assert content(table) == [(1, 55)]
 
 

@@ -59,20 +59,22 @@ def test_feature_quantiles_are_within_a_thousandth_in_rank(spark, medium_dir):
 
 @pytest.mark.parametrize("rows", [[], [(None,)]])
 def test_a_feature_without_values_still_has_its_rows(spark, rows):
-    quantiles = sketches.feature_quantiles(spark.createDataFrame(rows, "x double"), percents=[1, 50])
+    quantiles = sketches.feature_quantiles(spark.createDataFrame(rows, "x double"), [1, 50])
     assert sorted(quantiles.collect()) == [("x", 1, 0, None), ("x", 50, 0, None)]
 
 
 def test_active_symbols_are_counted_per_clock_hour_and_calendar_day(spark, awkward_dir):
     trades = stated("append_trades", awkward_dir).to_pandas().dropna(subset="sym")
-    moments = trades.session_date.astype("datetime64[ms]") + trades.time_ms.astype("timedelta64[ms]")
-    hours = moments.dt.floor("h")
+    midnights = trades.session_date.astype("datetime64[ms]")
+    hours = (midnights + trades.time_ms.astype("timedelta64[ms]")).dt.floor("h")
     found = ticks.approx_active_symbols(spark, awkward_dir).collect()
     assert {row.hour_start for row in found} == set(hours)
     for row in found:
         this_hour = hours == row.hour_start
         so_far = hours.between(row.hour_start.replace(hour=0), row.hour_start)
-        assert row[1:] == (this_hour.sum(), trades.sym[this_hour].nunique(), trades.sym[so_far].nunique())
+        assert row.n_rows == this_hour.sum()
+        assert row.symbols_in_hour == trades.sym[this_hour].nunique()
+        assert row.symbols_so_far == trades.sym[so_far].nunique()
 
 
 def test_many_symbols_are_estimated_within_five_percent(spark):

@@ -30,7 +30,9 @@ def test_a_refresh_equals_a_rebuild_and_is_harmless_when_repeated(spark, medium_
     assert_same_rows(saved(spark, medium_dir, settings), stated("technicals", medium_dir))
 
 
-def test_a_correction_can_delete_a_session_and_a_stop_shows_the_old_table(spark, tmp_path, settings):
+def test_a_correction_can_delete_a_session_and_a_stop_shows_the_old_table(
+    spark, tmp_path, settings
+):
     days = weekdays(4, last=dt.date(2018, 10, 1))
 
     def bars(closes, received_on):
