@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketframe.models.algebra import as_matrix, per_vector
-from marketframe.models.vectors import principal_axes, unit_vectors, vector_shape
+from marketframe.models.vectors import principal_axes, top_vectors, unit_vectors, vector_shape
 from marketframe.scratch import materialize
 
 SKETCH_AXES = 24
@@ -46,8 +46,7 @@ class Cells:
         n_funds, length = vector_shape(vectors)
         axes = principal_axes(vectors, length)[1][:, :SKETCH_AXES]
         n_cells = min(max(math.ceil(2 * n_funds / tile_size), MIN_CELLS), MAX_CELLS)
-        drawn = vectors.orderBy(F.xxhash64("ticker"), "ticker").take(n_cells)
-        pivots = _sketch(np.array([row.vector for row in drawn]), axes)
+        pivots = _sketch(top_vectors(vectors, F.xxhash64("ticker"), n_cells), axes)
 
         def nearest_pivot(returns: np.ndarray) -> np.ndarray:
             cosines = _sketch(returns, axes) @ pivots.T

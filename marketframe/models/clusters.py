@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.models.algebra import per_vector, sum_over_rows
-from marketframe.models.vectors import unit_vectors
+from marketframe.models.vectors import top_vectors, unit_vectors
 
 CANDIDATES_PER_DRAW = 96
 SAME_VECTOR = 1e-14
@@ -96,13 +96,11 @@ def _draw(vectors: DataFrame, away_from: np.ndarray | None, count: int) -> np.nd
             lambda returns: _squared_distances(unit_vectors(returns), away_from).min(axis=1)
         )[0]
     uniform = (F.pmod(F.xxhash64("ticker", F.lit(seed)), F.lit(2**40)) + 1) / 2**40
-    weighted = vectors.withColumn("odds", odds)
     luck = F.when(F.col("odds") > SAME_VECTOR, F.log(uniform) / F.col("odds"))
-    drawn = weighted.withColumn("luck", luck).orderBy(F.desc("luck"), "ticker").take(count)
-    returns = [row.vector for row in drawn if row.luck is not None]
-    if not returns:
-        return np.empty((0, 0))
-    units = unit_vectors(np.array(returns))
+    drawn = top_vectors(vectors.withColumn("odds", odds), luck, count)
+    if len(drawn) == 0:
+        return drawn
+    units = unit_vectors(drawn)
     is_repeat = np.tril(_squared_distances(units, units) <= SAME_VECTOR, -1).any(axis=1)
     return units[~is_repeat]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe import columns
 from marketframe.models.algebra import as_matrix
+from marketframe.operators.reshape import value_vectors
 
 STATISTICS = ("n", "mean", "spread", "comoment", "least", "greatest")
 
@@ -46,11 +47,9 @@ def pair_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         sides |= {f"{name}_b": total[name][b, a] for name in STATISTICS}
         yield pa.record_batch({"a": a, "b": b, **sides})
 
-    # A row of nulls counts nowhere, but makes sure that the pairs appear even without data.
-    blank = rows.sparkSession.sql(f"SELECT array_repeat(NULL, {size})")
-    vectors = rows.select(F.array(*names).cast("array<double>").alias("vector")).union(blank)
     fields = [f"{name}_{side} double" for side in "ab" for name in STATISTICS]
-    parts = vectors.mapInArrow(task_moments, ", ".join(["a int", "b int", *fields]))
+    schema = ", ".join(["a int", "b int", *fields])
+    parts = value_vectors(rows, names).mapInArrow(task_moments, schema)
 
     n, pair = F.col("n_a"), Window.partitionBy("a", "b")
 

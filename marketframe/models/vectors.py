@@ -1,7 +1,7 @@
 """Each fund's last year of returns as one vector, the input of the fund-level models."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.models.algebra import sum_over_rows
@@ -31,6 +31,14 @@ def vector_shape(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first())
 
 
+def top_vectors(vectors: DataFrame, score: Column, count: int) -> np.ndarray:
+    """The vectors of the `count` funds with the highest non-null score, as rows of a matrix."""
+    scored = vectors.select("ticker", score.alias("score"))
+    # Only tickers compete, so tasks do not each send their own best vectors along.
+    chosen = F.broadcast(scored.orderBy(F.desc("score"), "ticker").limit(count).dropna())
+    return np.array([row.vector for row in sorted(vectors.join(chosen, "ticker").collect())])
+
+
 def principal_axes(vectors: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The eigenvalues of the funds' correlation matrix, largest first, and their return patterns.
 

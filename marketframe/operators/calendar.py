@@ -56,6 +56,24 @@ def read_calendar(histories: DataFrame, config: FeatureConfig) -> list[Day]:
     A ticker stands still if it has a base, an earlier close other than zero, and does not move
     from it. So it is enough to count moves and the bases gained or lost; holes need no rows.
     """
+    counts = sorted(_count_per_date(histories, config.index_ticker).collect())
+    n_tickers, n_bases, days = sum(day.n_first for day in counts), 0, []
+    for date, _, n_closes, n_moved, bases_gained in counts:
+        n_unchanged = n_bases - n_moved
+        is_stale = n_unchanged == n_tickers and (n_closes > 0 or not config.keep_open_only)
+        days.append(Day(date, n_tickers, n_closes, n_unchanged, is_stale))
+        n_bases += bases_gained or 0
+    return days
+
+
+def drop_stale_sessions(panel: DataFrame, days: Sequence[Day]) -> DataFrame:
+    """Remove the calendar's stale dates for all tickers."""
+    stale = date_array(day.date for day in days if day.is_stale)
+    return panel.where(~F.array_contains(stale, F.col("date")))
+
+
+def _count_per_date(histories: DataFrame, index_ticker: str) -> DataFrame:
+    # With the bars that have a close in front, each close follows the one it is measured from.
     closes = F.filter("bars", lambda bar: bar["close"].isNotNull())
     others = F.filter("bars", lambda bar: bar["close"].isNull())
     arranged = histories.select("ticker", F.concat(closes, others).alias("bars"))
@@ -64,28 +82,14 @@ def read_calendar(histories: DataFrame, config: FeatureConfig) -> list[Day]:
         "ticker", F.posexplode(F.arrays_zip("bars", "previous")).alias("place", "step")
     )
     close, base = F.col("step.bars.close"), F.col("step.previous")
-    moved = quoted_change(close, base, F.col("ticker") == config.index_ticker) != 0
-    dates = steps.groupBy(F.col("step.bars.date").alias("date")).agg(
+    moved = quoted_change(close, base, F.col("ticker") == index_ticker) != 0
+    return steps.groupBy(F.col("step.bars.date").alias("date")).agg(
         F.count_if(F.col("place") == 0).alias("n_first"),
         F.count(close).alias("n_closes"),
         F.count_if(moved).alias("n_moved"),
         F.sum(_is_base(close) - F.zeroifnull(_is_base(base))).alias("bases_gained"),
     )
 
-    counts = dates.collect()
-    n_tickers, n_bases, days = sum(day.n_first for day in counts), 0, []
-    for date, _, n_closes, n_moved, bases_gained in sorted(counts):
-        n_unchanged = n_bases - n_moved
-        is_stale = n_unchanged == n_tickers and (n_closes > 0 or not config.keep_open_only)
-        days.append(Day(date, n_tickers, n_closes, n_unchanged, is_stale))
-        n_bases += bases_gained or 0
-    return days
-
-
-def drop_stale_sessions(panel: DataFrame, stale_dates: Sequence[dt.date]) -> DataFrame:
-    """Remove the dates for all tickers."""
-    return panel.where(~F.array_contains(date_array(stale_dates), F.col("date")))
-
 
 def _is_base(close: Column) -> Column:
     return (close != 0).cast("int")

@@ -80,11 +80,9 @@ def rank_correlations(
     matrix: DataFrame, features: Sequence[str], outcome: str, n_funds: int | None = None
 ) -> DataFrame:
     """Per date and feature, its Spearman correlation with `outcome` over three or more funds."""
-    cells = [
-        F.struct(F.lit(name).alias("feature"), comparable(F.col(name)).alias("x"))
-        for name in features
-    ]
-    rows = matrix.select(*KEYS, comparable(F.col(outcome)).alias("y"), F.inline(F.array(*cells)))
+    # Features are numbered, since the rows are sorted twice and long names would slow that down.
+    cells = F.posexplode(F.array(*(comparable(F.col(name)) for name in features)))
+    rows = matrix.select(*KEYS, comparable(F.col(outcome)).alias("y"), cells.alias("feature", "x"))
     rows, group = rows.dropna(), ["date", "feature"]
     for side in ("x", "y"):
         ranked = with_rank(rows, group, side, "ticker", n_funds)
@@ -95,6 +93,7 @@ def rank_correlations(
         rows.groupBy(*group)
         .agg(F.count("*").alias("n_funds"), F.round(correlation, 12).alias("rank_correlation"))
         .where("n_funds >= 3")
+        .withColumn("feature", F.get(F.lit(list(features)), "feature"))
     )
 
 

@@ -64,7 +64,7 @@ def keep_eligible(matrix: DataFrame, label: str) -> DataFrame:
 
 def complete_dates(rows: DataFrame) -> DataFrame:
     """Drop a date for all tickers if any ticker lacks any value on it."""
-    incomplete = rows.where(_null_count(columns.values_of(rows.columns)) > 0)
+    incomplete = rows.where(" OR ".join(f"`{name}` IS NULL" for name in rows.columns))
     # At most one row per date of the calendar.
     lost_dates = F.broadcast(incomplete.select("date").distinct())
     return rows.join(lost_dates, "date", "left_anti").select(rows.columns)

@@ -56,6 +56,15 @@ def melt_panel(panel: DataFrame) -> DataFrame:
     return long.where(F.col("value").isNotNull())
 
 
+def value_vectors(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each row's named values as one array, `vector`, for statistics of all columns at once.
+
+    One row of nulls is added. It counts nowhere, but gives every column a result without data.
+    """
+    vectors = rows.select(F.array(*names).cast("array<double>").alias("vector"))
+    return vectors.union(rows.sparkSession.sql(f"SELECT array_repeat(NULL, {len(names)})"))
+
+
 def match_field_list(field_list: DataFrame, fields: Sequence[str]) -> tuple[list[str], DataFrame]:
     """The fields that a hand-kept list asks for, and the list's entries that match none.
 

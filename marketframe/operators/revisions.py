@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe import columns
 from marketframe.columns import KEYS
+from marketframe.functions.dates import date_array
 from marketframe.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def revised_rows(saved: DataFrame, rebuilt: DataFrame, delivery: DataFrame) -> D
         {row.date for row in table.select("date").distinct().collect()}
         for table in (saved, rebuilt)
     )
-    calendar_change = F.lit(min(saved_dates ^ rebuilt_dates, default=None)).cast("date")
+    calendar_change = F.array_min(date_array(saved_dates ^ rebuilt_dates))
     delivered = delivery.groupBy("ticker").agg(F.min("date").alias("first_delivered"))
     known = saved.select("ticker").distinct().join(delivered, "ticker", "left")
     since = F.least("first_delivered", calendar_change, F.expr("DATE '9999-12-31'"))

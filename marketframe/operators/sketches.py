@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketframe import columns
 from marketframe.functions.dates import DAY_MS, HOUR_MS, slot_start, timestamp_at
 from marketframe.functions.windows import up_to_now
+from marketframe.operators.reshape import value_vectors
 from marketframe.operators.ticks import clean_ticks, traded_at
 
 
@@ -16,16 +17,15 @@ def feature_quantiles(
 ) -> DataFrame:
     """Percentiles of every value column, off by about 1 / `accuracy` of its values in rank."""
     names = columns.values_of(dataset.columns)
-    # A null for every column counts nowhere, but gives it rows even if the dataset is empty.
-    blanks = dataset.sparkSession.tvf.explode(F.lit(names)).select("*", F.lit(None))
-    cells = dataset.unpivot([], names, "feature", "value").union(blanks)
+    cells = value_vectors(dataset, names).select(F.posexplode("vector").alias("column", "value"))
     shares = [percent / 100 for percent in percents]
-    sketched = cells.groupBy("feature").agg(
+    sketched = cells.groupBy("column").agg(
         F.count("value").alias("n_values"),
         F.percentile_approx("value", shares, accuracy).alias("values"),
     )
     listed = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
-    return listed.select("feature", "percent", "n_values", F.get("values", "place").alias("value"))
+    feature, value = F.get(F.lit(names), "column"), F.get("values", "place")
+    return listed.select(feature.alias("feature"), "percent", "n_values", value.alias("value"))
 
 
 def price_bands(ticks: DataFrame, accuracy: int = 500) -> DataFrame:

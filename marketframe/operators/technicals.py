@@ -53,7 +53,7 @@ def session_changes(
     wanted = histories if only is None else keep_tickers(histories, only)
     panel = calendar.align_calendar(wanted, [day.date for day in days])
     changes = pct_change(panel, config.index_ticker)
-    return calendar.drop_stale_sessions(changes, [day.date for day in days if day.is_stale])
+    return calendar.drop_stale_sessions(changes, days)
 
 
 def pct_change(panel: DataFrame, index_ticker: str) -> DataFrame:

@@ -35,7 +35,6 @@ def keep_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
 
 
 def ticker_fingerprint(spark: SparkSession, tickers: Tickers) -> str:
-    """A short text that depends on the set of tickers but not on their order or form."""
-    hashes = ticker_table(spark, tickers).select(F.xxhash64("ticker").alias("hash")).distinct()
-    count, digest = hashes.agg(F.count("*"), F.bit_xor("hash")).first()
-    return f"{count}:{digest}"
+    """A short text that depends on the listed tickers but not on their order."""
+    digest = F.sum(F.xxhash64("ticker").cast("decimal(20,0)"))
+    return str(ticker_table(spark, tickers).agg(digest).first()[0])

@@ -38,28 +38,34 @@ def technicals_refresh(
     delivered_from: dt.date | str = "2018-10-25",
     shown: Sequence[str] = ("close", "chg_pct_1d", "mov_avg_100d", "stdev_1d"),
 ) -> DataFrame:
-    """Merge the bars received since a date into the saved technicals and report what changed.
+    """Merge newly received bars into the saved technicals and report the rows that changed.
 
-    The saved table must have seen all earlier bars. If there is none, it is built from them.
+    The table notes up to which day it has seen deliveries, so a missed refresh is caught up. If
+    there is no table yet, it is first built from the bars received before `delivered_from`.
     """
     run = Run(spark, data_dir, settings)
-    table, bars = saved_technicals(run), run.bars()
-    is_delivered = F.col("received_on") >= as_date(delivered_from)
+    bars, received_on, first_day = run.bars(), F.col("received_on"), as_date(delivered_from)
 
-    def create_if_absent() -> None:
+    def load_or_create() -> Table:
+        table = saved_technicals(run, complete_before=first_day)
         if not table.exists():
-            table.overwrite(technicals(bars.where(~is_delivered), run.config))
-
-    _, rebuilt = run.in_parallel([create_if_absent, run.technicals])
-    changes = materialize(revisions.revised_rows(table.read(), rebuilt, bars.where(is_delivered)))
-    table.merge(changes, revisions.apply_revisions)
+            table.overwrite(technicals(bars.where(received_on < first_day), run.config))
+        return table
+
+    saved, rebuilt = run.in_parallel([load_or_create, partial(technicals, bars, run.config)])
+    delivery = bars.where(received_on >= as_date(saved.saved_parameters()["complete_before"]))
+    changes = materialize(revisions.revised_rows(saved.read(), rebuilt, delivery))
+    # More bars may still arrive on the latest day, so that day does not count as complete.
+    latest_day = delivery.agg(F.max(received_on)).first()[0]
+    if latest_day is not None:
+        saved_technicals(run, complete_before=latest_day).merge(changes, revisions.apply_revisions)
     return revisions.report_revisions(changes, shown)
 
 
-def saved_technicals(run: Run) -> Table:
+def saved_technicals(run: Run, **noted: object) -> Table:
     """The table that `technicals_refresh` keeps. Only quarters that change are rewritten."""
     folder = run.folder("technicals", **asdict(run.config))
-    return Table(run.spark, folder, F.trunc("date", "quarter"))
+    return Table(run.spark, folder, F.trunc("date", "quarter"), noted)
 
 
 def inference_backfill(

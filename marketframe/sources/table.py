@@ -42,6 +42,9 @@ class Commit:
     parameters: dict
 
 
+UNWRITTEN = Commit(version=0, write_id="", batch_id=None, schema={}, writes={}, parameters={})
+
+
 class Table:
     """A Parquet table with one writer at a time and any number of readers.
 
@@ -69,11 +72,17 @@ class Table:
         return self._commit_file(1).exists()
 
     def holds(self, batch_id: int | None) -> bool:
-        """Whether the micro-batch has been applied."""
-        if batch_id is None or not self.exists():
+        """Whether the micro-batch has been applied. A stream repeats only its last one."""
+        applied = self._current().batch_id
+        if batch_id is None or applied is None:
             return False
-        applied = self._latest().batch_id
-        return applied is not None and batch_id <= applied
+        if batch_id < applied:
+            raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint lost?")
+        return batch_id == applied
+
+    def saved_parameters(self) -> dict:
+        """The parameters that the latest write noted."""
+        return self._latest().parameters
 
     def partitions(self) -> list[str]:
         """The partitions that have rows."""
@@ -93,15 +102,13 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, kept={}, batch_id=None)
+        self._write(rows, self._current(), kept=())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without comparing them with the stored ones."""
-        if not self.exists():
-            self._write(rows, {}, batch_id)
-        elif not self.holds(batch_id):
-            self._compact_quiet_partitions()
-            self._write(rows, self._latest().writes, batch_id)
+        if not self.holds(batch_id):
+            base = self._compact_quiet_partitions(self._current())
+            self._write(rows, base, base.writes, batch_id)
 
     def merge(
         self,
@@ -113,12 +120,13 @@ class Table:
 
         `changes` is read once to find those partitions and again to rewrite them.
         """
-        if not self.exists():
-            self._write(combine(no_rows(self.spark, changes.schema), changes), {}, batch_id)
+        base = self._current()
+        if base is UNWRITTEN:
+            self._write(combine(no_rows(self.spark, changes.schema), changes), base, (), batch_id)
         elif not self.holds(batch_id):
             touched = changes.agg(F.collect_set(self._partition)).first()[0]
-            kept = {name: ids for name, ids in self._latest().writes.items() if name not in touched}
-            self._write(combine(self.read(touched), changes), kept, batch_id)
+            merged = combine(self.read(touched), changes)
+            self._write(merged, base, base.writes.keys() - touched, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same key. Doing it twice changes nothing."""
@@ -139,30 +147,34 @@ class Table:
         written = FilePath(self.spark, f"{self.path}/data").children()
         return [f"{self.path}/data/{write}" for write in sorted(written) if write not in live]
 
-    def _compact_quiet_partitions(self) -> None:
+    def _compact_quiet_partitions(self, base: Commit) -> Commit:
         """Merge the small files of partitions that had many appends but missed the last one."""
-        commit = self._latest()
-        kept = {
-            name: writes
-            for name, writes in commit.writes.items()
-            if len(writes) < COMPACT_AFTER_WRITES or commit.write_id in writes
-        }
-        if len(kept) < len(commit.writes):
-            self._write(self.read(commit.writes.keys() - kept.keys()), kept, commit.batch_id)
-
-    def _write(self, rows: DataFrame, kept: dict[str, list[str]], batch_id: int | None) -> None:
-        version, write_id = self._version() + 1, uuid.uuid4().hex
+        quiet = [
+            name
+            for name, writes in base.writes.items()
+            if len(writes) >= COMPACT_AFTER_WRITES and base.write_id not in writes
+        ]
+        if not quiet:
+            return base
+        return self._write(self.read(quiet), base, base.writes.keys() - quiet, base.batch_id)
+
+    def _write(
+        self, rows: DataFrame, base: Commit, kept: Iterable[str], batch_id: int | None = None
+    ) -> Commit:
+        """Follow `base` with its `kept` partitions plus `rows`; fail if another writer did."""
+        write_id = uuid.uuid4().hex
         folder = f"{self.path}/data/{write_id}"
         rows.withColumn("part", self._partition).write.partitionBy("part").parquet(folder)
-        writes = dict(kept)
+        writes = {name: base.writes[name] for name in kept}
         for child in FilePath(self.spark, folder).children():
             if child.startswith("part="):
                 name = child.removeprefix("part=")
                 writes[name] = [*writes.get(name, []), write_id]
         schema = rows.schema.jsonValue()
-        commit = Commit(version, write_id, batch_id, schema, writes, self._parameters)
-        self._commit_file(version).publish_text(json.dumps(asdict(commit), default=str))
-        log.info("saved version %d of %s", version, self.path)
+        commit = Commit(base.version + 1, write_id, batch_id, schema, writes, self._parameters)
+        self._commit_file(commit.version).publish_text(json.dumps(asdict(commit), default=str))
+        log.info("saved version %d of %s", commit.version, self.path)
+        return commit
 
     def _scan(self, commit: Commit, writes: Mapping[str, Sequence[str]]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -172,9 +184,15 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _latest(self) -> Commit:
+        commit = self._current()
+        if commit is UNWRITTEN:
+            raise FileNotFoundError(f"no complete table at {self.path}")
+        return commit
+
+    def _current(self) -> Commit:
         version = self._version()
         if version == 0:
-            raise FileNotFoundError(f"no complete table at {self.path}")
+            return UNWRITTEN
         return Commit(**json.loads(self._commit_file(version).read_text()))
 
     def _version(self) -> int:

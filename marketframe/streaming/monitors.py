@@ -31,9 +31,7 @@ class Baselines:
         """`prev_close` and `stdev_1d` by symbol and session, for at least those of `rows`."""
         sessions = set(rows.agg(F.collect_set("session_date")).first()[0])
         if self._rows is None or not sessions <= self._sessions:
-            until = F.coalesce("next_date", F.lit(max(sessions, default=None)))
-            since = F.date_add("date", 1)
-            served = F.filter(date_array(sessions), lambda session: session.between(since, until))
+            served = F.filter(date_array(sessions), _is_served)
             self._sessions = sessions
             self._rows = materialize(
                 self._closes.select(
@@ -99,3 +97,8 @@ def move_alerts(
     return destination.accumulate(
         "alerts", valid_ticks(ticks), breaches, totals, F.col("session_date")
     )
+
+
+def _is_served(session: Column) -> Column:
+    """Whether a row's close is the last one before the session."""
+    return (F.col("date") < session) & (session <= F.coalesce("next_date", session))

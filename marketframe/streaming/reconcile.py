@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.dates import timestamp_at
+from marketframe.functions.dates import as_date, timestamp_at
 from marketframe.functions.numeric import finite
 from marketframe.operators.ticks import traded_at
-from marketframe.streaming.archive import archive_table, archive_ticks
+from marketframe.streaming.archive import archive_ticks
 from marketframe.streaming.messages import decode_ticks, unpack_updates
 from marketframe.streaming.outputs import Destination, LiveResult
 
@@ -19,21 +19,21 @@ def reconcile_feed(ticks: DataFrame, messages: DataFrame, destination: Destinati
     Either side may lag without limit, so each is kept in a table of its own instead of in the
     state of a stream-stream join. Only sessions in which the listener heard anything are read.
     """
+    heard = destination.table("received", F.col("session_date"))
 
-    def count_received(batch: DataFrame, _: int) -> DataFrame:
+    def record(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_ticks(unpack_updates(batch)).withColumn("price", finite("price"))
-        received = decoded.select("session_date", *MATCHED_ON, F.lit(1).alias("n"))
-        heard = batch.select("session_date", F.lit(0).alias("n"))
-        return received.unionByName(heard, allowMissingColumns=True)
+        # A row without a message number marks its session, even if that brought no tick.
+        marks = batch.select("session_date").distinct()
+        received = decoded.select("session_date", "msg_id", *MATCHED_ON)
+        heard.append(received.unionByName(marks, allowMissingColumns=True), batch_id)
 
     publisher = archive_ticks(ticks, destination)
-    listener = destination.accumulate(
-        "received", messages, count_received, {"n": F.sum("n")}, F.col("session_date")
-    )
+    listener = destination.each_batch("received", messages, record)
 
     def differences(received: DataFrame) -> DataFrame:
-        sessions = destination.table("received").partitions()
-        published = archive_table(destination).read(sessions)
+        sessions = [as_date(session) for session in heard.partitions()]
+        published = publisher.read().where(F.col("session_date").isin(sessions))
         both = published.select(
             timestamp_at(traded_at()).alias("tick_time"),
             F.col("sym").alias("ticker"),
@@ -41,7 +41,7 @@ def reconcile_feed(ticks: DataFrame, messages: DataFrame, destination: Destinati
             "tick_id",
         ).unionByName(received, allowMissingColumns=True)
         counts = both.groupBy(*MATCHED_ON).agg(
-            F.count("tick_id").alias("n_published"), F.zeroifnull(F.sum("n")).alias("n_received")
+            F.count("tick_id").alias("n_published"), F.count("msg_id").alias("n_received")
         )
         return counts.where("n_published != n_received")
 

@@ -58,11 +58,25 @@ def test_a_merge_can_empty_a_partition(spark, table):
 
 
 def test_a_batch_counts_once_however_often_it_is_offered(spark, table):
-    for batch_id in (0, 0, 1, 2, 2, 1, 3, 4, 4):
+    for batch_id in (0, 0, 1, 2, 2, 3, 4, 4):
         table.accumulate(rows(spark, (1, 10), (1, 1)), {"value": F.sum("value")}, batch_id)
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        table.append(rows(spark, (1, 1)), batch_id=1)
     assert content(table) == [(1, 55)]
 
 
+def test_of_two_writers_the_slower_one_fails(spark, table):
+    table.overwrite(rows(spark, (1, 1)))
+
+    def overtaken(old, new):
+        table.append(rows(spark, (2, 2)))
+        return new
+
+    with pytest.raises(FileExistsError):
+        table.merge(rows(spark, (1, 10)), overtaken)
+    assert content(table) == [(1, 1), (2, 2)]
+
+
 def test_a_partition_of_many_appends_is_compacted_once_it_is_quiet(spark, table, monkeypatch):
     monkeypatch.setattr("marketframe.sources.table.COMPACT_AFTER_WRITES", 3)
     batches = [(1, 0), (1, 1), (1, 2), (1, 3), (2, 4), (2, 5)]

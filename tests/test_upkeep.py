@@ -48,7 +48,9 @@ def test_a_correction_can_delete_a_session_and_a_stop_shows_the_old_table(
         upkeep.technicals_refresh(spark, landing, settings)
     assert_same_rows(saved(spark, landing, settings), before)
 
-    changes = upkeep.technicals_refresh(spark, landing, settings).orderBy("date").collect()
+    # The next refresh is a week later, and catches up on the delivery that was missed.
+    changes = upkeep.technicals_refresh(spark, landing, settings, delivered_from="2018-11-01")
+    changes = changes.orderBy("date").collect()
     assert [(row.date, row.action) for row in changes] == [(days[2], "delete"), (days[3], "update")]
     assert_same_rows(saved(spark, landing, settings), stated("technicals", landing))
 
