@@ -40,18 +40,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketframe").setLevel(logging.INFO)
     if given.command == "list":
-        _list_jobs()
+        print("\n".join(_describe(name, job) for name, job in jobs().items()))
     elif given.command == "read":
         _present(Table(build_session(given.master), given.path).read(given.partition), given)
     else:
         _present(_run_job(given, parser), given)
 
 
-def _list_jobs() -> None:
-    for name, job in jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        for option, default in (job.__kwdefaults__ or {}).items():
-            print(f"    {option}={json.dumps(default, ensure_ascii=False)}")
+def _describe(name: str, job: Job) -> str:
+    defaults = (job.__kwdefaults__ or {}).items()
+    options = [f"{option}={json.dumps(value, ensure_ascii=False)}" for option, value in defaults]
+    return "\n    ".join([f"{name}: {inspect.getdoc(job).splitlines()[0]}", *options])
 
 
 def _run_job(given: argparse.Namespace, parser: argparse.ArgumentParser) -> DataFrame:

@@ -10,6 +10,7 @@ only each tile's findings leave the task.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,24 @@ MIN_CELLS = 4
 MAX_CELLS = 2048
 ROUNDING_MARGIN = 1e-6
 
-# Takes the visitors' tickers, the members' tickers and their correlations, -inf for a fund itself.
-TileReader = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
+
+class Tile(NamedTuple):
+    """Visitors' and members' tickers, how many funds each member stands for, and a matrix of
+    their correlations, which is -inf where a fund meets itself.
+    """
+
+    visitors: np.ndarray
+    members: np.ndarray
+    n_copies: np.ndarray
+    correlations: np.ndarray
+
+
+TileReader = Callable[[Tile], dict[str, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Funds (`ticker`, `vector`, `cell`) and the geometry of at most `MAX_CELLS` cells."""
+    """Funds (`ticker`, `vector`, `n_copies`, `cell`) and up to `MAX_CELLS` cells' shapes."""
 
     members: DataFrame
     axes: np.ndarray
@@ -75,7 +87,7 @@ class Cells:
             return pa.ListArray.from_arrays(offsets, worth_it.nonzero()[1].astype(np.int32))
 
         cell = F.explode(reachable("vector", "cell", "floor")).alias("cell")
-        return funds.select("ticker", "vector", cell)
+        return funds.select("ticker", "vector", "n_copies", cell)
 
     def compare(self, visitors: DataFrame, read: TileReader, schema: pa.Schema) -> DataFrame:
         """Correlate visitors with the members of their `cell`; return what `read` makes of it.
@@ -95,6 +107,7 @@ class Cells:
                 "cell",
                 "ticker",
                 "vector",
+                "n_copies",
                 F.lit(own == "row").alias("is_visitor"),
                 F.pmod(F.xxhash64("ticker"), F.col(f"n_{own}s")).alias(own),
                 F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
@@ -117,7 +130,8 @@ def _read_tile(tile: pa.Table, read: TileReader, schema: pa.Schema) -> pa.Table:
     correlations = np.clip(units[is_visitor] @ units[~is_visitor].T, -1, 1)
     _, rows, columns = np.intersect1d(visitors, members, return_indices=True)
     correlations[rows, columns] = -np.inf
-    return pa.table(read(visitors, members, correlations), schema)
+    n_copies = tile["n_copies"].filter(~is_visitor).to_numpy()
+    return pa.table(read(Tile(visitors, members, n_copies, correlations)), schema)
 
 
 def _sketch(returns: np.ndarray, axes: np.ndarray) -> np.ndarray:

@@ -1,11 +1,17 @@
-"""Funds that move alike: each fund's closest substitutes, and families of near copies."""
+"""Funds that move alike: each fund's closest substitutes, and families of near copies.
+
+Both results are exact. Funds with identical returns are set aside before anything is compared,
+so even a very large group of copies costs no more than a few funds.
+"""
+
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.models.cells import Cells
+from marketframe.models.cells import Cells, Tile
 from marketframe.operators.components import connected_components
 from marketframe.operators.joins import lookup_join
 from marketframe.scratch import materialize
@@ -18,73 +24,117 @@ LINKS = pa.schema({"ticker": pa.string(), "relative": pa.string(), "n_links": pa
 
 
 def similar_funds(vectors: DataFrame, count: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The `count` other funds that correlate most with each fund. The result is exact.
+    """The `count` other funds that correlate most with each fund.
 
-    A fund first searches its own cell, and then only those cells that could hold a better
-    neighbour than the worst it has.
+    Of identical funds only `count` + 1 are searched, which is all that any fund can need. The
+    others simply get the first of them as neighbours.
     """
     if vectors.isEmpty():
         schema = "ticker string, place int, neighbour string, correlation double"
         return vectors.sparkSession.createDataFrame([], schema)
 
-    def closest(visitors: np.ndarray, members: np.ndarray, correlations: np.ndarray) -> dict:
-        kept = min(count, len(members))
-        best = np.argpartition(correlations, -kept, axis=1)[:, -kept:]
-        values = np.take_along_axis(correlations, best, axis=1)
-        found = np.isfinite(values)
-        tickers = visitors[found.nonzero()[0]]
-        return {"ticker": tickers, "neighbour": members[best[found]], "correlation": values[found]}
-
-    def keep_best(candidates: DataFrame) -> DataFrame:
-        ranking = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "neighbour")
-        place = F.row_number().over(ranking).alias("place")
-        placed = candidates.select("ticker", place, "neighbour", "correlation")
-        return placed.where(F.col("place") <= count)
-
-    cells = Cells.build(vectors, tile_size)
-    at_home = materialize(keep_best(cells.compare(cells.members, closest, CANDIDATES)))
-    floors = at_home.where(F.col("place") == count).select(
-        "ticker", F.col("correlation").alias("floor")
+    funds = _with_digest(vectors)
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("ticker"))
+    searched = materialize(funds.withColumn("place", place).where(F.col("place") <= count + 1))
+    first_copies = searched.where(F.col("place") <= count).select(
+        "digest", "place", F.col("ticker").alias("neighbour"), F.lit(1.0).alias("correlation")
     )
-    seeking = cells.members.join(floors, "ticker", "left").fillna({"floor": -1.0})
-    elsewhere = cells.compare(cells.visits(seeking), closest, CANDIDATES)
-    return keep_best(at_home.drop("place").unionByName(elsewhere))
+    others = funds.select("ticker", "digest").join(searched, "ticker", "left_anti")
+    copied = lookup_join(others, first_copies, ["digest"]).drop("digest")
+
+    cells = Cells.build(searched.select("ticker", "vector", F.lit(1).alias("n_copies")), tile_size)
+    return _nearest(cells, count).unionByName(copied)
 
 
 def fund_families(
     vectors: DataFrame, threshold: float = 0.95, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Group funds that are connected by correlations of at least `threshold`. The result is exact.
+    """Group funds that are connected by correlations of at least `threshold`.
 
-    Links are counted inside the tiles. A tile reports only one relative per linked fund, enough
-    to keep its families connected, so very many copies of one fund do not turn into all pairs.
+    Of identical funds only the smallest ticker, their original, is compared, and counts for all.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError(f"the threshold must be a correlation: {threshold}")
     if vectors.isEmpty():
         schema = "ticker string, family string, family_size bigint, n_links bigint"
         return vectors.sparkSession.createDataFrame([], schema)
 
-    def links(visitors: np.ndarray, members: np.ndarray, correlations: np.ndarray) -> dict:
-        is_linked = correlations >= threshold
-        founder = np.concatenate(_local_families(is_linked))
-        n_links = np.append(is_linked.sum(axis=1), np.zeros(len(members), dtype=int))
-        found = founder >= 0
-        tickers = np.concatenate([visitors, members])[found]
-        return {"ticker": tickers, "relative": visitors[founder[found]], "n_links": n_links[found]}
-
-    cells = Cells.build(vectors, tile_size)
+    funds = _with_digest(vectors)
+    originals = materialize(
+        funds.groupBy("digest").agg(
+            F.min("ticker").alias("ticker"),
+            F.first("vector").alias("vector"),
+            F.count("*").alias("n_copies"),
+        )
+    )
+    cells = Cells.build(originals.drop("digest"), tile_size)
     away = cells.visits(cells.members.withColumn("floor", F.lit(float(threshold))))
-    found = materialize(cells.compare(cells.members.unionByName(away), links, LINKS))
-    roots = connected_components(found.select("ticker", "relative")).toDF("ticker", "family")
-
-    facts = vectors.select("ticker", F.col("ticker").alias("family"))
-    for more in (roots, found.select("ticker", "n_links")):
-        facts = facts.unionByName(more, allowMissingColumns=True)
-    funds = facts.groupBy("ticker").agg(
-        F.min("family").alias("family"), F.zeroifnull(F.sum("n_links")).alias("n_links")
+    visitors = cells.members.unionByName(away)
+    links = materialize(cells.compare(visitors, partial(_links, threshold=threshold), LINKS))
+
+    roots = connected_components(links.select("ticker", "relative")).toDF("ticker", "root")
+    degrees = links.groupBy("ticker").agg(F.sum("n_links").alias("to_others"))
+    placed = materialize(
+        originals.join(roots, "ticker", "left")
+        .join(degrees, "ticker", "left")
+        .select(
+            "digest",
+            "n_copies",
+            F.coalesce("root", "ticker").alias("family"),
+            (F.zeroifnull("to_others") + F.col("n_copies") - 1).alias("n_links"),
+        )
     )
-    sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
-    sized = lookup_join(funds, sizes, ["family"], "left").fillna({"family_size": 1})
-    return sized.select("ticker", "family", "family_size", "n_links")
+    sizes = placed.groupBy("family").agg(F.sum("n_copies").alias("family_size"))
+    described = lookup_join(placed, sizes, ["family"])
+    everyone = lookup_join(funds.select("ticker", "digest"), described, ["digest"])
+    return everyone.select("ticker", "family", "family_size", "n_links")
+
+
+def _with_digest(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("digest", F.sha2(F.col("vector").cast("string"), 256))
+
+
+def _nearest(cells: Cells, count: int) -> DataFrame:
+    """Search each fund's own cell, then those that could hold better than its worst neighbour."""
+
+    def keep_best(candidates: DataFrame) -> DataFrame:
+        ranking = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "neighbour")
+        place = F.row_number().over(ranking).alias("place")
+        placed = candidates.select("ticker", place, "neighbour", "correlation")
+        return placed.where(F.col("place") <= count)
+
+    closest = partial(_closest, count=count)
+    at_home = materialize(keep_best(cells.compare(cells.members, closest, CANDIDATES)))
+    worst = at_home.where(F.col("place") == count)
+    floors = worst.select("ticker", F.col("correlation").alias("floor"))
+    seeking = cells.members.join(floors, "ticker", "left").fillna({"floor": -1.0})
+    elsewhere = cells.compare(cells.visits(seeking), closest, CANDIDATES)
+    return keep_best(at_home.drop("place").unionByName(elsewhere))
+
+
+def _closest(tile: Tile, count: int) -> dict[str, np.ndarray]:
+    kept = min(count, len(tile.members))
+    best = np.argpartition(tile.correlations, -kept, axis=1)[:, -kept:]
+    values = np.take_along_axis(tile.correlations, best, axis=1)
+    found = np.isfinite(values)
+    return {
+        "ticker": tile.visitors[found.nonzero()[0]],
+        "neighbour": tile.members[best[found]],
+        "correlation": values[found],
+    }
+
+
+def _links(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
+    """Count a tile's links, but name just one relative per fund: enough to connect families."""
+    is_linked = tile.correlations >= threshold
+    founder = np.concatenate(_local_families(is_linked))
+    n_links = np.append(is_linked @ tile.n_copies, np.zeros_like(tile.n_copies))
+    found = founder >= 0
+    return {
+        "ticker": np.concatenate([tile.visitors, tile.members])[found],
+        "relative": tile.visitors[founder[found]],
+        "n_links": n_links[found],
+    }
 
 
 def _local_families(is_linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

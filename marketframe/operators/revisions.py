@@ -67,6 +67,8 @@ def audit_morning_features(
     """Per morning (`as_of`) and field, how the values known then differ from a later matrix."""
     fields = [name for name in mornings.columns if name not in ("as_of", "ticker")]
     later = matrix.select("ticker", F.col("date").alias("as_of"), F.struct(*fields).alias("later"))
+    # One row per morning, so it is safe to broadcast; the other dates are then never shuffled.
+    later = later.join(F.broadcast(mornings.select("as_of").distinct()), "as_of", "left_semi")
     cells = [
         F.struct(
             F.lit(name).alias("field"), F.col(name).alias("then"), F.col("later")[name].alias("now")

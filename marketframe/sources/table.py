@@ -12,7 +12,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from marketframe.sources.files import FilePath
 
 log = logging.getLogger(__name__)
 
-COMPACT_AFTER_WRITES = 32
+MAX_WRITES_WHEN_QUIET = 16
+MAX_WRITES_WHEN_BUSY = 256
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -34,25 +35,31 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Commit:
     """One state of a table: for each partition, the writes that hold its rows."""
 
-    version: int
-    write_id: str
-    batch_id: int | None
-    schema: dict
-    writes: dict[str, list[str]]
-    parameters: dict
+    version: int = 0
+    write_id: str | None = None
+    batch_id: int | None = None
+    schema: dict = field(default_factory=dict)
+    writes: dict[str, list[str]] = field(default_factory=dict)
+    parameters: dict[str, object] = field(default_factory=dict)
+    totals: dict[str, str] = field(default_factory=dict)
 
 
-UNWRITTEN = Commit(version=0, write_id="", batch_id=None, schema={}, writes={}, parameters={})
+UNWRITTEN = Commit()
 
 
 class Table:
     """A Parquet table with one writer at a time and any number of readers.
 
-    `partition` assigns each row a non-null date, number or plain word, of which there are few.
-    Changes rewrite only the partitions they touch, so it must follow from the table's key.
-    A write with a `batch_id` is skipped if that micro-batch is already in the table, which
-    makes the replay after a stream's restart harmless. `parameters` are noted in each commit
-    for whoever wonders later how the rows were made.
+    A write with a `batch_id` is skipped if that micro-batch is already in the table, which makes
+    the replay after a stream's restart harmless. Readers need to give only the path.
+
+    Args:
+        partition: Gives each row a non-null date, number or plain word, of which there are few.
+            It must follow from the table's key, if there is one.
+        parameters: Noted in each commit, for whoever wonders later how the rows were made.
+        totals: SQL aggregates by column, such as `{"high": "max(high)"}`, that give the same in
+            any order and grouping. The other columns are then a key, and appended rows are
+            combined with the stored ones when read, so a write costs only its own size.
     """
 
     def __init__(
@@ -61,10 +68,12 @@ class Table:
         path: str,
         partition: Column | None = None,
         parameters: Mapping[str, object] | None = None,
+        totals: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self._parameters = dict(parameters or {})
+        self._totals = dict(totals or {})
         self._partition = (F.lit("all") if partition is None else partition).cast("string")
 
     def exists(self) -> bool:
@@ -92,7 +101,12 @@ class Table:
         """The table as it is now, or only some partitions; later writes do not affect it."""
         commit = self._latest()
         wanted = commit.writes if partitions is None else map(str, partitions)
-        return self._scan(commit, {name: commit.writes.get(name, []) for name in wanted})
+        writes = {name: commit.writes.get(name, []) for name in wanted}
+        uncombined = {name: ids for name, ids in writes.items() if commit.totals and len(ids) > 1}
+        rows = self._scan(commit, {name: writes[name] for name in writes.keys() - uncombined})
+        if uncombined:
+            rows = rows.unionByName(_combine(self._scan(commit, uncombined), commit.totals))
+        return rows
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the latest write stored."""
@@ -102,13 +116,13 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, self._current(), kept=())
+        self._write(_combine(rows, self._totals), self._current(), kept=())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without comparing them with the stored ones."""
+        """Add rows without reading the stored ones."""
         if not self.holds(batch_id):
-            base = self._compact_quiet_partitions(self._current())
-            self._write(rows, base, base.writes, batch_id)
+            base = self._compact(self._current())
+            self._write(_combine(rows, self._totals), base, base.writes, batch_id)
 
     def merge(
         self,
@@ -132,31 +146,22 @@ class Table:
         """Insert rows, replacing stored ones with the same key. Doing it twice changes nothing."""
         self.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
 
-    def accumulate(self, rows: DataFrame, totals: Mapping[str, Column], batch_id: int) -> None:
-        """Aggregate new and stored rows, which have the same columns, into one row per key.
-
-        `totals` must give the same result in any order and grouping. The other columns are keys.
-        """
-        keys = [name for name in rows.columns if name not in totals]
-        named = [total.alias(name) for name, total in totals.items()]
-        self.merge(rows, lambda old, new: old.unionByName(new).groupBy(keys).agg(*named), batch_id)
-
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove between writes."""
         live = {write for writes in self._latest().writes.values() for write in writes}
         written = FilePath(self.spark, f"{self.path}/data").children()
         return [f"{self.path}/data/{write}" for write in sorted(written) if write not in live]
 
-    def _compact_quiet_partitions(self, base: Commit) -> Commit:
-        """Merge the small files of partitions that had many appends but missed the last one."""
-        quiet = [
+    def _compact(self, base: Commit) -> Commit:
+        """Rewrite partitions that many appends have splintered, sooner once they miss a write."""
+        due = [
             name
-            for name, writes in base.writes.items()
-            if len(writes) >= COMPACT_AFTER_WRITES and base.write_id not in writes
+            for name, ids in base.writes.items()
+            if len(ids) > (MAX_WRITES_WHEN_BUSY if base.write_id in ids else MAX_WRITES_WHEN_QUIET)
         ]
-        if not quiet:
+        if not due:
             return base
-        return self._write(self.read(quiet), base, base.writes.keys() - quiet, base.batch_id)
+        return self._write(self.read(due), base, base.writes.keys() - due, base.batch_id)
 
     def _write(
         self, rows: DataFrame, base: Commit, kept: Iterable[str], batch_id: int | None = None
@@ -170,8 +175,15 @@ class Table:
             if child.startswith("part="):
                 name = child.removeprefix("part=")
                 writes[name] = [*writes.get(name, []), write_id]
-        schema = rows.schema.jsonValue()
-        commit = Commit(base.version + 1, write_id, batch_id, schema, writes, self._parameters)
+        commit = Commit(
+            version=base.version + 1,
+            write_id=write_id,
+            batch_id=batch_id,
+            schema=rows.schema.jsonValue(),
+            writes=writes,
+            parameters=self._parameters,
+            totals=self._totals,
+        )
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit), default=str))
         log.info("saved version %d of %s", commit.version, self.path)
         return commit
@@ -210,3 +222,10 @@ class Table:
 
     def _commit_file(self, version: int) -> FilePath:
         return FilePath(self.spark, f"{self.path}/commits/{version:012d}.json")
+
+
+def _combine(rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    if not totals:
+        return rows
+    keys = [name for name in rows.columns if name not in totals]
+    return rows.groupBy(keys).agg(*(F.expr(total).alias(name) for name, total in totals.items()))

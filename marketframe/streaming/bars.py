@@ -98,12 +98,12 @@ def upsert_bars(raw: DataFrame, destination: Destination) -> LiveResult:
     """Each ticker's and date's mean prices over all rows received; bad dates go to `quarantine`."""
     quarantine = destination.table("quarantine")
     of_one_row = {"n_rows": F.lit(1), "last_received_on": F.col("received_on")}
-    totals = {"n_rows": F.sum("n_rows"), "last_received_on": F.max("last_received_on")}
+    totals = {"n_rows": "sum(n_rows)", "last_received_on": "max(last_received_on)"}
     for price in PRICES:
         total, count = f"{price}_total", f"n_{price}"
         of_one_row |= {total: F.col(price), count: F.col(price).isNotNull().cast("int")}
-        totals |= {total: F.sum(total), count: F.sum(count)}
-        totals[price] = F.try_divide(F.sum(total), F.sum(count))
+        totals |= {total: f"sum({total})", count: f"sum({count})"}
+        totals[price] = f"try_divide(sum({total}), sum({count}))"
 
     def measure(batch: DataFrame, batch_id: int) -> DataFrame:
         quarantine.append(batch.where(F.col("date").isNull()), batch_id)
@@ -142,13 +142,13 @@ def _trade_bars(
 
     opening, high, low, closing = prices
     totals = {
-        opening: F.min_by(opening, "first"),
-        high: F.max(high),
-        low: F.min(low),
-        closing: F.max_by(closing, "last"),
-        "n_ticks": F.sum("n_ticks"),
-        "first": F.min("first"),
-        "last": F.max("last"),
-        "price_total": F.sum("price_total"),
+        opening: f"min_by({opening}, first)",
+        high: f"max({high})",
+        low: f"min({low})",
+        closing: f"max_by({closing}, last)",
+        "n_ticks": "sum(n_ticks)",
+        "first": "min(first)",
+        "last": "max(last)",
+        "price_total": "sum(price_total)",
     }
     return destination.accumulate("bars", valid_ticks(ticks), single_tick_bars, totals, partition)

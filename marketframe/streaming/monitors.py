@@ -63,7 +63,7 @@ def opening_gaps(ticks: DataFrame, technicals: DataFrame, destination: Destinati
     first = in_trade_order().alias("first")
     trades = valid_ticks(regular_ticks(ticks)).select(*SYMBOL_SESSION, first)
     opens = destination.accumulate(
-        "opens", trades, lambda batch, _: batch, {"first": F.min("first")}, F.col("session_date")
+        "opens", trades, lambda batch, _: batch, {"first": "min(first)"}, F.col("session_date")
     )
     return opens.view(gaps)
 
@@ -92,8 +92,8 @@ def move_alerts(
             F.lit(1).alias("n_breaches"),
         )
 
-    earliest = {name: F.min_by(name, F.struct("time_ms", "tick_id")) for name in shown}
-    totals = earliest | {"n_breaches": F.sum("n_breaches")}
+    earliest = {name: f"min_by({name}, (time_ms, tick_id))" for name in shown}
+    totals = earliest | {"n_breaches": "sum(n_breaches)"}
     return destination.accumulate(
         "alerts", valid_ticks(ticks), breaches, totals, F.col("session_date")
     )

@@ -93,14 +93,14 @@ class Destination:
         name: str,
         rows: DataFrame,
         measure: Callable[[DataFrame, int], DataFrame],
-        totals: Mapping[str, Column],
+        totals: Mapping[str, str],
         partition: Column,
     ) -> LiveResult:
         """Keep `totals` of the rows that `measure` makes of each batch, by their other columns."""
-        table = self.table(name, partition)
+        table = Table(self.spark, f"{self.folder}/{name}", partition, totals=totals)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            table.accumulate(measure(batch, batch_id), totals, batch_id)
+            table.append(measure(batch, batch_id), batch_id)
 
         return self.each_batch(name, rows, handle)
 

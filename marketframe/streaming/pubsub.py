@@ -27,14 +27,13 @@ def fan_out(trades: DataFrame, subscriptions: DataFrame, symbol: str = "sym") ->
 
     A trade is offered under its symbol and under the wildcard, so wildcards need no second join.
     """
-    requests = subscriptions.where(F.col("table_name") == TRADE_TABLE).select(
-        "subscriber_id", F.col("sym").alias("topic")
-    )
+    for_trades = subscriptions.where(F.col("table_name") == TRADE_TABLE)
+    requests = for_trades.select("subscriber_id", F.col("sym").alias("topic")).dropna().distinct()
     wildcards = requests.where(F.col("topic") == ALL_SYMBOLS)
     routes = requests.join(wildcards, "subscriber_id", "left_anti").unionByName(wildcards)
     topics = F.array_distinct(F.array(symbol, F.lit(ALL_SYMBOLS)))
     offers = trades.withColumn("topic", F.explode(topics))
-    delivered = lookup_join(offers, routes.dropna().distinct(), ["topic"])
+    delivered = lookup_join(offers, routes, ["topic"])
     return delivered.select("subscriber_id", *trades.columns)
 
 

@@ -30,6 +30,7 @@ def sector_returns():
     start, end = rng.normal(size=(2, 250))
     series += [np.cos(angle) * start + np.sin(angle) * end for angle in np.arange(0, 3, 0.25)]
     series += [-series[0], np.where(np.arange(250) == 9, 9900, series[1]), *[series[2]] * 47]
+    series += [series[2] + rng.normal(0, 0.01, 250) for _ in range(20)] + [series[85]] * 2
     return pd.DataFrame(series, index=[f"F{number}" for number in rng.permutation(len(series))]).T
 
 
@@ -82,7 +83,7 @@ def test_families_are_the_connected_sets_of_all_close_pairs(market):
 
 def test_most_cells_are_ruled_out_without_a_visit(spark):
     returns = sector_returns()
-    cells = Cells.build(as_vectors(spark, returns), tile_size=8)
+    cells = Cells.build(as_vectors(spark, returns).withColumn("n_copies", F.lit(1)), tile_size=8)
     n_visits = cells.visits(cells.members.withColumn("floor", F.lit(0.95))).count()
     assert n_visits < 0.25 * returns.shape[1] * np.isfinite(cells.radii).sum()
 

@@ -12,6 +12,12 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "with space"), F.col("key") % 2)
 
 
+@pytest.fixture
+def sums(spark, table):
+    """A writer that keeps one total per key in the same folder."""
+    return Table(spark, table.path, F.col("key") % 2, totals={"value": "sum(value)"})
+
+
 def rows(spark, *pairs):
     return spark.createDataFrame(list(pairs), "key int, value long")
 
@@ -57,9 +63,9 @@ def test_a_merge_can_empty_a_partition(spark, table):
     assert (content(table), table.partitions()) == ([(2, 2)], ["0"])
 
 
-def test_a_batch_counts_once_however_often_it_is_offered(spark, table):
+def test_a_batch_counts_once_however_often_it_is_offered(spark, table, sums):
     for batch_id in (0, 0, 1, 2, 2, 3, 4, 4):
-        table.accumulate(rows(spark, (1, 10), (1, 1)), {"value": F.sum("value")}, batch_id)
+        sums.append(rows(spark, (1, 10), (1, 1)), batch_id)
     with pytest.raises(RuntimeError, match="ahead of its stream"):
         table.append(rows(spark, (1, 1)), batch_id=1)
     assert content(table) == [(1, 55)]
@@ -78,7 +84,7 @@ def test_of_two_writers_the_slower_one_fails(spark, table):
 
 
 def test_a_partition_of_many_appends_is_compacted_once_it_is_quiet(spark, table, monkeypatch):
-    monkeypatch.setattr("marketframe.sources.table.COMPACT_AFTER_WRITES", 3)
+    monkeypatch.setattr("marketframe.sources.table.MAX_WRITES_WHEN_QUIET", 3)
     batches = [(1, 0), (1, 1), (1, 2), (1, 3), (2, 4), (2, 5)]
     for key, batch_id in batches:
         assert not table.exists() or not table.superseded_folders()
@@ -87,6 +93,15 @@ def test_a_partition_of_many_appends_is_compacted_once_it_is_quiet(spark, table,
     assert len(table.superseded_folders()) == 4
 
 
+def test_totals_are_combined_on_read_until_a_busy_partition_is_due(spark, table, sums, monkeypatch):
+    monkeypatch.setattr("marketframe.sources.table.MAX_WRITES_WHEN_BUSY", 2)
+    sums.append(rows(spark, (1, 1), (2, 7)))
+    for total, n_superseded in ((2, 0), (3, 0), (4, 2)):
+        sums.append(rows(spark, (1, 1)))
+        assert content(table) == [(1, total), (2, 7)]
+        assert len(table.superseded_folders()) == n_superseded
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     file = FilePath(spark, str(tmp_path / "note"))
     file.publish_text("first ö")
