@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -54,10 +55,11 @@ def _describe(name: str, job: Job) -> str:
 
 
 def _run_job(given: argparse.Namespace, parser: argparse.ArgumentParser) -> DataFrame:
-    job, options = jobs()[given.job], dict(given.option)
-    unknown = sorted(options.keys() - (job.__kwdefaults__ or {}).keys())
+    job, texts = jobs()[given.job], dict(given.option)
+    unknown = sorted(texts.keys() - (job.__kwdefaults__ or {}).keys())
     if unknown:
         parser.error(f"{given.job} has no option {', '.join(unknown)}")
+    options = {name: _option_value(text, job.__annotations__[name]) for name, text in texts.items()}
     try:
         features = FeatureConfig(**_values_for(FeatureConfig, given))
         chosen = _values_for(Settings, given)
@@ -97,17 +99,17 @@ def _add_job_arguments(run: argparse.ArgumentParser) -> None:
     run.add_argument("--output-dir", help="where saved results are kept and found again")
     run.add_argument(
         "--option",
-        type=_option,
+        type=_assignment,
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="an option of this job; the value is JSON or plain text",
+        help="an option of this job; JSON, plain text, or a list with commas",
     )
 
     inputs = run.add_argument_group("input")
     inputs.add_argument(
         "--source",
-        type=_option,
+        type=_assignment,
         action="append",
         default=[],
         metavar="TABLE=PATH",
@@ -134,12 +136,19 @@ def _add_job_arguments(run: argparse.ArgumentParser) -> None:
     streams.add_argument("--files-per-batch", type=int)
 
 
-def _option(text: str) -> tuple[str, object]:
+def _assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
+    return name, value
+
+
+def _option_value(text: str, annotation: object) -> object:
+    """JSON or plain text. Where a list is expected, its items may just be separated by commas."""
     try:
-        return name, json.loads(value)
+        value = json.loads(text)
     except json.JSONDecodeError:
-        return name, value
+        value = text
+    takes_list = Sequence in map(get_origin, (annotation, *get_args(annotation)))
+    return text.split(",") if takes_list and not isinstance(value, list | None) else value
 
 
 def _values_for(target: type, given: argparse.Namespace) -> dict[str, object]:

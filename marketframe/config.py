@@ -89,6 +89,8 @@ class Settings:
             object.__setattr__(self, name, as_date(getattr(self, name)))
         if self.end is not None:
             object.__setattr__(self, "end", as_date(self.end))
+        if any(isinstance(tickers, str) for tickers in (self.loaded, self.universe, self.traded)):
+            raise ValueError("tickers must be given as a list, even if there is only one")
 
     @property
     def last_date(self) -> dt.date:

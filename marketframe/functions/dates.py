@@ -19,7 +19,7 @@ def as_date(value: dt.date | str) -> dt.date:
     """Read a parameter such as `20181031` or `2018-10-31`; anything else is an error."""
     if isinstance(value, dt.date):
         return dt.date(value.year, value.month, value.day)
-    digits = re.sub("[^0-9]", "", value)
+    digits = re.sub("[^0-9]", "", str(value))
     try:
         if len(digits) != 8:
             raise ValueError("it needs eight digits")

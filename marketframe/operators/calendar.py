@@ -34,7 +34,8 @@ class Day(NamedTuple):
 def pack_histories(merged: DataFrame) -> DataFrame:
     """One row per ticker with its `bars` in date order; checkpointed, as it is always reread."""
     bars = F.sort_array(F.collect_list(F.struct("date", *PRICES)))
-    return materialize(merged.groupBy("ticker").agg(bars.alias("bars")))
+    # Packing shrinks nothing, so it is cheaper after the shuffle than before it.
+    return materialize(merged.repartition("ticker").groupBy("ticker").agg(bars.alias("bars")))
 
 
 def align_calendar(histories: DataFrame, dates: Sequence[dt.date] | None = None) -> DataFrame:

@@ -20,6 +20,16 @@ def test_a_job_runs_with_settings_and_options_and_saves_its_result(spark, small_
     assert {row.ticker for row in result.collect()} == {"ZQALU", "VIX"}
 
 
+@pytest.mark.parametrize(
+    ("text", "symbols"),
+    [("VIX", {"VIX"}), ("VIX,ZQALU", {"VIX", "ZQALU"}), ('["A/B C"]', {"A/B C"})],
+)
+def test_a_list_option_takes_one_name_several_or_json(spark, awkward_dir, tmp_path, text, symbols):
+    flags = ["--option", f"symbols={text}", "--save", str(tmp_path / "result")]
+    cli.main(["run", "tick_subscriber_table", awkward_dir, *flags])
+    assert {row.sym for row in spark.read.parquet(flags[-1]).collect()} == symbols
+
+
 def test_without_a_place_to_save_it_the_result_is_printed(spark, awkward_dir, capsys):
     cli.main(["run", "index_open", awkward_dir])
     assert "19.5" in capsys.readouterr().out
