@@ -29,6 +29,6 @@ def comparable(value: Column) -> Column:
     return round_quote(value, 10)
 
 
-def whole_units(value: Column, decimals: int, digits: int) -> Column:
-    """`value` counted in its last decimal, as an exact number; null beyond `digits` digits."""
-    return F.rint(value * 10.0**decimals).try_cast("long").try_cast(f"decimal({digits},0)")
+def whole_units(value: Column, decimals: int) -> Column:
+    """`value` counted in its last decimal, as a whole number; null beyond 19 digits."""
+    return F.when(F.abs(value) < 10.0 ** (19 - decimals), F.rint(value * 10.0**decimals))

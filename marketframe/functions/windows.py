@@ -5,6 +5,10 @@ than the calendar, however many raw rows the ticker had, and any number of these
 one shuffle and one sort.
 """
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,20 +28,54 @@ def before_now(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def all_rows(window: WindowSpec) -> WindowSpec:
+    """All rows of an ordered window, wherever the current one is."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def sessions_ago(name: str, sessions: int) -> Column:
     """The ticker's value that many rows earlier; a negative number looks ahead."""
     if sessions == 0:
         return F.col(name)
-    return F.expr(f"lag(`{name}`, {sessions}) OVER (PARTITION BY ticker ORDER BY date)")
+    return F.expr(_lag(name, sessions))
+
 
+class SlidingSums:
+    """Sums over a ticker's last rows, at the same cost for any length.
 
-def gain_over(running_total: str, sessions: int) -> Column:
-    """What a running total has gained in the last `sessions` rows: their sliding sum.
+    Spark adds up a sliding frame anew for every row, so these are differences of running totals
+    instead. To keep an old outlier from leaving noise in all later sums, a term's high and low
+    digits have separate totals, each of which a double holds exactly.
 
-    Spark adds up a sliding frame anew for every row; this costs the same for any length. The
-    total must be an exact number, or an old outlier would leave noise in all later sums.
+    Each term is given by name as a list of factors: whole numbers of up to 19 digits. Build the
+    formulas with this object, and select them from the rows that `accumulate` returns.
     """
-    return F.col(running_total) - F.coalesce(sessions_ago(running_total, sessions), F.lit(0))
+
+    PART_SIZE = 2.0**36
+
+    def __init__(self, **factors: Sequence[Column]) -> None:
+        self._terms = {name: reduce(operator.mul, of_term) for name, of_term in factors.items()}
+        self._parts = {name: range(len(of_term) + 1) for name, of_term in factors.items()}
+
+    def total(self, name: str, sessions: int) -> Column:
+        """The sum of the named term over the last `sessions` rows."""
+        return F.expr(" + ".join(_gain(f"{name}_total_{n}", sessions) for n in self._parts[name]))
+
+    def is_complete(self, name: str, sessions: int) -> Column:
+        """Whether there are that many rows, and all of them have the term."""
+        return F.expr(f"{_gain(f'{name}_count', sessions)} = {sessions}")
+
+    def accumulate(self, rows: DataFrame) -> DataFrame:
+        """Add the running totals. Spark prunes those that no formula uses."""
+        totals = {}
+        for name, rest in self._terms.items():
+            totals[f"{name}_count"] = F.count(rest)
+            for n in reversed(self._parts[name]):
+                part = F.rint(rest / self.PART_SIZE**n) * self.PART_SIZE**n if n else rest
+                totals[f"{name}_total_{n}"] = F.sum(part)
+                rest -= part
+        so_far = up_to_now(by_ticker())
+        return rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
 
 
 class Offsets:
@@ -59,3 +97,11 @@ class Offsets:
     def fetch(self, rows: DataFrame) -> DataFrame:
         """Add every value that has been asked for."""
         return rows.withColumns({alias: sessions_ago(*at) for alias, at in self._wanted.items()})
+
+
+def _lag(name: str, sessions: int) -> str:
+    return f"lag(`{name}`, {sessions}) OVER (PARTITION BY ticker ORDER BY date)"
+
+
+def _gain(running_total: str, sessions: int) -> str:
+    return f"({running_total} - coalesce({_lag(running_total, sessions)}, 0))"

@@ -14,10 +14,10 @@ def return_vectors(technicals: DataFrame, length: int) -> DataFrame:
     Only tickers with a positive volatility over those sessions qualify: all changes are there,
     and they are not all equal.
     """
-    is_whole = F.size(F.array_compact("changes")) == length
-    moves = F.array_min("changes") < F.array_max("changes")
-    recent = recent_changes(technicals, length).where(is_whole & moves)
-    return recent.select("ticker", F.col("changes").alias("vector"))
+    is_whole = F.size(F.array_compact("vector")) == length
+    moves = F.array_min("vector") < F.array_max("vector")
+    recent = technicals.groupBy("ticker").agg(recent_changes(length).alias("vector"))
+    return recent.where(is_whole & moves)
 
 
 def unit_vectors(returns: np.ndarray) -> np.ndarray:

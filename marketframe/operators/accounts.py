@@ -56,20 +56,22 @@ def exposure(valued: DataFrame) -> DataFrame:
 
 
 def value_at_risk(
-    positions: DataFrame, technicals: DataFrame, scenarios: int = 250, tail: int = 3
+    positions: DataFrame, session_changes: DataFrame, scenarios: int = 250, tail: int = 3
 ) -> DataFrame:
     """Replay the last sessions on each account: its `tail`-th worst loss, and the mean up to it.
 
     A holding's profits in all scenarios are one vector. Ranges of account and ticker keep an
     ordinary account in one task, which then shuffles a single sum for it, and split a huge one.
     """
-    market = recent_changes(technicals, scenarios).where(F.col("close").isNotNull())
+    market = session_changes.groupBy("ticker").agg(
+        recent_changes(scenarios).alias("changes"), F.max("latest_close").alias("close")
+    )
     held = holdings(positions).repartitionByRange(task_count(positions), "account_id", "ticker")
     value = F.col("shares") * F.col("close")
     profits = F.transform("changes", lambda change: value * F.zeroifnull(change) / 100)
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("profits"))))
     accounts = (
-        lookup_join(held, market, ["ticker"])
+        lookup_join(held, market.dropna(), ["ticker"])
         .select("account_id", profits.alias("profits"))
         .groupBy("account_id")
         .agg(F.slice(F.sort_array(total), 1, tail).alias("worst"))

@@ -9,25 +9,21 @@ import datetime as dt
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.columns import PRICES
 from marketframe.config import FeatureConfig
 from marketframe.functions.dates import date_array
 from marketframe.functions.returns import quoted_change
+from marketframe.functions.windows import all_rows, before_now
 from marketframe.scratch import materialize
 
-DAY_SCHEMA = "date date, n_tickers bigint, n_closes bigint, n_unchanged bigint, is_stale boolean"
-
 
 class Day(NamedTuple):
     """One date of the calendar. There are a few hundred a year, however large the data."""
 
     date: dt.date
-    n_tickers: int
-    n_closes: int
-    n_unchanged: int
     is_stale: bool
 
 
@@ -48,8 +44,8 @@ def align_calendar(histories: DataFrame, dates: Sequence[dt.date] | None = None)
     return histories.repartition("ticker").select("ticker", F.inline(F.concat("bars", holes)))
 
 
-def read_calendar(histories: DataFrame, config: FeatureConfig) -> list[Day]:
-    """Every date with a bar, in order, marked as stale if all tickers stood still on it.
+def mark_stale_dates(histories: DataFrame, config: FeatureConfig) -> DataFrame:
+    """Every date with a bar, and whether it `is_stale`: all tickers stood still on it.
 
     That happens when the source repeats its last prices on a holiday. A date without any close
     shows no change either, but is this morning's, and is stale only without `keep_open_only`.
@@ -57,14 +53,23 @@ def read_calendar(histories: DataFrame, config: FeatureConfig) -> list[Day]:
     A ticker stands still if it has a base, an earlier close other than zero, and does not move
     from it. So it is enough to count moves and the bases gained or lost; holes need no rows.
     """
-    counts = sorted(_count_per_date(histories, config.index_ticker).collect())
-    n_tickers, n_bases, days = sum(day.n_first for day in counts), 0, []
-    for date, _, n_closes, n_moved, bases_gained in counts:
-        n_unchanged = n_bases - n_moved
-        is_stale = n_unchanged == n_tickers and (n_closes > 0 or not config.keep_open_only)
-        days.append(Day(date, n_tickers, n_closes, n_unchanged, is_stale))
-        n_bases += bases_gained or 0
-    return days
+    # The counts have one row per date, so a single window can run over all of them.
+    in_order = Window.orderBy("date")
+    n_bases = F.zeroifnull(F.sum("bases_gained").over(before_now(in_order)))
+    days = _count_per_date(histories, config.index_ticker).select(
+        "date",
+        F.sum("n_first").over(all_rows(in_order)).alias("n_tickers"),
+        "n_closes",
+        (n_bases - F.col("n_moved")).alias("n_unchanged"),
+    )
+    has_closed = (F.col("n_closes") > 0) | (not config.keep_open_only)
+    return days.withColumn("is_stale", has_closed & (F.col("n_unchanged") == F.col("n_tickers")))
+
+
+def read_calendar(histories: DataFrame, config: FeatureConfig) -> list[Day]:
+    """The dates of `mark_stale_dates` in order, to be built into a plan as constants."""
+    marked = mark_stale_dates(histories, config).select(*Day._fields)
+    return sorted(map(Day._make, marked.collect()))
 
 
 def drop_stale_sessions(panel: DataFrame, days: Sequence[Day]) -> DataFrame:

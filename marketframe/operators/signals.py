@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketframe import columns
 from marketframe.columns import KEYS
 from marketframe.functions.numeric import relative_change, round_quote
-from marketframe.functions.windows import before_now, by_ticker, gain_over, up_to_now
+from marketframe.functions.windows import SlidingSums, before_now, by_ticker, up_to_now
 from marketframe.operators.technicals import CLOSE_DECIMALS, change_units
 from marketframe.operators.tickers import Tickers, keep_tickers
 
@@ -23,22 +23,18 @@ def index_sensitivity(
     # The index has one row per session, so it is safe to broadcast.
     pairs = funds.join(F.broadcast(index), "date", "left")
 
-    x, y, so_far = F.col("x"), F.col("y"), up_to_now(by_ticker())
-    terms = {"sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_yy": y * y, "sum_xy": x * y}
-    totals = {name: F.sum(term).over(so_far) for name, term in terms.items()}
-    totals["n_pairs"] = F.count(x + y).over(so_far)
-    sums = pairs.withColumns(totals).select(
-        *KEYS, *(gain_over(name, length).alias(name) for name in totals)
-    )
+    x, y = F.col("x"), F.col("y")
+    sums = SlidingSums(x=[x], y=[y], xx=[x, x], yy=[y, y], xy=[x, y])
 
     def comoment(a: str, b: str) -> Column:
-        exact = F.col(f"sum_{a}{b}") * length - F.col(f"sum_{a}") * F.col(f"sum_{b}")
-        return exact.cast("double").alias(a + b)
+        products = sums.total(a + b, length) * length
+        return (products - sums.total(a, length) * sums.total(b, length)).alias(a + b)
 
-    moments = sums.where(F.col("n_pairs") == length).select(
-        *KEYS, comoment("x", "x"), comoment("y", "y"), comoment("x", "y")
+    is_complete = sums.is_complete("xy", length).alias("is_complete")
+    moments = sums.accumulate(pairs).select(
+        *KEYS, is_complete, comoment("x", "x"), comoment("y", "y"), comoment("x", "y")
     )
-    return moments.where("xx > 0").select(
+    return moments.where("is_complete AND xx > 0").select(
         *KEYS,
         (F.col("xy") / F.col("xx")).alias("beta"),
         F.try_divide("xy", F.sqrt(F.col("xx") * F.col("yy"))).alias("correlation"),

@@ -1,7 +1,5 @@
 """The technicals table: daily changes, moving averages and volatility on real sessions only."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from marketframe.columns import KEYS, PRICES
 from marketframe.config import FeatureConfig
 from marketframe.functions.numeric import whole_units
 from marketframe.functions.returns import CHANGE_DECIMALS, TOTAL_RETURN_INDEX, quoted_change
-from marketframe.functions.windows import before_now, by_ticker, gain_over, up_to_now
+from marketframe.functions.windows import SlidingSums, all_rows, before_now, by_ticker
 from marketframe.operators import calendar
 from marketframe.operators.bars import merge_duplicate_bars
 from marketframe.operators.tickers import Tickers, keep_tickers
@@ -18,41 +16,40 @@ from marketframe.operators.tickers import Tickers, keep_tickers
 CLOSE_DECIMALS = 6
 
 
-class Sliding(NamedTuple):
-    """Statistics of the last sessions: running `totals`, and the `results` read off them."""
-
-    totals: dict[str, Column]
-    results: dict[str, Column]
-
-
 def technicals(bars: DataFrame, config: FeatureConfig, only: Tickers | None = None) -> DataFrame:
     """One row per ticker and session, from typed bars that may repeat and have holes.
 
     `only` limits the rows that are computed; the calendar remains that of all tickers.
     """
     sessions = session_changes(bars, config, only)
-    measured = slide(sessions, moving_averages(config), rolling_volatility(config.vol_window))
-    return measured.select(
+    change = change_units("chg_pct_1d")
+    close = whole_units(F.col("close"), CLOSE_DECIMALS)
+    sums = SlidingSums(close=[close], change=[change], square=[change, change])
+    return sums.accumulate(sessions).select(
         *KEYS,
         *PRICES,
         F.col("close").alias("px_last"),
         # The bars carry no dividends, so the total-return index is the close.
         F.col("close").alias(TOTAL_RETURN_INDEX),
         "chg_pct_1d",
-        *map(columns.moving_average, config.ma_windows),
-        "stdev_1d",
+        *moving_averages(sums, config),
+        rolling_volatility(sums, config.vol_window),
     )
 
 
 def session_changes(
     bars: DataFrame, config: FeatureConfig, only: Tickers | None = None
 ) -> DataFrame:
-    """The panel without stale dates, with the changes as they were before those dates went."""
+    """The panel without stale dates, with the changes as they were before those dates went.
+
+    `latest_close` is the ticker's last close of all, which may be that of a stale date.
+    """
     histories = calendar.pack_histories(merge_duplicate_bars(bars))
     days = calendar.read_calendar(histories, config)
     wanted = histories if only is None else keep_tickers(histories, only)
     panel = calendar.align_calendar(wanted, [day.date for day in days])
-    changes = pct_change(panel, config.index_ticker)
+    latest_close = F.last("close", ignorenulls=True).over(all_rows(by_ticker()))
+    changes = pct_change(panel, config.index_ticker).withColumn("latest_close", latest_close)
     return calendar.drop_stale_sessions(changes, days)
 
 
@@ -68,62 +65,40 @@ def pct_change(panel: DataFrame, index_ticker: str) -> DataFrame:
     return based.withColumns({"filled_close": filled, "chg_pct_1d": change}).drop("base")
 
 
-def slide(sessions: DataFrame, *statistics: Sliding) -> DataFrame:
-    """Add the statistics' results. Together they take two passes along each ticker's rows."""
-    so_far = up_to_now(by_ticker())
-    totals = {name: total.over(so_far) for s in statistics for name, total in s.totals.items()}
-    results = {name: result for s in statistics for name, result in s.results.items()}
-    return sessions.withColumns(totals).withColumns(results).drop(*totals)
-
-
-def moving_averages(config: FeatureConfig) -> Sliding:
+def moving_averages(sums: SlidingSums, config: FeatureConfig) -> list[Column]:
     """The quoted mean close for each window length; null unless all its closes are there.
 
     Closes are summed exactly, so a mean that lies on a tie is always rounded the same way.
     """
-    units = whole_units(F.col("close"), CLOSE_DECIMALS, digits=19)
     is_index = F.col("ticker") == config.index_ticker
     scale = F.when(is_index, 10.0**config.index_decimals).otherwise(10.0**config.decimals)
     units_per_step = 10.0**CLOSE_DECIMALS / scale
 
     def average(length: int) -> Column:
-        steps = gain_over("close_total", length).cast("double") / (units_per_step * length)
-        return F.when(gain_over("n_closes", length) == length, F.rint(steps) / scale)
+        steps = sums.total("close", length) / (units_per_step * length)
+        return F.when(sums.is_complete("close", length), F.rint(steps) / scale)
 
-    return Sliding(
-        totals={"n_closes": F.count(units), "close_total": F.sum(units)},
-        results={columns.moving_average(length): average(length) for length in config.ma_windows},
-    )
+    return [average(length).alias(columns.moving_average(length)) for length in config.ma_windows]
 
 
-def rolling_volatility(length: int) -> Sliding:
+def rolling_volatility(sums: SlidingSums, length: int) -> Column:
     """`stdev_1d`: the sample deviation of the last `length` changes, as a fraction.
 
     It is null unless all of them are there. The sums are exact, so equal changes give exactly
     zero, and scaling by it gives null instead of a huge number.
     """
-    units = change_units("chg_pct_1d")
-    total = gain_over("change_total", length)
-    spread = (gain_over("square_total", length) * length - total * total).cast("double")
-    deviation = F.sqrt(spread / (length * (length - 1))) / (100 * 10.0**CHANGE_DECIMALS)
-    return Sliding(
-        totals={
-            "n_changes": F.count(units),
-            "change_total": F.sum(units),
-            "square_total": F.sum(units * units),
-        },
-        results={"stdev_1d": F.when(gain_over("n_changes", length) == length, deviation)},
-    )
+    spread = sums.total("square", length) * length - F.pow(sums.total("change", length), 2)
+    variance = F.greatest(spread, F.lit(0.0)) / (length * (length - 1))
+    deviation = F.sqrt(variance) / (100 * 10.0**CHANGE_DECIMALS)
+    return F.when(sums.is_complete("change", length), deviation).alias("stdev_1d")
 
 
-def recent_changes(technicals: DataFrame, length: int) -> DataFrame:
-    """Per ticker, its last `length` percent `changes`, oldest first, and its latest `close`."""
+def recent_changes(length: int) -> Column:
+    """An aggregate of one ticker's sessions: its last `length` percent changes, oldest first."""
     latest_first = F.sort_array(F.collect_list(F.struct("date", "chg_pct_1d")), asc=False)
-    changes = F.reverse(F.slice(latest_first, 1, length)["chg_pct_1d"])
-    close = F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date")))
-    return technicals.groupBy("ticker").agg(changes.alias("changes"), close.alias("close"))
+    return F.reverse(F.slice(latest_first, 1, length)["chg_pct_1d"])
 
 
 def change_units(name: str) -> Column:
-    """A quoted percent change as an exact number, small enough for exact sums of products."""
-    return whole_units(F.col(name), CHANGE_DECIMALS, digits=15)
+    """A quoted percent change as a whole number."""
+    return whole_units(F.col(name), CHANGE_DECIMALS)

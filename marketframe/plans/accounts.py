@@ -8,6 +8,7 @@ from marketframe.config import DEFAULTS, Settings
 from marketframe.operators import accounts
 from marketframe.operators.bars import latest_closes
 from marketframe.operators.prevailing import mark_positions
+from marketframe.operators.technicals import session_changes
 from marketframe.plans.forecasts import forecast_morning
 from marketframe.plans.loading import index_open
 from marketframe.plans.matrix import Matrix
@@ -40,7 +41,8 @@ def account_value_at_risk(
     """Each account's one-day 99% value at risk and expected shortfall, by historical replay."""
     run = Run(spark, data_dir, settings)
     positions = etf_positions(spark, data_dir, settings)
-    return accounts.value_at_risk(positions, run.technicals(run.traded), scenarios, tail)
+    changes = session_changes(run.bars(), run.config, run.traded)
+    return accounts.value_at_risk(positions, changes, scenarios, tail)
 
 
 def position_marks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -31,8 +31,7 @@ def daily_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def stale_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar, with the dates marked on which the source only repeated its last prices."""
     run = Run(spark, data_dir, settings)
-    histories = calendar.pack_histories(run.merged_bars())
-    return spark.createDataFrame(calendar.read_calendar(histories, run.config), calendar.DAY_SCHEMA)
+    return calendar.mark_stale_dates(calendar.pack_histories(run.merged_bars()), run.config)
 
 
 def technicals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,6 +11,9 @@ RECOMMENDED_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each of several hundred column expressions costs seconds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One matrix generates more classes than the default cache holds, and a class that has been
+    # evicted has to be compiled and warmed up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 JOB_DEFAULTS = {
@@ -19,6 +22,9 @@ JOB_DEFAULTS = {
     # Spark fuses a plan's steps into one Java method. For rows as wide as the feature matrix the
     # JVM fails to optimise that method, and merely reading the matrix becomes ten times slower.
     "spark.sql.codegen.maxFields": "32",
+    # A tick or bar takes under ten bytes when stored, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

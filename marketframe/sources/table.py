@@ -22,6 +22,7 @@ from marketframe.sources.files import FilePath
 
 log = logging.getLogger(__name__)
 
+WHOLE = "all"
 MAX_WRITES_WHEN_QUIET = 16
 MAX_WRITES_WHEN_BUSY = 256
 
@@ -74,7 +75,8 @@ class Table:
         self.path = path
         self._parameters = dict(parameters or {})
         self._totals = dict(totals or {})
-        self._partition = (F.lit("all") if partition is None else partition).cast("string")
+        self._is_partitioned = partition is not None
+        self._partition = partition.cast("string") if self._is_partitioned else F.lit(WHOLE)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -169,7 +171,7 @@ class Table:
         """Follow `base` with its `kept` partitions plus `rows`; fail if another writer did."""
         write_id = uuid.uuid4().hex
         folder = f"{self.path}/data/{write_id}"
-        rows.withColumn("part", self._partition).write.partitionBy("part").parquet(folder)
+        self._write_files(rows, folder)
         writes = {name: base.writes[name] for name in kept}
         for child in FilePath(self.spark, folder).children():
             if child.startswith("part="):
@@ -188,6 +190,16 @@ class Table:
         log.info("saved version %d of %s", commit.version, self.path)
         return commit
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        # Computed doubles hardly repeat, so Parquet would build dictionaries only to discard them.
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        options = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+        if self._is_partitioned:
+            writer = rows.withColumn("part", self._partition).write.partitionBy("part")
+            writer.options(**options).parquet(folder)
+        else:
+            rows.write.options(**options).parquet(f"{folder}/part={WHOLE}")
+
     def _scan(self, commit: Commit, writes: Mapping[str, Sequence[str]]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         folders = [f"{self.path}/data/{w}/part={name}" for name in writes for w in writes[name]]

@@ -1,5 +1,8 @@
 """The tick archive: every tick once, by session. It is also how other jobs recognise replays."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from marketframe.operators.ticks import unique_ticks
 from marketframe.sources.table import Table
 from marketframe.streaming.outputs import Destination, LiveResult
 
+ID_RANGES = 64
+
 
 def archive_table(destination: Destination) -> Table:
     """The job's archive. `read([date])` reads that session alone."""
@@ -14,22 +19,37 @@ def archive_table(destination: Destination) -> Table:
 
 
 def admit(archive: Table, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Archive the ticks that no earlier batch had and return them, the same ones on a retry.
-
-    A replay is a copy, so it is looked for only in its own session. Tick numbers rise with
-    arrival, so Parquet statistics skip nearly all of that session's files as well.
-    """
+    """Archive the ticks that no earlier batch had and return them, the same ones on a retry."""
     if not archive.holds(batch_id):
         fresh = unique_ticks(batch)
         if archive.exists():
-            extent = batch.agg(F.collect_set("session_date"), F.min("tick_id"), F.max("tick_id"))
-            sessions, lowest, highest = extent.first()
-            seen = archive.read(sessions).where(F.col("tick_id").between(lowest, highest))
-            fresh = fresh.join(seen, "tick_id", "left_anti")
+            fresh = fresh.join(possible_originals(archive, batch), "tick_id", "left_anti")
         archive.append(fresh, batch_id)
     return archive.read_last_write()
 
 
+def possible_originals(archive: Table, batch: DataFrame) -> DataFrame:
+    """The part of the archive in which the batch's ticks can have been seen before.
+
+    A replay is a copy, so only the batch's sessions count. Tick numbers rise with arrival, so
+    the batch's are covered by a few ranges, outside of which Parquet statistics skip the files.
+    A replayed old stretch gets a range of its own, and what came after it is not read.
+    """
+    lowest, highest = batch.agg(F.min("tick_id"), F.max("tick_id")).first()
+    if lowest is None:
+        return archive.read([])
+    stretch = F.expr(f"tick_id div {(highest - lowest) // ID_RANGES + 1}")
+    extents = batch.groupBy(stretch).agg(
+        F.min("tick_id").alias("first"),
+        F.max("tick_id").alias("last"),
+        F.collect_set("session_date").alias("sessions"),
+    )
+    ranges = extents.collect()
+    covers = (F.col("tick_id").between(extent.first, extent.last) for extent in ranges)
+    sessions = {session for extent in ranges for session in extent.sessions}
+    return archive.read(sessions).where(reduce(operator.or_, covers))
+
+
 def archive_ticks(ticks: DataFrame, destination: Destination) -> LiveResult:
     """Keep every tick once and unchanged, however late it or its copies come."""
     archive = archive_table(destination)

@@ -14,7 +14,7 @@ from marketframe.operators.bars import merge_duplicate_bars, normalize_bars
 from marketframe.plans import live, steps
 from marketframe.plans.run import Run
 from marketframe.streaming import bars, pubsub
-from marketframe.streaming.archive import archive_table
+from marketframe.streaming.archive import archive_table, possible_originals
 from tests.compare import assert_same_rows, stated
 from tests.market import RUN_DATE, awkward_market, land
 from tests.stops import stopping_after_commit, stopping_before_commit
@@ -134,6 +134,17 @@ def test_one_session_of_the_archive_is_read_alone(spark, awkward_dir, settings):
     assert_same_rows(session, everything.where(F.col("session_date") == RUN_DATE))
 
 
+def test_an_old_replay_does_not_make_a_batch_read_all_that_came_since(spark, tmp_path, settings):
+    ticks = spark.range(10_000).select(F.col("id").alias("tick_id"), F.lit(RUN_DATE))
+    ticks = ticks.toDF("tick_id", "session_date")
+    archive = archive_table(Run(spark, str(tmp_path), settings).destination("ticks"))
+    archive.append(ticks.where("tick_id < 9900"))
+    batch = ticks.where("tick_id BETWEEN 10 AND 19 OR tick_id >= 9890")
+    found = sorted(row.tick_id for row in possible_originals(archive, batch).collect())
+    assert found == [*range(10, 20), *range(9890, 9900)]
+    assert possible_originals(archive, batch.limit(0)).isEmpty()
+
+
 def test_bars_made_from_ticks_feed_the_batch_operators(spark, small_dir):
     from_ticks = live.stream_daily_bars(spark, small_dir)
     assert merge_duplicate_bars(normalize_bars(from_ticks)).dropna().count() == from_ticks.count()
