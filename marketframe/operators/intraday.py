@@ -1,5 +1,7 @@
 """Prices within the trading day. Ticks are reduced by time slot before any window sees them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,22 +15,33 @@ from marketframe.functions.dates import (
 )
 from marketframe.functions.numeric import relative_change
 from marketframe.functions.windows import up_to_now
-from marketframe.operators.ticks import clean_ticks, in_trade_order, regular_ticks, valid_ticks
-
-SYMBOL_SESSION = ("sym", "session_date")
+from marketframe.operators.groups import per_group
+from marketframe.operators.ticks import (
+    SYMBOL_SESSION,
+    in_trade_order,
+    regular_ticks,
+    unique_ticks,
+    valid_ticks,
+)
 
 
 def price_statistics(ticks: DataFrame, sampling_minutes: int = 5) -> DataFrame:
-    """Per symbol and session, the time-weighted price and realised volatility of regular hours.
+    """Per symbol and session, the time-weighted price and realised volatility of regular hours."""
+    by_slots = partial(_statistics_by_slots, slot_ms=sampling_minutes * MINUTE_MS)
+    return per_group(valid_ticks(regular_ticks(ticks)), SYMBOL_SESSION, by_slots, by_slots)
+
+
+def _statistics_by_slots(ticks: DataFrame, slot_ms: int) -> DataFrame:
+    """Sum up each slot, then link the slots.
 
     Only a millisecond's last trade holds for any time, so ticks are first reduced to one row per
     millisecond. That bounds a slot's rows however busy the symbol is.
     """
     instants = (
-        clean_ticks(regular_ticks(ticks))
+        unique_ticks(ticks)
         .groupBy(*SYMBOL_SESSION, "time_ms")
         .agg(F.count("*").alias("n_ticks"), F.max_by("price", "tick_id").alias("price"))
-        .withColumn("slot", slot_number(F.col("time_ms"), sampling_minutes * MINUTE_MS))
+        .withColumn("slot", slot_number(F.col("time_ms"), slot_ms))
     )
     within_slot = Window.partitionBy(*SYMBOL_SESSION, "slot").orderBy("time_ms")
     slots = (

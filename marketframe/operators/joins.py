@@ -43,24 +43,32 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_keys(rows: DataFrame, key_hash: Column, min_share: int = 1) -> DataFrame:
+    """Each `key_hash` with more than a share of the rows, and the `n_lanes` that its rows fill.
+
+    A share is a small part of one task's rows. Fewer keys than there are shares can exceed one,
+    so the result is safe to broadcast.
+    """
+    sizes = materialize(rows.groupBy(key_hash.alias("key_hash")).count())
+    n_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    share = max(min_share, n_rows / (LANES_PER_TASK * task_count(rows)))
+    hot = sizes.where(F.col("count") > share)
+    return hot.select("key_hash", F.ceil(F.col("count") / share).alias("n_lanes"))
+
+
 def _with_lane_counts(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `n_lanes` to both sides, so that each lane is a small part of a task's share."""
-    shares = LANES_PER_TASK * task_count(facts)
+    """Add `n_lanes` to both sides, so that each lane is a small part of a task's rows."""
     if facts.isStreaming:
         # A stream cannot be counted ahead, so every key is taken to be hot.
-        n_lanes = F.lit(min(shares, MAX_STREAM_LANES)).cast("long")
+        n_lanes = F.lit(min(LANES_PER_TASK * task_count(facts), MAX_STREAM_LANES)).cast("long")
         return facts.withColumn("n_lanes", n_lanes), lookup.withColumn("n_lanes", n_lanes)
 
     # Counting by hash also catches the null key, which a left join has to carry along. Equal
     # keys hash alike only if they have the same type.
     key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    sizes = materialize(facts.groupBy(key.alias("key_hash")).count())
-    share = max(1.0, (sizes.agg(F.sum("count")).first()[0] or 0) / shares)
-    hot = sizes.where(F.col("count") > share)
-    # Fewer than `shares` keys can each hold more than a share.
-    hot = F.broadcast(hot.select("key_hash", F.ceil(F.col("count") / share).alias("n_lanes")))
+    hot = F.broadcast(hot_keys(facts, key))
 
     def tagged(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("key_hash", key).join(hot, "key_hash", "left")

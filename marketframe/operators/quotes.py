@@ -1,9 +1,12 @@
-"""The opening quotes that are fetched each morning."""
+"""Each morning's opening prices, from the fetched quotes or from the trade log."""
+
+import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.numeric import finite
+from marketframe.operators.ticks import SYMBOL_SESSION, in_trade_order, regular_ticks, valid_ticks
 
 
 def first_index_quotes(open_quotes: DataFrame, index_ticker: str) -> DataFrame:
@@ -13,3 +16,10 @@ def first_index_quotes(open_quotes: DataFrame, index_ticker: str) -> DataFrame:
         F.min(index_quote).alias("quote_id"),
         F.min_by(finite("px_open"), index_quote).alias("index_open"),
     )
+
+
+def opening_trades(ticks: DataFrame, session: dt.date) -> DataFrame:
+    """Each symbol's first regular trade of the session, as a quote: `ticker`, `date`, `open`."""
+    trades = valid_ticks(regular_ticks(ticks)).where(F.col("session_date") == session)
+    firsts = trades.groupBy(*SYMBOL_SESSION).agg(F.min(in_trade_order())["price"])
+    return firsts.toDF("ticker", "date", "open")

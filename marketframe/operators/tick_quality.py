@@ -1,19 +1,23 @@
 """Checks of the trade log: late and replayed ticks, bad prints, agreement with the daily bars.
 
-One symbol may have a third of all ticks, so no step here takes a whole symbol into one task.
+One symbol may have a third of all ticks, so no step here takes a busy symbol into one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.columns import KEYS
 from marketframe.functions.dates import slot_number
 from marketframe.functions.numeric import relative_change
-from marketframe.functions.windows import before_now
+from marketframe.functions.windows import before_now, up_to_now
 from marketframe.operators.bars import merge_duplicate_bars
+from marketframe.operators.groups import per_group
 from marketframe.operators.joins import lookup_join, task_count
 from marketframe.operators.ranking import sort_into_chunks, with_position
 from marketframe.operators.ticks import (
+    SYMBOL_SESSION,
     TICK_COLUMNS,
     clean_ticks,
     has_valid_price,
@@ -21,6 +25,7 @@ from marketframe.operators.ticks import (
     regular_ticks,
     traded_at,
     unique_ticks,
+    valid_ticks,
 )
 
 CLEAN = "clean"
@@ -29,32 +34,8 @@ BAD_PRINT = "bad_print"
 
 def late_tick_report(ticks: DataFrame) -> DataFrame:
     """Per symbol and session: replays, and ticks that arrived after a later trade of the symbol."""
-    arrivals = (
-        ticks.where(F.col("sym").isNotNull())
-        .groupBy("sym", "tick_id", "session_date", traded_at().alias("at_ms"))
-        .agg(F.count("*").alias("n_copies"))
-    )
-    chunked = sort_into_chunks(arrivals, ["sym", "tick_id"])
-
-    per_chunk = chunked.groupBy("sym", "chunk").agg(F.max("at_ms").alias("at_ms"))
-    earlier_chunks = before_now(Window.partitionBy("sym").orderBy("chunk"))
-    carried = per_chunk.select("sym", "chunk", F.max("at_ms").over(earlier_chunks).alias("carried"))
-    # Only a chunk's first symbol can have begun earlier, so this is at most one row per chunk.
-    carried = F.broadcast(carried.where(F.col("carried").isNotNull()))
-
-    earlier_ticks = before_now(Window.partitionBy("sym", "chunk").orderBy("tick_id"))
-    newest = F.greatest(F.max("at_ms").over(earlier_ticks), "carried", "at_ms")
-    delays = (
-        chunked.repartitionById(task_count(ticks), "chunk")
-        .join(carried, ["sym", "chunk"], "left")
-        .withColumn("delay_ms", newest - F.col("at_ms"))
-    )
-    return delays.groupBy("sym", "session_date").agg(
-        F.count("*").alias("n_ticks"),
-        F.sum(F.col("n_copies") - 1).alias("n_replayed"),
-        F.count_if(F.col("delay_ms") > 0).alias("n_late"),
-        F.max("delay_ms").alias("max_delay_ms"),
-    )
+    named = ticks.where(F.col("sym").isNotNull())
+    return per_group(named, ["sym"], _lateness, _lateness_by_chunks)
 
 
 def screen_prints(
@@ -69,14 +50,20 @@ def screen_prints(
     A bad print lies more than `factor` times above or below the median of the `reach` trades on
     either side of it in its symbol's session; that `neighbour_median` is given for bad prints.
     """
-    judged = _with_neighbours(clean_ticks(ticks), reach, block_size)
-    n_neighbours = F.size("neighbours")
+    whole = partial(_with_neighbours, reach=reach)
+    split = partial(_with_neighbours_by_blocks, reach=reach, block_size=block_size)
+    price, median = F.col("price"), F.col("median")
+    # Most trades are near all of their neighbours, and are clean whatever the median is.
+    stands_out = (price > F.array_min("nearby") * factor) | (price < F.array_max("nearby") / factor)
+    judged = per_group(valid_ticks(ticks), SYMBOL_SESSION, whole, split).withColumn(
+        "neighbours", F.when(stands_out, F.sort_array(F.array_compact("nearby")))
+    )
+    n_neighbours = F.array_size("neighbours")
     lower = F.get("neighbours", F.floor((n_neighbours - 1) / 2).cast("int"))
     upper = F.get("neighbours", F.floor(n_neighbours / 2).cast("int"))
     judged = judged.withColumn(
         "median", F.when(n_neighbours >= min_neighbours, lower / 2 + upper / 2)
     )
-    price, median = F.col("price"), F.col("median")
     is_bad = (price > median * factor) | (price < median / factor)
     valid = judged.select(
         *TICK_COLUMNS,
@@ -116,20 +103,63 @@ def reconcile_ticks_with_bars(
     )
 
 
-def _with_neighbours(ticks: DataFrame, reach: int, block_size: int) -> DataFrame:
-    """Add `neighbours`, the sorted prices of the trades within `reach` of each one.
+def _lateness(ticks: DataFrame) -> DataFrame:
+    so_far = up_to_now(Window.partitionBy("sym").orderBy("tick_id"))
+    return _count_delays(_arrivals(ticks), F.max("at_ms").over(so_far))
+
 
-    The sorted ticks are cut into blocks of equal size. Ticks near a cut also visit the block
-    across it, where they serve as neighbours only.
+def _lateness_by_chunks(ticks: DataFrame) -> DataFrame:
+    """Cut the arrivals into even chunks, and hand each the newest trade time before it."""
+    chunked = sort_into_chunks(_arrivals(ticks), ["sym", "tick_id"])
+    per_chunk = chunked.groupBy("sym", "chunk").agg(F.max("at_ms").alias("at_ms"))
+    earlier_chunks = before_now(Window.partitionBy("sym").orderBy("chunk"))
+    carried = per_chunk.select("sym", "chunk", F.max("at_ms").over(earlier_chunks).alias("carried"))
+    # Only a chunk's first symbol can have begun earlier, so this is at most one row per chunk.
+    carried = F.broadcast(carried.where(F.col("carried").isNotNull()))
+
+    so_far = up_to_now(Window.partitionBy("sym", "chunk").orderBy("tick_id"))
+    by_chunk = chunked.repartitionById(task_count(ticks), "chunk")
+    newest = F.greatest(F.max("at_ms").over(so_far), "carried")
+    return _count_delays(by_chunk.join(carried, ["sym", "chunk"], "left"), newest)
+
+
+def _arrivals(ticks: DataFrame) -> DataFrame:
+    by_tick = ticks.groupBy("sym", "tick_id", "session_date", traded_at().alias("at_ms"))
+    return by_tick.agg(F.count("*").alias("n_copies"))
+
+
+def _count_delays(arrivals: DataFrame, newest_so_far: Column) -> DataFrame:
+    delays = arrivals.withColumn("delay_ms", newest_so_far - F.col("at_ms"))
+    return delays.groupBy(*SYMBOL_SESSION).agg(
+        F.count("*").alias("n_ticks"),
+        F.sum(F.col("n_copies") - 1).alias("n_replayed"),
+        F.count_if(F.col("delay_ms") > 0).alias("n_late"),
+        F.max("delay_ms").alias("max_delay_ms"),
+    )
+
+
+def _with_neighbours(ticks: DataFrame, reach: int) -> DataFrame:
+    """Each tick once, with the prices of the trades within `reach` of it in `nearby`."""
+    in_order = Window.partitionBy(*SYMBOL_SESSION).orderBy("time_ms", "tick_id")
+    return unique_ticks(ticks).select(*TICK_COLUMNS, _nearby(in_order, reach))
+
+
+def _with_neighbours_by_blocks(ticks: DataFrame, reach: int, block_size: int) -> DataFrame:
+    """Like `_with_neighbours`, with the sorted ticks cut into blocks of equal size.
+
+    Ticks near a cut also visit the block across it, where they serve as neighbours only.
     """
-    placed = with_position(ticks, ["session_date"], ["sym", "time_ms", "tick_id"])
+    placed = with_position(unique_ticks(ticks), SYMBOL_SESSION, ["time_ms", "tick_id"])
     position = F.col("position")
     blocks = F.sequence(
         slot_number(position - reach, block_size), slot_number(position + reach, block_size)
     )
-    visits = placed.withColumn("block", F.explode(blocks))
-    nearby = Window.partitionBy("session_date", "block", "sym").orderBy("position")
-    prices = [F.lag("price", step).over(nearby) for step in range(-reach, reach + 1) if step]
-    surrounded = visits.withColumn("prices", F.array(*prices))
-    at_home = surrounded.where(F.col("block") == slot_number(position, block_size))
-    return at_home.withColumn("neighbours", F.sort_array(F.array_compact("prices")))
+    in_order = Window.partitionBy("block", *SYMBOL_SESSION).orderBy("position")
+    visits = placed.withColumn("block", F.explode(blocks)).select("*", _nearby(in_order, reach))
+    at_home = visits.where(F.col("block") == slot_number(position, block_size))
+    return at_home.select(*TICK_COLUMNS, "nearby")
+
+
+def _nearby(in_order: WindowSpec, reach: int) -> Column:
+    steps = (step for step in range(-reach, reach + 1) if step)
+    return F.array(*(F.lag("price", step).over(in_order) for step in steps)).alias("nearby")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.dates import epoch_ms, in_regular_hours
 
 TICK_COLUMNS = ("tick_id", "session_date", "time_ms", "sym", "price")
+SYMBOL_SESSION = ("sym", "session_date")
 
 
 def has_valid_price() -> Column:
@@ -26,10 +27,11 @@ def regular_ticks(ticks: DataFrame) -> DataFrame:
 def unique_ticks(ticks: DataFrame) -> DataFrame:
     """Each `tick_id` once.
 
-    Its rows are copies, so adding the symbol to the key changes nothing. It leaves only numbers
-    to aggregate, for which Spark drops replays in a hash table, unsorted, before the shuffle.
+    Its rows are copies, so adding symbol and session to the key changes nothing. It leaves only
+    numbers to aggregate, for which Spark drops replays in a hash table before the shuffle, and
+    ticks that are already partitioned by symbol need no shuffle at all.
     """
-    return ticks.dropDuplicates(["tick_id", "sym"])
+    return ticks.dropDuplicates(["tick_id", *SYMBOL_SESSION])
 
 
 def clean_ticks(ticks: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from marketframe.columns import CORE_FEATURES, DEFAULT_LABEL
 from marketframe.config import DEFAULTS, Settings
 from marketframe.functions.dates import as_date
 from marketframe.models import forest, lasso, logistic, ridge
+from marketframe.operators import evaluation
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.run import Run
 from marketframe.scratch import materialize
@@ -92,6 +93,53 @@ def walk_forward_forecasts(
     return ridge.walk_forward(examples, features, label, gap_days)
 
 
+def forecast_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    features: Sequence[str] = CORE_FEATURES,
+    label: str = DEFAULT_LABEL,
+    gap_days: int = 14,
+) -> DataFrame:
+    """Month by month, whether the out-of-sample forecasts beat forecasting no return at all."""
+    examples = Matrix(Run(spark, data_dir, settings)).examples(features, [label])
+    return evaluation.scorecard(ridge.walk_forward(examples, features, label, gap_days))
+
+
+def forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    features: Sequence[str] = CORE_FEATURES,
+    label: str = DEFAULT_LABEL,
+    gap_days: int = 14,
+    cost: float = 0.0005,
+) -> DataFrame:
+    """What trading the out-of-sample forecasts at each open would have earned after costs.
+
+    `cost` is the fraction of every traded amount that is lost to spreads and fees. Only rows
+    whose label is known are forecast, which flatters the result if funds end with a loss.
+    """
+    matrix = Matrix(Run(spark, data_dir, settings))
+    forecasts = ridge.walk_forward(matrix.examples(features, [label]), features, label, gap_days)
+    return evaluation.backtest(forecasts, matrix.rows, cost)
+
+
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    features: Sequence[str] | None = None,
+    recent_days: int = 28,
+) -> DataFrame:
+    """How far each model input has lately moved from the values that models have learned on."""
+    dataset = Matrix(Run(spark, data_dir, settings)).dataset(features)
+    return evaluation.feature_drift(dataset, settings.run_date - dt.timedelta(recent_days))
+
+
 def horizon_period_search(
     spark: SparkSession,
     data_dir: str,

@@ -44,8 +44,8 @@ class Matrix:
         """The saved matrix. If there is none, it is built from the raw snapshots and saved."""
 
         def build() -> DataFrame:
-            inputs = self.inputs
-            return self._build(*self.run.in_parallel([inputs.saved_history, inputs.saved_opens]))
+            snapshots = self.inputs.saved_history, self.inputs.saved_opens
+            return self.build_from(*self.run.in_parallel(snapshots))
 
         dataset = "training_matrix" if self.training else "inference_matrix"
         return load_or_build(self.snapshot(dataset), build)
@@ -53,13 +53,20 @@ class Matrix:
     @cached_property
     def unsaved(self) -> DataFrame:
         """The matrix as a plan over the source, of which Spark computes only the columns used."""
-        return self._build(*map(self.run.checked, (self.inputs.history(), self.inputs.opens())))
+        return self.build_from(*map(self.run.checked, (self.inputs.history(), self.inputs.opens())))
 
     @property
     def rows(self) -> DataFrame:
         """The saved matrix if the run has a lasting output folder to share it in, else the plan."""
         return self.unsaved if self.run.settings.output_dir is None else self.saved
 
+    def build_from(self, history: DataFrame, opens: DataFrame) -> DataFrame:
+        """The matrix of the run's universe as a plan over the given typed bars and quotes."""
+        config, universe = self.run.config, self.run.universe
+        needed = including(universe, config.index_ticker)
+        table = technicals(append_snapshot(history, opens), config, only=needed)
+        return feature_matrix(table, universe, config)
+
     def dataset(
         self,
         features: Sequence[str] | None = None,
@@ -90,9 +97,3 @@ class Matrix:
     def _parameters(self) -> dict[str, object]:
         universe = ticker_fingerprint(self.run.spark, self.run.universe)
         return self.inputs.parameters | asdict(self.run.config) | {"universe": universe}
-
-    def _build(self, history: DataFrame, opens: DataFrame) -> DataFrame:
-        config, universe = self.run.config, self.run.universe
-        needed = including(universe, config.index_ticker)
-        table = technicals(append_snapshot(history, opens), config, only=needed)
-        return feature_matrix(table, universe, config)

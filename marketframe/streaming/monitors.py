@@ -10,13 +10,11 @@ from marketframe.functions.dates import date_array
 from marketframe.functions.numeric import relative_change
 from marketframe.functions.windows import sessions_ago
 from marketframe.operators.joins import lookup_join
-from marketframe.operators.ticks import in_trade_order, regular_ticks, valid_ticks
+from marketframe.operators.ticks import SYMBOL_SESSION, in_trade_order, regular_ticks, valid_ticks
 from marketframe.scratch import materialize
 from marketframe.streaming.archive import admit, archive_table
 from marketframe.streaming.outputs import Destination, LiveResult
 
-SYMBOL_SESSION = ["sym", "session_date"]
-
 
 class Baselines:
     """Each symbol's last close before a session and its volatility then, worked out on demand."""
@@ -50,7 +48,7 @@ def opening_gaps(ticks: DataFrame, technicals: DataFrame, destination: Destinati
 
     def gaps(opens: DataFrame) -> DataFrame:
         gap = relative_change(F.col("first.price"), F.col("prev_close"))
-        return opens.join(baselines.covering(opens), SYMBOL_SESSION).select(
+        return opens.join(baselines.covering(opens), list(SYMBOL_SESSION)).select(
             F.col("sym").alias("ticker"),
             F.col("session_date").alias("date"),
             F.col("first.price").alias("open"),

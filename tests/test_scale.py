@@ -9,6 +9,7 @@ from marketframe import Settings
 from marketframe.cli import jobs
 from marketframe.operators import ranking
 from marketframe.operators.components import connected_components
+from marketframe.operators.groups import per_group
 from marketframe.operators.joins import BROADCAST_SETTING, lookup_join
 from marketframe.operators.tickers import keep_tickers
 from marketframe.plans import accounts, research
@@ -54,6 +55,8 @@ def largest_share(rows):
         "position_marks",
         "tick_bar_reconciliation",
         "late_tick_report",
+        "bad_prints",
+        "intraday_price_statistics",
         "ticks_with_index_level",
         "tick_publisher",
         "stream_account_values",
@@ -95,6 +98,18 @@ def test_one_group_of_equal_values_is_ranked_by_many_tasks(spark, as_if_large):
     assert largest_share(placed) < 0.25
 
 
+def test_only_crowded_groups_are_split(spark, as_if_large):
+    key = F.when(F.col("id") % 3 == 0, None).when(F.col("id") % 3 == 1, -1).otherwise(F.col("id"))
+    ways = (lambda rows, way=way: rows.withColumn("way", F.lit(way)) for way in ("whole", "split"))
+    handled = per_group(spark.range(3000).withColumn("key", key), ["key"], *ways)
+    assert dict(handled.groupBy("way").count().collect()) == {"whole": 1000, "split": 2000}
+
+
+@pytest.mark.parametrize("name", ["late_tick_report", "intraday_price_statistics"])
+def test_ticks_of_ordinary_symbols_are_shuffled_once(spark, small_dir, capsys, name):
+    assert plan_of(jobs()[name](spark, small_dir), capsys).split("\n\n")[0].count(" Exchange") == 1
+
+
 def test_a_long_chain_in_random_order_becomes_one_component(spark):
     chain = [(step * 37 % 101, (step + 1) * 37 % 101) for step in range(100)]
     edges = spark.createDataFrame([*chain, (201, 200), (200, 201), (300, 300)], "a int, b int")

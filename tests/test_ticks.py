@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe import Settings
-from marketframe.operators import sketches, tick_quality
+from marketframe.operators import joins, ranking, sketches, tick_quality
 from marketframe.plans import research, ticks
 from marketframe.plans.run import Run
 from tests.compare import assert_same_rows, stated
@@ -19,7 +19,10 @@ def assert_near_quantile(values, estimate, share, error):
 
 
 @pytest.mark.parametrize("block_size", [2, 11])
-def test_neighbours_are_found_across_block_borders(spark, awkward_dir, block_size):
+def test_neighbours_are_found_across_block_borders(spark, awkward_dir, monkeypatch, block_size):
+    # Every symbol counts as crowded, and so is cut into blocks.
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 0)
+    monkeypatch.setattr(joins, "LANES_PER_TASK", 10**6)
     trades = Run(spark, awkward_dir, Settings()).table("trade_ticks")
     screened = tick_quality.screen_prints(trades, block_size=block_size)
     bad = screened.where(F.col("verdict") == tick_quality.BAD_PRINT).drop("verdict")
