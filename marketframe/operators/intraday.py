@@ -1,4 +1,4 @@
-"""Prices within the trading day. Ticks are reduced by time slot before any window sees them."""
+"""Prices within the trading day. A busy symbol's ticks are first reduced by time slot."""
 
 from functools import partial
 
@@ -14,12 +14,14 @@ from marketframe.functions.dates import (
     timestamp_at,
 )
 from marketframe.functions.numeric import relative_change
-from marketframe.functions.windows import up_to_now
+from marketframe.functions.windows import before_now, up_to_now
 from marketframe.operators.groups import per_group
 from marketframe.operators.ticks import (
     SYMBOL_SESSION,
     in_trade_order,
+    is_replay,
     regular_ticks,
+    through_session,
     unique_ticks,
     valid_ticks,
 )
@@ -27,8 +29,58 @@ from marketframe.operators.ticks import (
 
 def price_statistics(ticks: DataFrame, sampling_minutes: int = 5) -> DataFrame:
     """Per symbol and session, the time-weighted price and realised volatility of regular hours."""
-    by_slots = partial(_statistics_by_slots, slot_ms=sampling_minutes * MINUTE_MS)
-    return per_group(valid_ticks(regular_ticks(ticks)), SYMBOL_SESSION, by_slots, by_slots)
+    slot_ms = sampling_minutes * MINUTE_MS
+    whole, split = (partial(way, slot_ms=slot_ms) for way in (_statistics, _statistics_by_slots))
+    return per_group(valid_ticks(regular_ticks(ticks)), SYMBOL_SESSION, whole, split)
+
+
+def price_grid(ticks: DataFrame, step_minutes: int = 30) -> DataFrame:
+    """Each symbol's prevailing price at every step after the open, and the return between steps."""
+    step_ms = step_minutes * MINUTE_MS
+    n_marks = (MARKET_CLOSE_MS - MARKET_OPEN_MS) // step_ms
+    if n_marks < 1:
+        raise ValueError(f"no step of {step_minutes} minutes fits into regular hours")
+    since_open = F.col("time_ms").cast("long") - MARKET_OPEN_MS
+    next_mark = F.greatest(slot_number(since_open - 1, step_ms) + 1, F.lit(1))
+    closing = (
+        valid_ticks(ticks)
+        .groupBy(*SYMBOL_SESSION, F.least(next_mark, F.lit(n_marks + 1)).alias("mark"))
+        .agg(F.max(in_trade_order())["price"].alias("price"))
+    )
+    sessions = closing.groupBy(*SYMBOL_SESSION).agg(
+        F.map_from_entries(F.collect_list(F.struct("mark", "price"))).alias("prices")
+    )
+    grid = sessions.withColumn("mark", F.explode(F.sequence(F.lit(1), F.lit(n_marks))))
+
+    by_mark = Window.partitionBy(*SYMBOL_SESSION).orderBy("mark")
+    prevailing = F.last(F.col("prices")[F.col("mark")], ignorenulls=True).over(up_to_now(by_mark))
+    mark_ms = epoch_ms(F.col("session_date"), F.col("mark") * step_ms + MARKET_OPEN_MS)
+    return grid.withColumn("price", prevailing).select(
+        "sym",
+        timestamp_at(mark_ms).alias("mark_time"),
+        "price",
+        relative_change(F.col("price"), F.lag("price").over(by_mark)).alias("interval_return"),
+    )
+
+
+def _statistics(ticks: DataFrame, slot_ms: int) -> DataFrame:
+    """Walk along each session's ticks. A row that its replay follows holds for no time."""
+    time_ms, next_ms = F.col("time_ms"), F.col("next_ms")
+    linked = ticks.withColumns(
+        {
+            "next_ms": F.lead(time_ms).over(through_session()),
+            "n_ticks": (~is_replay(through_session())).cast("int"),
+        }
+    )
+    ends_slot = ~slot_number(next_ms, slot_ms).eqNullSafe(slot_number(time_ms, slot_ms))
+    sample = F.when(ends_slot, F.col("price"))
+    earlier_sample = F.last(sample, ignorenulls=True).over(before_now(through_session()))
+    measures = {
+        "first_ms": time_ms,
+        "area": F.col("price") * (F.coalesce(next_ms, F.lit(MARKET_CLOSE_MS)) - time_ms),
+        "log_return": F.log(sample / earlier_sample),
+    }
+    return _per_session(linked.withColumns(measures))
 
 
 def _statistics_by_slots(ticks: DataFrame, slot_ms: int) -> DataFrame:
@@ -65,37 +117,12 @@ def _statistics_by_slots(ticks: DataFrame, slot_ms: int) -> DataFrame:
             "log_return": F.log(last_price / F.lag(last_price).over(across_slots)),
         }
     )
-    return linked.groupBy(*SYMBOL_SESSION).agg(
+    return _per_session(linked)
+
+
+def _per_session(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy(*SYMBOL_SESSION).agg(
         F.sum("n_ticks").alias("n_ticks"),
         (F.sum("area") / (MARKET_CLOSE_MS - F.min("first_ms"))).alias("time_weighted_price"),
         F.sqrt(F.sum(F.pow("log_return", 2))).alias("realized_volatility"),
     )
-
-
-def price_grid(ticks: DataFrame, step_minutes: int = 30) -> DataFrame:
-    """Each symbol's prevailing price at every step after the open, and the return between steps."""
-    step_ms = step_minutes * MINUTE_MS
-    n_marks = (MARKET_CLOSE_MS - MARKET_OPEN_MS) // step_ms
-    if n_marks < 1:
-        raise ValueError(f"no step of {step_minutes} minutes fits into regular hours")
-    since_open = F.col("time_ms").cast("long") - MARKET_OPEN_MS
-    next_mark = F.greatest(slot_number(since_open - 1, step_ms) + 1, F.lit(1))
-    closing = (
-        valid_ticks(ticks)
-        .groupBy(*SYMBOL_SESSION, F.least(next_mark, F.lit(n_marks + 1)).alias("mark"))
-        .agg(F.max(in_trade_order())["price"].alias("price"))
-    )
-    sessions = closing.groupBy(*SYMBOL_SESSION).agg(
-        F.map_from_entries(F.collect_list(F.struct("mark", "price"))).alias("prices")
-    )
-    grid = sessions.withColumn("mark", F.explode(F.sequence(F.lit(1), F.lit(n_marks))))
-
-    by_mark = Window.partitionBy(*SYMBOL_SESSION).orderBy("mark")
-    prevailing = F.last(F.col("prices")[F.col("mark")], ignorenulls=True).over(up_to_now(by_mark))
-    mark_ms = epoch_ms(F.col("session_date"), F.col("mark") * step_ms + MARKET_OPEN_MS)
-    return grid.withColumn("price", prevailing).select(
-        "sym",
-        timestamp_at(mark_ms).alias("mark_time"),
-        "price",
-        relative_change(F.col("price"), F.lag("price").over(by_mark)).alias("interval_return"),
-    )

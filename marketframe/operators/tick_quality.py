@@ -22,7 +22,9 @@ from marketframe.operators.ticks import (
     clean_ticks,
     has_valid_price,
     in_trade_order,
+    is_replay,
     regular_ticks,
+    through_session,
     traded_at,
     unique_ticks,
     valid_ticks,
@@ -104,13 +106,16 @@ def reconcile_ticks_with_bars(
 
 
 def _lateness(ticks: DataFrame) -> DataFrame:
-    so_far = up_to_now(Window.partitionBy("sym").orderBy("tick_id"))
-    return _count_delays(_arrivals(ticks), F.max("at_ms").over(so_far))
+    by_arrival = Window.partitionBy("sym").orderBy("tick_id")
+    rows = ticks.select(*SYMBOL_SESSION, "tick_id", traded_at().alias("at_ms"))
+    newest = F.max("at_ms").over(up_to_now(by_arrival))
+    return _count_delays(rows.withColumn("n_rows", F.lit(1)), newest, ~is_replay(by_arrival))
 
 
 def _lateness_by_chunks(ticks: DataFrame) -> DataFrame:
     """Cut the arrivals into even chunks, and hand each the newest trade time before it."""
-    chunked = sort_into_chunks(_arrivals(ticks), ["sym", "tick_id"])
+    by_tick = ticks.groupBy(*SYMBOL_SESSION, "tick_id", traded_at().alias("at_ms"))
+    chunked = sort_into_chunks(by_tick.agg(F.count("*").alias("n_rows")), ["sym", "tick_id"])
     per_chunk = chunked.groupBy("sym", "chunk").agg(F.max("at_ms").alias("at_ms"))
     earlier_chunks = before_now(Window.partitionBy("sym").orderBy("chunk"))
     carried = per_chunk.select("sym", "chunk", F.max("at_ms").over(earlier_chunks).alias("carried"))
@@ -120,19 +125,15 @@ def _lateness_by_chunks(ticks: DataFrame) -> DataFrame:
     so_far = up_to_now(Window.partitionBy("sym", "chunk").orderBy("tick_id"))
     by_chunk = chunked.repartitionById(task_count(ticks), "chunk")
     newest = F.greatest(F.max("at_ms").over(so_far), "carried")
-    return _count_delays(by_chunk.join(carried, ["sym", "chunk"], "left"), newest)
+    return _count_delays(by_chunk.join(carried, ["sym", "chunk"], "left"), newest, F.lit(True))
 
 
-def _arrivals(ticks: DataFrame) -> DataFrame:
-    by_tick = ticks.groupBy("sym", "tick_id", "session_date", traded_at().alias("at_ms"))
-    return by_tick.agg(F.count("*").alias("n_copies"))
-
-
-def _count_delays(arrivals: DataFrame, newest_so_far: Column) -> DataFrame:
-    delays = arrivals.withColumn("delay_ms", newest_so_far - F.col("at_ms"))
-    return delays.groupBy(*SYMBOL_SESSION).agg(
-        F.count("*").alias("n_ticks"),
-        F.sum(F.col("n_copies") - 1).alias("n_replayed"),
+def _count_delays(rows: DataFrame, newest_so_far: Column, is_original: Column) -> DataFrame:
+    delay = F.when(is_original, newest_so_far - F.col("at_ms"))
+    by_session = rows.withColumn("delay_ms", delay).groupBy(*SYMBOL_SESSION)
+    return by_session.agg(
+        F.count("delay_ms").alias("n_ticks"),
+        (F.sum("n_rows") - F.count("delay_ms")).alias("n_replayed"),
         F.count_if(F.col("delay_ms") > 0).alias("n_late"),
         F.max("delay_ms").alias("max_delay_ms"),
     )
@@ -140,8 +141,8 @@ def _count_delays(arrivals: DataFrame, newest_so_far: Column) -> DataFrame:
 
 def _with_neighbours(ticks: DataFrame, reach: int) -> DataFrame:
     """Each tick once, with the prices of the trades within `reach` of it in `nearby`."""
-    in_order = Window.partitionBy(*SYMBOL_SESSION).orderBy("time_ms", "tick_id")
-    return unique_ticks(ticks).select(*TICK_COLUMNS, _nearby(in_order, reach))
+    originals = ticks.withColumn("is_replay", is_replay(through_session())).where("NOT is_replay")
+    return originals.select(*TICK_COLUMNS, _nearby(through_session(), reach))
 
 
 def _with_neighbours_by_blocks(ticks: DataFrame, reach: int, block_size: int) -> DataFrame:

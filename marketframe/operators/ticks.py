@@ -1,6 +1,6 @@
 """Which trade ticks count, and in what order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import epoch_ms, in_regular_hours
@@ -27,11 +27,20 @@ def regular_ticks(ticks: DataFrame) -> DataFrame:
 def unique_ticks(ticks: DataFrame) -> DataFrame:
     """Each `tick_id` once.
 
-    Its rows are copies, so adding symbol and session to the key changes nothing. It leaves only
-    numbers to aggregate, for which Spark drops replays in a hash table before the shuffle, and
-    ticks that are already partitioned by symbol need no shuffle at all.
+    Its rows are copies, so adding the symbol to the key changes nothing. It leaves only numbers
+    to aggregate, for which Spark drops replays in a hash table, unsorted, before the shuffle.
     """
-    return ticks.dropDuplicates(["tick_id", *SYMBOL_SESSION])
+    return ticks.dropDuplicates(["tick_id", "sym"])
+
+
+def is_replay(in_order: WindowSpec) -> Column:
+    """Whether a row repeats the one before it. Where ticks are sorted anyway, this is cheaper."""
+    return F.lag("tick_id").over(in_order).eqNullSafe(F.col("tick_id"))
+
+
+def through_session() -> WindowSpec:
+    """One symbol's ticks of one session in trade order; only for symbols that fit one task."""
+    return Window.partitionBy(*SYMBOL_SESSION).orderBy("time_ms", "tick_id")
 
 
 def clean_ticks(ticks: DataFrame) -> DataFrame:
