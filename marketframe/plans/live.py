@@ -21,7 +21,8 @@ def tick_publisher(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Log every tick and deliver it to each subscriber that asked for its symbol."""
     run = Run(spark, data_dir, settings)
     ticks, subscriptions = run.stream("trade_ticks"), run.table("subscriptions")
-    return pubsub.publish(ticks, subscriptions, run.destination("publisher")).finish()
+    recent = run.last_week("trade_ticks")
+    return pubsub.publish(ticks, subscriptions, run.destination("publisher"), recent).finish()
 
 
 def tick_subscriber_table(
@@ -66,7 +67,8 @@ def stream_message_relay(
     """Take raw messages all the way to the subscribers, and account for the deliveries."""
     run = Run(spark, data_dir, settings)
     feed, subscriptions = run.stream("feed_messages"), run.table("subscriptions")
-    return messages.relay(feed, subscriptions, run.destination("relay")).finish()
+    recent = run.last_week("feed_messages")
+    return messages.relay(feed, subscriptions, run.destination("relay"), recent).finish()
 
 
 def stream_message_audit(

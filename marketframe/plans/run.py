@@ -1,5 +1,6 @@
 """What the jobs share: the landed tables, the ticker lists and the output folder of one run."""
 
+import datetime as dt
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -8,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.config import Settings
 from marketframe.operators.bars import merge_duplicate_bars, normalize_bars
@@ -50,6 +52,11 @@ class Run:
         """A landed table."""
         return read_table(self.spark, self._path(name), name, self.settings.source_format)
 
+    def last_week(self, name: str) -> DataFrame:
+        """The ticks or messages of the sessions from a week before the run date on."""
+        since = self.settings.run_date - dt.timedelta(weeks=1)
+        return self.table(name).where(F.col("session_date") >= since)
+
     def stream(self, name: str) -> DataFrame:
         """A landed table as a stream."""
         options = self.settings.source_format, self.settings.files_per_batch

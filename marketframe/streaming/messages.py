@@ -97,10 +97,23 @@ def decode_feed(messages: DataFrame, destination: Destination) -> LiveResult:
     return ticks.alongside(destination.append("quarantine", rejected))
 
 
-def relay(messages: DataFrame, subscriptions: DataFrame, destination: Destination) -> LiveResult:
-    """Deliver each readable tick. The result accounts for them per subscriber and session."""
-    readable = decode_ticks(unpack_updates(messages)).where(F.col("problem").isNull())
-    deliveries = deliver(readable.drop("problem"), subscriptions, destination, "ticker")
+def readable_ticks(messages: DataFrame) -> DataFrame:
+    """The decoded ticks that have a time and a symbol."""
+    return decode_ticks(unpack_updates(messages)).where(F.col("problem").isNull()).drop("problem")
+
+
+def relay(
+    messages: DataFrame,
+    subscriptions: DataFrame,
+    destination: Destination,
+    recent: DataFrame | None = None,
+) -> LiveResult:
+    """Deliver each readable tick. The result accounts for them per subscriber and session.
+
+    `recent` messages show which symbols are busy.
+    """
+    traffic = None if recent is None else readable_ticks(recent)
+    deliveries = deliver(readable_ticks(messages), subscriptions, destination, "ticker", traffic)
     return deliveries.view(
         lambda rows: rows.groupBy("subscriber_id", "session_date").agg(
             F.count("*").alias("n_ticks"),

@@ -22,10 +22,16 @@ def subscribe(trades: DataFrame, symbols: Sequence[str] | None, symbol: str = "s
     return trades if symbols is None else trades.where(F.col(symbol).isin(list(symbols)))
 
 
-def fan_out(trades: DataFrame, subscriptions: DataFrame, symbol: str = "sym") -> DataFrame:
+def fan_out(
+    trades: DataFrame,
+    subscriptions: DataFrame,
+    symbol: str = "sym",
+    recent: DataFrame | None = None,
+) -> DataFrame:
     """Each trade once for every subscriber that wants it, however often they asked.
 
     A trade is offered under its symbol and under the wildcard, so wildcards need no second join.
+    If the trades are a stream, `recent` ones show which symbols to spread over many tasks.
     """
     for_trades = subscriptions.where(F.col("table_name") == TRADE_TABLE)
     requests = for_trades.select("subscriber_id", F.col("sym").alias("topic")).dropna().distinct()
@@ -33,7 +39,8 @@ def fan_out(trades: DataFrame, subscriptions: DataFrame, symbol: str = "sym") ->
     routes = requests.join(wildcards, "subscriber_id", "left_anti").unionByName(wildcards)
     topics = F.array_distinct(F.array(symbol, F.lit(ALL_SYMBOLS)))
     offers = trades.withColumn("topic", F.explode(topics))
-    delivered = lookup_join(offers, routes, ["topic"])
+    recent_offers = None if recent is None else recent.withColumn("topic", F.explode(topics))
+    delivered = lookup_join(offers, routes, ["topic"], recent=recent_offers)
     return delivered.select("subscriber_id", *trades.columns)
 
 
@@ -65,7 +72,11 @@ def append_trades(trades: DataFrame, destination: Destination, echo: bool = Fals
 
 
 def deliver(
-    trades: DataFrame, subscriptions: DataFrame, destination: Destination, symbol: str = "sym"
+    trades: DataFrame,
+    subscriptions: DataFrame,
+    destination: Destination,
+    symbol: str = "sym",
+    recent: DataFrame | None = None,
 ) -> LiveResult:
     """Append the `fan_out` to the table `deliveries`, from which `read_deliveries` serves it."""
     layout = _layout_file(destination.spark, destination.folder)
@@ -73,14 +84,20 @@ def deliver(
         n_subscribers = subscriptions.agg(F.approx_count_distinct("subscriber_id")).first()[0]
         layout.publish_text(str(min(1 + n_subscribers // SUBSCRIBERS_PER_MAILBOX, MAX_MAILBOXES)))
     mailbox = _mailbox(F.col("subscriber_id"), layout)
-    addressed = fan_out(trades, subscriptions, symbol).withColumn("mailbox", mailbox)
+    addressed = fan_out(trades, subscriptions, symbol, recent).withColumn("mailbox", mailbox)
     written = destination.append("deliveries", addressed, partition_by=["mailbox"])
     return written.view(lambda rows: rows.drop("mailbox"))
 
 
-def publish(trades: DataFrame, subscriptions: DataFrame, destination: Destination) -> LiveResult:
+def publish(
+    trades: DataFrame,
+    subscriptions: DataFrame,
+    destination: Destination,
+    recent: DataFrame | None = None,
+) -> LiveResult:
     """Log every trade, wanted or not, and deliver it. The result is all deliveries."""
-    return deliver(trades, subscriptions, destination).alongside(append_trades(trades, destination))
+    deliveries = deliver(trades, subscriptions, destination, recent=recent)
+    return deliveries.alongside(append_trades(trades, destination))
 
 
 def read_deliveries(spark: SparkSession, folder: str, subscriber_id: int) -> DataFrame:

@@ -16,6 +16,7 @@ from marketframe.plans import accounts, research
 from marketframe.plans.loading import Inputs
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.run import Run
+from marketframe.streaming.outputs import Destination
 from tests.compare import assert_same_rows, stated
 from tests.market import session_options
 
@@ -59,6 +60,7 @@ def largest_share(rows):
         "intraday_price_statistics",
         "ticks_with_index_level",
         "tick_publisher",
+        "stream_message_relay",
         "stream_account_values",
     ],
 )
@@ -76,6 +78,21 @@ def test_a_hot_key_is_split_over_tasks(spark, as_if_large, hot_key):
     assert largest_share(joined) < 0.25 < 0.5 < largest_share(facts.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize("n_recent", [0, 4000])
+def test_a_streams_hot_key_is_split_with_or_without_recent_rows(
+    spark, tmp_path, as_if_large, n_recent
+):
+    facts = spark.range(40_000).withColumn("key", F.expr("if(id % 2 = 0, 7, id % 1000)"))
+    facts.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(facts.schema).parquet(str(tmp_path / "in"))
+    lookup = spark.range(900).selectExpr("id AS key", "id AS found")
+    joined = lookup_join(stream, lookup, ["key"], recent=facts.limit(n_recent))
+    stamped = joined.withColumn("task", F.spark_partition_id())
+    written = Destination(spark, str(tmp_path / "out")).append("joined", stamped).finish()
+    assert_same_rows(written.drop("task"), facts.join(lookup, "key"))
+    assert written.groupBy("task").count().agg(F.max("count")).first()[0] < 10_000
+
+
 def test_a_hot_tickers_raw_rows_are_split_when_the_ticker_list_is_large(
     spark, small_dir, as_if_large, capsys
 ):

@@ -9,7 +9,7 @@ from marketframe import FeatureConfig, Settings
 from marketframe.operators.bars import merge_duplicate_bars
 from marketframe.operators.calendar import pack_histories, read_calendar
 from marketframe.operators.signals import ewma_volatility
-from marketframe.operators.technicals import technicals
+from marketframe.operators.technicals import session_changes, technicals
 from marketframe.plans.run import Run
 from tests.compare import assert_same_rows
 from tests.market import series_of, typed_bars
@@ -55,6 +55,11 @@ def test_a_morning_with_only_opens_is_kept_unless_asked_otherwise(spark):
     assert stale_flags(spark, keep_open_only=False, A=[1, (2, None)]) == [False, True]
 
 
+def test_the_latest_close_may_be_that_of_a_stale_date(spark):
+    sessions = session_changes(typed_bars(spark, VIX=[900, 1000, 1000.01]), FeatureConfig())
+    assert series_of(sessions, "latest_close", "VIX") == [1000.01, 1000.01]
+
+
 def test_averages_need_all_their_closes_and_skip_stale_dates(spark):
     config = FeatureConfig(ma_windows=(3,))
     table = technicals_of(spark, config, A=[1, 2, 2, 3, None, 5, 6, 7], B=[1, 2, 2, 3, 4, 5, 6, 7])
