@@ -43,9 +43,9 @@ def merge_duplicate_bars(bars: DataFrame) -> DataFrame:
     """
     usable = bars.where(F.col("date").isNotNull() & has_price())
     means = {name: F.avg(name) for name in PRICES}
-    # Summing copies can change a close's last bit, and with it a change that is rounded at a tie.
-    all_agree = F.min("close") == F.max("close")
-    means["close"] = F.when(all_agree, F.max("close")).otherwise(means["close"])
+    # Summing copies changes a price's last bits, which shows once a return is taken or rounded.
+    for name in ("open", "close"):
+        means[name] = F.when(F.min(name) == F.max(name), F.max(name)).otherwise(means[name])
     return usable.groupBy(*KEYS).agg(*(mean.alias(name) for name, mean in means.items()))
 
 

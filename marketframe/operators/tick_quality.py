@@ -19,7 +19,6 @@ from marketframe.operators.ranking import sort_into_chunks, with_position
 from marketframe.operators.ticks import (
     SYMBOL_SESSION,
     TICK_COLUMNS,
-    clean_ticks,
     has_valid_price,
     in_trade_order,
     is_replay,
@@ -86,15 +85,14 @@ def reconcile_ticks_with_bars(
     # One row per session of the trade log, so it is safe to broadcast.
     sessions = F.broadcast(ticks.select(F.col("session_date").alias("date")).distinct())
     daily = merge_duplicate_bars(bars.join(sessions, "date", "left_semi")).drop("open")
-    trades = clean_ticks(regular_ticks(ticks)).withColumns(
-        {"ticker": F.col("sym"), "date": F.col("session_date")}
-    )
+    daily = daily.withColumnsRenamed(dict(zip(KEYS, SYMBOL_SESSION)))
     price = F.col("price")
     is_outside = (price - F.col("high") > tolerance) | (F.col("low") - price > tolerance)
     tick_close, bar_close = F.max(in_trade_order())["price"], F.max("close")
+    # Joining first keeps symbols without bars out of the shuffle that drops the replays.
     return (
-        lookup_join(trades, daily, KEYS)
-        .groupBy(*KEYS)
+        unique_ticks(lookup_join(valid_ticks(regular_ticks(ticks)), daily, SYMBOL_SESSION))
+        .groupBy(F.col("sym").alias("ticker"), F.col("session_date").alias("date"))
         .agg(
             F.count("*").alias("n_ticks"),
             tick_close.alias("tick_close"),

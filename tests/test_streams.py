@@ -103,6 +103,15 @@ def test_the_publisher_logs_all_and_each_subscriber_reads_its_own(spark, awkward
         assert_same_rows(own, deliveries.where(F.col("subscriber_id") == subscriber))
 
 
+def test_a_new_subscriber_gets_only_the_ticks_that_land_afterwards(spark, tmp_path, settings):
+    for number in (1, 2):
+        tick, request = (number, RUN_DATE, 0, "A", 1.0), (number, "trade", "A")
+        landing = land(tmp_path / "in", trade_ticks=[tick], subscriptions=[request])
+        deliveries = live.tick_publisher(spark, landing, settings)
+    received = deliveries.select("subscriber_id", "tick_id").collect()
+    assert sorted(received) == [(1, 1), (1, 2), (2, 2)]
+
+
 def test_the_listener_reports_its_schema_and_unusual_messages(spark, awkward_dir, settings, caplog):
     with caplog.at_level(logging.INFO, "marketframe"):
         live.tick_listener(spark, awkward_dir, settings)

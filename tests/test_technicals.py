@@ -31,9 +31,9 @@ def test_repeated_bars_are_averaged_field_by_field(spark):
     assert (bar.open, bar.high, bar.close) == (11, None, 20)
 
 
-def test_copies_of_a_bar_keep_its_close_to_the_last_bit(spark):
+def test_copies_of_a_bar_keep_its_open_and_close_to_the_last_bit(spark):
     copies = typed_bars(spark, A=[0.1]).withColumn("copy", F.explode(F.lit([1, 2, 3])))
-    assert merge_duplicate_bars(copies).first().close == 0.1
+    assert merge_duplicate_bars(copies).select("open", "close").first() == (0.1, 0.1)
 
 
 def test_a_hole_shows_no_change_and_the_next_close_spans_it(spark):
