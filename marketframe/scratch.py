@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,3 +37,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, for results that are read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a table that is part of the plan, so that reading it starts no Python task."""
+    row_type = DataType.fromDDL(schema)
+    batch = pa.RecordBatch.from_struct_array(pa.array(list(rows), to_arrow_type(row_type)))
+    return spark.createDataFrame(pa.Table.from_batches([batch]), row_type)
