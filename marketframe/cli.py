@@ -119,6 +119,8 @@ def _add_job_arguments(run: argparse.ArgumentParser) -> None:
     inputs.add_argument("--run-date", type=as_date, help="the morning to run for")
     inputs.add_argument("--start", type=as_date, help="first date of the history")
     inputs.add_argument("--end", type=as_date, help="last date of the history")
+    inputs.add_argument("--dataset-start", type=as_date, help="first date cut from the matrix")
+    inputs.add_argument("--dataset-end", type=as_date, help="last date cut from the matrix")
     inputs.add_argument("--training-date", type=as_date, help="run date that models learn from")
     inputs.add_argument("--strict", action="store_true", help="fail on unreadable dates")
     for name in ("loaded", "universe", "traded"):

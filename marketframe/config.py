@@ -45,6 +45,11 @@ class FeatureConfig:
         if not (0 <= self.decimals <= 6 and 0 <= self.index_decimals <= 6):
             raise ValueError("moving averages can be quoted with 0 to 6 decimals")
 
+    @property
+    def longest_window(self) -> int:
+        """The most sessions that a row of the technicals looks at."""
+        return max(*self.ma_windows, self.vol_window)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -52,8 +57,12 @@ class Settings:
 
     Attributes:
         run_date: The morning the job runs for. Nothing in the library reads the clock.
-        start: First date of the history, included.
-        end: Last date of the history, included; the run date if not given.
+        start: First date of the history that the matrix is built from, included. Features need
+            a year of it to warm up, so to ask for fewer dates use `dataset_start` instead.
+        end: Last date of that history, included; the run date if not given.
+        dataset_start: First date of the datasets and training examples, included. They are cut
+            from the matrix last, so one saved matrix serves any range.
+        dataset_end: Their last date, included. Both default to the bounds of the history.
         training_date: The pinned run date of the matrix that models are trained on.
         output_dir: Where snapshots, tables, models and stream checkpoints are kept and found
             again. Without it a job works in a new folder under `spark.checkpoint.dir`.
@@ -72,6 +81,8 @@ class Settings:
     run_date: dt.date = dt.date(2018, 10, 31)
     start: dt.date = dt.date(2017, 1, 1)
     end: dt.date | None = None
+    dataset_start: dt.date | None = None
+    dataset_end: dt.date | None = None
     training_date: dt.date = dt.date(2018, 10, 31)
     output_dir: str | None = None
     sources: Mapping[str, str] = field(default_factory=dict)
@@ -87,8 +98,9 @@ class Settings:
     def __post_init__(self) -> None:
         for name in ("run_date", "start", "training_date"):
             object.__setattr__(self, name, as_date(getattr(self, name)))
-        if self.end is not None:
-            object.__setattr__(self, "end", as_date(self.end))
+        for name in ("end", "dataset_start", "dataset_end"):
+            if getattr(self, name) is not None:
+                object.__setattr__(self, name, as_date(getattr(self, name)))
         if any(isinstance(tickers, str) for tickers in (self.loaded, self.universe, self.traded)):
             raise ValueError("tickers must be given as a list, even if there is only one")
 
@@ -97,5 +109,10 @@ class Settings:
         """Last date of the history, included."""
         return self.end or self.run_date
 
+    @property
+    def dataset_range(self) -> tuple[dt.date, dt.date]:
+        """First and last date of the datasets, both included."""
+        return self.dataset_start or self.start, self.dataset_end or self.last_date
+
 
 DEFAULTS = Settings()

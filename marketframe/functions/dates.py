@@ -58,6 +58,11 @@ def epoch_ms_of(timestamp: Column) -> Column:
     return slot_number(F.timestamp_diff("MICROSECOND", _epoch(), timestamp), 1000)
 
 
+def clock_hour(timestamp: Column) -> Column:
+    """The whole hours from 1970 to a zone-less timestamp."""
+    return slot_number(epoch_ms_of(timestamp), HOUR_MS)
+
+
 def slot_number(moment: Column, width: int) -> Column:
     """Which of the back-to-back intervals of `width`, counted from zero, holds `moment`."""
     return F.call_function("div", slot_start(moment, width), F.lit(width))

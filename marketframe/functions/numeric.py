@@ -30,5 +30,5 @@ def comparable(value: Column) -> Column:
 
 
 def whole_units(value: Column, decimals: int) -> Column:
-    """`value` counted in its last decimal, as a whole number; null beyond 19 digits."""
-    return F.when(F.abs(value) < 10.0 ** (19 - decimals), F.rint(value * 10.0**decimals))
+    """`value` counted in its last decimal, as a whole number."""
+    return F.rint(value * 10.0**decimals)

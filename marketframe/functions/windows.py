@@ -45,37 +45,58 @@ class SlidingSums:
 
     Spark adds up a sliding frame anew for every row, so these are differences of running totals
     instead. To keep an old outlier from leaving noise in all later sums, a term's high and low
-    digits have separate totals, each of which a double holds exactly.
+    digits have separate totals, each of which a double holds exactly. The rare term that is too
+    large even for those is put on a list, and is added only to the frames that hold it.
 
-    Each term is given by name as a list of factors: whole numbers of up to 19 digits. Build the
-    formulas with this object, and select them from the rows that `accumulate` returns.
+    Each term is given by name as a list of factors, which are whole numbers. Build the formulas
+    with this object first, and select them from the rows that `accumulate` then returns.
     """
 
     PART_SIZE = 2.0**36
+    # One running count tallies all terms in its low bits and the oversized ones above them.
+    OVERSIZED = 2**32
 
     def __init__(self, **factors: Sequence[Column]) -> None:
         self._terms = {name: reduce(operator.mul, of_term) for name, of_term in factors.items()}
         self._parts = {name: range(len(of_term) + 1) for name, of_term in factors.items()}
+        self._gains: dict[str, str] = {}
 
     def total(self, name: str, sessions: int) -> Column:
         """The sum of the named term over the last `sessions` rows."""
-        return F.expr(" + ".join(_gain(f"{name}_total_{n}", sessions) for n in self._parts[name]))
+        exact = " + ".join(self._gain(f"{name}_total_{n}", sessions) for n in self._parts[name])
+        n_listed = f"int({self._gain(f'{name}_count', sessions)} div {self.OVERSIZED})"
+        listed = f"slice({name}_oversized, -{n_listed}, {n_listed})"
+        return F.expr(f"{exact} + if({n_listed} = 0, 0, aggregate({listed}, 0D, (a, b) -> a + b))")
 
     def is_complete(self, name: str, sessions: int) -> Column:
         """Whether there are that many rows, and all of them have the term."""
-        return F.expr(f"{_gain(f'{name}_count', sessions)} = {sessions}")
+        return F.expr(f"{self._gain(f'{name}_count', sessions)} % {self.OVERSIZED} = {sessions}")
 
     def accumulate(self, rows: DataFrame) -> DataFrame:
-        """Add the running totals. Spark prunes those that no formula uses."""
+        """Add what the formulas refer to. Spark prunes whatever is not selected in the end."""
         totals = {}
-        for name, rest in self._terms.items():
-            totals[f"{name}_count"] = F.count(rest)
-            for n in reversed(self._parts[name]):
-                part = F.rint(rest / self.PART_SIZE**n) * self.PART_SIZE**n if n else rest
-                totals[f"{name}_total_{n}"] = F.sum(part)
-                rest -= part
-        so_far = up_to_now(by_ticker())
-        return rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
+        for name, parts in self._parts.items():
+            term = f"{name}_term"
+            fits = f"abs({term}) < {self.PART_SIZE ** len(parts)}D"
+            tally = f"if({term} IS NULL, 0, if({fits}, 1, {1 + self.OVERSIZED}))"
+            totals[f"{name}_count"] = f"sum({tally})"
+            totals[f"{name}_oversized"] = f"collect_list(if({fits}, NULL, {term}))"
+            rest = f"if({fits}, {term}, 0)"
+            for n in reversed(parts):
+                size = f"{self.PART_SIZE**n}D"
+                part = f"rint({rest} / {size}) * {size}" if n else rest
+                totals[f"{name}_total_{n}"], rest = f"sum({part})", f"({rest} - {part})"
+        so_far = "OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING)"
+        return (
+            rows.withColumns({f"{name}_term": term for name, term in self._terms.items()})
+            .selectExpr("*", *(f"{total} {so_far} AS {name}" for name, total in totals.items()))
+            .selectExpr("*", *(f"{gain} AS {name}" for name, gain in self._gains.items()))
+        )
+
+    def _gain(self, running_total: str, sessions: int) -> str:
+        name = f"{running_total}_gain_{sessions}"
+        self._gains[name] = f"{running_total} - coalesce({_lag(running_total, sessions)}, 0)"
+        return name
 
 
 class Offsets:
@@ -101,7 +122,3 @@ class Offsets:
 
 def _lag(name: str, sessions: int) -> str:
     return f"lag(`{name}`, {sessions}) OVER (PARTITION BY ticker ORDER BY date)"
-
-
-def _gain(running_total: str, sessions: int) -> str:
-    return f"({running_total} - coalesce({_lag(running_total, sessions)}, 0))"

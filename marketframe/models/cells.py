@@ -1,10 +1,11 @@
 """A spatial index over return vectors, so that a fund meets only funds that may resemble it.
 
 Each unit vector is sketched as its leading principal coordinates plus the length of the rest.
-Two sketches are never further apart than the vectors themselves, so whatever the triangle
-inequality rules out between sketches is ruled out for certain. Funds belong to the cell of the
-nearest pivot. Comparisons happen in tiles of bounded size, as one matrix product per tile, and
-only each tile's findings leave the task.
+Two sketches are never further apart than the vectors themselves, so whatever is ruled out between
+sketches is ruled out for certain. Pivots come from halving a sample of the sketches recursively
+along its widest direction, and funds belong to the cell of the nearest pivot. Comparisons happen
+in tiles of bounded size, as one matrix product per tile, and only each tile's findings leave the
+task.
 """
 
 import math
@@ -19,75 +20,127 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketframe.models.algebra import as_matrix, per_vector
-from marketframe.models.vectors import principal_axes, top_vectors, unit_vectors, vector_shape
+from marketframe.models.vectors import principal_axes, unit_vectors, vector_shape
 from marketframe.scratch import materialize
 
 SKETCH_AXES = 24
+CELL_SIZE = 256
 MIN_CELLS = 4
-MAX_CELLS = 2048
+# Cells keep their size up to eight million funds; their shapes then take 20 MB in every task.
+MAX_CELLS = 32_768
+SAMPLES_PER_CELL = 16
+BOUNDS_PER_STEP = 1 << 21
 ROUNDING_MARGIN = 1e-6
 
 
 class Tile(NamedTuple):
-    """Visitors' and members' tickers, how many funds each member stands for, and a matrix of
-    their correlations, which is -inf where a fund meets itself.
+    """Some visitors of a `cell` and some of its members.
+
+    Both sides have tickers, and the number of funds that each stands for. A visitor `is_guest`
+    if it lives in another cell. The matrix of correlations is -inf where a fund meets itself.
     """
 
+    cell: int
     visitors: np.ndarray
+    visitor_copies: np.ndarray
+    is_guest: np.ndarray
     members: np.ndarray
-    n_copies: np.ndarray
+    member_copies: np.ndarray
     correlations: np.ndarray
 
 
+class Shapes(NamedTuple):
+    """The axes of the sketches, and per cell its pivot, size, and the box around its members."""
+
+    axes: np.ndarray
+    pivots: np.ndarray
+    sizes: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def preference(self, returns: np.ndarray) -> np.ndarray:
+        """Per fund, all cells by the falling correlation that their members have on average."""
+        expected = unit_vectors(returns) @ self.axes @ self.pivots[:, :-1].T
+        return np.argsort(np.where(self.sizes > 0, -expected, np.inf), axis=1, kind="stable")
+
+    def best_possible(self, returns: np.ndarray) -> np.ndarray:
+        """For each fund and cell, a correlation that no member of the cell can exceed."""
+        squared_distances = np.zeros((len(returns), len(self.sizes)))
+        for place, low, high in zip(_sketch(returns, self.axes).T, self.lows.T, self.highs.T):
+            squared_distances += (np.clip(place[:, None], low, high) - place[:, None]) ** 2
+        return np.where(self.sizes > 0, 1 - squared_distances / 2, -np.inf)
+
+
 TileReader = Callable[[Tile], dict[str, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Funds (`ticker`, `vector`, `n_copies`, `cell`) and up to `MAX_CELLS` cells' shapes."""
+    """Funds (`ticker`, `vector`, `n_copies`, their `home` and equal `cell`) and their cells."""
 
     members: DataFrame
-    axes: np.ndarray
-    pivots: np.ndarray
-    radii: np.ndarray
+    shapes: Shapes
     tile_size: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, tile_size: int) -> "Cells":
-        """Index non-empty vectors, with pivots drawn by a hash of the ticker."""
+    def build(cls, vectors: DataFrame, tile_size: int, cell_size: int = CELL_SIZE) -> "Cells":
+        """Index non-empty vectors, with pivots fitted to a sample drawn by a hash of the ticker."""
         n_funds, length = vector_shape(vectors)
         axes = principal_axes(vectors, length)[1][:, :SKETCH_AXES]
-        n_cells = min(max(math.ceil(2 * n_funds / tile_size), MIN_CELLS), MAX_CELLS)
-        pivots = _sketch(top_vectors(vectors, F.xxhash64("ticker"), n_cells), axes)
-
-        def nearest_pivot(returns: np.ndarray) -> np.ndarray:
-            cosines = _sketch(returns, axes) @ pivots.T
-            return np.column_stack([cosines.argmax(axis=1), _angle(cosines.max(axis=1))])
-
-        nearest = per_vector(nearest_pivot)
-        members = materialize(
-            vectors.withColumns({"cell": nearest[0].cast("int"), "angle": nearest[1]})
-        )
-        radii = np.full(len(pivots), -np.inf)
-        for cell, radius in members.groupBy("cell").agg(F.max("angle")).collect():
-            radii[cell] = radius
-        return cls(members.drop("angle"), axes, pivots, radii, tile_size)
-
-    def visits(self, funds: DataFrame) -> DataFrame:
-        """Members with a `floor`, once for each other cell in which a correlation may reach it."""
-        axes, pivots, radii = self.axes, self.pivots, self.radii
+        n_cells = min(max(math.ceil(n_funds / cell_size), MIN_CELLS), MAX_CELLS, n_funds)
+        drawn = vectors.select("ticker").orderBy(F.xxhash64("ticker"), "ticker")
+        sample = vectors.join(F.broadcast(drawn.limit(SAMPLES_PER_CELL * n_cells)), "ticker")
+        sketches = sample.select("ticker", per_vector(lambda returns: _sketch(returns, axes)))
+        pivots = np.array(_halve(as_matrix(sketches.toArrow().sort_by("ticker")[1]), n_cells))
+
+        def locate(returns: np.ndarray) -> np.ndarray:
+            places = _sketch(returns, axes)
+            homes = [
+                ((pivots**2).sum(axis=1) - 2 * places[rows] @ pivots.T).argmin(axis=1)
+                for rows in _steps(len(places), n_cells)
+            ]
+            return np.column_stack([places, np.concatenate(homes)])
+
+        placed = vectors.withColumn("place", per_vector(locate))
+        members = materialize(placed.withColumn("home", F.element_at("place", -1).cast("int")))
+        coordinates = [F.col("place")[axis] for axis in range(pivots.shape[1])]
+        corners = (F.array(*map(extreme, coordinates)) for extreme in (F.min, F.max))
+        boxes = members.groupBy("home").agg(F.count("*"), *corners).toArrow()
+        sizes, (lows, highs) = np.zeros(n_cells, int), np.zeros((2, *pivots.shape))
+        used = boxes[0].to_numpy()
+        sizes[used], lows[used], highs[used] = boxes[1], as_matrix(boxes[2]), as_matrix(boxes[3])
+        members = members.drop("place").withColumn("cell", F.col("home"))
+        return cls(members, Shapes(axes, pivots, sizes, lows, highs), tile_size)
+
+    def possible_visits(self, floor: float) -> DataFrame:
+        """Members, once for each later cell in which a correlation may reach `floor`.
+
+        Two funds from different cells thus meet only once, in the later of them.
+        """
+        shapes = self.shapes
 
-        @F.arrow_udf("array<int>")
-        def reachable(vectors: pa.Array, cells: pa.Array, floors: pa.Array) -> pa.Array:
-            home = cells.to_numpy()
-            best = _best_possible(_sketch(as_matrix(vectors), axes), home, pivots, radii)
-            worth_it = best >= floors.to_numpy()[:, None] - ROUNDING_MARGIN
-            worth_it[np.arange(len(home)), home] = False
-            offsets = np.append(0, worth_it.sum(axis=1).cumsum()).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, worth_it.nonzero()[1].astype(np.int32))
+        def choose(returns: np.ndarray, homes: np.ndarray) -> np.ndarray:
+            is_later = np.arange(len(shapes.sizes)) > homes[:, None]
+            return is_later & (shapes.best_possible(returns) >= floor - ROUNDING_MARGIN)
 
-        cell = F.explode(reachable("vector", "cell", "floor")).alias("cell")
-        return funds.select("ticker", "vector", "n_copies", cell)
+        return self._visits(self.members, choose)
+
+    def promising_visits(self, funds: DataFrame, n_cells: int, n_others: int) -> DataFrame:
+        """Some members, once for their own cell and each of the `n_cells` that they prefer.
+
+        More cells follow only if those do not hold `n_others` other funds.
+        """
+        shapes = self.shapes
+
+        def choose(returns: np.ndarray, homes: np.ndarray) -> np.ndarray:
+            order = shapes.preference(returns)
+            n_met_before = shapes.sizes[order].cumsum(axis=1) - shapes.sizes[order]
+            is_wanted = (np.arange(order.shape[1]) < n_cells) | (n_met_before <= n_others)
+            chosen = np.empty_like(is_wanted)
+            np.put_along_axis(chosen, order, is_wanted | (order == homes[:, None]), axis=1)
+            return chosen
+
+        return self._visits(funds, choose)
 
     def compare(self, visitors: DataFrame, read: TileReader, schema: pa.Schema) -> DataFrame:
         """Correlate visitors with the members of their `cell`; return what `read` makes of it.
@@ -108,6 +161,7 @@ class Cells:
                 "ticker",
                 "vector",
                 "n_copies",
+                "home",
                 F.lit(own == "row").alias("is_visitor"),
                 F.pmod(F.xxhash64("ticker"), F.col(f"n_{own}s")).alias(own),
                 F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
@@ -120,6 +174,20 @@ class Cells:
         by_tile = tiles.groupBy("cell", "row", "column")
         return by_tile.applyInArrow(on_tile, from_arrow_schema(schema))
 
+    def _visits(
+        self, funds: DataFrame, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> DataFrame:
+        n_cells = len(self.shapes.sizes)
+
+        @F.arrow_udf("array<int>")
+        def chosen(vectors: pa.Array, homes: pa.Array) -> pa.Array:
+            returns, homes = as_matrix(vectors), homes.to_numpy()
+            masks = (choose(returns[rows], homes[rows]) for rows in _steps(len(homes), n_cells))
+            cells = [np.flatnonzero(of_fund) for mask in masks for of_fund in mask]
+            return pa.array(cells).cast(pa.list_(pa.int32()))
+
+        return funds.withColumn("cell", F.explode(chosen("vector", "home")))
+
 
 def _read_tile(tile: pa.Table, read: TileReader, schema: pa.Schema) -> pa.Table:
     is_visitor = tile["is_visitor"].to_numpy()
@@ -130,8 +198,10 @@ def _read_tile(tile: pa.Table, read: TileReader, schema: pa.Schema) -> pa.Table:
     correlations = np.clip(units[is_visitor] @ units[~is_visitor].T, -1, 1)
     _, rows, columns = np.intersect1d(visitors, members, return_indices=True)
     correlations[rows, columns] = -np.inf
-    n_copies = tile["n_copies"].filter(~is_visitor).to_numpy()
-    return pa.table(read(Tile(visitors, members, n_copies, correlations)), schema)
+    cell, copies = tile["cell"][0].as_py(), tile["n_copies"].to_numpy()
+    is_guest = tile["home"].to_numpy()[is_visitor] != cell
+    sides = visitors, copies[is_visitor], is_guest, members, copies[~is_visitor]
+    return pa.table(read(Tile(cell, *sides, correlations)), schema)
 
 
 def _sketch(returns: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -140,20 +210,18 @@ def _sketch(returns: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return np.column_stack([leading, np.linalg.norm(units - leading @ axes.T, axis=1)])
 
 
-def _best_possible(
-    sketches: np.ndarray, home: np.ndarray, pivots: np.ndarray, radii: np.ndarray
-) -> np.ndarray:
-    """For each fund and cell, a correlation that no member of the cell can exceed.
-
-    A member lies within the cell's radius of its pivot, and beyond the plane halfway between
-    that pivot and the fund's own.
-    """
-    cosines = sketches @ pivots.T
-    by_radius = np.cos(np.clip(_angle(cosines) - radii, 0, np.pi))
-    apart = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0)) + ROUNDING_MARGIN
-    to_plane = np.maximum(cosines[np.arange(len(home)), home, None] - cosines, 0) / apart
-    return np.minimum(by_radius, 1 - to_plane**2 / 2)
+def _halve(points: np.ndarray, n_cells: int) -> list[np.ndarray]:
+    """The means of equally large parts, cut recursively across their widest direction."""
+    centre = points.mean(axis=0)
+    if n_cells == 1:
+        return [centre]
+    spread = points - centre
+    ordered = points[np.argsort(spread @ np.linalg.eigh(spread.T @ spread)[1][:, -1])]
+    half = n_cells // 2
+    cut = len(points) * half // n_cells
+    return _halve(ordered[:cut], half) + _halve(ordered[cut:], n_cells - half)
 
 
-def _angle(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1, 1))
+def _steps(n_funds: int, n_cells: int) -> list[slice]:
+    size = 1 + BOUNDS_PER_STEP // n_cells
+    return [slice(start, start + size) for start in range(0, n_funds, size)]

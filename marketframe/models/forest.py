@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketframe.columns import KEYS
 
+LABEL_LIMIT = 5.0
 REPORT = (
     "kind string, ticker string, date date, forecast double, actual double,"
     " feature string, importance double"
@@ -35,12 +36,14 @@ def fit_forest(
     rows: DataFrame,
     features: Sequence[str],
     label: str,
+    label_limit: float | None = LABEL_LIMIT,
     n_trees: int = 40,
     depth: int = 5,
-    label_limit: float = 5.0,
 ) -> PipelineModel:
-    """Fit on all rows. Labels are clipped, or one hundredfold price would decide every split."""
-    clipped = F.greatest(F.least(F.col(label), F.lit(label_limit)), F.lit(-label_limit))
+    """Fit on all rows, with labels clipped to plus or minus `label_limit` unless that is None."""
+    if label_limit is not None:
+        clipped = F.greatest(F.least(F.col(label), F.lit(label_limit)), F.lit(-label_limit))
+        rows = rows.withColumn(label, clipped)
     forest = RandomForestRegressor(
         labelCol=label,
         predictionCol="forecast",
@@ -51,7 +54,7 @@ def fit_forest(
         seed=0,
     )
     inputs = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[inputs, forest]).fit(rows.withColumn(label, clipped))
+    return Pipeline(stages=[inputs, forest]).fit(rows)
 
 
 def forest_report(model: PipelineModel | None, test: DataFrame, label: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ridge regression from sums of products, which one aggregation gives for any number of groups.
 
 All models minimise the sum of squared errors plus `penalty` times the sum of squared weights.
-The intercept is not penalised and features are not rescaled. Rows must have no nulls.
+The intercept is not penalised and features are not rescaled. Training rows have no nulls.
 """
 
 import datetime as dt
@@ -50,15 +50,20 @@ def fit_ridge(
 
 def score(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Apply one pooled model. A row that lacks a feature stays unscored; nothing is imputed."""
-    weights = dict(sorted(model.select("term", "weight").collect()))
-    intercept = F.lit(weights.pop(INTERCEPT, None)).cast("double")
-    columns.require(weights, rows.columns)
-    forecast = sum((F.col(name) * weight for name, weight in weights.items()), intercept)
+    forecast = formula(model, rows.columns)
     return rows.select(
         *KEYS, forecast.alias("scaled_forecast"), forecast.isNotNull().alias("is_scored")
     )
 
 
+def formula(model: DataFrame, available: Sequence[str]) -> Column:
+    """One pooled model as an expression over the `available` columns; null if it is empty."""
+    weights = dict(sorted(model.select("term", "weight").collect()))
+    intercept = F.lit(weights.pop(INTERCEPT, None)).cast("double")
+    columns.require(weights, available)
+    return sum((F.col(name) * weight for name, weight in weights.items()), intercept)
+
+
 def walk_forward(
     rows: DataFrame,
     features: Sequence[str],
@@ -70,16 +75,19 @@ def walk_forward(
     """Forecast each month with a model of the rows dated more than `gap_days` before it.
 
     The rows are summed once, by the first month that may learn from them. Every month's model
-    then comes from those sums, of which there are two for each month.
+    then comes from those sums, of which there are two for each month. A row without a label
+    teaches nothing, but is forecast like any other.
     """
     rows = materialize(rows.withColumn("month", F.trunc("date", "month")))
     usable_from = F.add_months(F.trunc(F.date_add("date", gap_days), "month"), 1)
     totals = F.array(*_product_sums([*features, label]))
-    parts = rows.groupBy("month", usable_from).agg(totals).collect()
+    is_labelled = F.col(label).isNotNull().alias("is_labelled")
+    parts = rows.groupBy("month", usable_from, is_labelled).agg(totals).collect()
+    lessons = sorted(part for part in parts if part.is_labelled)
 
     fits = []
     for month in {part.month for part in parts}:
-        known = np.array([sums for _, usable, sums in sorted(parts) if usable <= month])
+        known = np.array([sums for _, usable, _, sums in lessons if usable <= month])
         if len(known) and (n_train := int(known[:, 0].sum())) >= min_rows:
             weights = _solve(_unpack(known.sum(axis=0, keepdims=True)), penalty)[0]
             fits.append((month, n_train, weights.tolist()))

@@ -1,6 +1,7 @@
 """Funds that move alike: each fund's closest substitutes, and families of near copies.
 
-Both results are exact. Funds with identical returns are set aside before anything is compared,
+Families are exact. Substitutes are sought in a few promising cells, so the work grows only in
+proportion to the funds. Funds with identical returns are set aside before anything is compared,
 so even a very large group of copies costs no more than a few funds.
 """
 
@@ -11,20 +12,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.models.cells import Cells, Tile
+from marketframe.models.cells import CELL_SIZE, Cells, Tile
 from marketframe.operators.components import connected_components
 from marketframe.operators.joins import lookup_join
 from marketframe.scratch import materialize
 
 TILE_SIZE = 2048
+MIN_VISITS = 12
+N_TRIALS = 200
+TRIAL_HITS = 0.96
 CANDIDATES = pa.schema(
-    {"ticker": pa.string(), "neighbour": pa.string(), "correlation": pa.float64()}
+    {"ticker": "string", "neighbour": "string", "correlation": "double", "cell": "int64"}
 )
 LINKS = pa.schema({"ticker": pa.string(), "relative": pa.string(), "n_links": pa.int64()})
 
 
-def similar_funds(vectors: DataFrame, count: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The `count` other funds that correlate most with each fund.
+def similar_funds(
+    vectors: DataFrame, count: int = 5, tile_size: int = TILE_SIZE, cell_size: int = CELL_SIZE
+) -> DataFrame:
+    """The `count` other funds that correlate most with each fund, of those in the cells it visits.
 
     Of identical funds only `count` + 1 are searched, which is all that any fund can need. The
     others simply get the first of them as neighbours.
@@ -42,12 +48,33 @@ def similar_funds(vectors: DataFrame, count: int = 5, tile_size: int = TILE_SIZE
     others = funds.select("ticker", "digest").join(searched, "ticker", "left_anti")
     copied = lookup_join(others, first_copies, ["digest"]).drop("digest")
 
-    cells = Cells.build(searched.select("ticker", "vector", F.lit(1).alias("n_copies")), tile_size)
-    return _nearest(cells, count).unionByName(copied)
+    distinct = searched.select("ticker", "vector", F.lit(1).alias("n_copies"))
+    cells = Cells.build(distinct, tile_size, cell_size)
+    return _nearest(cells, plan_visits(cells, count), count).drop("cell").unionByName(copied)
+
+
+def plan_visits(cells: Cells, count: int) -> DataFrame:
+    """Send each fund to the cells that are likely to hold its `count` substitutes.
+
+    A fixed number of trial funds is first compared with all. If `MIN_VISITS` cells would hold too
+    few of their true substitutes, as when funds share no factors, all funds visit more.
+    """
+    n_cells, n_visits = len(cells.shapes.sizes), MIN_VISITS
+    if n_cells > MIN_VISITS:
+        trials = materialize(cells.members.orderBy(F.hash("ticker"), "ticker").limit(N_TRIALS))
+        truth = _nearest(cells, cells.promising_visits(trials, n_cells, count), count)
+        tickers, returns = zip(*trials.select("ticker", "vector").collect())
+        places = dict(zip(tickers, cells.shapes.preference(np.array(returns)).argsort(axis=1)))
+        needed = [places[row.ticker][row.cell] + 1 for row in truth.collect()]
+        n_visits = max(n_visits, int(np.quantile(needed, TRIAL_HITS, method="higher")))
+    return cells.promising_visits(cells.members, n_visits, count)
 
 
 def fund_families(
-    vectors: DataFrame, threshold: float = 0.95, tile_size: int = TILE_SIZE
+    vectors: DataFrame,
+    threshold: float = 0.95,
+    tile_size: int = TILE_SIZE,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """Group funds that are connected by correlations of at least `threshold`.
 
@@ -67,9 +94,8 @@ def fund_families(
             F.count("*").alias("n_copies"),
         )
     )
-    cells = Cells.build(originals.drop("digest"), tile_size)
-    away = cells.visits(cells.members.withColumn("floor", F.lit(float(threshold))))
-    visitors = cells.members.unionByName(away)
+    cells = Cells.build(originals.drop("digest"), tile_size, cell_size)
+    visitors = cells.members.unionByName(cells.possible_visits(threshold))
     links = materialize(cells.compare(visitors, partial(_links, threshold=threshold), LINKS))
 
     roots = connected_components(links.select("ticker", "relative")).toDF("ticker", "root")
@@ -94,22 +120,12 @@ def _with_digest(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("digest", F.sha2(F.col("vector").cast("string"), 256))
 
 
-def _nearest(cells: Cells, count: int) -> DataFrame:
-    """Search each fund's own cell, then those that could hold better than its worst neighbour."""
-
-    def keep_best(candidates: DataFrame) -> DataFrame:
-        ranking = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "neighbour")
-        place = F.row_number().over(ranking).alias("place")
-        placed = candidates.select("ticker", place, "neighbour", "correlation")
-        return placed.where(F.col("place") <= count)
-
-    closest = partial(_closest, count=count)
-    at_home = materialize(keep_best(cells.compare(cells.members, closest, CANDIDATES)))
-    worst = at_home.where(F.col("place") == count)
-    floors = worst.select("ticker", F.col("correlation").alias("floor"))
-    seeking = cells.members.join(floors, "ticker", "left").fillna({"floor": -1.0})
-    elsewhere = cells.compare(cells.visits(seeking), closest, CANDIDATES)
-    return keep_best(at_home.drop("place").unionByName(elsewhere))
+def _nearest(cells: Cells, visits: DataFrame, count: int) -> DataFrame:
+    candidates = cells.compare(visits, partial(_closest, count=count), CANDIDATES)
+    ranking = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "neighbour")
+    place = F.row_number().over(ranking).alias("place")
+    placed = candidates.select("ticker", place, "neighbour", "correlation", "cell")
+    return placed.where(F.col("place") <= count)
 
 
 def _closest(tile: Tile, count: int) -> dict[str, np.ndarray]:
@@ -121,6 +137,7 @@ def _closest(tile: Tile, count: int) -> dict[str, np.ndarray]:
         "ticker": tile.visitors[found.nonzero()[0]],
         "neighbour": tile.members[best[found]],
         "correlation": values[found],
+        "cell": np.full(found.sum(), tile.cell),
     }
 
 
@@ -128,7 +145,9 @@ def _links(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
     """Count a tile's links, but name just one relative per fund: enough to connect families."""
     is_linked = tile.correlations >= threshold
     founder = np.concatenate(_local_families(is_linked))
-    n_links = np.append(is_linked @ tile.n_copies, np.zeros_like(tile.n_copies))
+    # A guest's visit is not returned, so its links count for the members too.
+    of_members = (tile.visitor_copies * tile.is_guest) @ is_linked
+    n_links = np.append(is_linked @ tile.member_copies, of_members)
     found = founder >= 0
     return {
         "ticker": np.concatenate([tile.visitors, tile.members])[found],

@@ -1,16 +1,21 @@
 """Account positions: which ones matter, what they are worth, and what they put at risk."""
 
+import math
+from functools import reduce
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.numeric import finite
-from marketframe.operators.joins import lookup_join, task_count
+from marketframe.operators.joins import fits_broadcast, lookup_join, task_count
 from marketframe.operators.technicals import recent_changes
 from marketframe.operators.tickers import Tickers, keep_tickers
+from marketframe.scratch import materialize
 
 STOCK = "STK"
+SCENARIO_BLOCKS = (1, 2, 4, 8, 16, 32, 64)
 
 
 def stock_positions(positions: DataFrame) -> DataFrame:
@@ -62,20 +67,31 @@ def value_at_risk(
 
     A holding's profits in all scenarios are one vector. Ranges of account and ticker keep an
     ordinary account in one task, which then shuffles a single sum for it, and split a huge one.
+    Changes too many to broadcast at once go in blocks of scenarios, of which only the worst
+    profits are kept. If even that fails, the holdings are taken to the changes instead.
     """
     market = session_changes.groupBy("ticker").agg(
         recent_changes(scenarios).alias("changes"), F.max("latest_close").alias("close")
     )
-    held = holdings(positions).repartitionByRange(task_count(positions), "account_id", "ticker")
-    value = F.col("shares") * F.col("close")
-    profits = F.transform("changes", lambda change: value * F.zeroifnull(change) / 100)
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("profits"))))
-    accounts = (
-        lookup_join(held, market.dropna(), ["ticker"])
-        .select("account_id", profits.alias("profits"))
-        .groupBy("account_id")
-        .agg(F.slice(F.sort_array(total), 1, tail).alias("worst"))
-    )
+    market, held = materialize(market.dropna()), holdings(positions)
+    by_account = held.repartitionByRange(task_count(held), "account_id", "ticker")
+
+    def block(first: int, width: int) -> DataFrame:
+        return market.withColumn("changes", F.slice("changes", first + 1, width))
+
+    widths = (math.ceil(scenarios / n_blocks) for n_blocks in SCENARIO_BLOCKS)
+    width = next((width for width in widths if fits_broadcast(block(0, width))), None)
+    if width is None:
+        accounts = _worst_profits(lookup_join(held, market, ["ticker"]), tail)
+    elif width == scenarios:
+        accounts = _worst_profits(by_account.join(F.broadcast(market), "ticker"), tail)
+    else:
+        by_account = materialize(by_account)
+        blocks = (F.broadcast(block(first, width)) for first in range(0, scenarios, width))
+        # Each block is finished before the next is sent, so executors hold one at a time.
+        parts = (materialize(_worst_profits(by_account.join(b, "ticker"), tail)) for b in blocks)
+        worst = F.slice(F.sort_array(F.flatten(F.collect_list("worst"))), 1, tail)
+        accounts = reduce(DataFrame.union, parts).groupBy("account_id").agg(worst.alias("worst"))
     at_risk = 0.0 - F.get("worst", tail - 1)
     # Adding the excess over the value at risk keeps the shortfall from rounding below it.
     excess = F.aggregate("worst", F.lit(0.0), lambda total, profit: total - (profit + at_risk))
@@ -86,13 +102,11 @@ def value_at_risk(
     )
 
 
-def trading_pace(index_open: float | None, calm_pace: float, calm_level: float) -> float:
-    """The share of the way to the target to trade today. Trading is dear in a stressed market.
-
-    Without a usable index level the market is assumed to be twice as stressed as a calm one.
-    """
-    level = index_open if index_open is not None and index_open > 0 else 2 * calm_level
-    return calm_pace * min(1.0, calm_level / level)
+def trading_pace(index_open: float, calm_pace: float, calm_level: float) -> float:
+    """The share of the way to the target to trade today. Trading is dear in a stressed market."""
+    if not index_open > 0:
+        raise ValueError(f"the index level must be positive: {index_open}")
+    return calm_pace * min(1.0, calm_level / index_open)
 
 
 def rebalance_orders(positions: DataFrame, outlook: DataFrame, pace: float) -> DataFrame:
@@ -126,3 +140,12 @@ def rebalance_orders(positions: DataFrame, outlook: DataFrame, pace: float) -> D
         "target_shares",
         "forecast",
     )
+
+
+def _worst_profits(held: DataFrame, tail: int) -> DataFrame:
+    """Per account, its `tail` lowest profits under the `changes` of its holdings."""
+    value = F.col("shares") * F.col("close")
+    profits = F.transform("changes", lambda change: value * F.zeroifnull(change) / 100)
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("profits"))))
+    per_account = held.select("account_id", profits.alias("profits")).groupBy("account_id")
+    return per_account.agg(F.slice(F.sort_array(total), 1, tail).alias("worst"))

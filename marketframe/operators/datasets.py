@@ -2,6 +2,8 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,43 @@ from marketframe.operators.joins import lookup_join
 from marketframe.operators.tickers import Tickers, ticker_table
 
 
+@dataclass(frozen=True)
+class DatasetRequest:
+    """A named wish for a "training" or "inference" table over a range, both ends included."""
+
+    name: str
+    mode: str
+    start: dt.date | str
+    end: dt.date | str
+    features: Sequence[str]
+    labels: Sequence[str]
+
+    def check(self, available: Sequence[str]) -> None:
+        """Fail on an unknown mode or column, or on bounds that are no range of dates."""
+        if self.mode not in ("training", "inference"):
+            raise ValueError(f"request {self.name!r} has the unknown mode {self.mode!r}")
+        if as_date(self.start) > as_date(self.end):
+            raise ValueError(f"request {self.name!r} ends before it starts")
+        check_model_columns(self.features, self.labels, available)
+
+
+def serve_requests(matrix: DataFrame, requests: Sequence[DatasetRequest]) -> DataFrame:
+    """The `model_dataset` of each `request`, stacked; columns that it did not ask for are null."""
+    eligible = {
+        label: lookup_join(matrix, eligible_tickers(matrix, label), ["ticker"], "left_semi")
+        for label in {request.labels[0] for request in requests}
+    }
+
+    def serve(request: DatasetRequest) -> DataFrame:
+        rows = select_model_columns(eligible[request.labels[0]], request.features, request.labels)
+        # Whether a date is complete depends on no other date, so only the range has to be read.
+        rows = slice_dates(rows, request.start, request.end)
+        rows = complete_dates(rows) if request.mode == "training" else rows
+        return rows.select(F.lit(request.name).alias("request"), "*")
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(serve, requests))
+
+
 def model_dataset(
     matrix: DataFrame,
     features: Sequence[str],

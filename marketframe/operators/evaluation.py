@@ -1,18 +1,22 @@
 """Whether a model can be trusted: its errors, its profit after costs, and drift of its inputs."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe import columns
 from marketframe.columns import KEYS
+from marketframe.functions.dates import MARKET_OPEN_MS, MINUTE_MS
 from marketframe.functions.numeric import relative_change
 from marketframe.functions.windows import all_rows, sessions_ago, up_to_now
+from marketframe.operators.ticks import SYMBOL_SESSION, in_trade_order, regular_ticks
 
 # Histogram bins are 2% of their values wide, except around zero, where they stop shrinking.
 BINS_PER_E_FOLD = 50
 FINEST_SCALE = 1e-4
+IS_ACTIVE = "weight != 0 OR trade != 0"
 
 
 def scorecard(forecasts: DataFrame) -> DataFrame:
@@ -30,12 +34,11 @@ def scorecard(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def backtest(forecasts: DataFrame, panel: DataFrame, cost: float) -> DataFrame:
-    """Per session, the return of holding funds in proportion to their `forecast`, open to open.
+def portfolio(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per fund and session, its `weight` in proportion to its `forecast`, and the `trade` to it.
 
-    `panel` has the `open` of every fund and session. Long and short weights add up to 1 in size,
-    and `cost` is paid on every unit by which a weight changes. A holding that lacks a positive
-    open at either end is counted in `n_unpriced` and earns nothing. Returns are not compounded.
+    `panel` has the `open` of every fund and session. Long and short weights add up to 1 in size.
+    `open` is null unless it is positive, and `gain` is the move from it to the next one.
     """
     # One row per session, so it is safe to broadcast.
     stakes = F.broadcast(forecasts.groupBy("date").agg(F.sum(F.abs("forecast")).alias("stake")))
@@ -45,16 +48,25 @@ def backtest(forecasts: DataFrame, panel: DataFrame, cost: float) -> DataFrame:
         .join(stakes, "date", "left")
         .select(*KEYS, "open", F.zeroifnull(F.try_divide("forecast", "stake")).alias("weight"))
     )
-    weight, gain = F.col("weight"), F.col("gain")
-    held = weighted.withColumns(
+    return weighted.withColumns(
         {
             "gain": relative_change(sessions_ago("open", -1), F.col("open")),
-            "traded": F.abs(weight - F.zeroifnull(sessions_ago("weight", 1))),
+            "trade": F.col("weight") - F.zeroifnull(sessions_ago("weight", 1)),
         }
     )
-    gross_return, turnover = F.zeroifnull(F.sum(weight * gain)), F.sum("traded")
+
+
+def backtest(forecasts: DataFrame, panel: DataFrame, cost: float) -> DataFrame:
+    """Per session on which it holds or trades anything, the `portfolio`'s return, open to open.
+
+    `cost` is paid on every unit by which a weight changes. A holding that lacks a positive open
+    at either end is counted in `n_unpriced` and earns nothing. Returns are not compounded.
+    """
+    weight, gain = F.col("weight"), F.col("gain")
+    gross_return, turnover = F.zeroifnull(F.sum(weight * gain)), F.sum(F.abs("trade"))
     sessions = (
-        held.where("weight != 0 OR traded > 0")
+        portfolio(forecasts, panel)
+        .where(IS_ACTIVE)
         .groupBy("date")
         .agg(
             F.count_if(weight > 0).alias("n_long"),
@@ -70,6 +82,34 @@ def backtest(forecasts: DataFrame, panel: DataFrame, cost: float) -> DataFrame:
     return sessions.withColumn("total_return", F.sum("net_return").over(so_far))
 
 
+def slippage(held: DataFrame, ticks: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """Per session and delay in minutes, what filling a `portfolio`'s trades at `ticks` costs.
+
+    A fund with an open is filled at its first regular tick from the bell plus the delay on, and
+    the cost is its trade times the fill's distance from the open. Sessions on which nothing is
+    held or traded have no row.
+    """
+
+    def fill(delay: int) -> Column:
+        is_due = F.col("time_ms") >= MARKET_OPEN_MS + delay * MINUTE_MS
+        return F.min(F.when(is_due, in_trade_order()))["price"]
+
+    fills = regular_ticks(ticks).groupBy(*SYMBOL_SESSION).agg(F.array(*map(fill, delays)))
+    each_delay = F.posexplode(F.lit(list(delays))).alias("place", "delay_minutes")
+    orders = held.join(fills.toDF(*KEYS, "fills"), list(KEYS), "left").select("*", each_delay)
+    distance = relative_change(F.get("fills", "place"), F.col("open"))
+    is_filled, is_unfilled = distance.isNotNull(), distance.isNull() & F.col("open").isNotNull()
+    sessions = orders.groupBy("date", "delay_minutes").agg(
+        F.count_if(is_filled).alias("n_filled"),
+        F.count_if(is_unfilled).alias("n_unfilled"),
+        F.zeroifnull(F.sum(F.when(is_filled, F.abs("trade")))).alias("filled_turnover"),
+        F.zeroifnull(F.sum(F.when(is_unfilled, F.abs("trade")))).alias("unfilled_turnover"),
+        F.zeroifnull(F.sum(F.col("trade") * distance)).alias("slippage"),
+        F.bool_or(F.expr(IS_ACTIVE)).alias("is_active"),
+    )
+    return sessions.where("is_active").drop("is_active")
+
+
 def feature_drift(dataset: DataFrame, recent_from: dt.date) -> DataFrame:
     """Per value column, how its values since `recent_from` differ from the earlier ones.
 

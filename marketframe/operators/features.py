@@ -51,6 +51,11 @@ def trend_features(technicals: DataFrame, universe: Tickers, config: FeatureConf
     return attach_index_eod(funds, technicals, config)
 
 
+def evening_features(funds: DataFrame, config: FeatureConfig) -> DataFrame:
+    """The funds' own horizon and trend features, on the session whose close they describe."""
+    return compute_block(funds, lambda at: horizon_block(at, config) | trend_block(at, config))
+
+
 def feature_matrix(technicals: DataFrame, universe: Tickers, config: FeatureConfig) -> DataFrame:
     """All features and labels of each fund, as seen from each session's open.
 

@@ -11,34 +11,24 @@ from marketframe.scratch import materialize
 BROADCAST_SETTING = "spark.marketframe.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 LANES_PER_TASK = 8
-MIN_STREAM_LANES = 4
-MAX_STREAM_LANES = 256
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    recent: DataFrame | None = None,
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `facts`, which may be a stream, to a lookup table: "inner", "left" or "left_semi".
+    """Join `facts` to a lookup table: "inner", "left" or "left_semi".
 
     The lookup is checkpointed and measured. Within `spark.marketframe.maxBroadcastBytes` it is
     broadcast and the facts do not move. Beyond it both sides are shuffled, with each hot key
     split into lanes that get their own copy of that key's lookup rows.
-
-    A stream cannot be counted ahead. Its hot keys are those of its `recent` rows, and all others
-    get a few lanes in case they flare up. Without such rows every key is taken to be hot.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     lookup = materialize(lookup)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _measure_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    facts, lookup = _with_lane_counts(facts, lookup, on, recent)
+    facts, lookup = _with_lane_counts(facts, lookup, on)
     # The input partition also separates identical rows, and is the same when a task is retried.
     spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
     facts = facts.withColumn("lane", F.pmod(spread, F.col("n_lanes")))
@@ -46,6 +36,18 @@ def lookup_join(
     return facts.drop("n_lanes").join(lookup.drop("n_lanes"), [*on, "lane"], how).drop("lane")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows are within `spark.marketframe.maxBroadcastBytes`."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return _measure_bytes(rows) <= limit
+
+
+def shared_lookup(rows: DataFrame) -> DataFrame:
+    """Checkpoint a table that several joins need, and have it broadcast if it measures small."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -65,22 +67,17 @@ def hot_keys(rows: DataFrame, key_hash: Column, min_share: int = 1) -> DataFrame
 
 
 def _with_lane_counts(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], recent: DataFrame | None
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add `n_lanes` to both sides, so that each lane is a small part of a task's rows."""
-    if facts.isStreaming and (recent is None or recent.isEmpty()):
-        n_lanes = F.lit(min(LANES_PER_TASK * task_count(facts), MAX_STREAM_LANES)).cast("long")
-        return facts.withColumn("n_lanes", n_lanes), lookup.withColumn("n_lanes", n_lanes)
-
-    counted, fewest = (recent, MIN_STREAM_LANES) if facts.isStreaming else (facts, 1)
     # Counting by hash also catches the null key, which a left join has to carry along. Equal
     # keys hash alike only if they have the same type.
     key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    hot = F.broadcast(materialize(hot_keys(counted, key)))
+    hot = F.broadcast(materialize(hot_keys(facts, key)))
 
     def tagged(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("key_hash", key).join(hot, "key_hash", "left").drop("key_hash")
-        return rows.withColumn("n_lanes", F.greatest("n_lanes", F.lit(fewest)))
+        return rows.withColumn("n_lanes", F.coalesce("n_lanes", F.lit(1)))
 
     return tagged(facts), tagged(lookup)
 

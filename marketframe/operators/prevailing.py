@@ -16,6 +16,7 @@ from marketframe.operators.ticks import clean_ticks, in_trade_order, traded_at,
 
 LEVELS_PER_SLOT = 4
 MIN_SLOT_MS = 50
+STRETCH_MS = 10 * MINUTE_MS
 
 
 def mark_positions(positions: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -112,23 +113,44 @@ def attach_index_level(ticks: DataFrame, index_ticker: str) -> DataFrame:
 
 
 def _levels_by_slot(index_ticks: DataFrame, slot_ms: int, last_slot: int) -> DataFrame:
-    """For each slot from a session's first index tick on, the `levels` that can prevail in it."""
+    """For each slot from a session's first index tick on, the `levels` that can prevail in it.
+
+    Slots are linked within stretches of a few minutes, and only one level per stretch passes
+    through the session's window.
+    """
     instants = index_ticks.groupBy("session_date", "time_ms").agg(
         F.max_by("price", "tick_id").alias("price")
     )
-    active = instants.groupBy(
-        "session_date", slot_number(F.col("time_ms"), slot_ms).alias("own_slot")
-    ).agg(F.collect_list(F.struct("time_ms", "price")).alias("own_levels"))
+    n_slots = max(1, STRETCH_MS // slot_ms)
+    active = (
+        instants.groupBy("session_date", slot_number(F.col("time_ms"), slot_ms).alias("own_slot"))
+        .agg(F.collect_list(F.struct("time_ms", "price")).alias("own_levels"))
+        .withColumn("stretch", slot_number(F.col("own_slot"), n_slots))
+    )
+    closing, stretch = F.array_max("own_levels"), F.col("stretch")
+
+    # The level that a stretch inherits joins it as the slot just before its first.
+    ends = active.groupBy("session_date", "stretch").agg(F.max(closing).alias("level"))
+    through_session = Window.partitionBy("session_date").orderBy("stretch")
+    last_heir = F.lead("stretch", 1, last_slot // n_slots).over(through_session)
+    inherited = (
+        ends.withColumn("last_heir", last_heir)
+        .where("last_heir > stretch")
+        .withColumn("stretch", F.explode(F.sequence(stretch + 1, "last_heir")))
+        .withColumns({"own_slot": stretch * n_slots - 1, "own_levels": F.array("level")})
+    )
 
-    in_order = Window.partitionBy("session_date").orderBy("own_slot")
-    closing = F.array_max("own_levels")
-    linked = active.withColumns(
+    in_order = Window.partitionBy("session_date", "stretch").orderBy("own_slot")
+    end = F.least((stretch + 1) * n_slots, F.lit(last_slot + 1))
+    linked = active.union(inherited.select(active.columns)).withColumns(
         {
             "opening": F.lag(closing).over(in_order),
-            "quiet_until": F.lead("own_slot", 1, last_slot + 1).over(in_order) - 1,
+            "quiet_until": F.coalesce(F.lead("own_slot").over(in_order), end) - 1,
         }
     )
-    covered = linked.withColumn("slot", F.explode(F.sequence("own_slot", "quiet_until")))
+    first = F.greatest("own_slot", stretch * n_slots)
+    slots = F.when(first <= F.col("quiet_until"), F.sequence(first, "quiet_until"))
+    covered = linked.withColumn("slot", F.explode(slots))
     levels = F.when(
         F.col("slot") == F.col("own_slot"), F.array_append("own_levels", F.col("opening"))
     ).otherwise(F.array(closing))

@@ -1,5 +1,6 @@
 """How saved results change when late bars, corrections and closes arrive."""
 
+import datetime as dt
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -8,35 +9,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe import columns
-from marketframe.columns import KEYS
+from marketframe.columns import KEYS, PRICES
+from marketframe.config import FeatureConfig
 from marketframe.functions.dates import date_array
-from marketframe.scratch import materialize
+from marketframe.operators.bars import merge_duplicate_bars
+from marketframe.operators.technicals import pct_change, sliding_statistics
 
+Dates = Sequence[dt.date]
 
-def revised_rows(saved: DataFrame, rebuilt: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The rows in which rebuilt technicals differ from the saved ones, as `old` and `new` structs.
 
-    `delivery` holds the typed bars that the saved table has not seen. Technicals only look back,
-    so a known ticker's rows are compared from the first date that the delivery gives it, or on
-    which the calendar changes; earlier rows are not shuffled. A missing side is null.
+def day(date: dt.date) -> Column:
+    """A constant date that may be as early or late as the calendar allows."""
+    return F.expr(f"DATE '{date.isoformat()}'")
+
+
+def first_changes(
+    known: DataFrame, delivery: DataFrame, old_dates: Dates, dates: Dates
+) -> DataFrame:
+    """Per ticker, whether it `is_known`, and `since` when the delivery changes its panel rows.
+
+    That is its first delivered date or the first new date of the calendar, and for a new ticker
+    the very first date. `seed` is the date before, whose filled close its changes start from.
     """
-    saved_dates, rebuilt_dates = (
-        {row.date for row in table.select("date").distinct().collect()}
-        for table in (saved, rebuilt)
-    )
-    calendar_change = F.array_min(date_array(saved_dates ^ rebuilt_dates))
+    first_new = min(set(dates).difference(old_dates), default=dt.date.max)
     delivered = delivery.groupBy("ticker").agg(F.min("date").alias("first_delivered"))
-    known = saved.select("ticker").distinct().join(delivered, "ticker", "left")
-    since = F.least("first_delivered", calendar_change, F.expr("DATE '9999-12-31'"))
-    settled = materialize(known.select(F.col("ticker").alias("known"), since.alias("since")))
+    tickers = known.withColumn("is_known", F.lit(True)).join(delivered, "ticker", "full")
+    since = F.when(F.col("is_known"), F.least("first_delivered", day(first_new)))
+    since = since.otherwise(day(min(dates, default=dt.date.max)))
+    seed = F.array_max(F.filter(date_array(old_dates), lambda date: date < F.col("since")))
+    return tickers.select("ticker", "is_known", since.alias("since")).withColumn("seed", seed)
+
+
+def redo_panel(
+    old_rows: DataFrame, bars: DataFrame, starts: DataFrame, dates: Dates, index_ticker: str
+) -> DataFrame:
+    """The panel with its changes from each ticker's `since` on. `old_rows` carry their `starts`."""
+    delivered = bars.join(starts, "ticker").where("date >= since")
+    due = F.filter(date_array(dates), lambda date: date >= F.col("since"))
+    seeds = old_rows.where("date = seed").selectExpr(*KEYS, "filled_close AS close")
+    rows = starts.select("ticker", F.explode(due).alias("date"), F.lit(True).alias("is_due"))
+    for part in (merge_duplicate_bars(delivered), seeds):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    values = (F.max(name).alias(name) for name in (*PRICES, "is_due"))
+    panel = rows.repartition("ticker").groupBy(*KEYS).agg(*values)
+    return pct_change(panel, index_ticker).where("is_due").drop("is_due")
+
+
+def count_gains(old_rows: DataFrame, redone: DataFrame) -> DataFrame:
+    """Per date, how many closes, and how many changes other than zero, the redone rows add."""
+    counted = "date", "int(close IS NOT NULL) AS closes", "int(NOT chg_pct_1d <=> 0) AS restless"
+    replaced = old_rows.where("date >= since").selectExpr(*counted, "-1 AS sign")
+    signed = redone.selectExpr(*counted, "1 AS sign").union(replaced)
+    return signed.groupBy("date").agg(F.expr("sum(sign * closes)"), F.expr("sum(sign * restless)"))
+
+
+def with_warm_up(starts: DataFrame, sessions: Dates, first_flip: dt.date, length: int) -> DataFrame:
+    """The tickers whose technicals can change: `due_from` when, with windows reaching `warm_from`.
+
+    From `first_flip` on, the sessions are not those of the saved table, which concerns all.
+    """
+    due = starts.withColumn("due_from", F.least("since", day(first_flip)))
+    n_earlier = F.size(F.filter(date_array(sessions), lambda date: date < F.col("due_from")))
+    warm_from = F.get(date_array(sessions), F.greatest(n_earlier - (length - 1), F.lit(0)))
+    return due.where(F.col("due_from") < day(dt.date.max)).withColumn("warm_from", warm_from)
+
+
+def redo_technicals(
+    panel: DataFrame, redone: DataFrame, due: DataFrame, sessions: Dates, config: FeatureConfig
+) -> DataFrame:
+    """The technicals that are `due`, from the redone rows and the old panel's before them."""
+    warm_up = panel.join(due, "ticker").where("warm_from <= date AND date < since")
+    rows = warm_up.select(redone.columns).union(redone)
+    is_session = "date IN (NULL{})".format("".join(f", DATE '{date}'" for date in sessions))
+    return rows_due(sliding_statistics(rows.where(is_session), config), due)
+
+
+def rows_due(table: DataFrame, due: DataFrame) -> DataFrame:
+    """The rows from their ticker's `due_from` on."""
+    return table.join(due, "ticker").where("date >= due_from").select(table.columns)
 
-    def unsettled(table: DataFrame, side: str) -> DataFrame:
-        is_settled = (F.col("ticker") == F.col("known")) & (F.col("date") < F.col("since"))
-        values = F.struct(*columns.values_of(saved.columns)).alias(side)
-        return table.join(settled, is_settled, "left_anti").select(*KEYS, values)
 
-    paired = unsettled(saved, "old").join(unsettled(rebuilt, "new"), list(KEYS), "full")
-    return paired.where(~F.col("old").eqNullSafe(F.col("new")))
+def revised_rows(saved: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rows in which the tables differ, as `old` and `new` structs. A missing side is null."""
+    values = F.struct(*columns.values_of(rebuilt.columns))
+    old, new = saved.select(*KEYS, values.alias("old")), rebuilt.select(*KEYS, values.alias("new"))
+    return old.join(new, list(KEYS), "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
 def apply_revisions(saved: DataFrame, revisions: DataFrame) -> DataFrame:

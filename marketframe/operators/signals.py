@@ -31,9 +31,8 @@ def index_sensitivity(
         return (products - sums.total(a, length) * sums.total(b, length)).alias(a + b)
 
     is_complete = sums.is_complete("xy", length).alias("is_complete")
-    moments = sums.accumulate(pairs).select(
-        *KEYS, is_complete, comoment("x", "x"), comoment("y", "y"), comoment("x", "y")
-    )
+    comoments = comoment("x", "x"), comoment("y", "y"), comoment("x", "y")
+    moments = sums.accumulate(pairs).select(*KEYS, is_complete, *comoments)
     return moments.where("is_complete AND xx > 0").select(
         *KEYS,
         (F.col("xy") / F.col("xx")).alias("beta"),

@@ -1,5 +1,7 @@
 """The technicals table: daily changes, moving averages and volatility on real sessions only."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,15 @@ def technicals(bars: DataFrame, config: FeatureConfig, only: Tickers | None = No
 
     `only` limits the rows that are computed; the calendar remains that of all tickers.
     """
-    sessions = session_changes(bars, config, only)
+    return sliding_statistics(session_changes(bars, config, only), config)
+
+
+def sliding_statistics(sessions: DataFrame, config: FeatureConfig) -> DataFrame:
+    """The technicals of consecutive sessions that have their prices and `chg_pct_1d`."""
     change = change_units("chg_pct_1d")
     close = whole_units(F.col("close"), CLOSE_DECIMALS)
     sums = SlidingSums(close=[close], change=[change], square=[change, change])
+    statistics = [*moving_averages(sums, config), rolling_volatility(sums, config.vol_window)]
     return sums.accumulate(sessions).select(
         *KEYS,
         *PRICES,
@@ -32,8 +39,7 @@ def technicals(bars: DataFrame, config: FeatureConfig, only: Tickers | None = No
         # The bars carry no dividends, so the total-return index is the close.
         F.col("close").alias(TOTAL_RETURN_INDEX),
         "chg_pct_1d",
-        *moving_averages(sums, config),
-        rolling_volatility(sums, config.vol_window),
+        *statistics,
     )
 
 
@@ -44,7 +50,13 @@ def session_changes(
 
     `latest_close` is the ticker's last close of all, which may be that of a stale date.
     """
-    histories = calendar.pack_histories(merge_duplicate_bars(bars))
+    return unpack_sessions(calendar.pack_histories(merge_duplicate_bars(bars)), config, only)
+
+
+def unpack_sessions(
+    histories: DataFrame, config: FeatureConfig, only: Tickers | None = None
+) -> DataFrame:
+    """`session_changes` of bars that are already merged and packed."""
     days = calendar.read_calendar(histories, config)
     wanted = histories if only is None else keep_tickers(histories, only)
     panel = calendar.align_calendar(wanted, [day.date for day in days])
@@ -85,10 +97,11 @@ def rolling_volatility(sums: SlidingSums, length: int) -> Column:
     """`stdev_1d`: the sample deviation of the last `length` changes, as a fraction.
 
     It is null unless all of them are there. The sums are exact, so equal changes give exactly
-    zero, and scaling by it gives null instead of a huge number.
+    zero, and scaling by it gives null instead of a huge number. It is infinite if a change is so
+    large that its square leaves the range of a double.
     """
     spread = sums.total("square", length) * length - F.pow(sums.total("change", length), 2)
-    variance = F.greatest(spread, F.lit(0.0)) / (length * (length - 1))
+    variance = F.greatest(F.nanvl(spread, F.lit(math.inf)), F.lit(0.0)) / (length * (length - 1))
     deviation = F.sqrt(variance) / (100 * 10.0**CHANGE_DECIMALS)
     return F.when(sums.is_complete("change", length), deviation).alias("stdev_1d")
 

@@ -1,19 +1,24 @@
 """Jobs on the accounts: positions, exposure, risk and the morning's orders."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.columns import CORE_FEATURES, DEFAULT_LABEL
 from marketframe.config import DEFAULTS, Settings
+from marketframe.functions.numeric import finite
 from marketframe.operators import accounts
 from marketframe.operators.bars import latest_closes
 from marketframe.operators.prevailing import mark_positions
+from marketframe.operators.quotes import first_index_quotes
 from marketframe.operators.technicals import session_changes
 from marketframe.plans.forecasts import forecast_morning
-from marketframe.plans.loading import index_open
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.run import Run
 
+log = logging.getLogger(__name__)
+
 
 def etf_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The accounts' open stock positions in the traded funds, lot by lot."""
@@ -59,18 +64,34 @@ def rebalance_orders(
     *,
     calm_pace: float = 0.25,
     calm_level: float = 15.0,
+    assumed_level: float | None = None,
 ) -> DataFrame:
     """Buy and sell orders that tilt each account's holdings towards this morning's forecasts.
 
     An account covers `calm_pace` of the way to its target, and less the further the index opens
-    above `calm_level`.
+    above `calm_level`. If there are positions but the index has no usable quote this morning,
+    the job fails, unless it is told to trade on an `assumed_level`.
     """
-    matrix = Matrix(Run(spark, data_dir, settings))
+    run, positions = Run(spark, data_dir, settings), etf_positions(spark, data_dir, settings)
+    level = calm_level if positions.isEmpty() else _index_level(run, assumed_level)
+    matrix = Matrix(run)
     forecasts = forecast_morning(matrix, CORE_FEATURES, DEFAULT_LABEL)
     today = matrix.rows.where(F.col("date") == settings.run_date)
     outlook = forecasts.join(today, "ticker").select(
         "ticker", F.col("open").alias("price"), F.col("scaled_forecast").alias("forecast")
     )
-    morning = index_open(spark, data_dir, settings).where(F.col("run_date") == settings.run_date)
-    pace = accounts.trading_pace(morning.agg(F.max("index_open")).first()[0], calm_pace, calm_level)
-    return accounts.rebalance_orders(etf_positions(spark, data_dir, settings), outlook, pace)
+    pace = accounts.trading_pace(level, calm_pace, calm_level)
+    return accounts.rebalance_orders(positions, outlook, pace)
+
+
+def _index_level(run: Run, assumed_level: float | None) -> float:
+    """The morning's first quote of the index that has a positive price."""
+    index, morning = run.config.index_ticker, run.settings.run_date
+    usable = run.table("open_quotes").where(F.col("run_date") == morning)
+    quote = first_index_quotes(usable.where(finite("px_open") > 0), index).dropna().first()
+    if quote is not None:
+        return quote.index_open
+    if assumed_level is None:
+        raise LookupError(f"no usable {index} quote on {morning}")
+    log.warning("no usable %s quote on %s; trading on a level of %s", index, morning, assumed_level)
+    return assumed_level

@@ -15,6 +15,9 @@ from marketframe.config import DEFAULTS, Settings
 from marketframe.functions.dates import as_date
 from marketframe.models import forest, lasso, logistic, ridge
 from marketframe.operators import evaluation
+from marketframe.operators.datasets import select_model_columns
+from marketframe.operators.tick_quality import CLEAN, screen_prints
+from marketframe.operators.tickers import keep_tickers
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.run import Run
 from marketframe.scratch import materialize
@@ -33,7 +36,7 @@ def pooled_return_model(
 ) -> DataFrame:
     """Fit and save one linear model for all funds as of the training date, or reuse it."""
     training = Matrix(Run(spark, data_dir, settings), training=True)
-    return _saved_pooled_model(training, features, label).drop("trained_on")
+    return saved_pooled_model(training, features, label).drop("trained_on")
 
 
 def per_ticker_return_models(
@@ -52,8 +55,8 @@ def per_ticker_return_models(
         examples = training.examples(features, [label])
         return ridge.fit_ridge(examples, features, label, per=["ticker"], min_rows=min_rows)
 
-    models = training.snapshot("fund_models", features=features, label=label, min_rows=min_rows)
-    return load_or_build(models, fit)
+    parameters = {"features": features, "label": label, "min_rows": min_rows}
+    return load_or_build(training.dataset_snapshot("fund_models", **parameters), fit)
 
 
 def morning_forecasts(
@@ -73,9 +76,9 @@ def forecast_morning(matrix: Matrix, features: Sequence[str], label: str) -> Dat
     settings = matrix.run.settings
     if settings.run_date < settings.training_date:
         log.warning("the model was trained on prices later than %s", settings.run_date)
-    model = _saved_pooled_model(matrix.for_training(), features, label)
-    today = matrix.dataset(features, [label]).where(F.col("date") == settings.run_date)
-    forecasts = matrix.snapshot("forecasts", features=features, label=label)
+    model = saved_pooled_model(matrix.for_training(), features, label)
+    today = matrix.dataset(features, [label], dates=(settings.run_date, settings.run_date))
+    forecasts = matrix.dataset_snapshot("forecasts", features=features, label=label)
     return write_snapshot(forecasts, ridge.score(today, model))
 
 
@@ -119,12 +122,33 @@ def forecast_backtest(
 ) -> DataFrame:
     """What trading the out-of-sample forecasts at each open would have earned after costs.
 
-    `cost` is the fraction of every traded amount that is lost to spreads and fees. Only rows
-    whose label is known are forecast, which flatters the result if funds end with a loss.
+    `cost` is the fraction of every traded amount that is lost to spreads and fees. Every row that
+    has its features is forecast, so no weight depends on anything that happens later.
     """
     matrix = Matrix(Run(spark, data_dir, settings))
-    forecasts = ridge.walk_forward(matrix.examples(features, [label]), features, label, gap_days)
-    return evaluation.backtest(forecasts, matrix.rows, cost)
+    return evaluation.backtest(_signals(matrix, features, label, gap_days), matrix.rows, cost)
+
+
+def trade_slippage(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    features: Sequence[str] = CORE_FEATURES,
+    label: str = DEFAULT_LABEL,
+    gap_days: int = 14,
+    delays: Sequence[int] = (0, 1, 5, 30),
+) -> DataFrame:
+    """What the backtest's trades cost at real ticks, some minutes after the open it assumes."""
+    run = Run(spark, data_dir, settings)
+    matrix, ticks = Matrix(run), run.table("trade_ticks")
+    held = evaluation.portfolio(_signals(matrix, features, label, gap_days), matrix.rows)
+    # One row per session of the trade log, so it is safe to broadcast.
+    logged = F.broadcast(ticks.select(F.col("session_date").alias("date")).distinct())
+    of_funds = keep_tickers(ticks.withColumn("ticker", F.col("sym")), run.universe).drop("ticker")
+    clean = screen_prints(of_funds).where(F.col("verdict") == CLEAN)
+    minutes = sorted(set(map(int, delays)))
+    return evaluation.slippage(held.join(logged, "date", "left_semi"), clean, minutes)
 
 
 def feature_drift(
@@ -136,7 +160,7 @@ def feature_drift(
     recent_days: int = 28,
 ) -> DataFrame:
     """How far each model input has lately moved from the values that models have learned on."""
-    dataset = Matrix(Run(spark, data_dir, settings)).dataset(features)
+    dataset = Matrix(Run(spark, data_dir, settings)).dataset(features).drop(DEFAULT_LABEL)
     return evaluation.feature_drift(dataset, settings.run_date - dt.timedelta(recent_days))
 
 
@@ -185,16 +209,25 @@ def sparse_feature_selection(
 
 
 def tree_return_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, label: str = DEFAULT_LABEL
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    label: str = DEFAULT_LABEL,
+    label_limit: float | None = forest.LABEL_LIMIT,
 ) -> DataFrame:
-    """Train and save a random forest; report its forecasts of later dates and what it relied on."""
+    """Train and save a random forest; report its forecasts of later dates and what it relied on.
+
+    Training labels are clipped to plus or minus `label_limit`, or one hundredfold price would
+    decide every split. None turns that off.
+    """
     features = columns.known_at_open(settings.features)
     matrix = Matrix(Run(spark, data_dir, settings), training=True)
     train, test = forest.split_by_time(materialize(matrix.dataset(features, [label])))
-    model = None if train.isEmpty() else forest.fit_forest(train, features, label)
+    model = None if train.isEmpty() else forest.fit_forest(train, features, label, label_limit)
     if model is not None:
         # The snapshot names the model's folder only once that has been written completely.
-        pointer = matrix.snapshot("forest", label=label)
+        pointer = matrix.dataset_snapshot("forest", label=label)
         folder = f"models/{uuid.uuid4().hex}"
         model.save(f"{pointer.path}/{folder}")
         write_snapshot(pointer, spark.sql("SELECT :name AS folder", {"name": folder}))
@@ -205,13 +238,23 @@ def saved_forest(
     spark: SparkSession, data_dir: str, settings: Settings, *, label: str = DEFAULT_LABEL
 ) -> PipelineModel:
     """The model that `tree_return_model` last saved with these settings."""
-    pointer = Matrix(Run(spark, data_dir, settings), training=True).snapshot("forest", label=label)
+    matrix = Matrix(Run(spark, data_dir, settings), training=True)
+    pointer = matrix.dataset_snapshot("forest", label=label)
     return PipelineModel.load(f"{pointer.path}/{pointer.read().first().folder}")
 
 
-def _saved_pooled_model(training: Matrix, features: Sequence[str], label: str) -> DataFrame:
+def saved_pooled_model(training: Matrix, features: Sequence[str], label: str) -> DataFrame:
+    """The terms of the pooled model, which is fitted and saved first if there is none."""
+
     def fit() -> DataFrame:
         model = ridge.fit_ridge(training.examples(features, [label]), features, label)
         return model.withColumn("trained_on", F.lit(training.run.settings.run_date))
 
-    return load_or_build(training.snapshot("pooled_model", features=features, label=label), fit)
+    place = training.dataset_snapshot("pooled_model", features=features, label=label)
+    return load_or_build(place, fit)
+
+
+def _signals(matrix: Matrix, features: Sequence[str], label: str, gap_days: int) -> DataFrame:
+    """Out-of-sample forecasts of all rows that have their features, with a label or without."""
+    rows = select_model_columns(matrix.in_range, features, [label]).dropna(subset=list(features))
+    return ridge.walk_forward(rows, features, label, gap_days)

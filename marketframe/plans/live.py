@@ -1,28 +1,39 @@
 """Streaming jobs. Each works off what has landed and returns its table.
 
 Run again with the same `output_dir`, a job resumes where it stopped. With a `trigger` in the
-settings it keeps running instead of returning. Subscriptions, positions and the daily history
-are read when a job starts, so it has to be restarted to see newer ones.
+settings it keeps running instead of returning. Changes to subscriptions, positions and the daily
+history take effect from the next micro-batch on, without a restart.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.columns import CORE_FEATURES, DEFAULT_LABEL
 from marketframe.config import DEFAULTS, Settings
-from marketframe.plans.accounts import etf_positions
+from marketframe.operators.accounts import open_positions
+from marketframe.operators.features import evening_features
+from marketframe.operators.tickers import keep_tickers, ticker_table
+from marketframe.plans.forecasts import saved_pooled_model
+from marketframe.plans.matrix import Matrix
 from marketframe.plans.run import Run
+from marketframe.sources.changing import Changing
 from marketframe.streaming import archive, bars, messages, monitors, prices, pubsub
+from marketframe.streaming.bursts import trading_bursts
 from marketframe.streaming.reconcile import reconcile_feed
 from marketframe.streaming.traffic import track_busiest_symbols
 
 
-def tick_publisher(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Log every tick and deliver it to each subscriber that asked for its symbol."""
+def tick_publisher(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, echo: Sequence[int] = ()
+) -> DataFrame:
+    """Log every tick and deliver it to each subscriber that asks for its symbol at the time.
+
+    What the subscribers in `echo` receive is also printed batch by batch.
+    """
     run = Run(spark, data_dir, settings)
-    ticks, subscriptions = run.stream("trade_ticks"), run.table("subscriptions")
-    recent = run.last_week("trade_ticks")
-    return pubsub.publish(ticks, subscriptions, run.destination("publisher"), recent).finish()
+    ticks, destination = run.stream("trade_ticks"), run.destination("publisher")
+    return pubsub.publish(ticks, _subscriptions(run), destination, echo).finish()
 
 
 def tick_subscriber_table(
@@ -32,11 +43,12 @@ def tick_subscriber_table(
     *,
     symbols: Sequence[str] | None = ("ZQALU", "ZQDIM"),
     target: str = "subscriber",
+    echo: bool = False,
 ) -> DataFrame:
     """Append the ticks of some symbols to the subscriber's own table, in the folder `target`."""
     run = Run(spark, data_dir, settings)
     wanted = pubsub.subscribe(run.stream("trade_ticks"), symbols)
-    return pubsub.append_trades(wanted, run.destination(target, symbols=symbols)).finish()
+    return pubsub.append_trades(wanted, run.destination(target, symbols=symbols), echo).finish()
 
 
 def tick_listener(
@@ -45,11 +57,12 @@ def tick_listener(
     settings: Settings = DEFAULTS,
     *,
     symbols: Sequence[str] | None = ("ZQBEN", "ZQGÖM"),
+    echo: bool = False,
 ) -> DataFrame:
     """Decode the ticks of some symbols from the raw feed, and report its unusual messages."""
     run = Run(spark, data_dir, settings)
     destination = run.destination("listener", symbols=symbols)
-    return messages.listen(run.stream("feed_messages"), symbols, destination).finish()
+    return messages.listen(run.stream("feed_messages"), symbols, destination, echo).finish()
 
 
 def stream_decoded_ticks(
@@ -66,9 +79,8 @@ def stream_message_relay(
 ) -> DataFrame:
     """Take raw messages all the way to the subscribers, and account for the deliveries."""
     run = Run(spark, data_dir, settings)
-    feed, subscriptions = run.stream("feed_messages"), run.table("subscriptions")
-    recent = run.last_week("feed_messages")
-    return messages.relay(feed, subscriptions, run.destination("relay"), recent).finish()
+    feed = run.stream("feed_messages")
+    return messages.relay(feed, _subscriptions(run), run.destination("relay")).finish()
 
 
 def stream_message_audit(
@@ -135,7 +147,7 @@ def stream_trading_bursts(
 ) -> DataFrame:
     """Split each symbol's trading into bursts between silences, which reveals halts and outages."""
     run = Run(spark, data_dir, settings)
-    return bars.trading_bursts(run.stream("trade_ticks"), run.destination("bursts")).finish()
+    return trading_bursts(run.stream("trade_ticks"), run.destination("bursts")).finish()
 
 
 def stream_bar_upsert(
@@ -151,8 +163,28 @@ def stream_opening_gaps(
 ) -> DataFrame:
     """Each ticker's overnight return as soon as it first trades in regular hours."""
     run = Run(spark, data_dir, settings)
-    ticks, destination = run.stream("trade_ticks"), run.destination("opening_gaps")
-    return monitors.opening_gaps(ticks, run.technicals(), destination).finish()
+    ticks, destination = run.stream("trade_ticks", "daily_bars"), run.destination("opening_gaps")
+    return monitors.opening_gaps(ticks, _technicals(run), destination).finish()
+
+
+def stream_forecasts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score each fund with the saved pooled model as soon as it and the index have first traded."""
+    run = Run(spark, data_dir, settings)
+    training = Matrix(run, training=True)
+    model = saved_pooled_model(training, CORE_FEATURES, DEFAULT_LABEL)
+    destination = run.destination("live_forecasts", model=training.dataset_snapshot("model").path)
+
+    def evenings(now: Run) -> DataFrame:
+        known = evening_features(now.fund_technicals(), now.config)
+        used = [name for name in known.columns if name in (*CORE_FEATURES, "px_last")]
+        undated = ticker_table(spark, now.universe)
+        return known.select("ticker", "date", *used).unionByName(undated, allowMissingColumns=True)
+
+    ticks, history = run.stream("trade_ticks", "daily_bars"), run.changing(evenings, "daily_bars")
+    index_ticker = run.config.index_ticker
+    return monitors.opening_forecasts(ticks, history, model, index_ticker, destination).finish()
 
 
 def stream_move_alerts(
@@ -162,7 +194,7 @@ def stream_move_alerts(
     run = Run(spark, data_dir, settings)
     ticks = run.stream("trade_ticks")
     destination = run.destination("move_alerts", deviations=deviations)
-    return monitors.move_alerts(ticks, run.technicals(), destination, deviations).finish()
+    return monitors.move_alerts(ticks, _technicals(run), destination, deviations).finish()
 
 
 def stream_account_values(
@@ -170,8 +202,19 @@ def stream_account_values(
 ) -> DataFrame:
     """Revalue every account's positions in the traded funds as trades come in."""
     run = Run(spark, data_dir, settings)
-    ticks, positions = run.stream("trade_ticks"), etf_positions(spark, data_dir, settings)
-    return prices.account_values(ticks, positions, run.destination("account_values")).finish()
+    ticks = run.stream("trade_ticks", "account_positions")
+    return prices.account_values(ticks, _positions(run), run.destination("account_values")).finish()
+
+
+def stream_account_profits(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Track each account's profit per session, taking up new closes and position reports."""
+    run = Run(spark, data_dir, settings)
+    ticks = run.stream("trade_ticks", "account_positions", "daily_bars")
+    history = run.changing(lambda now: keep_tickers(now.bars(), now.traded), "daily_bars")
+    destination = run.destination("account_profits")
+    return prices.account_profits(ticks, _positions(run), history, destination).finish()
 
 
 def approx_busiest_symbols(
@@ -180,3 +223,16 @@ def approx_busiest_symbols(
     """Track the symbols with at least one percent of a session's feed traffic."""
     run = Run(spark, data_dir, settings)
     return track_busiest_symbols(run.stream("trade_ticks"), run.destination("traffic")).finish()
+
+
+def _subscriptions(run: Run) -> Changing:
+    return run.changing(lambda now: now.table("subscriptions"), "subscriptions")
+
+
+def _technicals(run: Run) -> Changing:
+    return run.changing(Run.technicals, "daily_bars")
+
+
+def _positions(run: Run) -> Changing:
+    name = "account_positions"
+    return run.changing(lambda now: open_positions(now.table(name), now.traded), name)

@@ -1,5 +1,6 @@
 """How jobs come by a run date's feature matrix and by the datasets that are cut from it."""
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import cached_property
@@ -7,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from marketframe import columns
-from marketframe.operators.bars import append_snapshot
+from marketframe.operators.bars import append_snapshot, merge_duplicate_bars
+from marketframe.operators.calendar import pack_histories
 from marketframe.operators.datasets import (
     check_model_columns,
     complete_dates,
@@ -18,7 +20,7 @@ from marketframe.operators.datasets import (
     slice_dates,
 )
 from marketframe.operators.features import feature_matrix
-from marketframe.operators.technicals import technicals
+from marketframe.operators.technicals import sliding_statistics, unpack_sessions
 from marketframe.operators.tickers import including, ticker_fingerprint
 from marketframe.plans.loading import Inputs
 from marketframe.plans.run import Run
@@ -62,22 +64,27 @@ class Matrix:
 
     def build_from(self, history: DataFrame, opens: DataFrame) -> DataFrame:
         """The matrix of the run's universe as a plan over the given typed bars and quotes."""
+        merged = merge_duplicate_bars(append_snapshot(history, opens))
+        return self.build_from_packed(pack_histories(merged))
+
+    def build_from_packed(self, histories: DataFrame) -> DataFrame:
+        """The same over bars and quotes that are already merged and packed."""
         config, universe = self.run.config, self.run.universe
-        needed = including(universe, config.index_ticker)
-        table = technicals(append_snapshot(history, opens), config, only=needed)
-        return feature_matrix(table, universe, config)
+        sessions = unpack_sessions(histories, config, including(universe, config.index_ticker))
+        return feature_matrix(sliding_statistics(sessions, config), universe, config)
 
     def dataset(
         self,
         features: Sequence[str] | None = None,
         labels: Sequence[str] = (columns.DEFAULT_LABEL,),
         save: bool = False,
+        dates: tuple[dt.date, dt.date] | None = None,
     ) -> DataFrame:
         """The training or inference table; by default with all features known at the open."""
         settings = self.run.settings
         features = columns.known_at_open(self.run.config) if features is None else features
         check_model_columns(features, labels, columns.of_matrix(self.run.config))
-        dates = settings.start, settings.last_date
+        dates = dates or settings.dataset_range
         if save or settings.output_dir is not None:
             return model_dataset(self.saved, features, labels, *dates, self.training)
         rows = keep_eligible(select_model_columns(self.unsaved, features, labels), labels[0])
@@ -86,13 +93,21 @@ class Matrix:
     def examples(self, features: Sequence[str], labels: Sequence[str]) -> DataFrame:
         """The rows in the date range that have all of the given columns."""
         check_model_columns(features, labels, columns.of_matrix(self.run.config))
-        in_range = slice_dates(self.rows, self.run.settings.start, self.run.settings.last_date)
-        return complete_rows(in_range, features, labels)
+        return complete_rows(self.in_range, features, labels)
+
+    @property
+    def in_range(self) -> DataFrame:
+        """The rows in the range of the datasets."""
+        return slice_dates(self.rows, *self.run.settings.dataset_range)
 
     def snapshot(self, dataset: str, **parameters: object) -> Snapshot:
         """The place for a result that depends on this matrix and on further parameters."""
         return self.run.snapshot(dataset, matrix=self._parameters, **parameters)
 
+    def dataset_snapshot(self, dataset: str, **parameters: object) -> Snapshot:
+        """Like `snapshot`, for a result that also depends on the range of the datasets."""
+        return self.snapshot(dataset, dates=self.run.settings.dataset_range, **parameters)
+
     @cached_property
     def _parameters(self) -> dict[str, object]:
         universe = ticker_fingerprint(self.run.spark, self.run.universe)

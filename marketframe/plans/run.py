@@ -1,6 +1,5 @@
 """What the jobs share: the landed tables, the ticker lists and the output folder of one run."""
 
-import datetime as dt
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -18,7 +17,9 @@ from marketframe.operators.technicals import technicals
 from marketframe.operators.tickers import Tickers, ticker_table
 from marketframe.scratch import fresh_folder
 from marketframe.session import apply_job_defaults
-from marketframe.sources.landing import read_stream, read_table
+from marketframe.sources.changing import Changing, files_version
+from marketframe.sources.files import FilePath
+from marketframe.sources.landing import read_stream, read_table, woken_by
 from marketframe.sources.snapshots import Snapshot, fingerprint, reject_bad_dates
 from marketframe.streaming.outputs import Destination
 
@@ -52,15 +53,29 @@ class Run:
         """A landed table."""
         return read_table(self.spark, self._path(name), name, self.settings.source_format)
 
-    def last_week(self, name: str) -> DataFrame:
-        """The ticks or messages of the sessions from a week before the run date on."""
-        since = self.settings.run_date - dt.timedelta(weeks=1)
-        return self.table(name).where(F.col("session_date") >= since)
-
-    def stream(self, name: str) -> DataFrame:
-        """A landed table as a stream."""
+    def stream(self, name: str, *also_watched: str) -> DataFrame:
+        """A landed table as a stream. A new file of an `also_watched` table starts a batch too."""
         options = self.settings.source_format, self.settings.files_per_batch
-        return read_stream(self.spark, self._path(name), name, *options)
+        rows = read_stream(self.spark, self._path(name), name, *options)
+        for other in also_watched:
+            rows = woken_by(rows, self._path(other), other)
+        return rows
+
+    def changing(self, build: Callable[["Run"], DataFrame], name: str) -> Changing:
+        """What `build` makes of a landed table, for a stream to take up its changes.
+
+        Other ticker lists or feature parameters count as a change too.
+        """
+        lists = self.settings.loaded, self.settings.universe, self.settings.traded
+        chosen = {"lists": lists, "features": self.config}
+        paths = [self._path(name)]
+        if FilePath(self.spark, self._path("instruments")).exists():
+            paths.append(self._path("instruments"))
+
+        def version() -> str:
+            return fingerprint(chosen | {"files": files_version(self.spark, paths)})
+
+        return Changing(version, lambda: build(self.with_settings()))
 
     @cached_property
     def loaded(self) -> Tickers:

@@ -3,7 +3,7 @@ WITH cells AS (
         feature,
         date >= DATE '2018-10-03' AS is_recent,
         sign(value) * round(50 * ln(1 + abs(value) / 1e-4))::BIGINT AS bin
-    FROM $inference_dataset
+    FROM (SELECT * EXCLUDE (total_return_5d_fwd_scaled) FROM $inference_dataset)
     UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (ticker, date))))
 ),
 shares AS (

@@ -9,15 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import columns
+from marketframe.columns import KEYS, PRICES
 from marketframe.config import DEFAULTS, Settings
 from marketframe.functions.dates import as_date
-from marketframe.operators import revisions
-from marketframe.operators.technicals import technicals
+from marketframe.operators import provisional, revisions
+from marketframe.operators.bars import normalize_bars
+from marketframe.operators.calendar import pack_histories
+from marketframe.operators.technicals import sliding_statistics, unpack_sessions
+from marketframe.operators.tick_quality import CLEAN, screen_prints
+from marketframe.operators.tickers import keep_tickers
+from marketframe.operators.versions import histories_known_on, pack_versions
 from marketframe.plans.matrix import Matrix
+from marketframe.plans.refresh import refresh, saved_panel
 from marketframe.plans.run import Run
+from marketframe.plans.ticks import screened_ticks
 from marketframe.scratch import materialize
-from marketframe.sources.snapshots import load_or_build, write_snapshot
-from marketframe.sources.table import Table
+from marketframe.sources.snapshots import write_snapshot
 
 MORNING_FIELDS = (
     "open",
@@ -44,28 +51,38 @@ def technicals_refresh(
     there is no table yet, it is first built from the bars received before `delivered_from`.
     """
     run = Run(spark, data_dir, settings)
-    bars, received_on, first_day = run.bars(), F.col("received_on"), as_date(delivered_from)
+    bars = run.bars()
+    if not saved_panel(run).exists():
+        refresh(run, bars.where(F.col("received_on") < as_date(delivered_from)))
+    return revisions.report_revisions(refresh(run, bars), shown)
 
-    def load_or_create() -> Table:
-        table = saved_technicals(run, complete_before=first_day)
-        if not table.exists():
-            table.overwrite(technicals(bars.where(received_on < first_day), run.config))
-        return table
 
-    saved, rebuilt = run.in_parallel([load_or_create, partial(technicals, bars, run.config)])
-    delivery = bars.where(received_on >= as_date(saved.saved_parameters()["complete_before"]))
-    changes = materialize(revisions.revised_rows(saved.read(), rebuilt, delivery))
-    # More bars may still arrive on the latest day, so that day does not count as complete.
-    latest_day = delivery.agg(F.max(received_on)).first()[0]
-    if latest_day is not None:
-        saved_technicals(run, complete_before=latest_day).merge(changes, revisions.apply_revisions)
-    return revisions.report_revisions(changes, shown)
+def end_of_day_close(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    shown: Sequence[str] = (*PRICES, "chg_pct_1d", "mov_avg_5d", "mov_avg_100d", "stdev_1d"),
+) -> DataFrame:
+    """Save provisional technicals, with bars from clean trades where the broker's are missing.
+
+    The added bars are saved apart from the history, and a rerun replaces both outputs.
+    """
+    run = Run(spark, data_dir, settings)
 
+    def tick_bars() -> DataFrame:
+        screened = screened_ticks(run)
+        screened.overwrite(screen_prints(run.table("trade_ticks")))
+        return keep_tickers(provisional.session_bars(screened.read([CLEAN])), run.loaded)
 
-def saved_technicals(run: Run, **noted: object) -> Table:
-    """The table that `technicals_refresh` keeps. Only quarters that change are rewritten."""
-    folder = run.folder("technicals", **asdict(run.config))
-    return Table(run.spark, folder, F.trunc("date", "quarter"), noted)
+    sources = run.in_parallel([lambda: pack_histories(run.merged_bars()), tick_bars])
+    filled = materialize(provisional.fill_histories(*sources))
+    added = write_snapshot(run.snapshot("added_bars"), filled.select("ticker", F.inline("added")))
+    table = sliding_statistics(unpack_sessions(filled.drop("added"), run.config), run.config)
+    columns.require(shown, table.columns)
+    place = run.snapshot("provisional_technicals", **asdict(run.config))
+    saved = write_snapshot(place, provisional.with_source(table, added))
+    return saved.select(*KEYS, "source", *shown)
 
 
 def inference_backfill(
@@ -78,17 +95,38 @@ def inference_backfill(
 ) -> DataFrame:
     """Save every past morning's feature rows as they were known then.
 
-    Mornings that are already saved are skipped, unless they are listed in `redo`.
+    Mornings that are already saved are skipped, unless they are listed in `redo`. The bars are
+    read and merged once for all the others.
     """
     columns.require(fields, columns.of_matrix(settings.features))
     run = Run(spark, data_dir, settings)
     mornings = run.table("open_quotes").agg(F.collect_set("run_date")).first()[0]
-    redone = set(map(as_date, redo))
-    steps = [partial(_morning_rows, run, day, fields, day in redone) for day in sorted(mornings)]
-    if not steps:
+    if not mornings:
         values = "".join(f", {name} double" for name in fields)
         return spark.createDataFrame([], f"as_of date, ticker string{values}")
-    return reduce(DataFrame.unionByName, run.in_parallel(steps))
+    matrices = [
+        Matrix(run.with_settings(run_date=morning, end=morning), as_known_then=True)
+        for morning in sorted(mornings)
+    ]
+    places = run.in_parallel(
+        partial(matrix.snapshot, "morning_features", fields=fields) for matrix in matrices
+    )
+    redone = set(map(as_date, redo))
+    due = {
+        place.as_of: (matrix, place)
+        for matrix, place in zip(matrices, places)
+        if place.as_of in redone or not place.is_complete()
+    }
+    versions = _known_versions(run, list(due)) if due else None
+
+    def save(morning: dt.date) -> None:
+        matrix, place = due[morning]
+        rows = matrix.build_from_packed(histories_known_on(versions, morning))
+        today = rows.where(F.col("date") == morning)
+        write_snapshot(place, today.select(F.col("date").alias("as_of"), "ticker", *fields))
+
+    run.in_parallel(partial(save, morning) for morning in due)
+    return reduce(DataFrame.unionByName, (place.read() for place in places))
 
 
 def morning_feature_audit(
@@ -104,12 +142,13 @@ def morning_feature_audit(
     return revisions.audit_morning_features(*run.in_parallel([backfill, lambda: Matrix(run).rows]))
 
 
-def _morning_rows(run: Run, morning: dt.date, fields: Sequence[str], redo: bool) -> DataFrame:
-    matrix = Matrix(run.with_settings(run_date=morning, end=morning), as_known_then=True)
+def _known_versions(run: Run, mornings: list[dt.date]) -> DataFrame:
+    """The versions of the loaded tickers' bars and quotes that any of the mornings could know."""
 
-    def build() -> DataFrame:
-        rows = matrix.unsaved.where(F.col("date") == morning)
-        return rows.select(F.col("date").alias("as_of"), "ticker", *fields)
+    def typed(landed: DataFrame, known_by: str) -> DataFrame:
+        return normalize_bars(keep_tickers(landed, run.loaded), keep=[known_by])
 
-    snapshot = matrix.snapshot("morning_features", fields=fields)
-    return write_snapshot(snapshot, build()) if redo else load_or_build(snapshot, build)
+    bars = typed(run.table("daily_bars").where(F.col("received_on") < max(mornings)), "received_on")
+    quotes = typed(run.table("open_quotes").where(F.col("run_date").isin(mornings)), "run_date")
+    history = run.checked(bars).where(F.col("date") >= run.settings.start)
+    return pack_versions(history, run.checked(quotes))

@@ -46,5 +46,10 @@ class FilePath:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.publish(draft)
+
+    def publish(self, draft: "FilePath") -> None:
+        """Give a finished file or folder this name in one step. Never replaces."""
+        self._system.mkdirs(self._path.getParent())
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"another writer has created {self}")

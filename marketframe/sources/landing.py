@@ -19,6 +19,10 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
     "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false"},
 }
+# Spark would skip files dated a week before the newest one, as those of a backfill often are.
+# With this age, counted in days, it remembers the name of every file instead.
+ANY_FILE_AGE = "36500d"
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_table(
@@ -37,12 +41,23 @@ def read_stream(
     source_format: str = "parquet",
     files_per_batch: int = 2000,
 ) -> DataFrame:
-    """Follow a file or folder as a replayable stream with the declared schema of `table`."""
-    if _find(spark, path, table).is_file():
-        # A file stream takes folders and patterns only, so name the one file by a pattern.
-        path = re.sub(r"(.)$", r"[\1]", path)
+    """Follow a file or folder as a replayable stream with the declared schema of `table`.
+
+    Every new file is read, whatever its date. The application keeps each file's name for that,
+    so a stream that has seen many millions of files should move on to a new landing folder.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).options(**FORMAT_OPTIONS[source_format])
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(path, source_format)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.load(_followed(spark, path, table), source_format)
+
+
+def woken_by(stream: DataFrame, path: str, table: str) -> DataFrame:
+    """The same rows, but with a micro-batch also whenever a file lands in another table."""
+    spark = stream.sparkSession
+    options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": ANY_FILE_AGE}
+    reader = spark.readStream.schema(FILE_LISTING).options(**options)
+    no_rows = reader.load(_followed(spark, path, table), "binaryFile").where("length < 0")
+    return stream.unionByName(no_rows, allowMissingColumns=True).select(stream.columns)
 
 
 def scan_bars(
@@ -64,6 +79,11 @@ def scan_open_snapshot(open_quotes: DataFrame, tickers: Tickers, as_of: dt.date
     return normalize_bars(keep_tickers(morning, tickers), keep=["quote_id"])
 
 
+def _followed(spark: SparkSession, path: str, table: str) -> str:
+    """A file stream takes folders and patterns only, so a single file is named by a pattern."""
+    return re.sub(r"(.)$", r"[\1]", path) if _find(spark, path, table).is_file() else path
+
+
 def _find(spark: SparkSession, path: str, table: str) -> FilePath:
     location = FilePath(spark, path)
     if not location.exists():

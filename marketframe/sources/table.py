@@ -27,7 +27,7 @@ MAX_WRITES_WHEN_QUIET = 16
 MAX_WRITES_WHEN_BUSY = 256
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that Spark can optimise away."""
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 

@@ -1,4 +1,4 @@
-"""Bars kept up to date from streams, in each job's table `bars`.
+"""Bars kept up to date from streams, in each job's table `bars`, and sliding averages.
 
 Beside its prices, a stored bar has what is needed to combine it with more rows in any order:
 which trades opened and closed it, or sums and counts. So a late row corrects its own bar, and a
@@ -7,15 +7,13 @@ busy symbol is reduced by every task before anything is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.columns import KEYS, PRICES
 from marketframe.functions.dates import MINUTE_MS, slot_start, timestamp_at
-from marketframe.functions.numeric import relative_change
-from marketframe.functions.windows import up_to_now
 from marketframe.operators.bars import has_price, normalize_bars
-from marketframe.operators.ticks import regular_ticks, traded_at, valid_ticks
+from marketframe.operators.ticks import in_trade_order, regular_ticks, traded_at, valid_ticks
 from marketframe.streaming.archive import admit, archive_table
 from marketframe.streaming.outputs import Destination, LiveResult
 
@@ -24,7 +22,10 @@ BOOKKEEPING = ("first", "last", "price_total")
 
 def minute_bars(ticks: DataFrame, destination: Destination, minutes: int = 1) -> LiveResult:
     """Open, high, low and close of each symbol and clock interval with a trade, at any hour."""
-    return _clock_bars(ticks, destination, minutes).view(lambda bars: bars.drop(*BOOKKEEPING))
+    start = timestamp_at(slot_start(traded_at(), minutes * MINUTE_MS)).alias("minute_start")
+    day = F.col("minute_start").cast("date")
+    kept = _trade_bars(ticks, destination, [F.col("sym"), start], PRICES, day)
+    return kept.view(lambda bars: bars.drop(*BOOKKEEPING))
 
 
 def daily_bars(ticks: DataFrame, destination: Destination) -> LiveResult:
@@ -39,59 +40,39 @@ def daily_bars(ticks: DataFrame, destination: Destination) -> LiveResult:
 def moving_average(
     ticks: DataFrame, destination: Destination, minutes: int = 15, step_minutes: int = 5
 ) -> LiveResult:
-    """Each symbol's mean price over sliding intervals, and the last price's distance from it.
+    """Keep in `averages` each symbol's sliding mean price, and the last price's distance from it.
 
-    Bars of one step are kept, and each of them is counted in all intervals that cover it.
+    A batch is reduced to one row per step, which is then counted in all intervals that cover it.
     """
     if minutes % step_minutes:
         raise ValueError("the interval must be a whole number of steps")
-    offsets = F.lit(list(range(0, -minutes, -step_minutes)))
-
-    def slide(bars: DataFrame) -> DataFrame:
-        start = F.timestamp_add("MINUTE", "offset", "minute_start").alias("interval_start")
-        intervals = (
-            bars.withColumn("offset", F.explode(offsets))
-            .groupBy("sym", start)
-            .agg(
-                F.sum("n_ticks").alias("n_ticks"),
-                (F.sum("price_total") / F.sum("n_ticks")).alias("mov_avg"),
-                F.max_by("close", "minute_start").alias("px_last"),
-            )
-        )
-        distance = relative_change(F.col("px_last"), F.col("mov_avg"))
-        denoised = F.when(F.abs(distance) < 1e-10, 0.0).otherwise(distance)
-        return intervals.withColumn("px_last_to_mov_avg", denoised)
-
-    return _clock_bars(ticks, destination, step_minutes).view(slide)
-
-
-def trading_bursts(
-    ticks: DataFrame, destination: Destination, silence_minutes: int = 5
-) -> LiveResult:
-    """Each symbol's runs of trades that no silence longer than `silence_minutes` interrupts.
-
-    Such a silence cannot fit inside a bar of that length, so bursts are joined up from bars.
-    A symbol has a few hundred of them a day, however many ticks it has.
-    """
-
-    def join_up(bars: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("sym").orderBy("minute_start")
-        silence = F.col("first.at_ms") - F.lag("last.at_ms").over(in_order)
-        marked = bars.withColumn("is_new", silence > silence_minutes * MINUTE_MS)
-        return (
-            marked.withColumn("burst", F.count_if("is_new").over(up_to_now(in_order)))
-            .groupBy("sym", "burst")
-            .agg(
-                timestamp_at(F.min("first.at_ms")).alias("burst_start"),
-                timestamp_at(F.max("last.at_ms")).alias("burst_end"),
-                F.sum("n_ticks").alias("n_ticks"),
-                F.max("high").alias("high"),
-                F.min("low").alias("low"),
-            )
-            .drop("burst")
+    archive, step_ms = archive_table(destination), step_minutes * MINUTE_MS
+    offsets = F.lit(list(range(0, minutes * MINUTE_MS, step_ms)))
+
+    def intervals(batch: DataFrame, batch_id: int) -> DataFrame:
+        fresh = admit(archive, batch, batch_id)
+        steps = fresh.groupBy("sym", slot_start(traded_at(), step_ms).alias("step")).agg(
+            F.count("*").alias("n_ticks"),
+            F.sum("price").alias("price_total"),
+            F.max(in_trade_order()).alias("last"),
         )
+        start = timestamp_at(F.col("step") - F.col("offset")).alias("interval_start")
+        covering = steps.withColumn("offset", F.explode(offsets))
+        return covering.select("sym", start, "n_ticks", "price_total", "last")
 
-    return _clock_bars(ticks, destination, silence_minutes).view(join_up)
+    mean = "sum(price_total) / sum(n_ticks)"
+    distance = f"try_divide(max(last).price, {mean}) - 1"
+    totals = {
+        "n_ticks": "sum(n_ticks)",
+        "mov_avg": mean,
+        "px_last": "max(last).price",
+        "px_last_to_mov_avg": f"if(abs({distance}) < 1e-10, 0, {distance})",
+        "price_total": "sum(price_total)",
+        "last": "max(last)",
+    }
+    day = F.col("interval_start").cast("date")
+    kept = destination.accumulate("averages", valid_ticks(ticks), intervals, totals, day)
+    return kept.view(lambda averages: averages.drop(*BOOKKEEPING))
 
 
 def upsert_bars(raw: DataFrame, destination: Destination) -> LiveResult:
@@ -115,12 +96,6 @@ def upsert_bars(raw: DataFrame, destination: Destination) -> LiveResult:
     return kept.view(lambda bars: bars.select(*KEYS, *PRICES, "n_rows", "last_received_on"))
 
 
-def _clock_bars(ticks: DataFrame, destination: Destination, minutes: int) -> LiveResult:
-    start = timestamp_at(slot_start(traded_at(), minutes * MINUTE_MS)).alias("minute_start")
-    day = F.col("minute_start").cast("date")
-    return _trade_bars(ticks, destination, [F.col("sym"), start], PRICES, day)
-
-
 def _trade_bars(
     ticks: DataFrame,
     destination: Destination,

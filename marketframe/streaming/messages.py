@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.dates import timestamp_at
 from marketframe.operators.ticks import traded_at
+from marketframe.sources.changing import Changing
 from marketframe.streaming.outputs import Destination, LiveResult
 from marketframe.streaming.pubsub import deliver, subscribe
 
@@ -58,13 +59,14 @@ def decode_ticks(unpacked: DataFrame) -> DataFrame:
 
 
 def listen(
-    messages: DataFrame, symbols: Sequence[str] | None, destination: Destination
+    messages: DataFrame, symbols: Sequence[str] | None, destination: Destination, echo: bool = False
 ) -> LiveResult:
     """Append the decoded ticks of some symbols to `ticks`, and report unusual messages."""
     wanted = subscribe(decode_ticks(unpack_updates(messages)), symbols, "ticker")
     ticks = wanted.where(F.col("ticker").isNotNull()).drop("problem", "session_date")
     log.info("subscribed to %s; tick schema: %s", symbols or "all", ticks.schema.simpleString())
-    return destination.append("ticks", ticks).alongside(report_notices(messages, destination))
+    listener = destination.append("ticks", ticks).alongside(report_notices(messages, destination))
+    return listener.alongside(destination.echo(ticks)) if echo else listener
 
 
 def report_notices(messages: DataFrame, destination: Destination) -> LiveResult:
@@ -102,18 +104,9 @@ def readable_ticks(messages: DataFrame) -> DataFrame:
     return decode_ticks(unpack_updates(messages)).where(F.col("problem").isNull()).drop("problem")
 
 
-def relay(
-    messages: DataFrame,
-    subscriptions: DataFrame,
-    destination: Destination,
-    recent: DataFrame | None = None,
-) -> LiveResult:
-    """Deliver each readable tick. The result accounts for them per subscriber and session.
-
-    `recent` messages show which symbols are busy.
-    """
-    traffic = None if recent is None else readable_ticks(recent)
-    deliveries = deliver(readable_ticks(messages), subscriptions, destination, "ticker", traffic)
+def relay(messages: DataFrame, subscriptions: Changing, destination: Destination) -> LiveResult:
+    """Deliver each readable tick. The result accounts for them per subscriber and session."""
+    deliveries = deliver(readable_ticks(messages), subscriptions, destination, "ticker")
     return deliveries.view(
         lambda rows: rows.groupBy("subscriber_id", "session_date").agg(
             F.count("*").alias("n_ticks"),

@@ -1,83 +1,94 @@
-"""Live trades set against the previous close and volatility from the technicals table."""
+"""Live trades set against the daily history: opening gaps, forecasts and unusually large moves."""
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe import columns
+from marketframe.columns import KEYS
 from marketframe.functions.dates import date_array
 from marketframe.functions.numeric import relative_change
 from marketframe.functions.windows import sessions_ago
+from marketframe.models import ridge
 from marketframe.operators.joins import lookup_join
-from marketframe.operators.ticks import SYMBOL_SESSION, in_trade_order, regular_ticks, valid_ticks
-from marketframe.scratch import materialize
+from marketframe.operators.ticks import SYMBOL_SESSION, regular_ticks, valid_ticks
+from marketframe.sources.changing import Changing, SessionFacts, Sessions
+from marketframe.streaming.answers import Answer, sessions_of
 from marketframe.streaming.archive import admit, archive_table
 from marketframe.streaming.outputs import Destination, LiveResult
 
 
-class Baselines:
-    """Each symbol's last close before a session and its volatility then, worked out on demand."""
-
-    def __init__(self, technicals: DataFrame) -> None:
-        closed = technicals.where(F.col("close").isNotNull())
-        self._closes = closed.withColumn("next_date", sessions_ago("date", -1))
-        self._sessions: set[dt.date] = set()
-        self._rows: DataFrame | None = None
-
-    def covering(self, rows: DataFrame) -> DataFrame:
-        """`prev_close` and `stdev_1d` by symbol and session, for at least those of `rows`."""
-        sessions = set(rows.agg(F.collect_set("session_date")).first()[0])
-        if self._rows is None or not sessions <= self._sessions:
-            served = F.filter(date_array(sessions), _is_served)
-            self._sessions = sessions
-            self._rows = materialize(
-                self._closes.select(
-                    F.col("ticker").alias("sym"),
-                    F.explode(served).alias("session_date"),
-                    F.col("close").alias("prev_close"),
-                    "stdev_1d",
-                )
-            )
-        return self._rows
-
-
-def opening_gaps(ticks: DataFrame, technicals: DataFrame, destination: Destination) -> LiveResult:
-    """Each ticker's overnight return, plain and scaled, from its first regular trade."""
-    baselines = Baselines(technicals)
-
-    def gaps(opens: DataFrame) -> DataFrame:
-        gap = relative_change(F.col("first.price"), F.col("prev_close"))
-        return opens.join(baselines.covering(opens), list(SYMBOL_SESSION)).select(
-            F.col("sym").alias("ticker"),
-            F.col("session_date").alias("date"),
-            F.col("first.price").alias("open"),
+def opening_gaps(ticks: DataFrame, technicals: Changing, destination: Destination) -> LiveResult:
+    """Keep each ticker's overnight return to its first regular trade, also scaled, in `gaps`."""
+
+    def gaps(opens: DataFrame, baselines: DataFrame) -> DataFrame:
+        gap = relative_change(F.col("price"), F.col("prev_close"))
+        based = opens.where("is_new").join(baselines, list(SYMBOL_SESSION))
+        return based.select(
+            *_ticker_and_date(),
+            F.col("price").alias("open"),
             "prev_close",
             gap.alias(columns.OVERNIGHT),
             F.try_divide(gap, "stdev_1d").alias(columns.scaled(columns.OVERNIGHT)),
         )
 
-    # A replay cannot change a minimum, so replays need not be recognised here.
-    first = in_trade_order().alias("first")
-    trades = valid_ticks(regular_ticks(ticks)).select(*SYMBOL_SESSION, first)
-    opens = destination.accumulate(
-        "opens", trades, lambda batch, _: batch, {"first": "min(first)"}, F.col("session_date")
-    )
-    return opens.view(gaps)
+    return _from_openings("gaps", ticks, _baselines(technicals), gaps, destination)
+
+
+def opening_forecasts(
+    ticks: DataFrame,
+    evenings: Changing,
+    model: DataFrame,
+    index_ticker: str,
+    destination: Destination,
+) -> LiveResult:
+    """Keep in `forecasts` each fund's score, as soon as both it and the index have opened.
+
+    `evenings` holds the funds' end-of-day features, and for each fund a row without a date that
+    serves where none is known. A missing input leaves the forecast null.
+    """
+    index_open = columns.of_index("open")
+
+    def forecasts(opens: DataFrame, known: DataFrame) -> DataFrame:
+        index = opens.where(F.col("sym") == index_ticker).select(
+            "session_date", F.struct("time_ms", "price", "is_new").alias("index")
+        )
+        # One row per session, so it is safe to broadcast.
+        due = opens.join(F.broadcast(index), "session_date").where("is_new OR index.is_new")
+        inputs = due.join(known, list(SYMBOL_SESSION)).withColumns(
+            {
+                "open": F.col("price"),
+                index_open: F.col("index.price") / 100,
+                columns.OVERNIGHT: relative_change(F.col("price"), F.col("px_last")),
+            }
+        )
+        return inputs.select(
+            *_ticker_and_date(),
+            F.greatest("time_ms", "index.time_ms").alias("ready_ms"),
+            "open",
+            index_open,
+            ridge.formula(model, inputs.columns).alias("scaled_forecast"),
+        )
+
+    known = SessionFacts(evenings, _last_before)
+    return _from_openings("forecasts", ticks, known, forecasts, destination)
 
 
 def move_alerts(
-    ticks: DataFrame, technicals: DataFrame, destination: Destination, deviations: float = 3.0
+    ticks: DataFrame, technicals: Changing, destination: Destination, deviations: float = 3.0
 ) -> LiveResult:
     """Keep one alert per symbol, session and direction in which trades moved too far, in `alerts`.
 
-    Only breaching ticks are archived, since only their replays could be counted twice.
+    A tick is judged by the history as it is when the tick comes in. Only breaching ticks are
+    archived, since only their replays could be counted twice.
     """
-    baselines, archive = Baselines(technicals), archive_table(destination)
+    baselines, archive = _baselines(technicals), archive_table(destination)
     shown = ("tick_id", "time_ms", "price", "scaled_move")
 
     def breaches(batch: DataFrame, batch_id: int) -> DataFrame:
-        usable = baselines.covering(batch).where("prev_close > 0 AND stdev_1d > 0")
+        baselines.refresh()
+        usable = baselines.covering(sessions_of(batch)).where("prev_close > 0 AND stdev_1d > 0")
         move = F.try_divide(relative_change(F.col("price"), F.col("prev_close")), "stdev_1d")
         moves = lookup_join(batch, usable, SYMBOL_SESSION).select(
             *batch.columns, move.alias("scaled_move")
@@ -90,13 +101,72 @@ def move_alerts(
             F.lit(1).alias("n_breaches"),
         )
 
-    earliest = {name: f"min_by({name}, (time_ms, tick_id))" for name in shown}
-    totals = earliest | {"n_breaches": "sum(n_breaches)"}
+    totals = _of_earliest(*shown) | {"n_breaches": "sum(n_breaches)"}
     return destination.accumulate(
         "alerts", valid_ticks(ticks), breaches, totals, F.col("session_date")
     )
 
 
-def _is_served(session: Column) -> Column:
-    """Whether a row's close is the last one before the session."""
-    return (F.col("date") < session) & (session <= F.coalesce("next_date", session))
+def _from_openings(
+    name: str,
+    ticks: DataFrame,
+    history: SessionFacts,
+    derive: Callable[[DataFrame, DataFrame], DataFrame],
+    destination: Destination,
+) -> LiveResult:
+    """Keep each symbol's first regular trade per session, and what `derive` makes of them.
+
+    It gets the openings and the history of a batch's sessions, and needs to answer only for the
+    openings that are marked `is_new`. When the history has changed, all of them are.
+    """
+    # A replay cannot change a minimum, so replays need not be recognised here.
+    earliest = _of_earliest("tick_id", "time_ms", "price")
+    opens = destination.table("opens", F.col("session_date"), earliest)
+    answer = Answer(destination, name, KEYS, F.col("date"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        opens.append(batch, batch_id)
+        version, is_new = history.refresh(), F.lit(True).alias("is_new")
+        if answer.rests_on(version):
+            offered = opens.read_last_write()
+            sessions = sessions_of(offered)
+            marked = opens.read(sessions).join(offered.select("tick_id", is_new), "tick_id", "left")
+        else:
+            marked = opens.read().select("*", is_new)
+            sessions = sessions_of(marked)
+        answer.commit(derive(marked, history.covering(sessions)), batch_id, version)
+
+    trades = valid_ticks(regular_ticks(ticks)).select(*SYMBOL_SESSION, *earliest)
+    return answer.follow(trades, handle)
+
+
+def _baselines(technicals: Changing) -> SessionFacts:
+    """Each symbol's last close before a session, as `prev_close`, and its `stdev_1d` then."""
+
+    def closes(table: DataFrame) -> DataFrame:
+        closed = table.where(F.col("close").isNotNull())
+        return closed.select(*KEYS, F.col("close").alias("prev_close"), "stdev_1d")
+
+    return SessionFacts(technicals.then(closes), _last_before)
+
+
+def _last_before(history: DataFrame, sessions: Sessions) -> DataFrame:
+    """Per symbol and session, the values of the ticker's last row that is dated before it."""
+
+    def is_served(session: Column) -> Column:
+        is_earlier = F.coalesce(F.col("date") < session, F.lit(True))
+        return is_earlier & (session <= F.coalesce("next_date", session))
+
+    return history.withColumn("next_date", sessions_ago("date", -1)).select(
+        F.col("ticker").alias("sym"),
+        F.explode(F.filter(date_array(sessions), is_served)).alias("session_date"),
+        *columns.values_of(history.columns),
+    )
+
+
+def _of_earliest(*names: str) -> dict[str, str]:
+    return {name: f"min_by({name}, (time_ms, tick_id))" for name in names}
+
+
+def _ticker_and_date() -> list[Column]:
+    return [F.col(name).alias(key) for name, key in zip(SYMBOL_SESSION, KEYS)]

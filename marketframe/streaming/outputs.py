@@ -29,6 +29,12 @@ class LiveResult:
         """The same result, finished and stopped together with other outputs of the job."""
         return LiveResult([query for part in (self, *others) for query in part.queries], self.read)
 
+    def catch_up(self) -> None:
+        """Wait until the queries have committed everything that has landed so far."""
+        # The first wait may end with a look at the source that began before the files landed.
+        for query in [*self.queries, *self.queries]:
+            query.processAllAvailable()
+
     def finish(self) -> DataFrame:
         """Wait for the queries to end and read the result. If one fails, all stop."""
         try:
@@ -56,9 +62,11 @@ class Destination:
     folder: str
     trigger: str | None = None
 
-    def table(self, name: str, partition: Column | None = None) -> Table:
+    def table(
+        self, name: str, partition: Column | None = None, totals: Mapping[str, str] | None = None
+    ) -> Table:
         """A table in the job's folder."""
-        return Table(self.spark, f"{self.folder}/{name}", partition)
+        return Table(self.spark, f"{self.folder}/{name}", partition, totals=totals)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> LiveResult:
         """Append a stream to Parquet exactly once. Others can read the folder, also as a stream."""
@@ -70,8 +78,8 @@ class Destination:
 
     def echo(self, rows: DataFrame) -> LiveResult:
         """Print the first rows of each batch. Nothing is kept, so the result is empty."""
-        query = self._writer("echo", rows).format("console").start(truncate=False)
-        return LiveResult([query], lambda: no_rows(self.spark, rows.schema))
+        writer = self._writer("echo", rows).foreachBatch(lambda some, _: some.show(truncate=False))
+        return LiveResult([writer.start()], lambda: no_rows(self.spark, rows.schema))
 
     def each_batch(
         self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append"
@@ -94,10 +102,10 @@ class Destination:
         rows: DataFrame,
         measure: Callable[[DataFrame, int], DataFrame],
         totals: Mapping[str, str],
-        partition: Column,
+        partition: Column | None = None,
     ) -> LiveResult:
         """Keep `totals` of the rows that `measure` makes of each batch, by their other columns."""
-        table = Table(self.spark, f"{self.folder}/{name}", partition, totals=totals)
+        table = self.table(name, partition, totals)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             table.append(measure(batch, batch_id), batch_id)

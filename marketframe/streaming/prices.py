@@ -1,36 +1,96 @@
-"""The latest trade of every symbol, and the accounts revalued by it."""
+"""The latest trade of every symbol, and the accounts' values and profits that follow from it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.dates import timestamp_at
+from marketframe.functions.dates import as_date, date_array, timestamp_at
 from marketframe.operators.accounts import sized_positions
 from marketframe.operators.joins import lookup_join
-from marketframe.operators.ticks import in_trade_order, valid_ticks
+from marketframe.operators.ticks import SYMBOL_SESSION, traded_at, valid_ticks
+from marketframe.operators.versions import closes_known_before, pack_versions
 from marketframe.scratch import materialize
+from marketframe.sources.changing import Changing, Latest, SessionFacts, Sessions
+from marketframe.streaming.answers import Answer, sessions_of
 from marketframe.streaming.outputs import Destination, LiveResult
 
-BUCKETS = 8
+ACCOUNT_SESSION = ("account_id", "session_date")
+# A replay cannot change a maximum, so replays need not be recognised here.
+LAST_TRADE = {
+    "tick_id": "max_by(tick_id, (tick_time, tick_id))",
+    "tick_time": "max(tick_time)",
+    "price": "max_by(price, (tick_time, tick_id))",
+}
 
 
 def last_prices(ticks: DataFrame, destination: Destination) -> LiveResult:
     """Keep each symbol's latest trade, by trade time and not by arrival, in `prices`."""
-    prices = destination.table("prices", _bucket("sym"))
+    trades = _trades(ticks).drop("session_date")
+    return destination.accumulate("prices", trades, lambda batch, _: batch, LAST_TRADE)
 
-    def handle(moved: DataFrame, _: int) -> None:
-        prices.upsert(materialize(moved), ["sym"])
 
-    return destination.each_batch("prices", _latest_trades(ticks), handle, "update")
-
-
-def account_values(ticks: DataFrame, positions: DataFrame, destination: Destination) -> LiveResult:
+def account_values(ticks: DataFrame, positions: Changing, destination: Destination) -> LiveResult:
     """Keep each account's long and short value at the latest trades in `accounts`.
 
-    The first batch after a start values all accounts, since their positions may have changed.
-    Later ones revalue only the accounts that hold a symbol which has traded.
+    A batch revalues the accounts that hold one of its symbols, or all if positions have changed.
     """
+    lots = Latest(positions.then(_long_and_short))
+    prices = destination.table("prices", totals=LAST_TRADE)
+    answer = Answer(destination, "accounts", ["account_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        prices.append(batch, batch_id)
+        version = lots.refresh()
+        affected = lots.rows
+        if answer.rests_on(version):
+            traded = prices.read_last_write().select("sym")
+            holders = lookup_join(affected, traded, ["sym"], "left_semi").select("account_id")
+            affected = lookup_join(affected, holders.distinct(), ["account_id"], "left_semi")
+        answer.commit(_value(affected, prices.read()), batch_id, version)
+
+    return answer.follow(_trades(ticks).drop("session_date"), handle)
+
+
+def account_profits(
+    ticks: DataFrame, positions: Changing, bars: Changing, destination: Destination
+) -> LiveResult:
+    """Keep each account's gain per session, from the close known before it, in `profits`.
+
+    A batch recomputes a new session whole, and of others the accounts that hold one of its
+    symbols. New positions or typed `bars` may concern any session, so they renew all.
+    """
+    lots = SessionFacts(positions, _held_in)
+    bases = SessionFacts(bars.then(pack_versions), closes_known_before)
+    prices = destination.table("prices", F.col("session_date"), LAST_TRADE)
+    answer = Answer(destination, "profits", ACCOUNT_SESSION, F.col("session_date"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        prices.append(batch, batch_id)
+        version = f"{lots.refresh()}-{bases.refresh()}"
+        is_current = answer.rests_on(version)
+        traded = prices.read_last_write().select(*SYMBOL_SESSION)
+        sessions = sessions_of(traded) if is_current else set(map(as_date, prices.partitions()))
+        affected = lots.covering(sessions)
+        if is_current and sessions <= set(map(as_date, answer.table.partitions())):
+            holders = lookup_join(affected, traded, SYMBOL_SESSION, "left_semi")
+            holders = holders.select(*ACCOUNT_SESSION).distinct()
+            affected = lookup_join(affected, holders, ACCOUNT_SESSION, "left_semi")
+        based = prices.read(sessions).join(bases.covering(sessions), list(SYMBOL_SESSION))
+        moves = based.select(*SYMBOL_SESSION, (F.col("price") - F.col("close")).alias("move"))
+        profit = F.zeroifnull(F.sum(F.col("shares") * F.col("move"))).alias("profit")
+        accounts = lookup_join(affected, moves, SYMBOL_SESSION, "left").groupBy(*ACCOUNT_SESSION)
+        answer.commit(accounts.agg(*_position_counts("move"), profit), batch_id, version)
+
+    return answer.follow(_trades(ticks), handle)
+
+
+def _trades(ticks: DataFrame) -> DataFrame:
+    tick_time = timestamp_at(traded_at()).alias("tick_time")
+    return valid_ticks(ticks).select(*SYMBOL_SESSION, "tick_id", tick_time, "price")
+
+
+def _long_and_short(positions: DataFrame) -> DataFrame:
     shares, zero = F.col("shares"), F.lit(0.0)
-    lots = materialize(
+    return materialize(
         sized_positions(positions)
         .groupBy("account_id", F.col("ticker").alias("sym"))
         .agg(
@@ -39,31 +99,18 @@ def account_values(ticks: DataFrame, positions: DataFrame, destination: Destinat
             F.sum(F.least(shares, zero)).alias("short_shares"),
         )
     )
-    prices = destination.table("prices", _bucket("sym"))
-    accounts = destination.table("accounts", _bucket("account_id"))
-    all_valued = False
-
-    def handle(moved: DataFrame, _: int) -> None:
-        nonlocal all_valued
-        moved = materialize(moved)
-        prices.upsert(moved, ["sym"])
-        if all_valued:
-            holders = lookup_join(lots, moved.select("sym"), ["sym"], "left_semi")
-            holders = holders.select("account_id").distinct()
-            affected = lookup_join(lots, holders, ["account_id"], "left_semi")
-            accounts.upsert(_value(affected, prices.read()), ["account_id"])
-        else:
-            accounts.overwrite(_value(lots, prices.read()))
-            all_valued = True
 
-    return destination.each_batch("accounts", _latest_trades(ticks), handle, "update")
 
-
-def _latest_trades(ticks: DataFrame) -> DataFrame:
-    # A replay cannot change a maximum, so nothing but one row per symbol has to be remembered.
-    latest = valid_ticks(ticks).groupBy("sym").agg(F.max(in_trade_order()).alias("trade"))
-    tick_time = timestamp_at(F.col("trade.at_ms")).alias("tick_time")
-    return latest.select("sym", "trade.tick_id", tick_time, "trade.price")
+def _held_in(positions: DataFrame, sessions: Sessions) -> DataFrame:
+    """Per session, account and symbol, the positions that had been reported by that day."""
+    reported_on = F.col("reported_at").cast("date")
+    held_in = F.explode(F.filter(date_array(sessions), lambda session: session >= reported_on))
+    return (
+        sized_positions(positions)
+        .withColumns({"sym": F.col("ticker"), "session_date": held_in})
+        .groupBy("account_id", *SYMBOL_SESSION)
+        .agg(F.count("*").alias("n_positions"), F.sum("shares").alias("shares"))
+    )
 
 
 def _value(lots: DataFrame, prices: DataFrame) -> DataFrame:
@@ -72,8 +119,7 @@ def _value(lots: DataFrame, prices: DataFrame) -> DataFrame:
         lookup_join(lots, prices.drop("tick_id"), ["sym"], "left")
         .groupBy("account_id")
         .agg(
-            F.sum("n_positions").alias("n_positions"),
-            F.sum(F.when(price.isNull(), F.col("n_positions")).otherwise(0)).alias("n_unpriced"),
+            *_position_counts("price"),
             F.zeroifnull(F.sum(F.col("long_shares") * price)).alias("long_value"),
             F.zeroifnull(F.sum(F.col("short_shares") * price)).alias("short_value"),
             F.max("tick_time").alias("last_tick_time"),
@@ -81,5 +127,6 @@ def _value(lots: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(key: str) -> Column:
-    return F.pmod(F.hash(key), F.lit(BUCKETS))
+def _position_counts(pricing: str) -> list[Column]:
+    unpriced = F.when(F.col(pricing).isNull(), F.col("n_positions")).otherwise(0)
+    return [F.sum("n_positions").alias("n_positions"), F.sum(unpriced).alias("n_unpriced")]

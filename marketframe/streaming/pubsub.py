@@ -1,5 +1,6 @@
 """Publishing ticks to the subscribers that asked for their symbols."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,17 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.joins import lookup_join
 from marketframe.scratch import materialize
+from marketframe.sources.changing import Changing
 from marketframe.sources.files import FilePath
+from marketframe.sources.table import no_rows
 from marketframe.streaming.outputs import Destination, LiveResult
 
 TRADE_TABLE = "trade"
 ALL_SYMBOLS = "*"
-# Subscribers share folders, or every micro-batch would write a file for each of them.
-SUBSCRIBERS_PER_MAILBOX = 32
-MAX_MAILBOXES = 1024
+# Subscribers share folders, or every micro-batch would write a file for each of them. A batch
+# takes the most of these that it can fill.
+MAILBOX_COUNTS = tuple(2**power for power in range(11))
+DELIVERIES_PER_MAILBOX = 200_000
 
 
 def subscribe(trades: DataFrame, symbols: Sequence[str] | None, symbol: str = "sym") -> DataFrame:
@@ -22,26 +26,30 @@ def subscribe(trades: DataFrame, symbols: Sequence[str] | None, symbol: str = "s
     return trades if symbols is None else trades.where(F.col(symbol).isin(list(symbols)))
 
 
-def fan_out(
-    trades: DataFrame,
-    subscriptions: DataFrame,
-    symbol: str = "sym",
-    recent: DataFrame | None = None,
-) -> DataFrame:
-    """Each trade once for every subscriber that wants it, however often they asked.
-
-    A trade is offered under its symbol and under the wildcard, so wildcards need no second join.
-    If the trades are a stream, `recent` ones show which symbols to spread over many tasks.
-    """
+def routes_of(subscriptions: DataFrame) -> DataFrame:
+    """Each `subscriber_id` with its distinct topics: some symbols, or else just the wildcard."""
     for_trades = subscriptions.where(F.col("table_name") == TRADE_TABLE)
     requests = for_trades.select("subscriber_id", F.col("sym").alias("topic")).dropna().distinct()
     wildcards = requests.where(F.col("topic") == ALL_SYMBOLS)
-    routes = requests.join(wildcards, "subscriber_id", "left_anti").unionByName(wildcards)
-    topics = F.array_distinct(F.array(symbol, F.lit(ALL_SYMBOLS)))
-    offers = trades.withColumn("topic", F.explode(topics))
-    recent_offers = None if recent is None else recent.withColumn("topic", F.explode(topics))
-    delivered = lookup_join(offers, routes, ["topic"], recent=recent_offers)
-    return delivered.select("subscriber_id", *trades.columns)
+    return requests.join(wildcards, "subscriber_id", "left_anti").unionByName(wildcards)
+
+
+def fan_out(trades: DataFrame, routes: DataFrame, symbol: str = "sym") -> DataFrame:
+    """Each trade once for every subscriber that wants it, with the `mailbox` that it goes to.
+
+    A trade is offered under its symbol and under the wildcard, so wildcards need no second join.
+    The offers are counted first. Only the routes that they take are then moved anywhere, and the
+    number of mailboxes follows that of the deliveries.
+    """
+    topics = F.explode(F.array_distinct(F.array(symbol, F.lit(ALL_SYMBOLS)))).alias("topic")
+    per_symbol = trades.groupBy(symbol).count()
+    traffic = per_symbol.select(topics, "count").groupBy("topic").agg(F.sum("count").alias("n"))
+    taken = lookup_join(routes, traffic, ["topic"])
+    n_filled = (taken.agg(F.sum("n")).first()[0] or 0) // DELIVERIES_PER_MAILBOX
+    n_mailboxes = max((count for count in MAILBOX_COUNTS if count <= n_filled), default=1)
+    delivered = lookup_join(trades.select("*", topics), taken.drop("n"), ["topic"])
+    mailbox = _mailbox(F.col("subscriber_id"), n_mailboxes).alias("mailbox")
+    return delivered.select("subscriber_id", *trades.columns, mailbox)
 
 
 def unserved_subscriptions(subscriptions: DataFrame, trade_log: DataFrame) -> DataFrame:
@@ -73,45 +81,79 @@ def append_trades(trades: DataFrame, destination: Destination, echo: bool = Fals
 
 def deliver(
     trades: DataFrame,
-    subscriptions: DataFrame,
+    subscriptions: Changing,
     destination: Destination,
     symbol: str = "sym",
-    recent: DataFrame | None = None,
+    echo: Sequence[int] = (),
 ) -> LiveResult:
-    """Append the `fan_out` to the table `deliveries`, from which `read_deliveries` serves it."""
-    layout = _layout_file(destination.spark, destination.folder)
-    if not layout.exists():
-        n_subscribers = subscriptions.agg(F.approx_count_distinct("subscriber_id")).first()[0]
-        layout.publish_text(str(min(1 + n_subscribers // SUBSCRIBERS_PER_MAILBOX, MAX_MAILBOXES)))
-    mailbox = _mailbox(F.col("subscriber_id"), layout)
-    addressed = fan_out(trades, subscriptions, symbol, recent).withColumn("mailbox", mailbox)
-    written = destination.append("deliveries", addressed, partition_by=["mailbox"])
-    return written.view(lambda rows: rows.drop("mailbox"))
+    """Append the `fan_out` to the folder `deliveries`, from which `read_deliveries` serves it.
+
+    Each batch goes to those who are subscribed when it is first tried, and appears in one step.
+    What the subscribers in `echo` receive is also printed.
+    """
+    spark, folder = destination.spark, f"{destination.folder}/deliveries"
+    layout = no_rows(spark, trades.schema).selectExpr("bigint(NULL) AS subscriber_id", "*")
+
+    def read(path: str) -> DataFrame:
+        if not FilePath(spark, path).exists():
+            return layout
+        return spark.read.schema(layout.schema).parquet(path).select(layout.columns)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if FilePath(spark, f"{folder}/batch={batch_id + 1}").exists():
+            raise RuntimeError(f"{folder} is ahead of its stream; was the checkpoint lost?")
+        target = FilePath(spark, f"{folder}/batch={batch_id}")
+        if not target.exists():
+            addressed = fan_out(batch, _pinned_routes(subscriptions, destination, batch_id), symbol)
+            draft = f"{destination.folder}/drafts/{uuid.uuid4().hex}"
+            # A mailbox is written by one task, unless wildcard subscribers make it too large.
+            addressed.hint("rebalance", "mailbox").write.partitionBy("mailbox").parquet(draft)
+            target.publish(FilePath(spark, draft))
+        for subscriber_id in echo:
+            read(str(target)).where(F.col("subscriber_id") == subscriber_id).show(truncate=False)
+
+    running = destination.each_batch("deliveries", trades, handle)
+    return LiveResult(running.queries, lambda: read(folder))
 
 
 def publish(
-    trades: DataFrame,
-    subscriptions: DataFrame,
-    destination: Destination,
-    recent: DataFrame | None = None,
+    trades: DataFrame, subscriptions: Changing, destination: Destination, echo: Sequence[int] = ()
 ) -> LiveResult:
     """Log every trade, wanted or not, and deliver it. The result is all deliveries."""
-    deliveries = deliver(trades, subscriptions, destination, recent=recent)
+    deliveries = deliver(trades, subscriptions, destination, echo=echo)
     return deliveries.alongside(append_trades(trades, destination))
 
 
 def read_deliveries(spark: SparkSession, folder: str, subscriber_id: int) -> DataFrame:
     """One subscriber's rows from a job's folder, without reading the other mailboxes."""
     subscriber = F.lit(subscriber_id).cast("long")
-    in_mailbox = F.col("mailbox") == _mailbox(subscriber, _layout_file(spark, folder))
-    deliveries = spark.read.parquet(f"{folder}/deliveries")
-    return deliveries.where(in_mailbox & (F.col("subscriber_id") == subscriber)).drop("mailbox")
+    in_mailbox = F.col("mailbox").isin([_mailbox(subscriber, count) for count in MAILBOX_COUNTS])
+    deliveries = spark.read.parquet(f"{folder}/deliveries").where(in_mailbox)
+    return deliveries.where(F.col("subscriber_id") == subscriber).drop("batch", "mailbox")
+
+
+def delivery_summary(deliveries: DataFrame) -> DataFrame:
+    """Per subscriber and session, how many ticks and symbols it got, and the first and last."""
+    return deliveries.groupBy("subscriber_id", "session_date").agg(
+        F.count("*").alias("n_ticks"),
+        F.count_distinct("sym").alias("n_symbols"),
+        F.min("tick_id").alias("first_tick_id"),
+        F.max("tick_id").alias("last_tick_id"),
+    )
 
 
-def _layout_file(spark: SparkSession, folder: str) -> FilePath:
-    """Holds the number of mailboxes, which is chosen on the first start and must then stay."""
-    return FilePath(spark, f"{folder}/mailboxes.txt")
+def _pinned_routes(subscriptions: Changing, destination: Destination, batch_id: int) -> DataFrame:
+    """The routes as of the batch's first try. Each version of them is worked out and saved once."""
+    pin = FilePath(destination.spark, f"{destination.folder}/routes/batches/{batch_id}.txt")
+    if not pin.exists():
+        version = subscriptions.version()
+        routes = destination.table(f"routes/{version}")
+        if not routes.exists():
+            routes.overwrite(routes_of(subscriptions.read()))
+        pin.publish_text(version)
+    return destination.table(f"routes/{pin.read_text()}").read()
 
 
-def _mailbox(subscriber_id: Column, layout: FilePath) -> Column:
-    return F.pmod(F.hash(subscriber_id), F.lit(int(layout.read_text())))
+def _mailbox(subscriber_id: Column, n_mailboxes: int) -> Column:
+    """Mailboxes are numbered from their count on, so a number also tells how many there were."""
+    return n_mailboxes + F.pmod(F.hash(subscriber_id), F.lit(n_mailboxes))

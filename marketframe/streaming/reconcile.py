@@ -3,46 +3,71 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.dates import as_date, timestamp_at
+from marketframe.functions.dates import clock_hour, timestamp_at
 from marketframe.functions.numeric import finite
-from marketframe.operators.ticks import traded_at
-from marketframe.streaming.archive import archive_ticks
+from marketframe.operators.ticks import TICK_COLUMNS, traded_at
+from marketframe.scratch import materialize
+from marketframe.sources.table import Table
+from marketframe.streaming.answers import sessions_of
+from marketframe.streaming.archive import admit, archive_table
 from marketframe.streaming.messages import decode_ticks, unpack_updates
 from marketframe.streaming.outputs import Destination, LiveResult
 
 MATCHED_ON = ("tick_time", "ticker", "price")
+COUNTS = {"n_published": "sum(n_published)", "n_received": "sum(n_received)"}
 
 
 def reconcile_feed(ticks: DataFrame, messages: DataFrame, destination: Destination) -> LiveResult:
-    """The combinations of time, ticker and price that the two streams carry unequally often.
+    """Keep in `differences` the times, tickers and prices that the streams carry unequally often.
 
-    Either side may lag without limit, so each is kept in a table of its own instead of in the
-    state of a stream-stream join. Only sessions in which the listener heard anything are read.
+    Either side may lag without limit, so all combinations are counted in a table instead of in
+    the state of a stream-stream join. A batch reads and corrects only the hours that it touches.
+    Published ticks count from when the listener has heard anything in their session.
     """
-    heard = destination.table("received", F.col("session_date"))
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_ticks(unpack_updates(batch)).withColumn("price", finite("price"))
-        # A row without a message number marks its session, even if that brought no tick.
-        marks = batch.select("session_date").distinct()
-        received = decoded.select("session_date", "msg_id", *MATCHED_ON)
-        heard.append(received.unionByName(marks, allowMissingColumns=True), batch_id)
-
-    publisher = archive_ticks(ticks, destination)
-    listener = destination.each_batch("received", messages, record)
-
-    def differences(received: DataFrame) -> DataFrame:
-        sessions = [as_date(session) for session in heard.partitions()]
-        published = publisher.read().where(F.col("session_date").isin(sessions))
-        both = published.select(
-            timestamp_at(traded_at()).alias("tick_time"),
-            F.col("sym").alias("ticker"),
-            finite("price").alias("price"),
-            "tick_id",
-        ).unionByName(received, allowMissingColumns=True)
-        counts = both.groupBy(*MATCHED_ON).agg(
-            F.count("tick_id").alias("n_published"), F.count("msg_id").alias("n_received")
-        )
-        return counts.where("n_published != n_received")
-
-    return listener.view(differences).alongside(publisher)
+    hour = F.coalesce(clock_hour(F.col("tick_time")).cast("string"), F.lit("untimed"))
+    archive, heard = archive_table(destination), destination.table("heard")
+    counts = destination.table("counts", hour, COUNTS)
+    differences = destination.table("differences", hour)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if differences.holds(batch_id):
+            return
+        feed = batch.where("msg_id IS NOT NULL").select(messages.columns)
+        fresh = admit(archive, batch.where("msg_id IS NULL").select(*TICK_COLUMNS), batch_id)
+        earlier, first_heard = _note_sessions(heard, feed, batch_id)
+        published = fresh.where(F.col("session_date").isin(list(earlier)))
+        counts.append(_tallies(published.union(archive.read(first_heard)), feed), batch_id)
+
+        touched = counts.read_last_write()
+        hours = touched.agg(F.collect_set(hour)).first()[0]
+        changes = materialize(_matching(counts.read(hours), touched, "left_semi"))
+        differences.merge(changes, _corrected, batch_id)
+
+    both = ticks.unionByName(messages, allowMissingColumns=True)
+    return destination.each_batch("differences", both, handle)
+
+
+def _note_sessions(heard: Table, feed: DataFrame, batch_id: int) -> tuple[set, set]:
+    """The sessions heard in earlier batches and those first heard now, the same on a retry."""
+    sessions = feed.select("session_date").distinct()
+    heard.append(sessions.subtract(heard.read()) if heard.exists() else sessions, batch_id)
+    first_heard = sessions_of(heard.read_last_write())
+    return sessions_of(heard.read()) - first_heard, first_heard
+
+
+def _tallies(published: DataFrame, feed: DataFrame) -> DataFrame:
+    zero, one = F.lit(0), F.lit(1)
+    sent = published.select(timestamp_at(traded_at()), "sym", finite("price"), one, zero)
+    decoded = decode_ticks(unpack_updates(feed))
+    received = decoded.select("tick_time", "ticker", finite("price"), zero, one)
+    return sent.union(received).toDF(*MATCHED_ON, *COUNTS)
+
+
+def _corrected(saved: DataFrame, changes: DataFrame) -> DataFrame:
+    return _matching(saved, changes, "left_anti").union(changes.where("n_published != n_received"))
+
+
+def _matching(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    # Within a struct, null equals null.
+    keys = others.select(F.struct(*MATCHED_ON).alias("key"))
+    return rows.withColumn("key", F.struct(*MATCHED_ON)).join(keys, "key", how).drop("key")

@@ -45,10 +45,38 @@ def land(folder: Path, **tables: Sequence[tuple]) -> str:
         table_dir, layout = folder / f"{name}.parquet", LAYOUTS[name]
         table_dir.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist([dict(zip(layout, row)) for row in rows], pa.schema(layout))
-        pq.write_table(table, table_dir / f"{len(list(table_dir.iterdir())):03d}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(table, folder / "draft")
+        (folder / "draft").rename(table_dir / f"{len(list(table_dir.iterdir())):03d}.parquet")
     return str(folder)
 
 
+def at(clock: str, day: dt.date = RUN_DATE) -> dt.datetime:
+    """The moment at which the exchange's clock shows that time."""
+    return dt.datetime.combine(day, dt.time.fromisoformat(clock))
+
+
+def tick(number: int, clock: str, sym: str | None, price: float | None, day=RUN_DATE) -> tuple:
+    """A row of `trade_ticks`."""
+    return (number, day, _time_ms(clock), sym, price)
+
+
+def update(number: int, *trades: tuple[str, str | None, float]) -> tuple:
+    """A well-formed row of `feed_messages` whose ticks are given as clock, symbol and price."""
+    batch = [(_time_ms(clock), sym and sym.encode(), price) for clock, sym, price in trades]
+    return (number, RUN_DATE, "ASYNC", 3, "upd", "trade", batch, None)
+
+
+def daily_bar(ticker: str, day: dt.date, price: float) -> tuple:
+    """A row of `daily_bars` that came on its own day, with one price all day long."""
+    return (ticker, day.isoformat(), price, price, price, price, 1, day)
+
+
+def position(account: int, ticker: str | None, shares: float) -> tuple:
+    """A stock row of `account_positions` that was reported at noon on the run date."""
+    return (account, ticker, "STK", shares, None, at("12:00"))
+
+
 def weekdays(count: int, last: dt.date = dt.date(2018, 10, 30)) -> list[dt.date]:
     """That many weekdays, ending with `last`."""
     days = (last - dt.timedelta(back) for back in range(2 * count + 7))
@@ -107,6 +135,10 @@ def awkward_market() -> dict[str, list[tuple]]:
     }
 
 
+def _time_ms(clock: str) -> int:
+    return (at(clock) - at("00:00")) // dt.timedelta(milliseconds=1)
+
+
 def _bars(rng: random.Random) -> list[tuple]:
     days, rows = weekdays(400), []
     holiday = days[120]

@@ -30,6 +30,14 @@ def test_a_list_option_takes_one_name_several_or_json(spark, awkward_dir, tmp_pa
     assert {row.sym for row in spark.read.parquet(flags[-1]).collect()} == symbols
 
 
+def test_a_dataset_of_one_day_keeps_its_warm_up(spark, small_dir, tmp_path):
+    flags = "--dataset-start 20181031 --dataset-end 2018-10-31 --save".split()
+    cli.main(["run", "inference_dataset", small_dir, *flags, str(tmp_path / "result")])
+    rows = spark.read.parquet(str(tmp_path / "result")).collect()
+    assert {str(row.date) for row in rows} == {"2018-10-31"}
+    assert any(row.total_return_20d_bk_60d_scaled for row in rows)
+
+
 def test_without_a_place_to_save_it_the_result_is_printed(spark, awkward_dir, capsys):
     cli.main(["run", "index_open", awkward_dir])
     assert "19.5" in capsys.readouterr().out

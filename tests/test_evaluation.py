@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 
 from marketframe import Settings
+from marketframe.columns import CORE_FEATURES, DEFAULT_LABEL, OVERNIGHT
 from marketframe.operators import evaluation
-from marketframe.plans import forecasts
+from marketframe.plans import forecasts, live
 from tests.compare import assert_same_rows, stated
-from tests.market import weekdays
+from tests.market import FUNDS, RUN_DATE, awkward_market, land, weekdays
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +44,75 @@ def test_the_scorecard_measures_each_month(spark, awkward_dir, settings, forecas
     assert_same_rows(found, spark.createDataFrame(pd.DataFrame(expected)))
 
 
-def test_the_backtest_equals_one_on_wide_tables(spark, awkward_dir, settings, forecast_rows):
-    matrix = stated("feature_matrix", awkward_dir).to_pandas()
+@pytest.fixture(scope="module")
+def opens_and_weights(awkward_dir):
+    """The portfolio as wide tables, from a least-squares fit per month on the earlier rows."""
+    matrix = stated("feature_matrix", awkward_dir).to_pandas().assign(intercept=1.0)
+    terms, rows = ["intercept", *CORE_FEATURES], matrix.dropna(subset=CORE_FEATURES).copy()
+    for month, due in rows.groupby(rows.date.map(lambda day: day.replace(day=1))):
+        known = rows[rows.date < month - dt.timedelta(14)].dropna(subset=DEFAULT_LABEL)
+        if len(known) >= 100:
+            gram = known[terms].T @ known[terms] + np.diag([0] + [0.001] * 7)
+            fit = np.linalg.solve(gram, known[terms].T @ known[DEFAULT_LABEL])
+            rows.loc[due.index, "forecast"] = due[terms] @ fit
     opens = matrix.pivot(index="date", columns="ticker", values="open")
-    wide = forecast_rows.pivot(index="date", columns="ticker", values="forecast")
-    weights = wide.div(wide.abs().sum(axis=1), axis=0).reindex_like(opens).fillna(0)
+    wide = rows.pivot(index="date", columns="ticker", values="forecast")
+    return opens, wide.div(wide.abs().sum(axis=1), axis=0).reindex_like(opens).fillna(0)
+
+
+def test_a_missing_close_changes_nothing_before_it(spark, tmp_path, awkward_dir, settings):
+    market, lost_day = awkward_market(), dt.date(2018, 10, 17)
+    bars = [bar for bar in market["daily_bars"] if (bar[0], bar[-1]) != ("ZQBEN", lost_day)]
+    holed = forecasts.forecast_backtest(spark, land(tmp_path, **market | {"daily_bars": bars}))
+    whole = forecasts.forecast_backtest(spark, awkward_dir, settings)
+    before = "date < '2018-10-16'"
+    assert_same_rows(holed.where(before), whole.where(before))
+    assert whole.agg({"date": "max"}).first()[0] == RUN_DATE
+
+
+def test_slippage_prices_each_trade_at_its_first_good_tick(
+    spark, awkward_dir, settings, opens_and_weights
+):
+    opens, weights = opens_and_weights
+    ticks = stated("clean_ticks", awkward_dir).to_pandas().sort_values(["time_ms", "tick_id"])
+    bad_prints = stated("bad_prints", awkward_dir)["tick_id"].to_pylist()
+    good, expected = ticks[ticks.is_regular & ~ticks.tick_id.isin(bad_prints)], {}
+    for date in set(ticks.session_date) & set(opens.index):
+        trades = weights.diff().loc[date][opens.loc[date] > 0]
+        for delay in (0, 1, 5, 30):
+            due = good[(good.session_date == date) & (good.time_ms >= (570 + delay) * 60_000)]
+            gaps = (due.groupby("sym").price.first() / opens.loc[date] - 1)[trades.index]
+            sides = trades[gaps.notna()].abs(), trades[gaps.isna()].abs()
+            expected[date, delay] = (*map(len, sides), *map(sum, sides), (trades * gaps).sum())
+    found = forecasts.trade_slippage(spark, awkward_dir, settings).collect()
+    assert len(found) == len(expected) > 0
+    assert all(row[2:] == pytest.approx(expected[row[:2]], abs=1e-9) for row in found)
+
+
+def test_live_forecasts_apply_the_model_to_opening_trades(spark, awkward_dir, settings):
+    model = forecasts.pooled_return_model(spark, awkward_dir, settings)
+    weights = dict(model.select("term", "weight").collect())
+    blocks = (stated(f"{kind}_features", awkward_dir).to_pandas() for kind in ("horizon", "trend"))
+    evenings = pd.merge(*blocks).sort_values("date")
+    ticks = stated("clean_ticks", awkward_dir).to_pandas().sort_values(["time_ms", "tick_id"])
+    openings = ticks[ticks.is_regular].groupby(["sym", "session_date"]).first()
+
+    found = live.stream_forecasts(spark, awkward_dir, settings).toPandas()
+    assert len(found) == openings.index.isin(FUNDS, level="sym").sum()
+    assert 0 < found.scaled_forecast.count() < len(found)
+    for ticker, date, *values in found.itertuples(index=False):
+        own, index = openings.loc[ticker, date], openings.loc["VIX", date]
+        earlier = evenings[(evenings.ticker == ticker) & (evenings.date < date)]
+        inputs = earlier.iloc[-1].to_dict() if len(earlier) else dict.fromkeys(earlier, np.nan)
+        inputs |= {"intercept": 1, "vix_open": index.price / 100}
+        inputs[OVERNIGHT] = own.price / inputs["px_last"] - 1
+        forecast = sum(inputs[term] * weight for term, weight in weights.items())
+        expected = [max(own.time_ms, index.time_ms), own.price, index.price / 100, forecast]
+        np.testing.assert_allclose(values, expected, atol=1e-9)
+
+
+def test_the_backtest_equals_one_on_wide_tables(spark, awkward_dir, settings, opens_and_weights):
+    opens, weights = opens_and_weights
     turnover = weights.diff().abs().sum(axis=1)
     net = (weights * (opens.shift(-1) / opens - 1)).sum(axis=1) - 0.0005 * turnover
 

@@ -214,6 +214,13 @@ def test_the_forest_learns_a_bend_that_holds_on_later_dates(spark):
     assert report.set_index("feature").importance["signal"] > 0.9
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(5.0, 5.0), (None, 80.0)])
+def test_the_forests_label_limit_can_be_turned_off(spark, limit, expected):
+    rows = spark.range(100).selectExpr("double(id) AS x", "80D AS y")
+    model = forest.fit_forest(rows, ["x"], "y", limit, n_trees=2)
+    assert model.transform(rows).first().forecast == expected
+
+
 def test_the_saved_forest_is_the_one_that_was_reported(spark, small_dir, settings):
     report = forecasts.tree_return_model(spark, small_dir, settings).toPandas()
     importances = report[report.kind == "importance"].sort_values("feature").importance
@@ -235,8 +242,18 @@ def test_orders_move_an_account_part_of_the_way_at_unchanged_gross_value(spark):
 
 
 def test_trading_slows_as_the_index_rises():
-    paces = [trading_pace(level, 0.2, 15) for level in (10, 15, 60, None, 0)]
-    assert paces == pytest.approx([0.2, 0.2, 0.05, 0.1, 0.1])
+    paces = [trading_pace(level, 0.2, 15) for level in (10, 15, 60)]
+    assert paces == pytest.approx([0.2, 0.2, 0.05])
+    with pytest.raises(ValueError, match="positive"):
+        trading_pace(0, 0.2, 15)
+
+
+def test_without_an_index_quote_orders_need_an_assumed_level(spark, small_dir, caplog):
+    unquoted = Settings(run_date="2018-11-01")
+    with pytest.raises(LookupError, match="no usable VIX quote on 2018-11-01"):
+        accounts.rebalance_orders(spark, small_dir, unquoted)
+    accounts.rebalance_orders(spark, small_dir, unquoted, assumed_level=30.0)
+    assert "trading on a level of 30.0" in caplog.text
 
 
 def test_the_mornings_orders_follow_its_forecasts_and_holdings(spark, small_dir):

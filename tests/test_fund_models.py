@@ -14,7 +14,7 @@ from tests.compare import stated
 
 JOBS = {
     "similar_funds": lambda vectors: similarity.similar_funds(vectors, tile_size=16),
-    "fund_families": lambda vectors: similarity.fund_families(vectors, tile_size=16),
+    "fund_families": lambda vectors: similarity.fund_families(vectors, tile_size=16, cell_size=8),
     "fund_clusters": clusters.fund_clusters,
     "market_factor_loadings": portfolio.market_factor_loadings,
     "risk_parity_weights": portfolio.risk_parity_weights,
@@ -83,9 +83,44 @@ def test_families_are_the_connected_sets_of_all_close_pairs(market):
 
 def test_most_cells_are_ruled_out_without_a_visit(spark):
     returns = sector_returns()
-    cells = Cells.build(as_vectors(spark, returns).withColumn("n_copies", F.lit(1)), tile_size=8)
-    n_visits = cells.visits(cells.members.withColumn("floor", F.lit(0.95))).count()
-    assert n_visits < 0.25 * returns.shape[1] * np.isfinite(cells.radii).sum()
+    cells = Cells.build(as_vectors(spark, returns).withColumn("n_copies", F.lit(1)), 8, cell_size=4)
+    n_visits = cells.possible_visits(0.95).count()
+    assert n_visits < 0.1 * returns.shape[1] * np.count_nonzero(cells.shapes.sizes)
+
+
+def distinct_funds(n_funds, n_sectors):
+    """Made-up funds that follow the market and one sector, each with noise of its own."""
+    rng = np.random.default_rng(n_funds)
+    market, *sectors = rng.normal(size=(n_sectors + 1, 60))
+    own = rng.uniform(0.3, 1.2, (n_funds, 1)) * rng.normal(size=(n_funds, 60))
+    series = 0.5 * market + np.array(sectors)[np.arange(n_funds) % n_sectors] + own
+    return pd.DataFrame(series, index=map(str, range(n_funds))).T
+
+
+def hit_rate(found, returns):
+    correlations = np.corrcoef(returns.T) - 2 * np.eye(returns.shape[1])
+    funds, neighbours = found.ticker.astype(int), found.neighbour.astype(int)
+    assert len(found) == 5 * returns.shape[1]
+    np.testing.assert_allclose(found.correlation, correlations[funds, neighbours], atol=1e-12)
+    return np.mean(found.correlation >= np.sort(correlations)[funds, -5] - 1e-9)
+
+
+def test_comparisons_grow_in_proportion_to_the_funds(spark):
+    n_compared = []
+    for n_funds in (1000, 4000):
+        returns = distinct_funds(n_funds, n_sectors=12)
+        vectors = as_vectors(spark, returns)
+        cells = Cells.build(vectors.withColumn("n_copies", F.lit(1)), 2048, cell_size=32)
+        visits = similarity.plan_visits(cells, 5).groupBy("cell").count().collect()
+        n_compared.append(sum(cells.shapes.sizes[cell] * count for cell, count in visits))
+    assert n_compared[1] < min(4.5 * n_compared[0], 0.15 * 4000**2)
+    assert hit_rate(similarity.similar_funds(vectors, cell_size=32).toPandas(), returns) >= 0.9
+
+
+def test_funds_without_sectors_visit_more_cells_instead_of_missing_substitutes(spark):
+    returns = distinct_funds(600, n_sectors=600)
+    found = similarity.similar_funds(as_vectors(spark, returns), cell_size=8).toPandas()
+    assert hit_rate(found, returns) >= 0.9
 
 
 def unit_rows(returns):

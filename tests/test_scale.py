@@ -1,6 +1,7 @@
 """The ways that are taken on large or skewed data give the same results, and do spread the work."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from marketframe.plans import accounts, research
 from marketframe.plans.loading import Inputs
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.run import Run
-from marketframe.streaming.outputs import Destination
+from marketframe.streaming.pubsub import fan_out
 from tests.compare import assert_same_rows, stated
 from tests.market import session_options
 
@@ -62,6 +63,8 @@ def largest_share(rows):
         "tick_publisher",
         "stream_message_relay",
         "stream_account_values",
+        "stream_account_profits",
+        "technicals_refresh",
     ],
 )
 def test_results_do_not_depend_on_anything_being_small(spark, awkward_dir, as_if_large, name):
@@ -78,19 +81,50 @@ def test_a_hot_key_is_split_over_tasks(spark, as_if_large, hot_key):
     assert largest_share(joined) < 0.25 < 0.5 < largest_share(facts.join(lookup, "key", "left"))
 
 
-@pytest.mark.parametrize("n_recent", [0, 4000])
-def test_a_streams_hot_key_is_split_with_or_without_recent_rows(
-    spark, tmp_path, as_if_large, n_recent
+def test_a_batchs_hot_symbol_is_routed_by_many_tasks(spark, as_if_large):
+    ticks = spark.range(40_000).withColumn("sym", F.expr("string(if(id % 2 = 0, 7, id % 1000))"))
+    routes = spark.range(900).selectExpr("id AS subscriber_id", "string(id) AS topic")
+    delivered = fan_out(ticks, routes).drop("mailbox")
+    assert_same_rows(delivered, ticks.join(routes.withColumnRenamed("topic", "sym"), "sym"))
+    assert largest_share(delivered) < 0.25
+
+
+def test_scenarios_too_large_for_one_broadcast_go_in_blocks(spark, awkward_dir, capsys):
+    with session_options(spark, {BROADCAST_SETTING: "8000"}):
+        risks = accounts.account_value_at_risk(spark, awkward_dir)
+    plan = plan_of(risks, capsys)
+    assert "Union" in plan and "Join" not in plan
+    assert_same_rows(risks, stated("account_value_at_risk", awkward_dir))
+
+
+def test_holdings_are_not_sorted_by_account_before_a_shuffle_by_ticker(
+    spark, awkward_dir, as_if_large, capsys
 ):
-    facts = spark.range(40_000).withColumn("key", F.expr("if(id % 2 = 0, 7, id % 1000)"))
-    facts.write.parquet(str(tmp_path / "in"))
-    stream = spark.readStream.schema(facts.schema).parquet(str(tmp_path / "in"))
-    lookup = spark.range(900).selectExpr("id AS key", "id AS found")
-    joined = lookup_join(stream, lookup, ["key"], recent=facts.limit(n_recent))
-    stamped = joined.withColumn("task", F.spark_partition_id())
-    written = Destination(spark, str(tmp_path / "out")).append("joined", stamped).finish()
-    assert_same_rows(written.drop("task"), facts.join(lookup, "key"))
-    assert written.groupBy("task").count().agg(F.max("count")).first()[0] < 10_000
+    risks = accounts.account_value_at_risk(spark, awkward_dir)
+    assert "rangepartitioning" not in plan_of(risks, capsys)
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch, capsys):
+    """The plans of all that is checkpointed, which the plan of a result no longer shows."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def noting(rows):
+        plans.append(plan_of(rows, capsys))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting)
+    return plans
+
+
+def test_a_sessions_window_sees_only_one_index_level_per_stretch(
+    spark, small_dir, checkpointed_plans
+):
+    jobs()["ticks_with_index_level"](spark, small_dir)
+    plan = re.sub(r"#\d+L?", "", "".join(checkpointed_plans))
+    windows = set(re.findall(r"windowspecdefinition\((.*?) ASC", plan))
+    assert windows == {"session_date, stretch", "session_date, stretch, own_slot"}
 
 
 def test_a_hot_tickers_raw_rows_are_split_when_the_ticker_list_is_large(
@@ -134,11 +168,15 @@ def test_a_long_chain_in_random_order_becomes_one_component(spark):
     assert sorted(connected_components(edges).collect()) == sorted(expected.items())
 
 
-def test_the_matrix_needs_one_shuffle_and_one_sort_per_side_and_no_python(spark, small_dir, capsys):
+def test_the_matrix_shuffles_to_merge_to_pack_and_once_per_side_for_all_windows(
+    spark, small_dir, capsys, checkpointed_plans
+):
     tree = plan_of(Matrix(Run(spark, small_dir, Settings())).unsaved, capsys).split("\n\n")[0]
+    (packing,) = (plan.split("\n\n")[0] for plan in checkpointed_plans)
+    assert packing.count(" Exchange") == 2
     assert (tree.count(" Exchange"), tree.count(" Sort ")) == (2, 2)
     for slow in ("Python", "Arrow", "Cartesian", "NestedLoop", "SortMergeJoin"):
-        assert slow not in tree
+        assert slow not in packing + tree
 
 
 def test_unused_features_are_not_computed(spark, small_dir, capsys):

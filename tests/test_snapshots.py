@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from marketframe import FeatureConfig, Settings
-from marketframe.plans import accounts, features, history, loading
+from marketframe.plans import accounts, features, forecasts, history, loading
 from marketframe.plans.loading import Inputs
 from marketframe.plans.run import Run
 from marketframe.scratch import fresh_folder, shared_folder
@@ -106,6 +106,49 @@ def test_the_matrix_resumes_from_snapshots_and_is_rebuilt_for_other_parameters(
     assert commits(settings) == {"history": 1, "opens": 1, "inference_matrix": 2}
 
 
+@pytest.mark.parametrize("job", [features.training_dataset, features.inference_dataset])
+def test_any_range_is_cut_from_the_one_saved_matrix(spark, small_dir, tmp_path, job):
+    settings = Settings(output_dir=str(tmp_path))
+    whole = job(spark, small_dir, settings)
+    before, last_day = commits(settings), whole.agg({"date": "max"}).first()[0]
+    for first, last in (("2018-01-01", "2018-12-31"), (last_day, last_day)):
+        part = job(spark, small_dir, replace(settings, dataset_start=first, dataset_end=last))
+        assert not part.isEmpty()
+        assert_same_rows(part, whole.where(f"date BETWEEN '{first}' AND '{last}'"))
+    assert commits(settings) == before
+
+
+def test_examples_and_the_models_fitted_to_them_follow_the_range(spark, small_dir, tmp_path):
+    settings = Settings(output_dir=str(tmp_path))
+    examples = stated("feature_label_split", small_dir).to_pandas()
+    for first in (dt.date(2017, 1, 1), dt.date(2018, 6, 1)):
+        ranged = replace(settings, dataset_start=first)
+        model = forecasts.pooled_return_model(spark, small_dir, ranged)
+        assert model.first().n_rows == (examples.date >= first).sum()
+    assert (commits(settings)["training_matrix"], commits(settings)["pooled_model"]) == (1, 2)
+
+
+def test_requests_for_other_ranges_and_columns_build_no_other_matrix(spark, small_dir, tmp_path):
+    settings = Settings(output_dir=str(tmp_path))
+    features.dataset_requests(spark, small_dir, settings)
+    before = commits(settings)
+    day = {"mode": "inference", "start": "2018/10/01", "end": 20181001}
+    requests = [day | {"name": name, "features": [name]} for name in ("open", "px_last")]
+    served = features.dataset_requests(spark, small_dir, settings, requests=requests).collect()
+    assert {(row.request, row.px_last is None) for row in served} >= {("px_last", False)}
+    assert all(row.px_last is None for row in served if row.request == "open")
+    assert commits(settings) == before
+
+
+@pytest.mark.parametrize(
+    "fault", [{"mode": "guess"}, {"end": "20180230"}, {"end": "20170101"}, {"labels": ["luck"]}]
+)
+def test_a_bad_request_fails_before_anything_is_read(spark, fault):
+    request = {"name": "fit", "mode": "training", "start": "20180101", "end": "20180601"}
+    with pytest.raises(ValueError):
+        features.dataset_requests(spark, "nowhere", requests=[request | fault])
+
+
 def test_the_training_matrix_stays_pinned_and_apart(spark, landing, settings):
     for run_date in ("2018-10-31", "2018-12-24"):
         features.training_dataset(spark, landing, replace(settings, run_date=run_date))

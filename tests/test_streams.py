@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from marketframe import Settings
 from marketframe.cli import jobs
 from marketframe.operators.bars import merge_duplicate_bars, normalize_bars
-from marketframe.plans import live, steps
+from marketframe.plans import live
 from marketframe.plans.run import Run
 from marketframe.streaming import bars, pubsub
 from marketframe.streaming.archive import archive_table, possible_originals
 from tests.compare import assert_same_rows, stated
 from tests.market import RUN_DATE, awkward_market, land
-from tests.stops import stopping_after_commit, stopping_before_commit
+from tests.stops import stopping_after_commit
 
 STREAMED = ("trade_ticks", "feed_messages")
 
-# For each job, the table after whose commit it is stopped. Spark's own file sinks have none.
+# For each job, the table after whose commit it is stopped. Plain Parquet folders have none.
 STOPPED_AT = {
     "tick_publisher": None,
     "tick_subscriber_table": None,
@@ -29,17 +29,18 @@ STOPPED_AT = {
     "stream_decoded_ticks": None,
     "stream_message_relay": None,
     "stream_message_audit": "audit",
-    "stream_feed_reconciliation": "received",
+    "stream_feed_reconciliation": "heard",
     "stream_unique_ticks": "archive",
     "stream_last_price": "prices",
     "stream_minute_bars": "archive",
     "stream_daily_bars": "bars",
-    "stream_moving_average": "bars",
+    "stream_moving_average": "averages",
     "stream_trading_bursts": "archive",
     "stream_bar_upsert": "bars",
     "stream_opening_gaps": "opens",
     "stream_move_alerts": "alerts",
     "stream_account_values": "prices",
+    "stream_account_profits": "profits",
 }
 
 
@@ -85,9 +86,9 @@ def test_an_uncommitted_batch_is_invisible_and_a_late_tick_unites_bursts(spark,
     landing = land(tmp_path / "in", trade_ticks=[tick(1, 600), tick(2, 610)])
     assert live.stream_trading_bursts(spark, landing, settings).count() == 2
     land(tmp_path / "in", trade_ticks=[tick(3, 605), tick(1, 600)])
-    with stopping_before_commit("bars"), pytest.raises(StreamingQueryException):
+    with stopping_after_commit("archive"), pytest.raises(StreamingQueryException):
         live.stream_trading_bursts(spark, landing, settings)
-    assert Run(spark, landing, settings).destination("bursts").table("bars").read().count() == 2
+    assert Run(spark, landing, settings).destination("bursts").table("bursts").read().count() == 2
     for _ in range(2):
         bursts = live.stream_trading_bursts(spark, landing, settings)
         assert [burst.n_ticks for burst in bursts.collect()] == [3]
@@ -159,9 +160,24 @@ def test_bars_made_from_ticks_feed_the_batch_operators(spark, small_dir):
     assert merge_duplicate_bars(normalize_bars(from_ticks)).dropna().count() == from_ticks.count()
 
 
-def test_the_echo_prints_without_changing_the_log(spark, small_dir):
-    logged = steps.append_trades(spark, small_dir, echo=True)
-    assert_same_rows(logged, stated("append_trades", small_dir))
+@pytest.mark.parametrize(
+    ("name", "echo"),
+    [
+        ("append_trades", True),
+        ("tick_subscriber_table", True),
+        ("tick_listener", True),
+        ("tick_publisher", [7]),
+    ],
+)
+def test_the_echo_prints_without_changing_the_result(spark, tmp_path, capsys, name, echo):
+    landing = land(
+        tmp_path,
+        trade_ticks=[(1, RUN_DATE, 0, "ZQALU", 12.75)],
+        feed_messages=[(1, RUN_DATE, "ASYNC", 3, "upd", "trade", [(0, b"ZQBEN", 12.75)], None)],
+        subscriptions=[(7, "trade", "*")],
+    )
+    assert_same_rows(jobs()[name](spark, landing, echo=echo), stated(name, landing))
+    assert "|12.75|" in capsys.readouterr().out
 
 
 def test_before_anything_has_landed_the_tables_are_empty(spark, tmp_path, settings):

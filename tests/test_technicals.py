@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketframe import FeatureConfig, Settings
 from marketframe.operators.bars import merge_duplicate_bars
 from marketframe.operators.calendar import pack_histories, read_calendar
-from marketframe.operators.signals import ewma_volatility
+from marketframe.operators.signals import ewma_volatility, index_sensitivity
 from marketframe.operators.technicals import session_changes, technicals
 from marketframe.plans.run import Run
 from tests.compare import assert_same_rows
@@ -83,7 +83,23 @@ def test_an_outlier_leaves_no_trace_once_it_is_out_of_the_window(spark):
     table = technicals_of(spark, config, A=[1.01, 1e8, 1, 2, 4, 8.01], B=[1, 1e300, 1, 2, 4, 8])
     expected = statistics.stdev([100, 100.25]) / 100
     assert series_of(table, "stdev_1d", "A")[-2:] == [0, pytest.approx(expected, rel=1e-14)]
-    assert series_of(table, "mov_avg_2d", "B")[-3:] == [1.5, 3, 6]
+    assert series_of(table, "mov_avg_2d", "B")[1:] == [pytest.approx(5e299)] * 2 + [1.5, 3, 6]
+
+
+@pytest.mark.parametrize("extreme", [1e13, 1e-14, -1e17, 1e100])
+def test_an_extreme_close_counts_in_every_window_that_holds_it(spark, extreme):
+    closes = [2, 2.5, extreme, 3, 4, 5, 4.5, 6]
+    config = FeatureConfig(ma_windows=(3,), vol_window=3)
+    table = technicals_of(spark, config, A=closes, VIX=[10, 11, 13, 12, 15, 14, 14.5, 13])
+    own, index = (series_of(table, "chg_pct_1d", ticker) for ticker in ("A", "VIX"))
+    windows = [slice(end - 3, end) for end in range(3, 9)]
+    means = [round(statistics.fmean(closes[window]), 4) for window in windows]
+    assert series_of(table, "mov_avg_3d", "A")[2:] == pytest.approx(means, rel=1e-12)
+    deviations = [statistics.stdev(own[window]) / 100 for window in windows[1:]]
+    assert series_of(table, "stdev_1d", "A")[3:] == pytest.approx(deviations, rel=1e-12)
+    fits = [statistics.linear_regression(index[window], own[window]) for window in windows[1:]]
+    betas = series_of(index_sensitivity(table, ["A"], "VIX", 3), "beta", "A")
+    assert betas == pytest.approx([fit.slope for fit in fits], rel=1e-9)
 
 
 def test_order_and_partitioning_of_the_input_do_not_matter(spark, awkward_dir):

@@ -6,8 +6,10 @@ from dataclasses import replace
 import pyarrow as pa
 import pytest
 
-from marketframe import Settings
+from marketframe import FeatureConfig, Settings
+from marketframe.operators import revisions
 from marketframe.plans import sql, upkeep
+from marketframe.plans.refresh import saved_technicals
 from marketframe.plans.run import Run
 from tests.compare import assert_same_rows, connect, stated
 from tests.market import land, weekdays
@@ -20,7 +22,7 @@ def settings(tmp_path):
 
 
 def saved(spark, data_dir, settings):
-    return upkeep.saved_technicals(Run(spark, data_dir, settings)).read()
+    return saved_technicals(Run(spark, data_dir, settings)).read()
 
 
 def test_a_refresh_equals_a_rebuild_and_is_harmless_when_repeated(spark, medium_dir, settings):
@@ -55,6 +57,47 @@ def test_a_correction_can_delete_a_session_and_a_stop_shows_the_old_table(
     assert_same_rows(saved(spark, landing, settings), stated("technicals", landing))
 
 
+def test_any_run_of_deliveries_ends_equal_to_a_rebuild(spark, tmp_path, settings):
+    settings = replace(settings, features=FeatureConfig(ma_windows=(2,), vol_window=3))
+    days = weekdays(12, last=dt.date(2018, 10, 9))
+    history = [("A", n, close) for n, close in enumerate([1, 2, 2, 3, 0, 4, 6, 5, 7, 8]) if close]
+    deliveries = [
+        (24, [*history, ("ENDED", 0, 5), ("ENDED", 1, 6)]),
+        (25, [("A", 10, 9), ("ENDED", 10, 3)]),
+        # More on the same day: a stale date becomes a session, and a session becomes stale.
+        (25, [("A", 2, 2.5), ("A", 7, 7)]),
+        # A date in the middle of the calendar, and a ticker whose start revives the stale date.
+        (26, [("A", 4, 3.5), ("NEW", 8, 1)]),
+    ]
+    for day_of_month, closes in deliveries:
+        received_on = dt.date(2018, 10, day_of_month)
+        bars = [(t, str(days[n]), None, None, None, px, 1, received_on) for t, n, px in closes]
+        landing = land(tmp_path / "landing", daily_bars=bars)
+        if day_of_month == 26:
+            with stopping_before_commit("technicals_panel"), pytest.raises(Stop):
+                upkeep.technicals_refresh(spark, landing, settings, shown=["close"])
+        upkeep.technicals_refresh(spark, landing, settings, shown=["close"])
+        rebuilt = Run(spark, landing, settings).technicals()
+        assert_same_rows(saved(spark, landing, settings), rebuilt)
+
+
+def test_a_days_bars_cost_one_window_of_history(spark, tmp_path, settings, monkeypatch):
+    settings = replace(settings, features=FeatureConfig(ma_windows=(5,), vol_window=20))
+    days = weekdays(400, last=dt.date(2018, 10, 25))
+    bars = [("A", str(day), None, None, None, n + 1.0, 1, day) for n, day in enumerate(days)]
+    n_computed, compute = [], revisions.sliding_statistics
+
+    def counting(rows, config):
+        n_computed.append(rows.count())
+        return compute(rows, config)
+
+    monkeypatch.setattr(revisions, "sliding_statistics", counting)
+    landing = land(tmp_path / "landing", daily_bars=bars)
+    changes = upkeep.technicals_refresh(spark, landing, settings, shown=["mov_avg_5d"])
+    assert changes.collect() == [("A", days[-1], "insert", 398.0)]
+    assert n_computed == [399, 21]
+
+
 @pytest.fixture(scope="module")
 def mornings(awkward_dir):
     """Each morning's rows, from the matrix's statement over only what was known by then."""
@@ -83,6 +126,40 @@ def test_the_backfill_redoes_only_unfinished_mornings(spark, awkward_dir, settin
     assert commits(settings) == {"morning_features": 4}
 
 
+def test_the_backfill_reads_the_bars_once_for_all_mornings(spark, awkward_dir, monkeypatch):
+    opened, read = [], Run.table
+    monkeypatch.setattr(Run, "table", lambda run, name: opened.append(name) or read(run, name))
+    assert upkeep.inference_backfill(spark, awkward_dir).select("as_of").distinct().count() > 1
+    assert opened.count("daily_bars") == 1
+
+
+def test_the_close_uses_clean_trades_until_the_broker_delivers(spark, tmp_path, settings):
+    monday, tuesday = weekdays(2)
+
+    def bar(ticker, day, close):
+        return (ticker, str(day), 9.0, None, None, close, 1, day)
+
+    prices = [10.0, 12.0, 110.0, 8.0, 11.0]
+    ticks = [(n, tuesday, 36_000_000 + n, "A", price) for n, price in enumerate(prices)]
+    ticks += [(n, tuesday, 36_000_000, sym, 5.0) for n, sym in enumerate("BCD", 10)]
+    landing = land(
+        tmp_path / "landing",
+        instruments=[(ticker, ticker != "D", True, True) for ticker in "ABCD"],
+        daily_bars=[*(bar(t, monday, 10.0) for t in "ABD"), bar("B", tuesday, None)],
+        trade_ticks=ticks,
+    )
+
+    def close():
+        table = upkeep.end_of_day_close(spark, landing, settings).where(f"date = '{tuesday}'")
+        added = Run(spark, landing, settings).snapshot("added_bars").read().collect()
+        return sorted(table.select("ticker", "source", "chg_pct_1d").collect()), added
+
+    others = [("B", "broker", 0), ("D", "none", 0)]
+    assert close() == ([("A", "ticks", 10), *others], [("A", tuesday, 10, 12, 8, 11)])
+    land(tmp_path / "landing", daily_bars=[bar("A", tuesday, 12.0)])
+    assert close() == ([("A", "broker", 20), *others], [])
+
+
 def test_the_audit_counts_what_changed_since_each_morning(spark, awkward_dir, mornings):
     matrix = stated("feature_matrix", awkward_dir).to_pandas().rename(columns={"date": "as_of"})
     pairs = mornings.to_pandas().merge(matrix, on=["as_of", "ticker"], suffixes=("", "_later"))
