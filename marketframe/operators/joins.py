@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField, StructType
 
 from marketframe.scratch import materialize
 
@@ -16,13 +16,13 @@ LANES_PER_TASK = 8
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `facts` to a lookup table: "inner", "left" or "left_semi".
+    """Join `facts` to a lookup table: "inner", "left", "left_semi" or "left_anti".
 
     The lookup is checkpointed and measured. Within `spark.marketframe.maxBroadcastBytes` it is
     broadcast and the facts do not move. Beyond it both sides are shuffled, with each hot key
     split into lanes that get their own copy of that key's lookup rows.
     """
-    if how not in ("inner", "left", "left_semi"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
@@ -30,7 +30,8 @@ def lookup_join(
 
     facts, lookup = _with_lane_counts(facts, lookup, on)
     # The input partition also separates identical rows, and is the same when a task is retried.
-    spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    spread = F.xxhash64(F.spark_partition_id(), *plain)
     facts = facts.withColumn("lane", F.pmod(spread, F.col("n_lanes")))
     lookup = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     return facts.drop("n_lanes").join(lookup.drop("n_lanes"), [*on, "lane"], how).drop("lane")
@@ -60,9 +61,9 @@ def hot_keys(rows: DataFrame, key_hash: Column, min_share: int = 1) -> DataFrame
     so the result is safe to broadcast.
     """
     sizes = materialize(rows.groupBy(key_hash.alias("key_hash")).count())
-    n_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    n_rows, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     share = max(min_share, n_rows / (LANES_PER_TASK * task_count(rows)))
-    hot = sizes.where(F.col("count") > share)
+    hot = sizes.where(F.col("count") > share) if largest > share else sizes.limit(0)
     return hot.select("key_hash", F.ceil(F.col("count") / share).alias("n_lanes"))
 
 
