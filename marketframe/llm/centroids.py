@@ -2,29 +2,17 @@
 
 import numpy as np
 
+from marketframe.llm.distances import row_blocks, smallest, squared_distances
+
 BISECTION_STEPS = 8
 REFINEMENT_STEPS = 3
 GRAPH_DEGREE = 12
 BEAM_WIDTH = 16
-CELLS_PER_STEP = 1 << 21
-
-
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """A matrix of fast, slightly rounded squared distances."""
-    lengths = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
-    return np.maximum(lengths - 2 * points @ others.T, 0)
-
-
-def row_blocks(n_rows: int, cells_per_row: int) -> list[slice]:
-    """Slices of rows whose working arrays stay within a fixed size."""
-    step = 1 + CELLS_PER_STEP // max(cells_per_row, 1)
-    return [slice(start, start + step) for start in range(0, n_rows, step)]
 
 
 def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
-    """Up to `n_lists` distinct centroids that share the sample about equally, in random order."""
-    random = np.random.default_rng(0)
-    centroids = np.unique(_bisect(sample, min(n_lists, len(sample)), random), axis=0)
+    """Up to `n_lists` centroids that share the sample about equally, near ones side by side."""
+    centroids = np.array(_bisect(sample, min(n_lists, len(sample)), np.random.default_rng(0)))
     for _ in range(REFINEMENT_STEPS):
         sums, counts = np.zeros_like(centroids), np.zeros(len(centroids))
         for rows in row_blocks(len(sample), len(centroids)):
@@ -32,7 +20,7 @@ def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
             np.add.at(sums, homes, sample[rows])
             np.add.at(counts, homes, 1)
         centroids = sums[counts > 0] / counts[counts > 0, None]
-    return random.permutation(centroids)
+    return centroids
 
 
 def closure_lists(
@@ -48,7 +36,7 @@ def closure_lists(
     chosen = np.empty((len(vectors), n_options), np.int32)
     for rows in row_blocks(len(vectors), len(centroids) + n_options * vectors.shape[1]):
         distances = squared_distances(vectors[rows], centroids)
-        options = distances.argsort(axis=1)[:, :n_options]
+        options = smallest(distances, n_options)
         near = np.take_along_axis(distances, options, axis=1)
         directions = centroids[options] - vectors[rows, None]
         taken = near <= boundary_ratio**2 * near[:, :1]
@@ -62,19 +50,24 @@ def closure_lists(
 
 
 class CentroidGraph:
-    """A navigable small world: each centroid is linked both ways with its nearest predecessors.
+    """A navigable small world over the centroids.
 
-    That connects the graph, and the early centroids give it its long links.
+    They join in random order, and each is linked both ways with the nearest that came before it.
+    That connects the graph, and the early ones give it its long links.
     """
 
     def __init__(self, centroids: np.ndarray) -> None:
         self.centroids = centroids
-        links = [[] for _ in centroids]
-        for node in range(1, len(centroids)):
-            distances = squared_distances(centroids[node, None], centroids[:node])[0]
-            for other in distances.argsort()[:GRAPH_DEGREE]:
-                links[node].append(other)
-                links[other].append(node)
+        arrivals = np.random.default_rng(0).permutation(len(centroids))
+        points, links = centroids[arrivals], [[] for _ in centroids]
+        for rows in row_blocks(len(points), len(points)):
+            distances = squared_distances(points[rows], points[: rows.stop])
+            distances[~np.tri(*distances.shape, rows.start - 1, bool)] = np.inf
+            for place, nearest in enumerate(smallest(distances, GRAPH_DEGREE), rows.start):
+                for other in arrivals[nearest[nearest < place]]:
+                    links[arrivals[place]].append(other)
+                    links[other].append(arrivals[place])
+        self._entry = arrivals[:1].astype(np.int32)
         self._links = [np.array(others, np.int32) for others in links]
 
     def search(
@@ -86,7 +79,7 @@ class CentroidGraph:
         nearest one's distance.
         """
         nodes, distances, is_open = np.empty(0, np.int32), np.empty(0), np.empty(0, bool)
-        new = np.zeros(1, np.int32)
+        new = self._entry
         while len(new):
             nodes = np.append(nodes, new)
             distances = np.append(distances, np.linalg.norm(self.centroids[new] - query, axis=1))

@@ -4,10 +4,13 @@ The design follows Chen et al. (2021). Every vector is posted under its nearest
 it lies on a boundary, under a few more. A query walks the graph of centroids and scans the lists
 whose centroid is within a ratio of the nearest one's distance. That ratio is not guessed: it is
 measured against exact neighbours, so data without clusters costs time instead of recall.
+
+Neighbouring lists share a shelf, to which a query travels once however many of them it scans.
+A shelf with too many postings or too many queries is cut into tiles along either side.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,22 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.centroids import (
-    BEAM_WIDTH,
-    CentroidGraph,
-    balanced_centroids,
-    closure_lists,
-    row_blocks,
-    squared_distances,
-)
+from marketframe.llm.centroids import BEAM_WIDTH, CentroidGraph, balanced_centroids, closure_lists
+from marketframe.llm.distances import PAIRS, Pairs, Vectors, as_matrix, best_pairs, near_pairs
+from marketframe.operators.joins import lookup_join
 from marketframe.scratch import materialize, small_table
 
-SAMPLES_PER_LIST = 8
-PAIRS_PER_MERGE = 500_000
+SAMPLES_PER_LIST = 32
+FEWEST_SAMPLES_PER_LIST = 8
 PAIR_SCHEMA = "query_id long, vec_id long, score double"
-
-Vectors = tuple[np.ndarray, np.ndarray]
-Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+VISITS = "array<struct<shelf: int, lists: array<int>>>"
+_VISITS_TYPE = pa.list_(pa.struct({"shelf": pa.int32(), "lists": pa.list_(pa.int32())}))
 
 
 @dataclass(frozen=True)
@@ -39,31 +36,36 @@ class IndexOptions:
 
     Attributes:
         list_size: How many vectors a centroid should be the nearest one of.
-        page_size: A longer list, copies included, is cut into equal pages for different tasks.
+        tile_size: How many postings, and how many queries, a task compares at a time.
         max_replicas, boundary_ratio: In how many lists a vector may be, and how much farther than
             its nearest centroid theirs may be.
         sample_size: The bound on the sample that the centroids are fitted to. It also bounds
-            their number, at an eighth of it.
+            their number, at an eighth of it; beyond that the lists grow.
         n_trials, target_recall: For how many sampled vectors the exact neighbours are computed,
             and what share of those the pruning ratio has to leave within reach.
     """
 
     list_size: int = 128
-    page_size: int = 1024
+    tile_size: int = 8192
     max_replicas: int = 4
     boundary_ratio: float = 1.1
-    sample_size: int = 32_768
+    sample_size: int = 131_072
     n_trials: int = 256
     target_recall: float = 0.98
 
 
 @dataclass(frozen=True)
 class Router:
-    """Picks the lists for a query. `n_homes` counts the vectors nearest to each centroid."""
+    """Picks the lists for a query.
+
+    Attributes:
+        n_homes, shelves: Per list, how many vectors are nearest to its centroid, and its shelf.
+    """
 
     graph: CentroidGraph
     ratio: float
     n_homes: np.ndarray
+    shelves: np.ndarray
 
     def lists(self, query: np.ndarray, k: int) -> np.ndarray:
         """The lists within the ratio, and more if that is needed to find `k` other vectors."""
@@ -75,14 +77,25 @@ class Router:
         n_needed = 1 + np.searchsorted(self.n_homes[nodes].cumsum(), k + 1)
         return nodes[: max(n_needed, (distances <= self.ratio * distances[0]).sum())]
 
+    def visits(self, query: np.ndarray, k: int) -> list[tuple[int, np.ndarray]]:
+        """The same lists by shelf."""
+        lists = np.sort(self.lists(query, k))
+        shelves, firsts = np.unique(self.shelves[lists], return_index=True)
+        return list(zip(shelves, np.split(lists, firsts[1:])))
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `postings` of all vectors, the `pages` per list, and the router, if there is a vector."""
+    """The `postings` of all vectors by `list`, and their `router` if there is any vector.
+
+    Ties go to the smaller id, so only the first `k` + 1 copies of a vector can be among anyone's
+    `k` nearest. The postings of the others say that they are `surplus`.
+    """
 
     postings: DataFrame
-    pages: DataFrame | None
     router: Router | None
+    k: int
+    tile_size: int
 
 
 def usable_vectors(rows: DataFrame, dimension: int | None = None) -> DataFrame:
@@ -102,37 +115,39 @@ def usable_vectors(rows: DataFrame, dimension: int | None = None) -> DataFrame:
 def build_index(
     rows: DataFrame, k: int = 10, options: IndexOptions = IndexOptions()
 ) -> VectorIndex:
-    """Index every usable vector, with the pruning ratio tuned for `k` neighbours."""
-    vectors = materialize(usable_vectors(rows))
-    n_vectors = vectors.count()
+    """Index every usable vector, with the pruning ratio tuned for `k` neighbours.
+
+    Columns other than `vec_id` and `embedding` are ignored. An index of no rows finds nothing.
+    """
+    vectors = _marking_surplus(usable_vectors(rows), k)
+    n_vectors = vectors.where("NOT surplus").count()
     if not n_vectors:
-        return VectorIndex(vectors, None, None)
-    ids, sample = _sample(vectors, n_vectors, options.sample_size)
-    n_lists = min(math.ceil(n_vectors / options.list_size), 1 + len(sample) // SAMPLES_PER_LIST)
-    centroids = balanced_centroids(sample, n_lists)
+        return VectorIndex(vectors, None, k, options.tile_size)
+    n_lists = math.ceil(n_vectors / options.list_size)
+    n_fitted = min(n_lists * SAMPLES_PER_LIST, options.sample_size)
+    sample = _sample(vectors.where("NOT surplus"), n_vectors, options.n_trials + n_fitted)
+    n_lists = min(n_lists, math.ceil(n_fitted / FEWEST_SAMPLES_PER_LIST))
+    centroids = balanced_centroids(sample.points[-n_fitted:], n_lists)
 
     def assign(embeddings: pa.Array) -> pa.Array:
         chosen = closure_lists(
-            _matrix(embeddings), centroids, options.max_replicas, options.boundary_ratio
+            as_matrix(embeddings), centroids, options.max_replicas, options.boundary_ratio
         )
         offsets = np.append(0, (chosen >= 0).sum(axis=1).cumsum())
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), chosen[chosen >= 0])
 
     lists = F.arrow_udf(assign, "array<int>")("embedding")
     assigned = materialize(vectors.withColumn("lists", lists))
-    postings = assigned.select("vec_id", "embedding", F.posexplode("lists").alias("copy", "list"))
-    sizes = postings.groupBy("list").agg(F.count("*"), F.count_if(F.col("copy") == 0)).collect()
+    postings = assigned.select(*vectors.columns, F.posexplode("lists").alias("replica", "list"))
+    sizes = postings.where("NOT surplus").groupBy("list")
     n_posted, n_homes = np.zeros((2, len(centroids)), np.int64)
-    for number, *counts in sizes:
+    for number, *counts in sizes.agg(F.count("*"), F.expr("count_if(replica = 0)")).collect():
         n_posted[number], n_homes[number] = counts
-    n_pages = ((number, math.ceil(n / options.page_size)) for number, n in enumerate(n_posted) if n)
-    pages = F.broadcast(small_table(rows.sparkSession, n_pages, "list int, n_pages long"))
-    page = F.pmod(F.xxhash64("vec_id"), "n_pages").alias("page")
-    postings = postings.join(pages, "list").select("list", page, "vec_id", "embedding")
 
-    trials = ids[: options.n_trials], sample[: options.n_trials]
-    ratio = _pruning_ratio(assigned, centroids, trials, k, options.target_recall)
-    return VectorIndex(postings, pages, Router(CentroidGraph(centroids), ratio, n_homes))
+    trials = sample.take(slice(options.n_trials))
+    ratio = _pruning_ratio(assigned.where("NOT surplus"), centroids, trials, k, options)
+    router = Router(CentroidGraph(centroids), ratio, n_homes, _shelves(n_posted, options.tile_size))
+    return VectorIndex(postings, router, k, options.tile_size)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -142,23 +157,46 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     smaller id. A query never finds its own id, and finds all others if there are fewer than `k`.
     Rows that share an id count as one, at the smallest distance of any of them.
     """
-    router = index.router
-    if router is None:
+    if index.router is None:
         return _ranked(small_table(queries.sparkSession, [], PAIR_SCHEMA), k)
 
+    def scan(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(best_pairs(_scan_lists(tile, k), k), PAIRS)
+
+    by_tile = tiles(index, queries, k).groupBy("shelf", "page", "lane")
+    return _ranked(by_tile.applyInArrow(scan, PAIR_SCHEMA), k)
+
+
+def tiles(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    """The postings with their `list`, and the queries with their `lists`, that meet in each tile.
+
+    A tile is one `page` of a `shelf`'s postings and one `lane` of its queries.
+    """
+    spark, router = queries.sparkSession, index.router
+
     def route(embeddings: pa.Array) -> pa.Array:
-        lists = [router.lists(query, k) for query in _matrix(embeddings)]
-        return pa.array(lists, pa.list_(pa.int32()))
+        return pa.array([router.visits(query, k) for query in as_matrix(embeddings)], _VISITS_TYPE)
+
+    queries = usable_vectors(queries, router.graph.centroids.shape[1])
+    routed = materialize(queries.withColumn("visits", F.arrow_udf(route, VISITS)("embedding")))
+    visits = routed.select("vec_id", "embedding", F.inline("visits"))
+    shelves = small_table(spark, enumerate(router.shelves), "list int, shelf int")
+    postings = index.postings if k > index.k else index.postings.where("NOT surplus")
+    postings = postings.select("list", "vec_id", "embedding").join(F.broadcast(shelves), "list")
+
+    def cuts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("shelf").agg(F.ceil(F.count("*") / index.tile_size).alias(name))
+
+    # Both broadcasts have one row per centroid at most.
+    grid = F.broadcast(materialize(cuts(postings, "pages").join(cuts(visits, "lanes"), "shelf")))
 
-    lists = F.arrow_udf(route, "array<int>").asNondeterministic()("embedding")
-    routed = usable_vectors(queries, router.graph.centroids.shape[1]).withColumn("lists", lists)
-    probes = routed.withColumn("list", F.explode("lists")).join(index.pages, "list")
-    page = F.explode(F.sequence(F.lit(0), F.col("n_pages") - 1)).alias("page")
-    probes = probes.select("list", page, "vec_id", "embedding", F.lit(True).alias("is_query"))
-    both = index.postings.withColumn("is_query", F.lit(False)).unionByName(probes)
-    ordered = both.repartition("list", "page").sortWithinPartitions("list", "page", "is_query")
-    pairs = ordered.mapInArrow(lambda batches: _merged(_scan_pages(batches, k), k), PAIR_SCHEMA)
-    return _ranked(pairs, k)
+    def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
+        one = F.pmod(F.xxhash64("vec_id"), f"{own}s").alias(own)
+        each = F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every)
+        return rows.join(grid, "shelf").select(*rows.columns, one, each)
+
+    visits = tiled(visits, "lane", "page")
+    return tiled(postings, "page", "lane").unionByName(visits, allowMissingColumns=True)
 
 
 def measure_recall(rows: DataFrame, found: DataFrame, k: int = 10, n_queries: int = 1000) -> float:
@@ -169,104 +207,78 @@ def measure_recall(rows: DataFrame, found: DataFrame, k: int = 10, n_queries: in
     trials = vectors.join(F.broadcast(asked), "vec_id").dropDuplicates(["vec_id"]).toArrow()
     if not trials.num_rows:
         return 1.0
-    truth = materialize(_exact_neighbours(vectors, _vectors(trials), k))
+    truth = materialize(_exact_neighbours(vectors, Vectors.of(trials), k))
     hits = found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi")
     return hits.count() / truth.count()
 
 
+def _marking_surplus(vectors: DataFrame, k: int) -> DataFrame:
+    """Find the first needless id of each much-copied vector; a task sends only its smallest."""
+    hashed = vectors.withColumn("digest", F.xxhash64("embedding"))
+    place = F.dense_rank().over(Window.partitionBy("digest").orderBy("vec_id"))
+    places = hashed.select("digest", F.col("vec_id").alias("first_surplus"), place.alias("place"))
+    firsts = places.where(F.col("place") == k + 2).drop("place")
+    marked = lookup_join(hashed, firsts, ["digest"], "left")
+    return marked.selectExpr("vec_id", "embedding", "(vec_id >= first_surplus) IS TRUE AS surplus")
+
+
 def _sample(vectors: DataFrame, n_vectors: int, size: int) -> Vectors:
     """The vectors with the smallest hashes, whatever the partitioning; few others are moved."""
     draw = F.xxhash64("vec_id", "embedding") / 2.0**64 + 0.5
     likely = vectors.where(draw <= (1.1 * size + 100) / n_vectors)
     drawn = likely.orderBy(draw).limit(size).toArrow()
-    return _vectors(drawn if drawn.num_rows else vectors.limit(size).toArrow())
+    return Vectors.of(drawn if drawn.num_rows else vectors.limit(size).toArrow())
+
+
+def _shelves(n_posted: np.ndarray, size: int) -> np.ndarray:
+    """Put consecutive lists on a shelf for as long as they fit. A longer list has its own."""
+    shelves, shelf, filled = [], 0, 0
+    for n_postings in n_posted:
+        if filled + n_postings > size:
+            shelf, filled = shelf + 1, 0
+        shelves.append(shelf)
+        filled += n_postings
+    return np.array(shelves, np.int32)
 
 
 def _exact_neighbours(vectors: DataFrame, queries: Vectors, k: int) -> DataFrame:
     """Compare a bounded set of queries with all vectors, block by block."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in _nearest(queries, _vectors(batch), k))
-        return _merged(parts, k)
+        parts = (part for batch in batches for part in near_pairs(queries, Vectors.of(batch), k))
+        return best_pairs(parts, k)
 
     return _ranked(vectors.select("vec_id", "embedding").mapInArrow(scan, PAIR_SCHEMA), k)
 
 
 def _pruning_ratio(
-    assigned: DataFrame, centroids: np.ndarray, trials: Vectors, k: int, recall: float
+    assigned: DataFrame, centroids: np.ndarray, trials: Vectors, k: int, options: IndexOptions
 ) -> float:
     """The smallest ratio at which the trials probe a list of enough of their true neighbours."""
     truth = F.broadcast(_exact_neighbours(assigned, trials, k))
     distances = {
         query_id: np.linalg.norm(centroids - query, axis=1) for query_id, query in zip(*trials)
     }
+    posted = assigned.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(F.min("lists"))
     needed = [
         distances[query_id][lists].min() / nearest
-        for query_id, lists in assigned.join(truth, "vec_id").select("query_id", "lists").collect()
+        for query_id, _, lists in posted.collect()
         if (nearest := distances[query_id].min())
     ]
-    return float(np.quantile(needed or [1.0], recall, method="higher")) * (1 + 1e-9)
-
-
-def _scan_pages(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Pairs]:
-    """Hold one page at a time, and stream past it the queries that follow it in sort order."""
-    current, held = None, []
-    for batch in batches:
-        keys = np.column_stack([np.asarray(batch[name]) for name in ("list", "page", "is_query")])
-        borders = [0, *np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
-        for start, end in zip(borders, borders[1:]):
-            *page, is_query = keys[start]
-            if page != current:
-                current, held = page, []
-            if not is_query:
-                held.append(batch[start:end])
-            elif held:
-                members = _vectors(pa.concat_batches(held))
-                yield from _nearest(_vectors(batch[start:end]), members, k)
-
-
-def _nearest(queries: Vectors, candidates: Vectors, k: int) -> Iterator[Pairs]:
-    """Shortlist by a matrix product, with a margin for its rounding, then measure exactly."""
-    ids, points = candidates
-    centre = points.mean(axis=0)
-    centred = points - centre
-    for rows in row_blocks(len(queries[0]), len(ids)):
-        query_ids, asking = queries[0][rows], queries[1][rows]
-        rough = squared_distances(asking - centre, centred)
-        margin = 1e-9 * rough.max(axis=1)
-        is_other = query_ids[:, None] != ids
-        kth = min(k, len(ids)) - 1
-        bound = np.partition(np.where(is_other, rough, np.inf), kth, axis=1)[:, kth]
-        if len(np.unique(ids)) < len(ids):
-            bound[:] = np.inf
-        row, column = np.nonzero(is_other & (rough <= (bound + margin)[:, None]))
-        for some in row_blocks(len(row), points.shape[1]):
-            scores = np.linalg.norm(asking[row[some]] - points[column[some]], axis=1)
-            yield query_ids[row[some]], ids[column[some]], scores
-
-
-def _merged(parts: Iterable[Pairs], k: int) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's pairs to the best `k` per query before they are shuffled."""
-    held, n_held = [], 0
-    for part in parts:
-        held.append(part)
-        n_held += len(part[0])
-        if n_held >= PAIRS_PER_MERGE:
-            yield _best(held, k)
-            held, n_held = [], 0
-    if held:
-        yield _best(held, k)
-
-
-def _best(parts: list[Pairs], k: int) -> pa.RecordBatch:
-    queries, ids, scores = map(np.concatenate, zip(*parts))
-    order = np.lexsort((ids, scores, queries))
-    later, earlier = order[1:], order[:-1]
-    is_new = (queries[later] != queries[earlier]) | (ids[later] != ids[earlier])
-    order = order[np.append(True, is_new)]
-    order = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
-    columns = {"query_id": queries[order], "vec_id": ids[order], "score": scores[order]}
-    return pa.record_batch(columns)
+    return float(np.quantile(needed or [1.0], options.target_recall, method="higher")) * (1 + 1e-9)
+
+
+def _scan_lists(tile: pa.Table, k: int) -> Iterator[Pairs]:
+    """Compare each list of a tile with the queries that ask for it."""
+    postings, visits = (tile.filter(tile[side].is_valid()) for side in ("list", "lists"))
+    if not (postings.num_rows and visits.num_rows):
+        return
+    members, posted_in = Vectors.of(postings), postings["list"].to_numpy()
+    queries, wishes = Vectors.of(visits), visits["lists"].combine_chunks()
+    askers, asked = wishes.value_parent_indices().to_numpy(), wishes.flatten().to_numpy()
+    for number in np.intersect1d(posted_in, asked):
+        asking = queries.take(askers[asked == number])
+        yield from near_pairs(asking, members.take(posted_in == number), k)
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -274,14 +286,3 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     distinct = by_query.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
-
-
-def _vectors(rows: pa.RecordBatch | pa.Table) -> Vectors:
-    embeddings = rows["embedding"]
-    if isinstance(embeddings, pa.ChunkedArray):
-        embeddings = embeddings.combine_chunks()
-    return rows["vec_id"].to_numpy(), _matrix(embeddings)
-
-
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return np.asarray(embeddings.flatten(), np.float64).reshape(len(embeddings), -1)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from marketframe.llm import centroids, jobs, neighbours
+from marketframe.llm.distances import Vectors, best_pairs, near_pairs
 from marketframe.scratch import materialize, small_table
 from tests.llm.corpus import tuples, with_clashes
 
@@ -32,25 +33,57 @@ def test_the_job_finds_nine_tenths_of_the_true_neighbours(spark, small_dir):
     assert checked_recall(found, points, range(0, len(points), 100)) >= 0.9
 
 
-def test_clustered_vectors_need_few_lists_and_a_hot_vector_is_paged(spark):
+@pytest.fixture(scope="module")
+def clustered(spark):
+    """Thirty clusters in which every third vector is the same one, with their index."""
     rng = np.random.default_rng(1)
     centres = 4 * rng.normal(size=(30, 12))
     points = centres[rng.integers(30, size=3000)] + rng.normal(size=(3000, 12))
     points[::3] = points[0]
     rows = embeddings(spark, enumerate(points.tolist()))
-    options = neighbours.IndexOptions(list_size=32, page_size=100, sample_size=1500)
-    index = neighbours.build_index(rows, options=options)
-    found = materialize(neighbours.search(index, rows.where("vec_id % 20 = 0")))
+    options = neighbours.IndexOptions(list_size=32, tile_size=100, sample_size=1500)
+    return points, rows, neighbours.build_index(rows, options=options)
+
 
+def test_clustered_vectors_are_all_indexed_and_need_few_lists(clustered):
+    points, rows, index = clustered
+    found = materialize(neighbours.search(index, rows.where("vec_id % 20 = 0")))
     recall = checked_recall(tuples(found), points, range(0, 3000, 20))
     assert recall >= 0.9 and neighbours.measure_recall(rows, found) == pytest.approx(recall)
-    postings = tuples(index.postings.select("list", "page", "vec_id"))
-    assert len(postings) > len({row[2] for row in postings}) == 3000
-    assert np.unique([row[:2] for row in postings], axis=0, return_counts=True)[1].max() < 150
+    postings = tuples(index.postings.select("list", "vec_id"))
+    assert len(postings) > len({row[1] for row in postings}) == 3000
     n_probed = np.mean([len(index.router.lists(point, 10)) for point in points[:200]])
     assert n_probed < 0.1 * len(index.router.n_homes)
 
 
+def test_a_hot_vector_crowds_no_tile_and_its_copies_do_not_all_meet(clustered):
+    _, rows, index = clustered
+    tiles = materialize(neighbours.tiles(index, rows, 10))
+    postings, visits = tiles.where("lists IS NULL"), tiles.where("list IS NULL")
+    for side in (postings, visits):
+        assert max(row[-1] for row in side.groupBy("shelf", "page", "lane").count().collect()) < 150
+    scanned = tuples(postings.where("vec_id % 3 = 0").select("vec_id").distinct())
+    assert scanned == [(n,) for n in range(0, 33, 3)]
+
+
+def test_a_search_for_more_neighbours_than_planned_finds_the_later_copies(clustered):
+    _, rows, index = clustered
+    found = tuples(neighbours.search(index, rows.where("vec_id = 0"), 40))
+    assert found == [(0, n, 3 * n, 0.0) for n in range(1, 41)]
+
+
+def test_rows_that_share_an_id_take_one_place_at_their_smallest_distance():
+    candidates = Vectors(np.array([1, 2, 1, 3, 4]), np.arange(1.0, 6)[:, None])
+    (best,) = best_pairs(near_pairs(Vectors(np.array([0]), np.zeros((1, 1))), candidates, 3), 3)
+    assert best.to_pydict() == {"query_id": [0] * 3, "vec_id": [1, 2, 3], "score": [1, 2, 4]}
+
+
+def test_only_a_vector_on_a_boundary_is_replicated_and_never_behind_a_centroid():
+    centres = np.array([[-1.0, 0], [1, 0], [1.05, 0]])
+    lists = centroids.closure_lists(np.array([[-0.9, 0], [0.01, 0]]), centres, 4, 1.1)
+    assert [row[row >= 0].tolist() for row in lists] == [[0], [1, 0]]
+
+
 def test_the_graph_leads_to_the_nearest_centroid_past_few_others():
     rng = np.random.default_rng(2)
     points = rng.normal(size=(2000, 4))
