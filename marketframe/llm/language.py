@@ -84,7 +84,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Per row its `doc_id`, `lang_pred` and a `score` from 0 to 1, from the whole text alone.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language
-    was learned. Of two equally near languages the alphabetically first wins.
+    was learned. Of two equally near languages the alphabetically first wins. Repeated rows and
+    null ids are returned like any other, no rows give none, and other columns are ignored.
     """
     predicted = docs.select("doc_id", _prediction(profiles).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -99,8 +100,12 @@ def keep_identified(
     """The unchanged rows that score `min_score` or more in one of `languages`, by default any.
 
     The default score rejects only texts that share next to nothing with any profile, such as
-    those in another script. Nothing is shuffled.
+    those in another script. Texts that are null or have no letter always go. If no language was
+    learned or asked for, there is nothing to reject the others by, and they stay. Repeated rows
+    are judged each time, and nothing is shuffled.
     """
+    if not (languages or profiles.languages):
+        return docs.where(document_text().rlike(r"\p{L}"))
     wanted = [name for name in languages or profiles.languages if name != UNDETERMINED]
     judged = docs.select(F.struct("*").alias("row"), _prediction(profiles).alias("prediction"))
     prediction = F.col("prediction")
@@ -113,23 +118,24 @@ def count_grams(text: str) -> Counts:
 
     Words are the runs of letters, in lower case and padded with a space; no n-gram spans two.
     """
-    characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<U1")
-    is_letter = np.strings.isalpha(characters)
-    follows_letter = np.concatenate(([True], is_letter[:-1]))
-    codes = np.where(is_letter, characters.view("<u4"), SPACE)[is_letter | follows_letter]
-    starts = range(0, len(codes), BLOCK_CHARS)
-    return _added(_count_block(codes[start : start + BLOCK_CHARS + 2]) for start in starts)
+    padded = f" {text.lower()} "
+    starts = range(0, len(padded), BLOCK_CHARS)
+    return _added(_count_block(padded[start : start + BLOCK_CHARS + 2]) for start in starts)
 
 
-def _count_block(codes: np.ndarray) -> Counts:
-    """Count the n-grams that start in the first `BLOCK_CHARS` of the code points."""
-    singles = codes.astype(np.int64)
+def _count_block(block: str) -> Counts:
+    """Count the n-grams that start in the first `BLOCK_CHARS` characters."""
+    characters = np.frombuffer(block.encode("utf-32-le"), "<U1")
+    is_letter = np.strings.isalpha(characters)
+    singles = np.where(is_letter, characters.view("<u4"), SPACE).astype(np.int64)
     pairs = singles[:-1] << CODE_POINT_BITS | singles[1:]
     triples = pairs[:-1] << CODE_POINT_BITS | singles[2:]
-    is_letter = codes != SPACE
-    letters = singles[:BLOCK_CHARS][is_letter[:BLOCK_CHARS]]
-    grams = np.concatenate((letters, pairs[:BLOCK_CHARS], triples[is_letter[1:-1]]))
-    return np.unique(grams, return_counts=True)
+    within_words = (
+        singles[:BLOCK_CHARS][is_letter[:BLOCK_CHARS]],
+        pairs[:BLOCK_CHARS][(is_letter[:-1] | is_letter[1:])[:BLOCK_CHARS]],
+        triples[is_letter[1:-1]],
+    )
+    return np.unique(np.concatenate(within_words), return_counts=True)
 
 
 def _added(parts: Iterator[Counts]) -> Counts:

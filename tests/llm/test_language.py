@@ -72,6 +72,11 @@ def test_without_labels_everything_is_undetermined(spark):
     assert language.fit_profiles(documents(spark, [])).predict("words") == ("und", 0.0)
 
 
+def test_without_labels_only_texts_without_letters_are_rejected(spark):
+    docs = table(spark, [(n, text, None, None) for n, text in enumerate(["語", "12", None])])
+    assert tuples(language.keep_identified(docs, language.fit_profiles(docs))) == tuples(docs)[:1]
+
+
 def test_held_out_documents_are_identified(spark, medium_dir):
     truth = dict(jobs.read_table(spark, medium_dir, "documents").select("doc_id", "lang").collect())
     rows = jobs.document_languages(spark, medium_dir).collect()
