@@ -8,7 +8,8 @@ down by histograms, so no node's documents are ever gathered or sorted in one pl
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,17 +27,50 @@ BINS_PER_PASS = 16_384
 MIN_BINS_PER_NODE = 16
 # A median is close enough once it is off by no more than this share of a shard.
 TOLERANCE = 0.001
+# Copies that would put a cut off by more than this share of a shard go to its right as a whole.
+MAX_MISS = 0.005
 POINTS_PER_TASK = 100_000
 
 
+class _Slack(NamedTuple):
+    """By how many bytes a cut may miss its median: `usual`, or at `most` inside a single key."""
+
+    usual: float
+    most: float
+
+
 @dataclass
 class _Search:
-    """A node's median, known to lie `wanted` bytes into the keys from `low` to `high`."""
+    """A node's median, known to lie `wanted` bytes into the keys from `low` to `high`.
+
+    The right half will hold the keys from `cut` on. While it has `room`, it also takes the heavy
+    keys that were `passed` because they straddled the median, and lighter ones up to `last` make
+    up for them on the left.
+    """
 
     axis: int
-    wanted: float
+    wanted: int
+    room: int
     low: int
     high: int
+    last: int
+    passed: list[int] = field(default_factory=list)
+    cut: int | None = None
+
+    def narrow(self, bins: list[tuple[int, int, int]], slack: _Slack) -> None:
+        """Zoom in on the bin that holds the median, and cut there if that is close enough."""
+        for self.low, self.high, weight in sorted(bins):
+            if self.wanted <= weight:
+                break
+            self.wanted -= weight
+        miss = min(self.wanted, weight - self.wanted)
+        if miss > slack.usual and self.low < self.high:
+            return
+        if miss > slack.most and weight <= self.room:
+            self.passed.append(self.low)
+            self.room, self.low, self.high = self.room - weight, self.high + 1, self.last
+        else:
+            self.cut = self.low if 2 * self.wanted < weight else self.high + 1
 
 
 def assign_shards(
@@ -48,9 +82,10 @@ def assign_shards(
     """Per row its `doc_id`, `size`, `text_crc32`, `shard` from 0, and gapless `slot` there.
 
     Give either `n_shards` or `target_bytes`. A size is the text's UTF-8 bytes plus 8 for the id,
-    and a null text is empty. Equal texts share a shard unless together they outweigh one, so a
-    shard misses the target by about one such group at most. Slots follow `doc_id`, nulls first,
-    and a repeated row takes a slot each time.
+    and a null text is empty. A shard misses the target by about a percent or by the largest
+    document. Equal texts share a shard unless together they outweigh half of one. Slots follow
+    `doc_id`, nulls first, and a repeated row takes a slot each time. No rows give none, and other
+    columns are ignored.
 
     Numbers and times keep their order, other dimensions only keep equal values together, and each
     is scaled to its range in the corpus. Null and non-finite values lie at the low end.
@@ -60,7 +95,8 @@ def assign_shards(
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     places = [_coordinate(docs, name).alias(axis) for name, axis in zip(dimensions, axes)]
     rows = materialize(docs.select(*_identity(), F.xxhash64(_bytes()).alias("tie"), *places))
-    corpus = rows.agg(F.count("*").alias("n_rows"), *_extents(axes)).first()
+    totals = F.count("*").alias("n_rows"), F.max("size").alias("largest")
+    corpus = rows.agg(*totals, *_extents(axes)).first()
     n_shards = n_shards or max(1, math.ceil((corpus.bytes or 0) / target_bytes))
     shard_bytes = (corpus.bytes or 0) / n_shards
 
@@ -69,29 +105,29 @@ def assign_shards(
     points = points.coalesce(1 + corpus.n_rows // POINTS_PER_TASK).withColumn("shard", F.lit(0))
     nodes = {0: n_shards} if corpus.n_rows else {}
     while nodes := {first: count for first, count in nodes.items() if count > 1}:
-        points, nodes = _split_level(points, nodes, axes, TOLERANCE * shard_bytes)
+        slack = _Slack(TOLERANCE * shard_bytes, max(MAX_MISS * shard_bytes, corpus.largest / 2))
+        points, nodes = _split_level(points, nodes, axes, slack)
     columns = ["doc_id", "size", "text_crc32", "shard"]
     numbered = with_position(points.select(columns), ["shard"], ["doc_id", "text_crc32"])
     return numbered.select(*columns, F.col("position").alias("slot"))
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Write each `document` and its `slot` to the new folder `path`, one sorted file per shard."""
+    """Write each `document` and its `slot` to the new folder `path`, in sorted files by shard."""
 
     def keyed(rows: DataFrame, *payload: Column | str) -> DataFrame:
         return rows.select(F.struct("doc_id", "size", "text_crc32").alias("key"), *payload)
 
     documents = keyed(docs.select(*_identity(), F.struct("*").alias("document")), "document")
     placed = keyed(assignment, "shard", "slot").join(documents.dropDuplicates(["key"]), "key")
-    ordered = placed.drop("key").repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    placed.drop("key").orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _points(rows: DataFrame, axes: list[str], corpus: Row, shard_bytes: float) -> DataFrame:
-    """Turn each axis into a sort key, the same for the copies of a text that fit into a shard."""
+    """Turn each axis into a sort key, the same for all copies of a text if they are few enough."""
     corner = F.array(*(F.min(axis) for axis in axes)).alias("corner")
     groups = rows.groupBy("tie").agg(corner, F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    fits = (F.col("bytes") <= shard_bytes).alias("fits")
+    fits = (F.col("bytes") <= shard_bytes / 2).alias("fits")
     copied = groups.where("n > 1").select("tie", "corner", fits)
     tie = F.when(~F.col("fits"), F.xxhash64("tie", "doc_id")).otherwise(F.col("tie"))
     keys = {}
@@ -106,7 +142,7 @@ def _points(rows: DataFrame, axes: list[str], corpus: Row, shard_bytes: float) -
 
 
 def _split_level(
-    points: DataFrame, nodes: dict[int, int], axes: list[str], tolerance: float
+    points: DataFrame, nodes: dict[int, int], axes: list[str], slack: _Slack
 ) -> tuple[DataFrame, dict[int, int]]:
     """Cut every node in two. An odd number of shards moves the cut off the middle to match."""
     searches, children = {}, {}
@@ -114,34 +150,25 @@ def _split_level(
         if count := nodes.get(node.shard):
             widths = [(hi >> TIE_BITS) - (lo >> TIE_BITS) for lo, hi in zip(node.lows, node.highs)]
             axis, half = widths.index(max(widths)), count // 2
-            wanted = node.bytes * half / count
-            searches[node.shard] = _Search(axis, wanted, node.lows[axis], node.highs[axis])
+            wanted, low, high = node.bytes * half // count, node.lows[axis], node.highs[axis]
+            searches[node.shard] = _Search(axis, wanted, node.bytes - wanted, low, high, high)
             children |= {node.shard: half, node.shard + half: count - half}
-    cuts = [
-        (first, searches[first].axis, cut, first + nodes[first] // 2)
-        for first, cut in _weighted_medians(points, searches, axes, tolerance).items()
-    ]
-    table = small_table(points.sparkSession, cuts, "left int, axis int, cut long, right int")
-    joined = points.join(F.broadcast(table), F.col("shard") == F.col("left"), "left")
-    moved = F.when(F.array(*axes)[F.col("axis")] >= F.col("cut"), F.col("right"))
-    return joined.withColumn("shard", F.coalesce(moved, "shard")).select(points.columns), children
-
-
-def _weighted_medians(
-    points: DataFrame, searches: dict[int, _Search], axes: list[str], tolerance: float
-) -> dict[int, int]:
-    """Per node, the first key of its right half. Each pass zooms in on one bin of a histogram."""
-    cuts = {}
-    while pending := {node: search for node, search in searches.items() if node not in cuts}:
+    while pending := {node: search for node, search in searches.items() if search.cut is None}:
         for node, bins in _histograms(points, pending, axes).items():
-            search = pending[node]
-            for search.low, search.high, weight in sorted(bins):
-                if search.wanted <= weight:
-                    break
-                search.wanted -= weight
-            if search.low == search.high or min(search.wanted, weight - search.wanted) <= tolerance:
-                cuts[node] = search.low if search.wanted < weight / 2 else search.high + 1
-    return cuts
+            pending[node].narrow(bins, slack)
+
+    cuts = small_table(
+        points.sparkSession,
+        (
+            (first, first + nodes[first] // 2, search.axis, search.cut, search.passed)
+            for first, search in searches.items()
+        ),
+        "left int, right int, axis int, cut long, passed array<long>",
+    )
+    joined = points.join(F.broadcast(cuts), F.col("shard") == F.col("left"), "left")
+    key = F.array(*axes)[F.col("axis")]
+    moved = F.when((key >= F.col("cut")) | F.array_contains("passed", key), F.col("right"))
+    return joined.withColumn("shard", F.coalesce(moved, "shard")).select(points.columns), children
 
 
 def _histograms(

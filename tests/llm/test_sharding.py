@@ -48,6 +48,13 @@ def test_a_hot_text_and_a_hot_source_are_divided(spark, no_broadcasts):
     assert list(sizes.values()) == [200 * 127] * 5
 
 
+def test_copies_that_straddle_a_median_stay_together_and_leave_the_shards_even(spark):
+    docs = documents(spark, ("copy" if 170 <= n < 230 else f"{n:04}" for n in range(400)))
+    placed = assign_shards(docs, 2, dimensions=["doc_id"]).collect()
+    assert list(checked_sizes(placed).values()) == [200 * 12] * 2
+    assert sorted(row.doc_id for row in placed if not row.shard) == [*range(170), *range(230, 260)]
+
+
 def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     rows = [(n, text, None, None) for n, text in enumerate([*ODD_TEXTS, prose(50_000, 1)])]
     docs = table(spark, [*rows, rows[3], (None, "no id", "en", "a")])
