@@ -13,6 +13,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import compress
 
 import numpy as np
 import xxhash
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.texts import document_text, of_each_text, word_blocks
+from marketframe.operators.joins import lookup_join
 from marketframe.scratch import materialize
 
 HASH_BITS = 64
@@ -93,11 +96,10 @@ class ItemIndex:
         """The id, number of shingles and exact containment of each item that the text holds."""
         width, threshold = self._search.shingle_words, self._search.threshold
         hashes = shingle_hashes(text, width)
-        likely = []
-        for owner in sorted(self.candidates(hashes)):
-            item_id, item_text, item_hashes = self._items[owner]
-            if _is_among(item_hashes, hashes).mean() >= threshold:
-                likely.append((item_id, set(_shingles(item_text, width))))
+        likely = [
+            (item_id, set(_shingles(item_text, width)))
+            for item_id, item_text, _ in self._sharing_enough(self.candidates(hashes), hashes)
+        ]
         if not likely:
             return []
         wanted = set().union(*(shingles for _, shingles in likely))
@@ -116,6 +118,16 @@ class ItemIndex:
                 found.update(owners[run][item_levels[run] <= bits].tolist())
         return found
 
+    def _sharing_enough(self, owners: set[int], hashes: np.ndarray) -> Iterable[tuple]:
+        """Screen all candidates at once by their hashes, as a stock phrase may raise thousands."""
+        items = [self._items[owner] for owner in sorted(owners)]
+        if not items:
+            return []
+        sizes = np.array([len(own) for *_, own in items])
+        is_shared = _is_among(np.concatenate([own for *_, own in items]), hashes)
+        shares = np.add.reduceat(is_shared, sizes.cumsum() - sizes, dtype=np.int64) / sizes
+        return compress(items, shares >= self._search.threshold)
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
@@ -125,24 +137,39 @@ def find_contamination(
     Texts stay where they are read; only the index travels. A text that is null or has no word
     matches nothing. One too short for a shingle is a shingle itself, so such an item matches only
     documents of exactly its words. Repeated items count once, repeated documents each time, and
-    null ids are passed on.
+    null ids are passed on. If either table is empty, so is the result. Other columns are ignored.
     """
-    found = None
-    for matches in _matches_by_block(benchmark, search):
-        rows = docs.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches"))
-        found = rows if found is None else materialize(found).union(rows)
-    return found
+
+    def leaks_of(items: DataFrame) -> DataFrame:
+        judged = docs.select("doc_id", _matches(items, search))
+        return judged.select("doc_id", F.inline("matches"))
+
+    # Each block is finished before the next is indexed, so only one is ever in memory.
+    *earlier, last = _item_blocks(benchmark, search)
+    return reduce(DataFrame.union, [*map(materialize, map(leaks_of, earlier)), leaks_of(last)])
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The unchanged rows of `docs` in which `find_contamination` finds no item."""
-    for block, matches in enumerate(_matches_by_block(benchmark, search)):
-        docs = materialize(docs) if block else docs
-        judged = docs.select(F.struct("*").alias("row"), matches.alias("matches"))
-        docs = judged.where(F.size("matches") == 0).select("row.*")
-    return docs
+    """The rows of `docs`, with all their columns, in which `find_contamination` finds no item.
+
+    With one block of items this is a filter. Of further blocks only the digests of the texts
+    that they reject are kept, and the corpus is never copied.
+    """
+    digest = F.sha2(document_text(), 256).alias("digest")
+
+    def rejected_by(items: DataFrame) -> DataFrame:
+        judged = docs.select(digest, _matches(items, search))
+        return materialize(judged.where("size(matches) > 0").select("digest").distinct())
+
+    *earlier, last = _item_blocks(benchmark, search)
+    rejected = list(map(rejected_by, earlier))
+    judged = docs.select(F.struct("*").alias("row"), digest, _matches(last, search))
+    kept = judged.where("size(matches) = 0").drop("matches")
+    if rejected:
+        kept = lookup_join(kept, reduce(DataFrame.union, rejected), ["digest"], "left_anti")
+    return kept.select("row.*")
 
 
 def shingle_hashes(text: str, width: int) -> np.ndarray:
@@ -159,15 +186,17 @@ def shingle_hashes(text: str, width: int) -> np.ndarray:
     return np.concatenate((hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))
 
 
-def _matches_by_block(benchmark: DataFrame, search: ContainmentSearch) -> Iterator[Column]:
-    """For each bounded block of items, at least one, the column of a document's matches."""
+def _item_blocks(benchmark: DataFrame, search: ContainmentSearch) -> list[DataFrame]:
+    """The distinct items in one or more blocks of up to about `block_chars`."""
     items = benchmark.select(F.col("item_id").cast("long"), document_text().alias("text"))
     chars = F.length("text") + ITEM_OVERHEAD_CHARS
     n_blocks = 1 + (items.agg(F.sum(chars)).first()[0] or 0) // search.block_chars
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    for block in range(n_blocks):
-        index = ItemIndex(items.where(block_of == block).distinct().collect(), search)
-        yield of_each_text(index.matches, MATCH_TYPE)
+    return [items.where(block_of == block).distinct() for block in range(n_blocks)]
+
+
+def _matches(items: DataFrame, search: ContainmentSearch) -> Column:
+    return of_each_text(ItemIndex(items.collect(), search).matches, MATCH_TYPE).alias("matches")
 
 
 def _words(text: str) -> list[bytes]:

@@ -66,6 +66,23 @@ def test_disguised_items_are_found_and_odd_rows_stay(spark, block_chars):
     assert tuples(kept) == tuples(docs.where("doc_id NOT IN (0, 2)"))
 
 
+def test_a_stock_phrase_of_many_items_makes_none_of_them_a_leak():
+    phrase = "which of the following statements is true"
+    index = ItemIndex([(n, f"{phrase} {prose(10, n)}") for n in range(500)], ContainmentSearch())
+    assert len(index.candidates(decontamination.shingle_hashes(phrase, 5))) > 400
+    assert index.matches(phrase) == []
+    assert index.matches(f"{phrase} {prose(10, 7)}") == [(7, 13, 1.0)]
+
+
+def test_a_much_copied_leak_goes_when_nothing_can_be_broadcast(spark, no_broadcasts):
+    texts = [prose(12, n if n % 2 else 0) for n in range(300)]
+    docs = documents(spark, texts).selectExpr("*", "map('extra', 1) AS digest")
+    benchmark = items(spark, [(n, prose(12, n)) for n in range(8)])
+    kept = decontamination.drop_contaminated(docs, benchmark, ContainmentSearch(block_chars=600))
+    assert kept.dtypes == docs.dtypes
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(9, 300, 2))
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
     docs = documents(spark, ODD_TEXTS)
     assert not decontamination.find_contamination(docs, items(spark, [])).collect()
