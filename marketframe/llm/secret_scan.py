@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.texts import document_text, evaluated_once
-from marketframe.operators.joins import lookup_join
+from marketframe.operators.joins import fits_broadcast, lookup_join
 from marketframe.scratch import materialize
 
 
@@ -63,7 +63,8 @@ def scan_secrets(
     else `placeholder` if it looks made up, and else `live`.
 
     `repository` and `owner` name columns, in which null counts as one more name. A null text is
-    empty. Repeated rows give their candidates once.
+    empty. Repeated rows give their candidates once, no rows give none, and other columns are
+    ignored.
     """
     candidates = materialize(_candidates(docs, repository, owner, patterns))
     holders = candidates.select("secret_hash", "owner", "repository").distinct()
@@ -88,31 +89,17 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace the values of the `findings` with these verdicts by `<SECRET>`.
 
-    `patterns` are those of the scan: texts that match none of them are not shuffled. Values that
-    overlap are replaced together. All rows and columns stay, null texts too, and `n_chars`, if
-    there is one, follows a changed text.
+    Values that overlap are replaced together. All rows and columns stay, null texts too, and
+    `n_chars`, if there is one, follows a changed text. If the findings are too many to broadcast,
+    only the texts that match one of the scan's `patterns` are shuffled to meet them.
     """
+    stretches = materialize(_kept_stretches(findings.where(F.col("verdict").isin(*verdicts))))
+    if fits_broadcast(stretches):
+        return _redacted(docs, F.broadcast(stretches))
     is_suspect = F.lit(False)
     for pattern in patterns:
         is_suspect |= F.coalesce(F.col("text").rlike(pattern.regex), F.lit(False))
-    suspects = docs.where(is_suspect).select("doc_id", text_hash(), F.struct("*").alias("row"))
-    unwanted = findings.where(F.col("verdict").isin(*verdicts))
-    joined = join_by_text(suspects, _kept_stretches(unwanted))
-
-    def spliced(data: Column) -> Column:
-        # Bytes can be cut by position in constant time, which characters cannot.
-        before = F.transform("kept", lambda part: F.substr(data, part["start"] + 1, part["size"]))
-        after = F.substr(data, F.col("rest") + 1)
-        return F.array_join(F.array_append(before, after).cast("array<string>"), REDACTION)
-
-    data = F.make_valid_utf8("row.text").cast("binary")
-    redacted = joined.select("row", evaluated_once(data, spliced).alias("text"))
-    changed = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", n_chars)
-    row = F.when(F.col("text").isNull(), F.col("row")).otherwise(changed)
-    return docs.where(~is_suspect).union(redacted.select(row.alias("row")).select("row.*"))
+    return docs.where(~is_suspect).union(_redacted(docs.where(is_suspect), stretches))
 
 
 def text_hash() -> Column:
@@ -201,3 +188,21 @@ def _kept_stretches(findings: DataFrame) -> DataFrame:
             F.max("byte_end").alias("rest"),
         )
     )
+
+
+def _redacted(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    def spliced(data: Column) -> Column:
+        # Bytes can be cut by position in constant time, which characters cannot.
+        before = F.transform("kept", lambda part: F.substr(data, part["start"] + 1, part["size"]))
+        after = F.substr(data, F.col("rest") + 1)
+        return F.array_join(F.array_append(before, after).cast("array<string>"), REDACTION)
+
+    rows = join_by_text(docs.select("doc_id", text_hash(), F.struct("*").alias("row")), stretches)
+    data = F.make_valid_utf8("row.text").cast("binary")
+    text = F.when(F.isnotnull("rest"), evaluated_once(data, spliced)).alias("text")
+    changed = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", n_chars)
+    row = F.when(F.col("text").isNull(), F.col("row")).otherwise(changed)
+    return rows.select("row", text).select(row.alias("row")).select("row.*")

@@ -4,6 +4,8 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from marketframe.llm import jobs
 from marketframe.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, table, tuples
@@ -54,7 +56,9 @@ def test_ownership_separates_examples_from_live_credentials(spark, no_broadcasts
     ]
 
 
-def test_redaction_replaces_live_values_and_nothing_else(spark):
+@pytest.mark.parametrize("setting", ["spark", "no_broadcasts"])
+def test_redaction_replaces_live_values_and_nothing_else(spark, request, setting):
+    request.getfixturevalue(setting)
     changes = {
         f'😀 token = "zz{HEX}zz" é {ACCESS}': '😀 token = "<SECRET>" é <SECRET>',
         f"{ACCESS}{HEX} end": "<SECRET> end",
