@@ -79,7 +79,8 @@ def format_segments(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
 
     Rows are ordered by `turn`, nulls last, then by role and text. A null text or role is empty,
     a repeated row is another turn, and the rows with a null `conv_id` are one conversation.
-    A conversation too long for one task is sorted across the cluster.
+    No rows give none, and other columns are ignored. A conversation too long for one task is
+    sorted across the cluster.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm import (
+    chat,
     decontamination,
     language,
     neighbours,
@@ -11,6 +12,7 @@ from marketframe.llm import (
     secret_scan,
     sharding,
     simhash,
+    urls,
 )
 from marketframe.llm.token_counts import count_tokens
 from marketframe.llm.tokenizer import tokenizer_path
@@ -44,6 +46,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(index, queries, N_NEIGHBOURS)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments of every conversation in the default template, with loss flags and faults."""
+    return chat.format_segments(read_table(spark, data_dir, "conversations"))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -108,6 +115,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contamination(docs, benchmark)
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, or blocked because `blocked_urls` lists it in some spelling."""
+    pages, listed = (read_table(spark, data_dir, name) for name in ("pages", "blocked_urls"))
+    return urls.filter_urls(pages, listed)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from all but a `held_out` fifth of them."""
     docs = read_table(spark, data_dir, "documents")

@@ -33,7 +33,8 @@ def tokenize_pieces(
 
     Gives `doc_id`, `piece` from 0, its `start` among the document's ids, `length`, and `ids` as
     little-endian unsigned 32-bit numbers. A null or empty text is the end token alone, and a
-    repeated row gives its pieces again.
+    repeated row gives its pieces again. Null ids are passed on, no rows give no pieces, and other
+    columns are ignored.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive: {capacity}")

@@ -50,7 +50,8 @@ def near_duplicate_groups(
     fingerprints are merged before the search, so copies cost nothing however many there are.
 
     Null, empty and blank texts have fingerprint 0 and form one group. A repeated row is returned
-    each time. A row with a null id links like any other, but never names its group.
+    each time. A row with a null id links like any other, but never names its group. No rows give
+    none, and other columns are ignored.
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word: {shingle_words}")

@@ -37,7 +37,8 @@ def count_tokens(
     """Per row its `doc_id`, and the `n_bytes` in UTF-8 and `n_tokens` of its whole text.
 
     The count is the tokenizer's own for the uncut text, without begin or end tokens. A null text
-    is empty and has none. Repeated rows are counted each time, and nothing is shuffled.
+    is empty and has none. Repeated rows and null ids are counted like any other, no rows give
+    none, and other columns are ignored. Nothing is shuffled.
 
     A single word is never cut, and neither is any text if the tokenizer is of a kind for which
     no boundary can be proven.

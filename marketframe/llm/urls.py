@@ -68,7 +68,8 @@ def filter_urls(
     The longest rule that fits decides, and of two equally long ones the one that blocks. Without
     one, a page is blocked if its canonical URL is that of a `url` in `listed`, and else allowed.
     A URL that is null or has no `://` has an empty host and path and is never listed. Repeated
-    pages are judged each time, and repeats in the list change nothing.
+    pages and null ids are judged like any other, repeats in the list change nothing, and an empty
+    list blocks nothing. Other columns are ignored.
 
     The filter has at most `max_blocks` blocks of 64 bytes. A longer list only sends more pages to
     the exact join, in which a very common URL is spread over several tasks.
