@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return documents with the
-columns they came with.
+columns they came with, whatever these are called. Every stage reads whole texts, and turns an
+empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +14,40 @@ from marketframe.scratch import fresh_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
-    A document without a label is judged like any other. If none has one, none is kept.
+    A document without a label is judged like any other. If none has one, all with a letter stay.
     """
     return language.keep_identified(docs, language.fit_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose three-word SimHashes chain within two bits."""
+    """Keep the smallest id of each group whose three-word SimHashes chain within two bits.
+
+    Null and blank texts are one group. Of rows that share an id one stays, and all without an id.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the `benchmark` table. Texts without words stay."""
+    """Drop documents that hold 80% of the five-word shingles of an item of `benchmark`.
+
+    Null texts and texts without words stay, and repeated rows share their fate.
+    """
     return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials that look live. All documents stay, as do widely copied examples."""
+    """Blank out credentials that look live, and leave widely copied examples as they are.
+
+    All rows stay, repeated ones and null texts too. A null source counts as one more owner.
+    """
     return secret_scan.redact_secrets(docs, secret_scan.scan_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence. A null text is empty."""
+    """Give each piece of each document its place in a sequence of at most 4,096 tokens.
+
+    A null text is empty, a repeated row is packed again, and equally long pieces go in id order.
+    """
     return jobs.packing_manifest(docs)
 
 
