@@ -28,9 +28,9 @@ JOB_DEFAULTS = {
 }
 
 
-def apply_job_defaults(spark: SparkSession) -> None:
+def apply_job_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOB_DEFAULTS) -> None:
     """Set the options that jobs need for speed, unless the session has its own values."""
-    for option, value in JOB_DEFAULTS.items():
+    for option, value in defaults.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
 
