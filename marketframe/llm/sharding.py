@@ -100,9 +100,9 @@ def assign_shards(
     n_shards = n_shards or max(1, math.ceil((corpus.bytes or 0) / target_bytes))
     shard_bytes = (corpus.bytes or 0) / n_shards
 
-    points = materialize(_points(rows, axes, corpus, shard_bytes))
     # Until it is a leaf, a node goes by the number of its first shard.
-    points = points.coalesce(1 + corpus.n_rows // POINTS_PER_TASK).withColumn("shard", F.lit(0))
+    points = materialize(_points(rows, axes, corpus, shard_bytes).withColumn("shard", F.lit(0)))
+    points = points.coalesce(1 + corpus.n_rows // POINTS_PER_TASK)
     nodes = {0: n_shards} if corpus.n_rows else {}
     while nodes := {first: count for first, count in nodes.items() if count > 1}:
         slack = _Slack(TOLERANCE * shard_bytes, max(MAX_MISS * shard_bytes, corpus.largest / 2))
