@@ -16,6 +16,7 @@ from marketframe.llm import (
 )
 from marketframe.llm.token_counts import count_tokens
 from marketframe.llm.tokenizer import tokenizer_path
+from marketframe.session import apply_job_defaults
 
 QUERY_STRIDE = 100
 N_NEIGHBOURS = 10
@@ -25,10 +26,18 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+# A batch of texts, by default of up to 64 MB, is held several times over on its way to Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the memory that texts take in Python tasks, unless the session has its own bound."""
+    apply_job_defaults(spark, SMALL_BATCHES)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder of that table."""
+    """The Parquet file or folder of that table, in a session that is ready for texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
