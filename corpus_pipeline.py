@@ -16,6 +16,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document without a label is judged like any other. If none has one, all with a letter stay.
     """
+    jobs.use_small_batches(spark)
     return language.keep_identified(docs, language.fit_profiles(docs))
 
 
@@ -24,6 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and blank texts are one group. Of rows that share an id one stays, and all without an id.
     """
+    jobs.use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -32,6 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without words stay, and repeated rows share their fate.
     """
+    jobs.use_small_batches(spark)
     return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
@@ -48,6 +51,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is empty, a repeated row is packed again, and equally long pieces go in id order.
     """
+    jobs.use_small_batches(spark)
     return jobs.packing_manifest(docs)
 
 
