@@ -91,11 +91,16 @@ def refresh(run: Run, bars: DataFrame) -> DataFrame:
     first_change = min(earliest, first_flip)
     warm_up = _rows_from(panel, _steps_back(sessions, first_change, run.config.longest_window - 1))
     due = revisions.with_warm_up(starts, sessions, first_flip, run.config.longest_window)
-    rebuilt = revisions.redo_technicals(warm_up, redone, due, sessions, run.config)
+    # Without a checkpoint the optimizer would copy all formulas into each term of the comparison.
+    rebuilt = materialize(revisions.redo_technicals(warm_up, redone, due, sessions, run.config))
     saved = revisions.rows_due(_rows_from(table, first_change, rebuilt.schema), due)
-    changes = materialize(revisions.revised_rows(saved, rebuilt))
+    changes = revisions.revised_rows(saved, rebuilt)
 
-    saved_technicals(run, sessions=sessions).merge(changes, revisions.apply_revisions)
+    if table.exists():
+        changes = materialize(changes)
+        saved_technicals(run, sessions=sessions).merge(changes, revisions.apply_revisions)
+    else:
+        saved_technicals(run, sessions=sessions).overwrite(rebuilt)
     # More bars may still arrive on the latest day, so that day does not count as complete.
     latest_day = max((last for *_, last in arrivals), default=complete_before)
     counts = [(date, *day) for date, day in sorted(days.items())]
