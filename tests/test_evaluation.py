@@ -89,15 +89,19 @@ def test_slippage_prices_each_trade_at_its_first_good_tick(
     assert all(row[2:] == pytest.approx(expected[row[:2]], abs=1e-9) for row in found)
 
 
-def test_live_forecasts_apply_the_model_to_opening_trades(spark, awkward_dir, settings):
-    model = forecasts.pooled_return_model(spark, awkward_dir, settings)
+def test_live_forecasts_apply_the_model_to_opening_trades(spark, tmp_path):
+    # This ticker's Saturday bar would leave a hole in every fund's longest average.
+    market, settings = awkward_market(), Settings(output_dir=str(tmp_path / "output"))
+    bars = [bar for bar in market["daily_bars"] if bar[0] != "UNLISTED"]
+    landing = land(tmp_path / "in", **market | {"daily_bars": bars})
+    model = forecasts.pooled_return_model(spark, landing, settings)
     weights = dict(model.select("term", "weight").collect())
-    blocks = (stated(f"{kind}_features", awkward_dir).to_pandas() for kind in ("horizon", "trend"))
+    blocks = (stated(f"{kind}_features", landing).to_pandas() for kind in ("horizon", "trend"))
     evenings = pd.merge(*blocks).sort_values("date")
-    ticks = stated("clean_ticks", awkward_dir).to_pandas().sort_values(["time_ms", "tick_id"])
+    ticks = stated("clean_ticks", landing).to_pandas().sort_values(["time_ms", "tick_id"])
     openings = ticks[ticks.is_regular].groupby(["sym", "session_date"]).first()
 
-    found = live.stream_forecasts(spark, awkward_dir, settings).toPandas()
+    found = live.stream_forecasts(spark, landing, settings).toPandas()
     assert len(found) == openings.index.isin(FUNDS, level="sym").sum()
     assert 0 < found.scaled_forecast.count() < len(found)
     for ticker, date, *values in found.itertuples(index=False):
