@@ -2,7 +2,7 @@
 
 Each ticker's merged bars are first packed into one row, which cannot outgrow the calendar. Such
 a row can check its own changes and fill its own holes, so the dense grid of tickers and dates is
-never joined or shuffled.
+never joined or shuffled. The packed rows stay partitioned by ticker for all windows that follow.
 """
 
 import datetime as dt
@@ -17,7 +17,7 @@ from marketframe.config import FeatureConfig
 from marketframe.functions.dates import date_array
 from marketframe.functions.returns import quoted_change
 from marketframe.functions.windows import all_rows, before_now
-from marketframe.scratch import materialize
+from marketframe.scratch import materialize_by
 
 
 class Day(NamedTuple):
@@ -29,9 +29,9 @@ class Day(NamedTuple):
 
 def pack_histories(merged: DataFrame) -> DataFrame:
     """One row per ticker with its `bars` in date order; checkpointed, as it is always reread."""
-    bars = F.sort_array(F.collect_list(F.struct("date", *PRICES)))
+    bars = F.sort_array(F.collect_list(F.struct("date", *PRICES))).alias("bars")
     # Packing shrinks nothing, so it is cheaper after the shuffle than before it.
-    return materialize(merged.repartition("ticker").groupBy("ticker").agg(bars.alias("bars")))
+    return materialize_by(merged, "ticker", lambda rows: rows.groupBy("ticker").agg(bars))
 
 
 def align_calendar(histories: DataFrame, dates: Sequence[dt.date] | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def align_calendar(histories: DataFrame, dates: Sequence[dt.date] | None = None)
     missing = F.array_except(date_array(dates), "bars.date")
     no_prices = [F.lit(None).cast("double").alias(name) for name in PRICES]
     holes = F.transform(missing, lambda date: F.struct(date.alias("date"), *no_prices))
-    return histories.repartition("ticker").select("ticker", F.inline(F.concat("bars", holes)))
+    return histories.select("ticker", F.inline(F.concat("bars", holes)))
 
 
 def mark_stale_dates(histories: DataFrame, config: FeatureConfig) -> DataFrame:

@@ -14,7 +14,7 @@ from marketframe.columns import KEYS
 from marketframe.functions.dates import date_array
 from marketframe.functions.windows import up_to_now
 from marketframe.operators.bars import has_price
-from marketframe.scratch import materialize
+from marketframe.scratch import materialize_by
 
 
 def pack_versions(bars: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def pack_versions(bars: DataFrame, quotes: DataFrame | None = None) -> DataFrame
         for tally in ("sum", "count", "min", "max")
     ]
     by_day = rows.where("date IS NOT NULL").groupBy(*KEYS, "known_from")
-    news = by_day.agg(F.bool_or("is_bar").alias("is_bar"), *tallies).repartition("ticker")
+    news = by_day.agg(F.bool_or("is_bar").alias("is_bar"), *tallies)
     in_order = Window.partitionBy(*KEYS).orderBy("known_from")
     so_far = up_to_now(in_order)
 
@@ -54,8 +54,12 @@ def pack_versions(bars: DataFrame, quotes: DataFrame | None = None) -> DataFrame
     known_until = F.lead("known_from").over(in_order).alias("known_until")
     version = F.struct("date", "known_from", known_until, mean("open"), mean("close"))
     exists = F.bool_or("is_bar").over(so_far) | (F.col("quote_count") > 0)
-    versions = news.select("ticker", F.when(exists, version).alias("version")).groupBy("ticker")
-    return materialize(versions.agg(F.sort_array(F.collect_list("version")).alias("versions")))
+
+    def pack(by_ticker: DataFrame) -> DataFrame:
+        versions = by_ticker.withColumn("version", F.when(exists, version)).groupBy("ticker")
+        return versions.agg(F.sort_array(F.collect_list("version")).alias("versions"))
+
+    return materialize_by(news, "ticker", pack)
 
 
 def histories_known_on(packed: DataFrame, morning: dt.date) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketframe import columns
 from marketframe.config import DEFAULTS, Settings
 from marketframe.operators import bars, calendar, quality, reshape
-from marketframe.operators.technicals import pct_change
+from marketframe.operators.technicals import pct_change, sliding_statistics, unpack_sessions
 from marketframe.plans.run import Run
 from marketframe.sources.snapshots import write_snapshot
 
@@ -63,7 +63,11 @@ def wide_panel_export(
 ) -> DataFrame:
     """Write some tickers' technicals for a spreadsheet: a row per session, a column per series."""
     run = Run(spark, data_dir, settings)
-    wide = reshape.sort_panel(reshape.pivot_panel(run.technicals(), tickers, fields))
+    histories = calendar.pack_histories(run.merged_bars())
+    # Any one ticker brings every session along, even if none of the named ones has a bar.
+    unpacked = [*tickers, *(row.ticker for row in histories.select("ticker").take(1))]
+    table = sliding_statistics(unpack_sessions(histories, run.config, unpacked), run.config)
+    wide = reshape.sort_panel(reshape.pivot_panel(table, tickers, fields))
     export = run.snapshot("wide_panel", tickers=tickers, fields=fields)
     return write_snapshot(export, wide).orderBy("date")
 

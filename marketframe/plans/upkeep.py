@@ -23,7 +23,7 @@ from marketframe.plans.matrix import Matrix
 from marketframe.plans.refresh import refresh, saved_panel
 from marketframe.plans.run import Run
 from marketframe.plans.ticks import screened_ticks
-from marketframe.scratch import materialize
+from marketframe.scratch import materialize_by
 from marketframe.sources.snapshots import write_snapshot
 
 MORNING_FIELDS = (
@@ -76,7 +76,7 @@ def end_of_day_close(
         return keep_tickers(provisional.session_bars(screened.read([CLEAN])), run.loaded)
 
     sources = run.in_parallel([lambda: pack_histories(run.merged_bars()), tick_bars])
-    filled = materialize(provisional.fill_histories(*sources))
+    filled = materialize_by(provisional.fill_histories(*sources), "ticker")
     added = write_snapshot(run.snapshot("added_bars"), filled.select("ticker", F.inline("added")))
     table = sliding_statistics(unpack_sessions(filled.drop("added"), run.config), run.config)
     columns.require(shown, table.columns)

@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+_PLANNING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +42,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(
+    rows: DataFrame, key: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Shuffle `rows` by `key` and checkpoint what `finish` makes of them, still partitioned so.
+
+    Later windows over the key then need no shuffle. A checkpoint forgets the partitioning of an
+    adaptive plan, so this last step gets a fixed one, with as many tasks as the step before it.
+    """
+    shared_folder(rows.sparkSession)
+    # This only fences off the plan so far, which stays adaptive. It is never written.
+    fenced = rows.checkpoint(eager=False)
+    n_tasks = max(1, fenced._jdf.queryExecution().toRdd().getNumPartitions())
+    return _with_fixed_plan(finish(fenced.repartition(n_tasks, key))).checkpoint()
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a table that is part of the plan, so that reading it starts no Python task."""
     row_type = DataType.fromDDL(schema)
     batch = pa.RecordBatch.from_struct_array(pa.array(list(rows), to_arrow_type(row_type)))
     return spark.createDataFrame(pa.Table.from_batches([batch]), row_type)
+
+
+def _with_fixed_plan(rows: DataFrame) -> DataFrame:
+    """Plan `rows` now, with adaptive execution off only for the moment that this takes."""
+    options = rows.sparkSession.conf
+    with _PLANNING:
+        before = options.get(ADAPTIVE_SETTING)
+        options.set(ADAPTIVE_SETTING, "false")
+        try:
+            rows._jdf.queryExecution().executedPlan()
+        finally:
+            options.set(ADAPTIVE_SETTING, before)
+    return rows

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from marketframe.plans import accounts, research
 from marketframe.plans.loading import Inputs
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.run import Run
+from marketframe.scratch import ADAPTIVE_SETTING, materialize_by, shared_folder
 from marketframe.streaming.pubsub import fan_out
 from tests.compare import assert_same_rows, stated
 from tests.market import session_options
@@ -110,9 +112,9 @@ def checkpointed_plans(spark, monkeypatch, capsys):
     plans, frame = [], type(spark.range(0))
     checkpoint = frame.checkpoint
 
-    def noting(rows):
+    def noting(rows, eager=True):
         plans.append(plan_of(rows, capsys))
-        return checkpoint(rows)
+        return checkpoint(rows, eager)
 
     monkeypatch.setattr(frame, "checkpoint", noting)
     return plans
@@ -168,15 +170,37 @@ def test_a_long_chain_in_random_order_becomes_one_component(spark):
     assert sorted(connected_components(edges).collect()) == sorted(expected.items())
 
 
-def test_the_matrix_shuffles_to_merge_to_pack_and_once_per_side_for_all_windows(
+def test_the_matrix_shuffles_only_to_merge_and_to_pack(
     spark, small_dir, capsys, checkpointed_plans
 ):
     tree = plan_of(Matrix(Run(spark, small_dir, Settings())).unsaved, capsys).split("\n\n")[0]
-    (packing,) = (plan.split("\n\n")[0] for plan in checkpointed_plans)
-    assert packing.count(" Exchange") == 2
-    assert (tree.count(" Exchange"), tree.count(" Sort ")) == (2, 2)
+    merging, packing = (plan.split("\n\n")[0] for plan in checkpointed_plans)
+    assert merging.count(" Exchange") == packing.count(" Exchange") == 1 and "Adaptive" in merging
+    assert (tree.count(" Exchange"), tree.count(" Sort ")) == (0, 2)
     for slow in ("Python", "Arrow", "Cartesian", "NestedLoop", "SortMergeJoin"):
-        assert slow not in packing + tree
+        assert slow not in merging + packing + tree
+
+
+def test_a_partitioned_checkpoint_is_written_once_and_leaves_the_session_adaptive(spark, capsys):
+    def written():
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    before = written()
+    rows = materialize_by(spark.range(100, numPartitions=3).selectExpr("id % 10 AS key"), "key")
+    counts = rows.groupBy("key").count()
+    assert sorted(counts.collect()) == [(key, 10) for key in range(10)]
+    assert "Exchange" not in plan_of(counts, capsys) and len(written() - before) == 1
+    assert spark.conf.get(ADAPTIVE_SETTING) == "true"
+
+
+def test_feature_blocks_are_put_side_by_side_without_a_shuffle(spark, small_dir, capsys):
+    tree = plan_of(jobs()["combine_features"](spark, small_dir), capsys).split("\n\n")[0]
+    assert " Exchange" not in tree
+
+
+def test_an_export_of_tickers_without_bars_still_has_every_session(spark, small_dir):
+    wide = jobs()["wide_panel_export"](spark, small_dir, tickers=["NONE"], fields=["open"])
+    assert_same_rows(wide.select("date"), stated("wide_panel_export", small_dir).select(["date"]))
 
 
 def test_unused_features_are_not_computed(spark, small_dir, capsys):
