@@ -120,14 +120,14 @@ def build_index(
     Columns other than `vec_id` and `embedding` are ignored. An index of no rows finds nothing.
     """
     vectors = _marking_surplus(usable_vectors(rows), k)
-    n_vectors = vectors.where("NOT surplus").count()
+    searched = vectors.where("NOT surplus")
+    n_vectors = searched.count()
     if not n_vectors:
         return VectorIndex(vectors, None, k, options.tile_size)
     n_lists = math.ceil(n_vectors / options.list_size)
     n_fitted = min(n_lists * SAMPLES_PER_LIST, options.sample_size)
-    sample = _sample(vectors.where("NOT surplus"), n_vectors, options.n_trials + n_fitted)
     n_lists = min(n_lists, math.ceil(n_fitted / FEWEST_SAMPLES_PER_LIST))
-    centroids = balanced_centroids(sample.points[-n_fitted:], n_lists)
+    centroids = balanced_centroids(_sample(searched, n_vectors, n_fitted, seed=0).points, n_lists)
 
     def assign(embeddings: pa.Array) -> pa.Array:
         chosen = closure_lists(
@@ -144,7 +144,9 @@ def build_index(
     for number, *counts in sizes.agg(F.count("*"), F.expr("count_if(replica = 0)")).collect():
         n_posted[number], n_homes[number] = counts
 
-    trials = sample.take(slice(options.n_trials))
+    # A fitted vector has pulled its centroid closer and needs a wider ratio. A draw of their own
+    # gives the trials the same share of those as any queries have.
+    trials = _sample(searched, n_vectors, options.n_trials, seed=1)
     ratio = _pruning_ratio(assigned.where("NOT surplus"), centroids, trials, k, options)
     router = Router(CentroidGraph(centroids), ratio, n_homes, _shelves(n_posted, options.tile_size))
     return VectorIndex(postings, router, k, options.tile_size)
@@ -222,9 +224,9 @@ def _marking_surplus(vectors: DataFrame, k: int) -> DataFrame:
     return marked.selectExpr("vec_id", "embedding", "(vec_id >= first_surplus) IS TRUE AS surplus")
 
 
-def _sample(vectors: DataFrame, n_vectors: int, size: int) -> Vectors:
+def _sample(vectors: DataFrame, n_vectors: int, size: int, seed: int) -> Vectors:
     """The vectors with the smallest hashes, whatever the partitioning; few others are moved."""
-    draw = F.xxhash64("vec_id", "embedding") / 2.0**64 + 0.5
+    draw = F.xxhash64(F.lit(seed), "vec_id", "embedding") / 2.0**64 + 0.5
     likely = vectors.where(draw <= (1.1 * size + 100) / n_vectors)
     drawn = likely.orderBy(draw).limit(size).toArrow()
     return Vectors.of(drawn if drawn.num_rows else vectors.limit(size).toArrow())

@@ -33,6 +33,14 @@ def test_the_job_finds_nine_tenths_of_the_true_neighbours(spark, small_dir):
     assert checked_recall(found, points, range(0, len(points), 100)) >= 0.9
 
 
+def test_vectors_without_clusters_come_close_to_the_target_recall(spark):
+    points = np.random.default_rng(3).normal(size=(6000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = embeddings(spark, enumerate(points.tolist()))
+    found = neighbours.search(neighbours.build_index(rows), rows.where("vec_id % 20 = 0"))
+    assert checked_recall(tuples(found), points, range(0, 6000, 20)) >= 0.96
+
+
 @pytest.fixture(scope="module")
 def clustered(spark):
     """Thirty clusters in which every third vector is the same one, with their index."""
