@@ -183,8 +183,9 @@ def test_the_matrix_shuffles_only_to_merge_and_to_pack(
 
 def test_a_partitioned_checkpoint_is_written_once_and_leaves_the_session_adaptive(spark, capsys):
     def written():
-        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir())
 
+    shared_folder(spark)
     before = written()
     rows = materialize_by(spark.range(100, numPartitions=3).selectExpr("id % 10 AS key"), "key")
     counts = rows.groupBy("key").count()
