@@ -8,7 +8,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketframe.config import Settings
 from marketframe.operators.bars import merge_duplicate_bars, normalize_bars
