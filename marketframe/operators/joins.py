@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from marketframe.scratch import materialize
 
@@ -30,7 +30,7 @@ def lookup_join(
 
     facts, lookup = _with_lane_counts(facts, lookup, on)
     # The input partition also separates identical rows, and is the same when a task is retried.
-    plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, T.AtomicType)]
     spread = F.xxhash64(F.spark_partition_id(), *plain)
     facts = facts.withColumn("lane", F.pmod(spread, F.col("n_lanes")))
     lookup = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
@@ -84,15 +84,32 @@ def _with_lane_counts(
 
 
 def _measure_bytes(rows: DataFrame) -> int:
-    row_bytes = sum(map(_field_bytes, rows.schema.fields), F.lit(16))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return F.zeroifnull(F.octet_length(field.name)) + 16
-    if isinstance(field.dataType, ArrayType):
-        element = field.dataType.elementType
-        words = len(element.fields) + 2 if isinstance(element, StructType) else 1
-        return F.zeroifnull(F.array_size(field.name)) * (8 * words) + 16
-    return F.lit(8)
+    whole = rows.select(F.struct("*").alias("row"))
+    return whole.agg(F.sum(_bytes(F.col("row"), rows.schema))).first()[0] or 0
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """A word for a number, and two words plus all that it holds for any other value."""
+    if (fixed := _fixed_bytes(kind)) is not None:
+        return F.lit(fixed).cast("long")
+    if isinstance(kind, T.StructType):
+        held = sum(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.MapType):
+        held = _bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+        held += _bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    elif not isinstance(kind, T.ArrayType):
+        held = F.octet_length(value).cast("long")
+    elif (each := _fixed_bytes(kind.elementType)) is not None:
+        held = F.array_size(value).cast("long") * each
+    else:
+        nothing = F.lit(0).cast("long")
+        held = F.aggregate(value, nothing, lambda total, one: total + _bytes(one, kind.elementType))
+    return F.zeroifnull(held) + 16
+
+
+def _fixed_bytes(kind: T.DataType) -> int | None:
+    """The size that all values of the type have, if there is one."""
+    if isinstance(kind, T.StructType):
+        sizes = [_fixed_bytes(field.dataType) for field in kind]
+        return None if None in sizes else sum(sizes) + 16
+    return None if isinstance(kind, T.StringType | T.BinaryType | T.ArrayType | T.MapType) else 8
