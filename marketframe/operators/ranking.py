@@ -21,12 +21,14 @@ ROWS_PER_TASK = 200_000
 def sort_into_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `chunk`, which cuts the sorted rows evenly, and `serial`, consecutive within a chunk.
 
-    `order` must tell all rows apart. Spark samples the cuts, so the result is checkpointed:
-    every reader, and every retry after a lost executor, then sees the same numbers.
+    Tied rows follow their input partitions, so that a cut can divide any number of them. Spark
+    samples the cuts, so the result is checkpointed: every reader, and every retry after a lost
+    executor, then sees the same numbers.
     """
-    ordered = rows.repartitionByRange(task_count(rows), *order).sortWithinPartitions(*order)
+    tagged, keys = rows.withColumn("came_from", F.spark_partition_id()), [*order, "came_from"]
+    ordered = tagged.repartitionByRange(task_count(rows), *keys).sortWithinPartitions(*keys)
     stamps = {"chunk": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(stamps))
+    return materialize(ordered.drop("came_from").withColumns(stamps))
 
 
 def with_position(
