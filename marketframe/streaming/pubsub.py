@@ -18,7 +18,9 @@ ALL_SYMBOLS = "*"
 # Subscribers share folders, or every micro-batch would write a file for each of them. A batch
 # takes the most of these that it can fill.
 MAILBOX_COUNTS = tuple(2**power for power in range(11))
-DELIVERIES_PER_MAILBOX = 200_000
+# A delivery takes about ten bytes when stored, so a full mailbox is a file of some 20 MB.
+DELIVERIES_PER_MAILBOX = 2_000_000
+DELIVERIES_PER_WRITER = 200_000
 
 
 def subscribe(trades: DataFrame, symbols: Sequence[str] | None, symbol: str = "sym") -> DataFrame:
@@ -34,22 +36,34 @@ def routes_of(subscriptions: DataFrame) -> DataFrame:
     return requests.join(wildcards, "subscriber_id", "left_anti").unionByName(wildcards)
 
 
+def routes_taken(trades: DataFrame, routes: DataFrame, symbol: str = "sym") -> DataFrame:
+    """The routes that any of the trades takes, each with its `n_deliveries`."""
+    traffic = trades.select(_topics(symbol)).groupBy("topic").count()
+    return lookup_join(routes, traffic.toDF("topic", "n_deliveries"), ["topic"])
+
+
 def fan_out(trades: DataFrame, routes: DataFrame, symbol: str = "sym") -> DataFrame:
-    """Each trade once for every subscriber that wants it, with the `mailbox` that it goes to.
+    """Each trade once for every subscriber that wants it.
 
     A trade is offered under its symbol and under the wildcard, so wildcards need no second join.
-    The offers are counted first. Only the routes that they take are then moved anywhere, and the
-    number of mailboxes follows that of the deliveries.
     """
-    topics = F.explode(F.array_distinct(F.array(symbol, F.lit(ALL_SYMBOLS)))).alias("topic")
-    per_symbol = trades.groupBy(symbol).count()
-    traffic = per_symbol.select(topics, "count").groupBy("topic").agg(F.sum("count").alias("n"))
-    taken = lookup_join(routes, traffic, ["topic"])
-    n_filled = (taken.agg(F.sum("n")).first()[0] or 0) // DELIVERIES_PER_MAILBOX
+    offers = trades.select("*", _topics(symbol))
+    delivered = lookup_join(offers, routes.select("subscriber_id", "topic"), ["topic"])
+    return delivered.select("subscriber_id", *trades.columns)
+
+
+def into_mailboxes(deliveries: DataFrame, n_deliveries: int) -> DataFrame:
+    """Add each delivery's `mailbox`, and lay the rows out so that writing them gives few files.
+
+    Each of several mailboxes is written by one task, unless wildcard subscribers make it too
+    large. A batch that fills only one is not shuffled; a few tasks write it side by side.
+    """
+    n_filled = n_deliveries // DELIVERIES_PER_MAILBOX
     n_mailboxes = max((count for count in MAILBOX_COUNTS if count <= n_filled), default=1)
-    delivered = lookup_join(trades.select("*", topics), taken.drop("n"), ["topic"])
-    mailbox = _mailbox(F.col("subscriber_id"), n_mailboxes).alias("mailbox")
-    return delivered.select("subscriber_id", *trades.columns, mailbox)
+    addressed = deliveries.withColumn("mailbox", _mailbox(F.col("subscriber_id"), n_mailboxes))
+    if n_mailboxes == 1:
+        return addressed.coalesce(1 + n_deliveries // DELIVERIES_PER_WRITER)
+    return addressed.hint("rebalance", "mailbox")
 
 
 def unserved_subscriptions(subscriptions: DataFrame, trade_log: DataFrame) -> DataFrame:
@@ -104,10 +118,12 @@ def deliver(
             raise RuntimeError(f"{folder} is ahead of its stream; was the checkpoint lost?")
         target = FilePath(spark, f"{folder}/batch={batch_id}")
         if not target.exists():
-            addressed = fan_out(batch, _pinned_routes(subscriptions, destination, batch_id), symbol)
+            routes = _pinned_routes(subscriptions, destination, batch_id)
+            taken = materialize(routes_taken(batch, routes, symbol))
+            n_deliveries = taken.agg(F.sum("n_deliveries")).first()[0] or 0
+            addressed = into_mailboxes(fan_out(batch, taken, symbol), n_deliveries)
             draft = f"{destination.folder}/drafts/{uuid.uuid4().hex}"
-            # A mailbox is written by one task, unless wildcard subscribers make it too large.
-            addressed.hint("rebalance", "mailbox").write.partitionBy("mailbox").parquet(draft)
+            addressed.write.partitionBy("mailbox").parquet(draft)
             target.publish(FilePath(spark, draft))
         for subscriber_id in echo:
             read(str(target)).where(F.col("subscriber_id") == subscriber_id).show(truncate=False)
@@ -154,6 +170,12 @@ def _pinned_routes(subscriptions: Changing, destination: Destination, batch_id:
     return destination.table(f"routes/{pin.read_text()}").read()
 
 
+def _topics(symbol: str) -> Column:
+    return F.explode(F.array_distinct(F.array(symbol, F.lit(ALL_SYMBOLS)))).alias("topic")
+
+
 def _mailbox(subscriber_id: Column, n_mailboxes: int) -> Column:
     """Mailboxes are numbered from their count on, so a number also tells how many there were."""
+    if n_mailboxes == 1:
+        return F.lit(1)  # A constant spares the writer its sort.
     return n_mailboxes + F.pmod(F.hash(subscriber_id), F.lit(n_mailboxes))
