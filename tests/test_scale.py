@@ -12,14 +12,14 @@ from marketframe.cli import jobs
 from marketframe.operators import ranking
 from marketframe.operators.components import connected_components
 from marketframe.operators.groups import per_group
-from marketframe.operators.joins import BROADCAST_SETTING, lookup_join
+from marketframe.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
 from marketframe.operators.tickers import keep_tickers
 from marketframe.plans import accounts, research
 from marketframe.plans.loading import Inputs
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.run import Run
 from marketframe.scratch import ADAPTIVE_SETTING, materialize_by, shared_folder
-from marketframe.streaming.pubsub import fan_out
+from marketframe.streaming.pubsub import fan_out, routes_taken
 from tests.compare import assert_same_rows, stated
 from tests.market import session_options
 
@@ -83,10 +83,31 @@ def test_a_hot_key_is_split_over_tasks(spark, as_if_large, hot_key):
     assert largest_share(joined) < 0.25 < 0.5 < largest_share(facts.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize(
+    "value",
+    ["text", "binary(text)", "struct(id, text)", "array(NULL, text)", "map(id, array(struct(text)))"],
+)
+def test_a_lookup_is_measured_by_all_that_it_holds(spark, value):
+    def rows(n_chars):
+        texts = spark.range(2).withColumn("text", F.repeat(F.lit("x"), n_chars))
+        return texts.selectExpr(f"if(id = 0, NULL, {value}) AS `the.value`")
+
+    with session_options(spark, {BROADCAST_SETTING: "1000"}):
+        assert fits_broadcast(rows(10)) and not fits_broadcast(rows(1000))
+
+
+def test_identical_rows_are_numbered_by_many_tasks(spark, as_if_large):
+    rows = spark.range(0, 40_000, 1, 16).selectExpr("0 AS shelf", "if(id % 2 = 0, 7, id) AS key")
+    numbered = ranking.with_position(rows, ["shelf"], ["key"])
+    assert largest_share(numbered) < 0.25
+    placed = numbered.orderBy("position").toPandas()
+    assert placed.position.tolist() == list(range(40_000)) and placed.key.is_monotonic_increasing
+
+
 def test_a_batchs_hot_symbol_is_routed_by_many_tasks(spark, as_if_large):
     ticks = spark.range(40_000).withColumn("sym", F.expr("string(if(id % 2 = 0, 7, id % 1000))"))
     routes = spark.range(900).selectExpr("id AS subscriber_id", "string(id) AS topic")
-    delivered = fan_out(ticks, routes).drop("mailbox")
+    delivered = fan_out(ticks, routes_taken(ticks, routes))
     assert_same_rows(delivered, ticks.join(routes.withColumnRenamed("topic", "sym"), "sym"))
     assert largest_share(delivered) < 0.25
 
