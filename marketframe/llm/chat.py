@@ -193,10 +193,9 @@ def _walk_in_task(rows: DataFrame) -> DataFrame:
 
 def _walk_across_tasks(rows: DataFrame) -> DataFrame:
     """The same as `_walk_in_task`, without bringing a conversation together."""
-    # In a struct a null id can be joined on, and `copy` lets identical rows be split.
-    keys = {"key": F.struct("conv_id"), "is_unnumbered": F.isnull("turn")}
-    keyed = rows.withColumns({**keys, "copy": F.spark_partition_id()})
-    placed = with_position(keyed, ["key"], ["is_unnumbered", "turn", "role", "text", "copy"])
+    # In a struct a null id can be joined on.
+    keyed = rows.withColumns({"key": F.struct("conv_id"), "is_unnumbered": F.isnull("turn")})
+    placed = with_position(keyed, ["key"], ["is_unnumbered", "turn", "role", "text"])
     states = placed.selectExpr("key", "position + 1 AS position", "role AS state")
     return placed.join(states, ["key", "position"], "left").selectExpr(
         "conv_id", "role", "text", "position", "state", "position + 1 = group_size AS is_last"
