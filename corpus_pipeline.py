@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose three-word SimHashes chain within two bits.
 
-    Null and blank texts are one group. Of rows that share an id one stays, and all without an id.
+    Null and blank texts are one group. Rows that share an id, or have none, go by their texts.
     """
     jobs.use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)

@@ -14,6 +14,7 @@ from marketframe.llm import (
     simhash,
     urls,
 )
+from marketframe.llm.texts import text_hash
 from marketframe.llm.token_counts import count_tokens
 from marketframe.llm.tokenizer import tokenizer_path
 from marketframe.session import apply_job_defaults
@@ -97,7 +98,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     both = F.explode(F.array(span("kind", "start"), span("verdict", "value_start"))).alias("span")
     spans = secret_scan.scan_secrets(docs).select("doc_id", "text_hash", both)
     found = F.sort_array(F.collect_set("span")).alias("found")
-    texts = docs.select("doc_id", secret_scan.text_hash())
+    texts = docs.select("doc_id", text_hash())
     return secret_scan.join_by_text(texts, spans.groupBy("doc_id", "text_hash").agg(found)).select(
         "doc_id",
         *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in base),

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.texts import document_text, evaluated_once
+from marketframe.llm.texts import document_text, evaluated_once, text_hash
 from marketframe.operators.joins import fits_broadcast, lookup_join
 from marketframe.scratch import materialize
 
@@ -102,11 +102,6 @@ def redact_secrets(
     return docs.where(~is_suspect).union(_redacted(docs.where(is_suspect), stretches))
 
 
-def text_hash() -> Column:
-    """The column that tells apart different texts under one `doc_id`."""
-    return F.xxhash64("text").alias("text_hash")
-
-
 def join_by_text(rows: DataFrame, per_text: DataFrame) -> DataFrame:
     """Left join on `doc_id` and `text_hash`, in which null ids match each other."""
     other = per_text.withColumnsRenamed({"doc_id": "other_id", "text_hash": "other_hash"})

@@ -6,11 +6,11 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.hamming import BITS, MAX_BUCKET, hamming_links
-from marketframe.llm.texts import of_each_text, word_blocks
+from marketframe.llm.texts import of_each_text, text_hash, word_blocks
 from marketframe.operators.components import connected_components
 from marketframe.operators.joins import lookup_join
 from marketframe.scratch import materialize
@@ -53,12 +53,42 @@ def near_duplicate_groups(
     each time. A row with a null id links like any other, but never names its group. No rows give
     none, and other columns are ignored.
     """
+    groups = _with_leaders(docs, F.col("doc_id"), shingle_words, max_distance, max_bucket)
+    return groups.toDF("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Keep exactly one row of each group, that with the smallest id, with its columns unchanged.
+
+    Only texts link rows, so different texts under one id, or under none, are judged one by one.
+    A null id comes last. Among equal ids the text's hash decides, and then the other columns.
+    """
+    # In a struct a null id can be compared and joined on.
+    name = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", text_hash())
+    groups = _with_leaders(docs, name, shingle_words, max_distance, MAX_BUCKET)
+    fates = groups.groupBy("name", F.expr("name = leader").alias("stays")).count()
+    affected = materialize(fates.where("NOT stays OR count > 1").drop("count"))
+    rows = docs.select(name.alias("name"), F.struct("*").alias("row"))
+    marked = lookup_join(rows, affected, ["name"], "left")
+    kept = marked.where("stays IS NULL").select("row")
+    if affected.where("stays").count():
+        first = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+        kept = kept.union(marked.where("stays").groupBy("name").agg(first).select("row"))
+    return kept.select("row.*")
+
+
+def _with_leaders(
+    docs: DataFrame, name: Column, shingle_words: int, max_distance: int, max_bucket: int
+) -> DataFrame:
+    """Per row its `name`, its `fingerprint`, and the smallest name in its group as `leader`."""
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word: {shingle_words}")
     fingerprint = of_each_text(lambda text: simhash(text, shingle_words), "long")
-    rows = materialize(docs.select("doc_id", fingerprint.alias("fingerprint")))
+    rows = materialize(docs.select(name.alias("name"), fingerprint.alias("fingerprint")))
     distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+        rows.groupBy("fingerprint").agg(F.min("name").alias("first"), F.count("*").alias("n"))
     )
     roots = _components(hamming_links(distinct, max_distance, max_bucket))
 
@@ -67,36 +97,14 @@ def near_duplicate_groups(
     shared = distinct.join(members.distinct(), "fingerprint", "left")
     shared = materialize(
         shared.where("n > 1 OR root IS NOT NULL").select(
-            "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+            "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
         )
     )
-    names = shared.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(shared, names, ["root"]).select("fingerprint", "component_id")
-    return lookup_join(rows, named, ["fingerprint"], "left").select(
-        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
-
-
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns unchanged.
-
-    Rows that share an id count as one document, of which the row with the first text in sort
-    order stays. Rows with a null id cannot be told apart, and all stay.
-    """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
-    fates = groups.groupBy("doc_id").agg(
-        F.expr("bool_or(doc_id = component_id)").alias("stays"), F.count("*").alias("n_rows")
+    leaders = shared.groupBy("root").agg(F.min("first").alias("leader"))
+    led = lookup_join(shared, leaders, ["root"]).select("fingerprint", "leader")
+    return lookup_join(rows, led, ["fingerprint"], "left").select(
+        "name", "fingerprint", F.coalesce("leader", "name").alias("leader")
     )
-    affected = materialize(fates.where("NOT stays OR n_rows > 1").drop("n_rows"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    marked = lookup_join(rows, affected, ["doc_id"], "left")
-    kept = marked.where("stays IS NULL").select("row")
-    if affected.where("stays").count():
-        first = F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")
-        kept = kept.union(marked.where("stays").groupBy("doc_id").agg(first).select("row"))
-    return kept.select("row.*")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ import pytest
 import xxhash
 
 from marketframe.llm import hamming, jobs, simhash, texts
+from marketframe.operators.joins import BROADCAST_SETTING
 from marketframe.scratch import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, tuples
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, table, tuples
+from tests.market import session_options
 
 
 def plain_fingerprint(text):
@@ -99,6 +101,18 @@ def test_odd_rows_and_a_hot_group_leave_one_document_each(spark, no_broadcasts):
     assert [row[0] for row in tuples(kept)] == [None, 0, 3, 4, 5, 6, 7, 100]
 
 
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_texts_under_one_id_or_none_are_judged_one_by_one(spark, limit):
+    copied, own, other, nameless = "a " + prose(60, 4), "z " + prose(60, 5), prose(60, 6), "b c d"
+    rows = [(1, copied, "b"), (1, copied, "a"), (2, copied, "a"), (2, own, "a"), (2, other, "a")]
+    rows += [(None, text, "a") for text in (copied, nameless, nameless, nameless.upper())]
+    docs = table(spark, [(doc_id, text, "en", source) for doc_id, text, source in rows])
+    with session_options(spark, {BROADCAST_SETTING: limit}):
+        kept = simhash.drop_near_duplicates(docs).selectExpr("doc_id", "lower(text)", "source")
+    expected = [(None, nameless, "a"), (1, copied, "a"), (2, own, "a"), (2, other, "a")]
+    assert tuples(kept) == in_order(expected)
+
+
 def test_a_chain_is_joined_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(simhash, "LINKS_PER_TASK", 10)
     monkeypatch.setattr(simhash, "simhash", lambda text, _: 4 ** int(text) - 1)
