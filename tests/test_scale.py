@@ -85,7 +85,13 @@ def test_a_hot_key_is_split_over_tasks(spark, as_if_large, hot_key):
 
 @pytest.mark.parametrize(
     "value",
-    ["text", "binary(text)", "struct(id, text)", "array(NULL, text)", "map(id, array(struct(text)))"],
+    [
+        "text",
+        "binary(text)",
+        "struct(id, text)",
+        "array(NULL, text)",
+        "map(id, array(struct(text)))",
+    ],
 )
 def test_a_lookup_is_measured_by_all_that_it_holds(spark, value):
     def rows(n_chars):
