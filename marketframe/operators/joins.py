@@ -19,22 +19,32 @@ def lookup_join(
     """Join `facts` to a lookup table: "inner", "left", "left_semi" or "left_anti".
 
     The lookup is checkpointed and measured. Within `spark.marketframe.maxBroadcastBytes` it is
-    broadcast and the facts do not move. Beyond it both sides are shuffled, with each hot key
-    split into lanes that get their own copy of that key's lookup rows.
+    broadcast and the facts do not move. Beyond it this is a `split_join`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined as {how!r}")
+    _check_join_type(how)
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
+    return split_join(facts, lookup, on, how)
+
+
+def split_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup_join`, for a lookup that grows with the facts and is never broadcast.
 
+    Both sides are shuffled, with each hot key split into lanes that get their own copy of that
+    key's lookup rows. The facts are read twice, first to count their keys.
+    """
+    _check_join_type(how)
     facts, lookup = _with_lane_counts(facts, lookup, on)
     # The input partition also separates identical rows, and is the same when a task is retried.
     plain = [field.name for field in facts.schema if isinstance(field.dataType, T.AtomicType)]
     spread = F.xxhash64(F.spark_partition_id(), *plain)
     facts = facts.withColumn("lane", F.pmod(spread, F.col("n_lanes")))
     lookup = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-    return facts.drop("n_lanes").join(lookup.drop("n_lanes"), [*on, "lane"], how).drop("lane")
+    lookup = lookup.drop("n_lanes").hint("merge")
+    return facts.drop("n_lanes").join(lookup, [*on, "lane"], how).drop("lane")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -67,6 +77,11 @@ def hot_keys(rows: DataFrame, key_hash: Column, min_share: int = 1) -> DataFrame
     return hot.select("key_hash", F.ceil(F.col("count") / share).alias("n_lanes"))
 
 
+def _check_join_type(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be joined as {how!r}")
+
+
 def _with_lane_counts(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
