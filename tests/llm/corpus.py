@@ -15,7 +15,8 @@ CLASHING = (
     "row", "count", "fingerprint", "component_id", "stays", "lane", "prediction", "score",
     "matches", "kind", "start", "end", "kept", "text_hash", "size", "shard", "slot", "length",
     "piece", "position", "n_tokens", "host", "path", "rule", "list", "page", "state", "loss",
-    "name", "leader", "came_from",
+    "name", "leader", "came_from", "document", "words", "lines", "n_words", "phrase", "n", "rank",
+    "tree", "index", "level", "digest", "leaf", "proof", "root",
 )
 
 
