@@ -18,6 +18,10 @@ JOBS = (
     jobs.shard_manifest,
     jobs.formatted_conversations,
     jobs.nearest_neighbours,
+    jobs.quality_verdicts,
+    jobs.cleaned_documents,
+    jobs.strongest_phrases,
+    jobs.document_proofs,
 )
 
 

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import (
     chat,
+    collocations,
     decontamination,
     language,
+    merkle,
     neighbours,
     packing,
+    quality,
     secret_scan,
     sharding,
     simhash,
@@ -144,3 +147,25 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     file = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
     counted = count_tokens(read_table(spark, data_dir, "documents"), file)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality signals, the lines that its source repeats, and whether it stays."""
+    return quality.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that pass the quality rules, without the lines that their source repeats."""
+    return quality.clean_documents(read_table(spark, data_dir, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words that occur 100 times."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the corpus, and for each document the proof that it belongs to it."""
+    manifest = merkle.build_manifest(read_table(spark, data_dir, "documents"))
+    root = F.lit(manifest.root()).cast("string")
+    return merkle.inclusion_proofs(manifest).withColumn("root", root)
