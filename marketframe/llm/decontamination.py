@@ -1,132 +1,89 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
-A short item inside a long document has a tiny Jaccard similarity to it, so no single signature
-length suits all pairs. As in LSH Ensemble (Zhu et al., 2016), the sets are partitioned by size,
-here by powers of two, and each pair of partitions gets the signature length that its bounds
-demand. Signatures come from one-permutation MinHash (Li et al., 2012): the leading bits of a hash
-name its bin, and each bin keeps its smallest hash. An item and a document that agree in a bin are
-candidates, and are then compared on the words of their shingles.
+A short item inside a long document has a tiny Jaccard similarity to it, so the search goes by
+containment, and as in LSH Ensemble (Zhu et al., 2016) the items are partitioned by size, here by
+powers of two. An item's signature is its smallest shingle hashes, as many as its partition needs
+for a document at the threshold to hold some of them. A document's signature is its hashes up to
+the largest of those, less all that a Bloom filter of the items' signatures rules out.
+
+So the corpus is read once, and a clean document mostly ends there. The signatures of the others
+are joined with those of the items, and the candidates are compared on the words of their shingles.
 """
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.llm.bloom import MAX_BYTES, BloomFilter
 from marketframe.llm.texts import document_text, of_each_text, word_blocks
-from marketframe.operators.joins import lookup_join
+from marketframe.operators.joins import fits_broadcast, lookup_join, split_join, task_count
 from marketframe.scratch import materialize
 
-HASH_BITS = 64
-ITEM_OVERHEAD_CHARS = 64
-MATCH_TYPE = "array<struct<item_id: bigint, n_shingles: bigint, containment: double>>"
+# Scripts without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and the Han ideographs.
+UNSPACED = (
+    "฀-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿ｦ-ﾟ"
+    "\U00020000-\U0003ffff"
+)
+# A candidate agrees with an item in so many hashes, unless a leak needs fewer.
+AGREEMENTS = 3
+# A shingle of more items than this is a stock phrase, which signatures take only if they must.
+STOCK_PHRASE_ITEMS = 8
+ITEM_CHARS_PER_ROW = 1 << 19
 _ASCII_GAPS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _OTHER_GAP = re.compile(r"[^\x00-\x7f\w]")
+_UNSPACED_RUN = re.compile(f"[{UNSPACED}]+")
+_BETWEEN_WORDS = re.compile(f"[ \t-\r{UNSPACED}]")
 # An odd multiplier, the golden ratio in 64 bits, which makes a shingle's hash depend on word order.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-Item = tuple[int | None, str]
-
 
 @dataclass(frozen=True)
 class ContainmentSearch:
     """What counts as a leak, and how it is searched for.
 
     Attributes:
-        shingle_words: Words per shingle. Words are runs of letters and digits, in lower case.
+        shingle_words: Words per shingle; a shorter item is one shingle. Words are runs of letters
+            and digits in lower case, and in scripts without spaces the single characters.
         threshold: The share of an item's distinct shingles that a document has to contain.
         miss_chance: The most that a pair at the threshold may risk not becoming a candidate.
-        block_chars: How much benchmark text is indexed and sent to the tasks at a time. A larger
-            benchmark takes one pass over the documents per block.
+        min_item_words: Items with fewer words, such as a bare "yes", are not looked for. It can
+            be `shingle_words` at most, and by default leaves out nothing.
+        max_filter_bytes: The bound on the Bloom filter. One that is too small lets more documents
+            through to the join, but changes no result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_chance: float = 1e-9
-    block_chars: int = 16_000_000
+    min_item_words: int = 1
+    max_filter_bytes: int = MAX_BYTES
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:
+        is_sound = 0 < self.threshold <= 1 and 0 < self.miss_chance < 1
+        if not (is_sound and 1 <= self.min_item_words <= self.shingle_words):
             raise ValueError(f"impossible search: {self}")
 
-    def signature_bits(self, item_partition: int, doc_partition: int) -> int:
-        """How many bins, as a power of two, a pair from these size partitions needs.
+    def signature_length(self, partition: int) -> int:
+        """How many hashes stand for an item of 2^(partition - 1) to 2^partition - 1 shingles.
 
-        Partition p holds the sets with 2^(p-1) to 2^p - 1 shingles. A pair is missed only if each
-        shared shingle is hidden behind a smaller hash in its bin.
+        They are a random draw from its shingles, which must not fall among those a leak may lack.
         """
-        fewest_shared = math.ceil(self.threshold * 2 ** (item_partition - 1))
-        largest_union = 2**doc_partition + 2**item_partition
-        for bits in range(1, HASH_BITS):
-            load = largest_union / 2**bits
-            hidden = 1 + math.expm1(-load) / load
-            if hidden**fewest_shared <= self.miss_chance:
-                return bits
-        return HASH_BITS
-
-
-class ItemIndex:
-    """The signatures of one block of benchmark items, by size partition."""
-
-    def __init__(self, items: Iterable[Item], search: ContainmentSearch) -> None:
-        self._search, self._items = search, []
-        entries = defaultdict(list)
-        for item_id, text in items:
-            hashes = shingle_hashes(text, search.shingle_words)
-            if len(hashes):
-                owners = np.full(len(hashes), len(self._items), np.int32)
-                entries[len(hashes).bit_length()].append((hashes, _levels(hashes), owners))
-                self._items.append((item_id, text, hashes))
-        self._partitions = []
-        for partition, members in entries.items():
-            hashes, levels, owners = map(np.concatenate, zip(*members))
-            order = hashes.argsort()
-            bits = [search.signature_bits(partition, size) for size in range(33)]
-            self._partitions.append((bits, hashes[order], levels[order], owners[order]))
-
-    def matches(self, text: str) -> list[tuple[int | None, int, float]]:
-        """The id, number of shingles and exact containment of each item that the text holds."""
-        width, threshold = self._search.shingle_words, self._search.threshold
-        hashes = shingle_hashes(text, width)
-        likely = [
-            (item_id, set(_shingles(item_text, width)))
-            for item_id, item_text, _ in self._sharing_enough(self.candidates(hashes), hashes)
-        ]
-        if not likely:
-            return []
-        wanted = set().union(*(shingles for _, shingles in likely))
-        present = wanted.intersection(_shingles(text, width))
-        found = [(item_id, len(own), len(own & present) / len(own)) for item_id, own in likely]
-        return [match for match in found if match[2] >= threshold]
-
-    def candidates(self, hashes: np.ndarray) -> set[int]:
-        """The items whose signature agrees with that of the sorted hashes in at least one bin."""
-        found, levels = set(), _levels(hashes)
-        for bits_by_size, item_hashes, item_levels, owners in self._partitions:
-            bits = bits_by_size[len(hashes).bit_length()]
-            signature = hashes[levels <= bits]
-            for minimum in signature[_is_among(signature, item_hashes)]:
-                run = slice(*(item_hashes.searchsorted(minimum, end) for end in ("left", "right")))
-                found.update(owners[run][item_levels[run] <= bits].tolist())
-        return found
-
-    def _sharing_enough(self, owners: set[int], hashes: np.ndarray) -> Iterable[tuple]:
-        """Screen all candidates at once by their hashes, as a stock phrase may raise thousands."""
-        items = [self._items[owner] for owner in sorted(owners)]
-        if not items:
-            return []
-        sizes = np.array([len(own) for *_, own in items])
-        is_shared = _is_among(np.concatenate([own for *_, own in items]), hashes)
-        shares = np.add.reduceat(is_shared, sizes.cumsum() - sizes, dtype=np.int64) / sizes
-        return compress(items, shares >= self._search.threshold)
+        size = 2**partition
+        lacking = math.ceil((1 - self.threshold) * size)
+
+        def risk(length: int) -> float:
+            too_few = range(min(AGREEMENTS, length + 1))
+            draws = (math.comb(size - lacking, n) * math.comb(lacking, length - n) for n in too_few)
+            return sum(draws) / math.comb(size, length)
+
+        return next((n for n in range(1, size) if risk(n) <= self.miss_chance), size)
 
 
 def find_contamination(
@@ -134,19 +91,16 @@ def find_contamination(
 ) -> DataFrame:
     """A row per document and item that it holds: `doc_id`, `item_id`, `n_shingles`, `containment`.
 
-    Texts stay where they are read; only the index travels. A text that is null or has no word
-    matches nothing. One too short for a shingle is a shingle itself, so such an item matches only
-    documents of exactly its words. Repeated items count once, repeated documents each time, and
-    null ids are passed on. If either table is empty, so is the result. Other columns are ignored.
+    A text that is null or has no word matches nothing, and one of any length is searched whole,
+    block by block. An item too short for a shingle is found wherever its words stand in a row.
+    Repeated items count once, repeated documents each time, and null ids are passed on. If either
+    table is empty, so is the result. Other columns are ignored.
     """
-
-    def leaks_of(items: DataFrame) -> DataFrame:
-        judged = docs.select("doc_id", _matches(items, search))
-        return judged.select("doc_id", F.inline("matches"))
-
-    # Each block is finished before the next is indexed, so only one is ever in memory.
-    *earlier, last = _item_blocks(benchmark, search)
-    return reduce(DataFrame.union, [*map(materialize, map(leaks_of, earlier)), leaks_of(last)])
+    items = materialize(_items(benchmark))
+    suspects, leaks = _search(docs, items, search)
+    found = lookup_join(suspects["doc_id", "digest"], leaks, ["digest"])
+    named = lookup_join(found, items["item", "item_id"], ["item"])
+    return named.select("doc_id", "item_id", "n_shingles", "containment")
 
 
 def drop_contaminated(
@@ -154,71 +108,154 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds no item.
 
-    With one block of items this is a filter. Of further blocks only the digests of the texts
-    that they reject are kept, and the corpus is never copied.
+    If the rejected texts are too many to broadcast, only those that may be among them are shuffled.
     """
-    digest = F.sha2(document_text(), 256).alias("digest")
+    _, leaks = _search(docs, _items(benchmark), search)
+    rejected = materialize(leaks.select("digest").distinct())
+    rows = docs.select(F.struct("*").alias("row"), _digest().alias("digest"))
+    if fits_broadcast(rejected):
+        return rows.join(F.broadcast(rejected), "digest", "left_anti").select("row.*")
+
+    listed = BloomFilter.of(rejected.selectExpr("xxhash64(digest) AS hash"), search.max_filter_bytes)
+
+    def may_be_listed(hashes: pa.Array) -> pa.Array:
+        return pa.array(np.isin(np.arange(len(hashes)), listed.passing(hashes.to_numpy())))
 
-    def rejected_by(items: DataFrame) -> DataFrame:
-        judged = docs.select(digest, _matches(items, search))
-        return materialize(judged.where("size(matches) > 0").select("digest").distinct())
+    is_doubtful = F.arrow_udf(may_be_listed, "boolean")(F.xxhash64("digest"))
+    cleared = split_join(materialize(rows.where(is_doubtful)), rejected, ["digest"], "left_anti")
+    return rows.where(~is_doubtful).unionByName(cleared).select("row.*")
 
-    *earlier, last = _item_blocks(benchmark, search)
-    rejected = list(map(rejected_by, earlier))
-    judged = docs.select(F.struct("*").alias("row"), digest, _matches(last, search))
-    kept = judged.where("size(matches) = 0").drop("matches")
-    if rejected:
-        kept = lookup_join(kept, reduce(DataFrame.union, rejected), ["digest"], "left_anti")
-    return kept.select("row.*")
 
+def item_signatures(texts: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """A row per `item` and `hash` of its signature, with its `width` and the agreements `needed`.
 
-def shingle_hashes(text: str, width: int) -> np.ndarray:
-    """The distinct hashes of the text's shingles, ascending."""
-    blocks = [np.empty(0, np.uint64)]
-    for words in word_blocks(text, _words, width):
+    No signature is longer than it takes to be certain: the shingles that a leak may lack, plus the
+    agreements. One that avoids stock phrases is no random draw, and has that length.
+    """
+
+    def sign(text: str) -> tuple[int, np.ndarray]:
+        width = _width(text, search.shingle_words)
+        return width, _distinct(shingle_hashes(text, [width] if width else []))
+
+    signed = texts.select("item", of_each_text(sign, "width int, hashes array<long>").alias("set"))
+    hashes = materialize(
+        signed.where(F.col("set.width") >= search.min_item_words).select(
+            "item", "set.width", F.size("set.hashes").alias("n"), F.explode("set.hashes")
+        )
+    ).withColumnRenamed("col", "hash")
+    stock = hashes.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_ITEMS)
+    of_item = Window.partitionBy("item")
+    ranked = lookup_join(hashes, stock, ["hash"], "left").withColumns(
+        {
+            "place": F.row_number().over(of_item.orderBy("count", "hash")),
+            "is_random": F.isnull(F.max("count").over(of_item)),
+        }
+    )
+    # A hair is taken off, lest rounding ask for more than the exact check does.
+    n_shared = F.greatest(F.ceil(F.col("n") * search.threshold - 1e-6), F.lit(1))
+    needed = F.least(n_shared, F.lit(AGREEMENTS))
+    lengths = F.lit([search.signature_length(partition) for partition in range(33)])
+    likely = F.when(F.col("is_random"), lengths[F.length(F.bin("n"))])
+    signatures = ranked.where(F.col("place") <= F.least(likely, F.col("n") - n_shared + needed))
+    return signatures.select("hash", "item", "width", needed.alias("needed"))
+
+
+def shingle_hashes(text: str, widths: Collection[int]) -> Iterator[np.ndarray]:
+    """Signed hashes of all runs of words of these widths, in parts and maybe repeated."""
+    widest = max(widths, default=0)
+    for words in word_blocks(text, _words, widest, _BETWEEN_WORDS) if widths else ():
         singles = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<u8")
-        span = min(width, len(words))
-        hashes = np.zeros(len(words) - span + 1, np.uint64)
-        for skip in range(span):
-            hashes = (hashes + singles[skip : skip + len(hashes)]) * _MIX
-        blocks.append(hashes)
-    hashes = np.sort(np.concatenate(blocks))
-    return np.concatenate((hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))
+        hashes = np.zeros(len(words) + 1, np.uint64)
+        for skip in range(widest):
+            hashes = (hashes[:-1] + singles[skip:]) * _MIX
+            if skip + 1 in widths:
+                yield hashes.view(np.int64)
 
 
-def _item_blocks(benchmark: DataFrame, search: ContainmentSearch) -> list[DataFrame]:
-    """The distinct items in one or more blocks of up to about `block_chars`."""
-    items = benchmark.select(F.col("item_id").cast("long"), document_text().alias("text"))
-    chars = F.length("text") + ITEM_OVERHEAD_CHARS
-    n_blocks = 1 + (items.agg(F.sum(chars)).first()[0] or 0) // search.block_chars
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    return [items.where(block_of == block).distinct() for block in range(n_blocks)]
+def containments(text: str, items: list[str], shingle_words: int) -> list[tuple[int, float]]:
+    """For each item, its number of distinct shingles and the exact share of them in the text."""
+    sets = [set(_shingles(item, _width(item, shingle_words))) for item in items]
+    wanted, present = set().union(*sets), set()
+    for width in set(map(len, wanted)):
+        present |= wanted.intersection(_shingles(text, width))
+    return [(len(own), len(own & present) / len(own)) for own in sets]
 
 
-def _matches(items: DataFrame, search: ContainmentSearch) -> Column:
-    return of_each_text(ItemIndex(items.collect(), search).matches, MATCH_TYPE).alias("matches")
+def _search(
+    docs: DataFrame, items: DataFrame, search: ContainmentSearch
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that have a signature, and per `digest` of their texts the items that leak."""
+    texts = materialize(items.select("item", "text").distinct())
+    signatures = materialize(item_signatures(texts, search))
+    signature = of_each_text(_signer(signatures, search), "array<long>").alias("signature")
+    signed = docs.select("doc_id", document_text().alias("text"), signature)
+    suspects = materialize(signed.where("size(signature) > 0").withColumn("digest", _digest()))
 
+    probes = suspects.select("digest", F.explode("signature").alias("hash")).distinct()
+    agreeing = lookup_join(probes, signatures, ["hash"]).groupBy("digest", "item", "needed").count()
+    candidates = agreeing.where("count >= needed").select("digest", "item")
+    return suspects, _verified(lookup_join(candidates, texts, ["item"]), suspects, search)
 
-def _words(text: str) -> list[bytes]:
-    return _OTHER_GAP.sub(" ", text.lower()).encode().translate(_ASCII_GAPS).split()
 
+def _signer(signatures: DataFrame, search: ContainmentSearch) -> Callable[[str], np.ndarray]:
+    widths, largest = signatures.agg(F.collect_set("width"), F.max("hash")).first()
+    known = BloomFilter.of(signatures, search.max_filter_bytes)
 
-def _shingles(text: str, width: int) -> Iterator[tuple[bytes, ...]]:
-    for words in word_blocks(text, _words, width):
-        yield from zip(*(words[skip:] for skip in range(min(width, len(words)))))
+    def sign(text: str) -> np.ndarray:
+        smallest = (hashes[hashes <= largest] for hashes in shingle_hashes(text, widths))
+        return _distinct(hashes[known.passing(hashes)] for hashes in smallest)
 
+    return sign
 
-def _levels(hashes: np.ndarray) -> np.ndarray:
-    """For each sorted hash, the fewest bin bits with which it is the smallest of its bin.
 
-    That is one more than the leading bits it shares with the hash before it. The signature with
-    2^b bins is thus the hashes of level b or less, and one array holds those of all lengths.
-    """
-    powers = np.uint64(1) << np.arange(HASH_BITS, dtype=np.uint64)
-    levels = np.zeros(len(hashes), np.int8)
-    levels[1:] = HASH_BITS + 1 - powers.searchsorted(hashes[1:] ^ hashes[:-1], "right")
-    return levels
+def _verified(candidates: DataFrame, suspects: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """Check each distinct text against its candidates, which meet it in bundles of bounded size."""
+    measured = pa.list_(pa.struct({"n_shingles": pa.int64(), "containment": pa.float64()}))
+
+    def measure(texts: pa.Array, bundles: pa.Array) -> pa.Array:
+        pairs = ((text.as_py(), bundle.as_py()) for text, bundle in zip(texts, bundles))
+        return pa.array([containments(*pair, search.shingle_words) for pair in pairs], measured)
+
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("digest").orderBy("item"))
+    numbered = candidates.withColumn("number", F.floor(so_far / ITEM_CHARS_PER_ROW))
+    bundle = F.collect_list(F.struct("item", "text")).alias("bundle")
+    bundles = numbered.groupBy("digest", "number").agg(bundle).hint("merge")
+    # The check is dear, so it is spread over all tasks however few bytes there are.
+    texts = suspects["digest", "text"].distinct().repartition(task_count(suspects), "digest")
+    shares = F.arrow_udf(measure, "array<struct<n_shingles: long, containment: double>>")
+    checked = texts.join(bundles, "digest").select(
+        "digest", "bundle.item", shares("text", "bundle.text").alias("share")
+    )
+    pairs = checked.select("digest", F.inline(F.arrays_zip("item", "share")))
+    return pairs.select("digest", "item", "share.*").where(F.col("containment") >= search.threshold)
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    named = F.col("item_id").cast("long"), _digest().alias("item"), document_text().alias("text")
+    return benchmark.select(*named).distinct()
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(document_text(), 256))
+
+
+def _words(text: str) -> list[bytes]:
+    text = text.lower()
+    if not text.isascii():
+        text = _UNSPACED_RUN.sub(lambda run: f" {' '.join(run[0])} ", _OTHER_GAP.sub(" ", text))
+    return text.encode().translate(_ASCII_GAPS).split()
+
+
+def _width(text: str, shingle_words: int) -> int:
+    first = next(word_blocks(text, _words, shingle_words, _BETWEEN_WORDS), ())
+    return min(shingle_words, len(first))
+
+
+def _shingles(text: str, width: int) -> Iterator[tuple[bytes, ...]]:
+    for words in word_blocks(text, _words, width, _BETWEEN_WORDS):
+        yield from zip(*(words[skip:] for skip in range(width)))
 
 
-def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    return ascending.take(ascending.searchsorted(values), mode="clip") == values
+def _distinct(parts: Iterator[np.ndarray]) -> np.ndarray:
+    hashes = np.concatenate([np.empty(0, np.int64), *parts])
+    return np.unique(hashes) if len(hashes) > 1 else hashes

@@ -42,15 +42,17 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def word_blocks(text: str, split: Callable[[str], list], width: int) -> Iterator[list]:
-    """The words of a text of any length, in lists of bounded size.
+def word_blocks(
+    text: str, split: Callable[[str], list], width: int, between_words: re.Pattern = _SPACE
+) -> Iterator[list]:
+    """The words of a text of any length, in lists of bounded size that end `between_words`.
 
     Each run of `width` words lies in exactly one list. A text with fewer words gives one list
     that holds them all, and a text without words gives none.
     """
     words, start, is_short = [], 0, True
     while start < len(text):
-        gap = _SPACE.search(text, start + BLOCK_CHARS)
+        gap = between_words.search(text, start + BLOCK_CHARS)
         end = gap.start() if gap else len(text)
         words += split(text[start:end])
         start = end

@@ -1,88 +1,128 @@
 """The containment search against plain sets of shingles."""
 
-import re
+import unicodedata
 from itertools import product
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.llm import decontamination, jobs
-from marketframe.llm.decontamination import ContainmentSearch, ItemIndex
+from marketframe.llm.bloom import BloomFilter
+from marketframe.llm.decontamination import ContainmentSearch, find_contamination
 from marketframe.scratch import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tuples, with_clashes
+
+QUESTION = "一个水池有两根水管，甲管六小时注满，乙管四小时注满，两管同开几小时注满？"
 
 
 def items(spark, rows):
-    return small_table(spark, rows, "item_id long, text string")
+    return with_clashes(small_table(spark, rows, "item_id long, text string"))
 
 
-def plain_shingles(text):
-    words = re.findall(r"[^\W_]+", text.lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
+def plain_words(text):
+    def spelt(character):
+        is_ideograph = unicodedata.name(character, "").startswith("CJK")
+        return f" {character} " if is_ideograph else character if character.isalnum() else " "
 
+    return "".join(map(spelt, (text or "").lower())).split()
 
-def test_the_job_equals_brute_force(spark, medium_dir):
-    def shingled(name):
-        rows = jobs.read_table(spark, medium_dir, name).collect()
-        return [(row[0], plain_shingles(row.text)) for row in rows]
 
-    pairs = [
-        (doc_id, item_id, len(own), len(own & held) / len(own))
-        for (doc_id, held), (item_id, own) in product(shingled("documents"), shingled("benchmark"))
-    ]
-    expected = sorted(pair for pair in pairs if pair[3] >= 0.8)
+def plain_leaks(docs, benchmark):
+    def shingles(words, width):
+        return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
+
+    listed = ((key, plain_words(text)) for key, text in set(benchmark["item_id", "text"].collect()))
+    sets = [(key, shingles(words, min(5, len(words)))) for key, words in listed if words]
+    found = []
+    for doc_id, text in docs["doc_id", "text"].collect():
+        words = plain_words(text)
+        held = set().union(*(shingles(words, width) for width in range(1, 6)))
+        found += ((doc_id, key, len(own), len(own & held) / len(own)) for key, own in sets)
+    return in_order(pair for pair in found if pair[3] >= 0.8)
+
+
+def test_the_job_equals_brute_force(spark, medium_dir):
+    tables = (jobs.read_table(spark, medium_dir, name) for name in ("documents", "benchmark"))
+    expected = plain_leaks(*tables)
     assert expected and tuples(jobs.benchmark_leaks(spark, medium_dir)) == expected
 
 
-@pytest.mark.parametrize("n_around", [0, 50, 5000])
-@pytest.mark.parametrize("n_shingles", [5, 10, 100, 1000])
-def test_the_threshold_holds_in_every_pair_of_size_partitions(n_around, n_shingles):
-    words = prose(n_shingles + 4, 1).split()
-    index = ItemIndex([(7, " ".join(words)), (8, prose(30, 2))], ContainmentSearch())
-    enough = words[: n_shingles * 4 // 5 + 4]
-    for seed in range(3, 8):
-        around = prose(n_around, seed)
-        assert index.matches(" ".join([around, *enough])) == [(7, n_shingles, 0.8)]
-        assert index.matches(" ".join([around, *enough[:-1]])) == []
+def test_the_threshold_holds_for_items_and_documents_of_any_size(spark):
+    sizes, texts, expected = (5, 10, 100, 1000), [], []
+    for n_shingles, n_around, lacking in product(sizes, (0, 50, 5000), (0, 1)):
+        words = prose(n_shingles + 4, n_shingles).split()
+        length = n_shingles * 4 // 5 + 4 - lacking
+        for start in {step * (len(words) - length) // 4 for step in range(5)}:
+            expected += [(len(texts), n_shingles, n_shingles, 0.8)] * (not lacking)
+            texts.append(" ".join([prose(n_around, 1), *words[start : start + length]]))
+    benchmark = items(spark, [(size, prose(size + 4, size)) for size in sizes])
+    assert tuples(find_contamination(documents(spark, texts), benchmark)) == expected
 
 
-def test_levels_give_the_smallest_hash_of_each_bin():
-    hashes = decontamination.shingle_hashes(prose(2000, 1), 5)
-    for bits in (1, 6, 11, 20):
-        _, firsts = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
-        assert np.flatnonzero(decontamination._levels(hashes) <= bits).tolist() == firsts.tolist()
+def test_signatures_are_short_and_keep_clear_of_a_stock_phrase(spark):
+    phrase = "which of the following statements is true"
+    rows = [(-size, prose(size + 4, size)) for size in (1, 20, 100, 10_000)]
+    rows += [(n, f"{phrase} {prose(10, 200 + n)}") for n in range(500)]
+    texts = items(spark, rows).selectExpr("item_id AS item", "text")
+    signatures = decontamination.item_signatures(texts, ContainmentSearch())
+    lengths = tuples(signatures.where("item < 0").groupBy(-F.col("item")).count())
+    assert lengths == [(1, 1), (20, 7), (100, 16), (10_000, 18)]
+    assert signatures.groupBy("hash").count().where("count > 8").isEmpty()
 
+    docs = documents(spark, [phrase, f"{phrase} {prose(10, 207)}"])
+    assert tuples(find_contamination(docs, items(spark, rows))) == [(1, 7, 13, 1.0)]
 
-@pytest.mark.parametrize("block_chars", [300, 10**6])
-def test_disguised_items_are_found_and_odd_rows_stay(spark, block_chars):
+
+def test_items_that_are_nearly_all_template_leak_with_it(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_CHARS_PER_ROW", 5000)
+    benchmark = items(spark, [(n, f"{prose(200, 0)} {prose(40, n)}") for n in range(1, 20)])
+    docs = documents(spark, [prose(200, 0), prose(190, 0)])
+    found = tuples(find_contamination(docs, benchmark))
+    assert found == plain_leaks(docs, benchmark) and len(found) == 19
+
+
+@pytest.mark.parametrize("max_filter_bytes", [8, 10**6])
+def test_short_unspaced_and_disguised_items_are_found_in_long_texts(spark, max_filter_bytes):
     item = prose(12, 1)
     disguised = "“" + item.upper().replace(" ", ",\n") + "”"
-    docs = documents(spark, [f"{prose(100_000, 2)} {disguised}", "say yes", "Yes!", *ODD_TEXTS])
-    benchmark = items(spark, [(1, item), (1, item), (None, "yes"), (3, None), (4, "?")])
-    search = ContainmentSearch(block_chars=block_chars)
-    found = decontamination.find_contamination(docs, benchmark, search)
-    assert tuples(found) == [(0, 1, 8, 1.0), (2, None, 1, 1.0)]
+    leaking = [
+        f"{prose(100_000, 2)} {disguised}",
+        "Yes!",
+        f"{prose(500, 3)} the Capital of Burkina-Faso is {prose(500, 4)}",
+        "天地玄黄宇宙洪荒" * 70_000 + f"请看{QUESTION}答案",
+    ]
+    docs = documents(spark, [*leaking, "eyes of Burkina capital", QUESTION[:20], *ODD_TEXTS])
+    short = ["burkina faso", "of Burkina Faso", "capital of Burkina Faso", QUESTION]
+    rows = [(1, item), (1, item), (2, item), (None, "yes"), (3, None), (4, "?")]
+    benchmark = items(spark, [*rows, *enumerate(short, 5)])
+    search = ContainmentSearch(max_filter_bytes=max_filter_bytes)
+    found = tuples(find_contamination(docs, benchmark, search))
+    assert found == plain_leaks(docs, benchmark)
+    assert [row[1] for row in found] == [1, 2, None, 5, 6, 7, 8]
     kept = decontamination.drop_contaminated(docs, benchmark, search)
-    assert tuples(kept) == tuples(docs.where("doc_id NOT IN (0, 2)"))
+    assert tuples(kept) == tuples(docs)[len(leaking) :]
 
 
-def test_a_stock_phrase_of_many_items_makes_none_of_them_a_leak():
-    phrase = "which of the following statements is true"
-    index = ItemIndex([(n, f"{phrase} {prose(10, n)}") for n in range(500)], ContainmentSearch())
-    assert len(index.candidates(decontamination.shingle_hashes(phrase, 5))) > 400
-    assert index.matches(phrase) == []
-    assert index.matches(f"{phrase} {prose(10, 7)}") == [(7, 13, 1.0)]
+def test_a_minimum_length_leaves_out_only_shorter_items(spark):
+    benchmark, docs = items(spark, [(1, "yes"), (2, "say yes")]), documents(spark, ["I say yes"])
+    found = find_contamination(docs, benchmark, ContainmentSearch(min_item_words=2))
+    assert tuples(found) == [(0, 2, 1, 1.0)]
 
 
 def test_a_much_copied_leak_goes_when_nothing_can_be_broadcast(spark, no_broadcasts):
     texts = [prose(12, n if n % 2 else 0) for n in range(300)]
-    docs = documents(spark, texts).selectExpr("*", "map('extra', 1) AS digest")
+    docs = documents(spark, texts).withColumn("digest", F.expr("map('extra', 1)"))
     benchmark = items(spark, [(n, prose(12, n)) for n in range(8)])
-    kept = decontamination.drop_contaminated(docs, benchmark, ContainmentSearch(block_chars=600))
+    kept = decontamination.drop_contaminated(docs, benchmark, ContainmentSearch(max_filter_bytes=8))
     assert kept.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in kept.collect()) == list(range(9, 300, 2))
 
 
+def test_the_filter_passes_all_its_hashes_and_hardly_any_other(spark):
+    hashes = spark.range(200_000).select(F.xxhash64("id").alias("hash"))
+    passing = BloomFilter.of(hashes.limit(5000)).passing(hashes.toArrow()["hash"].to_numpy())
+    assert passing[:5000].tolist() == list(range(5000)) and len(passing) < 5003
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
-    docs = documents(spark, ODD_TEXTS)
-    assert not decontamination.find_contamination(docs, items(spark, [])).collect()
+    assert not find_contamination(documents(spark, ODD_TEXTS), items(spark, [])).collect()
