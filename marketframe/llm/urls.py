@@ -21,6 +21,8 @@ BITS_PER_URL = 12
 MAX_BLOCKS = 1 << 20
 # Query parameters that say how a visitor came, and not what the page is.
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
+UNRESERVED = r"^[A-Za-z0-9._~-]$"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
 
@@ -46,12 +48,14 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the addresses of a page; null if the URL is null or has no host.
 
     The scheme, user, default port, `www.`, fragment, tracking parameters and surplus slashes go.
-    The host is lower-cased and the parameters are sorted.
+    The host is lower-cased and the parameters are sorted. As in RFC 3986, needless escapes are
+    decoded, the others are upper-cased, and `.` and `..` in the path are resolved.
     """
     host = F.regexp_replace(_host(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
-    path = F.regexp_replace(_part(url, 2), r"/(?=/|$)", "")
+    path = _resolved(_unescaped(_part(url, 2)))
     parameters = F.filter(
-        F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER)
+        F.split(_unescaped(_part(url, 3)), "&"),
+        lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER),
     )
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), "(?s)^(?=.)", "?")
     return F.concat(F.nullif(host, F.lit("")), path, query)
@@ -135,6 +139,25 @@ def _best_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*options, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _unescaped(text: Column) -> Column:
+    def plain(piece: Column) -> Column:
+        escape, rest = F.left(piece, F.lit(3)), F.substr(piece, F.lit(4))
+        character = F.char(F.conv(F.substr(escape, F.lit(2)), 16, 10).cast("int"))
+        decoded = F.when(character.rlike(UNRESERVED), character).otherwise(F.upper(escape))
+        return F.when(escape.rlike(_ESCAPE), F.concat(decoded, rest)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), plain), "")
+
+
+def _resolved(path: Column) -> Column:
+    def followed(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        return F.when(segment == "..", parent).otherwise(F.concat(so_far, F.lit("/"), segment))
+
+    segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
+    return F.aggregate(segments, F.lit(""), followed)
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 

@@ -1,5 +1,10 @@
 """Rules, canonical URLs and the Bloom filter. All addresses here are made up for the test."""
 
+import posixpath
+import random
+import re
+from urllib.parse import quote, unquote, urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +73,35 @@ def test_an_overfull_filter_and_a_hot_url_change_no_verdict(spark, no_broadcasts
 def test_an_empty_list_blocks_nothing(spark, addresses):
     judged = urls.filter_urls(pages(spark, addresses), pages(spark, []), RULES)
     assert [row.verdict for row in judged.collect()] == ["allow"] * len(addresses)
+
+
+def plain_canonical(url):
+    def unescaped(text):
+        return re.sub("%[0-9A-Fa-f]{2}", lambda escape: quote(unquote(escape[0]), safe=""), text)
+
+    parts = urlsplit(url)
+    path = posixpath.normpath("/" + unescaped(parts.path).lstrip("/"))
+    query = sorted(pair for pair in unescaped(parts.query).split("&") if pair[:4] not in "utm_")
+    return parts.hostname.removeprefix("www."), path, *query
+
+
+def test_list_verdicts_equal_those_of_plain_parsing_in_both_directions(spark):
+    draw = random.Random(3)
+    hosts = ["example.org", "WWW.example.org:80", "other.example.org"]
+    segments = ["bad", "%62ad", "BAD", "x", "", ".", "..", "%2e%2E", "a%2fb", "a%2Fb", "%", "%2562"]
+    queries = ["", "", "?a=1&b=2", "?b=%32&a=1", "?utm_id=7"]
+    addresses = [
+        f"http://{draw.choice(hosts)}/{'/'.join(draw.choices(segments, k=3))}{draw.choice(queries)}"
+        for _ in range(3000)
+    ]
+    listed = addresses[:40]
+    known = set(map(plain_canonical, listed))
+    expected = ["block" if plain_canonical(url) in known else "allow" for url in addresses]
+    judged = tuples(urls.filter_urls(pages(spark, addresses), pages(spark, listed)))
+    assert [row[4] for row in judged] == expected and 100 < expected.count("block") < 2000
+
+
+def test_of_two_equally_long_rules_the_blocking_one_wins(spark):
+    rules = [urls.UrlRule("allow", "a.org"), urls.UrlRule("block", "org", "/fr")]
+    judged = urls.filter_urls(pages(spark, ["http://a.org/fr"]), pages(spark, []), rules)
+    assert judged.first()[3:5] == ("org/fr", "block")
