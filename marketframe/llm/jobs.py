@@ -87,7 +87,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     base = [pattern.kind for pattern in secret_scan.PATTERNS]
-    kinds = [*base, "live", "example", "placeholder"]
+    kinds = [*base, *secret_scan.VERDICTS]
 
     def span(kind: str, start: str) -> Column:
         order = F.array_position(F.lit(kinds), F.col(kind)).alias("order")

@@ -36,12 +36,22 @@ PATTERNS = (
     SecretPattern("access", "AKIA[A-Z0-9]{16,}"),
     SecretPattern("hex", "[0-9a-f]{24,}"),
 )
-# Words that mark a stand-in, a plain word, or one character over and over.
+# Whole values that only stand in for a secret: a telling word among the usual others, a key that
+# says it is an example, a blank to fill in, or one character over and over.
+STAND_IN = r"(?:your|example|changeme|placeholder|dummy|redacted)"
+FILLER = r"(?:my|an?|own|api|access|auth|key|token|secret|password|passwd|value|goes|here|[_-])"
 PLACEHOLDER = (
-    r"(?i:example|changeme|placeholder|dummy|redacted|your[_-]|x{6})"
-    r"|^[A-Za-z][a-z]{0,14}\.?$"
+    rf"(?i:^{FILLER}{{0,8}}{STAND_IN}{FILLER}{{0,8}}[0-9]{{0,4}}\.?$)"
+    r"|^AKIA[A-Z0-9]*EXAMPLE$"
+    r"|(?i:^(?:[a-z]{2,4}[_-]?)?x{6,}$)"
     r"|^(.)\1*+$"
 )
+# A whole match that is part of a sentence, as in "the secret: patience".
+PROSE = r"^(?:[Ss]ecret|[Tt]oken): +[A-Za-z][a-z]{0,14}\.?$"
+# What stands before a hexadecimal value that is a checksum and no credential.
+CHECKSUM_LABEL = r"(?i)\b(?:commit|revision|checksum|digest|etag|md5|sha-?[0-9]*)\W{1,3}$"
+LABEL_CHARS = 16
+VERDICTS = ("live", "example", "placeholder", "checksum")
 MIN_EXAMPLE_OWNERS = 5
 MIN_EXAMPLE_REPOSITORIES = 10
 REDACTION = "<SECRET>"
@@ -60,7 +70,7 @@ def scan_secrets(
     Matches of one kind are leftmost and never overlap. `start`, `value_start` and the exclusive
     `end` count code points; `doc_id` and `text_hash` name the text. The `verdict` is `example`
     for a value found under `min_owners` owners and in `min_repositories` repositories or more,
-    else `placeholder` if it looks made up, and else `live`.
+    else `placeholder` if all of it looks made up, `checksum` if it is labelled so, and else `live`.
 
     `repository` and `owner` name columns, in which null counts as one more name. A null text is
     empty. Repeated rows give their candidates once, no rows give none, and other columns are
@@ -77,8 +87,8 @@ def scan_secrets(
     counted = lookup_join(candidates, copied, ["secret_hash"], "left")
     counted = counted.fillna(1, ["n_repositories", "n_owners"])
     is_example = (F.col("n_owners") >= min_owners) & (F.col("n_repositories") >= min_repositories)
-    verdict = F.when(is_example, "example").when(F.col("is_made_up"), "placeholder")
-    return counted.withColumn("verdict", verdict.otherwise("live")).drop("is_made_up")
+    verdict = F.when(is_example, "example").otherwise(F.col("looks"))
+    return counted.withColumn("verdict", verdict).drop("looks")
 
 
 def redact_secrets(
@@ -135,7 +145,7 @@ def _candidates(
         (byte_end - F.col("value_bytes")).alias("value_byte_start"),
         byte_end.alias("byte_end"),
         "secret_hash",
-        "is_made_up",
+        "looks",
         "is_long_enough",
     )
     return located.where("is_long_enough").drop("is_long_enough")
@@ -144,6 +154,12 @@ def _candidates(
 def _matches(text: Column, pattern: SecretPattern) -> Column:
     def described(match: Column) -> Column:
         whole, value, gap = match["whole"], match["value"], match["gap"]
+        is_labelled = F.right(gap, F.lit(LABEL_CHARS)).rlike(CHECKSUM_LABEL)
+        looks = (
+            F.when(value.rlike(PLACEHOLDER) | whole.rlike(PROSE), "placeholder")
+            .when(is_labelled & whole.rlike("^[0-9a-f]+$"), "checksum")
+            .otherwise("live")
+        )
         return F.struct(
             F.lit(pattern.kind).alias("kind"),
             F.length(gap).alias("gap_chars"),
@@ -152,7 +168,7 @@ def _matches(text: Column, pattern: SecretPattern) -> Column:
             (F.octet_length(gap) + F.octet_length(whole)).alias("stride_bytes"),
             F.octet_length(value).alias("value_bytes"),
             F.sha2(value, 256).alias("secret_hash"),
-            value.rlike(PLACEHOLDER).alias("is_made_up"),
+            looks.alias("looks"),
             (F.length(value) >= pattern.min_length).alias("is_long_enough"),
         )
 

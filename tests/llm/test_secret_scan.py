@@ -69,3 +69,35 @@ def test_redaction_replaces_live_values_and_nothing_else(spark, request, setting
     expected = documents(spark, [changes.get(text, text) for text in texts])
     twice = docs.union(docs)
     assert tuples(redact_secrets(twice, scan_secrets(twice))) == tuples(expected.union(expected))
+
+
+def test_only_whole_stand_ins_prose_and_labelled_checksums_are_harmless(spark):
+    verdicts = {
+        "password=sunshine": "live",
+        "password: sunshine": "live",
+        "api_key=Zk9your_Q7x81LmPw2": "live",
+        "token=example9Zk3LmQ": "live",
+        "secret=k3xxxxxxJ9": "live",
+        f"key {HEX}": "live",
+        "api_key=YOUR_API_KEY_HERE": "placeholder",
+        "token=sk-xxxxxxxx": "placeholder",
+        "the secret: patience.": "placeholder",
+        f"see commit {HEX}": "checksum",
+    }
+    found = scan_secrets(documents(spark, verdicts)).select("doc_id", "verdict")
+    assert tuples(found) == list(enumerate(verdicts.values()))
+
+
+def test_ownership_equals_plain_counts(spark):
+    draw = random.Random(2)
+    values = [f"{n:024x}" for n in range(30)]
+    rows = [
+        (draw.randrange(150), " ".join(draw.choices(values, range(30), k=3)), None, owner)
+        for owner in draw.choices([None, *"abcdefgh"], k=200)
+    ]
+    expected = set()
+    for value in values:
+        if holders := {(owner, key) for key, text, _, owner in rows if value in text}:
+            expected.add((sha256(value.encode()).hexdigest(), len(holders), len(dict(holders))))
+    found = scan_secrets(table(spark, rows)).select("secret_hash", "n_repositories", "n_owners")
+    assert set(tuples(found)) == expected
