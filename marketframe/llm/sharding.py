@@ -3,8 +3,12 @@
 Each node of the tree is cut along its widest metadata dimension at the median by bytes, until a
 leaf is one shard's worth. All nodes of a level are cut together, and their medians are narrowed
 down by histograms, so no node's documents are ever gathered or sorted in one place.
+
+Equal texts are one point of the tree. One that outweighs half a shard would upset any cut near it,
+so it is given its shard beforehand, and the tree shares out the room that is left.
 """
 
+import heapq
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -83,9 +87,10 @@ def assign_shards(
 
     Give either `n_shards` or `target_bytes`. A size is the text's UTF-8 bytes plus 8 for the id,
     and a null text is empty. A shard misses the target by about a percent or by the largest
-    document. Equal texts share a shard unless together they outweigh half of one. Slots follow
-    `doc_id`, nulls first, and a repeated row takes a slot each time. No rows give none, and other
-    columns are ignored.
+    document. Equal texts, repeated rows too, share a shard if they fit into one; more of them fill
+    whole shards and part of one more. That comes first, so more such heavy groups than shards make
+    some too large. Slots follow `doc_id`, nulls first, and a repeated row takes a slot each time.
+    No rows give none, and other columns are ignored.
 
     Numbers and times keep their order, other dimensions only keep equal values together, and each
     is scaled to its range in the corpus. Null and non-finite values lie at the low end.
@@ -95,20 +100,24 @@ def assign_shards(
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     places = [_coordinate(docs, name).alias(axis) for name, axis in zip(dimensions, axes)]
     rows = materialize(docs.select(*_identity(), F.xxhash64(_bytes()).alias("tie"), *places))
-    totals = F.count("*").alias("n_rows"), F.max("size").alias("largest")
-    corpus = rows.agg(*totals, *_extents(axes)).first()
+    corpus = rows.agg(F.count("*").alias("n_rows"), *_extents(axes)).first()
     n_shards = n_shards or max(1, math.ceil((corpus.bytes or 0) / target_bytes))
     shard_bytes = (corpus.bytes or 0) / n_shards
 
+    points = materialize(_points(rows, axes, corpus, shard_bytes))
+    heavy, loads = _place_heavy(points.where("is_heavy"), n_shards, shard_bytes)
+    rooms = _rooms(loads, corpus.bytes or 0)
     # Until it is a leaf, a node goes by the number of its first shard.
-    points = materialize(_points(rows, axes, corpus, shard_bytes).withColumn("shard", F.lit(0)))
+    points = points.where("NOT is_heavy").withColumn("shard", F.lit(0)).drop("tie", "is_heavy")
     points = points.coalesce(1 + corpus.n_rows // POINTS_PER_TASK)
-    nodes = {0: n_shards} if corpus.n_rows else {}
+    largest = points.agg(F.max("size")).first()[0]
+    nodes = {0: n_shards} if largest else {}
     while nodes := {first: count for first, count in nodes.items() if count > 1}:
-        slack = _Slack(TOLERANCE * shard_bytes, max(MAX_MISS * shard_bytes, corpus.largest / 2))
-        points, nodes = _split_level(points, nodes, axes, slack)
+        slack = _Slack(TOLERANCE * shard_bytes, max(MAX_MISS * shard_bytes, largest / 2))
+        points, nodes = _split_level(points, nodes, axes, rooms, slack)
     columns = ["doc_id", "size", "text_crc32", "shard"]
-    numbered = with_position(points.select(columns), ["shard"], ["doc_id", "text_crc32"])
+    placed = points.select(columns).union(heavy.select(columns))
+    numbered = with_position(placed, ["shard"], ["doc_id", "text_crc32"])
     return numbered.select(*columns, F.col("position").alias("slot"))
 
 
@@ -124,33 +133,62 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
 
 
 def _points(rows: DataFrame, axes: list[str], corpus: Row, shard_bytes: float) -> DataFrame:
-    """Turn each axis into a sort key, the same for all copies of a text if they are few enough."""
+    """Turn each axis into a sort key that all copies of a text share, and say if it `is_heavy`."""
     corner = F.array(*(F.min(axis) for axis in axes)).alias("corner")
     groups = rows.groupBy("tie").agg(corner, F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    fits = (F.col("bytes") <= shard_bytes / 2).alias("fits")
-    copied = groups.where("n > 1").select("tie", "corner", fits)
-    tie = F.when(~F.col("fits"), F.xxhash64("tie", "doc_id")).otherwise(F.col("tie"))
-    keys = {}
+    keys = {"is_heavy": F.coalesce("bytes", "size") > shard_bytes / 2}
     for number, axis in enumerate(axes):
         low, high = corpus.lows[number] or 0.0, corpus.highs[number] or 0.0
-        value = F.when(F.col("fits"), F.col("corner")[number]).otherwise(F.col(axis))
+        value = F.coalesce(F.col("corner")[number], axis)
         share = F.zeroifnull(F.try_divide(value / 2 - low / 2, F.lit(high / 2 - low / 2)))
         coordinate = F.floor(share * (2**COORDINATE_BITS - 1))
-        keys[axis] = F.shiftleft(coordinate, TIE_BITS) + F.pmod(tie, F.lit(2**TIE_BITS))
-    joined = lookup_join(rows, copied, ["tie"], "left")
-    return joined.withColumns(keys).drop("tie", "corner", "fits")
+        keys[axis] = F.shiftleft(coordinate, TIE_BITS) + F.pmod("tie", F.lit(2**TIE_BITS))
+    joined = lookup_join(rows, groups.where("n > 1").drop("n"), ["tie"], "left")
+    return joined.withColumns(keys).drop("corner", "bytes")
+
+
+def _place_heavy(
+    points: DataFrame, n_shards: int, shard_bytes: float
+) -> tuple[DataFrame, list[int]]:
+    """Cut the groups into parts of at most a shard, and give each to the emptiest shard so far.
+
+    Returns the rows with their `shard`, and each shard's bytes. There are under two parts a shard.
+    """
+    if points.isEmpty():
+        return points.withColumn("shard", F.lit(0)), [0] * n_shards
+    part = F.floor(F.col("position") * F.col("size") / shard_bytes)
+    parted = with_position(points, ["tie"], ["doc_id"]).withColumn("part", part)
+    parts = parted.groupBy("tie", "part").agg(F.sum("size").alias("bytes")).collect()
+    loads, places = [(0, shard) for shard in range(n_shards)], []
+    for *key, weight in sorted(parts, key=lambda part: (-part.bytes, *part)):
+        load, shard = heapq.heappop(loads)
+        heapq.heappush(loads, (load + weight, shard))
+        places.append((*key, shard))
+    table = small_table(points.sparkSession, places, "tie long, part long, shard int")
+    by_shard = sorted(loads, key=lambda entry: entry[1])
+    return parted.join(F.broadcast(table), ["tie", "part"]), [load for load, _ in by_shard]
+
+
+def _rooms(loads: list[int], n_bytes: int) -> list[float]:
+    """How many more bytes each shard takes if all that are not too full end up level."""
+    within = sorted(loads)
+    while within[-1] > n_bytes / len(within):
+        n_bytes -= within.pop()
+    return [max(0.0, n_bytes / len(within) - load) for load in loads]
 
 
 def _split_level(
-    points: DataFrame, nodes: dict[int, int], axes: list[str], slack: _Slack
+    points: DataFrame, nodes: dict[int, int], axes: list[str], rooms: list[float], slack: _Slack
 ) -> tuple[DataFrame, dict[int, int]]:
-    """Cut every node in two. An odd number of shards moves the cut off the middle to match."""
+    """Cut every node in two. Halves with unequal room move the cut off the middle to match."""
     searches, children = {}, {}
     for node in points.groupBy("shard").agg(*_extents(axes)).collect():
         if count := nodes.get(node.shard):
             widths = [(hi >> TIE_BITS) - (lo >> TIE_BITS) for lo, hi in zip(node.lows, node.highs)]
             axis, half = widths.index(max(widths)), count // 2
-            wanted, low, high = node.bytes * half // count, node.lows[axis], node.highs[axis]
+            room = rooms[node.shard : node.shard + count]
+            wanted = round(node.bytes * sum(room[:half]) / sum(room))
+            low, high = node.lows[axis], node.highs[axis]
             searches[node.shard] = _Search(axis, wanted, node.bytes - wanted, low, high, high)
             children |= {node.shard: half, node.shard + half: count - half}
     while pending := {node: search for node, search in searches.items() if search.cut is None}:
@@ -168,7 +206,8 @@ def _split_level(
     joined = points.join(F.broadcast(cuts), F.col("shard") == F.col("left"), "left")
     key = F.array(*axes)[F.col("axis")]
     moved = F.when((key >= F.col("cut")) | F.array_contains("passed", key), F.col("right"))
-    return joined.withColumn("shard", F.coalesce(moved, "shard")).select(points.columns), children
+    split = joined.withColumn("shard", F.coalesce(moved, "shard")).select(points.columns)
+    return materialize(split), children
 
 
 def _histograms(

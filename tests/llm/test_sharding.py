@@ -1,13 +1,16 @@
 """Shards are balanced boxes in the space of the metadata."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketframe.llm import jobs
 from marketframe.llm.sharding import assign_shards, write_shards
+from marketframe.scratch import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, table, tuples
 
 
@@ -42,6 +45,49 @@ def test_cuts_follow_the_widest_dimension(spark):
     assert tuples(placed.select("doc_id", "shard")) == quadrants
 
 
+def plain_tree(points, first, count):
+    """Points of x, y, size and id in shards, cut at exact medians by size."""
+    if count == 1:
+        return [(point[3], first) for point in points]
+    widths = [max(values) - min(values) for values in list(zip(*points))[:2]]
+    points, half = sorted(points, key=lambda point: point[widths.index(max(widths))]), count // 2
+    sums = list(accumulate((point[2] for point in points), initial=0))
+    wanted = round(sums[-1] * half / count)
+    cut = min(range(len(sums)), key=lambda n: (abs(sums[n] - wanted), -n))
+    left, right = points[:cut], points[cut:]
+    return plain_tree(left, first, half) + plain_tree(right, first + half, count - half)
+
+
+def test_the_tree_equals_a_plain_one_with_exact_medians(spark):
+    draw = random.Random(1)
+    axes = (draw.sample(range(600), 600) for _ in "xy")
+    points = [(x, y**2 / 599, draw.randint(12, 60), n) for n, (x, y) in enumerate(zip(*axes))]
+    rows = [(x, y, str(n).ljust(size - 8), n) for x, y, size, n in points]
+    docs = small_table(spark, rows, "x int, y double, text string, doc_id long")
+    placed = assign_shards(docs, 7, dimensions=["x", "y"])
+    assert tuples(placed.select("doc_id", "shard")) == sorted(plain_tree(points, 0, 7))
+
+
+def test_copies_that_fit_a_shard_stay_in_one_and_more_take_the_fewest(spark):
+    rows = [(n, "fits" if n < 60 else f"{n:04}", "en", f"s{n % 7}") for n in range(750)]
+    placed = assign_shards(table(spark, rows + [(7, "same", "en", "s")] * 250), 10).collect()
+    assert list(checked_sizes(placed).values()) == [100 * 12] * 10
+    for text, parts in ((b"fits", [60]), (b"same", [50, 100, 100])):
+        homes = Counter(row.shard for row in placed if row.text_crc32 == zlib.crc32(text))
+        assert sorted(homes.values()) == parts
+
+
+def test_identical_rows_alone_fill_even_shards(spark):
+    sizes = checked_sizes(assign_shards(table(spark, [(1, "", None, None)] * 1000), 24).collect())
+    assert len(sizes) == 24 and set(sizes.values()) == {41 * 8, 42 * 8}
+
+
+def test_no_group_of_the_smallest_corpus_is_split(spark, small_dir):
+    placed = jobs.shard_manifest(spark, small_dir).collect()
+    homes = {(row.text_crc32, row.shard) for row in placed}
+    assert len(homes) == len(dict(homes)) < len(placed) and len(checked_sizes(placed)) == 24
+
+
 def test_a_hot_text_and_a_hot_source_are_divided(spark, no_broadcasts):
     rows = [(n, prose(20, 0 if n % 2 else n + 1), "en", "hot") for n in range(1000)]
     sizes = checked_sizes(assign_shards(table(spark, rows), 5).collect())
