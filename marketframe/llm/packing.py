@@ -7,19 +7,24 @@ any piece can share a sequence with any other.
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.texts import document_text
+from marketframe.llm.token_counts import CHUNK_CHARS, OVERLAP_CHARS, spliced_ids
 from marketframe.llm.tokenizer import ID_TYPE, Encoder, TokenizerFile
 from marketframe.operators.ranking import with_position
 from marketframe.scratch import materialize, small_table
 
 CAPACITY = 4096
 PIECES_PER_BATCH = 1024
+MAX_UNSPLICED_BYTES = 1 << 18
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _PIECE_TYPE = pa.struct(
     {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
@@ -35,6 +40,9 @@ def tokenize_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is the end token alone, and a
     repeated row gives its pieces again. Null ids are passed on, no rows give no pieces, and other
     columns are ignored.
+
+    A very long text is encoded in spliced chunks, as in `token_counts`, and its pieces leave as
+    they fill. The tokenizer's memory then grows only with the longest single word.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive: {capacity}")
@@ -44,14 +52,13 @@ def tokenize_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = Encoder(file), []
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                whole = ids.tobytes() + ending
-                for piece, start in enumerate(range(0, len(ids) + 1, capacity)):
-                    part = whole[start * width : (start + capacity) * width]
-                    pieces.append((doc_id, piece, start, len(part) // width, part))
-                if len(pieces) >= PIECES_PER_BATCH:
-                    yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE_TYPE))
-                    pieces = []
+            for doc_id, runs in zip(batch["doc_id"], _id_runs(encoder, file, batch["text"])):
+                for piece, part in enumerate(_recut(chain(runs, [ending]), capacity * width)):
+                    place = piece, piece * capacity, len(part) // width
+                    pieces.append((doc_id.as_py(), *place, part))
+                    if len(pieces) == PIECES_PER_BATCH:
+                        yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE_TYPE))
+                        pieces = []
         yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE_TYPE))
 
     texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text"))
@@ -98,15 +105,33 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
-    """Fill bin after bin as full as the remaining pieces allow.
+def shortest_plan(counts: Mapping[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Whichever way of `plan_bins` needs fewer bins.
+
+    Left free, the fullest combinations may use up the short pieces among themselves, and leave
+    each long one a bin of its own.
+    """
+    plans = (list(plan_bins(counts, capacity, longest_first)) for longest_first in (False, True))
+    return min(plans, key=lambda plan: sum(n_bins for _, n_bins in plan))
+
+
+def plan_bins(
+    counts: Mapping[int, int], capacity: int, longest_first: bool = False
+) -> Iterator[tuple[dict[int, int], int]]:
+    """Fill bin after bin as full as the remaining pieces allow, if need be around the longest.
 
     Gives each combination, as copies per length, with the number of bins that it fills. It stays
     the fullest for as long as its pieces last, so a few combinations per length are enough.
     """
     available = dict(sorted(counts.items()))
     while available:
-        combination = _fullest_combination(available, capacity)
+        if longest_first:
+            longest = next(reversed(available))
+            others = available | {longest: available[longest] - 1}
+            combination = _fullest_combination(others, capacity - longest)
+            combination[longest] = combination.get(longest, 0) + 1
+        else:
+            combination = _fullest_combination(available, capacity)
         n_bins = min(available[length] // copies for length, copies in combination.items())
         for length, copies in combination.items():
             available[length] -= n_bins * copies
@@ -115,6 +140,31 @@ def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[i
         yield combination, n_bins
 
 
+def _id_runs(encoder: Encoder, file: TokenizerFile, texts: pa.Array) -> Iterator[Iterable[bytes]]:
+    """For each text, its ids in one or more consecutive runs."""
+    is_spliced = (pc.binary_length(texts).to_numpy() > MAX_UNSPLICED_BYTES) & file.is_wordwise
+    whole = encoder.encode(texts.filter(~is_spliced))
+    for text, is_long in zip(texts, is_spliced):
+        if is_long:
+            chunks = text.as_py(), CHUNK_CHARS, OVERLAP_CHARS, file.reach
+            runs = spliced_ids(encoder.tokenizer, *chunks)
+            yield (np.array(run, ID_TYPE).tobytes() for run in runs)
+        else:
+            yield [next(whole).tobytes()]
+
+
+def _recut(runs: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """The same bytes in parts of that size, and the rest."""
+    rest = b""
+    for run in runs:
+        data = rest + run
+        n_full = len(data) // size * size
+        yield from (data[start : start + size] for start in range(0, n_full, size))
+        rest = data[n_full:]
+    if rest:
+        yield rest
+
+
 def _fullest_combination(available: Mapping[int, int], capacity: int) -> dict[int, int]:
     """Solve the subset sum, preferring long pieces so that short ones remain to fill gaps.
 
@@ -146,7 +196,7 @@ def _fullest_combination(available: Mapping[int, int], capacity: int) -> dict[in
 def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """Which run of the pieces of a length goes to which sequences, and where in them."""
     used, first_sequence = Counter(), 0
-    for combination, n_bins in plan_bins(counts, capacity):
+    for combination, n_bins in shortest_plan(counts, capacity):
         offset = 0
         for length, copies in combination.items():
             first = used[length]

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 1 << 21
 CACHE_BYTES = 24 << 20
-WORDS_PER_CALL = 512
+BYTES_PER_CALL = 8192
 
 # Steps that never look across the end of a word, and only a few characters ahead.
 _WORDWISE_NORMALIZERS = (
@@ -91,11 +91,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, none of which may be null."""
-        texts = texts.cast(pa.large_string())
-        _, offsets = _buffers(texts)
-        firsts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES, prepend=-1))
-        for first, end in zip(firsts, [*firsts[1:], len(texts)]):
-            yield from self._encode_slice(texts[first:end])
+        for some in _slices(texts.cast(pa.large_string()), SLICE_BYTES):
+            yield from self._encode_slice(some)
 
     def _encode_slice(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
         data, offsets = _buffers(texts)
@@ -130,8 +127,7 @@ class Encoder:
         for chosen, encode in ((new[is_plain], self._together), (new[~is_plain], self._one_by_one)):
             entries[chosen] = sum(map(len, all_words)) + np.arange(len(chosen))
             all_words.append(distinct.dictionary.take(chosen))
-            for start in range(0, len(chosen), WORDS_PER_CALL):
-                all_ids.append(encode(all_words[-1][start : start + WORDS_PER_CALL]))
+            all_ids += map(encode, _slices(all_words[-1], BYTES_PER_CALL))
         self._words, self._ids = pa.concat_arrays(all_words), pa.concat_arrays(all_ids)
         return entries[distinct.indices.to_numpy()]
 
@@ -158,6 +154,13 @@ class Encoder:
         self._words, self._ids = pa.nulls(0, pa.large_string()), pa.nulls(0, pa.large_binary())
 
 
+def _slices(values: pa.LargeStringArray, n_bytes: int) -> Iterator[pa.LargeStringArray]:
+    """Runs of the values that exceed that size by less than their last."""
+    _, offsets = _buffers(values)
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // n_bytes, prepend=-1))
+    return (values[first:end] for first, end in zip(firsts, [*firsts[1:], len(values)]))
+
+
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a large string or binary array, and the borders of its values among them."""
     if not len(values):

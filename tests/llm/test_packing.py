@@ -1,17 +1,20 @@
 """Every bin is the fullest possible, and the sequences give the documents back."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from marketframe.llm import jobs, packing
-from marketframe.llm.tokenizer import tokenizer_path
+from marketframe.llm.tokenizer import Encoder, TokenizerFile, tokenizer_path
 from marketframe.scratch import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, table, tuples
 
@@ -58,7 +61,7 @@ def test_the_job_places_every_piece_without_gaps_in_nearly_the_fewest_sequences(
 
 
 def test_odd_long_and_copied_texts_come_back_from_their_sequences(spark):
-    texts = [*ODD_TEXTS, prose(3000, 1), "a " * 31, "a " * 32, *["the same text"] * 100]
+    texts = [*ODD_TEXTS, prose(45_000, 1), "a " * 31, "a " * 32, *["the same text"] * 100]
     rows = [(n, text, None, None) for n, text in enumerate(texts)]
     rows += [rows[3], (None, "no id", None, None)]
     file = tokenizer_path(jobs.PACKING_TOKENIZER)
@@ -81,3 +84,37 @@ def test_an_oversized_piece_is_refused(spark):
     pieces = small_table(spark, [(1, 0, 9)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="1 pieces"):
         packing.pack_pieces(pieces, 8)
+
+
+def best_fit_decreasing(counts, capacity):
+    rooms = []
+    for length in sorted(Counter(counts).elements(), reverse=True):
+        room = min((room for room in rooms if room >= length), default=None)
+        if room is not None:
+            rooms.remove(room)
+        rooms.append((room or capacity) - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize(
+    "counts", [{3000: 400, 1024: 400}, Counter(random.Random(1).choices(range(500, 3501), k=2000))]
+)
+def test_short_pieces_are_saved_for_the_long_ones(counts):
+    plan, used = packing.shortest_plan(counts, 4096), Counter()
+    for combination, n_bins in plan:
+        assert sum(length * copies for length, copies in combination.items()) <= 4096
+        used.update({length: n_bins * copies for length, copies in combination.items()})
+    assert used == counts
+    assert sum(n_bins for _, n_bins in plan) <= 1.002 * best_fit_decreasing(counts, 4096)
+
+
+def test_the_tokenizer_never_gets_much_unspaced_text_at_once():
+    draw = random.Random(1)
+    sizes = [400_000, *[20_000] * 10]
+    texts = ["".join(draw.choices("天地玄黄宇宙洪荒日月盈昃，。", k=size)) for size in sizes]
+    file = TokenizerFile(tokenizer_path(jobs.PACKING_TOKENIZER))
+    encoder, library = Encoder(file), file.load()
+    encoder.tokenizer = Mock(wraps=library)
+    for text, runs in zip(texts, packing._id_runs(encoder, file, pa.array(texts)), strict=True):
+        assert np.frombuffer(b"".join(runs), "<u4").tolist() == library.encode(text).ids
+    assert max(len("".join(call.args[0])) for call in encoder.tokenizer.method_calls) < 40_000
