@@ -5,8 +5,8 @@ to the language in whose profile its own n-grams are least out of place.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.texts import BLOCK_CHARS, document_text, of_each_text
+from marketframe.scratch import materialize
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 MAX_LANGUAGES = 1000
+# Below this score a text shares next to nothing with a profile, as one in another script does.
 MIN_SCORE = 0.1
+HELD_OUT_ONE_IN = 5
+FEWEST_HELD_OUT = 20
+# A language's own texts hardly ever score less than this share of their lower quartile.
+SHARE_OF_QUARTILE = 0.6
 # Three code points of 21 bits fill a long, so an n-gram's number is exact and not a hash.
 CODE_POINT_BITS = 21
 SPACE = ord(" ")
@@ -34,6 +40,7 @@ class LanguageProfiles:
         languages: The names, in ascending order.
         size: The length of a full profile, and the penalty for an n-gram that a profile lacks.
         grams, owners, ranks: Per entry, the n-gram, its language's index and its place there.
+        min_scores: Per language, from which score on a text counts as written in it.
     """
 
     languages: tuple[str, ...]
@@ -41,6 +48,7 @@ class LanguageProfiles:
     grams: np.ndarray
     owners: np.ndarray
     ranks: np.ndarray
+    min_scores: Mapping[str, float] = field(default_factory=dict)
 
     def predict(self, text: str) -> tuple[str, float]:
         """The nearest language, and one less its distance as a share of the greatest possible."""
@@ -58,26 +66,49 @@ class LanguageProfiles:
         nearest = distances.argmin()
         return self.languages[nearest], float(1 - distances[nearest] / greatest)
 
+    def accept(self, text: str) -> str | None:
+        """The nearest language if the text scores enough in it."""
+        nearest, score = self.predict(text)
+        return nearest if score >= self.min_scores.get(nearest, MIN_SCORE) else None
 
-def fit_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfiles:
+
+def fit_profiles(
+    docs: DataFrame, size: int = PROFILE_SIZE, max_languages: int = MAX_LANGUAGES
+) -> LanguageProfiles:
     """Learn a profile per `lang` from every whole `text` that has one.
 
     Rows with a null `lang` or without a letter teach nothing, and repeated rows count each time.
     Among equally frequent n-grams the shorter, then the alphabetically first, ranks higher.
+
+    Every task gets all profiles, so more than would fill `max_languages` are an error.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string"), document_text().alias("text")
+    return _profiles(_gram_counts(docs), size, max_languages)
+
+
+def fit_calibrated_profiles(
+    docs: DataFrame, size: int = PROFILE_SIZE, max_languages: int = MAX_LANGUAGES
+) -> LanguageProfiles:
+    """The same profiles, with the scores below which a text is in none of the languages.
+
+    A fifth of the labelled texts, all copies together, is scored by profiles of the others. A
+    language then asks for a share of the lower quartile of its scores. One with too few of them
+    takes the lowest limit of the rest, and without any only texts in other scripts are rejected.
+    """
+    is_held_out = F.pmod(F.xxhash64(document_text()), F.lit(HELD_OUT_ONE_IN)) == 0
+    held_out = docs.where(is_held_out & F.isnotnull("lang"))
+    taught = materialize(_gram_counts(docs.where(~is_held_out)))
+    tried = held_out.select(_prediction(_profiles(taught, size, max_languages)).alias("trial"))
+    quartiles = tried.groupBy("trial.lang_pred").agg(
+        F.percentile(F.round("trial.score", 3), 0.25), F.count("*")
     )
-    counted = labelled.mapInArrow(_count_by_language, "lang string, gram long, n long")
-    totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    leaders = totals.withColumn("place", place).where(F.col("place") <= size)
-    entries = leaders.orderBy("gram", "lang").limit(MAX_LANGUAGES * size + 1).toArrow()
-    if entries.num_rows > MAX_LANGUAGES * size:
-        raise ValueError(f"`lang` holds more than {MAX_LANGUAGES} languages")
-    languages, owners = np.unique(entries["lang"].to_numpy(), return_inverse=True)
-    ranks = entries["place"].to_numpy() - 1
-    return LanguageProfiles(tuple(languages), size, entries["gram"].to_numpy(), owners, ranks)
+    limits = {
+        lang: max(MIN_SCORE, SHARE_OF_QUARTILE * quartile)
+        for lang, quartile, n_texts in quartiles.collect()
+        if lang != UNDETERMINED and n_texts >= FEWEST_HELD_OUT
+    }
+    profiles = _profiles(taught.union(_gram_counts(held_out)), size, max_languages)
+    lowest = min(limits.values(), default=MIN_SCORE)
+    return replace(profiles, min_scores=dict.fromkeys(profiles.languages, lowest) | limits)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -92,25 +123,22 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def keep_identified(
-    docs: DataFrame,
-    profiles: LanguageProfiles,
-    languages: Sequence[str] | None = None,
-    min_score: float = MIN_SCORE,
+    docs: DataFrame, profiles: LanguageProfiles, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The unchanged rows that score `min_score` or more in one of `languages`, by default any.
+    """The rows that the profiles accept as one of `languages`, by default any.
 
-    The default score rejects only texts that share next to nothing with any profile, such as
-    those in another script. Texts that are null or have no letter always go. If no language was
-    learned or asked for, there is nothing to reject the others by, and they stay. Repeated rows
-    are judged each time, and nothing is shuffled.
+    A null `lang` becomes the predicted one, and all else is unchanged. Texts that are null or have
+    no letter always go. If no language was learned or asked for, there is nothing to reject the
+    others by, and they stay. Repeated rows are judged each time, and nothing is shuffled.
     """
     if not (languages or profiles.languages):
         return docs.where(document_text().rlike(r"\p{L}"))
     wanted = [name for name in languages or profiles.languages if name != UNDETERMINED]
-    judged = docs.select(F.struct("*").alias("row"), _prediction(profiles).alias("prediction"))
-    prediction = F.col("prediction")
-    accepted = prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score)
-    return judged.where(accepted).select("row.*")
+    accepted, row = of_each_text(profiles.accept, "string").alias("accepted"), F.col("row")
+    judged = docs.select(F.struct("*").alias("row"), accepted)
+    if ("lang", "string") in docs.dtypes:
+        row = row.withField("lang", F.coalesce("row.lang", "accepted"))
+    return judged.where(F.col("accepted").isin(wanted)).select(row.alias("row")).select("row.*")
 
 
 def count_grams(text: str) -> Counts:
@@ -123,6 +151,26 @@ def count_grams(text: str) -> Counts:
     return _added(_count_block(padded[start : start + BLOCK_CHARS + 2]) for start in starts)
 
 
+def _gram_counts(docs: DataFrame) -> DataFrame:
+    labelled = docs.where(F.col("lang").isNotNull()).select(
+        F.col("lang").cast("string"), document_text().alias("text")
+    )
+    counted = labelled.mapInArrow(_count_by_language, "lang string, gram long, n long")
+    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
+def _profiles(counts: DataFrame, size: int, max_languages: int) -> LanguageProfiles:
+    totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    leaders = totals.withColumn("place", place).where(F.col("place") <= size)
+    entries = leaders.orderBy("gram", "lang").limit(max_languages * size + 1).toArrow()
+    if entries.num_rows > max_languages * size:
+        raise ValueError(f"`lang` holds more than max_languages={max_languages} languages")
+    languages, owners = np.unique(entries["lang"].to_numpy(), return_inverse=True)
+    ranks = entries["place"].to_numpy() - 1
+    return LanguageProfiles(tuple(languages), size, entries["gram"].to_numpy(), owners, ranks)
+
+
 def _count_block(block: str) -> Counts:
     """Count the n-grams that start in the first `BLOCK_CHARS` characters."""
     characters = np.frombuffer(block.encode("utf-32-le"), "<U1")

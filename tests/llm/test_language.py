@@ -1,6 +1,9 @@
 """Profiles and distances against plain Python, and accuracy on held-out documents."""
 
+import base64
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -84,3 +87,42 @@ def test_held_out_documents_are_identified(spark, medium_dir):
     hits = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert len(rows) == len(truth) and sum(hits) >= 0.97 * len(hits)
     assert min(row.score for row in rows) > language.MIN_SCORE
+
+
+def test_the_job_predicts_what_plain_profiles_do(spark, small_dir):
+    docs = jobs.read_table(spark, small_dir, "documents").orderBy("doc_id").collect()
+    rows = jobs.document_languages(spark, small_dir).orderBy("doc_id").collect()
+    places = {}
+    for lang in sorted({doc.lang for doc in docs}):
+        taught = (doc.text for doc, row in zip(docs, rows) if doc.lang == lang and not row.held_out)
+        places[lang] = {gram: n for n, gram in enumerate(plain_profile(" ".join(taught), 400))}
+    for doc, row in zip(docs, rows):
+        own = plain_profile(doc.text, 400)
+        distance, lang = min(
+            (sum(abs(known.get(gram, n + 400) - n) for n, gram in enumerate(own)), lang)
+            for lang, known in places.items()
+        )
+        assert row[2:] == (lang, pytest.approx(1 - distance / (400 * len(own))))
+
+
+def test_calibrated_profiles_reject_noise_and_other_languages_but_no_clean_text(spark, medium_dir):
+    draw = random.Random(1)
+    foreign = [
+        base64.b64encode(draw.randbytes(900)).decode(),
+        draw.randbytes(400).hex(" "),
+        "".join(draw.choices(string.ascii_lowercase + "    ", k=900)),
+        "Kesällä päivät ovat pitkiä ja yöt valoisia, mutta talvella aurinko näkyy vain hetken.",
+        "Siamo andati al mercato per comprare frutta e verdura, poi abbiamo pranzato in piazza.",
+    ]
+    clean = jobs.read_table(spark, medium_dir, "documents")
+    rows = [(-n, text, "en", None) for n, text in enumerate(foreign, 2)]
+    rows.append((-1, clean.where("lang = 'fr'").first().text, None, None))
+    docs = clean.union(table(spark, rows).select(clean.columns))
+    kept = tuples(language.keep_identified(docs, language.fit_calibrated_profiles(docs)))
+    assert kept[1:] == tuples(clean) and kept[0][:3] == (-1, rows[-1][1], "fr")
+
+
+def test_the_number_of_languages_has_a_bound_that_can_be_set(spark):
+    docs = table(spark, [(n, text, lang, None) for n, (lang, text) in enumerate(SAMPLES.items())])
+    with pytest.raises(ValueError, match="max_languages=1"):
+        language.fit_profiles(docs, size=10, max_languages=1)
