@@ -14,10 +14,11 @@ from marketframe.scratch import fresh_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
-    A document without a label is judged like any other. If none has one, all with a letter stay.
+    How closely a text has to resemble one follows from the scores of held-out documents. One
+    without a label is judged like any other, and gets one. If none has any, all with a letter stay.
     """
     jobs.use_small_batches(spark)
-    return language.keep_identified(docs, language.fit_profiles(docs))
+    return language.keep_identified(docs, language.fit_calibrated_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold 80% of the five-word shingles of an item of `benchmark`.
 
-    Null texts and texts without words stay, and repeated rows share their fate.
+    A shorter item has to be there whole. Null texts and texts without words stay,
+    and repeated rows share their fate.
     """
     jobs.use_small_batches(spark)
     return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
