@@ -11,7 +11,8 @@ A shelf with too many postings or too many queries is cut into tiles along eithe
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -90,26 +91,28 @@ class VectorIndex:
 
     Ties go to the smaller id, so only the first `k` + 1 copies of a vector can be among anyone's
     `k` nearest. The postings of the others say that they are `surplus`.
+
+    There is a distance only between vectors of one length. These postings are those of the most
+    common length, and every other has an index of its own among the `others`.
     """
 
     postings: DataFrame
     router: Router | None
     k: int
     tile_size: int
+    others: tuple["VectorIndex", ...] = ()
 
 
 def usable_vectors(rows: DataFrame, dimension: int | None = None) -> DataFrame:
     """The `vec_id` and `embedding` of the rows that take part in a search.
 
     Left out are null ids, and vectors that are null or zero, hold a null or non-finite component,
-    or do not have `dimension` components; by default, the most common number.
+    or do not have `dimension` components, if that is given.
     """
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0)
     rows = rows.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
-    if dimension is None:
-        dimension = rows.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-    return rows.where(F.size("embedding") == F.lit(dimension))
+    return rows if dimension is None else rows.where(F.size("embedding") == dimension)
 
 
 def build_index(
@@ -119,37 +122,10 @@ def build_index(
 
     Columns other than `vec_id` and `embedding` are ignored. An index of no rows finds nothing.
     """
-    vectors = _marking_surplus(usable_vectors(rows), k)
-    searched = vectors.where("NOT surplus")
-    n_vectors = searched.count()
-    if not n_vectors:
-        return VectorIndex(vectors, None, k, options.tile_size)
-    n_lists = math.ceil(n_vectors / options.list_size)
-    n_fitted = min(n_lists * SAMPLES_PER_LIST, options.sample_size)
-    n_lists = min(n_lists, math.ceil(n_fitted / FEWEST_SAMPLES_PER_LIST))
-    centroids = balanced_centroids(_sample(searched, n_vectors, n_fitted, seed=0).points, n_lists)
-
-    def assign(embeddings: pa.Array) -> pa.Array:
-        chosen = closure_lists(
-            as_matrix(embeddings), centroids, options.max_replicas, options.boundary_ratio
-        )
-        offsets = np.append(0, (chosen >= 0).sum(axis=1).cumsum())
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), chosen[chosen >= 0])
-
-    lists = F.arrow_udf(assign, "array<int>")("embedding")
-    assigned = materialize(vectors.withColumn("lists", lists))
-    postings = assigned.select(*vectors.columns, F.posexplode("lists").alias("replica", "list"))
-    sizes = postings.where("NOT surplus").groupBy("list")
-    n_posted, n_homes = np.zeros((2, len(centroids)), np.int64)
-    for number, *counts in sizes.agg(F.count("*"), F.expr("count_if(replica = 0)")).collect():
-        n_posted[number], n_homes[number] = counts
-
-    # A fitted vector has pulled its centroid closer and needs a wider ratio. A draw of their own
-    # gives the trials the same share of those as any queries have.
-    trials = _sample(searched, n_vectors, options.n_trials, seed=1)
-    ratio = _pruning_ratio(assigned.where("NOT surplus"), centroids, trials, k, options)
-    router = Router(CentroidGraph(centroids), ratio, n_homes, _shelves(n_posted, options.tile_size))
-    return VectorIndex(postings, router, k, options.tile_size)
+    indexes = [_index_of(vectors, k, options) for vectors in _by_length(rows)]
+    if not indexes:
+        return VectorIndex(usable_vectors(rows), None, k, options.tile_size)
+    return replace(indexes[0], others=tuple(indexes[1:]))
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -157,7 +133,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
 
     The score is the exact distance in double precision. Ranks start at 1, and ties go to the
     smaller id. A query never finds its own id, and finds all others if there are fewer than `k`.
-    Rows that share an id count as one, at the smallest distance of any of them.
+    Rows that share an id count as one, at the smallest distance of any of them. A query is
+    compared with the vectors of its own length.
     """
     if index.router is None:
         return _ranked(small_table(queries.sparkSession, [], PAIR_SCHEMA), k)
@@ -165,8 +142,11 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     def scan(tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches(best_pairs(_scan_lists(tile, k), k), PAIRS)
 
-    by_tile = tiles(index, queries, k).groupBy("shelf", "page", "lane")
-    return _ranked(by_tile.applyInArrow(scan, PAIR_SCHEMA), k)
+    pairs = (
+        tiles(part, queries, k).groupBy("shelf", "page", "lane").applyInArrow(scan, PAIR_SCHEMA)
+        for part in (index, *index.others)
+    )
+    return _ranked(reduce(DataFrame.union, pairs), k)
 
 
 def tiles(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -203,15 +183,55 @@ def tiles(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
 
 def measure_recall(rows: DataFrame, found: DataFrame, k: int = 10, n_queries: int = 1000) -> float:
     """The share of the exact neighbours in `found`, for up to `n_queries` of its queries."""
-    vectors = usable_vectors(rows)
     asked = found.select(F.col("query_id").alias("vec_id")).distinct()
-    asked = asked.orderBy(F.xxhash64("vec_id")).limit(n_queries)
-    trials = vectors.join(F.broadcast(asked), "vec_id").dropDuplicates(["vec_id"]).toArrow()
-    if not trials.num_rows:
-        return 1.0
-    truth = materialize(_exact_neighbours(vectors, Vectors.of(trials), k))
-    hits = found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi")
-    return hits.count() / truth.count()
+    asked = materialize(asked.orderBy(F.xxhash64("vec_id")).limit(n_queries))
+    n_hits = n_true = 0
+    for vectors in _by_length(rows):
+        trials = vectors.join(F.broadcast(asked), "vec_id").dropDuplicates(["vec_id"]).toArrow()
+        if trials.num_rows:
+            truth = materialize(_exact_neighbours(vectors, Vectors.of(trials), k))
+            n_hits += found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count()
+            n_true += truth.count()
+    return n_hits / n_true if n_true else 1.0
+
+
+def _by_length(rows: DataFrame) -> list[DataFrame]:
+    """The usable vectors of each length, the most common first. A corpus has one or a few."""
+    lengths = usable_vectors(rows).groupBy(F.size("embedding")).count().collect()
+    in_order = sorted(lengths, key=lambda length: (-length[1], length[0]))
+    return [usable_vectors(rows, dimension) for dimension, _ in in_order]
+
+
+def _index_of(vectors: DataFrame, k: int, options: IndexOptions) -> VectorIndex:
+    vectors = _marking_surplus(vectors, k)
+    searched = vectors.where("NOT surplus")
+    n_vectors = searched.count()
+    n_lists = math.ceil(n_vectors / options.list_size)
+    n_fitted = min(n_lists * SAMPLES_PER_LIST, options.sample_size)
+    n_lists = min(n_lists, math.ceil(n_fitted / FEWEST_SAMPLES_PER_LIST))
+    centroids = balanced_centroids(_sample(searched, n_vectors, n_fitted, seed=0).points, n_lists)
+
+    def assign(embeddings: pa.Array) -> pa.Array:
+        chosen = closure_lists(
+            as_matrix(embeddings), centroids, options.max_replicas, options.boundary_ratio
+        )
+        offsets = np.append(0, (chosen >= 0).sum(axis=1).cumsum())
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), chosen[chosen >= 0])
+
+    lists = F.arrow_udf(assign, "array<int>")("embedding")
+    assigned = materialize(vectors.withColumn("lists", lists))
+    postings = assigned.select(*vectors.columns, F.posexplode("lists").alias("replica", "list"))
+    sizes = postings.where("NOT surplus").groupBy("list")
+    n_posted, n_homes = np.zeros((2, len(centroids)), np.int64)
+    for number, *counts in sizes.agg(F.count("*"), F.expr("count_if(replica = 0)")).collect():
+        n_posted[number], n_homes[number] = counts
+
+    # A fitted vector has pulled its centroid closer and needs a wider ratio. A draw of their own
+    # gives the trials the same share of those as any queries have.
+    trials = _sample(searched, n_vectors, options.n_trials, seed=1)
+    ratio = _pruning_ratio(assigned.where("NOT surplus"), centroids, trials, k, options)
+    router = Router(CentroidGraph(centroids), ratio, n_homes, _shelves(n_posted, options.tile_size))
+    return VectorIndex(postings, router, k, options.tile_size)
 
 
 def _marking_surplus(vectors: DataFrame, k: int) -> DataFrame:

@@ -51,7 +51,7 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have fingerprint 0 and form one group. A repeated row is returned
     each time. A row with a null id links like any other, but never names its group. No rows give
-    none, and other columns are ignored.
+    none, and other columns are ignored. A text of any length is hashed whole, block by block.
     """
     groups = _with_leaders(docs, F.col("doc_id"), shingle_words, max_distance, max_bucket)
     return groups.toDF("doc_id", "fingerprint", "component_id")

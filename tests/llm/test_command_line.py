@@ -46,5 +46,6 @@ def test_a_jobs_result_is_written(spark, tmp_path):
 @pytest.mark.parametrize("name", [job.__name__ for job in JOBS])
 def test_a_row_of_nothing_but_nulls_has_a_result(spark, null_dir, tmp_path, name):
     main([name, null_dir, str(tmp_path / "out")])
-    expected = {"benchmark_leaks": 0, "nearest_neighbours": 0, "formatted_conversations": 3}
+    nothing = "benchmark_leaks", "nearest_neighbours", "cleaned_documents", "strongest_phrases"
+    expected = dict.fromkeys(nothing, 0) | {"formatted_conversations": 3}
     assert spark.read.parquet(str(tmp_path / "out")).count() == expected.get(name, 1)

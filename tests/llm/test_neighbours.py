@@ -115,3 +115,12 @@ def test_without_candidates_nothing_is_found(spark, rows):
     rows = embeddings(spark, rows)
     found = neighbours.search(neighbours.build_index(rows), rows)
     assert found.columns == ["query_id", "rank", "vec_id", "score"] and not found.collect()
+
+
+def test_vectors_of_each_length_are_searched_among_their_own(spark):
+    draw = np.random.default_rng(4)
+    common, rare = draw.normal(size=(29, 2)), draw.normal(size=(15, 3))
+    rows = embeddings(spark, [*enumerate(rare.tolist()), *enumerate(common.tolist(), 100)])
+    found = materialize(neighbours.search(neighbours.build_index(rows), rows))
+    assert checked_recall(tuples(found), rare, range(15)) == 1
+    assert found.count() == 44 * 10 and neighbours.measure_recall(rows, found) == 1
