@@ -28,8 +28,8 @@ from marketframe.scratch import materialize
 
 # Scripts without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and the Han ideographs.
 UNSPACED = (
-    "฀-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿ｦ-ﾟ"
-    "\U00020000-\U0003ffff"
+    r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+    r"\U00020000-\U0003FFFF"
 )
 # A candidate agrees with an item in so many hashes, unless a leak needs fewer.
 AGREEMENTS = 3
@@ -116,12 +116,13 @@ def drop_contaminated(
     if fits_broadcast(rejected):
         return rows.join(F.broadcast(rejected), "digest", "left_anti").select("row.*")
 
-    listed = BloomFilter.of(rejected.selectExpr("xxhash64(digest) AS hash"), search.max_filter_bytes)
+    short_digest = F.xxhash64("digest").alias("hash")
+    listed = BloomFilter.of(rejected.select(short_digest), search.max_filter_bytes)
 
     def may_be_listed(hashes: pa.Array) -> pa.Array:
         return pa.array(np.isin(np.arange(len(hashes)), listed.passing(hashes.to_numpy())))
 
-    is_doubtful = F.arrow_udf(may_be_listed, "boolean")(F.xxhash64("digest"))
+    is_doubtful = F.arrow_udf(may_be_listed, "boolean")(short_digest)
     cleared = split_join(materialize(rows.where(is_doubtful)), rejected, ["digest"], "left_anti")
     return rows.where(~is_doubtful).unionByName(cleared).select("row.*")
 

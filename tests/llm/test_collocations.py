@@ -47,7 +47,7 @@ def plain_collocations(docs, search):
 def babble(seed, n_parts=400):
     """Common words with set phrases among them, in mixed case and with all kinds of gaps."""
     draw = random.Random(seed)
-    parts = ["the", "The", "of", "a", "É", "é", "￿", "😀", "x\x00y", "a b"] * 3 + [
+    parts = ["the", "The", "of", "a", "É", "é", "Ａ", "😀", "x\x00y", "a b"] * 3 + [
         "New York",
         "new york city",
         "the end of the road ahead",

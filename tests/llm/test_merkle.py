@@ -63,7 +63,7 @@ def test_the_job_equals_the_plain_trees(spark, medium_dir):
 
 @pytest.mark.parametrize("builder_levels", [1, 2])
 def test_the_log_is_the_postorder_of_each_tree(spark, no_broadcasts, builder_levels):
-    sizes = {None: 1, "": 2, "a": 16, "b": 17, "c": 256, "￿": 257, "😀": 4113}
+    sizes = {None: 1, "": 2, "a": 16, "b": 17, "c": 256, "Ａ": 257, "😀": 4113}
     docs = table(spark, [(-n, "x", "en", name) for name in sizes for n in range(sizes[name])])
     manifest = merkle.build_manifest(docs, builder_levels=builder_levels)
     logs = defaultdict(list)
