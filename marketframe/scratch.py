@@ -1,18 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
-_PLANNING = threading.Lock()
+TASKS_SETTING = "spark.sql.shuffle.partitions"
+_FIXED_TWINS: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,13 +50,18 @@ def materialize_by(
     """Shuffle `rows` by `key` and checkpoint what `finish` makes of them, still partitioned so.
 
     Later windows over the key then need no shuffle. A checkpoint forgets the partitioning of an
-    adaptive plan, so this last step gets a fixed one, with as many tasks as the step before it.
+    adaptive plan, so this last step runs in a twin of the session that plans once and for all.
+    The session itself is not touched.
     """
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    shared_folder(spark)
+    n_tasks = int(spark.conf.get(TASKS_SETTING, None) or spark.sparkContext.defaultParallelism)
     # This only fences off the plan so far, which stays adaptive. It is never written.
-    fenced = rows.checkpoint(eager=False)
-    n_tasks = max(1, fenced._jdf.queryExecution().toRdd().getNumPartitions())
-    return _with_fixed_plan(finish(fenced.repartition(n_tasks, key))).checkpoint()
+    fenced = _in_session(_fixed_twin(spark), rows.checkpoint(eager=False))
+    finished = finish(fenced.repartition(n_tasks, key))
+    # Only under new names do the columns keep the identity by which the partitioning knows them.
+    saved = finished.toDF(*(f"saved_{name}" for name in finished.columns)).checkpoint()
+    return _in_session(spark, saved).toDF(*finished.columns)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -64,14 +71,19 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_batches([batch]), row_type)
 
 
-def _with_fixed_plan(rows: DataFrame) -> DataFrame:
-    """Plan `rows` now, with adaptive execution off only for the moment that this takes."""
-    options = rows.sparkSession.conf
-    with _PLANNING:
-        before = options.get(ADAPTIVE_SETTING)
-        options.set(ADAPTIVE_SETTING, "false")
-        try:
-            rows._jdf.queryExecution().executedPlan()
-        finally:
-            options.set(ADAPTIVE_SETTING, before)
-    return rows
+def _fixed_twin(spark: SparkSession) -> SparkSession:
+    """A session with the same options, but without adaptive execution."""
+    twin = _FIXED_TWINS.get(spark) or _FIXED_TWINS.setdefault(spark, spark.newSession())
+    wanted, present = spark.conf.getAll | {ADAPTIVE_SETTING: "false"}, twin.conf.getAll
+    for option in present.keys() - wanted.keys():
+        twin.conf.unset(option)
+    for option, value in wanted.items() - present.items():
+        if twin.conf.isModifiable(option):
+            twin.conf.set(option, value)
+    return twin
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """A union belongs to the session of its first part, and Spark drops a part that is empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return spark.range(1).limit(0).select(*nulls).union(rows)

@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -221,6 +222,16 @@ def test_a_partitioned_checkpoint_is_written_once_and_leaves_the_session_adaptiv
     assert spark.conf.get(ADAPTIVE_SETTING) == "true"
 
 
+def test_a_partitioned_checkpoint_follows_the_sessions_options_and_never_sets_one(spark):
+    def zoned(rows):
+        return rows.withColumn("zone", F.current_timezone())
+
+    shared_folder(spark)
+    with patch.object(spark.conf, "set", side_effect=AssertionError):
+        rows = materialize_by(spark.range(3), "id", zoned)
+    assert rows.sparkSession is spark and rows.first().zone == "America/St_Johns"
+
+
 def test_feature_blocks_are_put_side_by_side_without_a_shuffle(spark, small_dir, capsys):
     tree = plan_of(jobs()["combine_features"](spark, small_dir), capsys).split("\n\n")[0]
     assert " Exchange" not in tree
