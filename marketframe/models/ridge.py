@@ -71,12 +71,13 @@ def walk_forward(
     gap_days: int = 14,
     min_rows: int = 100,
     penalty: float = PENALTY,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Forecast each month with a model of the rows dated more than `gap_days` before it.
 
     The rows are summed once, by the first month that may learn from them. Every month's model
     then comes from those sums, of which there are two for each month. A row without a label
-    teaches nothing, but is forecast like any other.
+    teaches nothing, but is forecast like any other. The columns in `keep` are passed on.
     """
     rows = materialize(rows.withColumn("month", F.trunc("date", "month")))
     usable_from = F.add_months(F.trunc(F.date_add("date", gap_days), "month"), 1)
@@ -97,7 +98,8 @@ def walk_forward(
     forecast = sum((F.col(name) * fit[place] for place, name in enumerate(features, 1)), fit[0])
     # One row per month, so it is safe to broadcast.
     scored = rows.join(F.broadcast(models), "month")
-    return scored.select(*KEYS, forecast.alias("forecast"), F.col(label).alias("actual"), "n_train")
+    outcome = forecast.alias("forecast"), F.col(label).alias("actual"), "n_train"
+    return scored.select(*KEYS, *outcome, *keep)
 
 
 def search_horizons(

@@ -13,9 +13,11 @@ from marketframe import columns
 from marketframe.columns import CORE_FEATURES, DEFAULT_LABEL
 from marketframe.config import DEFAULTS, Settings
 from marketframe.functions.dates import as_date
+from marketframe.functions.windows import by_ticker
 from marketframe.models import forest, lasso, logistic, ridge
 from marketframe.operators import evaluation
 from marketframe.operators.datasets import select_model_columns
+from marketframe.operators.entries import EntryRules, choose_thresholds
 from marketframe.operators.tick_quality import CLEAN, screen_prints
 from marketframe.operators.tickers import keep_tickers
 from marketframe.plans.matrix import Matrix
@@ -151,6 +153,32 @@ def trade_slippage(
     return evaluation.slippage(held.join(logged, "date", "left_semi"), clean, minutes)
 
 
+def entry_threshold_search(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    features: Sequence[str] = CORE_FEATURES,
+    horizon: int = EntryRules.holding_sessions,
+    thresholds: Sequence[float] = EntryRules.thresholds,
+    cost: float = EntryRules.cost,
+    gap_days: int = EntryRules.gap_days,
+) -> DataFrame:
+    """Per traded fund and month, how strong a forecast has to be to open a trade.
+
+    Each threshold's trades are replayed on the out-of-sample forecasts of the scaled return over
+    `horizon` sessions, and a month takes the one that had earned the most before it.
+    """
+    rules = EntryRules(tuple(map(float, thresholds)), horizon, cost, gap_days)
+    run, gain = Run(spark, data_dir, settings), columns.forward(horizon)
+    label = columns.scaled(gain)
+    rows = select_model_columns(Matrix(run).in_range, features, [label, gain])
+    numbered = rows.withColumn("session", F.row_number().over(by_ticker()))
+    examples = numbered.dropna(subset=[*features, label]).withColumnRenamed(gain, "gain")
+    signals = ridge.walk_forward(examples, features, label, gap_days, keep=["session", "gain"])
+    return choose_thresholds(keep_tickers(signals, run.traded), rules)
+
+
 def feature_drift(
     spark: SparkSession,
     data_dir: str,
