@@ -68,6 +68,8 @@ class Settings:
             again. Without it a job works in a new folder under `spark.checkpoint.dir`.
         sources: Paths of tables that do not lie in the data folder, by table name.
         source_format: File format, and file extension, of the landed tables.
+        bar_archive: A `BarArchive` from which snapshots and matrices take their range of the
+            history, instead of parsing all the landed bars.
         strict: Fail on rows with an unreadable date instead of only quarantining them.
         loaded: Tickers whose history is loaded; `is_loaded` in `instruments` if not given.
         universe: Funds that get features; `in_universe` in `instruments` if not given.
@@ -76,6 +78,8 @@ class Settings:
         files_per_batch: Most input files that a stream takes into one micro-batch.
         trigger: Interval such as "10 seconds" at which streams keep polling until stopped.
             Without it they work off the files that have landed and finish.
+        use_saved_technicals: Have streams read the technicals that `technicals_refresh` keeps in
+            the output folder, instead of building their own whenever bars have landed.
     """
 
     run_date: dt.date = dt.date(2018, 10, 31)
@@ -87,6 +91,7 @@ class Settings:
     output_dir: str | None = None
     sources: Mapping[str, str] = field(default_factory=dict)
     source_format: str = "parquet"
+    bar_archive: str | None = None
     strict: bool = False
     loaded: tuple[str, ...] | None = None
     universe: tuple[str, ...] | None = None
@@ -94,6 +99,7 @@ class Settings:
     features: FeatureConfig = FeatureConfig()
     files_per_batch: int = 2000
     trigger: str | None = None
+    use_saved_technicals: bool = False
 
     def __post_init__(self) -> None:
         for name in ("run_date", "start", "training_date"):

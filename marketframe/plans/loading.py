@@ -6,10 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.columns import KEYS, PRICES
 from marketframe.config import DEFAULTS, Settings
 from marketframe.operators.quotes import first_index_quotes
 from marketframe.operators.tickers import ticker_fingerprint
 from marketframe.plans.run import Run
+from marketframe.sources.bar_archive import BarArchive
 from marketframe.sources.landing import scan_bars, scan_open_snapshot
 from marketframe.sources.snapshots import load_or_screen
 
@@ -59,7 +61,9 @@ class Inputs:
     @cached_property
     def parameters(self) -> dict[str, object]:
         """Everything but the source and the run date that decides which rows these are."""
+        archive = self.run.settings.bar_archive
         return {
+            **({} if archive is None else {"archive": archive}),
             "loaded": ticker_fingerprint(self.run.spark, self.run.loaded),
             "start": self.run.settings.start,
             "end": self.run.settings.last_date,
@@ -68,10 +72,17 @@ class Inputs:
 
     def history(self) -> DataFrame:
         """The typed bars in the date range, and those whose date is unreadable."""
-        landed, settings = self.run.table("daily_bars"), self.run.settings
+        settings, tickers = self.run.settings, self.run.loaded
+        dates = settings.start, settings.last_date
+        was_known = F.lit(True)
         if self.received_before is not None:
-            landed = landed.where(F.col("received_on") < self.received_before)
-        return scan_bars(landed, self.run.loaded, settings.start, settings.last_date)
+            was_known = F.col("received_on") < self.received_before
+        if settings.bar_archive is None:
+            return scan_bars(self.run.table("daily_bars").where(was_known), tickers, *dates)
+        archive = BarArchive(self.run.spark, settings.bar_archive)
+        bars = archive.read(tickers, *dates).union(archive.quarantine(tickers)).where(was_known)
+        bad_date = F.when(F.isnull("date"), F.col("bar_date")).alias("bad_date")
+        return bars.select(*KEYS, *PRICES, bad_date)
 
     def opens(self) -> DataFrame:
         """The typed quotes of the run date's morning."""

@@ -1,16 +1,19 @@
 """Small file operations on whatever file system the session can reach (local, HDFS, S3...)."""
 
+import fnmatch
 import uuid
 
 from pyspark.sql import SparkSession
 
+SEPARATOR = "/\n/"
+
 
 class FilePath:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -24,11 +27,16 @@ class FilePath:
         """Whether there is a single file at the path."""
         return self._system.isFile(self._path)
 
-    def children(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        if not self.exists():
+    def children(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match a shell pattern; none if there is no folder."""
+        if not self._system.isDirectory(self._path):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # Joined in the JVM, a long listing takes one call instead of several per name.
+        statuses = self._system.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString(SEPARATOR)
+        names = [path.rpartition("/")[2] for path in listing.split(SEPARATOR) if path]
+        return fnmatch.filter(names, pattern)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -53,3 +61,6 @@ class FilePath:
         self._system.mkdirs(self._path.getParent())
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"another writer has created {self}")
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)

@@ -3,10 +3,10 @@
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.dates import as_date
+from marketframe.functions.dates import as_date, parse_trade_date
 from marketframe.operators.bars import normalize_bars
 from marketframe.operators.tickers import Tickers, keep_tickers
 from marketframe.sources.files import FilePath
@@ -23,15 +23,19 @@ FORMAT_OPTIONS = {
 # With this age, counted in days, it remembers the name of every file instead.
 ANY_FILE_AGE = "36500d"
 FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# A table's files lie in its own folder, or in subfolders of such names that follow each other.
+LANDING_FOLDERS = "landing-*"
+OWN_FOLDER = ""
 
 
 def read_table(
     spark: SparkSession, path: str, table: str, source_format: str = "parquet"
 ) -> DataFrame:
-    """Read a file or folder with the declared schema of `table`."""
+    """Read a file, or a folder with its landing folders, with the declared schema of `table`."""
     _find(spark, path, table)
     reader = spark.read.schema(SCHEMAS[table]).options(**FORMAT_OPTIONS[source_format])
-    return reader.load(path, source_format)
+    landings = (f"{path}/{name}" for name in landing_folders(spark, path))
+    return reader.load([path, *landings], source_format)
 
 
 def read_stream(
@@ -40,23 +44,42 @@ def read_stream(
     table: str,
     source_format: str = "parquet",
     files_per_batch: int = 2000,
+    landing: str = OWN_FOLDER,
 ) -> DataFrame:
     """Follow a file or folder as a replayable stream with the declared schema of `table`.
 
     Every new file is read, whatever its date. The application keeps each file's name for that,
-    so a stream that has seen many millions of files should move on to a new landing folder.
+    so this follows one `landing` folder only; `streaming.rollover` goes from one to the next.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).options(**FORMAT_OPTIONS[source_format])
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.load(_followed(spark, path, table), source_format)
+    return reader.load(_followed(spark, path, table, landing), source_format)
 
 
-def woken_by(stream: DataFrame, path: str, table: str) -> DataFrame:
+def landing_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of a table's landing folders, the oldest first."""
+    return sorted(FilePath(spark, path).children(LANDING_FOLDERS))
+
+
+def landed_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that a stream reads in one landing folder, partitions included."""
+    listing = FilePath(spark, folder)
+    names = sorted(set(listing.children("[!._]*")).difference(listing.children(LANDING_FOLDERS)))
+    nested = (
+        f"{name}/{inner}"
+        for name in names
+        if "=" in name
+        for inner in landed_files(spark, f"{folder}/{name}")
+    )
+    return [*names, *nested]
+
+
+def woken_by(stream: DataFrame, path: str) -> DataFrame:
     """The same rows, but with a micro-batch also whenever a file lands in another table."""
     spark = stream.sparkSession
     options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": ANY_FILE_AGE}
     reader = spark.readStream.schema(FILE_LISTING).options(**options)
-    no_rows = reader.load(_followed(spark, path, table), "binaryFile").where("length < 0")
+    no_rows = reader.load(_followed(spark, path, "watched"), "binaryFile").where("length < 0")
     return stream.unionByName(no_rows, allowMissingColumns=True).select(stream.columns)
 
 
@@ -66,11 +89,20 @@ def scan_bars(
     """The typed history of `tickers` from `start` to `end`, both included.
 
     A row with an unreadable date may belong to the range, so it is kept for the quarantine:
-    its `date` is null and `bad_date` holds the text as it arrived.
+    its `date` is null and `bad_date` holds the text as it arrived. Of a landing that is
+    partitioned by `bar_date`, only the folders in the range and the unreadable ones are opened.
     """
-    bars = normalize_bars(keep_tickers(daily_bars, tickers))
-    in_range = F.expr(f"date BETWEEN DATE '{as_date(start)}' AND DATE '{as_date(end)}'")
-    return bars.where(F.coalesce(in_range, F.lit(True)))
+    start, end = as_date(start), as_date(end)
+
+    def may_be_in_range(date: Column) -> Column:
+        bounds = (F.lit(str(day)).cast("date") for day in (start, end))
+        return F.coalesce(F.call_function("between", date, *bounds), F.lit(True))
+
+    # Comparing texts spares nearly all wanted rows a second parsing.
+    text = F.col("bar_date")
+    looks_wanted = text.between(*(str(day).replace("-", "") for day in (start, end)))
+    landed = daily_bars.where(looks_wanted | may_be_in_range(parse_trade_date(text)))
+    return normalize_bars(keep_tickers(landed, tickers)).where(may_be_in_range(F.col("date")))
 
 
 def scan_open_snapshot(open_quotes: DataFrame, tickers: Tickers, as_of: dt.date | str) -> DataFrame:
@@ -79,9 +111,12 @@ def scan_open_snapshot(open_quotes: DataFrame, tickers: Tickers, as_of: dt.date
     return normalize_bars(keep_tickers(morning, tickers), keep=["quote_id"])
 
 
-def _followed(spark: SparkSession, path: str, table: str) -> str:
-    """A file stream takes folders and patterns only, so a single file is named by a pattern."""
-    return re.sub(r"(.)$", r"[\1]", path) if _find(spark, path, table).is_file() else path
+def _followed(spark: SparkSession, path: str, table: str, landing: str = OWN_FOLDER) -> str:
+    """A file stream takes existing folders and patterns, so anything else is made a pattern."""
+    is_file = _find(spark, path, table).is_file()
+    path = f"{path}/{landing}".rstrip("/")
+    is_folder = not is_file and FilePath(spark, path).exists()
+    return path if is_folder else re.sub(r"(.)$", r"[\1]", path)
 
 
 def _find(spark: SparkSession, path: str, table: str) -> FilePath:

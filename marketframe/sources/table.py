@@ -120,11 +120,21 @@ class Table:
         """Replace the whole table."""
         self._write(_combine(rows, self._totals), self._current(), kept=())
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without reading the stored ones."""
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        replacing: Iterable[object] = (),
+        compact: bool = True,
+    ) -> None:
+        """Add rows, in place of those in the partitions `replacing`.
+
+        No stored rows are read, except to `compact` partitions that many appends have splintered.
+        """
         if not self.holds(batch_id):
-            base = self._compact(self._current())
-            self._write(_combine(rows, self._totals), base, base.writes, batch_id)
+            base = self._compact(self._current()) if compact else self._current()
+            kept = base.writes.keys() - set(map(str, replacing))
+            self._write(_combine(rows, self._totals), base, kept, batch_id)
 
     def merge(
         self,

@@ -39,10 +39,10 @@ FUNDS = ["ZQALU", "ZQBEN", "zqalu", "A/B C", "", "FLAT", "LATE", "ZERO", "Ａ",
 SYMBOLS = [*FUNDS, "VIX", "VIX", "ZQDIM", "ZQGÖM", "ZQGÖM", " ZQALU", "*", None]
 
 
-def land(folder: Path, **tables: Sequence[tuple]) -> str:
+def land(folder: Path, subfolder: str = "", **tables: Sequence[tuple]) -> str:
     """Add one file of rows to each named table of a landing folder, and return the folder."""
     for name, rows in tables.items():
-        table_dir, layout = folder / f"{name}.parquet", LAYOUTS[name]
+        table_dir, layout = folder / f"{name}.parquet" / subfolder, LAYOUTS[name]
         table_dir.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist([dict(zip(layout, row)) for row in rows], pa.schema(layout))
         # A running stream must never see half a file.

@@ -1,10 +1,12 @@
 """Stopping a job at the worst moments: just before or just after a table's commit."""
 
+import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote
 
 from marketframe import Settings
 from marketframe.sources.files import FilePath
@@ -39,3 +41,23 @@ def commits(settings: Settings) -> Counter:
     """How many commits each dataset of the output folder has."""
     root = Path(settings.output_dir)
     return Counter(file.relative_to(root).parts[0] for file in root.rglob("commits/*.json"))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path | str]) -> Iterator[None]:
+    """Corrupt the files on purpose for a while, to show that nothing opens them meanwhile."""
+    paths = (Path(unquote(str(file)).removeprefix("file://")) for file in files)
+    intact = {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in paths}
+    assert intact
+
+    def fill(path: Path, data: bytes, modified: int) -> None:
+        path.write_bytes(data)
+        os.utime(path, ns=(modified, modified))
+
+    for path, (data, modified) in intact.items():
+        fill(path, b"?" * len(data), modified)
+    try:
+        yield
+    finally:
+        for path, state in intact.items():
+            fill(path, *state)
