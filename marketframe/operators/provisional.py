@@ -4,16 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.columns import KEYS, PRICES
+from marketframe.functions.dates import in_regular_hours
 from marketframe.operators.bars import has_price
 from marketframe.operators.joins import lookup_join
-from marketframe.operators.ticks import SYMBOL_SESSION, in_trade_order, regular_ticks
+from marketframe.operators.tick_quality import CLEAN
+from marketframe.operators.ticks import SYMBOL_SESSION, in_trade_order
+from marketframe.scratch import materialize
 
 
-def session_bars(ticks: DataFrame) -> DataFrame:
-    """A typed bar of each symbol's and session's regular-hours ticks."""
+def bars_and_rejects(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A typed bar of each symbol's clean regular-hours ticks per session, and the unclean ticks.
+
+    Both come from one pass, in which a rejected tick is a group of its own. So the clean ticks
+    are neither screened twice nor written anywhere.
+    """
+    is_clean = F.col("verdict") == CLEAN
+    reject = F.when(~is_clean, F.struct(*screened.columns)).alias("reject")
     first, last = F.min(in_trade_order())["price"], F.max(in_trade_order())["price"]
-    sessions = regular_ticks(ticks).groupBy(*SYMBOL_SESSION)
-    return sessions.agg(first, F.max("price"), F.min("price"), last).toDF(*KEYS, *PRICES)
+    prices = zip((first, F.max("price"), F.min("price"), last), PRICES)
+    counted = screened.where(~is_clean | in_regular_hours(F.col("time_ms")))
+    groups = counted.groupBy(*SYMBOL_SESSION, reject)
+    both = materialize(groups.agg(*(price.alias(name) for price, name in prices)))
+    bars = both.where("reject IS NULL").drop("reject").toDF(*KEYS, *PRICES)
+    return bars, both.where("reject IS NOT NULL").select("reject.*")
 
 
 def fill_histories(histories: DataFrame, stand_ins: DataFrame) -> DataFrame:

@@ -16,15 +16,15 @@ from marketframe.operators import provisional, revisions
 from marketframe.operators.bars import normalize_bars
 from marketframe.operators.calendar import pack_histories
 from marketframe.operators.technicals import sliding_statistics, unpack_sessions
-from marketframe.operators.tick_quality import CLEAN, screen_prints
+from marketframe.operators.tick_quality import screen_prints
 from marketframe.operators.tickers import keep_tickers
 from marketframe.operators.versions import histories_known_on, pack_versions
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.refresh import refresh, saved_panel
 from marketframe.plans.run import Run
-from marketframe.plans.ticks import screened_ticks
 from marketframe.scratch import materialize_by
 from marketframe.sources.snapshots import write_snapshot
+from marketframe.sources.table import Table
 
 MORNING_FIELDS = (
     "open",
@@ -66,16 +66,16 @@ def end_of_day_close(
 ) -> DataFrame:
     """Save provisional technicals, with bars from clean trades where the broker's are missing.
 
-    The added bars are saved apart from the history, and a rerun replaces both outputs.
+    The added bars are saved apart from the history, and a rerun replaces both outputs. Only the
+    sessions that have gained ticks since the last close are screened.
     """
     run = Run(spark, data_dir, settings)
-
-    def tick_bars() -> DataFrame:
-        screened = screened_ticks(run)
-        screened.overwrite(screen_prints(run.table("trade_ticks")))
-        return keep_tickers(provisional.session_bars(screened.read([CLEAN])), run.loaded)
-
-    sources = run.in_parallel([lambda: pack_histories(run.merged_bars()), tick_bars])
+    sources = run.in_parallel(
+        [
+            lambda: pack_histories(run.merged_bars()),
+            lambda: keep_tickers(_close_sessions(run), run.loaded),
+        ]
+    )
     filled = materialize_by(provisional.fill_histories(*sources), "ticker")
     added = write_snapshot(run.snapshot("added_bars"), filled.select("ticker", F.inline("added")))
     table = sliding_statistics(unpack_sessions(filled.drop("added"), run.config), run.config)
@@ -85,6 +85,11 @@ def end_of_day_close(
     return saved.select(*KEYS, "source", *shown)
 
 
+def rejected_ticks(run: Run) -> Table:
+    """The quarantine of `end_of_day_close`: by session, the unclean ticks with their `verdict`."""
+    return Table(run.spark, run.folder("rejected_ticks"), F.col("session_date"))
+
+
 def inference_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +147,26 @@ def morning_feature_audit(
     return revisions.audit_morning_features(*run.in_parallel([backfill, lambda: Matrix(run).rows]))
 
 
+def _close_sessions(run: Run) -> DataFrame:
+    """Bring the saved bars of clean trades, and the quarantine, up to the log; return the bars.
+
+    The bars note how many ticks each session had, and are committed last.
+    """
+    ticks, path = run.table("trade_ticks"), run.folder("tick_bars")
+    landed_at = F.unix_millis(F.max("_metadata.file_modification_time"))
+    sizes = ticks.groupBy("session_date").agg(F.count("*"), landed_at).collect()
+    stamps = {str(session): state for session, *state in sizes}
+    bars = Table(run.spark, path, F.col("date"), stamps)
+    noted = bars.saved_parameters() if bars.exists() else {}
+    due = [as_date(day) for day in stamps | noted if stamps.get(day) != noted.get(day)]
+    if due or not bars.exists():
+        screened = screen_prints(ticks.where(F.col("session_date").isin(due)))
+        new_bars, rejects = provisional.bars_and_rejects(screened)
+        rejected_ticks(run).append(rejects.hint("rebalance", "session_date"), replacing=due)
+        bars.append(new_bars.hint("rebalance", "date"), replacing=due)
+    return bars.read()
+
+
 def _known_versions(run: Run, mornings: list[dt.date]) -> DataFrame:
     """The versions of the loaded tickers' bars and quotes that any of the mornings could know."""
 
