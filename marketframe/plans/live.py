@@ -2,12 +2,14 @@
 
 Run again with the same `output_dir`, a job resumes where it stopped. With a `trigger` in the
 settings it keeps running instead of returning. Changes to subscriptions, positions and the daily
-history take effect from the next micro-batch on, without a restart.
+history take effect from the next micro-batch on, without a restart. So does a new landing folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.columns import CORE_FEATURES, DEFAULT_LABEL
 from marketframe.config import DEFAULTS, Settings
@@ -16,10 +18,12 @@ from marketframe.operators.features import evening_features
 from marketframe.operators.tickers import keep_tickers, ticker_table
 from marketframe.plans.forecasts import saved_pooled_model
 from marketframe.plans.matrix import Matrix
+from marketframe.plans.refresh import saved_technicals
 from marketframe.plans.run import Run
 from marketframe.sources.changing import Changing
 from marketframe.streaming import archive, bars, messages, monitors, prices, pubsub
 from marketframe.streaming.bursts import trading_bursts
+from marketframe.streaming.outputs import Destination, LiveResult
 from marketframe.streaming.reconcile import reconcile_feed
 from marketframe.streaming.traffic import track_busiest_symbols
 
@@ -32,8 +36,8 @@ def tick_publisher(
     What the subscribers in `echo` receive is also printed batch by batch.
     """
     run = Run(spark, data_dir, settings)
-    ticks, destination = run.stream("trade_ticks"), run.destination("publisher")
-    return pubsub.publish(ticks, _subscriptions(run), destination, echo).finish()
+    publish = partial(pubsub.publish, subscriptions=_subscriptions(run), echo=echo)
+    return run.follow(publish, run.destination("publisher"), "trade_ticks").finish()
 
 
 def tick_subscriber_table(
@@ -47,8 +51,11 @@ def tick_subscriber_table(
 ) -> DataFrame:
     """Append the ticks of some symbols to the subscriber's own table, in the folder `target`."""
     run = Run(spark, data_dir, settings)
-    wanted = pubsub.subscribe(run.stream("trade_ticks"), symbols)
-    return pubsub.append_trades(wanted, run.destination(target, symbols=symbols), echo).finish()
+
+    def append(ticks: DataFrame, destination: Destination) -> LiveResult:
+        return pubsub.append_trades(pubsub.subscribe(ticks, symbols), destination, echo)
+
+    return run.follow(append, run.destination(target, symbols=symbols), "trade_ticks").finish()
 
 
 def tick_listener(
@@ -62,7 +69,8 @@ def tick_listener(
     """Decode the ticks of some symbols from the raw feed, and report its unusual messages."""
     run = Run(spark, data_dir, settings)
     destination = run.destination("listener", symbols=symbols)
-    return messages.listen(run.stream("feed_messages"), symbols, destination, echo).finish()
+    listen = partial(messages.listen, symbols=symbols, echo=echo)
+    return run.follow(listen, destination, "feed_messages").finish()
 
 
 def stream_decoded_ticks(
@@ -70,7 +78,7 @@ def stream_decoded_ticks(
 ) -> DataFrame:
     """Decode the whole raw feed into a tick table, and quarantine messages that are no updates."""
     run = Run(spark, data_dir, settings)
-    decoded = messages.decode_feed(run.stream("feed_messages"), run.destination("decoder"))
+    decoded = run.follow(messages.decode_feed, run.destination("decoder"), "feed_messages")
     return decoded.finish().drop("session_date")
 
 
@@ -79,8 +87,8 @@ def stream_message_relay(
 ) -> DataFrame:
     """Take raw messages all the way to the subscribers, and account for the deliveries."""
     run = Run(spark, data_dir, settings)
-    feed = run.stream("feed_messages")
-    return messages.relay(feed, _subscriptions(run), run.destination("relay")).finish()
+    relay = partial(messages.relay, subscriptions=_subscriptions(run))
+    return run.follow(relay, run.destination("relay"), "feed_messages").finish()
 
 
 def stream_message_audit(
@@ -88,7 +96,7 @@ def stream_message_audit(
 ) -> DataFrame:
     """Running counts of accepted, skipped, failed and unexpected messages per session."""
     run = Run(spark, data_dir, settings)
-    return messages.audit(run.stream("feed_messages"), run.destination("message_audit")).finish()
+    return run.follow(messages.audit, run.destination("message_audit"), "feed_messages").finish()
 
 
 def stream_feed_reconciliation(
@@ -96,8 +104,8 @@ def stream_feed_reconciliation(
 ) -> DataFrame:
     """Ticks that were lost, repeated or garbled between the publisher and the listener."""
     run = Run(spark, data_dir, settings)
-    ticks, feed = run.stream("trade_ticks"), run.stream("feed_messages")
-    return reconcile_feed(ticks, feed, run.destination("feed_reconciliation")).finish()
+    destination = run.destination("feed_reconciliation")
+    return run.follow(reconcile_feed, destination, "trade_ticks", "feed_messages").finish()
 
 
 def stream_unique_ticks(
@@ -106,7 +114,7 @@ def stream_unique_ticks(
     """Archive every tick exactly once, by session, despite replays and restarts."""
     run = Run(spark, data_dir, settings)
     destination = run.destination("unique_ticks")
-    return archive.archive_ticks(run.stream("trade_ticks"), destination).finish()
+    return run.follow(archive.archive_ticks, destination, "trade_ticks").finish()
 
 
 def stream_last_price(
@@ -114,7 +122,7 @@ def stream_last_price(
 ) -> DataFrame:
     """Keep the latest trade of every symbol."""
     run = Run(spark, data_dir, settings)
-    return prices.last_prices(run.stream("trade_ticks"), run.destination("last_price")).finish()
+    return run.follow(prices.last_prices, run.destination("last_price"), "trade_ticks").finish()
 
 
 def stream_minute_bars(
@@ -122,7 +130,7 @@ def stream_minute_bars(
 ) -> DataFrame:
     """Keep one-minute bars per symbol, correcting them when late ticks arrive."""
     run = Run(spark, data_dir, settings)
-    return bars.minute_bars(run.stream("trade_ticks"), run.destination("minute_bars")).finish()
+    return run.follow(bars.minute_bars, run.destination("minute_bars"), "trade_ticks").finish()
 
 
 def stream_daily_bars(
@@ -130,7 +138,7 @@ def stream_daily_bars(
 ) -> DataFrame:
     """Keep daily bars made from ticks, in the layout that the feature jobs read."""
     run = Run(spark, data_dir, settings)
-    return bars.daily_bars(run.stream("trade_ticks"), run.destination("tick_daily_bars")).finish()
+    return run.follow(bars.daily_bars, run.destination("tick_daily_bars"), "trade_ticks").finish()
 
 
 def stream_moving_average(
@@ -139,7 +147,7 @@ def stream_moving_average(
     """Keep each symbol's sliding 15-minute mean price and the last price's distance from it."""
     run = Run(spark, data_dir, settings)
     destination = run.destination("moving_average")
-    return bars.moving_average(run.stream("trade_ticks"), destination).finish()
+    return run.follow(bars.moving_average, destination, "trade_ticks").finish()
 
 
 def stream_trading_bursts(
@@ -147,7 +155,7 @@ def stream_trading_bursts(
 ) -> DataFrame:
     """Split each symbol's trading into bursts between silences, which reveals halts and outages."""
     run = Run(spark, data_dir, settings)
-    return trading_bursts(run.stream("trade_ticks"), run.destination("bursts")).finish()
+    return run.follow(trading_bursts, run.destination("bursts"), "trade_ticks").finish()
 
 
 def stream_bar_upsert(
@@ -155,7 +163,7 @@ def stream_bar_upsert(
 ) -> DataFrame:
     """Keep merged daily bars current as new, late, repeated and corrected rows come in."""
     run = Run(spark, data_dir, settings)
-    return bars.upsert_bars(run.stream("daily_bars"), run.destination("merged_bars")).finish()
+    return run.follow(bars.upsert_bars, run.destination("merged_bars"), "daily_bars").finish()
 
 
 def stream_opening_gaps(
@@ -163,8 +171,8 @@ def stream_opening_gaps(
 ) -> DataFrame:
     """Each ticker's overnight return as soon as it first trades in regular hours."""
     run = Run(spark, data_dir, settings)
-    ticks, destination = run.stream("trade_ticks", "daily_bars"), run.destination("opening_gaps")
-    return monitors.opening_gaps(ticks, _technicals(run), destination).finish()
+    gaps = partial(monitors.opening_gaps, technicals=_technicals(run))
+    return _follow_with_history(run, gaps, run.destination("opening_gaps"))
 
 
 def stream_forecasts(
@@ -176,15 +184,19 @@ def stream_forecasts(
     model = saved_pooled_model(training, CORE_FEATURES, DEFAULT_LABEL)
     destination = run.destination("live_forecasts", model=training.dataset_snapshot("model").path)
 
-    def evenings(now: Run) -> DataFrame:
-        known = evening_features(now.fund_technicals(), now.config)
+    def evenings(technicals: DataFrame) -> DataFrame:
+        known = evening_features(technicals, run.config)
         used = [name for name in known.columns if name in (*CORE_FEATURES, "px_last")]
-        undated = ticker_table(spark, now.universe)
+        undated = ticker_table(spark, run.with_settings().universe)
         return known.select("ticker", "date", *used).unionByName(undated, allowMissingColumns=True)
 
-    ticks, history = run.stream("trade_ticks", "daily_bars"), run.changing(evenings, "daily_bars")
-    index_ticker = run.config.index_ticker
-    return monitors.opening_forecasts(ticks, history, model, index_ticker, destination).finish()
+    forecasts = partial(
+        monitors.opening_forecasts,
+        evenings=_technicals(run, only_funds=True).then(evenings),
+        model=model,
+        index_ticker=run.config.index_ticker,
+    )
+    return _follow_with_history(run, forecasts, destination)
 
 
 def stream_move_alerts(
@@ -192,9 +204,8 @@ def stream_move_alerts(
 ) -> DataFrame:
     """Raise one alert per ticker, session and direction for an unusually large move."""
     run = Run(spark, data_dir, settings)
-    ticks = run.stream("trade_ticks")
-    destination = run.destination("move_alerts", deviations=deviations)
-    return monitors.move_alerts(ticks, _technicals(run), destination, deviations).finish()
+    alerts = partial(monitors.move_alerts, technicals=_technicals(run), deviations=deviations)
+    return _follow_with_history(run, alerts, run.destination("move_alerts", deviations=deviations))
 
 
 def stream_account_values(
@@ -202,8 +213,9 @@ def stream_account_values(
 ) -> DataFrame:
     """Revalue every account's positions in the traded funds as trades come in."""
     run = Run(spark, data_dir, settings)
-    ticks = run.stream("trade_ticks", "account_positions")
-    return prices.account_values(ticks, _positions(run), run.destination("account_values")).finish()
+    values = partial(prices.account_values, positions=_positions(run))
+    destination, watched = run.destination("account_values"), [run.path("account_positions")]
+    return run.follow(values, destination, "trade_ticks", watching=watched).finish()
 
 
 def stream_account_profits(
@@ -211,10 +223,10 @@ def stream_account_profits(
 ) -> DataFrame:
     """Track each account's profit per session, taking up new closes and position reports."""
     run = Run(spark, data_dir, settings)
-    ticks = run.stream("trade_ticks", "account_positions", "daily_bars")
-    history = run.changing(lambda now: keep_tickers(now.bars(), now.traded), "daily_bars")
+    profits = partial(prices.account_profits, positions=_positions(run), bars=_traded_bars(run))
+    watched = [run.path("account_positions"), run.path("daily_bars")]
     destination = run.destination("account_profits")
-    return prices.account_profits(ticks, _positions(run), history, destination).finish()
+    return run.follow(profits, destination, "trade_ticks", watching=watched).finish()
 
 
 def approx_busiest_symbols(
@@ -222,17 +234,59 @@ def approx_busiest_symbols(
 ) -> DataFrame:
     """Track the symbols with at least one percent of a session's feed traffic."""
     run = Run(spark, data_dir, settings)
-    return track_busiest_symbols(run.stream("trade_ticks"), run.destination("traffic")).finish()
+    return run.follow(track_busiest_symbols, run.destination("traffic"), "trade_ticks").finish()
 
 
 def _subscriptions(run: Run) -> Changing:
     return run.changing(lambda now: now.table("subscriptions"), "subscriptions")
 
 
-def _technicals(run: Run) -> Changing:
-    return run.changing(Run.technicals, "daily_bars")
+def _follow_with_history(
+    run: Run, start: Callable[..., LiveResult], destination: Destination
+) -> DataFrame:
+    return run.follow(start, destination, "trade_ticks", watching=[_history_path(run)]).finish()
+
+
+def _history_path(run: Run) -> str:
+    if run.settings.use_saved_technicals:
+        return f"{saved_technicals(run).path}/commits"
+    return run.path("daily_bars")
+
+
+def _technicals(run: Run, only_funds: bool = False) -> Changing:
+    """The table that `technicals_refresh` keeps if the settings say so, or else one built anew."""
+
+    def build(now: Run) -> DataFrame:
+        only = now.universe if only_funds else None
+        if not now.settings.use_saved_technicals:
+            return now.technicals(only)
+        saved = saved_technicals(now).read()
+        return saved if only is None else keep_tickers(saved, only)
+
+    def causes(now: Run) -> DataFrame:
+        if not now.settings.use_saved_technicals:
+            return monitors.bar_causes(now.bars())
+        return build(now).withColumn("since", F.date_add("date", 1))
+
+    return run.changing_with(_history_path(run), build, causes)
+
+
+def _traded_bars(run: Run) -> Changing:
+    def build(now: Run) -> DataFrame:
+        return keep_tickers(now.bars(), now.traded)
+
+    def causes(now: Run) -> DataFrame:
+        known_from = F.date_add(F.greatest("received_on", "date"), 1).alias("since")
+        return build(now).select(known_from, "ticker", "date", "close")
+
+    return run.changing(build, "daily_bars", causes)
 
 
 def _positions(run: Run) -> Changing:
-    name = "account_positions"
-    return run.changing(lambda now: open_positions(now.table(name), now.traded), name)
+    def build(now: Run) -> DataFrame:
+        return open_positions(now.table("account_positions"), now.traded)
+
+    def causes(now: Run) -> DataFrame:
+        return build(now).selectExpr("date(reported_at) AS since", "account_id", "ticker", "shares")
+
+    return run.changing(build, "account_positions", causes)

@@ -1,13 +1,14 @@
 """What the jobs share: the landed tables, the ticker lists and the output folder of one run."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.config import Settings
 from marketframe.operators.bars import merge_duplicate_bars, normalize_bars
@@ -18,11 +19,13 @@ from marketframe.scratch import fresh_folder
 from marketframe.session import apply_job_defaults
 from marketframe.sources.changing import Changing, files_version
 from marketframe.sources.files import FilePath
-from marketframe.sources.landing import read_stream, read_table, woken_by
+from marketframe.sources.landing import OWN_FOLDER, read_stream, read_table, woken_by
 from marketframe.sources.snapshots import Snapshot, fingerprint, reject_bad_dates
-from marketframe.streaming.outputs import Destination
+from marketframe.streaming.outputs import Destination, LiveResult
+from marketframe.streaming.rollover import follow_landings
 
 Result = TypeVar("Result")
+Build = Callable[["Run"], DataFrame]
 
 MAX_PARALLEL_STEPS = 4
 
@@ -50,31 +53,58 @@ class Run:
 
     def table(self, name: str) -> DataFrame:
         """A landed table."""
-        return read_table(self.spark, self._path(name), name, self.settings.source_format)
+        return read_table(self.spark, self.path(name), name, self.settings.source_format)
+
+    def stream(self, name: str, landing: str = OWN_FOLDER) -> DataFrame:
+        """One landing folder of a table as a stream."""
+        options = self.settings.source_format, self.settings.files_per_batch, landing
+        return read_stream(self.spark, self.path(name), name, *options)
+
+    def follow(
+        self,
+        start: Callable[..., LiveResult],
+        destination: Destination,
+        *names: str,
+        watching: Sequence[str] = (),
+    ) -> LiveResult:
+        """Have `start` work on the named tables as streams, through all their landing folders.
+
+        It gets the streams and a `destination`. A new file under one of the paths in `watching`
+        starts a batch too.
+        """
+
+        def start_leg(leg: Destination) -> LiveResult:
+            first, *others = (self.stream(name, leg.leg) for name in names)
+            return start(reduce(woken_by, watching, first), *others, destination=leg)
 
-    def stream(self, name: str, *also_watched: str) -> DataFrame:
-        """A landed table as a stream. A new file of an `also_watched` table starts a batch too."""
-        options = self.settings.source_format, self.settings.files_per_batch
-        rows = read_stream(self.spark, self._path(name), name, *options)
-        for other in also_watched:
-            rows = woken_by(rows, self._path(other), other)
-        return rows
+        return follow_landings(start_leg, list(map(self.path, names)), destination)
 
-    def changing(self, build: Callable[["Run"], DataFrame], name: str) -> Changing:
-        """What `build` makes of a landed table, for a stream to take up its changes.
+    def changing(self, build: Build, name: str, causes: Build | None = None) -> Changing:
+        """What `build` makes of a landed table, for a stream to take up its changes."""
+        return self.changing_with(self.path(name), build, causes)
 
-        Other ticker lists or feature parameters count as a change too.
+    def changing_with(self, path: str, build: Build, causes: Build | None = None) -> Changing:
+        """What `build` makes of the files under a path, and the `causes` that it is made from.
+
+        Other ticker lists or feature parameters count as a change too, and to every session.
         """
         lists = self.settings.loaded, self.settings.universe, self.settings.traded
         chosen = {"lists": lists, "features": self.config}
-        paths = [self._path(name)]
-        if FilePath(self.spark, self._path("instruments")).exists():
-            paths.append(self._path("instruments"))
+        has_instruments = FilePath(self.spark, self.path("instruments")).exists()
+        instruments = [self.path("instruments")] if has_instruments else []
+
+        def version(*paths: str) -> str:
+            return fingerprint(chosen | {"files": paths and files_version(self.spark, paths)})
 
-        def version() -> str:
-            return fingerprint(chosen | {"files": files_version(self.spark, paths)})
+        def all_causes() -> DataFrame:
+            shared = self.spark.range(1).select(F.lit(version(*instruments)).alias("settings"))
+            return causes(self.with_settings()).unionByName(shared, allowMissingColumns=True)
 
-        return Changing(version, lambda: build(self.with_settings()))
+        return Changing(
+            lambda: version(path, *instruments),
+            lambda: build(self.with_settings()),
+            causes and all_causes,
+        )
 
     @cached_property
     def loaded(self) -> Tickers:
@@ -140,12 +170,13 @@ class Run:
             started = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
         return [step.result() for step in started]
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table is landed."""
         in_data_dir = f"{self.data_dir}/{name}.{self.settings.source_format}"
         return self.settings.sources.get(name, in_data_dir)
 
     def _origin(self) -> dict[str, object]:
-        return {"source": self._path("*"), "other_sources": dict(self.settings.sources)}
+        return {"source": self.path("*"), "other_sources": dict(self.settings.sources)}
 
     def _tickers(self, listed: tuple[str, ...] | None, flag: str) -> Tickers:
         return self.table("instruments").where(flag).select("ticker") if listed is None else listed

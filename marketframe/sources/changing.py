@@ -1,13 +1,15 @@
 """Tables that may change while a stream runs, such as subscriptions, positions and daily bars."""
 
 import datetime as dt
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from bisect import bisect_right
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.dates import date_array
+from marketframe.functions.dates import as_date, date_array
 from marketframe.scratch import materialize
 
 Sessions = Collection[dt.date]
@@ -15,17 +17,23 @@ Sessions = Collection[dt.date]
 
 @dataclass(frozen=True)
 class Changing:
-    """How to `read` a table as it is now, and a cheap `version` that changes whenever it does.
-
-    A version is a plain word. Ask for it before reading, so that no change can slip between.
+    """A table that is not fixed.
+
+    Attributes:
+        version: A plain word, cheap to get, that changes whenever the table does. Ask for it
+            before reading, so that no change can slip between.
+        read: The table as it is now.
+        causes: The rows that it is made from, each with the first session that it can matter
+            to, as `since`; null stands for all. Without them, any change concerns every session.
     """
 
     version: Callable[[], str]
     read: Callable[[], DataFrame]
+    causes: Callable[[], DataFrame] | None = None
 
     def then(self, transform: Callable[[DataFrame], DataFrame]) -> "Changing":
         """A table that is derived from this one and changes with it."""
-        return Changing(self.version, lambda: transform(self.read()))
+        return replace(self, read=lambda: transform(self.read()))
 
 
 def files_version(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -36,20 +44,27 @@ def files_version(spark: SparkSession, paths: Sequence[str]) -> str:
 
 
 class Latest:
-    """A stream's copy of a changing table in `rows`, which is read anew only after a change."""
+    """A stream's copy of a changing table, which is read anew only when needed after a change."""
 
     def __init__(self, source: Changing) -> None:
         self._source = source
         self.version: str | None = None
-        self.rows: DataFrame | None = None
+        self._rows: DataFrame | None = None
 
     def refresh(self) -> str:
         """Take up any change, and return the version that is now held."""
         version = self._source.version()
         if version != self.version:
-            self.rows, self.version = self._source.read(), version
+            self._rows, self.version = None, version
         return version
 
+    @property
+    def rows(self) -> DataFrame:
+        """The table, which is at least as new as the last `refresh`."""
+        if self._rows is None:
+            self._rows = self._source.read()
+        return self._rows
+
 
 class SessionFacts(Latest):
     """What a changing table says about each session, worked out only for those that are asked for.
@@ -63,6 +78,17 @@ class SessionFacts(Latest):
         super().__init__(source)
         self._derive = derive
         self._derived: tuple[str | None, set[dt.date], DataFrame | None] = None, set(), None
+        self._digests: tuple[str | None, list[dt.date], list[int]] = None, [], []
+
+    def stamps(self, sessions: Iterable[dt.date | str]) -> dict[str, str]:
+        """Take up any change, and give each session a word that changes whenever its facts may."""
+        version = self.refresh()
+        if self._source.causes is None:
+            return {str(session): version for session in sessions}
+        if self._digests[0] != version:
+            self._digests = version, *_running_digests(self._source.causes())
+        _, dates, digests = self._digests
+        return {str(day): f"{digests[bisect_right(dates, as_date(day))]:x}" for day in sessions}
 
     def covering(self, sessions: Sessions) -> DataFrame:
         """The rows of these sessions as of the last `refresh`."""
@@ -71,3 +97,11 @@ class SessionFacts(Latest):
             facts = materialize(self._derive(self.rows, sessions))
             self._derived = self.version, set(sessions), facts
         return facts.where(F.array_contains(date_array(sessions), F.col("session_date")))
+
+
+def _running_digests(causes: DataFrame) -> tuple[list[dt.date], list[int]]:
+    """The dates from which rows matter, and a digest of those before the first and up to each."""
+    digest = F.sum(F.xxhash64(*causes.columns).cast("decimal(20)"))
+    dated = causes.where("since IS NULL OR year(since) <= 9999").groupBy("since").agg(digest)
+    days = sorted((since or dt.date.min, int(total)) for since, total in dated.collect())
+    return [day for day, _ in days], list(accumulate((total for _, total in days), initial=0))

@@ -2,6 +2,6 @@
 
 Feeds replay old ticks and deliver others a session late, and none may be lost or counted twice,
 so no job drops rows by a watermark. What has to be remembered for that lives in partitioned
-tables, of which a micro-batch reads at most the parts it touches. Spark's state store holds
-only what is bounded by the number of sessions.
+tables, of which a micro-batch reads at most the parts it touches. A checkpoint holds only which
+files have been read, so a stream can take a new one with each landing folder and keep its tables.
 """

@@ -1,48 +1,62 @@
 """A stream's result as a table by key, to which a micro-batch adds only the rows it changed."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.sources.table import Table
+from marketframe.functions.dates import as_date, date_array
+from marketframe.scratch import materialize
+from marketframe.sources.table import WHOLE, Table
 from marketframe.streaming.outputs import BatchHandler, Destination, LiveResult
 
+Stamps = Mapping[str, str]
+
 
 class Answer:
     """The table `name`. Each row notes its batch as `revision`, and readers get a key's latest.
 
-    An answer also depends on tables beside the stream. It notes their version, and once that is
-    outdated a batch has to replace all rows instead of some.
+    An answer may also depend on tables beside the stream. Each partition notes a stamp of what
+    they said about it, and once that is outdated a batch has to give all rows of the partition.
+    Even then only the rows that differ are written, unless the partition has lost a key.
     """
 
     def __init__(
-        self,
-        destination: Destination,
-        name: str,
-        keys: Sequence[str],
-        partition: Column | None = None,
+        self, destination: Destination, name: str, keys: Sequence[str], session: str | None = None
     ) -> None:
-        self._destination, self._name = destination, name
-        self._keys, self._partition = keys, partition
+        self._destination, self._name, self._keys = destination, name, list(keys)
+        self._partition = None if session is None else F.col(session)
         self.table = destination.table(name)
 
-    def rests_on(self, version: str) -> bool:
-        """Whether there are saved rows, and they were computed from that version of the inputs."""
-        return self.table.exists() and self.table.saved_parameters()["inputs"] == version
+    def stamps(self) -> Stamps:
+        """What the saved partitions rest on."""
+        return self.table.saved_parameters().get("stamps", {}) if self.table.exists() else {}
+
+    def outdated(self, stamps: Stamps) -> set[str]:
+        """The partitions that are new, or whose stamp is another now."""
+        return {name for name, _ in stamps.items() - self.stamps().items()}
+
+    def outdated_sessions(self, stamps: Stamps) -> set[dt.date]:
+        """The same for an answer by session."""
+        return set(map(as_date, self.outdated(stamps)))
 
-    def commit(self, rows: DataFrame, batch_id: int, version: str) -> None:
-        """Save the changed rows if the answer `rests_on` the version, and else all rows."""
+    def commit(self, rows: DataFrame, batch_id: int, stamps: Stamps | None = None) -> None:
+        """Save a batch's rows: all those of the outdated partitions, and any of the others."""
+        if self.table.holds(batch_id):
+            return
+        shrunk = []
+        if renewed := self.outdated(stamps or {}) & self.stamps().keys():
+            rows = materialize(rows)
+            lost = self.table.read(renewed).join(rows, self._keys, "left_anti")
+            name = F.lit(WHOLE) if self._partition is None else self._partition.cast("string")
+            shrunk = lost.agg(F.collect_set(name)).first()[0]
+            rows = rows.subtract(self.table.read(renewed.difference(shrunk)).select(rows.columns))
         values = (name for name in rows.columns if name not in self._keys)
         latest = {name: f"max_by(`{name}`, revision)" for name in values}
-        totals, noted = latest | {"revision": "max(revision)"}, {"inputs": version}
+        totals, noted = latest | {"revision": "max(revision)"}, {"stamps": stamps or {}}
         table = Table(self.table.spark, self.table.path, self._partition, noted, totals)
-        revised = rows.withColumn("revision", F.lit(batch_id).cast("long"))
-        if self.rests_on(version):
-            table.append(revised, batch_id)
-        else:
-            table.overwrite(revised)
+        table.append(rows.withColumn("revision", F.lit(batch_id).cast("long")), batch_id, shrunk)
 
     def follow(self, stream: DataFrame, handle: BatchHandler) -> LiveResult:
         """Start the stream, with a `handle` that commits to this answer."""
@@ -53,3 +67,8 @@ class Answer:
 def sessions_of(rows: DataFrame) -> set[dt.date]:
     """The values of `session_date`, of which there are a few hundred a year."""
     return set(rows.agg(F.collect_set("session_date")).first()[0])
+
+
+def in_sessions(sessions: Iterable[dt.date]) -> Column:
+    """Whether a row's `session_date` is one of these."""
+    return F.array_contains(date_array(sessions), F.col("session_date"))

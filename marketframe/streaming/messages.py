@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import timestamp_at
+from marketframe.operators.joins import lookup_join
 from marketframe.operators.ticks import traded_at
 from marketframe.sources.changing import Changing
+from marketframe.streaming.answers import Answer, sessions_of
 from marketframe.streaming.outputs import Destination, LiveResult
 from marketframe.streaming.pubsub import deliver, subscribe
 
@@ -18,6 +20,12 @@ log = logging.getLogger(__name__)
 UPDATE_TAG = "upd"
 UPDATE_ITEMS = 3
 EXPECTED_TYPE = "ASYNC"
+SUBSCRIBER_SESSION = ("subscriber_id", "session_date")
+RELAYED = {
+    "n_ticks": "sum(n_ticks)",
+    "n_messages": "sum(n_messages)",
+    "last_tick_time": "max(last_tick_time)",
+}
 
 
 def rejection() -> Column:
@@ -105,30 +113,59 @@ def readable_ticks(messages: DataFrame) -> DataFrame:
 
 
 def relay(messages: DataFrame, subscriptions: Changing, destination: Destination) -> LiveResult:
-    """Deliver each readable tick. The result accounts for them per subscriber and session."""
-    deliveries = deliver(readable_ticks(messages), subscriptions, destination, "ticker")
-    return deliveries.view(
-        lambda rows: rows.groupBy("subscriber_id", "session_date").agg(
-            F.count("*").alias("n_ticks"),
-            F.count_distinct("msg_id").alias("n_messages"),
-            F.count_distinct("ticker").alias("n_symbols"),
-            F.max("tick_time").alias("last_tick_time"),
-        )
-    )
+    """Deliver each readable tick, and account for them per subscriber and session in `summary`.
+
+    A message lies in one batch, so counts of messages add up. Symbols recur, so `tallies` keeps a
+    row for each, from which a batch sums up again the subscribers and sessions that it reached.
+    """
+    tallies = destination.table("tallies", F.col("session_date"), RELAYED)
+    summary = Answer(destination, "summary", SUBSCRIBER_SESSION, "session_date")
+
+    def account(delivered: DataFrame, batch_id: int) -> None:
+        tallies.append(_tallies(delivered), batch_id)
+        reached = tallies.read_last_write().where("ticker IS NULL").select(*SUBSCRIBER_SESSION)
+        known = tallies.read(sessions_of(reached))
+        summary.commit(_sum_up(lookup_join(known, reached, SUBSCRIBER_SESSION)), batch_id)
+
+    def read() -> DataFrame:
+        if summary.table.exists():
+            return summary.table.read().drop("revision")
+        return _sum_up(_tallies(deliveries.read().limit(0)))
+
+    deliveries = deliver(readable_ticks(messages), subscriptions, destination, "ticker", account)
+    return LiveResult(deliveries.queries, read)
 
 
 def audit(messages: DataFrame, destination: Destination) -> LiveResult:
     """Keep running counts of messages per session and outcome in `audit`."""
     n_ticks = F.zeroifnull(F.array_size("ticks")).cast("long")
     outcome = F.coalesce(rejection(), F.when(n_ticks == 0, "empty").otherwise("accepted"))
-    counts = messages.groupBy("session_date", outcome.alias("outcome")).agg(
-        F.count("*").alias("n_messages"),
-        F.count_if(is_unexpected()).alias("n_not_async"),
-        F.count("error_text").alias("n_errors"),
-        F.sum(n_ticks).alias("n_ticks"),
-        F.max(n_ticks).alias("largest_batch"),
+    added = {
+        "n_messages": F.lit(1),
+        "n_not_async": is_unexpected().cast("int"),
+        "n_errors": F.isnotnull("error_text").cast("int"),
+        "n_ticks": n_ticks,
+    }
+    totals = {name: f"sum({name})" for name in added} | {"largest_batch": "max(largest_batch)"}
+    measured = messages.withColumns(added | {"outcome": outcome, "largest_batch": n_ticks})
+    counts = measured.select("session_date", "outcome", *totals)
+    return destination.accumulate("audit", counts, lambda batch, _: batch, totals)
+
+
+def _tallies(delivered: DataFrame) -> DataFrame:
+    """Per subscriber and session a row for each `ticker`, and one without for the messages."""
+    symbols = delivered.groupBy(*SUBSCRIBER_SESSION, "ticker").agg(
+        F.count("*").alias("n_ticks"), F.max("tick_time").alias("last_tick_time")
     )
-    table = destination.table("audit")
-    return destination.each_batch(
-        "audit", counts, lambda rows, _: table.overwrite(rows), "complete"
+    n_messages = F.count_distinct("msg_id").alias("n_messages")
+    heard = delivered.groupBy(*SUBSCRIBER_SESSION).agg(n_messages)
+    return symbols.unionByName(heard, allowMissingColumns=True)
+
+
+def _sum_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*SUBSCRIBER_SESSION).agg(
+        F.sum("n_ticks").alias("n_ticks"),
+        F.sum("n_messages").alias("n_messages"),
+        F.count("ticker").alias("n_symbols"),
+        F.max("last_tick_time").alias("last_tick_time"),
     )

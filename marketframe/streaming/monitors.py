@@ -1,23 +1,28 @@
 """Live trades set against the daily history: opening gaps, forecasts and unusually large moves."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe import columns
-from marketframe.columns import KEYS
+from marketframe.columns import KEYS, PRICES
 from marketframe.functions.dates import date_array
 from marketframe.functions.numeric import relative_change
 from marketframe.functions.windows import sessions_ago
 from marketframe.models import ridge
+from marketframe.operators.bars import has_price
 from marketframe.operators.joins import lookup_join
 from marketframe.operators.ticks import SYMBOL_SESSION, regular_ticks, valid_ticks
 from marketframe.sources.changing import Changing, SessionFacts, Sessions
-from marketframe.streaming.answers import Answer, sessions_of
+from marketframe.streaming.answers import Answer, in_sessions, sessions_of
 from marketframe.streaming.archive import admit, archive_table
 from marketframe.streaming.outputs import Destination, LiveResult
 
+ALERT_KEYS = (*SYMBOL_SESSION, "direction")
+FIRST_BREACH = ("tick_id", "time_ms", "price", "scaled_move")
+
 
 def opening_gaps(ticks: DataFrame, technicals: Changing, destination: Destination) -> LiveResult:
     """Keep each ticker's overnight return to its first regular trade, also scaled, in `gaps`."""
@@ -80,30 +85,65 @@ def move_alerts(
 ) -> LiveResult:
     """Keep one alert per symbol, session and direction in which trades moved too far, in `alerts`.
 
-    A tick is judged by the history as it is when the tick comes in. Only breaching ticks are
-    archived, since only their replays could be counted twice.
+    Ticks are archived, and judged by the table `bases`. When bars land later, that table is
+    brought up to date first, and the symbols and sessions whose base it revises are judged anew.
+    So it makes no difference whether the bars or the ticks came first.
     """
-    baselines, archive = _baselines(technicals), archive_table(destination)
-    shown = ("tick_id", "time_ms", "price", "scaled_move")
-
-    def breaches(batch: DataFrame, batch_id: int) -> DataFrame:
-        baselines.refresh()
-        usable = baselines.covering(sessions_of(batch)).where("prev_close > 0 AND stdev_1d > 0")
-        move = F.try_divide(relative_change(F.col("price"), F.col("prev_close")), "stdev_1d")
-        moves = lookup_join(batch, usable, SYMBOL_SESSION).select(
-            *batch.columns, move.alias("scaled_move")
-        )
-        fresh = admit(archive, moves.where(F.abs("scaled_move") > deviations), batch_id)
-        return fresh.select(
-            *SYMBOL_SESSION,
-            F.when(F.col("scaled_move") > 0, "up").otherwise("down").alias("direction"),
-            *shown,
-            F.lit(1).alias("n_breaches"),
+    history, archive = _baselines(technicals), archive_table(destination)
+    bases = Answer(destination, "bases", SYMBOL_SESSION, "session_date")
+    alerts = Answer(destination, "alerts", ALERT_KEYS, "session_date")
+    totals = _of_earliest(*FIRST_BREACH) | {"n_breaches": "sum(n_breaches)"}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if alerts.table.holds(batch_id):
+            return
+        fresh = admit(archive, batch, batch_id)
+        stamps = history.stamps(archive.partitions())
+        if (due := bases.outdated_sessions(stamps)) or not bases.table.exists():
+            bases.commit(history.covering(due), batch_id, stamps)
+
+        outdated = alerts.outdated_sessions(bases.stamps())
+        sessions = sessions_of(fresh) | outdated
+        usable = bases.table.read(sessions).where("prev_close > 0 AND stdev_1d > 0")
+        is_revised = F.col("revision") == batch_id
+        found = _breaches(archive.read(outdated), usable.where(is_revised), deviations)
+        if alerts.table.exists():
+            steady = usable.where(~is_revised)
+            standing = alerts.table.read(sessions).join(steady, list(SYMBOL_SESSION), "left_semi")
+            found = found.union(_breaches(fresh, steady, deviations))
+            found = found.unionByName(standing.drop("revision"), allowMissingColumns=True)
+        combined = found.groupBy(*ALERT_KEYS).agg(
+            *(F.expr(total).alias(name) for name, total in totals.items()),
+            F.bool_or("is_new").alias("is_new"),
         )
+        changed = combined.where(F.col("is_new") | in_sessions(outdated)).drop("is_new")
+        alerts.commit(changed, batch_id, bases.stamps())
 
-    totals = _of_earliest(*shown) | {"n_breaches": "sum(n_breaches)"}
-    return destination.accumulate(
-        "alerts", valid_ticks(ticks), breaches, totals, F.col("session_date")
+    return alerts.follow(valid_ticks(ticks), handle)
+
+
+def bar_causes(bars: DataFrame) -> DataFrame:
+    """What the technicals before a session rest on, as the `causes` of a changing table.
+
+    Those are the typed bars dated before it, and which tickers there are at all, since a date is
+    stale only if every one of them stood still.
+    """
+    usable = bars.where(F.col("date").isNotNull() & has_price())
+    prices = F.array(*(F.coalesce(name, F.lit(math.nan)) for name in PRICES)).alias("prices")
+    dated = usable.select(F.date_add("date", 1).alias("since"), "ticker", prices)
+    return dated.unionByName(usable.select("ticker").distinct(), allowMissingColumns=True)
+
+
+def _breaches(ticks: DataFrame, bases: DataFrame, deviations: float) -> DataFrame:
+    """Each tick that lies too far from its base, as an alert of its own."""
+    move = F.try_divide(relative_change(F.col("price"), F.col("prev_close")), "stdev_1d")
+    moves = lookup_join(ticks, bases, SYMBOL_SESSION).withColumn("scaled_move", move)
+    return moves.where(F.abs("scaled_move") > deviations).select(
+        *SYMBOL_SESSION,
+        F.when(F.col("scaled_move") > 0, "up").otherwise("down").alias("direction"),
+        *FIRST_BREACH,
+        F.lit(1).alias("n_breaches"),
+        F.lit(True).alias("is_new"),
     )
 
 
@@ -117,24 +157,22 @@ def _from_openings(
     """Keep each symbol's first regular trade per session, and what `derive` makes of them.
 
     It gets the openings and the history of a batch's sessions, and needs to answer only for the
-    openings that are marked `is_new`. When the history has changed, all of them are.
+    openings that are marked `is_new`. All are, in a session whose history has changed.
     """
     # A replay cannot change a minimum, so replays need not be recognised here.
     earliest = _of_earliest("tick_id", "time_ms", "price")
     opens = destination.table("opens", F.col("session_date"), earliest)
-    answer = Answer(destination, name, KEYS, F.col("date"))
+    answer = Answer(destination, name, KEYS, "date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         opens.append(batch, batch_id)
-        version, is_new = history.refresh(), F.lit(True).alias("is_new")
-        if answer.rests_on(version):
-            offered = opens.read_last_write()
-            sessions = sessions_of(offered)
-            marked = opens.read(sessions).join(offered.select("tick_id", is_new), "tick_id", "left")
-        else:
-            marked = opens.read().select("*", is_new)
-            sessions = sessions_of(marked)
-        answer.commit(derive(marked, history.covering(sessions)), batch_id, version)
+        stamps = history.stamps(opens.partitions())
+        offered, outdated = opens.read_last_write(), answer.outdated_sessions(stamps)
+        if (sessions := sessions_of(offered) | outdated) or not answer.table.exists():
+            marks = offered.select("tick_id", F.lit(True).alias("is_new"))
+            marked = opens.read(sessions).join(marks, "tick_id", "left")
+            marked = marked.withColumn("is_new", F.col("is_new") | in_sessions(outdated))
+            answer.commit(derive(marked, history.covering(sessions)), batch_id, stamps)
 
     trades = valid_ticks(regular_ticks(ticks)).select(*SYMBOL_SESSION, *earliest)
     return answer.follow(trades, handle)

@@ -2,11 +2,17 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from marketframe.sources.files import FilePath
+from marketframe.sources.landing import OWN_FOLDER, landing_folders
 from marketframe.sources.table import Table, no_rows
 
 log = logging.getLogger(__name__)
@@ -14,11 +20,49 @@ log = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+class Running(Protocol):
+    """A streaming query, or something that is waited for and stopped like one."""
+
+    def awaitTermination(self, timeout: float) -> bool | None: ...
+
+    def processAllAvailable(self) -> None: ...
+
+    def stop(self) -> None: ...
+
+
+class Chore:
+    """Upkeep that runs beside a stream when asked to, so that no batch has to wait for it."""
+
+    def __init__(self, work: Callable[[], None]) -> None:
+        self._work, self._thread = work, ThreadPoolExecutor(1)
+        self._started: list[Future] = []
+
+    def request(self) -> None:
+        """Have the work done once more. If it has failed before, that is raised here."""
+        while self._started and self._started[0].done():
+            self._started.pop(0).result()
+        if len(self._started) < 2:
+            self._started.append(self._thread.submit(self._work))
+
+    def awaitTermination(self, timeout: float) -> bool:
+        """A chore alone keeps no job running."""
+        return True
+
+    def processAllAvailable(self) -> None:
+        """Results are whole without the chore, so there is nothing to wait for."""
+
+    def stop(self) -> None:
+        """Let the work that has been asked for end."""
+        self._thread.shutdown()
+        while self._started:
+            self._started.pop(0).result()
+
+
 @dataclass(frozen=True)
 class LiveResult:
     """Running queries, and a function that reads what they have committed so far."""
 
-    queries: Sequence[StreamingQuery]
+    queries: Sequence[Running]
     read: Callable[[], DataFrame]
 
     def view(self, present: Callable[[DataFrame], DataFrame]) -> "LiveResult":
@@ -35,14 +79,21 @@ class LiveResult:
         for query in [*self.queries, *self.queries]:
             query.processAllAvailable()
 
-    def finish(self) -> DataFrame:
-        """Wait for the queries to end and read the result. If one fails, all stop."""
+    def has_ended(self, seconds: float) -> bool:
+        """Whether all queries end if each is given that long. A failure of any is raised."""
+        return all([query.awaitTermination(seconds) for query in self.queries])
+
+    def wait(self) -> None:
+        """Wait for the queries to end. If one fails, all stop."""
         try:
-            running = list(self.queries)
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            while not self.has_ended(1):
+                pass
         finally:
             self.stop()
+
+    def finish(self) -> DataFrame:
+        """Wait for the queries to end and read the result."""
+        self.wait()
         return self.read()
 
     def stop(self) -> None:
@@ -55,12 +106,18 @@ class LiveResult:
 class Destination:
     """One job's folder. Tables and checkpoints share it because neither is valid alone.
 
-    With a `trigger` interval the queries poll until stopped; without, they catch up and end.
+    Attributes:
+        trigger: With an interval the queries poll until stopped; without, they catch up and end.
+        leg: The landing folder that the stream reads. Each has its own checkpoints and
+            append-only outputs, in a subfolder of the same name, while all share the tables.
+        other_batches: Per query, how many batches the other legs have had.
     """
 
     spark: SparkSession
     folder: str
     trigger: str | None = None
+    leg: str = OWN_FOLDER
+    other_batches: Mapping[str, int] = field(default_factory=dict)
 
     def table(
         self, name: str, partition: Column | None = None, totals: Mapping[str, str] | None = None
@@ -70,23 +127,28 @@ class Destination:
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> LiveResult:
         """Append a stream to Parquet exactly once. Others can read the folder, also as a stream."""
-        path = f"{self.folder}/{name}"
         writer = self._writer(name, rows).format("parquet")
-        query = writer.start(path, partitionBy=list(partition_by) or None)
-        reader = self.spark.read.schema(rows.schema)
-        return LiveResult([query], lambda: reader.parquet(path).select(rows.columns))
+        query = writer.start(self._of_leg(self.leg, name), partitionBy=list(partition_by) or None)
+        return LiveResult([query], lambda: self.appended(name, rows.schema))
+
+    def appended(self, name: str, schema: StructType) -> DataFrame:
+        """What all legs have appended under that name."""
+        legs = [OWN_FOLDER, *landing_folders(self.spark, self.folder)]
+        paths = (FilePath(self.spark, self._of_leg(leg, name)) for leg in legs)
+        # Spark heeds a folder's record of committed files only if it reads no other with it.
+        parts = [self.spark.read.schema(schema).parquet(str(at)) for at in paths if at.exists()]
+        return reduce(DataFrame.unionByName, parts, no_rows(self.spark, schema))
 
     def echo(self, rows: DataFrame) -> LiveResult:
         """Print the first rows of each batch. Nothing is kept, so the result is empty."""
         writer = self._writer("echo", rows).foreachBatch(lambda some, _: some.show(truncate=False))
         return LiveResult([writer.start()], lambda: no_rows(self.spark, rows.schema))
 
-    def each_batch(
-        self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append"
-    ) -> LiveResult:
+    def each_batch(self, name: str, rows: DataFrame, handle: BatchHandler) -> LiveResult:
         """Keep the table `name` current with `handle`, which may see a batch again after a stop."""
-        table = self.table(name)
-        query = self._writer(name, rows).outputMode(mode).foreachBatch(handle).start()
+        table, n_others = self.table(name), self.other_batches.get(name, 0)
+        writer = self._writer(name, rows)
+        query = writer.foreachBatch(lambda batch, number: handle(batch, n_others + number)).start()
 
         def read() -> DataFrame:
             if not (query.isActive or table.exists()):
@@ -112,9 +174,23 @@ class Destination:
 
         return self.each_batch(name, rows, handle)
 
+    def committed_batches(self) -> dict[str, int]:
+        """Per query, how many batches this leg has completed."""
+        checkpoints = self._of_leg(self.leg, "checkpoints")
+
+        def count(name: str) -> int:
+            numbers = FilePath(self.spark, f"{checkpoints}/{name}/commits").children("[0-9]*")
+            return 1 + max(map(int, numbers), default=-1)
+
+        return {name: count(name) for name in FilePath(self.spark, checkpoints).children()}
+
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         log.info("streaming into %s/%s", self.folder, name)
-        writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        checkpoint = self._of_leg(self.leg, f"checkpoints/{name}")
+        writer = rows.writeStream.option("checkpointLocation", checkpoint)
         if self.trigger is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=self.trigger)
+
+    def _of_leg(self, leg: str, name: str) -> str:
+        return "/".join(filter(None, (self.folder, leg, name)))

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.dates import as_date, date_array, timestamp_at
+from marketframe.functions.dates import date_array, timestamp_at
 from marketframe.operators.accounts import sized_positions
 from marketframe.operators.joins import lookup_join
 from marketframe.operators.ticks import SYMBOL_SESSION, traded_at, valid_ticks
 from marketframe.operators.versions import closes_known_before, pack_versions
 from marketframe.scratch import materialize
 from marketframe.sources.changing import Changing, Latest, SessionFacts, Sessions
-from marketframe.streaming.answers import Answer, sessions_of
+from marketframe.sources.table import WHOLE
+from marketframe.streaming.answers import Answer, in_sessions, sessions_of
 from marketframe.streaming.outputs import Destination, LiveResult
 
 ACCOUNT_SESSION = ("account_id", "session_date")
@@ -39,13 +40,13 @@ def account_values(ticks: DataFrame, positions: Changing, destination: Destinati
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prices.append(batch, batch_id)
-        version = lots.refresh()
+        stamps = {WHOLE: lots.refresh()}
         affected = lots.rows
-        if answer.rests_on(version):
+        if not answer.outdated(stamps):
             traded = prices.read_last_write().select("sym")
             holders = lookup_join(affected, traded, ["sym"], "left_semi").select("account_id")
             affected = lookup_join(affected, holders.distinct(), ["account_id"], "left_semi")
-        answer.commit(_value(affected, prices.read()), batch_id, version)
+        answer.commit(_value(affected, prices.read()), batch_id, stamps)
 
     return answer.follow(_trades(ticks).drop("session_date"), handle)
 
@@ -55,30 +56,34 @@ def account_profits(
 ) -> LiveResult:
     """Keep each account's gain per session, from the close known before it, in `profits`.
 
-    A batch recomputes a new session whole, and of others the accounts that hold one of its
-    symbols. New positions or typed `bars` may concern any session, so they renew all.
+    A batch recomputes the accounts that hold one of its symbols. A session is recomputed whole if
+    it is new, or if positions or typed `bars` have changed that were known by then.
     """
     lots = SessionFacts(positions, _held_in)
     bases = SessionFacts(bars.then(pack_versions), closes_known_before)
     prices = destination.table("prices", F.col("session_date"), LAST_TRADE)
-    answer = Answer(destination, "profits", ACCOUNT_SESSION, F.col("session_date"))
+    answer = Answer(destination, "profits", ACCOUNT_SESSION, "session_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prices.append(batch, batch_id)
-        version = f"{lots.refresh()}-{bases.refresh()}"
-        is_current = answer.rests_on(version)
-        traded = prices.read_last_write().select(*SYMBOL_SESSION)
-        sessions = sessions_of(traded) if is_current else set(map(as_date, prices.partitions()))
+        held, closed = (facts.stamps(prices.partitions()) for facts in (lots, bases))
+        stamps = {session: f"{held[session]} {closed[session]}" for session in held}
+        outdated = answer.outdated_sessions(stamps)
+        traded = prices.read_last_write().select(*SYMBOL_SESSION).where(~in_sessions(outdated))
+        sessions = sessions_of(traded) | outdated
+        if not sessions and answer.table.exists():
+            return
         affected = lots.covering(sessions)
-        if is_current and sessions <= set(map(as_date, answer.table.partitions())):
+        if sessions != outdated:
             holders = lookup_join(affected, traded, SYMBOL_SESSION, "left_semi")
             holders = holders.select(*ACCOUNT_SESSION).distinct()
-            affected = lookup_join(affected, holders, ACCOUNT_SESSION, "left_semi")
+            of_holders = lookup_join(affected, holders, ACCOUNT_SESSION, "left_semi")
+            affected = affected.where(in_sessions(outdated)).unionByName(of_holders)
         based = prices.read(sessions).join(bases.covering(sessions), list(SYMBOL_SESSION))
         moves = based.select(*SYMBOL_SESSION, (F.col("price") - F.col("close")).alias("move"))
         profit = F.zeroifnull(F.sum(F.col("shares") * F.col("move"))).alias("profit")
         accounts = lookup_join(affected, moves, SYMBOL_SESSION, "left").groupBy(*ACCOUNT_SESSION)
-        answer.commit(accounts.agg(*_position_counts("move"), profit), batch_id, version)
+        answer.commit(accounts.agg(*_position_counts("move"), profit), batch_id, stamps)
 
     return answer.follow(_trades(ticks), handle)
 

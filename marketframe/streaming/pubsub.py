@@ -1,26 +1,24 @@
 """Publishing ticks to the subscribers that asked for their symbols."""
 
-import uuid
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
+from marketframe.functions.dates import as_date
 from marketframe.operators.joins import lookup_join
 from marketframe.scratch import materialize
 from marketframe.sources.changing import Changing
 from marketframe.sources.files import FilePath
-from marketframe.sources.table import no_rows
-from marketframe.streaming.outputs import Destination, LiveResult
+from marketframe.sources.schemas import SCHEMAS
+from marketframe.streaming.mailboxes import MailLog, Span, closes_span
+from marketframe.streaming.outputs import BatchHandler, Chore, Destination, LiveResult
 
 TRADE_TABLE = "trade"
 ALL_SYMBOLS = "*"
-# Subscribers share folders, or every micro-batch would write a file for each of them. A batch
-# takes the most of these that it can fill.
-MAILBOX_COUNTS = tuple(2**power for power in range(11))
-# A delivery takes about ten bytes when stored, so a full mailbox is a file of some 20 MB.
-DELIVERIES_PER_MAILBOX = 2_000_000
-DELIVERIES_PER_WRITER = 200_000
+SUBSCRIBER = StructField("subscriber_id", LongType())
 
 
 def subscribe(trades: DataFrame, symbols: Sequence[str] | None, symbol: str = "sym") -> DataFrame:
@@ -52,20 +50,6 @@ def fan_out(trades: DataFrame, routes: DataFrame, symbol: str = "sym") -> DataFr
     return delivered.select("subscriber_id", *trades.columns)
 
 
-def into_mailboxes(deliveries: DataFrame, n_deliveries: int) -> DataFrame:
-    """Add each delivery's `mailbox`, and lay the rows out so that writing them gives few files.
-
-    Each of several mailboxes is written by one task, unless wildcard subscribers make it too
-    large. A batch that fills only one is not shuffled; a few tasks write it side by side.
-    """
-    n_filled = n_deliveries // DELIVERIES_PER_MAILBOX
-    n_mailboxes = max((count for count in MAILBOX_COUNTS if count <= n_filled), default=1)
-    addressed = deliveries.withColumn("mailbox", _mailbox(F.col("subscriber_id"), n_mailboxes))
-    if n_mailboxes == 1:
-        return addressed.coalesce(1 + n_deliveries // DELIVERIES_PER_WRITER)
-    return addressed.hint("rebalance", "mailbox")
-
-
 def unserved_subscriptions(subscriptions: DataFrame, trade_log: DataFrame) -> DataFrame:
     """Each distinct request that no logged trade matches, with the `reason`.
 
@@ -88,70 +72,93 @@ def unserved_subscriptions(subscriptions: DataFrame, trade_log: DataFrame) -> Da
 
 
 def append_trades(trades: DataFrame, destination: Destination, echo: bool = False) -> LiveResult:
-    """Append every trade as it comes to the table `trades`, which has no key."""
-    appended = destination.append("trades", trades)
+    """Append every trade as it comes to the log `trades`: no key, and a folder per session."""
+    appended = destination.append("trades", trades, partition_by=["session_date"])
     return appended.alongside(destination.echo(trades)) if echo else appended
 
 
+def read_trade_log(
+    spark: SparkSession, folder: str, sessions: Iterable[dt.date | str] | None = None
+) -> DataFrame:
+    """The trades that a job has logged in its folder; of some sessions, from their files alone."""
+    logged = Destination(spark, folder).appended("trades", DataType.fromDDL(SCHEMAS["trade_ticks"]))
+    if sessions is None:
+        return logged
+    return logged.where(F.col("session_date").isin(list(map(as_date, sessions))))
+
+
 def deliver(
     trades: DataFrame,
     subscriptions: Changing,
     destination: Destination,
     symbol: str = "sym",
-    echo: Sequence[int] = (),
+    then: BatchHandler | None = None,
 ) -> LiveResult:
-    """Append the `fan_out` to the folder `deliveries`, from which `read_deliveries` serves it.
+    """Append the `fan_out` to the job's `delivery_log`, and merge closed batches on the side.
 
     Each batch goes to those who are subscribed when it is first tried, and appears in one step.
-    What the subscribers in `echo` receive is also printed.
+    Its deliveries are handed to `then`, which may see them again after a stop.
     """
-    spark, folder = destination.spark, f"{destination.folder}/deliveries"
-    layout = no_rows(spark, trades.schema).selectExpr("bigint(NULL) AS subscriber_id", "*")
-
-    def read(path: str) -> DataFrame:
-        if not FilePath(spark, path).exists():
-            return layout
-        return spark.read.schema(layout.schema).parquet(path).select(layout.columns)
+    deliveries = delivery_log(destination.spark, destination.folder)
+    deliveries.create(StructType([SUBSCRIBER, *trades.schema]))
+    merging = Chore(deliveries.merge_closed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if FilePath(spark, f"{folder}/batch={batch_id + 1}").exists():
-            raise RuntimeError(f"{folder} is ahead of its stream; was the checkpoint lost?")
-        target = FilePath(spark, f"{folder}/batch={batch_id}")
-        if not target.exists():
+        if deliveries.holds(batch_id + 1):
+            raise RuntimeError(f"{deliveries.path} is ahead of its stream; is its checkpoint lost?")
+        if not deliveries.holds(batch_id):
             routes = _pinned_routes(subscriptions, destination, batch_id)
             taken = materialize(routes_taken(batch, routes, symbol))
             n_deliveries = taken.agg(F.sum("n_deliveries")).first()[0] or 0
-            addressed = into_mailboxes(fan_out(batch, taken, symbol), n_deliveries)
-            draft = f"{destination.folder}/drafts/{uuid.uuid4().hex}"
-            addressed.write.partitionBy("mailbox").parquet(draft)
-            target.publish(FilePath(spark, draft))
-        for subscriber_id in echo:
-            read(str(target)).where(F.col("subscriber_id") == subscriber_id).show(truncate=False)
+            deliveries.append(batch_id, fan_out(batch, taken, symbol), n_deliveries)
+        if closes_span(batch_id):
+            merging.request()
+        if then is not None:
+            then(deliveries.scan([Span(batch_id)]).drop("batch"), batch_id)
 
     running = destination.each_batch("deliveries", trades, handle)
-    return LiveResult(running.queries, lambda: read(folder))
+    return LiveResult([*running.queries, merging], lambda: deliveries.read().drop("batch"))
 
 
 def publish(
     trades: DataFrame, subscriptions: Changing, destination: Destination, echo: Sequence[int] = ()
 ) -> LiveResult:
-    """Log every trade, wanted or not, and deliver it. The result is all deliveries."""
-    deliveries = deliver(trades, subscriptions, destination, echo=echo)
+    """Log every trade, wanted or not, and deliver it. The result is all deliveries.
+
+    What the subscribers in `echo` receive is also printed.
+    """
+
+    def show(delivered: DataFrame, batch_id: int) -> None:
+        for subscriber_id in echo:
+            delivered.where(F.col("subscriber_id") == subscriber_id).show(truncate=False)
+
+    deliveries = deliver(trades, subscriptions, destination, then=show if echo else None)
     return deliveries.alongside(append_trades(trades, destination))
 
 
+def delivery_log(spark: SparkSession, folder: str) -> MailLog:
+    """The deliveries in a job's folder, from which an `Inbox` takes them."""
+    return MailLog(spark, f"{folder}/deliveries")
+
+
 def read_deliveries(spark: SparkSession, folder: str, subscriber_id: int) -> DataFrame:
-    """One subscriber's rows from a job's folder, without reading the other mailboxes."""
-    subscriber = F.lit(subscriber_id).cast("long")
-    in_mailbox = F.col("mailbox").isin([_mailbox(subscriber, count) for count in MAILBOX_COUNTS])
-    deliveries = spark.read.parquet(f"{folder}/deliveries").where(in_mailbox)
-    return deliveries.where(F.col("subscriber_id") == subscriber).drop("batch", "mailbox")
+    """All of one subscriber's rows from a job's folder, without reading the other mailboxes."""
+    return delivery_log(spark, folder).read(subscriber_id).drop("batch")
+
+
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """What a job's deliveries no longer need: merged batches, and the routes noted for retries."""
+    deliveries, pins = delivery_log(spark, folder), f"{folder}/routes/batches"
+    end = deliveries.end()
+    noted = (int(name.removesuffix(".txt")) for name in FilePath(spark, pins).children("*.txt"))
+    spent = [f"{pins}/{batch_id}.txt" for batch_id in sorted(noted) if batch_id < end]
+    return [*deliveries.superseded_folders(), *spent]
 
 
-def delivery_summary(deliveries: DataFrame) -> DataFrame:
-    """Per subscriber and session, how many ticks and symbols it got, and the first and last."""
-    return deliveries.groupBy("subscriber_id", "session_date").agg(
-        F.count("*").alias("n_ticks"),
+def delivery_summary(deliveries: DataFrame, per: str = "session_date") -> DataFrame:
+    """Per subscriber and value of `per`: how many ticks and symbols, and the first and last."""
+    return deliveries.groupBy("subscriber_id", per).agg(
+        F.count("tick_id").alias("n_ticks"),
         F.count_distinct("sym").alias("n_symbols"),
         F.min("tick_id").alias("first_tick_id"),
         F.max("tick_id").alias("last_tick_id"),
@@ -172,10 +179,3 @@ def _pinned_routes(subscriptions: Changing, destination: Destination, batch_id:
 
 def _topics(symbol: str) -> Column:
     return F.explode(F.array_distinct(F.array(symbol, F.lit(ALL_SYMBOLS)))).alias("topic")
-
-
-def _mailbox(subscriber_id: Column, n_mailboxes: int) -> Column:
-    """Mailboxes are numbered from their count on, so a number also tells how many there were."""
-    if n_mailboxes == 1:
-        return F.lit(1)  # A constant spares the writer its sort.
-    return n_mailboxes + F.pmod(F.hash(subscriber_id), F.lit(n_mailboxes))

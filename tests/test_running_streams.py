@@ -16,7 +16,7 @@ from marketframe.cli import jobs
 from marketframe.plans import live
 from marketframe.sources.files import FilePath
 from marketframe.sources.table import Table
-from marketframe.streaming import pubsub
+from marketframe.streaming import mailboxes, pubsub
 from marketframe.streaming.outputs import LiveResult
 from tests.compare import assert_same_rows, stated
 from tests.market import RUN_DATE, at, daily_bar, land, position, tick, update
@@ -208,7 +208,7 @@ def test_a_retried_batch_goes_to_the_subscribers_of_its_first_try(spark, tmp_pat
 def test_a_batch_writes_a_file_per_mailbox_that_it_can_fill(
     spark, tmp_path, settings, monkeypatch, per_mailbox, most_files
 ):
-    monkeypatch.setattr(pubsub, "DELIVERIES_PER_MAILBOX", per_mailbox)
+    monkeypatch.setattr(mailboxes, "DELIVERIES_PER_MAILBOX", per_mailbox)
     landing = land(tmp_path / "in", subscriptions=[(n, "trade", str(n % 20)) for n in range(3200)])
     for part in range(4):
         ticks = [tick(n, "10:00", str(n % 20), 1.0) for n in range(50 * part, 50 * part + 50)]
