@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one of them, or read what one has saved."""
+"""The command line: run a job, read what jobs have saved, or keep the archive of bars."""
 
 import argparse
 import importlib
@@ -10,16 +10,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketframe import plans
 from marketframe.config import FeatureConfig, Settings
 from marketframe.functions.dates import as_date
 from marketframe.session import build_session
-from marketframe.sources.landing import FORMAT_OPTIONS
+from marketframe.sources.bar_archive import BarArchive
+from marketframe.sources.landing import FORMAT_OPTIONS, read_table
 from marketframe.sources.table import Table
+from marketframe.streaming import pubsub
+from marketframe.streaming.inbox import Inbox
 
 Job = Callable[..., DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def jobs() -> dict[str, Job]:
@@ -42,10 +46,38 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("marketframe").setLevel(logging.INFO)
     if given.command == "list":
         print("\n".join(_describe(name, job) for name, job in jobs().items()))
-    elif given.command == "read":
-        _present(Table(build_session(given.master), given.path).read(given.partition), given)
-    else:
+    elif given.command == "run":
         _present(_run_job(given, parser), given)
+    else:
+        given.carry_out(build_session(given.master), given)
+
+
+def _read_table(spark: SparkSession, given: argparse.Namespace) -> None:
+    _present(Table(spark, given.path).read(given.partition), given)
+
+
+def _read_trades(spark: SparkSession, given: argparse.Namespace) -> None:
+    _present(pubsub.read_trade_log(spark, given.folder, given.sessions), given)
+
+
+def _take_deliveries(spark: SparkSession, given: argparse.Namespace) -> None:
+    inbox = Inbox(pubsub.delivery_log(spark, given.folder), given.inbox)
+    if given.follow:
+        for news in inbox.follow(given.subscribers):
+            news.show(given.show, truncate=False)
+    else:
+        _present(inbox.take(given.subscribers), given)
+        inbox.tidy()
+
+
+def _file_bars(spark: SparkSession, given: argparse.Namespace) -> None:
+    delivery = read_table(spark, given.path, "daily_bars", given.source_format)
+    is_new = BarArchive(spark, given.archive).file(given.name or given.path, delivery)
+    print("filed" if is_new else "already filed")
+
+
+def _read_bars(spark: SparkSession, given: argparse.Namespace) -> None:
+    _present(BarArchive(spark, given.archive).read(given.tickers, given.start, given.end), given)
 
 
 def _describe(name: str, job: Job) -> str:
@@ -77,8 +109,9 @@ def _present(result: DataFrame, given: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    shared = argparse.ArgumentParser(add_help=False, parents=[session])
     shared.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     shared.add_argument("--save-format", choices=FORMAT_OPTIONS, default="parquet")
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise print rows")
@@ -86,10 +119,40 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the jobs and their options")
-    read = commands.add_parser("read", parents=[shared], help="read a table that a job has saved")
+    _add_job_arguments(commands.add_parser("run", parents=[shared], help="run a job"))
+
+    def command(
+        name: str, carry_out: Command, summary: str, options: argparse.ArgumentParser = shared
+    ) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=[options], help=summary)
+        added.set_defaults(carry_out=carry_out)
+        return added
+
+    read = command("read", _read_table, "read a table that a job has saved")
     read.add_argument("path", help="the table's folder, as logged by the job")
     read.add_argument("--partition", nargs="+", help='only these, e.g. a date or "quarantine"')
-    _add_job_arguments(commands.add_parser("run", parents=[shared], help="run a job"))
+
+    trades = command("trades", _read_trades, "read the trade log of a publisher or subscriber")
+    trades.add_argument("folder", help="the job's folder, which holds `trades`")
+    trades.add_argument("--sessions", type=as_date, nargs="+", metavar="DATE", help="only these")
+
+    take = command("take", _take_deliveries, "take subscribers' new deliveries into their inbox")
+    take.add_argument("folder", help="the publisher's folder, which holds `deliveries`")
+    take.add_argument("inbox", help="the folder of the subscribers' own tables and places")
+    take.add_argument("subscribers", type=int, nargs="+", metavar="subscriber")
+    take.add_argument("--follow", action="store_true", help="keep taking, and print each read")
+
+    file = command("file", _file_bars, "file a delivery of daily bars in an archive", session)
+    file.add_argument("archive", help="the archive's folder")
+    file.add_argument("path", help="the delivered file or folder")
+    file.add_argument("--name", help="what tells this delivery from others; by default its path")
+    file.add_argument("--source-format", choices=FORMAT_OPTIONS, default="parquet")
+
+    bars = command("bars", _read_bars, "read a range of dates from an archive")
+    bars.add_argument("archive", help="the archive's folder")
+    bars.add_argument("start", type=as_date)
+    bars.add_argument("end", type=as_date)
+    bars.add_argument("--tickers", nargs="+", metavar="TICKER", help="only these")
     return parser
 
 
@@ -116,6 +179,7 @@ def _add_job_arguments(run: argparse.ArgumentParser) -> None:
         help="a table that lies outside the data folder",
     )
     inputs.add_argument("--source-format", choices=FORMAT_OPTIONS)
+    inputs.add_argument("--bar-archive", metavar="PATH", help="take the history from this archive")
     inputs.add_argument("--run-date", type=as_date, help="the morning to run for")
     inputs.add_argument("--start", type=as_date, help="first date of the history")
     inputs.add_argument("--end", type=as_date, help="last date of the history")
@@ -136,6 +200,9 @@ def _add_job_arguments(run: argparse.ArgumentParser) -> None:
     streams = run.add_argument_group("streams")
     streams.add_argument("--trigger", metavar="INTERVAL", help='keep polling, e.g. "10 seconds"')
     streams.add_argument("--files-per-batch", type=int)
+    streams.add_argument(
+        "--use-saved-technicals", action="store_true", help="those that technicals_refresh keeps"
+    )
 
 
 def _assignment(text: str) -> tuple[str, str]:
