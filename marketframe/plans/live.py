@@ -6,6 +6,7 @@ history take effect from the next micro-batch on, without a restart. So does a n
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,30 @@ def tick_subscriber_table(
     return run.follow(append, run.destination(target, symbols=symbols), "trade_ticks").finish()
 
 
+def session_replay(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    subscribers: Sequence[int] | None = None,
+    publisher: str | None = None,
+) -> DataFrame:
+    """Give subscribers that joined late, or lost their table, the run date's ticks so far.
+
+    They come from that session's files in the trade log of the folder `publisher`. Without one,
+    the log of `append_trades` is brought up to date and used.
+    """
+    run = Run(spark, data_dir, replace(settings, trigger=None))
+    if publisher is None:
+        destination = run.destination("trade_log")
+        run.follow(pubsub.append_trades, destination, "trade_ticks").wait()
+        publisher = destination.folder
+    requests = run.table("subscriptions")
+    if subscribers is not None:
+        requests = requests.where(F.col("subscriber_id").isin(list(map(int, subscribers))))
+    return pubsub.replay(pubsub.read_trade_log(spark, publisher, [settings.run_date]), requests)
+
+
 def tick_listener(
     spark: SparkSession,
     data_dir: str,
@@ -166,6 +191,19 @@ def stream_bar_upsert(
     return run.follow(bars.upsert_bars, run.destination("merged_bars"), "daily_bars").finish()
 
 
+def stream_bar_archive(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """File raw bars by month as they land, and list what each month holds.
+
+    With a `bar_archive` in the settings, that is the archive which is kept current.
+    """
+    run = Run(spark, data_dir, settings)
+    file = partial(bars.file_bars, path=settings.bar_archive)
+    destination = run.destination("bar_filing", archive=settings.bar_archive)
+    return run.follow(file, destination, "daily_bars").finish()
+
+
 def stream_opening_gaps(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

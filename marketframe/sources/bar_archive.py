@@ -75,6 +75,16 @@ class BarArchive:
         )
         return reduce(DataFrame.union, named)
 
+    def inventory(self) -> DataFrame:
+        """What each `month` holds, and when it last grew. The quarantine has no month."""
+        months = self._table.read().groupBy(F.trunc("date", "month").alias("month"))
+        return months.agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("ticker").alias("n_tickers"),
+            F.size(F.collect_set("date")).cast("long").alias("n_dates"),
+            F.max("received_on").alias("last_received_on"),
+        )
+
     def compact(self, start: Bound, end: Bound) -> None:
         """Rewrite the months of a range, over which many deliveries have scattered small files."""
         first, last = as_date(start).replace(day=1), as_date(end)

@@ -14,6 +14,9 @@ from marketframe.columns import KEYS, PRICES
 from marketframe.functions.dates import MINUTE_MS, slot_start, timestamp_at
 from marketframe.operators.bars import has_price, normalize_bars
 from marketframe.operators.ticks import in_trade_order, regular_ticks, traded_at, valid_ticks
+from marketframe.sources.bar_archive import BarArchive
+from marketframe.sources.snapshots import fingerprint
+from marketframe.sources.table import no_rows
 from marketframe.streaming.archive import admit, archive_table
 from marketframe.streaming.outputs import Destination, LiveResult
 
@@ -96,6 +99,25 @@ def upsert_bars(raw: DataFrame, destination: Destination) -> LiveResult:
     return kept.view(lambda bars: bars.select(*KEYS, *PRICES, "n_rows", "last_received_on"))
 
 
+def file_bars(raw: DataFrame, destination: Destination, path: str | None = None) -> LiveResult:
+    """File each batch of landed bars as a delivery in a `BarArchive`; the result is its inventory.
+
+    The archive lies at `path`, or else in the job's folder as `archive`.
+    """
+    archive = BarArchive(destination.spark, path or f"{destination.folder}/archive")
+    stream_name = fingerprint({"folder": destination.folder})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        archive.file(f"{stream_name}-{batch_id}", batch)
+
+    def read() -> DataFrame:
+        if not (archive.deliveries() or destination.trigger):
+            handle(no_rows(destination.spark, raw.schema), -1)
+        return archive.inventory()
+
+    return LiveResult(destination.each_batch("archive", raw, handle).queries, read)
+
+
 def _trade_bars(
     ticks: DataFrame,
     destination: Destination,

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from marketframe.functions.dates import as_date
 from marketframe.operators.joins import lookup_join
+from marketframe.operators.ticks import unique_ticks
 from marketframe.scratch import materialize
 from marketframe.sources.changing import Changing
 from marketframe.sources.files import FilePath
@@ -87,6 +88,11 @@ def read_trade_log(
     return logged.where(F.col("session_date").isin(list(map(as_date, sessions))))
 
 
+def replay(logged: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each logged tick once for every subscriber that wants it now, whoever got it at the time."""
+    return fan_out(unique_ticks(logged), routes_of(subscriptions))
+
+
 def deliver(
     trades: DataFrame,
     subscriptions: Changing,

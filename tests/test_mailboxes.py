@@ -156,5 +156,9 @@ def test_one_session_of_the_trade_log_is_read_from_its_own_files(spark, tmp_path
     with unreadable(file for file in logged.inputFiles() if str(RUN_DATE) in file):
         assert ticks_in(pubsub.read_trade_log(spark, folder, [yesterday])) == [2, 4]
         cli.main(["trades", folder, "--sessions", "20181030"])
+        land(tmp_path, subscriptions=[(7, "trade", "A"), (8, "trade", "*")])
+        earlier = replace(settings, run_date=yesterday)
+        replayed = live.session_replay(spark, landing, earlier, subscribers=[7], publisher=folder)
+        assert ticks_in(replayed) == [2, 4]
     assert capsys.readouterr().out.count("5.25") == 2
     assert ticks_in(pubsub.read_trade_log(spark, folder)) == [1, 2, 3, 4]

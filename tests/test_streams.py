@@ -37,6 +37,7 @@ STOPPED_AT = {
     "stream_moving_average": "averages",
     "stream_trading_bursts": "archive",
     "stream_bar_upsert": "bars",
+    "stream_bar_archive": "archive",
     "stream_opening_gaps": "opens",
     "stream_move_alerts": "alerts",
     "stream_account_values": "prices",
@@ -60,7 +61,7 @@ def forget_last_batches(settings):
 @pytest.mark.parametrize("name", STOPPED_AT)
 def test_batches_restarts_and_stops_do_not_change_the_result(spark, tmp_path, settings, name):
     market, job = awkward_market(), jobs()[name]
-    streamed = ["daily_bars"] if name == "stream_bar_upsert" else STREAMED
+    streamed = ["daily_bars"] if name.startswith("stream_bar_") else STREAMED
     landing = land(tmp_path / "in", **{t: rows for t, rows in market.items() if t not in streamed})
 
     def deliver(third):
