@@ -12,6 +12,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -173,7 +174,10 @@ class Table:
         ]
         if not due:
             return base
-        return self._write(self.read(due), base, base.writes.keys() - due, base.batch_id)
+        # New parameters describe the rows still to come, and must not be noted before those.
+        as_noted = copy(self)
+        as_noted._parameters = base.parameters
+        return as_noted._write(self.read(due), base, base.writes.keys() - due, base.batch_id)
 
     def _write(
         self, rows: DataFrame, base: Commit, kept: Iterable[str], batch_id: int | None = None

@@ -102,6 +102,15 @@ def test_totals_are_combined_on_read_until_a_busy_partition_is_due(spark, table,
         assert len(table.superseded_folders()) == n_superseded
 
 
+def test_compaction_notes_no_parameters_ahead_of_their_rows(spark, table, monkeypatch):
+    monkeypatch.setattr("marketframe.sources.table.MAX_WRITES_WHEN_BUSY", 0)
+    Table(spark, table.path, parameters={"step": 1}).append(rows(spark, (1, 1)))
+    failing = rows(spark, (1, 2)).where(F.raise_error("made-up stop").isNull())
+    with pytest.raises(Exception, match="made-up stop"):
+        Table(spark, table.path, parameters={"step": 2}).append(failing)
+    assert table.superseded_folders() and table.saved_parameters() == {"step": 1}
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     file = FilePath(spark, str(tmp_path / "note"))
     file.publish_text("first ö")
