@@ -13,6 +13,7 @@ from marketframe.cli import jobs
 from marketframe.plans import live, upkeep
 from marketframe.plans.run import Run
 from marketframe.sources.table import Table
+from marketframe.streaming.outputs import LiveResult
 from tests.compare import assert_same_rows, stated
 from tests.market import at, awkward_market, daily_bar, land, tick, update, weekdays
 from tests.stops import stopping_after_commit
@@ -72,6 +73,26 @@ def test_a_late_close_withdraws_a_false_alert_and_raises_a_missed_one(
     assert table("alerts").read([MONDAY]).inputFiles() == mondays
 
 
+def test_a_running_stream_rejudges_its_ticks_when_only_bars_land(spark, tmp_path, settings):
+    landing = land(tmp_path, daily_bars=[], trade_ticks=[tick(1, "10:00", "A", 10.5)])
+    with patch.object(LiveResult, "finish", lambda result: result):
+        running = live.stream_move_alerts(spark, landing, replace(settings, trigger="0 seconds"))
+
+    def breaches(**tables):
+        land(tmp_path, **tables)
+        running.catch_up()
+        return running.read()["tick_id", "n_breaches"].collect()
+
+    try:
+        assert breaches() == []
+        assert breaches(daily_bars=HISTORY) == [(1, 1)]
+        again = [tick(1, "10:00", "A", 10.5), tick(2, "09:00", "A", 10.6)]
+        assert breaches(trade_ticks=again) == [(2, 2)]
+        assert breaches(daily_bars=[daily_bar("A", TUESDAY, 10.5)]) == []
+    finally:
+        running.stop()
+
+
 def test_gaps_rewrite_only_the_rows_that_a_correction_changes(spark, tmp_path, settings, table):
     def written(*bars):
         live.stream_opening_gaps(spark, land(tmp_path, daily_bars=bars), settings)
