@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.phrase_counts import SLOTS_PER_MARK, Mark, count_marked, count_words
 from marketframe.llm.texts import document_text
-from marketframe.operators.joins import lookup_join
+from marketframe.operators.joins import lookup_join, split_join
 from marketframe.scratch import materialize, small_table
 
 UNDETERMINED = "und"
@@ -135,7 +135,7 @@ def _marks(taken: DataFrame, frontier: DataFrame, frequent: DataFrame) -> DataFr
         rows.select("lang", "phrase", F.lit(int(mark)).alias("mark"))
         for mark, rows in phrases.items()
     )
-    return reduce(DataFrame.union, marked).hint("rebalance")
+    return reduce(DataFrame.union, marked)
 
 
 def _unabsorbed(taken: DataFrame, counts: DataFrame, search: CollocationSearch) -> DataFrame:
@@ -150,7 +150,8 @@ def _unabsorbed(taken: DataFrame, counts: DataFrame, search: CollocationSearch)
 
 
 def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    cuts = lookup_join(_cuts(candidates), counts.toDF("lang", "tail", "r"), ["lang", "tail"])
+    tails = counts.toDF("lang", "tail", "r")
+    cuts = split_join(_cuts(materialize(candidates)), tails, ["lang", "tail"])
     cuts = cuts.withColumns(
         {"a": F.element_at("prefixes", -1), "l": F.element_at("prefixes", F.col("cut"))}
     )

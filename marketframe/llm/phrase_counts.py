@@ -8,6 +8,7 @@ exact as well. Counting itself goes by the words and never by their hashes.
 import re
 import string
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from enum import IntFlag
 
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 
 from marketframe.scratch import materialize
 
-BLOCK_BYTES = 1 << 22
+# The arrays of a block this small stay in the processor's cache.
+BLOCK_BYTES = 1 << 18
+PHRASES_PER_TALLY = 1 << 20
+MARKS_PER_TASK = 1_000_000
 SLOTS_PER_MARK = 8
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(
@@ -55,8 +59,8 @@ class Words:
         self._padded = b"\n" + block + b"\n" * 8
         data = np.frombuffer(self._padded, np.uint8)
         is_gap = (data == _SPACE) | (data == _BREAK)
-        self._edges = np.flatnonzero(is_gap[1:] != is_gap[:-1]) + 1
-        self.starts, self._ends = self._edges[0::2], self._edges[1::2]
+        edges = np.flatnonzero(is_gap[1:] != is_gap[:-1]) + 1
+        self.starts, self._ends = edges[0::2], edges[1::2]
         self.has_next = (data[self._ends] == _SPACE) & ~is_gap[self._ends + 1]
 
     def hashes(self) -> np.ndarray:
@@ -68,12 +72,16 @@ class Words:
         hashes[long] += eights[self._ends[long] - 8] * _MIXERS[1] + sizes[long].astype(np.uint64)
         return (hashes ^ hashes >> np.uint64(32)) + self._seed
 
-    def phrases(self, firsts: np.ndarray, n_words: int) -> pa.Array:
-        """The phrases of `n_words` that start with the words of these numbers."""
-        buffers = pa.py_buffer(self._edges), pa.py_buffer(self._padded)
-        words_and_gaps = pa.LargeStringArray.from_buffers(len(self._edges) - 1, *buffers)
-        parts = [words_and_gaps.take(2 * (firsts + skip)) for skip in range(n_words)]
-        return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
+    def phrases(self, firsts: np.ndarray, n_words: int) -> Iterator[pa.Array]:
+        """The phrases of `n_words` that start with the words of these ascending numbers.
+
+        Every so many of them cannot overlap, and so alternate with gaps in the block's own bytes.
+        """
+        for apart in (firsts[skip::n_words] for skip in range(min(n_words, len(firsts)))):
+            edges = np.column_stack((self.starts[apart], self._ends[apart + n_words - 1]))
+            buffers = pa.py_buffer(edges), pa.py_buffer(self._padded)
+            with_gaps = pa.LargeStringArray.from_buffers(edges.size - 1, *buffers)
+            yield with_gaps.take(np.arange(0, edges.size, 2))
 
 
 Chooser = Callable[[Words], Iterator[tuple[np.ndarray, int]]]
@@ -102,14 +110,20 @@ def count_marked(
 
 def _counted(texts: DataFrame, choose: Chooser, max_words: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met, n_met, totals = defaultdict(list), 0, Counter()
         for lang, rows in _by_language(batches):
             for block, n_own_bytes in _blocks(_plain_bytes(rows["text"]), max_words - 1):
                 words = Words(lang, block)
-                if n_own := int(words.starts.searchsorted(n_own_bytes, "right")):
-                    yield _rows(lang, pa.array([""]), pa.array([n_own]))
-                    for firsts, n_words in choose(words):
-                        tally = words.phrases(firsts[firsts < n_own], n_words).value_counts()
-                        yield _rows(lang, *tally.flatten())
+                n_own = int(words.starts.searchsorted(n_own_bytes, "right"))
+                totals[lang] += n_own
+                for firsts, n_words in choose(words):
+                    met[lang] += words.phrases(firsts[: firsts.searchsorted(n_own)], n_words)
+                    n_met += len(firsts)
+                if n_met >= PHRASES_PER_TALLY:
+                    yield from _tallied(met)
+                    met, n_met = defaultdict(list), 0
+        yield from _tallied(met)
+        yield from (_rows(lang, pa.array([""]), pa.array([n])) for lang, n in totals.items() if n)
 
     tallies = texts.mapInArrow(count, "lang string, phrase string, count long")
     return tallies.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
@@ -140,7 +154,8 @@ def _marked(words: Words, table: np.ndarray, max_words: int) -> Iterator[tuple[n
 
 def _mark_table(marks: DataFrame, max_bytes: int) -> np.ndarray:
     """A byte of marks per slot. Spark folds them into longs, of which there are boundedly many."""
-    n_slots = 1 << max(3, min(SLOTS_PER_MARK * 2 * marks.count(), max_bytes).bit_length() - 1)
+    n_marks = marks.count()
+    n_slots = 1 << max(3, min(SLOTS_PER_MARK * 2 * n_marks, max_bytes).bit_length() - 1)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, rows in _by_language(batches):
@@ -148,7 +163,7 @@ def _mark_table(marks: DataFrame, max_bytes: int) -> np.ndarray:
                 bits = rows["mark"].to_numpy().astype(np.int64) << slots % 8 * 8
                 yield pa.record_batch({"long": slots // 8, "bits": bits})
 
-    placed = marks.mapInArrow(place, "long long, bits long")
+    placed = marks.coalesce(1 + n_marks // MARKS_PER_TASK).mapInArrow(place, "long long, bits long")
     numbers, bits = placed.groupBy("long").agg(F.bit_or("bits")).toArrow().columns
     table = np.zeros(n_slots // 8, "<i8")
     table[numbers.to_numpy()] = bits.to_numpy()
@@ -178,7 +193,10 @@ def _plain_bytes(texts: pa.Array) -> bytes:
 
 def _blocks(data: bytes, n_words_ahead: int) -> Iterator[tuple[bytes, int]]:
     """Stretches of bounded size, each with its length before the few words that it looks ahead."""
-    data, start = _SPACES.sub(b" ", data), 0
+    is_space = np.frombuffer(data, np.uint8) == _SPACE
+    if (is_space[1:] & is_space[:-1]).any():
+        data = _SPACES.sub(b" ", data)
+    start = 0
     ahead = re.compile(rb"(?: [^ \n]+){0,%d}" % n_words_ahead)
     while start < len(data):
         end = _REST_OF_WORD.match(data, start + BLOCK_BYTES).end()
@@ -186,6 +204,12 @@ def _blocks(data: bytes, n_words_ahead: int) -> Iterator[tuple[bytes, int]]:
         start = end
 
 
+def _tallied(met: dict[str, list[pa.Array]]) -> Iterator[pa.RecordBatch]:
+    for lang, phrases in met.items():
+        if phrases:
+            yield _rows(lang, *pa.chunked_array(phrases).value_counts().flatten())
+
+
 def _rows(lang: str, phrases: pa.Array, counts: pa.Array) -> pa.RecordBatch:
     langs = pa.repeat(lang, len(phrases))
     return pa.record_batch({"lang": langs, "phrase": phrases.cast(pa.string()), "count": counts})
