@@ -38,7 +38,8 @@ class Changing:
 
 def files_version(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and dates of all files under the paths, which stay unopened."""
-    files = spark.read.option("recursiveFileLookup", True).load(list(paths), "binaryFile")
+    reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    files = reader.load(list(paths), "binaryFile")
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
