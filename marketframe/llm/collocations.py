@@ -32,6 +32,7 @@ FIRST_SHARE = 1 / 16
 WIDENING = 4
 BANDS_PER_DOUBLING = 64
 RANKING_LANES = 256
+WORDS_PER_TASK = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -77,20 +78,26 @@ def mine_collocations(
     is_total = F.col("phrase") == ""
     counted = materialize(count_words(texts).where(is_total | (F.col("count") >= search.min_count)))
     words, totals = counted.where(~is_total), counted.where(is_total)
-    n_words = totals.agg(F.sum("count")).first()[0]
+    n_words = totals.agg(F.sum("count")).first()[0] or 0
 
+    def saved(rows: DataFrame) -> DataFrame:
+        """A step saves several tables, so none takes more files than the corpus warrants."""
+        return materialize(rows.coalesce(1 + n_words // WORDS_PER_TASK))
+
+    words = saved(words)
+    roots = lookup_join(words, saved(totals).selectExpr("lang", "count AS n"), ["lang"])
     # `prefixes` holds the counts of a phrase's first word, first two words, and so on to its own.
-    roots = lookup_join(words, totals.selectExpr("lang", "count AS n"), ["lang"])
-    frontier = materialize(roots.select("lang", "phrase", "n", F.array("count").alias("prefixes")))
+    frontier = saved(roots.select("lang", "phrase", "n", F.array("count").alias("prefixes")))
     pairs, best, allowance = words.limit(0), small_table(docs.sparkSession, [], SCORED), 1
     while (last_band := _last_band(frontier, allowance, n_words, search)) is not None:
         taken, waiting = frontier.where(_band() <= last_band), frontier.where(_band() > last_band)
         marks = _marks(taken, frontier, words.union(pairs))
         limits = search.max_words, search.min_count, search.max_table_bytes
-        counts = count_marked(texts, marks, *limits)
-        survivors = _scored(_unabsorbed(taken, counts, search), counts.union(words))
-        best = materialize(_ranked(best.union(survivors), search.n_best).drop("rank"))
-        frontier = materialize(_promising(waiting.union(_grown(taken, counts)), best, search))
+        counts = saved(count_marked(texts, marks, *limits))
+        survivors = _scored(saved(_unabsorbed(taken, counts, search)), counts.union(words))
+        best = saved(_ranked(best.union(survivors), search.n_best).drop("rank"))
+        to_reach = saved(_last_scores(best, search.n_best))
+        frontier = saved(_promising(waiting.union(_grown(taken, counts)), to_reach))
         pairs, allowance = pairs.union(counts.where(_n_words() == 2)), allowance * WIDENING
     return _ranked(best, search.n_best).select("lang", "rank", *best.columns[1:])
 
@@ -151,7 +158,7 @@ def _unabsorbed(taken: DataFrame, counts: DataFrame, search: CollocationSearch)
 
 def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     tails = counts.toDF("lang", "tail", "r")
-    cuts = split_join(_cuts(materialize(candidates)), tails, ["lang", "tail"])
+    cuts = split_join(_cuts(candidates), tails, ["lang", "tail"])
     cuts = cuts.withColumns(
         {"a": F.element_at("prefixes", -1), "l": F.element_at("prefixes", F.col("cut"))}
     )
@@ -168,10 +175,14 @@ def _grown(taken: DataFrame, counts: DataFrame) -> DataFrame:
     return extensions.join(parents, ["lang", "head"]).select("lang", "phrase", "n", prefixes)
 
 
-def _promising(frontier: DataFrame, best: DataFrame, search: CollocationSearch) -> DataFrame:
+def _last_scores(best: DataFrame, n_best: int) -> DataFrame:
+    """For each language whose list is full, the score that a phrase has `to_reach`."""
     lists = best.groupBy("lang").agg(F.min("score").alias("to_reach"), F.count("*").alias("size"))
-    full = lists.where(F.col("size") == search.n_best).drop("size")
-    judged = lookup_join(frontier, full, ["lang"], "left")
+    return lists.where(F.col("size") == n_best).drop("size")
+
+
+def _promising(frontier: DataFrame, to_reach: DataFrame) -> DataFrame:
+    judged = lookup_join(frontier, to_reach, ["lang"], "left")
     return judged.where(score_bound() >= F.zeroifnull("to_reach")).select(frontier.columns)
 
 

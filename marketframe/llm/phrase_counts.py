@@ -18,11 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.scratch import materialize
-
 # The arrays of a block this small stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
-PHRASES_PER_TALLY = 1 << 20
+PHRASES_PER_TALLY = 1 << 19
 MARKS_PER_TASK = 1_000_000
 SLOTS_PER_MARK = 8
 PIECE_ENDS = ".,;:!?\n\v\f\r"
@@ -103,9 +101,7 @@ def count_marked(
     """
     table = texts.sparkSession.sparkContext.broadcast(_mark_table(marks, max_table_bytes))
     counts = _counted(texts, lambda words: _marked(words, table.value, max_words), max_words)
-    frequent = materialize(counts.where((F.col("count") >= min_count) & (F.col("phrase") != "")))
-    table.unpersist()
-    return frequent
+    return counts.where((F.col("count") >= min_count) & (F.col("phrase") != ""))
 
 
 def _counted(texts: DataFrame, choose: Chooser, max_words: int) -> DataFrame:
@@ -124,6 +120,7 @@ def _counted(texts: DataFrame, choose: Chooser, max_words: int) -> DataFrame:
                     met, n_met = defaultdict(list), 0
         yield from _tallied(met)
         yield from (_rows(lang, pa.array([""]), pa.array([n])) for lang, n in totals.items() if n)
+        pa.default_memory_pool().release_unused()
 
     tallies = texts.mapInArrow(count, "lang string, phrase string, count long")
     return tallies.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
