@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold 80% of the five-word shingles of an item of `benchmark`.
 
-    A shorter item has to be there whole. Null texts and texts without words stay,
-    and repeated rows share their fate.
+    A shorter item has to be there whole. Null texts and texts without words stay, and repeated
+    rows share their fate.
     """
     jobs.use_small_batches(spark)
     return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
