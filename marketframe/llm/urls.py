@@ -76,7 +76,7 @@ def filter_urls(
     list blocks nothing. Other columns are ignored.
 
     The filter has at most `max_blocks` blocks of 64 bytes. A longer list only sends more pages to
-    the exact join, in which a very common URL is spread over several tasks.
+    the exact join, in which a very common URL is spread over several tasks. Pages are read once.
     """
     canonical = canonical_url(F.col("url")).alias("canonical")
     keys = ["url_hash", "canonical"]
@@ -88,6 +88,8 @@ def filter_urls(
     host, path = _host(F.col("url")).alias("host"), _part(F.col("url"), 2).alias("path")
     parsed = pages.select("page_id", host, path, canonical).withColumn("url_hash", url_hash)
     probed = probe_filter(parsed, materialize(build_filter(entries, n_blocks)), n_blocks)
+    # Parsing costs far more than saving its result, in which only possible hits need their key.
+    probed = materialize(probed.withColumn("canonical", F.expr("if(may_be_listed, canonical, '')")))
     marks = entries.withColumn("is_listed", F.lit(True))
     checked = lookup_join(probed.where("may_be_listed"), marks, keys, "left")
     judged = checked.unionByName(probed.where("NOT may_be_listed"), allowMissingColumns=True)

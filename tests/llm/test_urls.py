@@ -69,6 +69,20 @@ def test_an_overfull_filter_and_a_hot_url_change_no_verdict(spark, no_broadcasts
     assert [row[4] for row in judged] == ["allow" if n % 2 else "block" for n in numbers]
 
 
+def test_pages_are_read_once(spark, no_broadcasts):
+    addresses = pages(spark, [f"http://example.org/{n}" for n in range(50)])
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    watched = addresses.select("page_id", "url").mapInArrow(counted, "page_id long, url string")
+    judged = tuples(urls.filter_urls(watched, addresses.where("page_id < 10")))
+    assert [row[4] for row in judged] == ["block"] * 10 + ["allow"] * 40 and n_read.value == 50
+
+
 @pytest.mark.parametrize("addresses", [[], ["http://example.org/"]])
 def test_an_empty_list_blocks_nothing(spark, addresses):
     judged = urls.filter_urls(pages(spark, addresses), pages(spark, []), RULES)
