@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.operators.joins import lookup_join
+from marketframe.operators.joins import fits_broadcast, lookup_join
 from marketframe.scratch import materialize
 
 BITS = 64
@@ -91,7 +91,10 @@ def hamming_links(
     entries = index.withColumn("is_probe", F.lit(False)).unionByName(
         probes.withColumn("is_probe", F.lit(True))
     )
-    entries = materialize(lookup_join(entries, crowded, ["part", "value"], "left"))
+    entries = lookup_join(entries, crowded, ["part", "value"], "left")
+    if not fits_broadcast(crowded):
+        # Entries are cheaper to work out again than to save, unless marking them took a shuffle.
+        entries = materialize(entries)
     ordinary = entries.where("count IS NULL")
     links = _verified(ordinary.where("is_probe"), ordinary.where("NOT is_probe"), max_distance)
     dense = entries.where("count IS NOT NULL").select("fingerprint").distinct()

@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -72,6 +73,18 @@ def test_links_connect_exactly_the_near_fingerprints(spark, distance, max_bucket
     assert smallest_reachable(found) == smallest_reachable(near)
 
 
+@pytest.mark.parametrize(("limit", "saves_probes"), [("1000000", False), ("0", True)])
+def test_probes_are_saved_only_if_very_many_buckets_are_crowded(spark, limit, saves_probes):
+    rows = spark.range(16).toDF("fingerprint")
+    with (
+        session_options(spark, {BROADCAST_SETTING: limit}),
+        patch.object(hamming, "materialize", wraps=hamming.materialize) as saved,
+    ):
+        links = hamming.hamming_links(rows, 2, max_bucket=3).collect()
+    assert {fingerprint for link in links for fingerprint in link} == set(range(16))
+    assert any("is_probe" in call.args[0].columns for call in saved.call_args_list) == saves_probes
+
+
 def test_thresholds_are_the_cheapest_that_add_up():
     rng = np.random.default_rng(0)
     costs = [np.vstack((np.zeros(50), rng.random((3, 50)).cumsum(axis=0))) for _ in range(3)]
