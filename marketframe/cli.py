@@ -57,7 +57,8 @@ def _read_table(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _read_trades(spark: SparkSession, given: argparse.Namespace) -> None:
-    _present(pubsub.read_trade_log(spark, given.folder, given.sessions), given)
+    logged = pubsub.read_trade_log(spark, given.folder, given.sessions)
+    _present(pubsub.subscribe(logged, given.symbols), given)
 
 
 def _take_deliveries(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -135,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     trades = command("trades", _read_trades, "read the trade log of a publisher or subscriber")
     trades.add_argument("folder", help="the job's folder, which holds `trades`")
     trades.add_argument("--sessions", type=as_date, nargs="+", metavar="DATE", help="only these")
+    trades.add_argument("--symbols", nargs="+", metavar="SYMBOL", help="only these")
 
     take = command("take", _take_deliveries, "take subscribers' new deliveries into their inbox")
     take.add_argument("folder", help="the publisher's folder, which holds `deliveries`")

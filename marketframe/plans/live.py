@@ -26,6 +26,7 @@ from marketframe.streaming import archive, bars, messages, monitors, prices, pub
 from marketframe.streaming.bursts import trading_bursts
 from marketframe.streaming.outputs import Destination, LiveResult
 from marketframe.streaming.reconcile import reconcile_feed
+from marketframe.streaming.trade_log import TradeLog
 from marketframe.streaming.traffic import track_busiest_symbols
 
 
@@ -72,15 +73,28 @@ def session_replay(
     They come from that session's files in the trade log of the folder `publisher`. Without one,
     the log of `append_trades` is brought up to date and used.
     """
-    run = Run(spark, data_dir, replace(settings, trigger=None))
-    if publisher is None:
-        destination = run.destination("trade_log")
-        run.follow(pubsub.append_trades, destination, "trade_ticks").wait()
-        publisher = destination.folder
+    run = Run(spark, data_dir, settings)
     requests = run.table("subscriptions")
     if subscribers is not None:
         requests = requests.where(F.col("subscriber_id").isin(list(map(int, subscribers))))
-    return pubsub.replay(pubsub.read_trade_log(spark, publisher, [settings.run_date]), requests)
+    return pubsub.replay(_trade_log(run, publisher).read([settings.run_date]), requests)
+
+
+def merged_trade_log(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    publisher: str | None = None,
+) -> DataFrame:
+    """Merge the small files of the sessions before the run date, and list what each session holds.
+
+    The trade log is that of the folder `publisher`, whose stream can keep running. Without one,
+    the log of `append_trades` is brought up to date and used.
+    """
+    log = _trade_log(Run(spark, data_dir, settings), publisher)
+    log.merge(settings.run_date)
+    return log.inventory()
 
 
 def tick_listener(
@@ -275,6 +289,14 @@ def approx_busiest_symbols(
     return run.follow(track_busiest_symbols, run.destination("traffic"), "trade_ticks").finish()
 
 
+def _trade_log(run: Run, publisher: str | None) -> TradeLog:
+    if publisher is None:
+        destination = replace(run.destination("trade_log"), trigger=None)
+        run.follow(pubsub.append_trades, destination, "trade_ticks").wait()
+        publisher = destination.folder
+    return TradeLog(run.spark, publisher)
+
+
 def _subscriptions(run: Run) -> Changing:
     return run.changing(lambda now: now.table("subscriptions"), "subscriptions")
 

@@ -5,17 +5,16 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from marketframe.functions.dates import as_date
 from marketframe.operators.joins import lookup_join
 from marketframe.operators.ticks import unique_ticks
 from marketframe.scratch import materialize
 from marketframe.sources.changing import Changing
 from marketframe.sources.files import FilePath
-from marketframe.sources.schemas import SCHEMAS
 from marketframe.streaming.mailboxes import MailLog, Span, closes_span
 from marketframe.streaming.outputs import BatchHandler, Chore, Destination, LiveResult
+from marketframe.streaming.trade_log import APPENDED, TradeLog
 
 TRADE_TABLE = "trade"
 ALL_SYMBOLS = "*"
@@ -73,8 +72,9 @@ def unserved_subscriptions(subscriptions: DataFrame, trade_log: DataFrame) -> Da
 
 
 def append_trades(trades: DataFrame, destination: Destination, echo: bool = False) -> LiveResult:
-    """Append every trade as it comes to the log `trades`: no key, and a folder per session."""
-    appended = destination.append("trades", trades, partition_by=["session_date"])
+    """Append every trade as it comes to the job's `TradeLog`: no key, and a folder per session."""
+    log = TradeLog(destination.spark, destination.folder, trades.schema)
+    appended = LiveResult(destination.append(APPENDED, trades, ["session_date"]).queries, log.read)
     return appended.alongside(destination.echo(trades)) if echo else appended
 
 
@@ -82,10 +82,7 @@ def read_trade_log(
     spark: SparkSession, folder: str, sessions: Iterable[dt.date | str] | None = None
 ) -> DataFrame:
     """The trades that a job has logged in its folder; of some sessions, from their files alone."""
-    logged = Destination(spark, folder).appended("trades", DataType.fromDDL(SCHEMAS["trade_ticks"]))
-    if sessions is None:
-        return logged
-    return logged.where(F.col("session_date").isin(list(map(as_date, sessions))))
+    return TradeLog(spark, folder).read(sessions)
 
 
 def replay(logged: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -153,12 +150,12 @@ def read_deliveries(spark: SparkSession, folder: str, subscriber_id: int) -> Dat
 
 
 def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
-    """What a job's deliveries no longer need: merged batches, and the routes noted for retries."""
+    """What a job no longer needs: merged batches and trades, and the routes noted for retries."""
     deliveries, pins = delivery_log(spark, folder), f"{folder}/routes/batches"
     end = deliveries.end()
     noted = (int(name.removesuffix(".txt")) for name in FilePath(spark, pins).children("*.txt"))
     spent = [f"{pins}/{batch_id}.txt" for batch_id in sorted(noted) if batch_id < end]
-    return [*deliveries.superseded_folders(), *spent]
+    return [*deliveries.superseded_folders(), *spent, *TradeLog(spark, folder).superseded_files()]
 
 
 def delivery_summary(deliveries: DataFrame, per: str = "session_date") -> DataFrame:
