@@ -187,6 +187,37 @@ def verify_documents(
     return checked.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
 
+def manifest_changes(before: Manifest, after: Manifest) -> DataFrame:
+    """Each `source` and `doc_id` under which two manifests record other leaves.
+
+    The `change` is `added`, `removed` or `altered`, and `n_before` and `n_after` count the leaves.
+    Unlike proofs, this also finds what a later copy lacks, or repeats. A document that moved to
+    another source is removed and added, and null ids and sources are names like any other.
+
+    No text is read, and the leaves of a source whose subroots agree are never shuffled.
+    """
+
+    def suspects(own: Manifest, other: Manifest, side: str) -> DataFrame:
+        state = F.struct("source", "subroot").alias("state")
+        agreeing = other.sources.select(state)
+        changed = own.sources.select("tree", state).join(agreeing, "state", "left_anti")
+        leaves = lookup_join(_leaves(own), changed.select("tree", "state.source"), ["tree"])
+        return leaves.select("source", "doc_id", "leaf", F.lit(side).alias("side"))
+
+    sides = ("n_before", "n_after")
+    both = suspects(before, after, "n_before").union(suspects(after, before, "n_after"))
+    leaves = both.groupBy("source", "doc_id", "leaf").agg(
+        *(F.count_if(F.col("side") == side).alias(side) for side in sides)
+    )
+    names = leaves.groupBy("source", "doc_id").agg(
+        F.expr("bool_or(n_before != n_after) AS differs"),
+        *(F.sum(side).alias(side) for side in sides),
+    )
+    change = F.when(F.col("n_before") == 0, "added").when(F.col("n_after") == 0, "removed")
+    change = change.otherwise("altered").alias("change")
+    return names.where("differs").select("source", "doc_id", change, *sides)
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf's digest leads to with these siblings."""
     return F.aggregate(

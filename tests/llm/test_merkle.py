@@ -95,6 +95,35 @@ def test_a_saved_manifest_vouches_for_odd_rows_and_for_no_others(spark, tmp_path
     assert found == in_order([*((row[0], True, True) for row in rows), *rejected, *unknown])
 
 
+def plain_changes(before, after):
+    held = defaultdict(lambda: ([], []))
+    for side, docs in enumerate((before, after)):
+        for row in docs.collect():
+            held[row.source, row.doc_id][side].append(plain_leaf(row))
+    return in_order(
+        (*name, "added" if not old else "altered" if new else "removed", len(old), len(new))
+        for name, (old, new) in held.items()
+        if sorted(old) != sorted(new)
+    )
+
+
+def test_changes_equal_a_comparison_of_all_rows(spark, no_broadcasts):
+    steady = [(n, "same", "en", source) for n in range(100, 140) for source in ("a", "b", None)]
+    old = [(1, None, "en", "a"), (2, "lost", "en", None), (3, "moves", "en", "c")]
+    old += [(4, "once", "en", "a"), (None, "x", "en", "a"), (None, "y", "en", "a")]
+    new = [(1, "", "en", "a"), (3, "moves", "en", "d"), (5, "new", None, "a")]
+    new += [(4, "once", "en", "a"), (None, "x", "en", "a")] * 2
+    before, after = table(spark, steady + old), table(spark, new + steady)
+    found = tuples(merkle.manifest_changes(*map(merkle.build_manifest, (before, after))))
+    assert found == plain_changes(before, after) and len(found) == 7
+
+
+def test_a_manifest_equals_itself_and_has_all_that_an_empty_one_lacks(spark):
+    full, empty = (merkle.build_manifest(documents(spark, texts)) for texts in (["one"], []))
+    assert not tuples(merkle.manifest_changes(full, full))
+    assert tuples(merkle.manifest_changes(full, empty)) == [("src0", 0, "removed", 1, 0)]
+
+
 def test_a_lone_document_is_its_own_root(spark):
     docs = documents(spark, ["alone"])
     (row,) = merkle.verify_documents(merkle.build_manifest(docs), docs).collect()
