@@ -114,7 +114,8 @@ def format_segments(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
 def render_conversations(segments: DataFrame) -> DataFrame:
     """One row per conversation: its `text`, its `segments` of text and loss, and `first_fault`.
 
-    A row has to fit into memory. Conversations that may not are consumed as segments instead.
+    A row has to fit into memory: 1.8 GB of heap render and audit a conversation of 64 MB, but not
+    one of 128 MB. Conversations that may be longer are consumed as segments instead.
     """
     gathered = segments.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("segment", "text", "loss"))).alias("segments"),
