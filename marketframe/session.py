@@ -25,8 +25,17 @@ JOB_DEFAULTS = {
     # A tick or bar takes under ten bytes when stored, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # In a sort or hash table it takes ten to twenty times that. These keep a task near a million
+    # rows, where Spark's own sizes would let it grow to over ten million and spill.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # A task writes its few sessions, quarters or mailboxes side by side, without sorting them.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
+# The second version of Parquet's encodings stores rising ids and times as small differences.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def apply_job_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOB_DEFAULTS) -> None:
     """Set the options that jobs need for speed, unless the session has its own values."""

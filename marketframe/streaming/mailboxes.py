@@ -11,21 +11,25 @@ lists no history and opens a few folders per span size, however many batches the
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketframe.session import PARQUET_OPTIONS
 from marketframe.sources.files import FilePath
 from marketframe.sources.table import no_rows
 
 # A span takes the most of these that it can fill.
 MAILBOX_COUNTS = tuple(2**power for power in range(11))
-# A delivery takes about ten bytes when stored, so a full mailbox is a file of some 20 MB.
+# Every task of a single batch writes a file for each mailbox, so a batch has no more than this.
+MAILBOXES_PER_BATCH = 16
+# A delivery takes about five bytes when stored, so a full mailbox is a file of some 10 MB.
 DELIVERIES_PER_MAILBOX = 2_000_000
 DELIVERIES_PER_WRITER = 200_000
+DELIVERIES_PER_MERGER = 2_000_000
 # A row is rewritten once per size. At a batch every ten seconds, the largest spans four days.
 SPAN_SIZES = tuple(8**power for power in range(6))
 
@@ -94,11 +98,7 @@ class MailLog:
 
         `cursors` gives, for the `slot_of` each of those subscribers, the first batch it needs.
         """
-        schema = StructType([*self.layout]).add("batch", "long")
-        folders = [folder for span in spans for folder in self._wanted(span, cursors)]
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return self._open([folder for span in spans for folder in self._wanted(span, cursors)])
 
     def read(self, subscriber_id: int | None = None, since: int = 0) -> DataFrame:
         """All rows from a batch on, or one subscriber's without opening the other mailboxes."""
@@ -112,7 +112,8 @@ class MailLog:
         """Publish the next batch, and in the same step any tables that are `attached` to it."""
         if batch and not self.holds(batch - 1):
             raise RuntimeError(f"{self.path} lacks the batch before {batch}")
-        draft = self._draft(into_mailboxes(rows.withColumn("batch", F.expr(f"{batch}L")), n_rows))
+        numbered = rows.withColumn("batch", F.expr(f"{batch}L"))
+        draft = self._draft(address_in_place(numbered, n_rows))
         for name, table in attached.items():
             table.write.parquet(f"{draft}/_attached/{name}")
         self._publish(Span(batch), draft)
@@ -131,8 +132,7 @@ class MailLog:
         while first < end:
             span = max(one for one in _around(first) if one.first == first and one.end <= end)
             if span not in parts:
-                rows = self.scan([part for part in parts if first <= part.first < span.end])
-                addressed = into_mailboxes(rows, rows.count())
+                addressed = self._gather([part for part in parts if first <= part.first < span.end])
                 in_order = addressed.sortWithinPartitions("mailbox", "subscriber_id", "batch")
                 self._publish(span, self._draft(in_order))
             first = span.end
@@ -152,6 +152,31 @@ class MailLog:
         replaced = {span for span in written if span.end <= end} - {*current, Span(end - 1)}
         return list(map(self._folder, sorted(replaced)))
 
+    def _gather(self, parts: Sequence[Span]) -> DataFrame:
+        """The rows of some spans, each with its `mailbox` in the span that they make together.
+
+        A mailbox only ever splits. So a task that reads just one of the batches' few mailboxes
+        writes only that one's heirs, and no row has to be shuffled.
+        """
+        folders: dict[int, list[str]] = {}
+        for folder in map(self._folder, parts):
+            for name in FilePath(self.spark, folder).children("mailbox=*"):
+                folders.setdefault(int(name.partition("=")[2]), []).append(f"{folder}/{name}")
+        rows = self.scan(parts)
+        n_rows = rows.count()
+        n_mailboxes = _mailboxes_filled(n_rows)
+        if n_mailboxes == 1 or max(folders) >= 2 * MAILBOXES_PER_BATCH:
+            return into_mailboxes(rows, n_rows)
+        sources = map(self._open, folders.values())
+        shares = (one.coalesce(1 + one.count() // DELIVERIES_PER_MERGER) for one in sources)
+        return reduce(DataFrame.unionByName, shares).withColumn("mailbox", _mailbox(n_mailboxes))
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.layout]).add("batch", "long")
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
     def _wanted(self, span: Span, cursors: Mapping[int, int] | None) -> list[str]:
         folder = self._folder(span)
         if cursors is None:
@@ -163,7 +188,7 @@ class MailLog:
 
     def _draft(self, addressed: DataFrame) -> str:
         draft = f"{self.path}/drafts/{uuid.uuid4().hex}"
-        addressed.write.partitionBy("mailbox").parquet(draft)
+        addressed.write.options(**PARQUET_OPTIONS).partitionBy("mailbox").parquet(draft)
         return draft
 
     def _publish(self, span: Span, draft: str) -> None:
@@ -190,6 +215,18 @@ def slot_of(subscriber_id: Column) -> Column:
     return F.pmod(F.hash(subscriber_id.cast("long")), F.lit(MAILBOX_COUNTS[-1]))
 
 
+def address_in_place(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Add each row's `mailbox` without moving it to another task.
+
+    Deliveries outnumber the ticks, which makes them costly to shuffle. Each file is in the order
+    of subscribers instead, so that a reader can skip the pages of the others.
+    """
+    n_mailboxes = min(_mailboxes_filled(n_rows), MAILBOXES_PER_BATCH)
+    writers = rows.coalesce(1 + n_rows // DELIVERIES_PER_WRITER)
+    in_order = writers.sortWithinPartitions("subscriber_id")
+    return in_order.withColumn("mailbox", _mailbox(n_mailboxes))
+
+
 def into_mailboxes(rows: DataFrame, n_rows: int) -> DataFrame:
     """Add each row's `mailbox`, and lay the rows out so that writing them gives few files.
 
@@ -197,12 +234,19 @@ def into_mailboxes(rows: DataFrame, n_rows: int) -> DataFrame:
     several is written by one task, unless wildcard subscribers make it too large. Rows that fill
     only one are not shuffled; a few tasks write it side by side.
     """
-    n_filled = n_rows // DELIVERIES_PER_MAILBOX
-    n_mailboxes = max((count for count in MAILBOX_COUNTS if count <= n_filled), default=1)
+    n_mailboxes = _mailboxes_filled(n_rows)
     if n_mailboxes == 1:
         return rows.withColumn("mailbox", F.lit(1)).coalesce(1 + n_rows // DELIVERIES_PER_WRITER)
-    mailbox = n_mailboxes + slot_of(F.col("subscriber_id")) % n_mailboxes
-    return rows.withColumn("mailbox", mailbox).hint("rebalance", "mailbox")
+    return rows.withColumn("mailbox", _mailbox(n_mailboxes)).hint("rebalance", "mailbox")
+
+
+def _mailboxes_filled(n_rows: int) -> int:
+    n_filled = n_rows // DELIVERIES_PER_MAILBOX
+    return max((count for count in MAILBOX_COUNTS if count <= n_filled), default=1)
+
+
+def _mailbox(n_mailboxes: int) -> Column:
+    return n_mailboxes + slot_of(F.col("subscriber_id")) % n_mailboxes
 
 
 def _around(batch: int) -> list[Span]:
