@@ -1,10 +1,10 @@
 """Checks of the delivered bars and quotes: what is broken, missing or contradicted later."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.columns import KEYS, PRICES
-from marketframe.functions.windows import by_ticker, sessions_ago, up_to_now
+from marketframe.functions.windows import by_ticker, sessions_ago
 from marketframe.operators.bars import merge_duplicate_bars
 from marketframe.operators.joins import lookup_join
 
@@ -52,18 +52,30 @@ def bar_quality_report(bars: DataFrame) -> DataFrame:
 
 def bar_gaps(panel: DataFrame) -> DataFrame:
     """Each run of panel dates without a close that follows a ticker's first close."""
-    # A stretch is one close and the holes that follow it.
-    numbered = panel.withColumn("stretch", F.count("close").over(up_to_now(by_ticker())))
-    hole = F.when(F.col("close").isNull(), F.col("date"))
-    stretches = numbered.groupBy("ticker", "stretch").agg(
-        F.min(hole).alias("gap_start"),
-        F.max(hole).alias("gap_end"),
-        F.count(hole).alias("n_dates"),
-        F.max("close").alias("close_before"),
+    # Rows stream through in date order; nothing is kept for the many closes without a gap.
+    numbered = panel.withColumns(
+        {
+            "place": F.row_number().over(by_ticker()).cast("long"),
+            "date_before": sessions_ago("date", 1),
+            "date_after": sessions_ago("date", -1),
+        }
     )
-    close_after = F.lead("close_before").over(Window.partitionBy("ticker").orderBy("stretch"))
-    gaps = stretches.withColumn("close_after", close_after).where("stretch > 0 AND n_dates > 0")
-    return gaps.drop("stretch")
+    # A gap ends before the next close, or else with the panel's last date.
+    is_hole = F.col("close").isNull()
+    bounds = numbered.where(~is_hole | F.col("date_after").isNull()).withColumns(
+        {
+            "end": F.when(is_hole, F.col("date")).otherwise(F.col("date_before")),
+            "end_place": F.col("place") - (~is_hole).cast("int"),
+        }
+    )
+    return bounds.select(
+        "ticker",
+        F.col("date_after").alias("gap_start"),
+        sessions_ago("end", -1).alias("gap_end"),
+        (sessions_ago("end_place", -1) - F.col("place")).alias("n_dates"),
+        F.col("close").alias("close_before"),
+        sessions_ago("close", -1).alias("close_after"),
+    ).where("n_dates > 0")
 
 
 def price_spikes(merged: DataFrame, factor: float = 5.0) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from marketframe.sources.files import FilePath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 TASKS_SETTING = "spark.sql.shuffle.partitions"
+# About half a million stored bars or ticks.
+INPUT_BYTES_PER_TASK = 4 * 1024 * 1024
 _FIXED_TWINS: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 
 
@@ -51,11 +56,13 @@ def materialize_by(
 
     Later windows over the key then need no shuffle. A checkpoint forgets the partitioning of an
     adaptive plan, so this last step runs in a twin of the session that plans once and for all.
-    The session itself is not touched.
+    The session itself is not touched. Nothing can split these partitions later, so their number
+    grows with the files behind `rows`.
     """
     spark = rows.sparkSession
     shared_folder(spark)
     n_tasks = int(spark.conf.get(TASKS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    n_tasks = max(n_tasks, tasks_to_hold(spark, map(unquote, rows.inputFiles())))
     # This only fences off the plan so far, which stays adaptive. It is never written.
     fenced = _in_session(_fixed_twin(spark), rows.checkpoint(eager=False))
     finished = finish(fenced.repartition(n_tasks, key))
@@ -64,6 +71,11 @@ def materialize_by(
     return _in_session(spark, saved).toDF(*finished.columns)
 
 
+def tasks_to_hold(spark: SparkSession, paths: Iterable[str]) -> int:
+    """How many tasks some files or folders need, if each is to sort its share in memory."""
+    return 1 + sum(FilePath(spark, path).size() for path in paths) // INPUT_BYTES_PER_TASK
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a table that is part of the plan, so that reading it starts no Python task."""
     row_type = DataType.fromDDL(schema)

@@ -3,6 +3,7 @@
 import fnmatch
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SEPARATOR = "/\n/"
@@ -27,6 +28,15 @@ class FilePath:
         """Whether there is a single file at the path."""
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder; 0 if any is found missing."""
+        try:
+            return self._system.getContentSummary(self._path).getLength()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                raise
+            return 0
+
     def children(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a shell pattern; none if there is no folder."""
         if not self._system.isDirectory(self._path):
