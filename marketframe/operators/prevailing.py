@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from marketframe.functions.dates import MINUTE_MS, epoch_ms_of, slot_number, timestamp_at
 from marketframe.functions.numeric import finite
 from marketframe.functions.windows import before_now, up_to_now
+from marketframe.operators.groups import per_group
 from marketframe.operators.joins import lookup_join
-from marketframe.operators.ticks import clean_ticks, in_trade_order, traded_at, valid_ticks
+from marketframe.operators.ticks import in_trade_order, traded_at, unique_ticks, valid_ticks
+from marketframe.scratch import materialize
 
 LEVELS_PER_SLOT = 4
 MIN_SLOT_MS = 50
 STRETCH_MS = 10 * MINUTE_MS
+SESSION_SLOT = ("session_date", "slot")
 
 
 def mark_positions(positions: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -95,10 +98,10 @@ def attach_index_level(ticks: DataFrame, index_ticker: str) -> DataFrame:
 
     slots = _levels_by_slot(valid_ticks(ticks).where(is_index), slot_ms, last_ms // slot_ms)
     time_ms = F.col("time_ms")
-    trades = clean_ticks(ticks.where(~is_index)).withColumn("slot", slot_number(time_ms, slot_ms))
+    trades = valid_ticks(ticks.where(~is_index)).withColumn("slot", slot_number(time_ms, slot_ms))
     level = F.array_max(F.filter("levels", lambda level: level["time_ms"] <= time_ms))
     return (
-        lookup_join(trades, slots, ["session_date", "slot"], "left")
+        _once_with_levels(trades, materialize(slots))
         .withColumn("level", level)
         .select(
             "tick_id",
@@ -112,6 +115,23 @@ def attach_index_level(ticks: DataFrame, index_ticker: str) -> DataFrame:
     )
 
 
+def _once_with_levels(trades: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each trade once, with the `levels` of its slot.
+
+    A replay lies in the slot of its original, so one shuffle serves both to drop it and to join.
+    Only the trades of a crowded slot are spread over tasks for each of the two.
+    """
+
+    def whole(rows: DataFrame) -> DataFrame:
+        originals = rows.dropDuplicates([*SESSION_SLOT, "tick_id", "sym"])
+        return originals.join(slots.hint("shuffle_hash"), list(SESSION_SLOT), "left")
+
+    def split(rows: DataFrame) -> DataFrame:
+        return lookup_join(unique_ticks(rows), slots, SESSION_SLOT, "left")
+
+    return per_group(trades, SESSION_SLOT, whole, split)
+
+
 def _levels_by_slot(index_ticks: DataFrame, slot_ms: int, last_slot: int) -> DataFrame:
     """For each slot from a session's first index tick on, the `levels` that can prevail in it.
 

@@ -15,7 +15,7 @@ from marketframe.operators.bars import merge_duplicate_bars, normalize_bars
 from marketframe.operators.calendar import align_calendar, pack_histories
 from marketframe.operators.technicals import technicals
 from marketframe.operators.tickers import Tickers, ticker_table
-from marketframe.scratch import fresh_folder
+from marketframe.scratch import TASKS_SETTING, fresh_folder, tasks_to_hold
 from marketframe.session import apply_job_defaults
 from marketframe.sources.changing import Changing, files_version
 from marketframe.sources.files import FilePath
@@ -28,6 +28,7 @@ Result = TypeVar("Result")
 Build = Callable[["Run"], DataFrame]
 
 MAX_PARALLEL_STEPS = 4
+FIRST_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 class Run:
@@ -53,6 +54,7 @@ class Run:
 
     def table(self, name: str) -> DataFrame:
         """A landed table."""
+        self._make_room_for(name)
         return read_table(self.spark, self.path(name), name, self.settings.source_format)
 
     def stream(self, name: str, landing: str = OWN_FOLDER) -> DataFrame:
@@ -72,6 +74,9 @@ class Run:
         It gets the streams and a `destination`. A new file under one of the paths in `watching`
         starts a batch too.
         """
+        # The first batch may be all that has landed.
+        for name in names:
+            self._make_room_for(name)
 
         def start_leg(leg: Destination) -> LiveResult:
             first, *others = (self.stream(name, leg.leg) for name in names)
@@ -175,6 +180,12 @@ class Run:
         in_data_dir = f"{self.data_dir}/{name}.{self.settings.source_format}"
         return self.settings.sources.get(name, in_data_dir)
 
+    def _make_room_for(self, name: str) -> None:
+        """Start shuffles with enough partitions for a table; Spark merges the small ones."""
+        options, needed = self.spark.conf, tasks_to_hold(self.spark, [self.path(name)])
+        if needed > int(options.get(FIRST_TASKS_SETTING, None) or options.get(TASKS_SETTING)):
+            options.set(FIRST_TASKS_SETTING, needed)
+
     def _origin(self) -> dict[str, object]:
         return {"source": self.path("*"), "other_sources": dict(self.settings.sources)}
 
