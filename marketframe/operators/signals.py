@@ -94,9 +94,11 @@ def ewma_volatility(technicals: DataFrame, decay: float = 0.94) -> DataFrame:
     )
     this_era = up_to_now(Window.partitionBy("ticker", "era").orderBy("date"))
     own = F.sum(F.col("input") / F.col("fade")).over(this_era) * F.col("fade")
-    summed = weighed.withColumns({"own": own, "next_era": F.lead("era").over(by_ticker())})
+    # Eras rise with the date, so this is date order, and needs no sort after `this_era`.
+    all_eras = Window.partitionBy("ticker").orderBy("era", "date")
+    summed = weighed.withColumn("own", own).withColumn("next_era", F.lead("era").over(all_eras))
     era_total = F.when(F.col("next_era") > F.col("era"), F.col("own"))
-    summed = summed.withColumn("totals", F.collect_list(era_total).over(before_now(by_ticker())))
+    summed = summed.withColumn("totals", F.collect_list(era_total).over(before_now(all_eras)))
     carried = F.aggregate("totals", F.lit(0.0), lambda old, new: old * decay**era_length + new)
     variance = F.col("own") + carried * F.col("fade")
     return summed.select(*KEYS, F.sqrt(variance).alias("ewma_volatility"))
