@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.ticks import unique_ticks
 from marketframe.sources.table import Table
 from marketframe.streaming.outputs import Destination, LiveResult
 
 ID_RANGES = 64
+TRADE_ORDER = ("session_date", "time_ms", "tick_id")
 
 
 def archive_table(destination: Destination) -> Table:
@@ -19,12 +19,17 @@ def archive_table(destination: Destination) -> Table:
 
 
 def admit(archive: Table, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Archive the ticks that no earlier batch had and return them, the same ones on a retry."""
+    """Archive the ticks that no earlier batch had and return them, the same ones on a retry.
+
+    Replays are dropped within even stretches of trade time. Each file then holds neighbouring
+    trades, so the task that reads it can reduce them to nearly finished bars before any shuffle.
+    """
     if not archive.holds(batch_id):
-        fresh = unique_ticks(batch)
+        fresh = batch
         if archive.exists():
             fresh = fresh.join(possible_originals(archive, batch), "tick_id", "left_anti")
-        archive.append(fresh, batch_id)
+        originals = fresh.repartitionByRange(*TRADE_ORDER).dropDuplicates([*TRADE_ORDER, "sym"])
+        archive.append(originals, batch_id)
     return archive.read_last_write()
 
 
