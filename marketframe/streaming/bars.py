@@ -60,7 +60,8 @@ def moving_average(
             F.max(in_trade_order()).alias("last"),
         )
         start = timestamp_at(F.col("step") - F.col("offset")).alias("interval_start")
-        covering = steps.withColumn("offset", F.explode(offsets))
+        # A symbol has few steps a day. Moving them first spares a shuffle of all their copies.
+        covering = steps.repartition("sym").withColumn("offset", F.explode(offsets))
         return covering.select("sym", start, "n_ticks", "price_total", "last")
 
     mean = "sum(price_total) / sum(n_ticks)"
