@@ -14,6 +14,7 @@ from marketframe.config import FeatureConfig
 from marketframe.functions.dates import date_array
 from marketframe.operators.bars import merge_duplicate_bars
 from marketframe.operators.technicals import pct_change, sliding_statistics
+from marketframe.scratch import materialize_by
 
 Dates = Sequence[dt.date]
 
@@ -43,16 +44,23 @@ def first_changes(
 def redo_panel(
     old_rows: DataFrame, bars: DataFrame, starts: DataFrame, dates: Dates, index_ticker: str
 ) -> DataFrame:
-    """The panel with its changes from each ticker's `since` on. `old_rows` carry their `starts`."""
+    """The panel with its changes from each ticker's `since` on. `old_rows` carry their `starts`.
+
+    It is checkpointed by ticker, so a first build computes its statistics without another shuffle.
+    """
     delivered = bars.join(starts, "ticker").where("date >= since")
     due = F.filter(date_array(dates), lambda date: date >= F.col("since"))
     seeds = old_rows.where("date = seed").selectExpr(*KEYS, "filled_close AS close")
     rows = starts.select("ticker", F.explode(due).alias("date"), F.lit(True).alias("is_due"))
     for part in (merge_duplicate_bars(delivered), seeds):
         rows = rows.unionByName(part, allowMissingColumns=True)
-    values = (F.max(name).alias(name) for name in (*PRICES, "is_due"))
-    panel = rows.repartition("ticker").groupBy(*KEYS).agg(*values)
-    return pct_change(panel, index_ticker).where("is_due").drop("is_due")
+
+    def with_changes(parts: DataFrame) -> DataFrame:
+        values = (F.max(name).alias(name) for name in (*PRICES, "is_due"))
+        panel = parts.groupBy(*KEYS).agg(*values)
+        return pct_change(panel, index_ticker).where("is_due").drop("is_due")
+
+    return materialize_by(rows, "ticker", with_changes)
 
 
 def count_gains(old_rows: DataFrame, redone: DataFrame) -> DataFrame:
@@ -89,6 +97,12 @@ def rows_due(table: DataFrame, due: DataFrame) -> DataFrame:
     return table.join(due, "ticker").where("date >= due_from").select(table.columns)
 
 
+def rows_before(table: DataFrame, starts: DataFrame, start: str) -> DataFrame:
+    """The rows that lie before the date in their ticker's column `start`, or have no such date."""
+    bounds = starts.select(F.col("ticker").alias("bound_ticker"), start)
+    return table.join(bounds, F.expr(f"ticker = bound_ticker AND date >= {start}"), "left_anti")
+
+
 def revised_rows(saved: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The rows in which the tables differ, as `old` and `new` structs. A missing side is null."""
     values = F.struct(*columns.values_of(rebuilt.columns))

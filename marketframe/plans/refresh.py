@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketframe.columns import KEYS
 from marketframe.functions.dates import as_date
 from marketframe.operators import revisions
 from marketframe.operators.bars import has_price
@@ -74,9 +73,7 @@ def refresh(run: Run, bars: DataFrame) -> DataFrame:
     receipts = [day.first_received for date, day in days.items() if date >= earliest]
     needed = bars.where(received_on >= revisions.day(min([complete_before, *receipts])))
     old_rows = _rows_from(panel, _steps_back(old_dates, earliest, 1)).join(starts, "ticker")
-    redone = materialize(
-        revisions.redo_panel(old_rows, needed, starts, sorted(days), run.config.index_ticker)
-    )
+    redone = revisions.redo_panel(old_rows, needed, starts, sorted(days), run.config.index_ticker)
     for date, n_closes, n_restless in revisions.count_gains(old_rows, redone).collect():
         first_received, *counts = days[date]
         days[date] = DayCounts(first_received, counts[0] + n_closes, counts[1] + n_restless)
@@ -96,15 +93,23 @@ def refresh(run: Run, bars: DataFrame) -> DataFrame:
     saved = revisions.rows_due(_rows_from(table, first_change, rebuilt.schema), due)
     changes = revisions.revised_rows(saved, rebuilt)
 
+    # Most rows of a rewritten quarter lie before their ticker's changes, and are only copied.
+    def revised(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        redone_part = revisions.apply_revisions(revisions.rows_due(stored, due), changes)
+        return revisions.rows_before(stored, due, "due_from").unionByName(redone_part)
+
+    def continued(stored: DataFrame, redone: DataFrame) -> DataFrame:
+        return revisions.rows_before(stored, starts, "since").unionByName(redone)
+
     if table.exists():
         changes = materialize(changes)
-        saved_technicals(run, sessions=sessions).merge(changes, revisions.apply_revisions)
+        saved_technicals(run, sessions=sessions).merge(changes, revised)
     else:
         saved_technicals(run, sessions=sessions).overwrite(rebuilt)
     # More bars may still arrive on the latest day, so that day does not count as complete.
     latest_day = max((last for *_, last in arrivals), default=complete_before)
     counts = [(date, *day) for date, day in sorted(days.items())]
-    saved_panel(run, complete_before=latest_day, days=counts).upsert(redone, KEYS)
+    saved_panel(run, complete_before=latest_day, days=counts).merge(redone, continued)
     return changes
 
 
