@@ -37,7 +37,8 @@ def fill_histories(histories: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """
     offers = stand_ins.groupBy("ticker").agg(F.collect_list(F.struct("date", *PRICES)).alias("new"))
     closed = F.filter("bars", lambda bar: bar["close"].isNotNull())
-    offered = histories.join(offers, "ticker", "left").withColumns(
+    # The few offers go to the histories, which stay where they are and are not sorted.
+    offered = histories.join(offers.hint("shuffle_hash"), "ticker", "left").withColumns(
         {"dates": F.col("bars.date"), "first_close": F.array_min(closed["date"])}
     )
     added = F.filter(

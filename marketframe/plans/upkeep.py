@@ -76,7 +76,7 @@ def end_of_day_close(
             lambda: keep_tickers(_close_sessions(run), run.loaded),
         ]
     )
-    filled = materialize_by(provisional.fill_histories(*sources), "ticker")
+    filled = provisional.fill_histories(*sources)
     added = write_snapshot(run.snapshot("added_bars"), filled.select("ticker", F.inline("added")))
     table = sliding_statistics(unpack_sessions(filled.drop("added"), run.config), run.config)
     columns.require(shown, table.columns)
