@@ -13,7 +13,7 @@ from marketframe.functions.numeric import finite
 from marketframe.functions.windows import before_now, up_to_now
 from marketframe.operators.groups import per_group
 from marketframe.operators.joins import lookup_join
-from marketframe.operators.ticks import in_trade_order, traded_at, unique_ticks, valid_ticks
+from marketframe.operators.ticks import trade_rank, traded_at, unique_ticks, valid_ticks
 from marketframe.scratch import materialize
 
 LEVELS_PER_SLOT = 4
@@ -52,22 +52,26 @@ def last_trades_at(
     asked_slots = asked.select("sym", "slot").distinct()
     trades = (
         valid_ticks(ticks)
-        .select("sym", traded_at().alias("at_ms"), in_trade_order().alias("trade"))
+        .select("sym", traded_at().alias("at_ms"), "tick_id", "price", trade_rank().alias("rank"))
         .withColumn("slot", slot)
     )
 
     outline = trades.unionByName(
         asked_slots.withColumn("is_asked", F.lit(True)), allowMissingColumns=True
     )
+    closing = F.struct(F.max("at_ms").alias("at_ms"), F.max_by("price", "rank").alias("price"))
     slots = outline.groupBy("sym", "slot").agg(
-        F.max("trade").alias("trade"), F.bool_or("is_asked").alias("is_asked")
+        closing.alias("trade"), F.bool_or("is_asked").alias("is_asked")
     )
     earlier_slots = before_now(Window.partitionBy("sym").orderBy("slot"))
     carried = slots.withColumn("trade", F.max("trade").over(earlier_slots)).where("is_asked")
+    # Few trades share a millisecond. Reducing them before the shuffle would only fill memory.
     inside = (
-        lookup_join(trades, asked_slots, ["sym", "slot"], "left_semi")
-        .groupBy("sym", "slot", "at_ms")
-        .agg(F.max("trade").alias("trade"))
+        lookup_join(trades.drop("rank"), asked_slots, ["sym", "slot"], "left_semi")
+        .repartition("sym", "at_ms")
+        .groupBy("sym", "at_ms")
+        .agg(F.max_by("price", "tick_id").alias("price"))
+        .select("sym", slot.alias("slot"), "at_ms", F.struct("at_ms", "price").alias("trade"))
     )
 
     timeline = asked.withColumn("is_question", F.lit(True))

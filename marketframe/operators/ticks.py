@@ -7,6 +7,8 @@ from marketframe.functions.dates import epoch_ms, in_regular_hours
 
 TICK_COLUMNS = ("tick_id", "session_date", "time_ms", "sym", "price")
 SYMBOL_SESSION = ("sym", "session_date")
+# How many values a `tick_id` can take. SQL reads this as a decimal, so products with it are exact.
+N_TICK_IDS = 2**64
 
 
 def has_valid_price() -> Column:
@@ -53,6 +55,14 @@ def traded_at() -> Column:
     return epoch_ms(F.col("session_date"), F.col("time_ms"))
 
 
+def trade_rank() -> Column:
+    """A number that orders ticks by time and then `tick_id`, for `min_by` and `max_by`.
+
+    Spark keeps one such number per group. To compare structs it would first sort a task's ticks.
+    """
+    return traded_at() * F.expr(str(N_TICK_IDS)) + F.col("tick_id")
+
+
 def in_trade_order() -> Column:
     """The tick as a struct whose `min` is a group's first trade and whose `max` is its last."""
     return F.struct(traded_at().alias("at_ms"), "tick_id", "price")
