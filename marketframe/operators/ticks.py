@@ -30,9 +30,10 @@ def unique_ticks(ticks: DataFrame) -> DataFrame:
     """Each `tick_id` once.
 
     Its rows are copies, so adding the symbol to the key changes nothing. It leaves only numbers
-    to aggregate, for which Spark drops replays in a hash table, unsorted, before the shuffle.
+    to aggregate, for which Spark drops replays in a hash table, unsorted. Replays are rare, so
+    that waits until after the shuffle: before it, a task would hold all the ticks that it reads.
     """
-    return ticks.dropDuplicates(["tick_id", "sym"])
+    return ticks.repartition("tick_id", "sym").dropDuplicates(["tick_id", "sym"])
 
 
 def is_replay(in_order: WindowSpec) -> Column:
