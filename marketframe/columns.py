@@ -40,6 +40,11 @@ def trailing_periods(horizon: int, periods: int) -> list[str]:
     return [trailing(horizon, period * horizon) for period in range(periods)]
 
 
+def trailing_series(config: FeatureConfig) -> dict[str, list[str]]:
+    """For each horizon, the columns that are one series of trailing returns at different lags."""
+    return {f"total_returns_{w}d_bk": trailing_periods(w, config.periods) for w in config.horizons}
+
+
 def forward(horizon: int) -> str:
     """The return over the next `horizon` sessions."""
     return f"total_return_{horizon}d_fwd"

@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -51,7 +51,8 @@ class Matrix:
             return self.build_from_packed(merge_and_pack(bars))
 
         dataset = "training_matrix" if self.training else "inference_matrix"
-        return load_or_build(self.snapshot(dataset), build)
+        series = columns.trailing_series(self.run.config)
+        return load_or_build(replace(self.snapshot(dataset), bundles=series), build)
 
     @cached_property
     def unsaved(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import hashlib
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,7 @@ class Snapshot:
     dataset: str
     as_of: dt.date
     parameters: Mapping[str, object] = field(default_factory=dict)
+    bundles: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def path(self) -> str:
@@ -42,7 +43,7 @@ class Snapshot:
 
     def table(self, partition: Column | None = None) -> Table:
         """The table in that folder."""
-        return Table(self.spark, self.path, partition, self.parameters)
+        return Table(self.spark, self.path, partition, self.parameters, bundles=self.bundles)
 
     def is_complete(self) -> bool:
         """Whether a write has finished. The files of an interrupted one do not count."""

@@ -45,6 +45,7 @@ class Commit:
     writes: dict[str, list[str]] = field(default_factory=dict)
     parameters: dict[str, object] = field(default_factory=dict)
     totals: dict[str, str] = field(default_factory=dict)
+    bundles: dict[str, Sequence[str]] = field(default_factory=dict)
 
 
 UNWRITTEN = Commit()
@@ -63,6 +64,9 @@ class Table:
         totals: SQL aggregates by column, such as `{"high": "max(high)"}`, that give the same in
             any order and grouping. The other columns are then a key, and appended rows are
             combined with the stored ones when read, so a write costs only its own size.
+        bundles: Named groups of columns that have one type and repeat each other's values, such
+            as the lags of a series. Parquet compresses each column alone, so a group is stored as
+            one array. Readers get the separate columns back.
     """
 
     def __init__(
@@ -72,11 +76,13 @@ class Table:
         partition: Column | None = None,
         parameters: Mapping[str, object] | None = None,
         totals: Mapping[str, str] | None = None,
+        bundles: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self._parameters = dict(parameters or {})
         self._totals = dict(totals or {})
+        self._bundles = dict(bundles or {})
         self._is_partitioned = partition is not None
         self._partition = partition.cast("string") if self._is_partitioned else F.lit(WHOLE)
 
@@ -186,8 +192,10 @@ class Table:
         """Follow `base` with its `kept` partitions plus `rows`; fail if another writer did."""
         write_id = uuid.uuid4().hex
         folder = f"{self.path}/data/{write_id}"
-        self._write_files(rows, folder)
         writes = {name: base.writes[name] for name in kept}
+        # New files are read together with the kept ones, so they must have the same layout.
+        bundles = base.bundles if writes else self._bundles
+        self._write_files(_bundled(rows, bundles), folder)
         for child in FilePath(self.spark, folder).children():
             if child.startswith("part="):
                 name = child.removeprefix("part=")
@@ -200,6 +208,7 @@ class Table:
             writes=writes,
             parameters=self._parameters,
             totals=self._totals,
+            bundles=bundles,
         )
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit), default=str))
         log.info("saved version %d of %s", commit.version, self.path)
@@ -220,7 +229,16 @@ class Table:
         folders = [f"{self.path}/data/{w}/part={name}" for name in writes for w in writes[name]]
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if not commit.bundles:
+            return self.spark.read.schema(schema).parquet(*folders)
+        stored = _bundled(no_rows(self.spark, schema), commit.bundles).schema
+        members = {
+            name: F.get(bundle, place).alias(name)
+            for bundle, names in commit.bundles.items()
+            for place, name in enumerate(names)
+        }
+        rows = self.spark.read.schema(stored).parquet(*folders)
+        return rows.select(*(members.get(name, name) for name in schema.names))
 
     def _latest(self) -> Commit:
         commit = self._current()
@@ -251,6 +269,12 @@ class Table:
         return FilePath(self.spark, f"{self.path}/commits/{version:012d}.json")
 
 
+def _bundled(rows: DataFrame, bundles: Mapping[str, Sequence[str]]) -> DataFrame:
+    for bundle, names in bundles.items():
+        rows = rows.withColumn(bundle, F.array(*names)).drop(*names)
+    return rows
+
+
 def _combine(rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
     if not totals:
         return rows
