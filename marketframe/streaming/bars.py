@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from marketframe.columns import KEYS, PRICES
 from marketframe.functions.dates import MINUTE_MS, slot_start, timestamp_at
 from marketframe.operators.bars import has_price, normalize_bars
-from marketframe.operators.ticks import in_trade_order, regular_ticks, traded_at, valid_ticks
+from marketframe.operators.ticks import (
+    regular_ticks,
+    trade_rank,
+    trade_rank_sql,
+    traded_at,
+    valid_ticks,
+)
 from marketframe.sources.bar_archive import BarArchive
 from marketframe.sources.snapshots import fingerprint
 from marketframe.sources.table import no_rows
@@ -54,10 +60,11 @@ def moving_average(
 
     def intervals(batch: DataFrame, batch_id: int) -> DataFrame:
         fresh = admit(archive, batch, batch_id)
+        of_last = (F.max_by(name, trade_rank()).alias(name) for name in ("tick_id", "price"))
         steps = fresh.groupBy("sym", slot_start(traded_at(), step_ms).alias("step")).agg(
             F.count("*").alias("n_ticks"),
             F.sum("price").alias("price_total"),
-            F.max(in_trade_order()).alias("last"),
+            F.struct(F.max(traded_at()).alias("at_ms"), *of_last).alias("last"),
         )
         start = timestamp_at(F.col("step") - F.col("offset")).alias("interval_start")
         # A symbol has few steps a day. Moving them first spares a shuffle of all their copies.
@@ -139,14 +146,15 @@ def _trade_bars(
         )
 
     opening, high, low, closing = prices
+    first, last = (trade_rank_sql(f"{end}.at_ms", f"{end}.tick_id") for end in ("first", "last"))
     totals = {
-        opening: f"min_by({opening}, first)",
+        opening: f"min_by({opening}, {first})",
         high: f"max({high})",
         low: f"min({low})",
-        closing: f"max_by({closing}, last)",
+        closing: f"max_by({closing}, {last})",
         "n_ticks": "sum(n_ticks)",
-        "first": "min(first)",
-        "last": "max(last)",
+        "first": f"struct(min(first.at_ms) AS at_ms, min_by(first.tick_id, {first}) AS tick_id)",
+        "last": f"struct(max(last.at_ms) AS at_ms, max_by(last.tick_id, {last}) AS tick_id)",
         "price_total": "sum(price_total)",
     }
     return destination.accumulate("bars", valid_ticks(ticks), single_tick_bars, totals, partition)
