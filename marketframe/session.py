@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. Jobs also run in any session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,7 +35,8 @@ JOB_DEFAULTS = {
 }
 
 # The second version of Parquet's encodings stores rising ids and times as small differences.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+PARQUET_ENCODINGS = {"parquet.writer.version": "v2"}
+PARQUET_OPTIONS = {"compression": "zstd", **PARQUET_ENCODINGS}
 
 
 def apply_job_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOB_DEFAULTS) -> None:
@@ -44,6 +46,18 @@ def apply_job_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOB_DE
             spark.conf.set(option, value)
 
 
+@contextmanager
+def passing_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like `apply_job_defaults`, but the session is left as it was afterwards."""
+    added = [option for option in defaults if spark.conf.get(option, None) is None]
+    apply_job_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for option in added:
+            spark.conf.unset(option)
+
+
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:

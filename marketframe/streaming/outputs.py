@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from marketframe.session import PARQUET_OPTIONS
+from marketframe.session import PARQUET_ENCODINGS, PARQUET_OPTIONS, passing_defaults
 from marketframe.sources.files import FilePath
 from marketframe.sources.landing import OWN_FOLDER, landing_folders
 from marketframe.sources.table import Table, no_rows
@@ -129,7 +129,10 @@ class Destination:
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> LiveResult:
         """Append a stream to Parquet exactly once. Others can read the folder, also as a stream."""
         writer = self._writer(name, rows).format("parquet").options(**PARQUET_OPTIONS)
-        query = writer.start(self._of_leg(self.leg, name), partitionBy=list(partition_by) or None)
+        path = self._of_leg(self.leg, name)
+        # A file sink ignores encodings among its options, and takes the session's when it starts.
+        with passing_defaults(rows.sparkSession, PARQUET_ENCODINGS):
+            query = writer.start(path, partitionBy=list(partition_by) or None)
         return LiveResult([query], lambda: self.appended(name, rows.schema))
 
     def appended(self, name: str, schema: StructType) -> DataFrame:
