@@ -11,7 +11,7 @@ from marketframe.columns import KEYS
 from marketframe.functions.dates import MARKET_OPEN_MS, MINUTE_MS
 from marketframe.functions.numeric import relative_change
 from marketframe.functions.windows import all_rows, sessions_ago, up_to_now
-from marketframe.operators.ticks import SYMBOL_SESSION, in_trade_order, regular_ticks
+from marketframe.operators.ticks import SYMBOL_SESSION, regular_ticks, trade_rank
 
 # Histogram bins are 2% of their values wide, except around zero, where they stop shrinking.
 BINS_PER_E_FOLD = 50
@@ -92,7 +92,7 @@ def slippage(held: DataFrame, ticks: DataFrame, delays: Sequence[int]) -> DataFr
 
     def fill(delay: int) -> Column:
         is_due = F.col("time_ms") >= MARKET_OPEN_MS + delay * MINUTE_MS
-        return F.min(F.when(is_due, in_trade_order()))["price"]
+        return F.min_by("price", F.when(is_due, trade_rank()))
 
     fills = regular_ticks(ticks).groupBy(*SYMBOL_SESSION).agg(F.array(*map(fill, delays)))
     each_delay = F.posexplode(F.lit(list(delays))).alias("place", "delay_minutes")

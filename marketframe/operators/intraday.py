@@ -18,10 +18,10 @@ from marketframe.functions.windows import before_now, up_to_now
 from marketframe.operators.groups import per_group
 from marketframe.operators.ticks import (
     SYMBOL_SESSION,
-    in_trade_order,
     is_replay,
     regular_ticks,
     through_session,
+    trade_rank,
     unique_ticks,
     valid_ticks,
 )
@@ -45,7 +45,7 @@ def price_grid(ticks: DataFrame, step_minutes: int = 30) -> DataFrame:
     closing = (
         valid_ticks(ticks)
         .groupBy(*SYMBOL_SESSION, F.least(next_mark, F.lit(n_marks + 1)).alias("mark"))
-        .agg(F.max(in_trade_order())["price"].alias("price"))
+        .agg(F.max_by("price", trade_rank()).alias("price"))
     )
     sessions = closing.groupBy(*SYMBOL_SESSION).agg(
         F.map_from_entries(F.collect_list(F.struct("mark", "price"))).alias("prices")

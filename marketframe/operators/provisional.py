@@ -8,7 +8,7 @@ from marketframe.functions.dates import in_regular_hours
 from marketframe.operators.bars import has_price
 from marketframe.operators.joins import lookup_join
 from marketframe.operators.tick_quality import CLEAN
-from marketframe.operators.ticks import SYMBOL_SESSION, in_trade_order
+from marketframe.operators.ticks import SYMBOL_SESSION, trade_rank
 from marketframe.scratch import materialize
 
 
@@ -20,7 +20,7 @@ def bars_and_rejects(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     is_clean = F.col("verdict") == CLEAN
     reject = F.when(~is_clean, F.struct(*screened.columns)).alias("reject")
-    first, last = F.min(in_trade_order())["price"], F.max(in_trade_order())["price"]
+    first, last = F.min_by("price", trade_rank()), F.max_by("price", trade_rank())
     prices = zip((first, F.max("price"), F.min("price"), last), PRICES)
     counted = screened.where(~is_clean | in_regular_hours(F.col("time_ms")))
     groups = counted.groupBy(*SYMBOL_SESSION, reject)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.numeric import finite
-from marketframe.operators.ticks import SYMBOL_SESSION, in_trade_order, regular_ticks, valid_ticks
+from marketframe.operators.ticks import SYMBOL_SESSION, regular_ticks, trade_rank, valid_ticks
 
 
 def first_index_quotes(open_quotes: DataFrame, index_ticker: str) -> DataFrame:
@@ -21,5 +21,5 @@ def first_index_quotes(open_quotes: DataFrame, index_ticker: str) -> DataFrame:
 def opening_trades(ticks: DataFrame, session: dt.date) -> DataFrame:
     """Each symbol's first regular trade of the session, as a quote: `ticker`, `date`, `open`."""
     trades = valid_ticks(regular_ticks(ticks)).where(F.col("session_date") == session)
-    firsts = trades.groupBy(*SYMBOL_SESSION).agg(F.min(in_trade_order())["price"])
+    firsts = trades.groupBy(*SYMBOL_SESSION).agg(F.min_by("price", trade_rank()))
     return firsts.toDF("ticker", "date", "open")

@@ -20,10 +20,10 @@ from marketframe.operators.ticks import (
     SYMBOL_SESSION,
     TICK_COLUMNS,
     has_valid_price,
-    in_trade_order,
     is_replay,
     regular_ticks,
     through_session,
+    trade_rank,
     traded_at,
     unique_ticks,
     valid_ticks,
@@ -88,7 +88,7 @@ def reconcile_ticks_with_bars(
     daily = daily.withColumnsRenamed(dict(zip(KEYS, SYMBOL_SESSION)))
     price = F.col("price")
     is_outside = (price - F.col("high") > tolerance) | (F.col("low") - price > tolerance)
-    tick_close, bar_close = F.max(in_trade_order())["price"], F.max("close")
+    tick_close, bar_close = F.max_by("price", trade_rank()), F.max("close")
     # Joining first keeps symbols without bars out of the shuffle that drops the replays.
     return (
         unique_ticks(lookup_join(valid_ticks(regular_ticks(ticks)), daily, SYMBOL_SESSION))

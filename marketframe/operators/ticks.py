@@ -67,8 +67,3 @@ def trade_rank() -> Column:
 def trade_rank_sql(at_ms: str, tick_id: str) -> str:
     """`trade_rank` as SQL, for trades whose time and number are the given expressions."""
     return f"({at_ms}) * {N_TICK_IDS} + {tick_id}"
-
-
-def in_trade_order() -> Column:
-    """The tick as a struct whose `min` is a group's first trade and whose `max` is its last."""
-    return F.struct(traded_at().alias("at_ms"), "tick_id", "price")
