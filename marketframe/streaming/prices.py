@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.dates import date_array, timestamp_at
 from marketframe.operators.accounts import sized_positions
 from marketframe.operators.joins import lookup_join
-from marketframe.operators.ticks import SYMBOL_SESSION, traded_at, valid_ticks
+from marketframe.operators.ticks import SYMBOL_SESSION, trade_rank_sql, traded_at, valid_ticks
 from marketframe.operators.versions import closes_known_before, pack_versions
 from marketframe.scratch import materialize
 from marketframe.sources.changing import Changing, Latest, SessionFacts, Sessions
@@ -15,11 +15,13 @@ from marketframe.streaming.answers import Answer, in_sessions, sessions_of
 from marketframe.streaming.outputs import Destination, LiveResult
 
 ACCOUNT_SESSION = ("account_id", "session_date")
+TICK_MS = "(tick_time - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.001' SECOND"
+TRADE_RANK = trade_rank_sql(TICK_MS, "tick_id")
 # A replay cannot change a maximum, so replays need not be recognised here.
 LAST_TRADE = {
-    "tick_id": "max_by(tick_id, (tick_time, tick_id))",
+    "tick_id": f"max_by(tick_id, {TRADE_RANK})",
     "tick_time": "max(tick_time)",
-    "price": "max_by(price, (tick_time, tick_id))",
+    "price": f"max_by(price, {TRADE_RANK})",
 }
 
 
