@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketframe.operators.joins import lookup_join
+from marketframe.operators.joins import fits_broadcast, lookup_join, split_join
 from marketframe.operators.ticks import unique_ticks
 from marketframe.scratch import materialize
 from marketframe.sources.changing import Changing
@@ -43,11 +43,19 @@ def routes_taken(trades: DataFrame, routes: DataFrame, symbol: str = "sym") -> D
 def fan_out(trades: DataFrame, routes: DataFrame, symbol: str = "sym") -> DataFrame:
     """Each trade once for every subscriber that wants it.
 
-    A trade is offered under its symbol and under the wildcard, so wildcards need no second join.
+    While the routes can be broadcast, a trade is offered under its symbol and under the wildcard
+    in one join. Beyond that both offers would be shuffled, so the few wildcards are served apart.
     """
-    offers = trades.select("*", _topics(symbol))
-    delivered = lookup_join(offers, routes.select("subscriber_id", "topic"), ["topic"])
-    return delivered.select("subscriber_id", *trades.columns)
+    routes = materialize(routes.select("subscriber_id", "topic"))
+    columns = ["subscriber_id", *trades.columns]
+    if fits_broadcast(routes):
+        offers = trades.select("*", _topics(symbol))
+        return offers.join(F.broadcast(routes), "topic").select(columns)
+    is_wildcard = F.col("topic") == ALL_SYMBOLS
+    named = routes.where(~is_wildcard).withColumnRenamed("topic", symbol)
+    offers = trades.withColumn("topic", F.lit(ALL_SYMBOLS))
+    by_wildcard = lookup_join(offers, routes.where(is_wildcard), ["topic"])
+    return split_join(trades, named, [symbol]).select(columns).union(by_wildcard.select(columns))
 
 
 def unserved_subscriptions(subscriptions: DataFrame, trade_log: DataFrame) -> DataFrame:
