@@ -89,9 +89,10 @@ def reconcile_ticks_with_bars(
     price = F.col("price")
     is_outside = (price - F.col("high") > tolerance) | (F.col("low") - price > tolerance)
     tick_close, bar_close = F.max_by("price", trade_rank()), F.max("close")
+    trades = valid_ticks(regular_ticks(ticks))
     # Joining first keeps symbols without bars out of the shuffle that drops the replays.
     return (
-        unique_ticks(lookup_join(valid_ticks(regular_ticks(ticks)), daily, SYMBOL_SESSION))
+        unique_ticks(lookup_join(trades, daily, SYMBOL_SESSION), trades.count())
         .groupBy(F.col("sym").alias("ticker"), F.col("session_date").alias("date"))
         .agg(
             F.count("*").alias("n_ticks"),

@@ -9,6 +9,8 @@ TICK_COLUMNS = ("tick_id", "session_date", "time_ms", "sym", "price")
 SYMBOL_SESSION = ("sym", "session_date")
 # How many values a `tick_id` can take. SQL reads this as a decimal, so products with it are exact.
 N_TICK_IDS = 2**64
+# While its replays are dropped, a tick takes about 300 bytes of its task's memory.
+TICKS_PER_TASK = 500_000
 
 
 def has_valid_price() -> Column:
@@ -26,14 +28,25 @@ def regular_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(in_regular_hours(F.col("time_ms")))
 
 
-def unique_ticks(ticks: DataFrame) -> DataFrame:
+def unique_ticks(ticks: DataFrame, n_ticks: int | None = None) -> DataFrame:
     """Each `tick_id` once.
 
     Its rows are copies, so adding the symbol to the key changes nothing. It leaves only numbers
     to aggregate, for which Spark drops replays in a hash table, unsorted. Replays are rare, so
     that waits until after the shuffle: before it, a task would hold all the ticks that it reads.
+
+    Spark would size the tasks by compressed bytes, under a tenth of what they hold in memory, so
+    the ticks are counted, and get more tasks if they are too many for one. Where counting would
+    repeat costly work, give an estimate as `n_ticks`. It only decides the number of tasks.
     """
-    return ticks.repartition("tick_id", "sym").dropDuplicates(["tick_id", "sym"])
+    keys = ["tick_id", "sym"]
+    if n_ticks is None:
+        n_ticks = ticks.count()
+    if n_ticks <= TICKS_PER_TASK:
+        return ticks.repartition(*keys).dropDuplicates(keys)
+    n_cores = ticks.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, 1 + n_ticks // TICKS_PER_TASK)
+    return ticks.repartition(n_tasks, *keys).dropDuplicates(keys)
 
 
 def is_replay(in_order: WindowSpec) -> Column:
