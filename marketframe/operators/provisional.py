@@ -29,24 +29,24 @@ def bars_and_rejects(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bars, both.where("reject IS NOT NULL").select("reject.*")
 
 
-def fill_histories(histories: DataFrame, stand_ins: DataFrame) -> DataFrame:
-    """The packed histories with the stand-in bars that they lack, which are also listed as `added`.
+def fill_histories(histories: DataFrame, stand_ins: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The packed histories with the stand-in bars that they lack, and those bars alone.
 
     A stand-in only continues a history that already has an earlier close. It never replaces a
-    bar, not even one without a close.
+    bar, not even one without a close. The few that qualify are found once and checkpointed.
     """
-    offers = stand_ins.groupBy("ticker").agg(F.collect_list(F.struct("date", *PRICES)).alias("new"))
     closed = F.filter("bars", lambda bar: bar["close"].isNotNull())
-    # The few offers go to the histories, which stay where they are and are not sorted.
-    offered = histories.join(offers.hint("shuffle_hash"), "ticker", "left").withColumns(
-        {"dates": F.col("bars.date"), "first_close": F.array_min(closed["date"])}
-    )
-    added = F.filter(
-        F.coalesce("new", F.array()),
-        lambda bar: (bar["date"] > F.col("first_close")) & ~F.array_contains("dates", bar["date"]),
-    )
-    filled = offered.select("ticker", "bars", added.alias("added"))
-    return filled.withColumn("bars", F.sort_array(F.concat("bars", "added")))
+    first_close = F.array_min(closed["date"]).alias("first_close")
+    known = histories.select("ticker", F.col("bars.date").alias("dates"), first_close)
+    # In both joins the few bars go to the histories, which stay where they are and are not sorted.
+    offered = known.join(stand_ins.hint("shuffle_hash"), "ticker")
+    lacking = offered.where("date > first_close AND NOT array_contains(dates, date)")
+    packed = F.collect_list(F.struct("date", *PRICES)).alias("added")
+    added = materialize(lacking.groupBy("ticker").agg(packed))
+
+    bars = F.coalesce(F.sort_array(F.concat("bars", "added")), "bars").alias("bars")
+    filled = histories.join(added.hint("shuffle_hash"), "ticker", "left").select("ticker", bars)
+    return filled, added.select("ticker", F.inline("added"))
 
 
 def with_source(table: DataFrame, added: DataFrame) -> DataFrame:

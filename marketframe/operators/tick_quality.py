@@ -28,6 +28,7 @@ from marketframe.operators.ticks import (
     unique_ticks,
     valid_ticks,
 )
+from marketframe.scratch import materialize
 
 CLEAN = "clean"
 BAD_PRINT = "bad_print"
@@ -74,7 +75,9 @@ def screen_prints(
 
     fault = F.when(F.col("sym").isNull(), "no_symbol").when(has_valid_price(), None)
     fault = fault.otherwise("bad_price")
-    invalid = unique_ticks(ticks.where(fault.isNotNull())).withColumn("verdict", fault)
+    # These few are counted before they are shuffled, which should not take another scan of all.
+    faulty = materialize(ticks.where(fault.isNotNull()))
+    invalid = unique_ticks(faulty).withColumn("verdict", fault)
     return valid.unionByName(invalid, allowMissingColumns=True)
 
 

@@ -15,6 +15,7 @@ from marketframe.functions.dates import as_date
 from marketframe.operators import provisional, revisions
 from marketframe.operators.bars import normalize_bars
 from marketframe.operators.calendar import pack_histories
+from marketframe.operators.joins import task_count
 from marketframe.operators.technicals import sliding_statistics, unpack_sessions
 from marketframe.operators.tick_quality import screen_prints
 from marketframe.operators.tickers import keep_tickers
@@ -22,7 +23,7 @@ from marketframe.operators.versions import histories_known_on, pack_versions
 from marketframe.plans.matrix import Matrix
 from marketframe.plans.refresh import refresh, saved_panel
 from marketframe.plans.run import Run
-from marketframe.scratch import materialize_by
+from marketframe.scratch import tasks_to_hold
 from marketframe.sources.snapshots import write_snapshot
 from marketframe.sources.table import Table
 
@@ -72,13 +73,13 @@ def end_of_day_close(
     run = Run(spark, data_dir, settings)
     sources = run.in_parallel(
         [
-            lambda: pack_histories(run.merged_bars()),
+            lambda: _broker_histories(run),
             lambda: keep_tickers(_close_sessions(run), run.loaded),
         ]
     )
-    filled = provisional.fill_histories(*sources)
-    added = write_snapshot(run.snapshot("added_bars"), filled.select("ticker", F.inline("added")))
-    table = sliding_statistics(unpack_sessions(filled.drop("added"), run.config), run.config)
+    filled, added = provisional.fill_histories(*sources)
+    added = write_snapshot(run.snapshot("added_bars"), added)
+    table = sliding_statistics(unpack_sessions(filled, run.config), run.config)
     columns.require(shown, table.columns)
     place = run.snapshot("provisional_technicals", **asdict(run.config))
     saved = write_snapshot(place, provisional.with_source(table, added))
@@ -147,6 +148,15 @@ def morning_feature_audit(
     return revisions.audit_morning_features(*run.in_parallel([backfill, lambda: Matrix(run).rows]))
 
 
+def _broker_histories(run: Run) -> DataFrame:
+    """The packed bars, in enough tasks for both tables: they are never dealt out again."""
+    bars = run.merged_bars()
+    paths = map(run.path, ("daily_bars", "trade_ticks"))
+    n_tasks = max(task_count(bars), tasks_to_hold(run.spark, paths))
+    # Spark folds this into the shuffle that packs the bars.
+    return pack_histories(bars, lambda merged: merged.repartition(n_tasks, "ticker"))
+
+
 def _close_sessions(run: Run) -> DataFrame:
     """Bring the saved bars of clean trades, and the quarantine, up to the log; return the bars.
 
