@@ -17,7 +17,7 @@ from marketframe.operators.bars import normalize_bars
 from marketframe.operators.calendar import pack_histories
 from marketframe.operators.joins import task_count
 from marketframe.operators.technicals import sliding_statistics, unpack_sessions
-from marketframe.operators.tick_quality import screen_prints
+from marketframe.operators.tick_quality import screen_prints, tally_ticks
 from marketframe.operators.tickers import keep_tickers
 from marketframe.operators.versions import histories_known_on, pack_versions
 from marketframe.plans.matrix import Matrix
@@ -163,14 +163,21 @@ def _close_sessions(run: Run) -> DataFrame:
     The bars note how many ticks each session had, and are committed last.
     """
     ticks, path = run.table("trade_ticks"), run.folder("tick_bars")
-    landed_at = F.unix_millis(F.max("_metadata.file_modification_time"))
-    sizes = ticks.groupBy("session_date").agg(F.count("*"), landed_at).collect()
-    stamps = {str(session): state for session, *state in sizes}
+    saved = Table(run.spark, path)
+    noted = saved.saved_parameters() if saved.exists() else {}
+    landed_at = F.unix_millis(F.max("_metadata.file_modification_time")).alias("landed_at")
+    if noted:
+        tally = None
+        sizes = ticks.groupBy("session_date").agg(F.count("*"), landed_at)
+    else:
+        # Every session is due, so the tally that screening needs can count the sessions too.
+        tally = tally_ticks(ticks, landed_at)
+        sizes = tally.groupBy("session_date").agg(F.sum("count"), F.max("landed_at"))
+    stamps = {str(session): state for session, *state in sizes.collect()}
     bars = Table(run.spark, path, F.col("date"), stamps)
-    noted = bars.saved_parameters() if bars.exists() else {}
     due = [as_date(day) for day in stamps | noted if stamps.get(day) != noted.get(day)]
     if due or not bars.exists():
-        screened = screen_prints(ticks.where(F.col("session_date").isin(due)))
+        screened = screen_prints(ticks.where(F.col("session_date").isin(due)), tally=tally)
         new_bars, rejects = provisional.bars_and_rejects(screened)
         rejected_ticks(run).append(rejects.hint("rebalance", "session_date"), replacing=due)
         bars.append(new_bars.hint("rebalance", "date"), replacing=due)
