@@ -4,6 +4,7 @@ import datetime as dt
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,24 @@ from marketframe import columns
 from marketframe.columns import KEYS, PRICES
 from marketframe.config import FeatureConfig
 from marketframe.functions.dates import date_array
-from marketframe.operators.bars import merge_duplicate_bars
+from marketframe.operators.bars import has_price, merge_duplicate_bars
 from marketframe.operators.technicals import pct_change, sliding_statistics
-from marketframe.scratch import materialize_by
+from marketframe.scratch import materialize, materialize_by
 
 Dates = Sequence[dt.date]
+N_DATES = dt.date.max.toordinal()
+
+
+class Delivery(NamedTuple):
+    """What the bars received from a day on concern.
+
+    Attributes:
+        dates: Each delivered date with the first and the last day on which it was received.
+        tickers: Rows of a `ticker` and a `date` from which its bars have to be merged again.
+    """
+
+    dates: list[tuple[dt.date, dt.date, dt.date]]
+    tickers: DataFrame
 
 
 def day(date: dt.date) -> Column:
@@ -24,6 +38,44 @@ def day(date: dt.date) -> Column:
     return F.expr(f"DATE '{date.isoformat()}'")
 
 
+def outline_deliveries(bars: DataFrame, first_days: Dates) -> list[Delivery]:
+    """Cut the typed bars into deliveries that begin on these ascending days; one scan for all.
+
+    A delivery's last day never counts as complete, so its tickers are due again with the next.
+    """
+    received_on = F.col("received_on")
+    number = sum((received_on >= day(first_day)).cast("int") for first_day in first_days)
+    usable = bars.where(F.col("date").isNotNull() & has_price())
+    numbered = usable.where(received_on >= day(first_days[0])).withColumn("number", number)
+    # Highest for the earliest bar of the latest receipt. To compare structs, Spark would sort.
+    rank = F.unix_date(received_on).cast("long") * N_DATES - F.unix_date("date")
+    groups = numbered.groupingSets([["number", "date"], ["number", "ticker"]], "number", *KEYS)
+    outline = materialize(
+        groups.agg(
+            F.min(received_on).alias("first_received"),
+            F.max(received_on).alias("last_received"),
+            F.min("date").alias("first_date"),
+            F.max_by("date", rank).alias("first_date_of_last_receipt"),
+        )
+    )
+    # A row per delivery and date of the calendar, whatever the number of tickers.
+    by_date = outline.where("date IS NOT NULL").collect()
+    by_ticker = outline.where("date IS NULL")
+
+    def delivery(n: int) -> Delivery:
+        own = (row for row in by_date if row.number == n)
+        earlier_days = (row.last_received for row in by_date if row.number < n)
+        is_due_again = F.col("last_received") == day(max(earlier_days, default=dt.date.min))
+        first = F.when(F.col("number") == n, F.col("first_date"))
+        first = first.when(is_due_again, F.col("first_date_of_last_receipt"))
+        return Delivery(
+            [(row.date, row.first_received, row.last_received) for row in own],
+            by_ticker.select("ticker", first.alias("date")).where("date IS NOT NULL"),
+        )
+
+    return [delivery(n + 1) for n in range(len(first_days))]
+
+
 def first_changes(
     known: DataFrame, delivery: DataFrame, old_dates: Dates, dates: Dates
 ) -> DataFrame:

@@ -27,6 +27,8 @@ PANEL = (
     "struct<ticker string, date date, open double, high double, low double, close double,"
     " filled_close double, chg_pct_1d double>"
 )
+# What the seeds and the counts need of the panel's old rows.
+REPLACED = ("ticker", "date", "close", "filled_close", "chg_pct_1d", "since", "seed")
 
 
 class DayCounts(NamedTuple):
@@ -47,10 +49,11 @@ def saved_panel(run: Run, **noted: object) -> Table:
     return _by_quarter(run, "technicals_panel", noted)
 
 
-def refresh(run: Run, bars: DataFrame) -> DataFrame:
+def refresh(run: Run, bars: DataFrame, delivery: revisions.Delivery | None = None) -> DataFrame:
     """Bring the tables, which need not exist, up to the typed `bars`; return the revised rows.
 
-    The panel is committed last, so a refresh that is stopped is simply done again.
+    The panel is committed last, so a refresh that is stopped is simply done again. A caller
+    that has outlined the bars that the tables lack saves a scan by giving that `delivery`.
     """
     panel, table = saved_panel(run), saved_technicals(run)
     complete_before = as_date(_noted(panel).get("complete_before", dt.date.min))
@@ -62,17 +65,21 @@ def refresh(run: Run, bars: DataFrame) -> DataFrame:
 
     received_on = F.col("received_on")
     bars = bars.where(F.col("date").isNotNull() & has_price())
-    delivery = bars.where(received_on >= revisions.day(complete_before))
-    arrivals = delivery.groupBy("date").agg(F.min(received_on), F.max(received_on)).collect()
-    for date, first_received, _ in arrivals:
+    if delivery is None:
+        (delivery,) = revisions.outline_deliveries(bars, [complete_before])
+    for date, first_received, _ in delivery.dates:
         days.setdefault(date, DayCounts(first_received))
 
     known = _rows_from(panel, max(old_dates, default=dt.date.max)).select("ticker")
-    starts = shared_lookup(revisions.first_changes(known, delivery, old_dates, sorted(days)))
+    starts = revisions.first_changes(known, delivery.tickers, old_dates, sorted(days))
+    starts = shared_lookup(starts)
     earliest = starts.where("is_known").agg(F.min("since")).first()[0] or dt.date.max
     receipts = [day.first_received for date, day in days.items() if date >= earliest]
     needed = bars.where(received_on >= revisions.day(min([complete_before, *receipts])))
     old_rows = _rows_from(panel, _steps_back(old_dates, earliest, 1)).join(starts, "ticker")
+    if old_dates:
+        # One old correction opens its quarters for all tickers, of whose rows few are needed.
+        old_rows = materialize(old_rows.where("date = seed OR date >= since").select(*REPLACED))
     redone = revisions.redo_panel(old_rows, needed, starts, sorted(days), run.config.index_ticker)
     for date, n_closes, n_restless in revisions.count_gains(old_rows, redone).collect():
         first_received, *counts = days[date]
@@ -88,26 +95,21 @@ def refresh(run: Run, bars: DataFrame) -> DataFrame:
     first_change = min(earliest, first_flip)
     warm_up = _rows_from(panel, _steps_back(sessions, first_change, run.config.longest_window - 1))
     due = revisions.with_warm_up(starts, sessions, first_flip, run.config.longest_window)
-    # Without a checkpoint the optimizer would copy all formulas into each term of the comparison.
-    rebuilt = materialize(revisions.redo_technicals(warm_up, redone, due, sessions, run.config))
+    rebuilt = revisions.redo_technicals(warm_up, redone, due, sessions, run.config)
     saved = revisions.rows_due(_rows_from(table, first_change, rebuilt.schema), due)
-    changes = revisions.revised_rows(saved, rebuilt)
-
-    # Most rows of a rewritten quarter lie before their ticker's changes, and are only copied.
-    def revised(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        redone_part = revisions.apply_revisions(revisions.rows_due(stored, due), changes)
-        return revisions.rows_before(stored, due, "due_from").unionByName(redone_part)
 
     def continued(stored: DataFrame, redone: DataFrame) -> DataFrame:
         return revisions.rows_before(stored, starts, "since").unionByName(redone)
 
     if table.exists():
-        changes = materialize(changes)
-        saved_technicals(run, sessions=sessions).merge(changes, revised)
+        # Without a checkpoint of `rebuilt`, each term of the comparison would repeat its formulas.
+        changes = materialize(revisions.revised_rows(saved, materialize(rebuilt)))
+        saved_technicals(run, sessions=sessions).merge(changes, revisions.apply_revisions)
     else:
         saved_technicals(run, sessions=sessions).overwrite(rebuilt)
+        changes = revisions.revised_rows(saved, table.read())
     # More bars may still arrive on the latest day, so that day does not count as complete.
-    latest_day = max((last for *_, last in arrivals), default=complete_before)
+    latest_day = max((last for *_, last in delivery.dates), default=complete_before)
     counts = [(date, *day) for date, day in sorted(days.items())]
     saved_panel(run, complete_before=latest_day, days=counts).merge(redone, continued)
     return changes

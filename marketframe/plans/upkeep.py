@@ -53,9 +53,11 @@ def technicals_refresh(
     """
     run = Run(spark, data_dir, settings)
     bars = run.bars()
+    delivery = None
     if not saved_panel(run).exists():
-        refresh(run, bars.where(F.col("received_on") < as_date(delivered_from)))
-    return revisions.report_revisions(refresh(run, bars), shown)
+        first, delivery = revisions.outline_deliveries(bars, [dt.date.min, as_date(delivered_from)])
+        refresh(run, bars.where(F.col("received_on") < as_date(delivered_from)), first)
+    return revisions.report_revisions(refresh(run, bars, delivery), shown)
 
 
 def end_of_day_close(

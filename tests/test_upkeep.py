@@ -12,7 +12,7 @@ from marketframe.plans import sql, upkeep
 from marketframe.plans.refresh import saved_technicals
 from marketframe.plans.run import Run
 from tests.compare import assert_same_rows, connect, stated
-from tests.market import land, weekdays
+from tests.market import daily_bar, land, weekdays
 from tests.stops import Stop, commits, stopping_before_commit
 
 
@@ -81,6 +81,24 @@ def test_any_run_of_deliveries_ends_equal_to_a_rebuild(spark, tmp_path, settings
         assert_same_rows(saved(spark, landing, settings), rebuilt)
 
 
+def test_a_delivery_of_unusable_rows_leaves_the_last_day_open(spark, tmp_path, settings):
+    monday, tuesday = weekdays(2, last=dt.date(2018, 10, 23))
+    later = dt.date(2018, 10, 26)
+    # Made-up bars, broken on purpose: no ticker, no date, no price and no day of receipt.
+    broken = [
+        daily_bar(None, tuesday, 7.0),
+        ("A", "soon", 1.0, 1.0, 1.0, 1.0, 1, later),
+        ("A", str(later), None, None, None, None, 1, later),
+        ("A", str(later), 1.0, 1.0, 1.0, 1.0, 1, None),
+    ]
+    bars = [daily_bar("A", monday, 10.0), daily_bar("A", tuesday, 11.0), *broken] * 2
+    landing = land(tmp_path / "landing", daily_bars=bars)
+    assert upkeep.technicals_refresh(spark, landing, settings).isEmpty()
+    land(tmp_path / "landing", daily_bars=[daily_bar("A", tuesday, 14.0)])
+    changes = upkeep.technicals_refresh(spark, landing, settings, shown=["close", "chg_pct_1d"])
+    assert changes.collect() == [("A", tuesday, "update", 12.0, 20.0)]
+
+
 def test_a_days_bars_cost_one_window_of_history(spark, tmp_path, settings, monkeypatch):
     settings = replace(settings, features=FeatureConfig(ma_windows=(5,), vol_window=20))
     days = weekdays(400, last=dt.date(2018, 10, 25))
