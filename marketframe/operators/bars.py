Shuffle the bars once per side in morning_feature_audit

Symptom: morning_feature_audit shuffled 643 MB for 0.04 GB of input.
Evidence: Both sides shuffled all bars to merge rare repeats (182 and 180 MB) and again to pack them by ticker (97 and 180 MB); the matrix also carried highs and lows that no feature uses.
Fix: One count of the ticker columns finds crowded tickers, and only those are merged ahead of the single shuffle by ticker, which leaves unused prices behind. Mornings are built in turn, as planning four at once took Spark's driver over 1,500 MB.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2268 -> 1938 s, shuffle 6.98 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.81 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 193 -> 185 MB; at 6 GB of input CPU 10153 -> 9578 s, shuffle 43.77 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.86 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 352 -> 243 MB; with hot keys, at 1 GB of input CPU 2094 -> 2038 s, shuffle 6.98 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.81 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 193 -> 185 MB.

@@ -35,6 +35,12 @@ def has_price() -> Column:
     return F.coalesce(*PRICES).isNotNull()
 
 
+def without_ranges(bars: DataFrame) -> DataFrame:
+    """Blank the highs and lows, except where no other price shows that there was a bar."""
+    has_no_other = F.coalesce("open", "close").isNull()
+    return bars.withColumns({name: F.when(has_no_other, F.col(name)) for name in ("high", "low")})
+
+
 def merge_duplicate_bars(bars: DataFrame) -> DataFrame:
     """One bar per ticker and date: each price is the mean of those delivered for it.
 

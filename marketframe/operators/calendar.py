@@ -46,13 +46,22 @@ def merge_and_pack(bars: DataFrame) -> DataFrame:
 
     Only a ticker with very many repeats is also merged beforehand, so that no task gets them all.
     """
-    key_hash = F.xxhash64("ticker")
-    crowded = hot_keys(bars, key_hash, ranking.ROWS_PER_TASK)
-    if not crowded.isEmpty():
-        matching = F.broadcast(crowded), key_hash == F.col("key_hash")
-        thinned = merge_duplicate_bars(bars.join(*matching, "left_semi"))
-        bars = bars.join(*matching, "left_anti").select(thinned.columns).union(thinned)
-    return pack_histories(bars, merge_duplicate_bars)
+    thinned = merge_crowded(bars, crowded_tickers(bars), merge_duplicate_bars)
+    return pack_histories(thinned, merge_duplicate_bars)
+
+
+def crowded_tickers(rows: DataFrame) -> DataFrame:
+    """The `key_hash` of each ticker with too many rows for one task. They are always few."""
+    return hot_keys(rows, F.xxhash64("ticker"), ranking.ROWS_PER_TASK)
+
+
+def merge_crowded(rows: DataFrame, crowded: DataFrame, merge: Transformation) -> DataFrame:
+    """Apply `merge` to the rows of the `crowded_tickers`, and leave all others as they are."""
+    if crowded.isEmpty():
+        return rows
+    matching = F.broadcast(crowded), F.xxhash64("ticker") == F.col("key_hash")
+    thinned = merge(rows.join(*matching, "left_semi"))
+    return rows.join(*matching, "left_anti").unionByName(thinned, allowMissingColumns=True)
 
 
 def align_calendar(histories: DataFrame, dates: Sequence[dt.date] | None = None) -> DataFrame:

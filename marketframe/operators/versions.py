@@ -12,16 +12,24 @@ from pyspark.sql import functions as F
 
 from marketframe.columns import KEYS
 from marketframe.functions.dates import date_array
-from marketframe.functions.windows import up_to_now
+from marketframe.functions.windows import all_rows, up_to_now
 from marketframe.operators.bars import has_price
+from marketframe.operators.calendar import merge_crowded
 from marketframe.scratch import materialize_by
 
+VERSION_KEYS = (*KEYS, "known_from")
 
-def pack_versions(bars: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
+
+def pack_versions(
+    bars: DataFrame, quotes: DataFrame | None = None, crowded: DataFrame | None = None
+) -> DataFrame:
     """Per ticker its `versions`: `date`, `known_from`, `known_until`, and mean `open` and `close`.
 
     A typed bar counts from the day after it was received, and not before its date. A typed quote
     counts on its `run_date` only. A version holds up to but excluding `known_until`, if any.
+
+    Repeats are tallied in a shuffle of their own, so that no task gets all of one ticker's. Given
+    the `crowded_tickers`, only their rows take that shuffle.
     """
     known_from = F.greatest(F.date_add("received_on", 1), "date").alias("known_from")
     rows = bars.where(has_price()).select(*KEYS, known_from, "open", "close")
@@ -31,13 +39,7 @@ def pack_versions(bars: DataFrame, quotes: DataFrame | None = None) -> DataFrame
         quoted = quotes.where("open IS NOT NULL").selectExpr(*KEYS, comes_and_goes)
         rows = rows.unionByName(quoted, allowMissingColumns=True)
 
-    tallies = [
-        F.expr(f"{tally}({price}) AS {price}_{tally}")
-        for price in ("open", "close", "quote")
-        for tally in ("sum", "count", "min", "max")
-    ]
-    by_day = rows.where("date IS NOT NULL").groupBy(*KEYS, "known_from")
-    news = by_day.agg(F.bool_or("is_bar").alias("is_bar"), *tallies)
+    rows = rows.where("date IS NOT NULL")
     in_order = Window.partitionBy(*KEYS).orderBy("known_from")
     so_far = up_to_now(in_order)
 
@@ -59,7 +61,10 @@ def pack_versions(bars: DataFrame, quotes: DataFrame | None = None) -> DataFrame
         versions = by_ticker.withColumn("version", F.when(exists, version)).groupBy("ticker")
         return versions.agg(F.sort_array(F.collect_list("version")).alias("versions"))
 
-    return materialize_by(news, "ticker", pack)
+    if crowded is None:
+        return materialize_by(_tally(rows), "ticker", pack)
+    thinned = merge_crowded(rows, crowded, _tally)
+    return materialize_by(thinned, "ticker", lambda by_ticker: pack(_tally_in_order(by_ticker)))
 
 
 def histories_known_on(packed: DataFrame, morning: dt.date) -> DataFrame:
@@ -89,5 +94,34 @@ def closes_known_before(packed: DataFrame, sessions: Collection[dt.date]) -> Dat
     return packed.select(F.col("ticker").alias("sym"), per_session)
 
 
+def _tally(rows: DataFrame) -> DataFrame:
+    """One row of `_tallies` per bar and day from which more of it was known."""
+    tallies = (tally.alias(name) for name, tally in _tallies(rows).items())
+    return rows.groupBy(*VERSION_KEYS).agg(*tallies)
+
+
+def _tally_in_order(rows: DataFrame) -> DataFrame:
+    """Like `_tally`, but in the sort that the versions need anyway, and so without hash tables."""
+    same_day = Window.partitionBy(*VERSION_KEYS).orderBy("is_bar")
+    tallies = (tally.over(all_rows(same_day)).alias(name) for name, tally in _tallies(rows).items())
+    numbered = rows.select(*VERSION_KEYS, *tallies, F.row_number().over(same_day).alias("number"))
+    return numbered.where("number = 1").drop("number")
+
+
+def _tallies(rows: DataFrame) -> dict[str, Column]:
+    """Aggregates of each price, by name. A row that is already tallied counts for all it holds."""
+    tallies = {"is_bar": F.bool_or("is_bar")}
+    for price in ("open", "close", "quote"):
+        value = F.col(price)
+        for name, combine, single in (
+            (f"{price}_sum", F.sum, value),
+            (f"{price}_count", F.sum, value.isNotNull().cast("long")),
+            (f"{price}_min", F.min, value),
+            (f"{price}_max", F.max, value),
+        ):
+            tallies[name] = combine(F.coalesce(name, single) if name in rows.columns else single)
+    return tallies
+
+
 def _holds_on(version: Column, day: Column) -> Column:
     return (version["known_from"] <= day) & F.coalesce(day < version["known_until"], F.lit(True))

@@ -4,12 +4,13 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from marketframe import columns
-from marketframe.operators.bars import append_snapshot, merge_duplicate_bars
-from marketframe.operators.calendar import merge_and_pack, pack_histories
+from marketframe.operators.bars import append_snapshot, merge_duplicate_bars, without_ranges
+from marketframe.operators.calendar import merge_and_pack, merge_crowded, pack_histories
 from marketframe.operators.datasets import (
     check_model_columns,
     complete_dates,
@@ -20,20 +21,31 @@ from marketframe.operators.datasets import (
     slice_dates,
 )
 from marketframe.operators.features import feature_matrix
+from marketframe.operators.joins import task_count
 from marketframe.operators.technicals import sliding_statistics, unpack_sessions
 from marketframe.operators.tickers import including, ticker_fingerprint
 from marketframe.plans.loading import Inputs
 from marketframe.plans.run import Run
-from marketframe.scratch import materialize
+from marketframe.scratch import materialize, tasks_to_hold
 from marketframe.sources.snapshots import Snapshot, load_or_build
 
 
 class Matrix:
-    """The feature matrix of a run date or, for training, of the pinned training date."""
+    """The feature matrix of a run date or, for training, of the pinned training date.
 
-    def __init__(self, run: Run, training: bool = False, as_known_then: bool = False) -> None:
+    A caller that has the source's `crowded_tickers` saves a shuffle of the bars by giving them.
+    """
+
+    def __init__(
+        self,
+        run: Run,
+        training: bool = False,
+        as_known_then: bool = False,
+        crowded: DataFrame | None = None,
+    ) -> None:
         self.run = run.with_settings(run_date=run.settings.training_date) if training else run
         self.training = training
+        self.crowded = crowded
         self.inputs = Inputs(self.run, self.run.settings.run_date if as_known_then else None)
 
     def for_training(self) -> "Matrix":
@@ -66,8 +78,10 @@ class Matrix:
 
     def build_from(self, history: DataFrame, opens: DataFrame) -> DataFrame:
         """The matrix of the run's universe as a plan over the given typed bars and quotes."""
-        merged = merge_duplicate_bars(append_snapshot(history, opens))
-        return self.build_from_packed(pack_histories(merged))
+        bars = append_snapshot(history, opens)
+        if self.crowded is None:
+            return self.build_from_packed(pack_histories(merge_duplicate_bars(bars)))
+        return self.build_from_packed(_pack_in_one_shuffle(bars, self.crowded))
 
     def build_from_packed(self, histories: DataFrame) -> DataFrame:
         """The same over bars and quotes that are already merged and packed."""
@@ -114,3 +128,18 @@ class Matrix:
     def _parameters(self) -> dict[str, object]:
         universe = ticker_fingerprint(self.run.spark, self.run.universe)
         return self.inputs.parameters | asdict(self.run.config) | {"universe": universe}
+
+
+def _pack_in_one_shuffle(bars: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The packed histories; only the bars of `crowded` tickers are merged before their shuffle."""
+    # No feature uses a high or a low, but Spark cannot prune them through the checkpoint.
+    thinned = merge_crowded(without_ranges(bars), crowded, merge_duplicate_bars)
+    # A task holds the hash tables of both halves of the merge, so it gets half the usual bars.
+    files = map(unquote, bars.inputFiles())
+    n_tasks = max(task_count(bars), 2 * tasks_to_hold(bars.sparkSession, files))
+
+    def merge(by_ticker: DataFrame) -> DataFrame:
+        # Spark folds this into the shuffle that packs the bars.
+        return merge_duplicate_bars(by_ticker.repartition(n_tasks, "ticker"))
+
+    return pack_histories(thinned, merge)

@@ -14,7 +14,7 @@ from marketframe.config import DEFAULTS, Settings
 from marketframe.functions.dates import as_date
 from marketframe.operators import provisional, revisions
 from marketframe.operators.bars import normalize_bars
-from marketframe.operators.calendar import pack_histories
+from marketframe.operators.calendar import crowded_tickers, pack_histories
 from marketframe.operators.joins import task_count
 from marketframe.operators.technicals import sliding_statistics, unpack_sessions
 from marketframe.operators.tick_quality import screen_prints, tally_ticks
@@ -97,6 +97,7 @@ def inference_backfill(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
+    crowded: DataFrame | None = None,
     *,
     fields: Sequence[str] = MORNING_FIELDS,
     redo: Sequence[dt.date | str] = (),
@@ -104,7 +105,7 @@ def inference_backfill(
     """Save every past morning's feature rows as they were known then.
 
     Mornings that are already saved are skipped, unless they are listed in `redo`. The bars are
-    read and merged once for all the others.
+    read and merged once for all the others; in one shuffle, if the `crowded_tickers` are given.
     """
     columns.require(fields, columns.of_matrix(settings.features))
     run = Run(spark, data_dir, settings)
@@ -125,7 +126,7 @@ def inference_backfill(
         for matrix, place in zip(matrices, places)
         if place.as_of in redone or not place.is_complete()
     }
-    versions = _known_versions(run, list(due)) if due else None
+    versions = _known_versions(run, list(due), crowded) if due else None
 
     def save(morning: dt.date) -> None:
         matrix, place = due[morning]
@@ -133,7 +134,9 @@ def inference_backfill(
         today = rows.where(F.col("date") == morning)
         write_snapshot(place, today.select(F.col("date").alias("as_of"), "ticker", *fields))
 
-    run.in_parallel(partial(save, morning) for morning in due)
+    # A morning has tasks for the whole cluster, and several plans at once strain Spark's driver.
+    for morning in due:
+        save(morning)
     return reduce(DataFrame.unionByName, (place.read() for place in places))
 
 
@@ -146,8 +149,12 @@ def morning_feature_audit(
 ) -> DataFrame:
     """Expose look-ahead and restatements: each morning's features against the run date's matrix."""
     run = Run(spark, data_dir, settings)
-    backfill = partial(inference_backfill, spark, data_dir, settings, fields=fields)
-    return revisions.audit_morning_features(*run.in_parallel([backfill, lambda: Matrix(run).rows]))
+    # One count of the ticker columns spares both sides a shuffle of all their bars.
+    tickers = (run.table(name).select("ticker") for name in ("daily_bars", "open_quotes"))
+    crowded = crowded_tickers(reduce(DataFrame.unionByName, tickers))
+    backfill = partial(inference_backfill, spark, data_dir, settings, crowded, fields=fields)
+    later = Matrix(run, crowded=crowded)
+    return revisions.audit_morning_features(*run.in_parallel([backfill, lambda: later.rows]))
 
 
 def _broker_histories(run: Run) -> DataFrame:
@@ -186,7 +193,7 @@ def _close_sessions(run: Run) -> DataFrame:
     return bars.read()
 
 
-def _known_versions(run: Run, mornings: list[dt.date]) -> DataFrame:
+def _known_versions(run: Run, mornings: list[dt.date], crowded: DataFrame | None) -> DataFrame:
     """The versions of the loaded tickers' bars and quotes that any of the mornings could know."""
 
     def typed(landed: DataFrame, known_by: str) -> DataFrame:
@@ -195,4 +202,4 @@ def _known_versions(run: Run, mornings: list[dt.date]) -> DataFrame:
     bars = typed(run.table("daily_bars").where(F.col("received_on") < max(mornings)), "received_on")
     quotes = typed(run.table("open_quotes").where(F.col("run_date").isin(mornings)), "run_date")
     history = run.checked(bars).where(F.col("date") >= run.settings.start)
-    return pack_versions(history, run.checked(quotes))
+    return pack_versions(history, run.checked(quotes), crowded)
